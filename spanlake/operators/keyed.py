@@ -1,0 +1,50 @@
+"""Keyed building blocks that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column | str = "ord") -> DataFrame:
+    """One row per key, with the `columns` of the row that comes last in the order.
+
+    As an aggregate it reduces the copies of a hot key before the shuffle.
+    """
+    last = F.max_by(F.struct(*columns), order).alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, among which a key may be hot, to a table with one row per key.
+
+    Adaptive execution splits a skewed partition only when both sides of a join come straight from
+    a shuffle. A table that was just grouped by the join keys does not, so the hot key would land
+    in one task. Joining on a hash of the keys as well gives both sides a shuffle of their own.
+    Spark still broadcasts the table instead when it finds it small enough.
+    """
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_hash", key_hash).join(table.withColumn("_hash", key_hash), ["_hash", *keys], how)
+    return joined.drop("_hash")
+
+
+def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a column telling whether a row's key occurs in `others`. Null keys match nothing."""
+    found = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
+
+
+def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
+    """The first `size` rows of each group, ranked from 1. Spark applies the limit before the shuffle too."""
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank) <= size).withColumn(rank, F.col(rank).cast("long"))
+
+
+def total(value: Column | str) -> Column:
+    """Aggregate: a sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))

@@ -1,0 +1,72 @@
+"""Running values over ordered groups, without sorting a whole group in one task.
+
+A window partitioned by project would send a third of the table to one task. The order column is
+an integer that is unique within its group, so its high bits cut the group into blocks of bounded
+size. Each block is scanned alone, and the block totals are scanned the same way one level up.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# With 64-bit order values, no window ever holds more than 2**24 rows.
+BLOCK_BITS = (16, 24)
+
+
+def with_offset(rows: DataFrame, group: Sequence[str], order: str, weight: str, name: str = "offset") -> DataFrame:
+    """Add the total `weight` of the group's earlier rows."""
+
+    def add(left: Column, right: Column) -> Column:
+        return F.coalesce(left + right, left, right)
+
+    return _with_preceding(rows, group, order, weight, name, F.sum, add, BLOCK_BITS).fillna(0, [name])
+
+
+def with_previous(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add the group's next lower `order` value, null for its first row."""
+    return _with_preceding(rows, group, order, order, name, F.max, F.greatest, BLOCK_BITS)
+
+
+def nth_values(rows: DataFrame, group: Sequence[str], order: str, ranks: Sequence[int]) -> DataFrame:
+    """The `order` value at each `rank`, counted from 1, in every group that is long enough.
+
+    Only the blocks that hold one of the ranks are shuffled and sorted.
+    """
+    keys = ["_block", *group]
+    blocked = rows.select(*group, order, F.shiftright(order, BLOCK_BITS[0]).alias("_block"))
+    blocks = with_offset(blocked.groupBy(*keys).count(), group, "_block", "count")
+    wanted = (
+        blocks.withColumn("rank", F.explode(F.lit(list(ranks)).cast("array<bigint>")))
+        .withColumn("_place", F.col("rank") - F.col("offset"))
+        .where(F.col("_place").between(1, F.col("count")))
+    )
+    place = F.row_number().over(Window.partitionBy(*keys, "rank").orderBy(order))
+    placed = blocked.join(wanted, keys).withColumn("_found", place == F.col("_place"))
+    return placed.where("_found").select(*group, "rank", order)
+
+
+def _with_preceding(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    value: str,
+    name: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    block_bits: Sequence[int],
+) -> DataFrame:
+    def over_earlier_rows(partition: Sequence[str]) -> Column:
+        frame = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return aggregate(value).over(frame)
+
+    if not block_bits:
+        return rows.withColumn(name, over_earlier_rows(group))
+
+    block, carry = f"_block_{len(block_bits)}", f"_carry_{len(block_bits)}"
+    keys = [block, *group]
+    blocked = rows.withColumn(block, F.shiftright(order, block_bits[0]))
+    totals = blocked.groupBy(*keys).agg(aggregate(value).alias("_total"))
+    carries = _with_preceding(totals, group, block, "_total", carry, aggregate, combine, block_bits[1:])
+    joined = blocked.join(carries.drop("_total"), keys)
+    return joined.withColumn(name, combine(F.col(carry), over_earlier_rows(keys))).drop(block, carry)

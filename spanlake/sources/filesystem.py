@@ -1,0 +1,56 @@
+"""File operations on any location that Spark can address."""
+
+import re
+from posixpath import basename, dirname
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+_LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
+# Hadoop schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class HadoopFolder:
+    """A folder as the Spark application sees it, with the cluster's file system settings."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path(str(location))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._fs.makeQualified(path).toString()
+
+    def child(self, name: str) -> str:
+        return f"{self.location}/{name}"
+
+    def parents_of(self, pattern: str) -> list[str]:
+        """For each path that matches a glob pattern, the name of the folder that holds it."""
+        found = self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []
+        return [basename(dirname(status.getPath().toString())) for status in found]
+
+    def size_of(self, name: str) -> int | None:
+        """The size of a file, or None if there is none."""
+        path = self._path(self.child(name))
+        return self._fs.getFileStatus(path).getLen() if self._fs.exists(path) else None
+
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._path(self.child(name)))
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._path(self.child(name)), self._path(self.child(new_name))):
+            raise OSError(f"could not rename {self.child(name)} to {new_name}")
+
+
+def escape_glob(location: str) -> str:
+    """Spark's readers take paths as glob patterns; make this one literal."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system and path of a `HadoopFolder.location`, for tasks that handle raw files."""
+    parts = _LOCATION.fullmatch(location)
+    if parts["scheme"] == "file":
+        return arrow_fs.LocalFileSystem(), parts["path"]
+    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
+    filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
+    return filesystem, root.rstrip("/") + parts["path"]

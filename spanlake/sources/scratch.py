@@ -1,0 +1,57 @@
+"""Working folders in the cluster's shared checkpoint storage."""
+
+import tempfile
+from typing import Self
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spanlake.sources.filesystem import escape_glob
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`.
+
+    Only a single-machine session may go without the setting, in which case a temporary folder is used.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if shared is None and context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="spanlake-"))
+    return context.getCheckpointDir()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in shared storage, where losing an executor cannot hurt them."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Scratch:
+    """A new, empty folder. Used as a context manager, it is removed again on exit."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self._folder = f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
+
+    def stage(self, rows: DataFrame, name: str | None = None, partition_by: str | None = None) -> DataFrame:
+        """Write rows as Parquet and read them back.
+
+        Unlike a checkpoint, the copy has a known size, so joins are planned on facts, and readers
+        pay only for the columns they use.
+        """
+        folder = self.path(name or uuid4().hex)
+        rows.write.parquet(folder, partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
