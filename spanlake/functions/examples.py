@@ -75,14 +75,6 @@ def colliding_writes(writes: Column) -> Column:
 
 
 def flat_fields(writes: Column) -> Column:
-    """The flattened example: a map from field to (value_type, value).
-
-    The value is a string's content, null for JSON null and otherwise compact JSON.
-    """
-
-    def entry(write: Column) -> Column:
-        node = write["node"]
-        value = F.coalesce(js.as_string(node), F.when(js.is_filled(node), js.compact(node)))
-        return F.struct(write["field"], F.struct(js.type_of(node).alias("value_type"), value.alias("value")))
-
-    return F.map_from_entries(F.transform(surviving_writes(writes), entry))
+    """The flattened example: a map from field to (value_type, value)."""
+    entries = F.transform(surviving_writes(writes), lambda write: F.struct(write["field"], js.as_cell(write["node"])))
+    return F.map_from_entries(entries)

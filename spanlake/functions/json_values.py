@@ -26,7 +26,7 @@ from spanlake.functions.binding import let
 MAX_DEPTH = 1000
 _MAX_VALUE_DEPTH = MAX_DEPTH - 10
 
-TYPES = ("array", "boolean", "null", "number", "object", "string")
+CELL = "struct<value_type:string,value:string>"
 OBJECT = "map<string,string>"
 
 _SPACE = r"[ \t\r\n]*+"
@@ -41,6 +41,7 @@ _NEXT_MARKED = rf'{_GAP}(?:(")\|({_STRING_BODY}")|"([^|]++)\|")'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 
@@ -123,7 +124,7 @@ def is_filled(node: Column) -> Column:
 
 
 def type_of(node: Column) -> Column:
-    """One of `TYPES`; null for an absent node."""
+    """`string`, `number`, `boolean`, `array`, `object` or `null`; null for an absent node."""
     by_initial = F.expr("map('|','string', '{','object', '[','array', 'n','null', 't','boolean', 'f','boolean')")
     return F.coalesce(by_initial[F.substring(node, 1, 1)], F.when(node.isNotNull(), "number"))
 
@@ -153,6 +154,15 @@ def as_text(node: Column) -> Column:
     )
 
 
+def cell(value_type: Column, value: Column) -> Column:
+    return F.struct(value_type.alias("value_type"), value.alias("value"))
+
+
+def as_cell(node: Column) -> Column:
+    """Any value as a `CELL`: its type, with a string's content, null for JSON null and otherwise compact JSON."""
+    return cell(type_of(node), F.coalesce(as_string(node), F.when(node != "null|", _compact_non_string(node))))
+
+
 def texts(record: Column, keys: Mapping[str, Column | str]) -> Column:
     """A struct of `as_text` values of an object, given as field name to key."""
     values = F.transform(F.array(*(record[key] for key in keys.values())), as_text)

@@ -53,12 +53,28 @@ def parameters_text(node: Column, action: Column) -> Column:
     return F.when(action == "kept", js.as_string(node)).when(action != "missing", js.compact(node))
 
 
-def repaired_member(entry: Column, suffixes: Sequence[str] = SUFFIXES) -> Column:
-    """One (key, node) entry of an object as `"key":value`, repaired if its key calls for it."""
+def _parameters(node: Column) -> Column:
+    return let(parameters_action(node), lambda action: parameters_text(node, action))
+
+
+def repaired_cell(key: Column, node: Column) -> Column:
+    """An attribute as a typed cell, repaired if its key calls for it."""
+
+    def typed(value_type: str, text: Column) -> Column:
+        return let(text, lambda value: js.cell(F.nvl2(value, F.lit(value_type), F.lit("null")), value))
+
+    return (
+        F.when(key.endswith(DOCUMENTS), typed("array", documents_text(documents(node))))
+        .when(key.endswith(PARAMETERS), typed("string", _parameters(node)))
+        .otherwise(js.as_cell(node))
+    )
+
+
+def _repaired_member(entry: Column, suffixes: Sequence[str]) -> Column:
     key, node = entry["key"], entry["value"]
     value = js.compact(node)
     if PARAMETERS in suffixes:
-        encoded = js.quote(let(parameters_action(node), lambda action: parameters_text(node, action)))
+        encoded = js.quote(_parameters(node))
         value = F.when(key.endswith(PARAMETERS), encoded).otherwise(value)
     if DOCUMENTS in suffixes:
         listed = F.coalesce(documents_text(documents(node)), F.lit("null"))
@@ -79,7 +95,7 @@ def repair_attributes(attributes: Column, suffixes: Sequence[str] = SUFFIXES) ->
         return reduce(or_, (key.endswith(suffix) for suffix in suffixes))
 
     def rewrite(members: Column) -> Column:
-        repaired = F.transform(F.map_entries(members), lambda entry: repaired_member(entry, suffixes))
+        repaired = F.transform(F.map_entries(members), lambda entry: _repaired_member(entry, suffixes))
         return F.when(F.exists(F.map_keys(members), needs_repair), js.object_text(repaired))
 
     rewritten = F.when(may_have_key(attributes, suffixes), let(js.parse_object(attributes), rewrite))

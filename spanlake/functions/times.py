@@ -44,7 +44,8 @@ def duration_us(start: Column | str = "start_time", end: Column | str = "end_tim
 
 def is_time_key(key: Column) -> Column:
     """Whether an archive key names a time by convention."""
-    return key.rlike(r"(?i)\A(?:timestamp|(?:date|datetime|modified)\z)|_(?:time|at)\z")
+    named = key.isin("date", "datetime", "modified") | key.startswith("timestamp")
+    return named | key.endswith("_time") | key.endswith("_at")
 
 
 def parse_time(node: Column) -> Column:

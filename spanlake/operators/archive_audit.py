@@ -39,7 +39,7 @@ def validate(archive: Archive) -> DataFrame:
         .when(kind.isin(EXAMPLES, EXPERIMENTS) & ~F.col("catalogued"), "uncatalogued")
         .otherwise("ok")
     )
-    arrays = flag_matches(scan.files(), archive_records.read_catalogues(scan), _DATASET_FILE_KEY, "catalogued")
+    arrays = flag_matches(scan.files, archive_records.read_catalogues(scan), _DATASET_FILE_KEY, "catalogued")
     metadata_verdict = F.when(js.is_valid(F.col("content")), "ok").otherwise("malformed")
     verdicts = arrays.select("path", array_verdict.alias("verdict"), "records").union(
         archive.contents(archive.files_of(METADATA)).select("path", metadata_verdict, F.lit(None))

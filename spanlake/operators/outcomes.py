@@ -28,7 +28,7 @@ def project_outcomes(scan: ArrayScan) -> DataFrame:
     malformed, empty or lacks a required key.
     """
     loadable = F.when((F.col("kind") == TRACES) & has_keys(REQUIRED_SPAN_KEYS), F.col("records"))
-    projects = scan.files().groupBy("project").agg(F.max(loadable).alias("spans"), F.max("error").alias("error"))
+    projects = scan.files.groupBy("project").agg(F.max(loadable).alias("spans"), F.max("error").alias("error"))
     return projects.selectExpr(
         "project",
         f"CASE WHEN error IS NOT NULL THEN '{FAILED}' WHEN spans IS NULL THEN '{SKIPPED}' ELSE '{IMPORTED}' END AS status",

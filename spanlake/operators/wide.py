@@ -5,8 +5,9 @@ columns of their own. Any further names stay in one map column, `<side>.overflow
 lost however many there are.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def widen(per_span: DataFrame, side: str, max_names: int = MAX_NAMES) -> DataFra
     return per_span.select(*(name for name in per_span.columns if name not in ("values", "notes")), *cells)
 
 
+def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_id")) -> DataFrame:
+    """Remove the columns that no row fills. Applied to one project's rows, it gives that project's own schema."""
+    (counts,) = wide.agg(*(F.count(literal_column(name)) for name in wide.columns)).collect()
+    return wide.select(*(literal_column(name) for name, count in zip(wide.columns, counts) if count or name in keep))
+
+
 def filled_cells(wide: DataFrame, side: str) -> DataFrame:
     """One row per non-null cell of a wide table: scores in `number_value`, all else in `text_value`."""
     parts = [wide.selectExpr("project", "span_id", "'' AS column_name", "'' AS text_value", "0D AS number_value").limit(0)]
@@ -80,7 +87,8 @@ def filled_name_count(wide: DataFrame, side: str) -> Column:
         name, _, field = column.removeprefix(f"{side}.").rpartition(".")
         if column.startswith(f"{side}.") and field in _FIELDS[side]:
             filled.setdefault(name, []).append(literal_column(column).isNotNull())
-    counts = [F.array_size(F.array_remove(F.array(F.lit(False), *(reduce(or_, cells) for cells in filled.values())), False))]
+    flags = F.array(F.lit(False), *(reduce(or_, cells) for cells in filled.values()))
+    count = F.array_size(F.array_remove(flags, False))
     if f"{side}.overflow" in wide.columns:
-        counts.append(F.coalesce(F.array_size(F.map_keys(literal_column(f"{side}.overflow"))), F.lit(0)))
-    return reduce(add, counts).cast("long")
+        count += F.coalesce(F.array_size(F.map_keys(literal_column(f"{side}.overflow"))), F.lit(0))
+    return count.cast("long")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spanlake.functions.feedback import is_human
 from spanlake.functions.times import micros
 from spanlake.operators.annotation_release import instant, release_outcome
-from spanlake.operators.feedback import annotations_by_span, clean_annotations
 from spanlake.operators.keyed import lookup
 from spanlake.operators.wide import ANNOTATION, widen
 from spanlake.plans.concurrency import run_together
@@ -17,13 +16,13 @@ from spanlake.sources.scratch import checkpoint
 from spanlake.sources.versioned_table import VersionedTable
 
 
-def load_annotations(feedback: DataFrame, readiness: DataFrame, as_of: datetime, folder: str) -> DataFrame:
-    """Sort each span's cleaned annotations into loaded, pending and expired, and return the outcome per span.
+def load_annotations(annotations: DataFrame, readiness: DataFrame, as_of: datetime, folder: str) -> DataFrame:
+    """Sort cleaned per-span annotations into loaded, pending and expired, and return the outcome per span.
 
     `readiness` comes from `span_readiness`. Three tables are written below the new `folder`: wide
-    `annotations`, those still `pending`, and a per-project `report`.
+    `annotations`, a per-project `report`, and those still `pending`, which a later call takes as they are.
     """
-    per_span = clean_annotations(annotations_by_span(feedback)).join(readiness, SPAN_KEY, "left")
+    per_span = annotations.join(readiness, SPAN_KEY, "left")
     judged = checkpoint(per_span.withColumn("outcome", release_outcome(as_of, "loaded")))
 
     def with_outcome(outcome: str) -> DataFrame:
@@ -33,7 +32,7 @@ def load_annotations(feedback: DataFrame, readiness: DataFrame, as_of: datetime,
         *(F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in ("loaded", "pending", "expired"))
     )
     run_together(
-        feedback.sparkSession,
+        annotations.sparkSession,
         lambda: widen(with_outcome("loaded"), ANNOTATION).write.parquet(f"{folder}/annotations"),
         lambda: with_outcome("pending").write.parquet(f"{folder}/pending"),
         lambda: report.write.parquet(f"{folder}/report"),

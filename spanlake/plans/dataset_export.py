@@ -88,9 +88,9 @@ def _write_experiments(experiments: DataFrame, task_runs: DataFrame, datasets: D
     ending = F.when(F.col("wrapped"), "}").otherwise(f',"{RUNS_KEY}":[')
     records = experiments.select(path, "experiment_key", "wrapped", F.concat(F.lit("{"), members, ending).alias("opening"))
 
-    readable = task_runs.where(js.is_valid(F.col("run")))
-    runs = keep_matches(readable, experiments.where("NOT wrapped"), EXPERIMENT_KEY)
-    run_pieces = runs.select(path, "experiment_key", "ord", F.col("run").alias("text"))
+    runs = keep_matches(task_runs, experiments.where("NOT wrapped"), EXPERIMENT_KEY)
+    run_pieces = runs.select(path, "experiment_key", "ord", "run")
     nested = enclose(run_pieces, records.where("NOT wrapped"), F.col("opening"), "]}", "step")
     pieces = nested.unionByName(records.where("wrapped").withColumnRenamed("opening", "text"), allowMissingColumns=True)
-    write_arrays(pieces, datasets.select(path), folder, ["experiment_key", "step", "ord"])
+    valid_run = F.when(js.is_valid(F.col("run")), F.col("run"))
+    write_arrays(pieces, datasets.select(path), folder, ["experiment_key", "step", "ord"], valid_run)

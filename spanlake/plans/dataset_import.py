@@ -55,11 +55,9 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
         F.count_if(F.col("status") == ALREADY_EXISTS).alias("experiments_existing"),
         F.count_if(F.col("status") == ERROR).alias("experiments_errors"),
     )
-    report, _ = run_together(
-        archive.spark,
-        lambda: checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0)),
-        lambda: created.isEmpty() or target.publish(entries, load.version),
-    )
+    if not created.isEmpty():
+        target.publish(entries, load.version)
+    report = checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0))
     experiments = load.experiments.join(created.select("target_id", "folder", "pos"), "target_id").drop("target_id")
     write_dataset_import_report(report, experiments, load.folder_errors, dataset_import_totals(report), results_folder)
     return report.drop("target_id")
@@ -89,7 +87,7 @@ def _new_id(prefix: str, *columns: str) -> Column:
 
 
 def _admit(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:
-    example_files = scan.files().where(F.col("kind") == EXAMPLES)
+    example_files = scan.files.where(F.col("kind") == EXAMPLES)
     found = example_files.select(*_FILE_KEY, F.col("records").alias("examples_count"), F.coalesce("error", F.lit(NO_EXAMPLES)).alias("fault"))
     candidates = archive_records.read_catalogues(scan).select("*", dataset_name()).join(found, _FILE_KEY, "left")
     status = F.col("status")
@@ -106,7 +104,7 @@ def _admit(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:
 
 
 def _folder_errors(archive: FolderArchive, scan: ArrayScan) -> DataFrame:
-    catalogues = scan.files().where(F.col("kind") == CATALOGUE)
+    catalogues = scan.files.where(F.col("kind") == CATALOGUE)
     faults = catalogues.select("folder", "records", F.coalesce("error", F.lit(BAD_CATALOGUE)).alias("fault"))
     folders = archive.files.select("folder").dropna().distinct().join(faults, "folder", "left")
     return folders.where("records IS NULL").select("folder", F.coalesce("fault", F.lit(NO_CATALOGUE)).alias("error"))

@@ -61,7 +61,7 @@ def export_all(
     """Export the chosen flows into one archive."""
 
     def datasets() -> DataFrame:
-        tables = (source["datasets"], source["examples"], source["experiments"], source.spread("task_runs"))
+        tables = (source["datasets"], source["examples"], source["experiments"], source["task_runs"])
         return outcomes.dataset_export_totals(export_datasets(*tables, archive_folder, results_folder))
 
     def traces() -> DataFrame:

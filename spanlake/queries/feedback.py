@@ -59,8 +59,8 @@ def load_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the annotations whose spans are indexed and recent, holding back the rest; the outcome per span."""
     source = SourceTables(spark, data_dir)
     readiness = annotation_release.span_readiness(source["spans"], source["target_spans"])
-    folder = Scratch(spark, "load-annotations").path("target")
-    return annotation_load.load_annotations(source["feedback"], readiness, AS_OF, folder)
+    cleaned = feedback.clean_annotations(feedback.annotations_by_span(source["feedback"]))
+    return annotation_load.load_annotations(cleaned, readiness, AS_OF, Scratch(spark, "load-annotations").path("load"))
 
 
 def retry_pending_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

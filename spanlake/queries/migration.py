@@ -30,8 +30,8 @@ class _Migration:
         return trace_export.export_traces(*tables, self.archive, self.results)
 
     def export_datasets(self) -> DataFrame:
-        tables = (self.source[name] for name in ("datasets", "examples", "experiments"))
-        return dataset_export.export_datasets(*tables, self.source.spread("task_runs"), self.archive, self.results)
+        tables = (self.source[name] for name in ("datasets", "examples", "experiments", "task_runs"))
+        return dataset_export.export_datasets(*tables, self.archive, self.results)
 
     def restore(self, *chosen: str) -> FolderArchive:
         """Lay out the packed archive for the chosen flows, with the ledger or catalogue they start from."""

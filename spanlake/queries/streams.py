@@ -24,12 +24,14 @@ def stream_load_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor traffic, errors and tokens per project and hour."""
-    return replay(HourlySpanCounts(spark, _new_folder(spark)), SourceTables(spark, data_dir)["spans"])
+    spans = SourceTables(spark, data_dir)["spans"].drop("attributes")
+    return replay(HourlySpanCounts(spark, _new_folder(spark)), spans)
 
 
 def stream_conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group requests into bursts of conversation, split by 30 minutes of silence."""
-    return replay(ConversationBursts(spark, _new_folder(spark)), SourceTables(spark, data_dir)["spans"])
+    spans = SourceTables(spark, data_dir)["spans"].drop("attributes")
+    return replay(ConversationBursts(spark, _new_folder(spark)), spans)
 
 
 def stream_latest_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:

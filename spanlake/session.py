@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression is slow for large expression trees.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An import compiles a few hundred classes, and every streaming batch needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -16,11 +16,11 @@ from typing import Self
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.sources.filesystem import HadoopFolder, open_location
-from spanlake.sources.json_arrays import ArrayScan, explode_segments
+from spanlake.sources.json_arrays import ArrayScan, explode_segments, summarize_files
 from spanlake.sources.json_documents import write_files
 from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
 from spanlake.sources.scratch import Scratch
@@ -105,10 +105,9 @@ class PackedArchive(Archive):
         self.files = describe_paths(sized, flat_datasets)
 
     def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
-        segments = files.selectExpr(
-            *FILE_COLUMNS, "0L AS part", "false AS split", "false AS continues", "content AS text", "string(NULL) AS error"
-        )
-        return ArrayScan(explode_segments(segments, watched_keys), FILE_COLUMNS, any_split=False)
+        whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
+        rows = explode_segments(files.selectExpr(*FILE_COLUMNS, *whole, "content AS text"), watched_keys)
+        return ArrayScan(rows, summarize_files(rows, FILE_COLUMNS), FILE_COLUMNS, any_split=False)
 
     def contents(self, files: DataFrame) -> DataFrame:
         return files.select(*FILE_COLUMNS, "content")
@@ -160,30 +159,25 @@ class FolderArchive(Archive):
         )
 
     @cached_property
-    def _listing(self) -> tuple[DataFrame, Extent]:
-        entries = self.list_entries() if self._entries is None else self._entries
-        seen = Observation()
-        measures = ("count(*) AS files", "coalesce(sum(size), 0) AS total_bytes", "coalesce(max(size), 0) AS largest")
-        files = self.scratch.stage(describe_paths(entries, self.flat_datasets).observe(seen, *map(F.expr, measures)))
-        return files, Extent(**seen.get)
-
-    @property
     def files(self) -> DataFrame:
-        return self._listing[0]
+        entries = self.list_entries() if self._entries is None else self._entries
+        return self.scratch.stage(describe_paths(entries, self.flat_datasets))
 
     def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
-        segments = self._segments(files, self._range_bytes)
-        rows = self.scratch.stage(explode_segments(segments, watched_keys))
-        return ArrayScan(rows, FILE_COLUMNS, any_split=self._listing[1].largest > self._range_bytes)
+        extent = Extent.of(files)
+        rows = self.scratch.stage(explode_segments(self._segments(files, extent, self._range_bytes), watched_keys))
+        summaries, any_split = summarize_files(rows, FILE_COLUMNS), extent.largest > self._range_bytes
+        return ArrayScan(rows, self.scratch.stage(summaries) if any_split else summaries, FILE_COLUMNS, any_split)
 
     def contents(self, files: DataFrame) -> DataFrame:
-        whole = self._segments(files, max(self._range_bytes, self._listing[1].largest))
+        extent = Extent.of(files)
+        whole = self._segments(files, extent, max(self._range_bytes, extent.largest))
         return self.scratch.stage(whole.selectExpr(*FILE_COLUMNS, "text AS content"))
 
-    def _segments(self, files: DataFrame, range_bytes: int) -> DataFrame:
+    def _segments(self, files: DataFrame, extent: Extent, range_bytes: int) -> DataFrame:
         # A single experiment can hold most of a file's runs, so it may be cut too.
         reads = files.withColumn("cut_lists", F.col("kind") == EXPERIMENTS)
-        return describe_paths(read_segments(reads, self._root, self._listing[1], range_bytes=range_bytes), self.flat_datasets)
+        return describe_paths(read_segments(reads, self._root, extent, range_bytes=range_bytes), self.flat_datasets)
 
 
 def _entries(found: list[pa.fs.FileInfo], base: str) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import let, pin
 from spanlake.functions.examples import SECTIONS
 from spanlake.functions.feedback import finite, parse_score
-from spanlake.functions.repair import repaired_member
+from spanlake.functions.repair import repaired_cell
 from spanlake.functions.times import is_time_key, parse_time
 from spanlake.schemas import (
     FEEDBACK_SCORE_KEY,
@@ -94,39 +94,34 @@ def has_keys(required: tuple[str, ...]) -> Column:
 def read_spans(scan: ArrayScan) -> DataFrame:
     """Typed, repaired spans from the traces files that have the required keys.
 
-    `status` falls back to `status_code` only when the whole file lacks it. All other keys go into
-    `attributes`, as does a time or count whose value fits no such column; those that name a time
-    are also parsed into the map `times`.
+    `status` falls back to `status_code` only when the whole file lacks it. Other keys go into the
+    map `attributes`, as does a time or count whose value does not fit its column. Those that name a
+    time are also parsed into the map `times`.
     """
-    record = F.col("record")
-
-    def named_time(key: Column) -> Column:
-        return F.struct(key.alias("key"), parse_time(record[key]).alias("time"))
-
-    time_entries = F.transform(F.array_distinct(F.filter(F.map_keys(record), is_time_key)), named_time)
-    spans = pin(
-        scan.records().where((F.col("kind") == TRACES) & has_keys(REQUIRED_SPAN_KEYS)),
-        text=js.texts(record, {**SPAN_TEXT_KEYS, "status": STATUS_KEY}),
-        times=F.map_from_entries(F.filter(time_entries, lambda entry: entry["time"].isNotNull())),
-        counts=F.transform(F.array(*(record[key] for key in SPAN_COUNT_KEYS)), js.as_integer),
-    )
-    columns = {
+    record, rest = F.col("record"), F.col("rest")
+    text_keys = {**SPAN_TEXT_KEYS, "status": STATUS_KEY}
+    time_nodes = F.map_filter(rest, lambda key, _node: is_time_key(key))
+    typed = {
         **{key: F.col("times")[key] for key in SPAN_TIME_KEYS},
         **{key: F.col("counts")[at] for at, key in enumerate(SPAN_COUNT_KEYS)},
     }
-    taken = F.array(*(F.when(column.isNotNull() | ~js.is_filled(record[key]), key) for key, column in columns.items()))
-    others = F.filter(
-        js.entries(record, without=(*SPAN_TEXT_KEYS.values(), STATUS_KEY)),
-        lambda entry: ~F.array_contains("taken", entry["key"]).eqNullSafe(True),
+    spans = pin(
+        scan.records().where((F.col("kind") == TRACES) & has_keys(REQUIRED_SPAN_KEYS)),
+        text=js.texts(record, text_keys),
+        rest=F.map_filter(record, lambda key, _node: ~key.isin(*text_keys.values())),
+        times=F.transform_values(time_nodes, lambda _key, node: parse_time(node)),
+        counts=F.transform(F.array(*(rest[key] for key in SPAN_COUNT_KEYS)), js.as_integer),
+        misfits=F.array(*(F.when(value.isNull() & js.is_filled(rest[key]), key) for key, value in typed.items())),
     )
-    return pin(spans, taken=taken).select(
+    others = F.map_filter(rest, lambda key, _node: ~key.isin(*typed) | F.array_contains("misfits", key))
+    return spans.select(
         "project",
         "pos",
         *(f"text.{name}" for name in SPAN_TEXT_KEYS),
         F.expr(f"if(array_contains(keys, '{STATUS_KEY}'), text.status, text.status_code) AS status"),
-        *(column.alias(key) for key, column in columns.items()),
-        js.object_text(F.transform(others, lambda entry: repaired_member(entry))).alias("attributes"),
-        F.map_filter("times", lambda key, _time: ~key.isin(*SPAN_TIME_KEYS)).alias("times"),
+        *(value.alias(key) for key, value in typed.items()),
+        F.transform_values(others, repaired_cell).alias("attributes"),
+        F.map_filter("times", lambda key, time: time.isNotNull() & ~key.isin(*SPAN_TIME_KEYS)).alias("times"),
     )
 
 

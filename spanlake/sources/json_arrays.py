@@ -7,7 +7,7 @@ unreadable, so a cut-off export is never half imported.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions import json_values as js
@@ -18,7 +18,7 @@ from spanlake.sources.json_segments import CONTINUED_LIST
 def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFrame:
     """One row per record of each segment, and one without a record for an empty or invalid segment."""
 
-    def occurs(key):
+    def occurs(key: Column) -> Column:
         return F.exists("parsed", lambda record: F.map_contains_key(record, key))
 
     parsed = pin(
@@ -26,79 +26,72 @@ def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFr
         parsed=js.parse_records(F.col("text")),
         keys=F.filter(F.lit(list(watched_keys)).cast("array<string>"), occurs),
     )
-    rows = parsed.select("*", F.array_size("parsed").alias("count"), F.posexplode_outer("parsed").alias("index", "record"))
-    return rows.drop("text", "parsed")
+    return parsed.selectExpr("* EXCEPT (text, parsed)", "array_size(parsed) AS count", "posexplode_outer(parsed) AS (index, record)")
+
+
+def summarize_files(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """Per file: its number of `records` (null if unreadable), the watched `keys` it has, and any read `error`."""
+    return rows.where("index IS NULL OR index = 0").groupBy(*file_columns).agg(
+        F.expr("if(count(count) = count(*), max(first_pos + count), NULL) AS records"),
+        F.expr("array_distinct(flatten(collect_set(keys))) AS keys"),
+        F.expr("max(error) AS error"),
+        F.expr("bool_or(split) AS split"),
+    )
 
 
 @dataclass(frozen=True)
 class ArrayScan:
-    """Views over the result of `explode_segments`.
+    """What was read from some files: the `rows` of `explode_segments` and the `files` of `summarize_files`.
 
-    `file_columns` identify a file, and `any_split` tells whether some file may have several segments.
+    `file_columns` identify a file, and `any_split` tells whether some file has several segments.
     """
 
     rows: DataFrame
+    files: DataFrame
     file_columns: Sequence[str]
     any_split: bool
 
-    def files(self) -> DataFrame:
-        """Per file: its number of `records` (null if unreadable), the watched `keys` it has, and any read `error`."""
-        segments = self._segments()
-        if not self.any_split:
-            return segments.selectExpr(*self.file_columns, "bigint(count) AS records", "keys", "error")
-        return segments.groupBy(*self.file_columns).agg(
-            F.expr("if(count(count) = count(*), sum(count - int(continues)), NULL) AS records"),
-            F.expr("array_distinct(flatten(collect_set(keys))) AS keys"),
-            F.max("error").alias("error"),
-        )
-
     def records(self) -> DataFrame:
         """The `record` at each `pos` of the readable files, with its file's watched `keys`.
 
-        A record that was cut inside a list has one row per `part`, the later ones naming that list
-        in `continued_key`.
+        A record that was cut inside a list comes in several rows, each with some of its keys.
         """
-        columns = [*self.file_columns, "part", "keys", "record"]
-        present = self.rows.where("index IS NOT NULL")
-        whole = present.where("NOT split").selectExpr(*columns, "bigint(index) AS pos", "string(NULL) AS continued_key")
-        if not self.any_split:
-            return whole
-        placed = present.where("split").drop("keys").join(self._segment_places(), ["path", "part"])
-        return whole.union(placed.selectExpr(*columns, "first_pos + index", "if(index = 0, continued_key, NULL)"))
+        return self._readable().select(*self.file_columns, "pos", "keys", "record")
 
     def list_elements(self, key: str) -> DataFrame:
         """The `element` nodes of each record's list under `key`, numbered in `element_pos`."""
         record = F.col("record")
-        found = js.elements(F.when(F.col("continued_key") == key, record[CONTINUED_LIST]).otherwise(record[key]))
-        pieces = self.records().select(*self.file_columns, "pos", "part", "continued_key", found.alias("found"))
+        pieces = self._readable().select(*self.file_columns, "pos", F.lit(0).cast("long").alias("offset"), record[key].alias("list"))
         if self.any_split:
-            earlier = Window.partitionBy("path", "pos").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-            cut = self._segment_places().where("continued_key IS NOT NULL").selectExpr("path", "first_pos AS pos")
-            sizes = self.records().join(cut.distinct(), ["path", "pos"]).select("path", "pos", "part", F.array_size(found).alias("size"))
-            offsets = sizes.select("path", "pos", "part", F.sum("size").over(earlier).alias("offset"))
-            pieces = pieces.join(offsets, ["path", "pos", "part"], "left")
-        else:
-            pieces = pieces.withColumn("offset", F.lit(0).cast("long"))
-        return pieces.select("*", F.posexplode("found").alias("index", "element")).selectExpr(
-            *self.file_columns, "pos", "coalesce(offset, 0) + index AS element_pos", "element"
-        )
+            continued = self._readable().where("continues AND index = 0").join(self._list_offsets(key), ["path", "part"])
+            pieces = pieces.union(continued.select(*self.file_columns, "pos", "offset", record[CONTINUED_LIST]))
+        elements = pieces.select("*", F.posexplode(js.elements(F.col("list"))).alias("index", "element"))
+        return elements.selectExpr(*self.file_columns, "pos", "offset + index AS element_pos", "element")
 
-    def _segments(self) -> DataFrame:
-        return self.rows.where("index IS NULL OR index = count - 1")
-
-    def _segment_places(self) -> DataFrame:
-        """Where each segment of a readable, split file stands in that file."""
-        file = Window.partitionBy("path")
-        earlier = file.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        last_key = F.nullif(F.try_element_at(F.map_keys("record"), F.lit(-1)), F.lit(CONTINUED_LIST))
-        segments = self._segments().where("split").select("path", "part", "count", "continues", "keys", last_key.alias("last_key"))
-        begun_earlier = F.coalesce(F.sum(F.expr("count - int(continues)")).over(earlier), F.lit(0))
-        places = segments.select(
+    def _readable(self) -> DataFrame:
+        rows = self.rows.where("index IS NOT NULL").withColumn("pos", F.expr("first_pos + index"))
+        if not self.any_split:
+            return rows
+        # A whole file's rows speak for themselves. Those of a split file need the verdict on all its segments.
+        verdicts = self.files.where("split AND records IS NOT NULL").selectExpr("path", "keys AS file_keys")
+        judged = rows.join(verdicts, "path", "left").where("NOT split OR file_keys IS NOT NULL")
+        return judged.withColumn("keys", F.coalesce("file_keys", "keys"))
+
+    def _list_offsets(self, key: str) -> DataFrame:
+        """For each segment that continues the list under `key`, the number of elements before it."""
+        record = F.col("record")
+        edges = self._readable().where("split AND index IN (0, count - 1)").select(
             "path",
+            "pos",
             "part",
-            (begun_earlier - F.col("continues").cast("int")).alias("first_pos"),
-            F.when(F.col("continues"), F.last("last_key", ignorenulls=True).over(earlier)).alias("continued_key"),
-            F.array_distinct(F.flatten(F.collect_set("keys").over(file))).alias("keys"),
-            F.bool_and(F.col("count").isNotNull()).over(file).alias("readable"),
+            F.nullif(F.try_element_at(F.map_keys(record), F.lit(-1)), F.lit(CONTINUED_LIST)).alias("last_key"),
+            F.array_size(js.elements(record[key])).alias("own"),
+            F.array_size(js.elements(record[CONTINUED_LIST])).alias("continued"),
+        )
+        earlier = Window.partitionBy("path", "pos").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            edges.withColumn("continues_key", F.last("last_key", ignorenulls=True).over(earlier) == key)
+            .withColumn("offset", F.sum(F.expr("if(continues_key, continued, own)")).over(earlier))
+            .where("continues_key")
+            .select("path", "part", "offset")
         )
-        return places.where("readable").drop("readable")

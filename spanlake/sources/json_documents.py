@@ -1,10 +1,10 @@
 """Write JSON documents of any size under exact file names, which Spark's own writers cannot do.
 
 A document is given as *pieces*: rows with a relative `path`, a `text` and columns that order them.
-A comma is put between neighbouring pieces, except just inside a bracket. The pieces are
-range-partitioned, so a large document is sorted and rendered by many tasks and never held in
-memory. Every file is built in a staging folder and then renamed, so readers see the old version or
-the new one, and a retried task does no harm.
+A comma is put between neighbouring pieces, except just inside a bracket, and a null text is skipped.
+The pieces are range-partitioned, so a large document is sorted and rendered by many tasks and never
+held in memory. Every file is built in a staging folder and then renamed, so readers see the old
+version or the new one, and a retried task does no harm.
 """
 
 import os
@@ -97,7 +97,8 @@ def _publish(filesystem: FileSystem, staged: str, destination: str) -> None:
 def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Publish the files that lie wholly in this partition, and report those that may go on in another."""
     filesystem, base = open_location(root)
-    pieces = (piece for batch in batches for piece in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)))
+    columns = ([column.to_numpy(zero_copy_only=False) for column in batch.drop_null().columns] for batch in batches)
+    pieces = (piece for paths, texts in columns for piece in zip(paths, texts))
     edges = []
     for path, group in groupby(pieces, itemgetter(0)):
         if {"", ".", ".."} & set(path.split("/")):

@@ -1,23 +1,26 @@
 """Read JSON documents of any size in parallel, as segments that are small documents themselves.
 
 Spark reads a JSON array in one task, and one project's file may hold much of an archive. Here a
-large file is divided into byte ranges. A first pass counts each range's quotes and brackets, and a
-running sum turns those counts into the nesting at the start of every range. A second pass then
-finds the first true record boundary in each range and reads up to the next range's. Segments are
-closed with the brackets they lack, so a file is valid exactly when all its segments are.
+large file is divided into byte ranges. A first pass counts each range's quotes, brackets and commas,
+and running sums turn those counts into the nesting and the record number at the start of every
+range. A second pass then finds the first record boundary in each range and reads up to the next
+range's. Segments are closed with the brackets they lack, so a file is valid exactly when all its
+segments are, and parsing them is left to Spark.
 
 A file that fits in one range is read whole, without the first pass.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanlake.sources.filesystem import open_location
 
@@ -25,70 +28,126 @@ RANGE_BYTES = 4 * 2**20
 # The key under which a segment goes on with a list that was cut inside a record.
 CONTINUED_LIST = "<continued list>"
 
-_RANGES_PER_TASK = 16
+_TASK_BYTES = 64 * 2**20
+_TASK_FILES = 2000
+_BATCH_BYTES = 4 * 2**20
 _SEARCH_BYTES = 2**16
-_MAX_SEGMENT_BYTES = 2**29
-_BATCH_BYTES = 2**22
+_MAX_RECORD_BYTES = 2**29
 
-_RISE = np.zeros(256, np.int64)
-_RISE[list(b"[{")], _RISE[list(b"]}")] = 1, -1
-_IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
+# Files are cut only at a comma between two objects, or between an object and the next key.
+_CUT_PATTERNS = {b"[]": rb"\}\s{0,99}(,)\s{0,99}\{", b"{}": rb'\}\s{0,99}(,)\s{0,99}"'}
+_CUT_MARGIN = 100
 
-_COUNTS = "path string, size bigint, cut_lists boolean, part bigint, quotes bigint, rise_outside bigint, rise_inside bigint"
-_SEGMENTS = "path string, part bigint, split boolean, continues boolean, text binary, error string"
-_SEGMENT_TYPES = pa.schema(
-    {"path": pa.string(), "part": pa.int64(), "split": pa.bool_(), "continues": pa.bool_(), "text": pa.binary(), "error": pa.string()}
+_QUOTE, _COMMA = b'",'
+_IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
+_RISE = np.isin(np.arange(256), list(b"[{")).astype(np.int64) - np.isin(np.arange(256), list(b"]}"))
+
+_TALLY = pa.struct({"rise": pa.int64(), "floor": pa.int64(), "floor_commas": pa.int64()})
+_COUNTS = pa.schema(
+    {
+        "path": pa.string(),
+        "size": pa.int64(),
+        "cut_lists": pa.bool_(),
+        "part": pa.int64(),
+        "quotes": pa.int64(),
+        "from_outside": _TALLY,
+        "from_inside": _TALLY,
+        "error": pa.string(),
+    }
+)
+_SEGMENTS = pa.schema(
+    {
+        "path": pa.string(),
+        "part": pa.int64(),
+        "split": pa.bool_(),
+        "first_pos": pa.int64(),
+        "continues": pa.bool_(),
+        "text": pa.binary(),
+        "error": pa.string(),
+    }
 )
 
 
 class Extent(NamedTuple):
-    """How much a listing holds. It decides the number of tasks and whether any file is split."""
+    """How much a list of files holds. It decides the number of tasks and whether any file is split."""
 
     files: int
     total_bytes: int
     largest: int
 
+    @classmethod
+    def of(cls, files: DataFrame) -> Self:
+        (measures,) = files.agg(F.count("*"), F.sum("size"), F.max("size")).collect()
+        return cls(*(measure or 0 for measure in measures))
+
 
-def read_segments(files: DataFrame, root: str, extent: Extent, brackets: bytes = b"[]", range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_segments(
+    files: DataFrame, root: str, extent: Extent, brackets: bytes = b"[]", range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Read `files` (path, size, cut_lists) below `root` as segments.
 
-    The result has path, part, split (whether the file has several), continues, text and error. The
-    text is null if it is not UTF-8 or the file could not be read. Where `cut_lists` is set, a record
-    may also be cut inside a list of objects; the segment that `continues` it starts with the rest of
-    that record, the list being under `CONTINUED_LIST`.
+    The result has path, part, split (whether the file has several parts), first_pos (the number of
+    the segment's first record), continues, text and error. The text is null if it is not UTF-8 or
+    the file could not be read. Where `cut_lists` is set, a record may also be cut inside a list of
+    objects. The segment that `continues` it starts with the rest of that record, the list being
+    under `CONTINUED_LIST`.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    ranges = extent.total_bytes // range_bytes
-    tasks = max(1, min(cores, extent.files + ranges), math.ceil(ranges / _RANGES_PER_TASK))
+    needed = math.ceil(extent.total_bytes / _TASK_BYTES + extent.files / _TASK_FILES)
+    tasks = max(1, needed, min(cores, extent.files + extent.total_bytes // range_bytes))
     files = files.select("path", "size", "cut_lists")
-    reads = files.where(F.col("size") <= range_bytes).withColumn("part", F.lit(0).cast("long"))
+    ranges = files.where(F.col("size") <= range_bytes).withColumn("part", F.lit(0).cast("long"))
     if extent.largest > range_bytes:
+        count = partial(_for_each_range, root, partial(_count_range, range_bytes), _COUNTS)
         counted = (
             files.where(F.col("size") > range_bytes)
             .withColumn("part", F.explode(F.expr(f"sequence(0L, (size - 1) div {range_bytes})")))
             .repartition(tasks, "path", "part")
-            .mapInArrow(partial(_count_ranges, root, range_bytes), f"{_COUNTS}, error string")
+            .mapInArrow(count, from_arrow_schema(_COUNTS))
         )
-        reads = reads.unionByName(_with_nesting(counted), allowMissingColumns=True)
+        ranges = ranges.unionByName(_with_running_counts(counted), allowMissingColumns=True)
     # Files of the same name end up next to each other, which lets later scans skip the others.
-    reads = reads.repartition(tasks, "path", "part").sortWithinPartitions(F.reverse("path"), "part")
-    segments = reads.mapInArrow(partial(_read_ranges, root, brackets, range_bytes), _SEGMENTS)
+    ranges = ranges.repartition(tasks, "path", "part").sortWithinPartitions(F.reverse("path"), "part")
+    read = partial(_for_each_range, root, partial(_read_range, range_bytes, brackets), _SEGMENTS)
+    segments = ranges.mapInArrow(read, from_arrow_schema(_SEGMENTS))
     return segments.withColumn("text", F.try_validate_utf8(F.col("text").cast("string")))
 
 
-def _with_nesting(counted: DataFrame) -> DataFrame:
+def _with_running_counts(counted: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
     return (
         counted.withColumn("end_quoted", F.sum("quotes").over(so_far) % 2)
         .withColumn("start_quoted", F.expr("(end_quoted + quotes) % 2"))
-        .withColumn("rise", F.expr("if(start_quoted = 1, rise_inside, rise_outside)"))
-        .withColumn("end_depth", F.sum("rise").over(so_far))
-        .withColumn("start_depth", F.expr("end_depth - rise"))
+        .withColumn("tally", F.expr("if(start_quoted = 1, from_inside, from_outside)"))
+        .withColumn("end_depth", F.sum("tally.rise").over(so_far))
+        .withColumn("start_depth", F.expr("end_depth - tally.rise"))
+        .withColumn("boundaries", F.expr("if(start_depth + tally.floor = 1, tally.floor_commas, 0)"))
+        .withColumn("start_pos", F.sum("boundaries").over(so_far) - F.col("boundaries"))
+        .withColumn("error", F.max("error").over(so_far))
     )
 
 
+def _for_each_range(root: str, work: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the fields that `work(file, range)` returns to each range. A read error fails that file, not the job."""
+    filesystem, base = open_location(root)
+    rows, held = [], 0
+    for byte_range in (row for batch in batches for row in batch.to_pylist()):
+        try:
+            with filesystem.open_input_file(f"{base}/{byte_range['path']}") as file:
+                found = work(file, byte_range)
+        except OSError as error:
+            found = {"error": str(error)}
+        if found is not None:
+            rows.append(byte_range | found)
+            held += len(found.get("text", b""))
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def _marks(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and values of the brackets, commas and unescaped quotes in a byte range."""
+    """The offsets and values of the brackets, commas and unescaped quotes between two offsets."""
     lead = start
     while lead and file.read_at(1, lead - 1) == b"\\":
         lead -= 1
@@ -98,81 +157,76 @@ def _marks(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.nd
     return places + start, content[places]
 
 
-def _count_ranges(root: str, range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per range: its quotes, and its change of depth if it starts outside or inside a string."""
-    filesystem, base = open_location(root)
-    for batch in batches:
-        counts, errors = np.zeros((3, len(batch)), np.int64), [None] * len(batch)
-        for at, read in enumerate(batch.to_pylist()):
-            try:
-                with filesystem.open_input_file(f"{base}/{read['path']}") as file:
-                    _, marks = _marks(file, read["part"] * range_bytes, (read["part"] + 1) * range_bytes)
-            except OSError as error:
-                errors[at] = str(error)
-                continue
-            quotes = marks == ord('"')
-            flipped = np.logical_xor.accumulate(quotes)
-            counts[:, at] = quotes.sum(), _RISE[marks[~flipped]].sum(), _RISE[marks[flipped]].sum()
-        names = [*batch.schema.names, "quotes", "rise_outside", "rise_inside", "error"]
-        yield pa.record_batch([*batch.columns, *counts, pa.array(errors, pa.string())], names=names)
+def _count_range(range_bytes: int, file: pa.NativeFile, byte_range: dict) -> dict:
+    """Count a range twice, since it is not yet known whether it starts outside or inside a string."""
+    start = byte_range["part"] * range_bytes
+    _, marks = _marks(file, start, start + range_bytes)
+    quotes = marks == _QUOTE
+    flipped = np.logical_xor.accumulate(quotes)
+    return {"quotes": quotes.sum(), "from_outside": _tally(marks[~flipped]), "from_inside": _tally(marks[flipped])}
+
+
+def _tally(marks: np.ndarray) -> dict:
+    """The change of depth, and the relative depth and number of the shallowest commas."""
+    comma_depths = np.cumsum(_RISE[marks])[marks == _COMMA]
+    floor = comma_depths.min() if len(comma_depths) else 0
+    return {"rise": _RISE[marks].sum(), "floor": floor, "floor_commas": (comma_depths == floor).sum()}
 
 
 class _Cut(NamedTuple):
     offset: int
     in_list: bool
+    boundaries_passed: int
 
 
-def _first_cut(file: pa.NativeFile, start: int, limit: int, quoted: int, depth: int, follower: int, cut_lists: bool) -> _Cut | None:
-    """The first comma from `start` on and before `limit` that stands between two records."""
+def _first_cut(file: pa.NativeFile, pattern: bytes, cut_lists: bool, start: int, limit: int, quoted: int, depth: int) -> _Cut | None:
+    """The first comma from `start` on and before `limit` at which the file may be cut.
+
+    The answer for a given comma must not depend on where the search began, since neighbouring
+    ranges have to agree on it. Hence the margin around each block.
+    """
+    passed = 0
     for offset in range(start, limit, _SEARCH_BYTES):
         places, marks = _marks(file, offset, offset + _SEARCH_BYTES)
         if not len(marks):
             continue
-        inside = np.logical_xor.accumulate(marks == ord('"')) ^ bool(quoted)
+        inside = np.logical_xor.accumulate(marks == _QUOTE) ^ bool(quoted)
         depths = depth + np.cumsum(np.where(inside, 0, _RISE[marks]))
-        commas = (marks == ord(",")) & ~inside & ((depths == 1) | (cut_lists & (depths == 3)))
-        cuts = 1 + np.flatnonzero(commas[1:-1] & (marks[:-2] == ord("}")) & (marks[2:] == follower))
+        commas = (marks == _COMMA) & ~inside
+        boundaries = commas & (depths == 1)
+        allowed = boundaries | (commas & (depths == 3) & cut_lists)
+        lead = max(0, offset - _CUT_MARGIN)
+        matches = re.finditer(pattern, file.read_at(_SEARCH_BYTES + 2 * _CUT_MARGIN, lead))
+        cuts = np.flatnonzero(allowed & np.isin(places, [lead + match.start(1) for match in matches]))
         if len(cuts):
-            return _Cut(int(places[cuts[0]]), bool(depths[cuts[0]] == 3)) if places[cuts[0]] < limit else None
-        quoted, depth = inside[-1], depths[-1]
+            at = cuts[0]
+            cut = _Cut(int(places[at]), not boundaries[at], passed + boundaries[: at + 1].sum())
+            return cut if cut.offset < limit else None
+        quoted, depth, passed = inside[-1], depths[-1], passed + boundaries.sum()
     return None
 
 
-def _read_range(file: pa.NativeFile, read: dict, brackets: bytes, range_bytes: int) -> dict | None:
+def _read_range(range_bytes: int, brackets: bytes, file: pa.NativeFile, byte_range: dict) -> dict | None:
     """The segment that begins in a range, or None if the range lies within one record."""
-    size, start = read["size"], read["part"] * range_bytes
+    size, start = byte_range["size"], byte_range["part"] * range_bytes
+    segment = {"split": size > range_bytes, "first_pos": 0, "continues": False}
     if size <= range_bytes:
-        return {"text": file.read()}
+        return segment | {"text": file.read()}
+    if byte_range["error"]:
+        return segment
+
     end = start + range_bytes
-    find_cut = partial(_first_cut, file, follower=ord("{" if brackets == b"[]" else '"'), cut_lists=read["cut_lists"])
+    find_cut = partial(_first_cut, file, _CUT_PATTERNS[brackets], byte_range["cut_lists"])
     opening = closing = b""
-    first = None
     if start:
-        first = find_cut(start, min(end, size), read["start_quoted"], read["start_depth"])
+        first = find_cut(start, min(end, size), byte_range["start_quoted"], byte_range["start_depth"])
         if first is None:
             return None
         start, opening = first.offset + 1, f'[{{"{CONTINUED_LIST}":['.encode() if first.in_list else brackets[:1]
-    last = find_cut(end, min(end + _MAX_SEGMENT_BYTES, size), read["end_quoted"], read["end_depth"])
+        segment |= {"first_pos": byte_range["start_pos"] + first.boundaries_passed, "continues": first.in_list}
+    last = find_cut(end, min(end + _MAX_RECORD_BYTES, size), byte_range["end_quoted"], byte_range["end_depth"])
     if last is not None:
         size, closing = last.offset, b"]}]" if last.in_list else brackets[1:]
-    elif size > end + _MAX_SEGMENT_BYTES:
-        return {"error": f"no record ends within {_MAX_SEGMENT_BYTES} bytes of offset {end}"}
-    return {"text": opening + file.read_at(size - start, start) + closing, "continues": bool(first and first.in_list)}
-
-
-def _read_ranges(root: str, brackets: bytes, range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_location(root)
-    segments, held = [], 0
-    for read in (read for batch in batches for read in batch.to_pylist()):
-        try:
-            with filesystem.open_input_file(f"{base}/{read['path']}") as file:
-                found = {"error": read["error"]} if read.get("error") else _read_range(file, read, brackets, range_bytes)
-        except OSError as error:
-            found = {"error": str(error)}
-        if found is not None:
-            segments.append({**read, "split": read["size"] > range_bytes, "continues": False, **found})
-            held += len(found.get("text", b""))
-        if held >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(segments, _SEGMENT_TYPES)
-            segments, held = [], 0
-    yield pa.RecordBatch.from_pylist(segments, _SEGMENT_TYPES)
+    elif size > end + _MAX_RECORD_BYTES:
+        return segment | {"error": f"no record ends within {_MAX_RECORD_BYTES} bytes of offset {end}"}
+    return segment | {"text": opening + file.read_at(size - start, start) + closing}

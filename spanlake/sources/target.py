@@ -8,17 +8,18 @@ leaves only files that no reader looks at, and its rerun takes a new number.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.functions.json_values import CELL
 from spanlake.operators.keyed import lookup
 from spanlake.schemas import TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 
-_SPANS = """
+_SPANS = f"""
     project string, pos bigint, span_id string, trace_id string, parent_id string, name string,
     span_kind string, status_code string, status_message string, session_id string, model string,
     status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
-    completion_tokens bigint, attributes string, times map<string,timestamp_ltz>"""
+    completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>"""
 _PENDING_ANNOTATIONS = "project string, span_id string, values map<string,struct<label:string,score:double>>, notes string"
-_EXAMPLES = "target_id string, pos bigint, example_id string, fields map<string,struct<value_type:string,value:string>>"
+_EXAMPLES = f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>"
 _EXPERIMENTS = "target_id string, experiment_id string, name string, runs_count bigint"
 _RUNS = "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string"
 

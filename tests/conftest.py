@@ -5,13 +5,15 @@ import pytest
 
 from spanlake.session import build_session
 from tests.support.awkward_tables import awkward_tables
-from tests.support.tables import Tables, write_tables
+from tests.support.tables import Tables, write_archive, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -23,6 +25,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The shared test tables. Set TEST_DATA_SCALE to run against another of their folders."""
@@ -35,6 +52,11 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(int(os.environ.get("TEST_SEED", "1"))))
 
 
+@pytest.fixture(scope="session")
+def awkward_archive(awkward, tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("archive"), {file.path: file.content for file in awkward.archive_files})
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

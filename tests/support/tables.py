@@ -1,6 +1,9 @@
 """Build, read and compare small tables."""
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +11,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from spanlake.schemas import TABLES
 
@@ -37,6 +41,20 @@ def write_tables(folder, **rows):
     return Tables(folder)
 
 
+def write_archive(folder, files):
+    """Write files by relative path. Content that is not text or bytes is written as JSON."""
+    for path, content in files.items():
+        text = content if isinstance(content, str | bytes) else json.dumps(content, indent=1)
+        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, path).write_bytes(text.encode() if isinstance(text, str) else text)
+    return folder
+
+
+def files_in(folder):
+    """The text of every file below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
+
+
 class Tables:
     """A folder of source tables. `tables.spans` is a list of rows, in `ord` order where there is one."""
 
@@ -67,6 +85,19 @@ def rows_of(result):
     return list(zip(*columns))
 
 
+def evaluate(spark, expression, texts):
+    """The value of a column expression for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [value for (value,) in rows_of(rows.select(expression(F.col("text")).alias("value")))]
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Compare rows in any order, allowing for the rounding of floats."""
 
