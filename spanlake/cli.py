@@ -2,23 +2,28 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spanlake.operators import archive_audit
+from spanlake.operators.outcomes import dataset_outcomes
+from spanlake.operators.verification import compare_contents
 from spanlake.plans import flows
 from spanlake.session import build_session
-from spanlake.sources.archive import FolderArchive
+from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
 from spanlake.sources.ledger import read_ledger
 from spanlake.sources.reports import LEDGER
+from spanlake.sources.scratch import checkpoint
 from spanlake.sources.tables import SourceTables
+from spanlake.sources.target import DatasetTarget, TraceTarget
 
 logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a flow failed or a file is unusable."""
+    """Run one command and return the exit status, which is 1 if a flow failed or a check found a fault."""
     options = _parser().parse_args(arguments)
     return options.run(SparkSession.getActiveSession() or build_session(), options)
 
@@ -33,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
         "results": "folder of the reports and the ledger",
     }
 
-    def command(name: str, run: object, *needed: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *needed: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for folder in needed:
@@ -46,7 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     for flow_command in (export, command("import", _import, "archive", "target", "results")):
         flow_command.add_argument("--flows", nargs="+", choices=flows.FLOWS, default=flows.FLOWS, help="default: both")
     command("validate", _validate, "archive").add_argument("--output", help="new folder for the list of problem files")
-    command("plan", _plan, "archive", "results")
+    command("plan", _plan, "archive", "target", "results")
+    command("verify", _verify, "source", "target")
     return parser
 
 
@@ -73,13 +79,25 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Count the projects and bytes that a trace import would load, retry or pass over."""
+    """Count the projects and datasets that an import would load or pass over."""
     with FolderArchive(spark, options.archive) as archive:
-        plan = archive_audit.plan_trace_import(archive, read_ledger(f"{options.results}/{LEDGER}", archive.scratch))
-        plan.groupBy("action").agg({"project": "count", "total_bytes": "sum"}).orderBy("action").show(truncate=False)
+        ledger = read_ledger(f"{options.results}/{LEDGER}", archive.scratch)
+        projects = archive_audit.plan_trace_import(archive, ledger).groupBy("action")
+        projects.agg(F.count("*").alias("projects"), F.sum("total_bytes").alias("bytes")).show(truncate=False)
+        scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
+        datasets = dataset_outcomes(scan, DatasetTarget(spark, options.target).catalogue())
+        datasets.groupBy("status", "error").agg(F.count("*").alias("datasets")).show(truncate=False)
     return 0
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compare the content of all spans in the source and the target, and show the projects that differ."""
+    compared = compare_contents(SourceTables(spark, options.source)["spans"], TraceTarget(spark, options.target).spans())
+    different = checkpoint(compared.where("NOT intact").drop("intact"))
+    different.orderBy(F.desc("missing_rows")).show(100, truncate=False)
+    return int(not different.isEmpty())
+
+
 def _conclude(results: flows.FlowResults) -> int:
     results.totals.show(truncate=False)
     if results.failed:

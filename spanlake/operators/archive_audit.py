@@ -7,7 +7,7 @@ from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.operators.examples import type_profile
 from spanlake.operators.keyed import flag_matches, lookup
-from spanlake.schemas import REQUIRED_FEEDBACK_KEYS, REQUIRED_SPAN_KEYS
+from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_FEEDBACK_KEYS, REQUIRED_SPAN_KEYS
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
@@ -22,8 +22,6 @@ from spanlake.sources.archive import (
 )
 from spanlake.sources.ledger import IMPORTED
 
-_DATASET_FILE_KEY = ["dataset_id", "folder"]
-
 
 def validate(archive: Archive) -> DataFrame:
     """A verdict on every file: `ok`, or why an import would pass over it."""
@@ -39,7 +37,7 @@ def validate(archive: Archive) -> DataFrame:
         .when(kind.isin(EXAMPLES, EXPERIMENTS) & ~F.col("catalogued"), "uncatalogued")
         .otherwise("ok")
     )
-    arrays = flag_matches(scan.files, archive_records.read_catalogues(scan), _DATASET_FILE_KEY, "catalogued")
+    arrays = flag_matches(scan.files, archive_records.read_catalogues(scan), DATASET_FILE_KEY, "catalogued")
     metadata_verdict = F.when(js.is_valid(F.col("content")), "ok").otherwise("malformed")
     verdicts = arrays.select("path", array_verdict.alias("verdict"), "records").union(
         archive.contents(archive.files_of(METADATA)).select("path", metadata_verdict, F.lit(None))
@@ -78,7 +76,7 @@ def examples_table(archive: Archive) -> DataFrame:
     """All archived examples, and whether their folder's catalogue lists their dataset."""
     scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
     examples = archive_records.read_examples(scan)
-    flagged = flag_matches(examples, archive_records.read_catalogues(scan), _DATASET_FILE_KEY, "catalogued")
+    flagged = flag_matches(examples, archive_records.read_catalogues(scan), DATASET_FILE_KEY, "catalogued")
     return flagged.select(*examples.columns, "catalogued")
 
 

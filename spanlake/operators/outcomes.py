@@ -5,16 +5,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR
-from spanlake.operators.keyed import total
-from spanlake.schemas import REQUIRED_SPAN_KEYS
-from spanlake.sources.archive import TRACES, Archive
-from spanlake.sources.archive_records import has_keys
+from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR, claim_names, dataset_name
+from spanlake.operators.keyed import lookup, total
+from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_SPAN_KEYS
+from spanlake.sources.archive import CATALOGUE, EXAMPLES, TRACES, Archive
+from spanlake.sources.archive_records import has_keys, read_catalogues
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import FAILED, IMPORTED, SKIPPED
 
 EXPORTED, SUCCESS = "exported", "success"
 
+# The errors reported for a folder or dataset that is not imported.
+NO_CATALOGUE = "Datasets file not found"
+BAD_CATALOGUE = "Datasets file is not a JSON array of objects"
+NO_EXAMPLES_FILE = "Examples file not found"
+NO_EXAMPLES = "No examples in dataset"
+NAME_TAKEN = "Dataset name already exists (experiments skipped - need dataset_id)"
+
 
 def pending_projects(archive: Archive, ledger: DataFrame) -> DataFrame:
     """The projects with a traces file that are not imported yet. Skipped and failed ones are tried again."""
@@ -51,6 +58,28 @@ def merge_ledger(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     return ledger.join(attempts, "project", "left_anti").unionByName(attempts)
 
 
+def dataset_outcomes(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:
+    """The `status` and `error` of each scanned catalogue record, given the target's own catalogue."""
+    example_files = scan.files.where(F.col("kind") == EXAMPLES).select(
+        *DATASET_FILE_KEY,
+        F.col("records").alias("examples_count"),
+        F.coalesce("error", F.lit(NO_EXAMPLES)).alias("fault"),
+    )
+    candidates = lookup(read_catalogues(scan).select("*", dataset_name()), example_files, DATASET_FILE_KEY)
+    fault, status = F.coalesce("fault", F.lit(NO_EXAMPLES_FILE)), F.col("status")
+    error = F.when(status == ERROR, fault).when(status == ALREADY_EXISTS, NAME_TAKEN).alias("error")
+    judged = claim_names(candidates, ["folder", "pos"], catalogue)
+    return judged.select("folder", "pos", "dataset_id", "dataset_name", "status", error, "examples_count")
+
+
+def folder_errors(archive: Archive, scan: ArrayScan) -> DataFrame:
+    """The dataset folders whose catalogue is missing or unreadable, each with its `error`."""
+    catalogues = scan.files.where(F.col("kind") == CATALOGUE)
+    faults = catalogues.select("folder", "records", F.coalesce("error", F.lit(BAD_CATALOGUE)).alias("fault"))
+    folders = archive.files.select("folder").dropna().distinct().join(faults, "folder", "left")
+    return folders.where("records IS NULL").select("folder", F.coalesce("fault", F.lit(NO_CATALOGUE)).alias("error"))
+
+
 def trace_export_totals(report: DataFrame) -> DataFrame:
     return report.agg(
         F.count_if(F.col("status") == EXPORTED).alias("projects"),

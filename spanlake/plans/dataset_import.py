@@ -11,29 +11,19 @@ from pyspark.sql import functions as F
 
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
-from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR, claim_names, dataset_name
+from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR
 from spanlake.operators.experiments import judge_experiments
 from spanlake.operators.keyed import lookup
-from spanlake.operators.outcomes import dataset_import_totals
+from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors
 from spanlake.operators.runs import flag_valid_runs, with_run_fields
 from spanlake.plans.concurrency import run_together
-from spanlake.schemas import EXPERIMENT_KEY
+from spanlake.schemas import DATASET_FILE_KEY, EXPERIMENT_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, EXPERIMENTS, FolderArchive
-from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.reports import write_dataset_import_report
 from spanlake.sources.scratch import checkpoint
 from spanlake.sources.target import DatasetTarget
 
-# The errors reported for a folder or dataset that is not imported.
-NO_CATALOGUE = "Datasets file not found"
-BAD_CATALOGUE = "Datasets file is not a JSON array of objects"
-NO_EXAMPLES_FILE = "Examples file not found"
-NO_EXAMPLES = "No examples in dataset"
-NAME_TAKEN = "Dataset name already exists (experiments skipped - need dataset_id)"
-
-_FILE_KEY = ["dataset_id", "folder"]
-
 
 @dataclass(frozen=True)
 class DatasetLoad:
@@ -60,25 +50,26 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
     report = checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0))
     experiments = load.experiments.join(created.select("target_id", "folder", "pos"), "target_id").drop("target_id")
     write_dataset_import_report(report, experiments, load.folder_errors, dataset_import_totals(report), results_folder)
-    return report.drop("target_id")
+    return report.drop("target_id", "examples_count")
 
 
 def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
     """Decide each dataset's fate and write the rows of the new ones, without publishing them."""
     scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
-    datasets = archive.scratch.stage(_admit(scan, target.catalogue()))
-    created = datasets.where(F.col("status") == CREATED).select(*_FILE_KEY, "target_id")
+    target_id = F.when(F.col("status") == CREATED, _new_id("ds-", "dataset_name"))
+    datasets = archive.scratch.stage(dataset_outcomes(scan, target.catalogue()).withColumn("target_id", target_id))
+    created = datasets.where(F.col("status") == CREATED).select(*DATASET_FILE_KEY, "target_id")
     version = target.next_version()
     if created.isEmpty():
         experiments = created.selectExpr("target_id", "0L AS experiment_pos", "'' AS status")
     else:
-        examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, _FILE_KEY)
+        examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
         _, experiments = run_together(
             archive.spark,
             lambda: target.example_table.append(_flatten(examples), version),
             lambda: _load_experiments(archive, created, examples, target, version),
         )
-    return DatasetLoad(version, datasets, experiments, _folder_errors(archive, scan))
+    return DatasetLoad(version, datasets, experiments, folder_errors(archive, scan))
 
 
 def _new_id(prefix: str, *columns: str) -> Column:
@@ -86,30 +77,6 @@ def _new_id(prefix: str, *columns: str) -> Column:
     return F.concat(F.lit(prefix), F.substring(F.sha2(F.concat_ws("/", *columns), 256), 1, 32))
 
 
-def _admit(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:
-    example_files = scan.files.where(F.col("kind") == EXAMPLES)
-    found = example_files.select(*_FILE_KEY, F.col("records").alias("examples_count"), F.coalesce("error", F.lit(NO_EXAMPLES)).alias("fault"))
-    candidates = archive_records.read_catalogues(scan).select("*", dataset_name()).join(found, _FILE_KEY, "left")
-    status = F.col("status")
-    error = F.when(status == ERROR, F.coalesce("fault", F.lit(NO_EXAMPLES_FILE))).when(status == ALREADY_EXISTS, NAME_TAKEN)
-    return claim_names(candidates, ["folder", "pos"], catalogue).select(
-        "folder",
-        "pos",
-        "dataset_id",
-        "dataset_name",
-        "status",
-        error.alias("error"),
-        F.when(status == CREATED, _new_id("ds-", "dataset_name")).alias("target_id"),
-    )
-
-
-def _folder_errors(archive: FolderArchive, scan: ArrayScan) -> DataFrame:
-    catalogues = scan.files.where(F.col("kind") == CATALOGUE)
-    faults = catalogues.select("folder", "records", F.coalesce("error", F.lit(BAD_CATALOGUE)).alias("fault"))
-    folders = archive.files.select("folder").dropna().distinct().join(faults, "folder", "left")
-    return folders.where("records IS NULL").select("folder", F.coalesce("fault", F.lit(NO_CATALOGUE)).alias("error"))
-
-
 def _flatten(examples: DataFrame) -> DataFrame:
     record = F.col("record")
     writes = flattening.field_writes(record["id"], {name: record[name] for name in flattening.SECTIONS})
@@ -118,12 +85,12 @@ def _flatten(examples: DataFrame) -> DataFrame:
 
 def _load_experiments(archive: FolderArchive, created: DataFrame, examples: DataFrame, target: DatasetTarget, version: int) -> DataFrame:
     """Write the new datasets' experiments and runs, and return the outcome of every experiment."""
-    scan = archive.scan(archive.files_of(EXPERIMENTS).join(created, _FILE_KEY, "left_semi"))
+    scan = archive.scan(archive.files_of(EXPERIMENTS).join(created, DATASET_FILE_KEY, "left_semi"))
 
     def in_target(rows: DataFrame) -> DataFrame:
         """Key rows by the dataset's new id. Two catalogue records may share their files."""
         renamed = {"target_id": "dataset_id", "experiment_pos": "experiment_key"}
-        return lookup(rows, created, _FILE_KEY, "inner").drop(*_FILE_KEY).withColumnsRenamed(renamed)
+        return lookup(rows, created, DATASET_FILE_KEY, "inner").drop(*DATASET_FILE_KEY).withColumnsRenamed(renamed)
 
     known = examples.select(F.col("target_id").alias("dataset_id"), js.as_string(F.col("record")["id"]).alias("example_id"))
     parsed = with_run_fields(in_target(archive_records.read_runs(scan)), js.members(F.col("node"))).drop("node")

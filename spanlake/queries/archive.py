@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.operators import archive_audit, responses
+from spanlake.operators import archive_audit, outcomes, responses
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
@@ -11,6 +11,7 @@ from spanlake.sources.archive import (
     EVALUATIONS,
     EXAMPLES,
     EXPERIMENTS,
+    TRACES,
     FolderArchive,
     PackedArchive,
     unpack,
@@ -34,6 +35,13 @@ def plan_trace_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.plan_trace_import(PackedArchive(source["archive_files"]), source["import_ledger"])
 
 
+def admit_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the dataset import: whether each catalogued dataset of the archive would be created."""
+    archive = _packed(spark, data_dir)
+    scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
+    return outcomes.dataset_outcomes(scan, SourceTables(spark, data_dir)["target_datasets"])
+
+
 def validate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every archive file. Those that an import would pass over are also written as a list."""
     scratch = Scratch(spark, "validate-archive")
@@ -47,6 +55,15 @@ def archive_span_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.span_columns(_packed(spark, data_dir))
 
 
+def scan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all importable traces files into one typed, repaired table; its rows, with attributes as a list."""
+    scratch = Scratch(spark, "scan-spans")
+    with _unpacked(scratch, data_dir, TRACES) as archive:
+        scan = archive.scan(archive.files, archive_records.WATCHED_SPAN_KEYS)
+        spans = scratch.stage(archive_records.read_spans(scan), "spans")
+    return spans.withColumn("attributes", F.map_entries("attributes")).drop("times")
+
+
 def scan_archive_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all evaluation and annotation files into one typed table that keeps their order."""
     scratch = Scratch(spark, "scan-feedback")

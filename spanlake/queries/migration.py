@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlake.operators.datasets import CREATED
 from spanlake.operators.keyed import lookup
+from spanlake.operators.verification import compare_contents
 from spanlake.operators.wide import ANNOTATION, EVAL, filled_name_count
 from spanlake.plans import dataset_export, dataset_import, flows, trace_export, trace_import
 from spanlake.plans.concurrency import run_together
@@ -33,6 +34,13 @@ class _Migration:
         tables = (self.source[name] for name in ("datasets", "examples", "experiments", "task_runs"))
         return dataset_export.export_datasets(*tables, self.archive, self.results)
 
+    def migrate_traces(self) -> TraceTarget:
+        self.export_traces()
+        target = TraceTarget(self.spark, self.target)
+        with FolderArchive(self.spark, self.archive) as archive:
+            trace_import.import_traces(archive, target, self.results)
+        return target
+
     def restore(self, *chosen: str) -> FolderArchive:
         """Lay out the packed archive for the chosen flows, with the ledger or catalogue they start from."""
         packed = self.source.spread("archive_files")
@@ -101,6 +109,17 @@ def import_datasets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.examples().selectExpr("dataset_name", "pos", "example_id", "bigint(size(fields)) AS field_count")
 
 
+def load_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the archived datasets; the converted runs that the target then holds under each experiment."""
+    migration = _Migration(spark, data_dir, "load-experiments")
+    target = DatasetTarget(spark, migration.target)
+    with migration.restore(flows.DATASET_FLOW) as archive:
+        dataset_import.import_datasets(archive, target, migration.results)
+    names = target.experiments().selectExpr("experiment_id", "name AS experiment_name")
+    runs = target.runs().join(names, "experiment_id")
+    return runs.select("dataset_name", "experiment_name", "pos", "example_id", "output", "extras")
+
+
 def import_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import datasets and then traces from one archive; the totals and verdict of each flow."""
     migration = _Migration(spark, data_dir, "import-all")
@@ -112,12 +131,7 @@ def import_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move all traces through an archive into an empty target; its spans, with their feedback counted."""
-    migration = _Migration(spark, data_dir, "migrate-traces")
-    migration.export_traces()
-    target = TraceTarget(spark, migration.target)
-    with FolderArchive(spark, migration.archive) as archive:
-        trace_import.import_traces(archive, target, migration.results)
-
+    target = _Migration(spark, data_dir, "migrate-traces").migrate_traces()
     spans, annotations = run_together(spark, target.spans, target.annotations)
     columns = ("project", "pos", "span_id", "trace_id", "parent_id", "name", "status", "start_time")
     evaluated = spans.select(*columns, filled_name_count(spans, EVAL).alias("evaluation_names"))
@@ -125,6 +139,12 @@ def migrate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(evaluated, annotated, SPAN_KEY).select(*evaluated.columns, "annotation_names").fillna(0, ["annotation_names"])
 
 
+def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate all traces, then compare the content of every span row on both sides; one row per project."""
+    migration = _Migration(spark, data_dir, "verify-migration")
+    return compare_contents(migration.source.spread("spans"), migration.migrate_traces().spans())
+
+
 def migrate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move all datasets through an archive into a target that has some already; what each new one holds."""
     migration = _Migration(spark, data_dir, "migrate-datasets")

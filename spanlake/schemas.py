@@ -5,6 +5,7 @@ SPAN_KEY = ["span_id", "project"]
 TRACE_KEY = ["trace_id", "project"]
 EXAMPLE_KEY = ["example_id", "dataset_id"]
 EXPERIMENT_KEY = ["experiment_key", "dataset_id"]
+DATASET_FILE_KEY = ["dataset_id", "folder"]
 
 # `ord` is a unique position in source order. Of two rows about the same thing, the higher is the later.
 TABLES = {

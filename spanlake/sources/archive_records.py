@@ -31,25 +31,25 @@ WATCHED_SPAN_KEYS = (*REQUIRED_SPAN_KEYS, STATUS_KEY)
 _SPAN_KEYS = (*SPAN_TEXT_KEYS.values(), STATUS_KEY, *SPAN_TIME_KEYS, *SPAN_COUNT_KEYS)
 
 
-def span_record() -> Column:
-    """A spans row as an archive record: flat attributes, times as epoch milliseconds, nulls kept.
+def attribute_key(key: Column) -> Column:
+    """An attribute's key in the archive. One that a span column has already gets a prefix, so both survive."""
+    return F.when(key.isin(*_SPAN_KEYS), F.concat(F.lit("attributes."), key)).otherwise(key)
 
-    An attribute that has the key of a span column gets the prefix `attributes.` so that both survive.
-    """
+
+def span_record() -> Column:
+    """A spans row as an archive record: flat attributes, times as epoch milliseconds, nulls kept."""
     own = js.fields_text(
         *(F.col(name).alias(key) for name, key in SPAN_TEXT_KEYS.items()),
         *(F.unix_millis(name).alias(name) for name in SPAN_TIME_KEYS),
         *SPAN_COUNT_KEYS,
     )
     text = F.col("attributes")
-    reserved = F.lit(list(_SPAN_KEYS))
 
     def moved_aside(entry: Column) -> Column:
-        key = F.when(F.array_contains(reserved, entry["key"]), F.concat(F.lit("attributes."), entry["key"]))
-        return js.member_text(F.coalesce(key, entry["key"]), js.compact(entry["value"]))
+        return js.member_text(attribute_key(entry["key"]), js.compact(entry["value"]))
 
     def flat(attributes: Column) -> Column:
-        clashing = F.arrays_overlap(F.map_keys(attributes), reserved)
+        clashing = F.arrays_overlap(F.map_keys(attributes), F.lit(list(_SPAN_KEYS)))
         return (
             F.when(clashing, F.array_join(F.transform(js.entries(attributes), moved_aside), ","))
             .when(attributes.isNotNull(), js.object_body(text))

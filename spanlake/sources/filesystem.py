@@ -29,9 +29,9 @@ class HadoopFolder:
         return [basename(dirname(status.getPath().toString())) for status in found]
 
     def size_of(self, name: str) -> int | None:
-        """The size of a file, or None if there is none."""
+        """The bytes in a file or below a folder, or None if there is no such entry."""
         path = self._path(self.child(name))
-        return self._fs.getFileStatus(path).getLen() if self._fs.exists(path) else None
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else None
 
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(self.child(name)))

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.schemas import TABLES
-from spanlake.sources.filesystem import escape_glob
+from spanlake.sources.filesystem import HadoopFolder, escape_glob
+
+# Spark does not divide input into tasks smaller than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 class SourceTables:
@@ -17,7 +20,10 @@ class SourceTables:
         return self.spark.read.schema(TABLES[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
-        """A table for work that is heavy per row. One with fewer splits than there are cores is spread over them."""
+        """A table for work that is heavy per row. One too small to occupy the cores is spread over them."""
         rows = self[name]
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+        if len(rows.inputFiles()) >= cores:
+            return rows
+        splits = HadoopFolder(self.spark, self.folder).size_of(f"{name}.parquet") / _MIN_SPLIT_BYTES
+        return rows.repartition(cores) if splits < cores / 2 else rows

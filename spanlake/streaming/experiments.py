@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.operators.datasets import count_per_dataset
-from spanlake.operators.keyed import flag_matches, lookup
+from spanlake.operators.keyed import lookup
 from spanlake.operators.runs import example_keys, parse_runs
 from spanlake.plans.concurrency import run_together
 from spanlake.schemas import EXAMPLE_KEY, EXPERIMENT_KEY, TABLES
+from spanlake.sources.scratch import Scratch
 from spanlake.sources.versioned_table import VersionedTable
 from spanlake.streaming.job import StreamJob
 
@@ -17,7 +18,8 @@ class ExperimentProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, examples: DataFrame):
         super().__init__(spark, folder)
-        self._examples = example_keys(examples)
+        known = example_keys(examples).distinct().withColumn("valid", F.lit(True))
+        self._examples = Scratch(spark, "example-keys").stage(known)
         self.valid_runs = VersionedTable(spark, f"{folder}/valid_runs", f"{TABLES['task_runs']}, example_id string")
         self.rejected_runs = VersionedTable(spark, f"{folder}/rejected_runs", TABLES["task_runs"])
         # Runs per experiment and covered example. Rejected runs count under a null example.
@@ -27,7 +29,7 @@ class ExperimentProgress(StreamJob):
         return parse_runs(task_runs).selectExpr(*task_runs.columns, "if(outcome IS NULL, NULL, example_id) AS example_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        judged = flag_matches(batch, self._examples, EXAMPLE_KEY, "valid").persist()
+        judged = lookup(batch, self._examples, EXAMPLE_KEY).fillna(False, ["valid"]).persist()
         singles = judged.selectExpr(*EXPERIMENT_KEY, "if(valid, example_id, NULL) AS example_id", "1 AS runs")
         try:
             run_together(
@@ -50,7 +52,7 @@ class ExperimentProgress(StreamJob):
                 F.expr("count(example_id) AS covered_examples"),
             )
         )
-        sizes = count_per_dataset(self._examples.distinct(), "examples")
+        sizes = count_per_dataset(self._examples, "examples")
         remaining = "coalesce(examples, 0) - covered_examples AS remaining_examples"
         return lookup(progress, sizes, ["dataset_id"]).selectExpr("* EXCEPT (examples)", remaining)
 

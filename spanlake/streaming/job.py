@@ -1,9 +1,9 @@
 """What the streaming jobs have in common.
 
-None of them drops a row for being late, so none uses a watermark. Each batch is reduced and written
-to a `VersionedTable` under its batch id, which makes a replayed batch harmless, and at a cost that
-depends on the batch and not on the table. The reductions are associative, so results do not depend
-on batch boundaries or arrival order.
+None of them drops a row for being late, so none uses a watermark. Each batch is reduced and appended
+to a `VersionedTable` under its batch id, so a replayed batch is harmless and no batch rewrites a
+result table. Readers fold the appended rows together. The folds are associative, so results do not
+depend on batch boundaries or arrival order.
 """
 
 from abc import ABC, abstractmethod

@@ -12,8 +12,8 @@ from tests.support.tables import Tables, write_archive, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

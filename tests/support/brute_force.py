@@ -132,10 +132,7 @@ def example_record(example):
 
 def flatten_examples(tables):
     for example in tables.examples:
-        fields = [
-            (field, type_of(value), value if value is None or isinstance(value, str) else compact(value))
-            for field, value in flat(example_record(example)).items()
-        ]
+        fields = [(field, *cell(value).values()) for field, value in flat(example_record(example)).items()]
         for field in fields or [(None, None, None)]:
             yield example.ord, example.dataset_id, example.example_id, *field
 
@@ -513,6 +510,28 @@ def import_traces_restart(tables):
             yield project, pos, *texts, time_of(record.get("start_time")), time_of(record.get("end_time"))
 
 
+def cell(value):
+    return {"value_type": type_of(value), "value": value if value is None or isinstance(value, str) else compact(value)}
+
+
+def count_of(value):
+    return int(float(value.text)) if isinstance(value, Number) and float(value.text).is_integer() else None
+
+
+def scan_spans(tables):
+    text_keys = ["context.span_id", "context.trace_id", "parent_id", "name", "span_kind"]
+    text_keys += ["status_code", "status_message", "session_id", "model"]
+    converters = {"start_time": time_of, "end_time": time_of, "prompt_tokens": count_of, "completion_tokens": count_of}
+    for project, records in loadable_spans(tables).items():
+        status = "status" if any("status" in record for record in records) else "status_code"
+        for pos, record in enumerate(records):
+            texts = {key: as_text(record.get(key)) for key in (*text_keys, "status")}
+            typed = {key: convert(record.get(key)) for key, convert in converters.items()}
+            taken = {*texts, *(key for key in typed if typed[key] is not None or record.get(key) is None)}
+            others = [{"key": key, "value": cell(value)} for key, value in repaired(record).items() if key not in taken]
+            yield project, pos, *(texts[key] for key in (*text_keys, status)), *typed.values(), others
+
+
 def stream_import_archive(tables):
     for project, records in loadable_spans(tables).items():
         yield project, *import_outcome(records), len({as_text(record.get("context.trace_id")) for record in records} - {None})
@@ -536,6 +555,25 @@ def import_datasets(tables):
         yield folder, pos, dataset, name, *outcome
 
 
+def admit_datasets(tables):
+    examples = dataset_files(tables, "examples")
+    for row in import_datasets(tables):
+        records = examples.get((row[0], row[2]))
+        yield *row[:6], None if records is None else len(records)
+
+
+def load_experiments(tables):
+    examples, experiments = dataset_files(tables, "examples"), dataset_files(tables, "experiments")
+    for folder, _, dataset, name, *_ in (row for row in import_datasets(tables) if row[4] == "created"):
+        ids, loaded = {as_string(record.get("id")) for record in examples[folder, dataset]} - {None, ""}, {}
+        for record in experiments.get((folder, dataset)) or []:
+            valid = [(pos, run) for pos, run in enumerate(nested_runs(record)) if is_valid_run(as_object(run), ids)]
+            loaded[name_of(record)] = loaded.get(name_of(record)) or valid
+        for experiment, valid in loaded.items():
+            for pos, run in valid:
+                yield name, experiment, pos, run["dataset_example_id"], output_of(run), compact(extras_of(run))
+
+
 def import_datasets_restart(tables):
     examples = dataset_files(tables, "examples")
     for folder, _, dataset, name, status, *_ in import_datasets(tables):
@@ -613,6 +651,12 @@ def migrate_traces(tables):
             yield project, pos, *columns, whole_milliseconds(span.start_time), evaluated[span.span_id], annotated[span.span_id]
 
 
+def verify_migration(tables):
+    moved = Counter(span.project for span in exported_spans(tables))
+    for project, rows in Counter(span.project for span in tables.spans).items():
+        yield project, rows, moved[project], rows - moved[project], 0, project in moved
+
+
 def migrate_datasets(tables):
     examples = Counter(row.dataset_id for row in tables.examples)
     created = group((row for row in experiment_outcomes(tables) if row[5] == "created"), lambda row: row[1])

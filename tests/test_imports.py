@@ -193,8 +193,11 @@ def test_the_command_line_migrates_and_signals_a_fruitless_flow(spark, tmp_path,
 
     assert run("export", "source", "archive", "results", options=["--flows", "traces"]) == 0
     assert run("validate", "archive") == 0
+    assert run("verify", "source", "target") == 1
     assert run("import", "archive", "target", "results") == 1
     capsys.readouterr()
-    assert run("plan", "archive", "results") == 0
+    assert run("plan", "archive", "target", "results") == 0
     assert "skip" in capsys.readouterr().out
-    assert TraceTarget(spark, tmp_path / "target").spans().count() == 1
+    assert run("verify", "source", "target") == 0
+    write_tables(tmp_path / "source", spans=[{"span_id": "a", "attributes": '{"k": 1}'}])
+    assert run("verify", "source", "target") == 1
