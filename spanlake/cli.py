@@ -29,7 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="spanlake", description="Move LLM traces and datasets through a JSON archive.")
+    parser = argparse.ArgumentParser(
+        prog="spanlake", description="Move LLM traces and datasets through a JSON archive."
+    )
     commands = parser.add_subparsers(required=True)
     folders = {
         "source": "folder of source tables",
@@ -59,7 +61,9 @@ def _parser() -> argparse.ArgumentParser:
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the source tables to an archive."""
     source = SourceTables(spark, options.source)
-    return _conclude(flows.export_all(source, options.archive, options.results, options.flows, options.projects, options.span_cap))
+    return _conclude(
+        flows.export_all(source, options.archive, options.results, options.flows, options.projects, options.span_cap)
+    )
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -92,7 +96,9 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
     """Compare the content of all spans in the source and the target, and show the projects that differ."""
-    compared = compare_contents(SourceTables(spark, options.source)["spans"], TraceTarget(spark, options.target).spans())
+    compared = compare_contents(
+        SourceTables(spark, options.source)["spans"], TraceTarget(spark, options.target).spans()
+    )
     different = checkpoint(compared.where("NOT intact").drop("intact"))
     different.orderBy(F.desc("missing_rows")).show(100, truncate=False)
     return int(not different.isEmpty())

@@ -60,9 +60,11 @@ def field_writes(id_node: Column, sections: Mapping[str, Column]) -> Column:
 
 def surviving_writes(writes: Column) -> Column:
     """The last of the `field_writes` to each field."""
-    return let(
-        writes, lambda found: F.filter(found, lambda write, at: ~write["field"].eqNullSafe(F.get(found, at + 1)["field"]))
-    )
+
+    def is_last(found: Column, write: Column, at: Column) -> Column:
+        return ~write["field"].eqNullSafe(F.get(found, at + 1)["field"])
+
+    return let(writes, lambda found: F.filter(found, lambda write, at: is_last(found, write, at)))
 
 
 def colliding_writes(writes: Column) -> Column:

@@ -19,10 +19,15 @@ def micros(value: datetime | timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def instant(value: datetime) -> Column:
+    """A zone-aware time as a literal."""
+    return F.timestamp_micros(F.lit(micros(value)))
+
+
 def period_number(time: Column, length: timedelta) -> Column:
     """How many whole periods lie between the epoch and the time, counting down before it."""
-    instant, size = F.unix_micros(time), F.lit(micros(length))
-    return F.call_function("div", instant - F.pmod(instant, size), size)
+    elapsed, size = F.unix_micros(time), F.lit(micros(length))
+    return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
 
 
 def utc_day_number(time: Column) -> Column:
@@ -56,7 +61,7 @@ def parse_time(node: Column) -> Column:
     earliest, latest = (micros(limit.replace(tzinfo=UTC)) for limit in (datetime.min, datetime.max))
     from_number = let(
         F.floor(js.as_number_text(node).try_cast("decimal(21,6)") * 1000).cast("long"),
-        lambda instant: F.when(instant.between(earliest, latest), F.timestamp_micros(instant)),
+        lambda elapsed: F.when(elapsed.between(earliest, latest), F.timestamp_micros(elapsed)),
     )
     return F.coalesce(from_number, let(js.as_string(node), _parse_iso))
 

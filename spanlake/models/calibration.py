@@ -6,6 +6,7 @@ Few blocks survive: their rates are distinct fractions, of which n pairs allow a
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,18 +55,32 @@ def _pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return map(_pool, batches)
 
 
+class _Block(NamedTuple):
+    project: str
+    score: float
+    pairs: int
+    positives: int
+    points: int = 1
+
+
 def _pool(points: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
     """Pool sorted points, giving each the lowest score of its block and the block's rate."""
-    projects, scores, pairs, positives = (column.to_pylist() for column in points.columns)
-    blocks = []
-    for at, (weight, hits) in enumerate(zip(pairs, positives)):
-        start = at
-        while blocks and projects[blocks[-1][0]] == projects[at] and blocks[-1][2] * weight >= hits * blocks[-1][1]:
-            start, earlier_weight, earlier_hits = blocks.pop()
-            weight, hits = weight + earlier_weight, hits + earlier_hits
-        blocks.append((start, weight, hits))
-    ends = [start for start, _, _ in blocks[1:]] + [len(scores)]
-    members = [(scores[start], hits / weight) for (start, weight, hits), end in zip(blocks, ends) for _ in range(start, end)]
-    for at, name in enumerate(("block", "calibrated")):
-        points = points.append_column(name, pa.array([member[at] for member in members], pa.float64()))
-    return points
+    blocks: list[_Block] = []
+    for point in zip(*(column.to_pylist() for column in points.columns)):
+        block = _Block(*point)
+        while blocks and _must_pool(blocks[-1], block):
+            lower = blocks.pop()
+            block = lower._replace(
+                pairs=lower.pairs + block.pairs,
+                positives=lower.positives + block.positives,
+                points=lower.points + block.points,
+            )
+        blocks.append(block)
+    per_point = [block for block in blocks for _ in range(block.points)]
+    starts = pa.array([block.score for block in per_point], pa.float64())
+    rates = pa.array([block.positives / block.pairs for block in per_point], pa.float64())
+    return points.append_column("block", starts).append_column("calibrated", rates)
+
+
+def _must_pool(lower: _Block, upper: _Block) -> bool:
+    return lower.project == upper.project and lower.positives * upper.pairs >= upper.positives * lower.pairs

@@ -35,7 +35,9 @@ def error_messages(spans: DataFrame, task_runs: DataFrame) -> DataFrame:
     """One row per failed span and task run that says why: its `origin`, its `owner` and the `message`."""
     failed = spans.withColumn("message", F.when(F.upper("status_code") == "ERROR", F.col("status_message")))
     from_spans = current_spans(failed, "message").selectExpr("'span' AS origin", "project AS owner", "message")
-    run_error = let(js.parse_object(F.col("run"))["error"], lambda node: F.when(js.type_of(node) != "boolean", js.as_text(node)))
+    run_error = let(
+        js.parse_object(F.col("run"))["error"], lambda node: F.when(js.type_of(node) != "boolean", js.as_text(node))
+    )
     from_runs = pin(task_runs, message=run_error).selectExpr("'run'", "dataset_id", "message")
     return from_spans.union(from_runs).where(has_text(F.col("message")))
 
@@ -47,26 +49,29 @@ def mask(message: Column) -> Column:
 
 def generalize(templates: DataFrame) -> DataFrame:
     """For those of the distinct `masked` texts that have a variable word, the `template` without it."""
-    words = F.col("words")
+    words, digest = F.split("masked", " "), F.unhex(F.sha2("masked", 256))
     hashes = F.transform(words, lambda word, at: F.xxhash64(word, at))
     whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
-    wordy = pin(templates, words=F.split("masked", " ")).where(F.size(F.array_remove(words, WILDCARD)) > MIN_FIXED_WORDS)
+    wordy = templates.where(F.size(F.array_remove(words, WILDCARD)) > MIN_FIXED_WORDS)
     # Gaps carry a digest of their text rather than the text, which may be long.
     gaps = (
-        pin(wordy, digest=F.unhex(F.sha2("masked", 256)), whole=whole)
+        pin(wordy, digest=digest, whole=whole)
         .select("digest", "whole", F.posexplode(words).alias("at", "word"))
         .selectExpr("digest", "at", "whole ^ xxhash64(word, at) AS rest")
     )
-    variable = gaps.groupBy("rest", "at").count().where(F.col("count") >= MIN_VARIANTS)
-    best = lookup(gaps, variable, ["rest", "at"], "inner").groupBy("digest").agg(F.expr("max(struct(count, at)).at AS gap"))
-    template = F.transform(F.split("masked", " "), lambda word, at: F.when(at == F.col("gap"), WILDCARD).otherwise(word))
-    found = templates.withColumn("digest", F.unhex(F.sha2("masked", 256))).join(best, "digest")
+    shared_gaps = gaps.groupBy("rest", "at").count().where(F.col("count") >= MIN_VARIANTS)
+    widest_gap = F.expr("max(struct(count, at)).at AS gap")
+    chosen = lookup(gaps, shared_gaps, ["rest", "at"], "inner").groupBy("digest").agg(widest_gap)
+
+    template = F.transform(words, lambda word, at: F.when(at == F.col("gap"), WILDCARD).otherwise(word))
+    found = templates.withColumn("digest", digest).join(chosen, "digest")
     return found.select("masked", F.array_join(template, " ").alias("template"))
 
 
 def cluster(messages: DataFrame) -> DataFrame:
     """One row per cause: its template, how often and how widely it occurs, and an example."""
-    distinct = checkpoint(messages.groupBy("message", "origin", "owner").count().withColumn("masked", mask(F.col("message"))))
+    counted = messages.groupBy("message", "origin", "owner").count()
+    distinct = checkpoint(counted.withColumn("masked", mask(F.col("message"))))
     assigned = lookup(distinct, generalize(distinct.select("masked").distinct()), ["masked"])
     causes = assigned.groupBy(F.expr("coalesce(template, masked) AS template")).agg(
         F.expr("sum(count) AS occurrences"),

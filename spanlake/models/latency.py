@@ -25,7 +25,9 @@ def fit_latency(spans: DataFrame) -> DataFrame:
     The results are null with fewer than `MIN_CALLS` calls or when the token counts are collinear.
     """
     # p and c are the prompt and completion tokens, and t is the latency in microseconds.
-    call = F.struct("model", F.col("prompt_tokens").alias("p"), F.col("completion_tokens").alias("c"), duration_us().alias("t"))
+    call = F.struct(
+        "model", F.col("prompt_tokens").alias("p"), F.col("completion_tokens").alias("c"), duration_us().alias("t")
+    )
     marked = spans.withColumn("call", F.when((F.col("span_kind") == "LLM") & ~is_error(), call))
     calls = current_spans(marked, "call").select("call.*").dropna().where("t > 0")
 
@@ -55,4 +57,5 @@ def _solve(n: int, p: int, c: int, t: int, pp: int, pc: int, pt: int, cc: int, c
     per_prompt, per_completion = pt * cc - ct * pc, ct * pp - pt * pc
     base = (t * determinant - per_prompt * p - per_completion * c) / (n * determinant)
     mean_square = (tt * determinant - per_prompt * pt - per_completion * ct) / (n * n * determinant)
-    return [micros / 1000 for micros in (base, per_prompt / determinant, per_completion / determinant, math.sqrt(mean_square))]
+    in_microseconds = (base, per_prompt / determinant, per_completion / determinant, math.sqrt(mean_square))
+    return [value / 1000 for value in in_microseconds]

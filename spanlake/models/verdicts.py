@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.operators.annotation_release import instant
+from spanlake.functions.times import instant
 from spanlake.operators.judging import human_verdict, judge_score
 from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
@@ -27,7 +27,11 @@ def scored_spans(spans: DataFrame, feedback: DataFrame, train_before: datetime)
     Judged spans that started before `train_before` are for training and the others for testing.
     """
     judged = feedback.groupBy(*SPAN_KEY).agg(judge_score(), human_verdict()).where("score IS NOT NULL")
-    role = F.when(F.isnull("verdict"), "unlabelled").when(F.col("start_time") < instant(train_before), "train").otherwise("test")
+    role = (
+        F.when(F.isnull("verdict"), "unlabelled")
+        .when(F.col("start_time") < instant(train_before), "train")
+        .otherwise("test")
+    )
     return judged.join(current_spans(spans, "start_time", *CATEGORIES), SPAN_KEY).withColumn("role", role)
 
 
@@ -37,7 +41,8 @@ def fit(scored: DataFrame) -> PipelineModel:
     Without both verdicts there is nothing to learn, and it predicts their mean, or 0.5 without any.
     """
     training = scored.where("role = 'train'")
-    rows, mean, bounds = training.agg(F.count("*"), F.avg("verdict"), F.percentile_approx("score", [0.02, 0.98])).first()
+    typical_scores = F.percentile_approx("score", [0.02, 0.98])
+    rows, mean, bounds = training.agg(F.count("*"), F.avg("verdict"), typical_scores).first()
     if mean in (None, 0, 1):
         constant = 0.5 if mean is None else mean
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {constant}D AS probability FROM __THIS__")])

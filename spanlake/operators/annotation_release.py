@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.feedback import is_human
-from spanlake.functions.times import micros, utc_date
+from spanlake.functions.times import instant, micros, utc_date
 from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
 
@@ -22,11 +22,6 @@ def deadline() -> Column:
     return F.timestamp_micros(F.unix_micros("start_time") + micros(MAX_AGE))
 
 
-def instant(value: datetime) -> Column:
-    """A zone-aware time as a literal."""
-    return F.timestamp_micros(F.lit(micros(value)))
-
-
 def span_readiness(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
     """One row per span on either side: its current `start_time` and when it was first `indexed_at`."""
     sightings = spans.select(*SPAN_KEY, "ord", "start_time").unionByName(

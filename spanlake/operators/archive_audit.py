@@ -60,7 +60,11 @@ def plan_trace_import(archive: Archive, ledger: DataFrame) -> DataFrame:
     folders = (
         archive.files.where("project IS NOT NULL")
         .groupBy("project")
-        .agg(F.count("*").alias("files"), F.sum("size").alias("total_bytes"), F.bool_or(F.col("kind") == TRACES).alias("traced"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("total_bytes"),
+            F.bool_or(F.col("kind") == TRACES).alias("traced"),
+        )
     )
     metadata = archive.contents(archive.files_of(METADATA)).selectExpr("project", "content AS metadata")
     action = f"""CASE WHEN NOT traced THEN 'ignore' WHEN status = '{IMPORTED}' THEN 'skip'
@@ -87,7 +91,11 @@ def runs_table(archive: Archive) -> DataFrame:
     experiments, runs = archive_records.read_experiments(scan), archive_records.read_runs(scan)
     run = F.col("node")
     filled = pin(lookup(runs, experiments, keys), example=js.members(run)["dataset_example_id"]).select(
-        *keys, "run_pos", "experiment_name", js.as_string(F.col("example")).alias("example_id"), js.compact(run).alias("run")
+        *keys,
+        "run_pos",
+        "experiment_name",
+        js.as_string(F.col("example")).alias("example_id"),
+        js.compact(run).alias("run"),
     )
     empty = experiments.join(runs.where("run_pos = 0"), keys, "left_anti").withColumn("run_pos", F.lit(-1))
     return filled.unionByName(empty, allowMissingColumns=True)

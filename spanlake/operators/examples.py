@@ -32,7 +32,9 @@ def fields_as_columns(flat: DataFrame, max_columns: int = 1000) -> DataFrame:
     column_type = """CASE WHEN value_type = 'boolean' THEN 'boolean' WHEN value_type != 'number' THEN 'string'
                           WHEN try_cast(value AS bigint) IS NULL THEN 'double' ELSE 'bigint' END"""
     found = F.expr(f"collect_set({column_type}) FILTER (WHERE value IS NOT NULL)")
-    fields = field_rows(flat).where("field IS NOT NULL").groupBy("field").agg(found).orderBy("field").take(max_columns + 1)
+    fields = (
+        field_rows(flat).where("field IS NOT NULL").groupBy("field").agg(found).orderBy("field").take(max_columns + 1)
+    )
     if len(fields) > max_columns:
         raise ValueError(f"the examples have more than {max_columns} different fields")
     if len({field.lower() for field, _ in fields}) < len(fields):

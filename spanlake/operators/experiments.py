@@ -70,10 +70,11 @@ def run_counts(task_runs: DataFrame, examples: DataFrame) -> DataFrame:
 def judge_experiments(experiments: DataFrame, counts: DataFrame) -> DataFrame:
     """Add run counts, `status` and `error`. Within a dataset, the first loadable experiment of a name gets it."""
     names = ["experiment_name", "dataset_id"]
-    counted = experiments.join(counts, EXPERIMENT_KEY, "left").fillna(0, ["total_runs", "valid_runs"]).transform(checkpoint)
+    counted = checkpoint(experiments.join(counts, EXPERIMENT_KEY, "left").fillna(0, ["total_runs", "valid_runs"]))
     firsts = counted.where("valid_runs > 0").groupBy(*names).agg(F.min("experiment_key").alias("first_key"))
     error = F.when(F.col("total_runs") == 0, NO_RUNS).when(F.col("valid_runs") == 0, NO_VALID_RUNS)
-    status = F.when(error.isNotNull(), ERROR).when(F.expr("experiment_key = first_key"), CREATED).otherwise(ALREADY_EXISTS)
+    is_first = F.col("experiment_key") == F.col("first_key")
+    status = F.when(error.isNotNull(), ERROR).when(is_first, CREATED).otherwise(ALREADY_EXISTS)
     return lookup(counted, firsts, names).withColumns({"status": status, "error": error}).drop("first_key")
 
 
@@ -116,7 +117,11 @@ def accuracy(task_runs: DataFrame, examples: DataFrame) -> DataFrame:
     per_example = (
         lookup(given, expected, EXAMPLE_KEY, "inner")
         .groupBy(*EXAMPLE_KEY, "experiment_key")
-        .agg(F.expr("count(*) AS runs"), F.expr("count(expected) AS graded"), F.expr("count_if(given = expected) AS correct"))
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("count(expected) AS graded"),
+            F.expr("count_if(given = expected) AS correct"),
+        )
     )
     per_experiment = per_example.groupBy(*EXPERIMENT_KEY).agg(
         F.count("*").alias("covered"),
@@ -140,16 +145,17 @@ def output_changes(task_runs: DataFrame, examples: DataFrame) -> DataFrame:
     """How each experiment's outputs differ from those of the one before it on the same dataset."""
     keys = [*EXAMPLE_KEY, "experiment_key"]
     answered = parse_runs(task_runs).where("example_id IS NOT NULL AND outcome IS NOT NULL")
-    last_outputs = latest(answered, keys, ["outcome"]).select(*keys, run_fields.output_text(F.col("outcome")).alias("output"))
+    output = run_fields.output_text(F.col("outcome")).alias("output")
+    last_outputs = latest(answered, keys, ["outcome"]).select(*keys, output)
     outputs = keep_matches(last_outputs, example_keys(examples), EXAMPLE_KEY).transform(checkpoint)
 
     sizes = outputs.groupBy(*EXPERIMENT_KEY).agg(F.count("*").alias("size"))
-    successions = (
-        with_previous(sizes, ["dataset_id"], "experiment_key", "previous_key")
-        .join(sizes.toDF("previous_key", "dataset_id", "previous_size"), ["previous_key", "dataset_id"])
-    )
+    previous_sizes = sizes.toDF("previous_key", "dataset_id", "previous_size")
+    successions = with_previous(sizes, ["dataset_id"], "experiment_key", "previous_key")
+    successions = successions.join(previous_sizes, ["previous_key", "dataset_id"])
+    later = lookup(outputs, successions, EXPERIMENT_KEY, "inner")
     earlier = outputs.withColumnsRenamed({"experiment_key": "previous_key", "output": "previous_output"})
-    compared = lookup(outputs, successions, EXPERIMENT_KEY, "inner").join(earlier, [*EXAMPLE_KEY, "previous_key"], "left")
+    compared = later.join(earlier, [*EXAMPLE_KEY, "previous_key"], "left")
     return compared.groupBy("dataset_id", "experiment_key", "previous_key").agg(
         F.expr("count_if(output = previous_output) AS same"),
         F.expr("count_if(output != previous_output) AS changed"),

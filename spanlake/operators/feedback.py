@@ -45,7 +45,8 @@ def route_feedback(feedback: DataFrame, spans: DataFrame) -> DataFrame:
 
 def with_name(feedback: DataFrame) -> DataFrame:
     """Add the normalised `name` and turn NaN scores into null."""
-    return feedback.withColumns({"name": normalize_name(F.col("annotation_name")), "score": F.expr("nanvl(score, NULL)")})
+    name = normalize_name(F.col("annotation_name"))
+    return feedback.withColumns({"name": name, "score": F.expr("nanvl(score, NULL)")})
 
 
 def named_feedback(feedback: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def annotation_notes(feedback: DataFrame) -> DataFrame:
         return F.array_join(in_order[text], NOTES_SEPARATOR).alias("notes")
 
     explained = named_feedback(feedback.where(is_human())).where("explanation IS NOT NULL")
-    runs = explained.groupBy(*SPAN_KEY, F.shiftright("ord", BLOCK_BITS[0]).alias("block")).agg(joined("explanation", "ord"))
+    block = F.shiftright("ord", BLOCK_BITS[0]).alias("block")
+    runs = explained.groupBy(*SPAN_KEY, block).agg(joined("explanation", "ord"))
     return runs.groupBy(*SPAN_KEY).agg(joined("notes", "block"))
 
 
@@ -134,27 +136,28 @@ def annotations_by_span(feedback: DataFrame) -> DataFrame:
     return _by_span(per_name, ANNOTATION_FIELDS).join(annotation_notes(feedback), SPAN_KEY, "left")
 
 
+def _cleaned_values() -> Column:
+    def cleaned(_name: Column, value: Column) -> Column:
+        return F.struct(blank_to_null(value["label"]).alias("label"), value["score"].alias("score"))
+
+    def is_loadable(_name: Column, value: Column) -> Column:
+        return value["label"].isNotNull() | value["score"].isNotNull()
+
+    return F.map_filter(F.transform_values("values", cleaned), is_loadable)
+
+
 def clean_annotations(annotations: DataFrame) -> DataFrame:
     """Remove blank labels and notes from per-span annotations, then the spans left without a value.
 
     Cleaning follows the overwrites, so a later blank label erases an earlier good one.
     """
-
-    def cleaned(_name: Column, value: Column) -> Column:
-        return F.struct(blank_to_null(value["label"]).alias("label"), value["score"].alias("score"))
-
-    values = F.map_filter(
-        F.transform_values("values", cleaned), lambda _name, value: value["label"].isNotNull() | value["score"].isNotNull()
-    )
-    return annotations.withColumns({"values": values, "notes": blank_to_null(F.col("notes"))}).where(F.size("values") > 0)
+    cleaned = annotations.withColumns({"values": _cleaned_values(), "notes": blank_to_null(F.col("notes"))})
+    return cleaned.where(F.size("values") > 0)
 
 
 def rejected_annotations(annotations: DataFrame) -> DataFrame:
     """The per-span annotations that `clean_annotations` drops, as they were."""
-    loadable = F.exists(
-        F.map_values("values"), lambda value: blank_to_null(value["label"]).isNotNull() | value["score"].isNotNull()
-    )
-    return annotations.where(~loadable)
+    return annotations.where(F.size(_cleaned_values()) == 0)
 
 
 def attach_evaluations(spans: DataFrame, feedback: DataFrame, names: Sequence[str]) -> DataFrame:

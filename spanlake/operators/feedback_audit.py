@@ -43,7 +43,9 @@ def column_fill(feedback: DataFrame) -> DataFrame:
     )
     notes = sides.selectExpr("*", "'annotation.notes' AS column_name", "noted_spans AS filled_spans")
     columns = lookup(cells, sides, ["project", "side"]).unionByName(notes).where("filled_spans > 0")
-    return columns.selectExpr("project", "column_name", "side", "filled_spans", "filled_spans / judged_spans AS fill_rate")
+    return columns.selectExpr(
+        "project", "column_name", "side", "filled_spans", "filled_spans / judged_spans AS fill_rate"
+    )
 
 
 def row_fates(feedback: DataFrame, spans: DataFrame) -> DataFrame:
@@ -107,7 +109,9 @@ def annotation_conflicts(feedback: DataFrame) -> DataFrame:
         last_filled(vote).alias("vote"), F.max_by("label", "ord").alias("last_label"), F.max("ord").alias("last_ord")
     )
     # The last label need not be anybody's vote, so it enters the tally with a weight of zero.
-    ballots = per_annotator.selectExpr(*NAME_KEY, "stack(2, vote, 1L, NULL, last_label, 0L, last_ord) AS (label, votes, ord)")
+    ballots = per_annotator.selectExpr(
+        *NAME_KEY, "stack(2, vote, 1L, NULL, last_label, 0L, last_ord) AS (label, votes, ord)"
+    )
     tally = (
         ballots.where("label IS NOT NULL")
         .groupBy(*NAME_KEY, "label")

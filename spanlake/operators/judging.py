@@ -67,7 +67,9 @@ def agreement(feedback: DataFrame) -> DataFrame:
         .dropna()
     )
     margins = (
-        pairs.selectExpr("project", "name", "human = machine AS same", "stack(2, human, true, machine, false) AS (label, by_human)")
+        pairs.selectExpr(
+            "project", "name", "human = machine AS same", "stack(2, human, true, machine, false) AS (label, by_human)"
+        )
         .groupBy("project", "name", "label")
         .agg(
             F.expr("count_if(by_human) AS human"),

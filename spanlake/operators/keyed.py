@@ -39,7 +39,9 @@ def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, rank: str
+) -> DataFrame:
     """The first `size` rows of each group, ranked from 1. Spark applies the limit before the shuffle too."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col(rank) <= size).withColumn(rank, F.col(rank).cast("long"))

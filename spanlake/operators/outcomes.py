@@ -25,7 +25,8 @@ NAME_TAKEN = "Dataset name already exists (experiments skipped - need dataset_id
 
 def pending_projects(archive: Archive, ledger: DataFrame) -> DataFrame:
     """The projects with a traces file that are not imported yet. Skipped and failed ones are tried again."""
-    return archive.files_of(TRACES).select("project").join(ledger.where(F.col("status") == IMPORTED), "project", "left_anti")
+    finished = ledger.where(F.col("status") == IMPORTED)
+    return archive.files_of(TRACES).select("project").join(finished, "project", "left_anti")
 
 
 def project_outcomes(scan: ArrayScan) -> DataFrame:
@@ -38,7 +39,7 @@ def project_outcomes(scan: ArrayScan) -> DataFrame:
     projects = scan.files.groupBy("project").agg(F.max(loadable).alias("spans"), F.max("error").alias("error"))
     return projects.selectExpr(
         "project",
-        f"CASE WHEN error IS NOT NULL THEN '{FAILED}' WHEN spans IS NULL THEN '{SKIPPED}' ELSE '{IMPORTED}' END AS status",
+        f"if(error IS NOT NULL, '{FAILED}', if(spans IS NULL, '{SKIPPED}', '{IMPORTED}')) AS status",
         "coalesce('Error: ' || error, 'Imported ' || spans || ' traces', 'No traces found') AS message",
         "if(error IS NULL, coalesce(spans, 0), 0) AS trace_count",
     )

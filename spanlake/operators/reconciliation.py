@@ -15,7 +15,9 @@ _VERSION = "struct(end_time, status_code)"
 
 def reconcile(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
     """Per project, how many spans match, are stale, are missing from the target or exist only there."""
-    source = spans.groupBy(*SPAN_KEY).agg(F.expr(f"max_by({_VERSION}, ord) AS wanted"), F.count("*").alias("source_rows"))
+    source = spans.groupBy(*SPAN_KEY).agg(
+        F.expr(f"max_by({_VERSION}, ord) AS wanted"), F.count("*").alias("source_rows")
+    )
     versions = target_spans.groupBy(*SPAN_KEY, F.expr(f"{_VERSION} AS held")).agg(F.count("*").alias("target_rows"))
     loaded = (
         lookup(versions, source, SPAN_KEY)
@@ -58,9 +60,8 @@ def merge_spans(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
     The source's last delivery wins. Spans that only the target knows are kept.
     """
     source = current_spans(spans.selectExpr("*", f"{_VERSION} AS wanted"), "wanted")
-    target = latest(
-        target_spans.selectExpr("*", f"{_VERSION} AS held"), SPAN_KEY, ["held", "indexed_at"], F.struct("indexed_at", "held")
-    )
+    versions = target_spans.selectExpr("*", f"{_VERSION} AS held")
+    target = latest(versions, SPAN_KEY, ["held", "indexed_at"], order=F.struct("indexed_at", "held"))
     return source.join(target, SPAN_KEY, "full").selectExpr(
         "project",
         "span_id",

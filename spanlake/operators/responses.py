@@ -72,7 +72,9 @@ def union_feedback_batches(responses: DataFrame) -> DataFrame:
         .where("size > 0")
         .transform(checkpoint)
     )
-    sizes = keep_matches(batches.select("project", "response_id", "size"), batches.where("span_key IS NOT NULL"), ["project"])
+    sizes = keep_matches(
+        batches.select("project", "response_id", "size"), batches.where("span_key IS NOT NULL"), ["project"]
+    )
     offsets = with_offset(sizes, ["project"], "response_id", "size").select("response_id", "offset")
     rows = batches.join(offsets, "response_id").select("*", F.posexplode("records").alias("pos", "record"))
 

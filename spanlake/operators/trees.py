@@ -96,7 +96,9 @@ def subtree_totals(spans: DataFrame) -> DataFrame:
 
 def critical_paths(spans: DataFrame) -> DataFrame:
     """From each root, the chain that always goes on to the child that finished last."""
-    current = current_spans(spans.withColumn("duration_us", duration_us()), "parent_id", "end_time", "name", "duration_us")
+    current = current_spans(
+        spans.withColumn("duration_us", duration_us()), "parent_id", "end_time", "name", "duration_us"
+    )
     # Siblings compete for their parent and each root stands alone. The winners form plain chains.
     contender = F.expr("min(struct(-unix_micros(end_time) AS earliness, span_id, name, duration_us)) AS winner")
     winners = (

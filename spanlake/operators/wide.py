@@ -19,7 +19,7 @@ ANNOTATION = "annotation"
 MAX_NAMES = 300
 
 _FIELDS = {EVAL: EVALUATION_FIELDS, ANNOTATION: ANNOTATION_FIELDS}
-_CELL = ["project", "span_id", "column_name", "text_value", "number_value"]
+_CELLS = "project string, span_id string, column_name string, text_value string, number_value double"
 
 
 def literal_column(name: str) -> Column:
@@ -48,7 +48,9 @@ def widen(per_span: DataFrame, side: str, max_names: int = MAX_NAMES) -> DataFra
     widened, overflows = sorted(usage[:max_names]), len(usage) > max_names
 
     values = F.col("values")
-    cells = [values[row.name][field].alias(f"{side}.{row.name}.{field}") for row in widened for field in fields if row[field]]
+    cells = [
+        values[row.name][field].alias(f"{side}.{row.name}.{field}") for row in widened for field in fields if row[field]
+    ]
     if "notes" in per_span.columns and (overflows or any(row.noted for row in usage)):
         cells.append(notes.alias(f"{side}.notes"))
     if overflows:
@@ -65,9 +67,10 @@ def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_
 
 def filled_cells(wide: DataFrame, side: str) -> DataFrame:
     """One row per non-null cell of a wide table: scores in `number_value`, all else in `text_value`."""
-    parts = [wide.selectExpr("project", "span_id", "'' AS column_name", "'' AS text_value", "0D AS number_value").limit(0)]
+    parts = [wide.sparkSession.createDataFrame([], _CELLS).limit(0)]
+    types = {name: data_type for name, data_type in wide.dtypes if name.startswith(f"{side}.")}
     for data_type, value in (("string", "text_value"), ("double", "number_value")):
-        columns = [literal_column(name) for name, found in wide.dtypes if name.startswith(f"{side}.") and found == data_type]
+        columns = [literal_column(name) for name in types if types[name] == data_type]
         if columns:
             parts.append(wide.unpivot(["project", "span_id"], columns, "column_name", value))
     if f"{side}.overflow" in wide.columns:
@@ -77,7 +80,7 @@ def filled_cells(wide: DataFrame, side: str) -> DataFrame:
             name = f"concat('{side}.', name, '.{field}') AS column_name"
             parts.append(rest.selectExpr("project", "span_id", name, f"value.{field} AS {value}"))
     cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL").select(*_CELL)
+    return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 
 def filled_name_count(wide: DataFrame, side: str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.feedback import is_human
-from spanlake.functions.times import micros
-from spanlake.operators.annotation_release import instant, release_outcome
+from spanlake.functions.times import instant, micros
+from spanlake.operators.annotation_release import release_outcome
 from spanlake.operators.keyed import lookup
 from spanlake.operators.wide import ANNOTATION, widen
 from spanlake.plans.concurrency import run_together
@@ -69,7 +69,8 @@ class AnnotationQueue:
         new = feedback.where(due).join(seen, "ord", "left_anti")
         tried = (
             lookup(waiting.unionByName(new, allowMissingColumns=True), readiness, SPAN_KEY)
-            .withColumns({"attempts": F.expr("coalesce(attempts, 0) + 1"), "outcome": release_outcome(as_of, "released")})
+            .withColumn("attempts", F.expr("coalesce(attempts, 0) + 1"))
+            .withColumn("outcome", release_outcome(as_of, "released"))
             .withColumn("settled_at", F.when(F.col("outcome") != "pending", instant(as_of)))
             .select(*waiting.columns)
             .transform(checkpoint)

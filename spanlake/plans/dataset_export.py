@@ -43,7 +43,9 @@ def export_datasets(
     examples = keep_matches(examples, exportable, ["dataset_id"])
     experiments = checkpoint(keep_matches(fetched_experiments(experiments), exportable, ["dataset_id"]))
     report = (
-        datasets.select("ord", "dataset_id", dataset_name(), F.when(is_exportable, SUCCESS).otherwise(ERROR).alias("status"))
+        datasets.select(
+            "ord", "dataset_id", dataset_name(), F.when(is_exportable, SUCCESS).otherwise(ERROR).alias("status")
+        )
         .join(count_per_dataset(examples, "examples_count"), "dataset_id", "left")
         .join(count_per_dataset(experiments, "experiments_count"), "dataset_id", "left")
         .fillna(0)
@@ -55,7 +57,9 @@ def export_datasets(
         lambda: _write_examples(examples, exportable, archive_folder),
         lambda: _write_experiments(experiments, task_runs, exportable, archive_folder),
     )
-    totals = dataset_export_totals(report).selectExpr("datasets", "examples AS total_examples", "experiments AS total_experiments")
+    totals = dataset_export_totals(report).selectExpr(
+        "datasets", "examples AS total_examples", "experiments AS total_experiments"
+    )
     reason = F.when(F.col("status") == ERROR, "Dataset id cannot be used in a file name")
     write_dataset_export_report(report.withColumn("error", reason), totals, results_folder)
     return report.drop("ord")
@@ -86,7 +90,9 @@ def _write_experiments(experiments: DataFrame, task_runs: DataFrame, datasets: D
     path = dataset_path(EXPERIMENTS)
     members = F.array_join(js.member_texts(F.col("record"), without=[RUNS_KEY]), ",")
     ending = F.when(F.col("wrapped"), "}").otherwise(f',"{RUNS_KEY}":[')
-    records = experiments.select(path, "experiment_key", "wrapped", F.concat(F.lit("{"), members, ending).alias("opening"))
+    records = experiments.select(
+        path, "experiment_key", "wrapped", F.concat(F.lit("{"), members, ending).alias("opening")
+    )
 
     runs = keep_matches(task_runs, experiments.where("NOT wrapped"), EXPERIMENT_KEY)
     run_pieces = runs.select(path, "experiment_key", "ord", "run")

@@ -39,7 +39,9 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
     """Create the datasets whose names are free, write the report, and return one row per catalogue record."""
     load = load_datasets(archive, target)
     created = load.datasets.where(F.col("status") == CREATED)
-    entries = created.select(F.col("dataset_name").alias("name"), "target_id", F.current_timestamp().alias("created_at"))
+    entries = created.select(
+        F.col("dataset_name").alias("name"), "target_id", F.current_timestamp().alias("created_at")
+    )
     counts = load.experiments.groupBy("target_id").agg(
         F.count_if(F.col("status") == CREATED).alias("experiments_created"),
         F.count_if(F.col("status") == ALREADY_EXISTS).alias("experiments_existing"),
@@ -80,10 +82,14 @@ def _new_id(prefix: str, *columns: str) -> Column:
 def _flatten(examples: DataFrame) -> DataFrame:
     record = F.col("record")
     writes = flattening.field_writes(record["id"], {name: record[name] for name in flattening.SECTIONS})
-    return examples.select("target_id", "pos", js.as_text(record["id"]).alias("example_id"), flattening.flat_fields(writes).alias("fields"))
+    return examples.select(
+        "target_id", "pos", js.as_text(record["id"]).alias("example_id"), flattening.flat_fields(writes).alias("fields")
+    )
 
 
-def _load_experiments(archive: FolderArchive, created: DataFrame, examples: DataFrame, target: DatasetTarget, version: int) -> DataFrame:
+def _load_experiments(
+    archive: FolderArchive, created: DataFrame, examples: DataFrame, target: DatasetTarget, version: int
+) -> DataFrame:
     """Write the new datasets' experiments and runs, and return the outcome of every experiment."""
     scan = archive.scan(archive.files_of(EXPERIMENTS).join(created, DATASET_FILE_KEY, "left_semi"))
 
@@ -92,10 +98,14 @@ def _load_experiments(archive: FolderArchive, created: DataFrame, examples: Data
         renamed = {"target_id": "dataset_id", "experiment_pos": "experiment_key"}
         return lookup(rows, created, DATASET_FILE_KEY, "inner").drop(*DATASET_FILE_KEY).withColumnsRenamed(renamed)
 
-    known = examples.select(F.col("target_id").alias("dataset_id"), js.as_string(F.col("record")["id"]).alias("example_id"))
+    known = examples.select(
+        F.col("target_id").alias("dataset_id"), js.as_string(F.col("record")["id"]).alias("example_id")
+    )
     parsed = with_run_fields(in_target(archive_records.read_runs(scan)), js.members(F.col("node"))).drop("node")
     runs = archive.scratch.stage(flag_valid_runs(parsed, known))
-    counts = runs.groupBy(*EXPERIMENT_KEY).agg(F.count("*").alias("total_runs"), F.count_if("valid").alias("valid_runs"))
+    counts = runs.groupBy(*EXPERIMENT_KEY).agg(
+        F.count("*").alias("total_runs"), F.count_if("valid").alias("valid_runs")
+    )
     is_created = F.col("status") == CREATED
     outcomes = judge_experiments(in_target(archive_records.read_experiments(scan)), counts).select(
         F.col("dataset_id").alias("target_id"),
@@ -113,7 +123,11 @@ def _load_experiments(archive: FolderArchive, created: DataFrame, examples: Data
     loaded = runs.where("valid").withColumnsRenamed(renamed).join(experiments, ["experiment_pos", "target_id"])
     run_together(
         archive.spark,
-        lambda: target.experiment_table.append(experiments.select("target_id", "experiment_id", "name", "runs_count"), version),
-        lambda: target.run_table.append(loaded.select("target_id", "experiment_id", "pos", "example_id", "output", "extras"), version),
+        lambda: target.experiment_table.append(
+            experiments.select("target_id", "experiment_id", "name", "runs_count"), version
+        ),
+        lambda: target.run_table.append(
+            loaded.select("target_id", "experiment_id", "pos", "example_id", "output", "extras"), version
+        ),
     )
     return outcomes

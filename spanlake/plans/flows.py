@@ -66,12 +66,15 @@ def export_all(
 
     def traces() -> DataFrame:
         tables = (source["projects"], source["spans"], source["feedback"])
-        return outcomes.trace_export_totals(export_traces(*tables, archive_folder, results_folder, project_names, span_cap))
+        report = export_traces(*tables, archive_folder, results_folder, project_names, span_cap)
+        return outcomes.trace_export_totals(report)
 
     return _run(source.spark, flows, {DATASET_FLOW: datasets, TRACE_FLOW: traces})
 
 
-def import_all(archive: FolderArchive, target_folder: str, results_folder: str, flows: Sequence[str] = FLOWS) -> FlowResults:
+def import_all(
+    archive: FolderArchive, target_folder: str, results_folder: str, flows: Sequence[str] = FLOWS
+) -> FlowResults:
     """Import the chosen flows from one archive."""
 
     def datasets() -> DataFrame:

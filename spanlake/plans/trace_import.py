@@ -38,12 +38,14 @@ def import_traces(archive: FolderArchive, target: TraceTarget, results_folder: s
 def load_projects(archive: FolderArchive, target: TraceTarget, ledger: DataFrame) -> DataFrame:
     """Load and publish the pending projects. Returns their ledger rows without recording them."""
     started = datetime.now(UTC)
-    files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS).join(pending_projects(archive, ledger), "project", "left_semi")
+    pending = pending_projects(archive, ledger)
+    files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS).join(pending, "project", "left_semi")
     scan = archive.scan(files, archive_records.WATCHED_SPAN_KEYS)
     outcomes = checkpoint(project_outcomes(scan))
     imported = outcomes.where(F.col("status") == IMPORTED)
     if imported.isEmpty():
-        return ledger_entries(outcomes, imported, imported, started)
+        no_feedback = imported.limit(0)
+        return ledger_entries(outcomes, no_feedback, no_feedback, started)
 
     version = target.next_version()
     feedback = archive_records.read_feedback(scan).withColumnRenamed("pos", "ord")

@@ -41,5 +41,7 @@ class EvaluationStore:
     def read(self) -> DataFrame:
         """One row per span and name, with the `action` that the last merge took on it."""
         last_action = F.max(F.when(F.col(VERSION) == self._table.last_version(), F.col("action")))
-        folded = fold_evaluations(self._table.read_versioned(), F.coalesce(last_action, F.lit("unchanged")).alias("action"))
+        folded = fold_evaluations(
+            self._table.read_versioned(), F.coalesce(last_action, F.lit("unchanged")).alias("action")
+        )
         return folded.select("project", "span_id", "name", *EVALUATION_FIELDS, "action")

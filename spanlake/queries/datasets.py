@@ -35,7 +35,9 @@ def example_span_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_dataset_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of a dataset migration: what would be created and what blocks the rest."""
     source = SourceTables(spark, data_dir)
-    return datasets.plan_import(source["datasets"], source["examples"], source["experiments"], source["target_datasets"])
+    return datasets.plan_import(
+        source["datasets"], source["examples"], source["experiments"], source["target_datasets"]
+    )
 
 
 def normalize_experiments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.functions.times import instant
 from spanlake.operators import annotation_release, feedback, feedback_audit, judging
 from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, widen
 from spanlake.plans import annotation_load
@@ -34,13 +35,15 @@ def split_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write machine evaluations as one wide row per span; the filled cells of that table."""
     per_span = checkpoint(feedback.evaluations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    return filled_cells(Scratch(spark, "pivot-evaluations").stage(widen(per_span, EVAL), "evaluations"), EVAL)
+    wide = Scratch(spark, "pivot-evaluations").stage(widen(per_span, EVAL), "evaluations")
+    return filled_cells(wide, EVAL)
 
 
 def pivot_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write human annotations as one wide row per span, with joined notes; the filled cells of that table."""
     per_span = checkpoint(feedback.annotations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    return filled_cells(Scratch(spark, "pivot-annotations").stage(widen(per_span, ANNOTATION), "annotations"), ANNOTATION)
+    wide = Scratch(spark, "pivot-annotations").stage(widen(per_span, ANNOTATION), "annotations")
+    return filled_cells(wide, ANNOTATION)
 
 
 def clean_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def retry_pending_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the older evaluations, then merge the newer ones in field by field; the merged table."""
     rows = SourceTables(spark, data_dir)["feedback"]
-    is_old = (F.col("created_at") < annotation_release.instant(CUTOVER)).eqNullSafe(True)
+    is_old = (F.col("created_at") < instant(CUTOVER)).eqNullSafe(True)
     store = EvaluationStore(spark, Scratch(spark, "merge-evaluations").path("evaluations"))
     store.merge(rows.where(is_old))
     store.merge(rows.where(~is_old))

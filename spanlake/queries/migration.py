@@ -136,7 +136,8 @@ def migrate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("project", "pos", "span_id", "trace_id", "parent_id", "name", "status", "start_time")
     evaluated = spans.select(*columns, filled_name_count(spans, EVAL).alias("evaluation_names"))
     annotated = annotations.select(*SPAN_KEY, filled_name_count(annotations, ANNOTATION).alias("annotation_names"))
-    return lookup(evaluated, annotated, SPAN_KEY).select(*evaluated.columns, "annotation_names").fillna(0, ["annotation_names"])
+    counted = lookup(evaluated, annotated, SPAN_KEY).fillna(0, ["annotation_names"])
+    return counted.select(*columns, "evaluation_names", "annotation_names")
 
 
 def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,11 @@ def migrate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         report = dataset_import.import_datasets(archive, target, migration.results)
 
     counted = report.where(F.col("status") == CREATED)
-    loaded = {"examples_count": target.examples(), "experiments_count": target.experiments(), "runs_count": target.runs()}
+    loaded = {
+        "examples_count": target.examples(),
+        "experiments_count": target.experiments(),
+        "runs_count": target.runs(),
+    }
     for name, rows in loaded.items():
         counted = counted.join(rows.groupBy("dataset_name").agg(F.count("*").alias(name)), "dataset_name", "left")
     return counted.select("dataset_id", "dataset_name", *loaded).fillna(0)

@@ -19,7 +19,9 @@ def _new_folder(spark: SparkSession) -> str:
 def stream_load_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load spans continuously; the latest version of each."""
     loaded = replay(SpanLoader(spark, _new_folder(spark)), SourceTables(spark, data_dir)["spans"])
-    return loaded.select("project", "span_id", "ord", "trace_id", "parent_id", "name", "start_time", "end_time", "status")
+    return loaded.select(
+        "project", "span_id", "ord", "trace_id", "parent_id", "name", "start_time", "end_time", "status"
+    )
 
 
 def stream_hourly_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:

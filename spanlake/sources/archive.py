@@ -76,7 +76,8 @@ def describe_paths(files: DataFrame, flat_datasets: bool) -> DataFrame:
         WHEN folder IS NOT NULL AND file_name RLIKE {dataset_file} THEN regexp_extract(file_name, {dataset_file}, 2)
         ELSE '{OTHER}' END"""
     dataset_id = f"if(kind IN ('{EXAMPLES}', '{EXPERIMENTS}'), regexp_extract(file_name, {dataset_file}, 1), NULL)"
-    return located.withColumn("kind", F.expr(kind)).withColumn("dataset_id", F.expr(dataset_id)).drop("steps", "file_name")
+    described = located.withColumn("kind", F.expr(kind)).withColumn("dataset_id", F.expr(dataset_id))
+    return described.drop("steps", "file_name")
 
 
 class Archive(ABC):
@@ -201,5 +202,9 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         yield batch.drop_null()
         folders = batch.filter(batch["size"].is_null())["path"].to_pylist()
-        found = (info for path in folders for info in filesystem.get_file_info(FileSelector(f"{base}/{path}", recursive=True)))
+        found = (
+            info
+            for path in folders
+            for info in filesystem.get_file_info(FileSelector(f"{base}/{path}", recursive=True))
+        )
         yield _entries([info for info in found if info.type != FileType.Directory], base)

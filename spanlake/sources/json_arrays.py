@@ -26,7 +26,9 @@ def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFr
         parsed=js.parse_records(F.col("text")),
         keys=F.filter(F.lit(list(watched_keys)).cast("array<string>"), occurs),
     )
-    return parsed.selectExpr("* EXCEPT (text, parsed)", "array_size(parsed) AS count", "posexplode_outer(parsed) AS (index, record)")
+    return parsed.selectExpr(
+        "* EXCEPT (text, parsed)", "array_size(parsed) AS count", "posexplode_outer(parsed) AS (index, record)"
+    )
 
 
 def summarize_files(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -61,9 +63,13 @@ class ArrayScan:
     def list_elements(self, key: str) -> DataFrame:
         """The `element` nodes of each record's list under `key`, numbered in `element_pos`."""
         record = F.col("record")
-        pieces = self._readable().select(*self.file_columns, "pos", F.lit(0).cast("long").alias("offset"), record[key].alias("list"))
+        pieces = self._readable().select(
+            *self.file_columns, "pos", F.lit(0).cast("long").alias("offset"), record[key].alias("list")
+        )
         if self.any_split:
-            continued = self._readable().where("continues AND index = 0").join(self._list_offsets(key), ["path", "part"])
+            continued = (
+                self._readable().where("continues AND index = 0").join(self._list_offsets(key), ["path", "part"])
+            )
             pieces = pieces.union(continued.select(*self.file_columns, "pos", "offset", record[CONTINUED_LIST]))
         elements = pieces.select("*", F.posexplode(js.elements(F.col("list"))).alias("index", "element"))
         return elements.selectExpr(*self.file_columns, "pos", "offset + index AS element_pos", "element")

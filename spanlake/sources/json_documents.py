@@ -38,7 +38,9 @@ def enclose(body: DataFrame, containers: DataFrame, opening: Column | str, closi
     return containers.select("*", ends).unionByName(body.withColumn(step, F.lit(0.5)), allowMissingColumns=True)
 
 
-def write_arrays(records: DataFrame, paths: DataFrame, folder: str, order: Sequence[str], text: Column | None = None) -> None:
+def write_arrays(
+    records: DataFrame, paths: DataFrame, folder: str, order: Sequence[str], text: Column | None = None
+) -> None:
     """Write one JSON array for each of the `paths`, holding the records with that path.
 
     Pass the expression that renders a record as `text` to have it evaluated after the shuffle, once.
@@ -115,7 +117,9 @@ def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch])
                 last = text
             size = out.tell()
         partition = TaskContext.get().partitionId()
-        edges.append({"path": path, "partition": partition, "name": name, "size": size, "head": first[:1], "tail": last[-1:]})
+        edges.append(
+            {"path": path, "partition": partition, "name": name, "size": size, "head": first[:1], "tail": last[-1:]}
+        )
     if edges:
         yield pa.RecordBatch.from_pylist(edges)
 
@@ -134,7 +138,9 @@ def _join_fragments(spark: SparkSession, root: str, staging: str, documents: dic
             continue
         staged[path] = f"{staging}/{uuid4().hex}"
         separators = [b"", *(_separator(left.tail, right.head) for left, right in zip(fragments, fragments[1:]))]
-        sources = [{"separator": separator, "name": fragment.name} for separator, fragment in zip(separators, fragments)]
+        sources = [
+            {"separator": separator, "name": fragment.name} for separator, fragment in zip(separators, fragments)
+        ]
         if not _writes_in_place(filesystem):
             copies.append({"target": staged[path], "offset": None, "sources": sources})
             continue

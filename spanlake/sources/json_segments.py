@@ -127,7 +127,9 @@ def _with_running_counts(counted: DataFrame) -> DataFrame:
     )
 
 
-def _for_each_range(root: str, work: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _for_each_range(
+    root: str, work: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Add the fields that `work(file, range)` returns to each range. A read error fails that file, not the job."""
     filesystem, base = open_location(root)
     rows, held = [], 0
@@ -179,7 +181,9 @@ class _Cut(NamedTuple):
     boundaries_passed: int
 
 
-def _first_cut(file: pa.NativeFile, pattern: bytes, cut_lists: bool, start: int, limit: int, quoted: int, depth: int) -> _Cut | None:
+def _first_cut(
+    file: pa.NativeFile, pattern: bytes, cut_lists: bool, start: int, limit: int, quoted: int, depth: int
+) -> _Cut | None:
     """The first comma from `start` on and before `limit` at which the file may be cut.
 
     The answer for a given comma must not depend on where the search began, since neighbouring

@@ -52,4 +52,6 @@ def write_dataset_import_report(
     unusable = enclose(errors, one_row, '"folder_errors":[', "]", "list_step").withColumn("section", F.lit(1))
 
     order = ["section", "list_step", "folder", "pos", "dataset_step", "experiment_pos"]
-    write_object(listed.unionByName(unusable, allowMissingColumns=True), f"{results_folder}/{DATASET_IMPORT_REPORT}", order)
+    write_object(
+        listed.unionByName(unusable, allowMissingColumns=True), f"{results_folder}/{DATASET_IMPORT_REPORT}", order
+    )

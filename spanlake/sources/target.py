@@ -18,7 +18,8 @@ _SPANS = f"""
     span_kind string, status_code string, status_message string, session_id string, model string,
     status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
     completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>"""
-_PENDING_ANNOTATIONS = "project string, span_id string, values map<string,struct<label:string,score:double>>, notes string"
+_ANNOTATIONS = "project string, span_id string"
+_PENDING_ANNOTATIONS = f"{_ANNOTATIONS}, values map<string,struct<label:string,score:double>>, notes string"
 _EXAMPLES = f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>"
 _EXPERIMENTS = "target_id string, experiment_id string, name string, runs_count bigint"
 _RUNS = "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string"
@@ -29,7 +30,7 @@ class TraceTarget:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.span_table = VersionedTable(spark, f"{folder}/spans", _SPANS, growing=True)
-        self.annotation_table = VersionedTable(spark, f"{folder}/annotations", "project string, span_id string", growing=True)
+        self.annotation_table = VersionedTable(spark, f"{folder}/annotations", _ANNOTATIONS, growing=True)
         self.pending_table = VersionedTable(spark, f"{folder}/pending_annotations", _PENDING_ANNOTATIONS)
         self._projects = VersionedTable(spark, f"{folder}/projects", "project string")
 

@@ -64,5 +64,9 @@ def _outcomes(scan: ArrayScan) -> DataFrame:
     trace_id = js.as_text(F.col("record")[SPAN_TEXT_KEYS["trace_id"]])
     traces = scan.records().groupBy("project").agg(F.count_distinct(trace_id).alias("traces"))
     return project_outcomes(scan).join(traces, "project", "left").selectExpr(
-        "project", "status", "message", "trace_count AS span_count", f"if(status = '{IMPORTED}', traces, 0) AS distinct_traces"
+        "project",
+        "status",
+        "message",
+        "trace_count AS span_count",
+        f"if(status = '{IMPORTED}', traces, 0) AS distinct_traces",
     )

@@ -23,10 +23,14 @@ class ExperimentProgress(StreamJob):
         self.valid_runs = VersionedTable(spark, f"{folder}/valid_runs", f"{TABLES['task_runs']}, example_id string")
         self.rejected_runs = VersionedTable(spark, f"{folder}/rejected_runs", TABLES["task_runs"])
         # Runs per experiment and covered example. Rejected runs count under a null example.
-        self._tally = VersionedTable(spark, f"{folder}/tally", "example_id string, experiment_key bigint, dataset_id string, runs bigint")
+        self._tally = VersionedTable(
+            spark, f"{folder}/tally", "example_id string, experiment_key bigint, dataset_id string, runs bigint"
+        )
 
     def prepare(self, task_runs: DataFrame) -> DataFrame:
-        return parse_runs(task_runs).selectExpr(*task_runs.columns, "if(outcome IS NULL, NULL, example_id) AS example_id")
+        return parse_runs(task_runs).selectExpr(
+            *task_runs.columns, "if(outcome IS NULL, NULL, example_id) AS example_id"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         judged = lookup(batch, self._examples, EXAMPLE_KEY).fillna(False, ["valid"]).persist()

@@ -27,8 +27,8 @@ class LatestEvaluations(StreamJob):
         self._states.compact_if_due(batch_id, self._fold)
 
     def result(self) -> DataFrame:
-        last_ord = "greatest(label_ord, score_ord) AS last_ord"
-        return self._fold(self._states.read()).selectExpr("project", "span_id", "name", *EVALUATION_FIELDS, "updates", last_ord)
+        states = self._fold(self._states.read()).withColumn("last_ord", F.greatest("label_ord", "score_ord"))
+        return states.select("project", "span_id", "name", *EVALUATION_FIELDS, "updates", "last_ord")
 
     @staticmethod
     def _fold(states: DataFrame) -> DataFrame:
@@ -55,9 +55,8 @@ class AnnotationGate(StreamJob):
         # which makes the state store report the span's status in the same batch.
         annotations = feedback.where(is_human() & F.col("span_id").isNotNull())
         own_and_span = F.explode(F.array(F.struct(*feedback.columns), F.lit(None))).alias("annotation")
-        events = annotations.select(*SPAN_KEY, own_and_span).unionByName(
-            target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true AS indexed"), allowMissingColumns=True
-        )
+        indexings = target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true AS indexed")
+        events = annotations.select(*SPAN_KEY, own_and_span).unionByName(indexings, allowMissingColumns=True)
         facts = (F.first("annotation").alias("annotation"), F.bool_or("indexed").alias("indexed"))
         return sightings(events, [*SPAN_KEY, "annotation.ord"], *facts)
 

@@ -13,6 +13,13 @@ from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
 from spanlake.streaming.job import StreamJob, first_sightings
 
+_HOURS = """
+    project string, hour_start timestamp_ltz, deliveries bigint, errors bigint, total_tokens bigint,
+    longest_us bigint"""
+_SLOTS = """
+    session_id string, project string, slot bigint, first_start timestamp_ltz, last_start timestamp_ltz,
+    requests bigint"""
+
 
 class SpanLoader(StreamJob):
     """Keeps the last delivery of every span, repaired, and quarantines rows without a span id."""
@@ -45,12 +52,13 @@ class HourlySpanCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "project string, hour_start timestamp_ltz, deliveries bigint, errors bigint, total_tokens bigint, longest_us bigint"
-        self._hours = VersionedTable(spark, f"{folder}/hours", schema)
+        self._hours = VersionedTable(spark, f"{folder}/hours", _HOURS)
 
     def prepare(self, spans: DataFrame) -> DataFrame:
         finished = spans.dropna(subset=["span_id", "start_time", "end_time"])
-        return first_sightings(finished, *SPAN_KEY, "start_time", "end_time", "status_code", "prompt_tokens", "completion_tokens")
+        return first_sightings(
+            finished, *SPAN_KEY, "start_time", "end_time", "status_code", "prompt_tokens", "completion_tokens"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         singles = batch.select(
@@ -85,8 +93,7 @@ class ConversationBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
-        schema = "session_id string, project string, slot bigint, first_start timestamp_ltz, last_start timestamp_ltz, requests bigint"
-        self._slots = VersionedTable(spark, f"{folder}/slots", schema)
+        self._slots = VersionedTable(spark, f"{folder}/slots", _SLOTS)
         self._gap = gap
 
     def prepare(self, spans: DataFrame) -> DataFrame:
@@ -95,7 +102,12 @@ class ConversationBursts(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         start = F.col("start_time")
-        singles = {"slot": period_number(start, self._gap), "first_start": start, "last_start": start, "requests": F.lit(1)}
+        singles = {
+            "slot": period_number(start, self._gap),
+            "first_start": start,
+            "last_start": start,
+            "requests": F.lit(1),
+        }
         self._slots.append(self._fold(batch.withColumns(singles)), batch_id)
         self._slots.compact_if_due(batch_id, self._fold)
 

@@ -54,7 +54,9 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def awkward_archive(awkward, tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("archive"), {file.path: file.content for file in awkward.archive_files})
+    return write_archive(
+        tmp_path_factory.mktemp("archive"), {file.path: file.content for file in awkward.archive_files}
+    )
 
 
 @pytest.fixture(scope="session")

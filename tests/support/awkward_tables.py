@@ -10,22 +10,68 @@ from tests.support.plain_json import Number, compact
 
 PROJECTS = ["p", "P", "007", "_hidden", "a b+c%20=é", "x:y*[z]", ".dot"]
 BAD_PROJECTS = ["a/b", "", ".", ".."]
-SPAN_IDS = [None, "", "007", "7", "é", "🙂", "￮", *(f"s{number}" for number in range(14))]
-NAMES = [None, "", "Correctness", "correctness", "CORRECTNESS", "QA Check", "qa-check", "Tone", " ", "a.b", "`${v}`", "QUALITÉ"]
-LABELS = [None, None, "", " ", " \n", "correct", "incorrect", "correct", " Correct ", "007", "🙂", "￮"]
+SPAN_IDS = [None, "", "007", "7", "é", "🙂", "\uffee", *(f"s{number}" for number in range(14))]
+NAMES = [
+    None,
+    "",
+    "Correctness",
+    "correctness",
+    "CORRECTNESS",
+    "QA Check",
+    "qa-check",
+    "Tone",
+    " ",
+    "a.b",
+    "`${v}`",
+    "QUALITÉ",
+]
+LABELS = [None, None, "", " ", "\u00a0\n", "correct", "incorrect", "correct", " Correct ", "007", "🙂", "\uffee"]
 SCORES = [None, None, float("nan"), float("inf"), 0.0, -0.0, 0.25, 0.5, 1.0, 1e-7, -3.0]
 KINDS = ["HUMAN", "HUMAN", "HUMAN", "LLM", "LLM", "CODE", "human", None]
 EXAMPLE_IDS = [None, "", "e1", "e2", "e3", "7", "None", "True"]
 DATASET_IDS = ["d1", "d2", "D2", "007", "x_examples", "", "a/b", "d3", "d4"]
 DATASET_NAMES = [None, "", "taken", "Taken", "shared", "shared", "d1", "own/é "]
 NUMBERS = [Number(text) for text in ("0", "-0", "7", "1.50", "1e3", "0.00001", "12345678901234567890123")]
-STRINGS = ["", " ", " yes\n", "Yes", "é🙂", 'q"\\u', "|", "1|", "null", "1 x", '{"k": 1}', "[1, null]", "<generator object g>"]
+STRINGS = [
+    "",
+    " ",
+    "\u2003yes\n",
+    "Yes",
+    "é🙂",
+    'q"\\u',
+    "|",
+    "1|",
+    "null",
+    "1 x",
+    '{"k": 1}',
+    "[1, null]",
+    "<generator object g>",
+]
 SCALARS = [None, True, False, *NUMBERS, *STRINGS]
 KEYS = ["k", "K", "id", "a.b", "", "é🙂", "answer", "input", "created_at", "updated_at"]
-ATTRIBUTE_KEYS = ["a.documents", ".documents", "a.Documents", "a_documents", "t.parameters", "t_parameters", "name", "status", "k"]
+ATTRIBUTE_KEYS = [
+    "a.documents",
+    ".documents",
+    "a.Documents",
+    "a_documents",
+    "t.parameters",
+    "t_parameters",
+    "name",
+    "status",
+    "k",
+]
 # Each lies on a boundary of some rule: the epoch, an age limit, a cutover or a change of clocks.
-ANCHORS = [datetime(*day, tzinfo=UTC) for day in [(1970, 1, 1), (2024, 1, 5), (2024, 1, 15), (2024, 1, 20), (2024, 2, 1), (2024, 2, 5), (2024, 2, 15)]]
-SHIFTS = [timedelta(0), timedelta(microseconds=-1), timedelta(microseconds=1), timedelta(minutes=30), timedelta(minutes=60)]
+ANCHORS = [
+    datetime(*day, tzinfo=UTC)
+    for day in [(1970, 1, 1), (2024, 1, 5), (2024, 1, 15), (2024, 1, 20), (2024, 2, 1), (2024, 2, 5), (2024, 2, 15)]
+]
+SHIFTS = [
+    timedelta(0),
+    timedelta(microseconds=-1),
+    timedelta(microseconds=1),
+    timedelta(minutes=30),
+    timedelta(minutes=60),
+]
 
 
 class _Maker(random.Random):
@@ -46,7 +92,9 @@ class _Maker(random.Random):
 
     def text(self, value, damage=0.1):
         """JSON text in one of several spellings, sometimes broken."""
-        text = self.pick("", " \n") + compact(value, self.pick(",", " ,\n "), self.pick(":", " : "), self.random() < 0.5)
+        text = self.pick("", " \n") + compact(
+            value, self.pick(",", " ,\n "), self.pick(":", " : "), self.random() < 0.5
+        )
         return self.pick(text[:-1], text + " x", text + "]", "", "NaN") if self.random() < damage else text
 
     def maybe(self, value):
@@ -62,7 +110,9 @@ class _Maker(random.Random):
         return [{**row, "ord": place} for row, place in zip(rows, self.sample(sorted(ords), len(rows)))]
 
     def attributes(self):
-        document = self.some(0.9, **{"document.id": self.pick("d1", "d2", "é", Number("1")), "document.score": self.choice(SCALARS)})
+        document = self.some(
+            0.9, **{"document.id": self.pick("d1", "d2", "é", Number("1")), "document.score": self.choice(SCALARS)}
+        )
         documents = self.pick(document, [document, None, document, "x"], [], self.value())
         found = {key: self.value() for key in self.sample(ATTRIBUTE_KEYS, self.randrange(4))}
         return found | self.some(0.5, **{"attributes.retrieval.documents": self.pick(documents, self.text(documents))})
@@ -73,7 +123,9 @@ class _Maker(random.Random):
             "project": self.pick("p", "p", "P", self.choice([*PROJECTS, *BAD_PROJECTS, "unlisted"])),
             "span_id": self.choice(SPAN_IDS),
             "trace_id": self.pick(None, "", "t1", "t2", "t3"),
-            "parent_id": self.pick(None, self.choice(SPAN_IDS), self.choice(SPAN_IDS), self.choice([*SPAN_IDS, "gone"])),
+            "parent_id": self.pick(
+                None, self.choice(SPAN_IDS), self.choice(SPAN_IDS), self.choice([*SPAN_IDS, "gone"])
+            ),
             "name": self.pick(None, "", "chat", 'é"\n🙂'),
             "span_kind": self.pick("LLM", "LLM", "LLM", "llm", "UNKNOWN", None),
             "start_time": start,
@@ -106,13 +158,24 @@ class _Maker(random.Random):
             "annotation_name": self.choice([*NAMES, Number("5")]),
             "annotator_kind": self.choice(KINDS),
             "result.label": self.pick(self.choice(LABELS), self.choice(LABELS), self.value()),
-            "result.score": self.pick(None, self.choice(NUMBERS), "0.5", "-3", "1e3", "1.", " 1", "1\n", "n/a", True, []),
+            "result.score": self.pick(
+                None, self.choice(NUMBERS), "0.5", "-3", "1e3", "1.", " 1", "1\n", "n/a", True, []
+            ),
             "result.explanation": self.pick(None, "", "why", self.value()),
         }
         return self.some(0.9, **members)
 
     def span_record(self, keys):
-        times = [None, 1704067200123, -1, "2024-02-05T18:07:03.496946Z", "2024-02-05T18:07:03+01:30", "2024-03-10T02:30:00", "soon", True]
+        times = [
+            None,
+            1704067200123,
+            -1,
+            "2024-02-05T18:07:03.496946Z",
+            "2024-02-05T18:07:03+01:30",
+            "2024-03-10T02:30:00",
+            "soon",
+            True,
+        ]
         members = {
             "context.span_id": self.choice([*SPAN_IDS[:9], Number("7")]),
             "context.trace_id": self.pick(None, "t1", "7", Number("7"), True),
@@ -127,30 +190,46 @@ class _Maker(random.Random):
 
     def run(self):
         example = self.pick(*EXAMPLE_IDS, "e1", "e2", "e3", "gone", Number("7"))
-        outcomes = self.some(0.4, **{key: self.pick("yes", self.value()) for key in ("output", "result", "response", "answer")})
+        outcomes = self.some(
+            0.4, **{key: self.pick("yes", self.value()) for key in ("output", "result", "response", "answer")}
+        )
         ids = {key: self.pick(*EXAMPLE_IDS, Number("7"), True) for key in ("example_id", "exampleId", "example", "id")}
-        others = self.some(0.3, **ids, experiment_id="x", trace_id=self.pick("t1", "t2", "", "gone", None), error=self.value())
+        others = self.some(
+            0.3, **ids, experiment_id="x", trace_id=self.pick("t1", "t2", "", "gone", None), error=self.value()
+        )
         return self.pick(*[self.some(0.8, dataset_example_id=example) | others | outcomes] * 9, self.value())
 
     def experiment(self):
-        names = {key: self.pick(None, "", " ", "base", "base", Number("1")) for key in ("project_name", "name", "experiment_id")}
+        names = {
+            key: self.pick(None, "", " ", "base", "base", Number("1"))
+            for key in ("project_name", "name", "experiment_id")
+        }
         return self.some(0.5, **names, id=self.pick(None, "own", Number("1")), meta=self.value())
 
     def example_record(self):
-        return self.some(0.8, id=self.choice(EXAMPLE_IDS), input=self.value(), output=self.value(), metadata=self.value())
+        return self.some(
+            0.8, id=self.choice(EXAMPLE_IDS), input=self.value(), output=self.value(), metadata=self.value()
+        )
 
     def file(self, records):
         return self.text(self.pick(*[records] * 12, [], {"data": records}, [*records, None]), damage=0.06)
 
     def archive(self):
-        files = {"readme.txt": "hi", "projects/traces.json": "[]", "datasets/datasets.json": '[{"id":"d1"}]', "projects/old/backup/traces.json": "[]"}
+        files = {
+            "readme.txt": "hi",
+            "projects/traces.json": "[]",
+            "datasets/datasets.json": '[{"id":"d1"}]',
+            "projects/old/backup/traces.json": "[]",
+        }
         for project in [*PROJECTS, *(f"q{number}" for number in range(12))]:
             lacking = self.pick((), ("status",), ("status",), ("status", "status_code"), ("name",))
             contents = {
                 "project_metadata.json": self.text(self.value(), damage=0.3),
                 "traces.json": self.file([self.span_record(lacking) for _ in range(self.randrange(1, 12))]),
                 "evaluations.json": self.file([self.feedback_record() for _ in range(self.randrange(20))]),
-                "annotations.json": self.file([self.feedback_record(self.pick(["context.span_id"], ["context.span_id"], [])) for _ in range(20)]),
+                "annotations.json": self.file(
+                    [self.feedback_record(self.pick(["context.span_id"], ["context.span_id"], [])) for _ in range(20)]
+                ),
             }
             files |= {f"projects/{project}/{name}": content for name, content in self.some(0.9, **contents).items()}
         ids = [name for name in DATASET_IDS if "/" not in name]
@@ -160,13 +239,21 @@ class _Maker(random.Random):
             contents = {"datasets.json": self.file(catalogue)}
             for dataset_id in ids:
                 nested = [
-                    self.some(1, **self.experiment(), **self.some(0.9, task_runs=self.pick(*[[self.run() for _ in range(6)]] * 6, self.value())))
+                    self.some(
+                        1,
+                        **self.experiment(),
+                        **self.some(0.9, task_runs=self.pick(*[[self.run() for _ in range(6)]] * 6, self.value())),
+                    )
                     for _ in range(self.randrange(5))
                 ]
                 contents[f"dataset_{dataset_id}_experiments.json"] = self.file(nested)
-                contents[f"dataset_{dataset_id}_examples.json"] = self.file([self.example_record() for _ in range(self.randrange(7))])
+                contents[f"dataset_{dataset_id}_examples.json"] = self.file(
+                    [self.example_record() for _ in range(self.randrange(7))]
+                )
             files |= {f"datasets/{folder}/{name}": content for name, content in self.some(0.85, **contents).items()}
-        return [{"path": path, "content": content, "modified_at": self.choice(ANCHORS)} for path, content in files.items()]
+        return [
+            {"path": path, "content": content, "modified_at": self.choice(ANCHORS)} for path, content in files.items()
+        ]
 
     def response(self):
         resource = self.pick("projects", "datasets", "examples", "feedback", "feedback", "feedback")
@@ -175,10 +262,25 @@ class _Maker(random.Random):
             span_keys = [] if subject == "keyless" else self.sample(["context.span_id", "span_id"], self.randrange(3))
             items = [self.feedback_record(span_keys) for _ in range(self.randrange(5))]
         else:
-            items = [self.pick(self.some(0.8, id=self.choice(SCALARS), name=self.choice(SCALARS)), self.value()) for _ in range(3)]
-        body = self.pick(*[{"data": items}] * 4, {"data": {"examples": items}}, {"data": {"examples": items}}, {"data": [*items, "x"]}, items)
+            items = [
+                self.pick(self.some(0.8, id=self.choice(SCALARS), name=self.choice(SCALARS)), self.value())
+                for _ in range(3)
+            ]
+        body = self.pick(
+            *[{"data": items}] * 4,
+            {"data": {"examples": items}},
+            {"data": {"examples": items}},
+            {"data": [*items, "x"]},
+            items,
+        )
         status = self.pick(*[200] * 6, 500, None)
-        return {"resource": resource, "subject": subject, "http_status": status, "fetched_at": ANCHORS[1], "body": self.maybe(self.text(body))}
+        return {
+            "resource": resource,
+            "subject": subject,
+            "http_status": status,
+            "fetched_at": ANCHORS[1],
+            "body": self.maybe(self.text(body)),
+        }
 
 
 def awkward_tables(seed):
@@ -197,11 +299,18 @@ def awkward_tables(seed):
             "metadata": make.pick(origin, make.value()),
         }
         keys = {"dataset_id": make.choice([*DATASET_IDS[:-1], "unlisted"]), "example_id": make.choice(EXAMPLE_IDS)}
-        return keys | {name: make.maybe(make.text(value)) for name, value in sections.items()} | {"updated_at": make.time()}
+        return (
+            keys
+            | {name: make.maybe(make.text(value)) for name, value in sections.items()}
+            | {"updated_at": make.time()}
+        )
 
     def experiment():
         detail = make.pick(*[make.experiment() | make.some(0.2, task_runs=[make.run()])] * 6, make.value())
-        listing = {"dataset_id": make.choice([*DATASET_IDS, "unlisted"]), "listed_id": make.pick(None, "", *["x1"] * 5, 'é"🙂')}
+        listing = {
+            "dataset_id": make.choice([*DATASET_IDS, "unlisted"]),
+            "listed_id": make.pick(None, "", *["x1"] * 5, 'é"🙂'),
+        }
         return listing | {"detail": make.maybe(make.text(detail))}
 
     def task_run(parent):
@@ -211,20 +320,36 @@ def awkward_tables(seed):
     def loaded(span):
         version = make.pick(span, span, make.span())
         project = make.pick(*[span["project"]] * 9, "target only")
-        return version | {"project": project, "span_id": span["span_id"] or "extra", "indexed_at": make.pick(None, make.time())}
+        return (
+            version
+            | {"project": project, "span_id": span["span_id"] or "extra", "indexed_at": make.pick(None, make.time())}
+        )
 
     def ledger_row(project):
         counts = {"trace_count": make.randrange(9), "evaluations_count": make.pick(None, 0, 3)}
-        return {"project": project, "status": make.pick("imported", "skipped", "failed"), "message": 'é"🙂', "import_date": "2024-01-01T00:00:00"} | counts
+        return (
+            {
+                "project": project,
+                "status": make.pick("imported", "skipped", "failed"),
+                "message": 'é"🙂',
+                "import_date": "2024-01-01T00:00:00",
+            }
+            | counts
+        )
 
     experiments = make.ordered([experiment() for _ in range(70)])
     responses = [row | {"response_id": row["ord"]} for row in make.ordered([make.response() for _ in range(120)])]
     target_spans = [loaded(span) for span in make.sample(spans, 90)]
     return {
-        "projects": [{"project": name, "metadata": make.maybe(make.text(make.value(), 0.3))} for name in [*PROJECTS, *BAD_PROJECTS, "idle"]],
+        "projects": [
+            {"project": name, "metadata": make.maybe(make.text(make.value(), 0.3))}
+            for name in [*PROJECTS, *BAD_PROJECTS, "idle"]
+        ],
         "spans": make.ordered(spans),
         "feedback": make.ordered([make.feedback() for _ in range(1200)]),
-        "datasets": [{"dataset_id": name, "ord": make.randrange(4), "name": make.choice(DATASET_NAMES)} for name in DATASET_IDS],
+        "datasets": [
+            {"dataset_id": name, "ord": make.randrange(4), "name": make.choice(DATASET_NAMES)} for name in DATASET_IDS
+        ],
         "examples": make.ordered([example() for _ in range(120)]),
         "experiments": experiments,
         "task_runs": make.ordered([task_run(make.choice(experiments[:60])) for _ in range(700)]),

@@ -100,7 +100,9 @@ def top_retrieved_documents(tables):
             if isinstance(as_object(document).get("document.id"), str):
                 hits[span.project][document["document.id"]].append((span.span_id, document.get("document.score")))
     for project, documents in hits.items():
-        for place, (name, found) in enumerate(sorted(documents.items(), key=lambda item: (-len(item[1]), item[0]))[:10]):
+        for place, (name, found) in enumerate(
+            sorted(documents.items(), key=lambda item: (-len(item[1]), item[0]))[:10]
+        ):
             scores = [float(score.text) for _, score in found if isinstance(score, Number)]
             yield project, place + 1, name, len(found), len(dict(found)), sum(scores) / len(scores) if scores else None
 
@@ -173,7 +175,9 @@ def example_span_lineage(tables):
 def outcome_of(run):
     for key in ("output", "result", "response", "answer"):
         value = run.get(key)
-        if value is not None and not (isinstance(value, str) and (not value.strip() or value.startswith("<generator object"))):
+        if value is not None and not (
+            isinstance(value, str) and (not value.strip() or value.startswith("<generator object"))
+        ):
             return value
     return None
 
@@ -286,7 +290,9 @@ def experiment_accuracy(tables):
                 graded.append(isinstance(given, str) and given.strip().lower() == expected.strip().lower())
         if valid:
             coverage = len({run["dataset_example_id"] for run in valid.values()}) / len(known[dataset])
-            yield dataset, key, len(valid), coverage, len(graded), sum(graded), sum(graded) / len(graded) if graded else None
+            yield dataset, key, len(valid), coverage, len(graded), sum(graded), sum(graded) / len(
+                graded
+            ) if graded else None
 
 
 def experiment_output_changes(tables):
@@ -310,7 +316,9 @@ def experiment_token_cost(tables):
     for key, (every, _) in runs_by_experiment(tables).items():
         cited = {as_string(run.get("trace_id")) for run in every.values()} - {None, ""}
         found = [traces[trace] for trace in cited if trace in traces]
-        yield *key, len(every), len(cited), len(found), sum(map(len, found)), sum(sum(trace.values()) for trace in found)
+        yield *key, len(every), len(cited), len(found), sum(map(len, found)), sum(
+            sum(trace.values()) for trace in found
+        )
 
 
 def stream_experiment_progress(tables):
@@ -371,11 +379,16 @@ def files_matching(tables, pattern):
 
 
 def project_files(tables, name):
-    return {key[0]: load_records(text) for key, text in files_matching(tables, rf"projects/([^/]+)/{name}\.json").items()}
+    return {
+        key[0]: load_records(text) for key, text in files_matching(tables, rf"projects/([^/]+)/{name}\.json").items()
+    }
 
 
 def dataset_files(tables, kind):
-    return {key: load_records(text) for key, text in files_matching(tables, rf"datasets/([^/]+)/dataset_([^/]*)_{kind}\.json").items()}
+    return {
+        key: load_records(text)
+        for key, text in files_matching(tables, rf"datasets/([^/]+)/dataset_([^/]*)_{kind}\.json").items()
+    }
 
 
 def catalogue_records(tables):
@@ -391,7 +404,9 @@ def validate_archive(tables):
     listed = {(folder, dataset) for folder, _, dataset, _ in catalogue_records(tables)}
     required = {"traces": SPAN_KEYS, "evaluations": {"context.span_id"}, "annotations": {"context.span_id"}}
     for file in tables.archive_files:
-        of_project = re.fullmatch(r"projects/[^/]+/(?:project_(metadata)|(traces|evaluations|annotations))\.json", file.path)
+        of_project = re.fullmatch(
+            r"projects/[^/]+/(?:project_(metadata)|(traces|evaluations|annotations))\.json", file.path
+        )
         of_dataset = re.fullmatch(r"datasets/([^/]+)/dataset_([^/]*)_(examples|experiments)\.json", file.path)
         match = of_project or of_dataset
         is_catalogue = re.fullmatch(r"datasets/[^/]+/datasets\.json", file.path)
@@ -440,7 +455,9 @@ def scan_archive_task_runs(tables):
     for key, records in dataset_files(tables, "experiments").items():
         for pos, record in enumerate(records or []):
             for run_pos, run in enumerate(nested_runs(record)):
-                yield *key, pos, run_pos, name_of(record), as_string(as_object(run).get("dataset_example_id")), compact(run)
+                yield *key, pos, run_pos, name_of(record), as_string(
+                    as_object(run).get("dataset_example_id")
+                ), compact(run)
             if not nested_runs(record):
                 yield *key, pos, -1, name_of(record), None, None
 
@@ -460,11 +477,13 @@ def attempted_projects(tables):
 
 
 def import_outcome(records):
-    return ("imported", f"Imported {len(records)} traces", len(records)) if records else ("skipped", "No traces found", 0)
+    return (
+        ("imported", f"Imported {len(records)} traces", len(records)) if records else ("skipped", "No traces found", 0)
+    )
 
 
 def names_per_span(feedback):
-    """From (span, name, kind, label, score, ...) rows in order, the evaluation and annotation names that each span loads."""
+    """From `feedback_fields` rows in order, how many evaluation and annotation names each span loads."""
     labels, scored = {}, set()
     for span, name, kind, label, score, *_ in feedback:
         if span is not None and name:
@@ -534,7 +553,9 @@ def scan_spans(tables):
 
 def stream_import_archive(tables):
     for project, records in loadable_spans(tables).items():
-        yield project, *import_outcome(records), len({as_text(record.get("context.trace_id")) for record in records} - {None})
+        yield project, *import_outcome(records), len(
+            {as_text(record.get("context.trace_id")) for record in records} - {None}
+        )
 
 
 def import_datasets(tables):
@@ -550,7 +571,11 @@ def import_datasets(tables):
             taken.add(name)
             ids = {as_string(record.get("id")) for record in examples[key]} - {None, ""}
             listed = experiments.get(key) or []
-            names = [name_of(record) for record in listed if any(is_valid_run(as_object(run), ids) for run in nested_runs(record))]
+            names = [
+                name_of(record)
+                for record in listed
+                if any(is_valid_run(as_object(run), ids) for run in nested_runs(record))
+            ]
             outcome = "created", None, len(set(names)), len(names) - len(set(names)), len(listed) - len(names)
         yield folder, pos, dataset, name, *outcome
 
@@ -585,13 +610,22 @@ def import_all(tables):
     datasets = list(import_datasets(tables))
     statuses = Counter(row[4] for row in datasets)
     totals = {"total_datasets": len(datasets)}
-    for at, (word, status) in enumerate({"created": "created", "existing": "already_exists", "errors": "error"}.items()):
-        totals |= {f"datasets_{word}": statuses[status], f"total_experiments_{word}": sum(row[6 + at] for row in datasets)}
+    for at, (word, status) in enumerate(
+        {"created": "created", "existing": "already_exists", "errors": "error"}.items()
+    ):
+        totals |= {
+            f"datasets_{word}": statuses[status],
+            f"total_experiments_{word}": sum(row[6 + at] for row in datasets),
+        }
     for metric in totals.items():
         yield "datasets-experiments", *metric, statuses["error"] < len(datasets)
     projects = Counter(row[1] for row in import_traces(tables))
     successful = projects["imported"] + projects["skipped"]
-    for metric, value in (("processed", projects.total()), ("imported", projects["imported"]), ("successful", successful)):
+    for metric, value in (
+        ("processed", projects.total()),
+        ("imported", projects["imported"]),
+        ("successful", successful),
+    ):
         yield "traces", f"projects_{metric}", value, successful > 0
 
 
@@ -602,7 +636,11 @@ def export_datasets(tables):
     examples = Counter(row.dataset_id for row in tables.examples)
     experiments = Counter(row.dataset_id for row, _ in fetched(tables))
     for row in tables.datasets:
-        outcome = ("error", 0, 0) if "/" in row.dataset_id else ("success", examples[row.dataset_id], experiments[row.dataset_id])
+        outcome = (
+            ("error", 0, 0)
+            if "/" in row.dataset_id
+            else ("success", examples[row.dataset_id], experiments[row.dataset_id])
+        )
         yield row.dataset_id, row.name or row.dataset_id, *outcome
 
 
@@ -644,11 +682,14 @@ def migrate_traces(tables):
     feedback = group(tables.feedback, lambda row: row.project)
     for project, spans in group(exported_spans(tables), lambda span: span.project).items():
         evaluated, annotated = names_per_span(
-            (row.span_id, row.annotation_name, row.annotator_kind, row.label, finite(row.score)) for row in feedback[project]
+            (row.span_id, row.annotation_name, row.annotator_kind, row.label, finite(row.score))
+            for row in feedback[project]
         )
         for pos, span in enumerate(spans):
             columns = span.span_id, span.trace_id, span.parent_id, span.name, span.status_code
-            yield project, pos, *columns, whole_milliseconds(span.start_time), evaluated[span.span_id], annotated[span.span_id]
+            yield project, pos, *columns, whole_milliseconds(span.start_time), evaluated[span.span_id], annotated[
+                span.span_id
+            ]
 
 
 def verify_migration(tables):
@@ -665,7 +706,9 @@ def migrate_datasets(tables):
         name, experiments = row.name or row.dataset_id, created[row.dataset_id]
         if "/" not in row.dataset_id and examples[row.dataset_id] and name not in taken:
             taken.add(name)
-            yield row.dataset_id, name, examples[row.dataset_id], len(experiments), sum(found[4] for found in experiments)
+            yield row.dataset_id, name, examples[row.dataset_id], len(experiments), sum(
+                found[4] for found in experiments
+            )
 
 
 # Models
@@ -675,7 +718,10 @@ def isotonic(pairs, positives):
     """The isotonic fit by its max-min formula, which shares nothing with pooling."""
     weights, hits = [0, *accumulate(pairs)], [0, *accumulate(positives)]
     return [
-        max(min((hits[end] - hits[start]) / (weights[end] - weights[start]) for end in range(at + 1, len(hits))) for start in range(at + 1))
+        max(
+            min((hits[end] - hits[start]) / (weights[end] - weights[start]) for end in range(at + 1, len(hits)))
+            for start in range(at + 1)
+        )
         for at in range(len(pairs))
     ]
 

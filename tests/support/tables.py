@@ -102,14 +102,18 @@ def assert_same_rows(actual, expected):
     """Compare rows in any order, allowing for the rounding of floats."""
 
     def sort_key(row):
-        return [f"{value + 0.0:.4e}" if isinstance(value, float) else str(value) + type(value).__name__ for value in row]
+        return [
+            f"{value + 0.0:.4e}" if isinstance(value, float) else str(value) + type(value).__name__ for value in row
+        ]
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float):
             return math.isclose(left, right, rel_tol=1e-7, abs_tol=1e-7)
         return left == right
 
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=sort_key) for rows in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(same, found, wanted)), f"\n   found {found}\nexpected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"

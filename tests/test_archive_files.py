@@ -40,11 +40,21 @@ def test_files_read_in_tiny_ranges_give_the_same_rows(spark, awkward, awkward_ar
 def test_a_range_may_start_at_any_byte(spark, tmp_path):
     records = [{"name": name, "n": [{"a": 1}, {"b": "},{"}]} for name in ('"},{"', "\\", '\\\\"', "é🙂", "[[")]
     good = json.dumps(records, ensure_ascii=False)
-    damaged = [good[:-1], good + ",", good + good, good[:-1] + ",]", good.replace("}]}, {", "}]},, {", 1), good[:-1] + ",1]", good.encode("utf-16")]
+    damaged = [
+        good[:-1],
+        good + ",",
+        good + good,
+        good[:-1] + ",]",
+        good.replace("}]}, {", "}]},, {", 1),
+        good[:-1] + ",1]",
+        good.encode("utf-16"),
+    ]
     files = {f"projects/{number}/traces.json": content for number, content in enumerate([good, *damaged])}
     with FolderArchive(spark, write_archive(tmp_path, files), range_bytes=1) as archive:
         scan = archive.scan(archive.files)
-        assert_same_rows(scan.files.select("project", "records"), [(str(at), None if at else 5) for at in range(len(files))])
+        assert_same_rows(
+            scan.files.select("project", "records"), [(str(at), None if at else 5) for at in range(len(files))]
+        )
         names = scan.records().select("project", "pos", F.expr("substr(record.name, 2)"))
         assert_same_rows(names, [("0", at, record["name"]) for at, record in enumerate(records)])
 
@@ -62,7 +72,9 @@ def test_one_experiment_with_many_runs_is_read_by_many_segments(spark, tmp_path)
 
 def test_a_record_may_be_longer_than_a_range(spark, tmp_path):
     records = [{"name": "x" * size} for size in (5, 300_000, 5, 200_000)]
-    with FolderArchive(spark, write_archive(tmp_path, {"projects/p/traces.json": records}), range_bytes=70_000) as archive:
+    with FolderArchive(
+        spark, write_archive(tmp_path, {"projects/p/traces.json": records}), range_bytes=70_000
+    ) as archive:
         sizes = archive.scan(archive.files).records().select("pos", F.length("record.name") - 1)
         assert_same_rows(sizes, [(at, len(record["name"])) for at, record in enumerate(records)])
 
@@ -71,10 +83,15 @@ def test_a_record_may_be_longer_than_a_range(spark, tmp_path):
 def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path, settings, monkeypatch, in_place):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(json_documents, "_writes_in_place", lambda _filesystem: in_place)
-    records = spark.range(3000).selectExpr("-id AS ord", "if(id < 2900, 'big', string(id)) || '.json' AS path", "string(id) AS text")
+    records = spark.range(3000).selectExpr(
+        "-id AS ord", "if(id < 2900, 'big', string(id)) || '.json' AS path", "string(id) AS text"
+    )
     paths = records.select("path").distinct().union(spark.sql("SELECT 'a/empty.json'"))
     write_arrays(records, paths, tmp_path, ["ord"])
-    expected = {"big.json": list(range(2899, -1, -1)), "a/empty.json": []} | {f"{number}.json": [number] for number in range(2900, 3000)}
+    expected = (
+        {"big.json": list(range(2899, -1, -1)), "a/empty.json": []}
+        | {f"{number}.json": [number] for number in range(2900, 3000)}
+    )
     assert {path: json.loads(text) for path, text in files_in(tmp_path).items()} == expected
 
 

@@ -33,7 +33,8 @@ def test_annotatable_traces(spark, tables):
 
 
 def test_latency_percentiles(spark, tables):
-    exact = """SELECT project, coalesce(span_kind, 'UNKNOWN'), list_sort(list(epoch_us(end_time) - epoch_us(start_time)))
+    exact = """SELECT project, coalesce(span_kind, 'UNKNOWN'),
+                   list_sort(list(epoch_us(end_time) - epoch_us(start_time)))
                FROM (FROM spans WHERE span_id IS NOT NULL QUALIFY ord = max(ord) OVER (PARTITION BY project, span_id))
                WHERE end_time >= start_time GROUP BY ALL"""
     durations = {(project, kind): found for project, kind, found in rows_of(tables.sql(exact))}
@@ -47,7 +48,12 @@ def test_latency_percentiles(spark, tables):
 
 
 def test_full_sketches_stay_accurate_and_ignore_repeats(spark):
-    columns = ("'p' AS project", "string(id div 2) AS trace_id", "string(id) AS span_id", "timestamp_seconds(id % 3 * 86400) AS start_time")
+    columns = (
+        "'p' AS project",
+        "string(id div 2) AS trace_id",
+        "string(id) AS span_id",
+        "timestamp_seconds(id % 3 * 86400) AS start_time",
+    )
     spans = spark.range(240_000).selectExpr(*columns)
     repeated = spans.union(spans).repartition(3)
     counts = traces.approx_trace_counts(spans).drop("row_count")

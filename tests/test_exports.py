@@ -43,11 +43,16 @@ def test_every_file_is_valid_json(exported):
 def test_spans_keep_every_column_and_attribute(exported, awkward):
     def record(span):
         own = {key: getattr(span, name) for name, key in SPAN_TEXT_KEYS.items()}
-        own |= {name: number(getattr(span, name)) for name in ("start_time", "end_time", "prompt_tokens", "completion_tokens")}
+        own |= {
+            name: number(getattr(span, name))
+            for name in ("start_time", "end_time", "prompt_tokens", "completion_tokens")
+        }
         attributes = load(span.attributes)
         if not isinstance(attributes, dict):
             return own if span.attributes is None else own | {"unparsed": span.attributes}
-        return own | {f"attributes.{key}" if key in {*own, "status"} else key: value for key, value in attributes.items()}
+        return (
+            own | {f"attributes.{key}" if key in {*own, "status"} else key: value for key, value in attributes.items()}
+        )
 
     files = group(brute_force.exported_spans(awkward), lambda span: f"projects/{span.project}/traces.json")
     assert ending_in(exported, "traces.json") == {path: list(map(record, spans)) for path, spans in files.items()}
@@ -56,16 +61,25 @@ def test_spans_keep_every_column_and_attribute(exported, awkward):
 @pytest.mark.parametrize(("name", "human"), [("evaluations.json", False), ("annotations.json", True)])
 def test_feedback_is_split_by_kind_in_source_order(exported, awkward, name, human):
     def fields(row):
-        return row.span_id, row.annotation_name, row.annotator_kind, row.label, brute_force.finite(row.score), row.explanation
+        return row.span_id, row.annotation_name, row.annotator_kind, row.label, brute_force.finite(
+            row.score
+        ), row.explanation
 
     rows = [row for row in brute_force.exported_feedback(awkward) if (row.annotator_kind == "HUMAN") == human]
-    expected = {path: list(map(fields, found)) for path, found in group(rows, lambda row: f"projects/{row.project}/{name}").items()}
-    assert {path: list(map(brute_force.feedback_fields, found)) for path, found in ending_in(exported, name).items()} == expected
+    expected = {
+        path: list(map(fields, found))
+        for path, found in group(rows, lambda row: f"projects/{row.project}/{name}").items()
+    }
+    assert {
+        path: list(map(brute_force.feedback_fields, found)) for path, found in ending_in(exported, name).items()
+    } == expected
 
 
 def test_metadata_is_written_where_there_is_some(exported, awkward):
     expected = {
-        f"projects/{row.project}/project_metadata.json": {"unparsed": row.metadata} if load(row.metadata) is INVALID else load(row.metadata)
+        f"projects/{row.project}/project_metadata.json": {"unparsed": row.metadata} if load(
+            row.metadata
+        ) is INVALID else load(row.metadata)
         for row in awkward.projects
         if row.metadata is not None and brute_force.is_folder_name(row.project)
     }
@@ -76,17 +90,32 @@ def test_dataset_files_hold_their_rows_in_order(exported, awkward):
     def experiment(row, detail):
         if not isinstance(detail, dict):
             return {"id": row.listed_id, "data": detail}
-        own = (load(run.run) for run in awkward.task_runs if (run.dataset_id, run.experiment_key) == (row.dataset_id, row.ord))
+        own = (
+            load(run.run)
+            for run in awkward.task_runs
+            if (run.dataset_id, run.experiment_key) == (row.dataset_id, row.ord)
+        )
         return {"id": row.listed_id} | detail | {"task_runs": [run for run in own if run is not INVALID]}
 
     listed = sorted(awkward.datasets, key=lambda row: (row.ord, row.dataset_id))
-    assert [(found["id"], found["name"]) for found in exported["datasets/datasets.json"]] == [(row.dataset_id, row.name) for row in listed]
+    assert [(found["id"], found["name"]) for found in exported["datasets/datasets.json"]] == [
+        (row.dataset_id, row.name) for row in listed
+    ]
     ids = [row.dataset_id for row in listed if "/" not in row.dataset_id]
     assert len([path for path in exported if path.startswith("datasets/")]) == 1 + 2 * len(ids)
     for dataset_id in ids:
-        examples = [{"id": None} | record | {"updated_at": None} for record in exported[f"datasets/dataset_{dataset_id}_examples.json"]]
-        assert examples == [brute_force.example_record(row) | {"updated_at": None} for row in awkward.examples if row.dataset_id == dataset_id]
-        expected = [experiment(row, detail) for row, detail in brute_force.fetched(awkward) if row.dataset_id == dataset_id]
+        examples = [
+            {"id": None} | record | {"updated_at": None}
+            for record in exported[f"datasets/dataset_{dataset_id}_examples.json"]
+        ]
+        assert examples == [
+            brute_force.example_record(row) | {"updated_at": None}
+            for row in awkward.examples
+            if row.dataset_id == dataset_id
+        ]
+        expected = [
+            experiment(row, detail) for row, detail in brute_force.fetched(awkward) if row.dataset_id == dataset_id
+        ]
         assert exported[f"datasets/dataset_{dataset_id}_experiments.json"] == expected
 
 
@@ -95,7 +124,11 @@ def test_reports_count_the_records_that_were_written(exported, awkward):
     assert projects.keys() == {row.project for row in awkward.projects}
     for project, entry in projects.items():
         assert ("error" in entry) == (entry["status"] == "error")
-        for count, name in (("span_count", "traces"), ("evaluation_count", "evaluations"), ("annotation_count", "annotations")):
+        for count, name in (
+            ("span_count", "traces"),
+            ("evaluation_count", "evaluations"),
+            ("annotation_count", "annotations"),
+        ):
             assert entry[count] == number(len(exported.get(f"projects/{project}/{name}.json", [])))
 
     report = exported["results/dataset_experiment_export_results.json"]
@@ -103,13 +136,17 @@ def test_reports_count_the_records_that_were_written(exported, awkward):
     for kind in ("examples", "experiments"):
         assert report[f"total_{kind}"] == number(sum(map(len, ending_in(exported, f"_{kind}.json").values())))
         for entry in report["datasets_processed"]:
-            assert entry[f"{kind}_count"] == number(len(exported.get(f"datasets/dataset_{entry['dataset_id']}_{kind}.json", [])))
+            assert entry[f"{kind}_count"] == number(
+                len(exported.get(f"datasets/dataset_{entry['dataset_id']}_{kind}.json", []))
+            )
 
 
 @pytest.fixture
 def two_projects(spark):
     projects = frame(spark, "projects", [{"project": "p"}, {"project": "q"}, {"project": "x" * 300}])
-    spans = frame(spark, "spans", [{"project": project, "span_id": span, "trace_id": "t"} for project in "pq" for span in "abc"])
+    spans = frame(
+        spark, "spans", [{"project": project, "span_id": span, "trace_id": "t"} for project in "pq" for span in "abc"]
+    )
     return projects, spans, frame(spark, "feedback", [{"span_id": "a"}, {"span_id": "c"}])
 
 

@@ -39,7 +39,13 @@ def judgements(spark):
 
 def test_each_evaluation_field_is_overwritten_separately(judgements):
     wide = widen(feedback.evaluations_by_span(judgements), EVAL).drop("project")
-    assert wide.columns == ["span_id", "eval.qa_check.label", "eval.qa_check.score", "eval.qa_check.explanation", "eval.tone.label"]
+    assert wide.columns == [
+        "span_id",
+        "eval.qa_check.label",
+        "eval.qa_check.score",
+        "eval.qa_check.explanation",
+        "eval.tone.label",
+    ]
     assert_same_rows(wide, [("s1", "good", 0.0, "first", None), ("s2", None, None, None, "")])
 
 
@@ -57,7 +63,10 @@ def test_a_later_blank_label_gets_its_span_rejected(judgements):
 
 @pytest.mark.parametrize(
     ("side", "by_span", "query"),
-    [(EVAL, feedback.evaluations_by_span, "pivot_evaluations"), (ANNOTATION, feedback.annotations_by_span, "pivot_annotations")],
+    [
+        (EVAL, feedback.evaluations_by_span, "pivot_evaluations"),
+        (ANNOTATION, feedback.annotations_by_span, "pivot_annotations"),
+    ],
 )
 def test_names_beyond_the_column_limit_are_kept_in_a_map(spark, awkward, side, by_span, query):
     per_span = by_span(SourceTables(spark, awkward.folder)["feedback"]).checkpoint()
@@ -82,7 +91,10 @@ def test_merging_the_same_evaluations_again_changes_no_value(spark, awkward, tmp
 @pytest.fixture
 def waiting(spark):
     """Annotations on a span at the age limit, one just past it, one indexed tomorrow and one never seen."""
-    rows = [{"span_id": name, "annotation_name": "n", "annotator_kind": "HUMAN", "label": "x"} for name in ("edge", "old", "late", "lost")]
+    rows = [
+        {"span_id": name, "annotation_name": "n", "annotator_kind": "HUMAN", "label": "x"}
+        for name in ("edge", "old", "late", "lost")
+    ]
     starts = {"edge": NOW - 31 * DAY, "old": NOW - 31 * DAY - timedelta(microseconds=1), "late": NOW}
     spans = frame(spark, "spans", [{"span_id": name, "start_time": time} for name, time in starts.items()])
     indexed = {"edge": NOW, "old": NOW, "late": NOW + DAY}
@@ -112,5 +124,10 @@ def test_an_interrupted_or_repeated_run_releases_nothing_twice(spark, waiting, t
         queue.run(*waiting, NOW + DAY)
     for as_of in (NOW, NOW, NOW + DAY, NOW + DAY, NOW):
         queue.run(*waiting, as_of)
-    expected = [("edge", "released", 1, NOW), ("old", "expired", 1, NOW), ("late", "released", 2, NOW + DAY), ("lost", "pending", 2, None)]
+    expected = [
+        ("edge", "released", 1, NOW),
+        ("old", "expired", 1, NOW),
+        ("late", "released", 2, NOW + DAY),
+        ("lost", "pending", 2, None),
+    ]
     assert_same_rows(queue.rows().select("span_id", "outcome", "attempts", "settled_at"), expected)

@@ -53,8 +53,14 @@ def test_spans_and_feedback_reach_the_target_typed_repaired_and_wide(spark, tmp_
     typed = {"status_code": "OK", "start_time": 1704067200000, "end_time": "later", "prompt_tokens": 7.0}
     files = {
         "projects/p/traces.json": [span("007", **typed, **attributes)],
-        "projects/p/evaluations.json": [judgement("007", "QA Check", "LLM", "good", 0.9, "first"), judgement("007", "qa-check", None, score="0")],
-        "projects/p/annotations.json": [judgement("007", "Rating", "HUMAN", "up", explanation="a"), judgement("gone", "Rating", "HUMAN", score=1)],
+        "projects/p/evaluations.json": [
+            judgement("007", "QA Check", "LLM", "good", 0.9, "first"),
+            judgement("007", "qa-check", None, score="0"),
+        ],
+        "projects/p/annotations.json": [
+            judgement("007", "Rating", "HUMAN", "up", explanation="a"),
+            judgement("gone", "Rating", "HUMAN", score=1),
+        ],
     }
     write_archive(tmp_path / "archive", files)
     entry = run_traces(spark, tmp_path)["p"]
@@ -80,7 +86,9 @@ def test_spans_and_feedback_reach_the_target_typed_repaired_and_wide(spark, tmp_
     assert filled(target.spans()) == [expected]
     assert set(drop_empty_columns(target.spans()).columns) == expected.keys()
     assert filled(target.annotations()) == [key | {"annotation.rating.label": "up", "annotation.notes": "a"}]
-    assert filled(target.pending_annotations()) == [{"project": "p", "span_id": "gone", "values": {"rating": {"label": None, "score": 1.0}}}]
+    assert filled(target.pending_annotations()) == [
+        {"project": "p", "span_id": "gone", "values": {"rating": {"label": None, "score": 1.0}}}
+    ]
 
 
 def test_split_files_import_like_whole_ones(spark, awkward, awkward_archive, tmp_path):
@@ -105,14 +113,20 @@ def test_an_unreadable_project_fails_alone_and_is_retried_while_imported_ones_st
     target = TraceTarget(spark, tmp_path / "target")
     assert_same_rows(target.spans().select("span_id"), [("p",)])
 
-    write_archive(archive, {"projects/q/evaluations.json": [judgement("q", "Tone", "LLM", "calm")], "projects/p/traces.json": "cut off"})
+    write_archive(
+        archive,
+        {"projects/q/evaluations.json": [judgement("q", "Tone", "LLM", "calm")], "projects/p/traces.json": "cut off"},
+    )
     second = run_traces(spark, tmp_path)
     assert (second["p"], second["q"]["status"]) == (first["p"], "imported")
     assert_same_rows(target.spans().select("span_id", "`eval.tone.label`"), [("p", None), ("q", "calm")])
 
 
 def test_a_rerun_after_a_crash_replaces_the_project_whole(spark, tmp_path, monkeypatch):
-    files = {"projects/p/traces.json": [span("a"), span("b")], "projects/p/annotations.json": [judgement("a", "n", "HUMAN", "x")]}
+    files = {
+        "projects/p/traces.json": [span("a"), span("b")],
+        "projects/p/annotations.json": [judgement("a", "n", "HUMAN", "x")],
+    }
     write_archive(tmp_path / "archive", files)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(trace_import, "write_ledger", crash)
@@ -132,8 +146,15 @@ def test_datasets_appear_only_with_the_catalogue_and_then_exactly_once(spark, tm
     runs = [{"dataset_example_id": "e9", "output": "x"}, {"dataset_example_id": "e1", "output": " hi ", "error": None}]
     files = {
         "datasets/f/datasets.json": [{"id": "d", "name": "golden"}, {"id": "lost"}],
-        "datasets/f/dataset_d_examples.json": [{"id": "e1", "input": {"n": 1, "x": 1, "ok": True}}, {"input": {"n": 2, "x": 0.5}}],
-        "datasets/f/dataset_d_experiments.json": [{"name": "base", "task_runs": runs}, {"name": "base", "task_runs": runs}, {}],
+        "datasets/f/dataset_d_examples.json": [
+            {"id": "e1", "input": {"n": 1, "x": 1, "ok": True}},
+            {"input": {"n": 2, "x": 0.5}},
+        ],
+        "datasets/f/dataset_d_experiments.json": [
+            {"name": "base", "task_runs": runs},
+            {"name": "base", "task_runs": runs},
+            {},
+        ],
         "datasets/g/dataset_d_examples.json": [{"id": "e1"}],
     }
     write_archive(tmp_path / "archive", files)
@@ -165,7 +186,9 @@ def test_datasets_appear_only_with_the_catalogue_and_then_exactly_once(spark, tm
 
 
 def test_a_crashed_flow_neither_stops_the_other_nor_passes_off_old_results(spark, tmp_path, monkeypatch):
-    write_archive(tmp_path, {"archive/projects/p/traces.json": [], "trace_import_results.json": {"old": {"status": "imported"}}})
+    write_archive(
+        tmp_path, {"archive/projects/p/traces.json": [], "trace_import_results.json": {"old": {"status": "imported"}}}
+    )
     archive = FolderArchive(spark, tmp_path / "archive")
     monkeypatch.setattr(flows, "import_datasets", crash)
     results = flows.import_all(archive, tmp_path / "target", tmp_path)

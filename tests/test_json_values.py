@@ -12,8 +12,41 @@ from tests.support import plain_json
 from tests.support.tables import evaluate
 
 LITERALS = ["1", "1.50", "-0", "1e3", "1E+2", "true", "false", "null"]
-STRINGS = ['"a"', '"|"', '"1|"', '""', '"🙂"', r'"🙃"', r'"\\uD83D\\uDE42"', r'"\\🙂"', r'"\"🙂\n"', r'"{\"a\":1}"', '"a:b,"', r'"\/é"']
-DAMAGE = ["", ",", "]", "}", "[", "{", ":", '"', "\\", "x", "1", " ", "'", "NaN", "null", ",null]}", "\t", "﻿", "/**/"]
+STRINGS = [
+    '"a"',
+    '"|"',
+    '"1|"',
+    '""',
+    '"🙂"',
+    r'"\ud83d\ude43"',
+    r'"\\uD83D\\uDE42"',
+    r'"\\🙂"',
+    r'"\"🙂\n"',
+    r'"{\"a\":1}"',
+    '"a:b,"',
+    r'"\/\u00e9"',
+]
+DAMAGE = [
+    "",
+    ",",
+    "]",
+    "}",
+    "[",
+    "{",
+    ":",
+    '"',
+    "\\",
+    "x",
+    "1",
+    " ",
+    "'",
+    "NaN",
+    "null",
+    ",null]}",
+    "\t",
+    "\ufeff",
+    "/**/",
+]
 
 
 def random_text(choose, depth=0):
@@ -23,7 +56,9 @@ def random_text(choose, depth=0):
     values = [random_text(choose, depth + 1) for _ in range(choose.randrange(4))]
     if kind < 0.7:
         return "[" + space + f"{space},".join(values) + "]"
-    return "{" + ",".join(f"{space}{key}{space}:{value}" for key, value in zip(choose.sample(STRINGS, 4), values)) + space + "}"
+    return "{" + ",".join(
+        f"{space}{key}{space}:{value}" for key, value in zip(choose.sample(STRINGS, 4), values)
+    ) + space + "}"
 
 
 def damaged(choose, text):
@@ -36,20 +71,47 @@ def damaged(choose, text):
 def test_validity_and_compact_text_match_a_strict_parser(spark):
     choose = random.Random(3)
     values = {text: plain_json.load(text) for text in (damaged(choose, random_text(choose)) for _ in range(8000))}
-    expected = {text: None if value is plain_json.INVALID else plain_json.compact(value) for text, value in values.items()}
+    expected = {
+        text: None if value is plain_json.INVALID else plain_json.compact(value) for text, value in values.items()
+    }
     # Half a surrogate pair has no UTF-8 form, so no string column can hold it.
     texts = [text for text, found in expected.items() if not any("\ud800" <= char <= "\udfff" for char in found or "")]
 
     def views(text):
-        return F.struct(let(js.parse(text), js.compact), js.parse_object(text).isNotNull(), js.parse_records(text).isNotNull())
+        return F.struct(
+            let(js.parse(text), js.compact), js.parse_object(text).isNotNull(), js.parse_records(text).isNotNull()
+        )
 
     for text, found in zip(texts, evaluate(spark, views, texts)):
         value = values[text]
-        assert tuple(found.values()) == (expected[text], isinstance(value, dict), plain_json.as_records(value) is not None), text
+        assert tuple(found.values()) == (
+            expected[text],
+            isinstance(value, dict),
+            plain_json.as_records(value) is not None,
+        ), text
 
 
 def test_text_that_lenient_parsers_accept_is_invalid(spark):
-    texts = [None, "", " ", "1 x", "{} {}", "[1,]", "{1:2}", "'a'", "NaN", "-Infinity", "01", "1.", "+1", "1,2", '"\\1', '"\t"', '1],"fenced":[null,2', " 1"]
+    texts = [
+        None,
+        "",
+        " ",
+        "1 x",
+        "{} {}",
+        "[1,]",
+        "{1:2}",
+        "'a'",
+        "NaN",
+        "-Infinity",
+        "01",
+        "1.",
+        "+1",
+        "1,2",
+        '"\\1',
+        '"\t"',
+        '1],"fenced":[null,2',
+        "\u00a01",
+    ]
     assert evaluate(spark, js.is_valid, texts) == [False] * len(texts)
 
 
@@ -64,13 +126,17 @@ def test_text_that_lenient_parsers_accept_is_invalid(spark):
     ],
 )
 def test_views_tell_types_and_absence_apart(spark, view, expected):
-    values = ['"{}"', '"7"', "7.0", "-1.50", "false", "null", r'[1e3, "é"]', "{ }"]
+    values = ['"{}"', '"7"', "7.0", "-1.50", "false", "null", r'[1e3, "\u00e9"]', "{ }"]
     texts = [*(f'{{"k": {value}}}' for value in values), '{"K": 1}']
     assert evaluate(spark, lambda text: let(js.parse_object(text)["k"], view), texts) == expected
 
 
 def test_long_and_deep_values_come_through_whole(spark):
-    texts = [json.dumps({"k": 'x"\\' * 300_000}, separators=(",", ":")), json.dumps("y" * 21_000_000), "[" * 900 + "]" * 900]
+    texts = [
+        json.dumps({"k": 'x"\\' * 300_000}, separators=(",", ":")),
+        json.dumps("y" * 21_000_000),
+        "[" * 900 + "]" * 900,
+    ]
     assert evaluate(spark, lambda text: let(js.parse(text), js.compact) == text, texts) == [True] * 3
 
 

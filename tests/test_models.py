@@ -24,12 +24,16 @@ def test_verdict_predictions_cover_every_scored_span_and_beat_the_mean(spark, ta
     def role(key):
         return "unlabelled" if key not in known else "train" if starts[key] and starts[key] < CUTOVER else "test"
 
-    assert_same_rows([row[:4] for row in predicted], [(*key, role(key), known.get(key)) for key in scores.keys() & starts.keys()])
+    assert_same_rows(
+        [row[:4] for row in predicted], [(*key, role(key), known.get(key)) for key in scores.keys() & starts.keys()]
+    )
     assert all(0 <= row[4] <= 1 for row in predicted)
     train, test = ([row[3:] for row in predicted if row[2] == wanted] for wanted in ("train", "test"))
     if len(train) >= 100 and len(test) >= 50:
         mean = fmean(verdict for verdict, _ in train)
-        assert fmean((verdict - chance) ** 2 for verdict, chance in test) <= 0.85 * fmean((verdict - mean) ** 2 for verdict, _ in test)
+        assert fmean((verdict - chance) ** 2 for verdict, chance in test) <= 0.85 * fmean(
+            (verdict - mean) ** 2 for verdict, _ in test
+        )
 
 
 def test_held_out_verdicts_do_not_reach_the_model(spark, sample):
@@ -41,13 +45,21 @@ def test_held_out_verdicts_do_not_reach_the_model(spark, sample):
 
 @pytest.mark.parametrize(
     ("training", "low", "high"),
-    [([], 0.5, 0.5), ([(0.2, 1), (0.9, 1)], 1, 1), ([(0.9, 0)], 0, 0), ([(0.9, 0), (0.9, 1)], 0.49, 0.51), ([(0.1, 0), (0.9, 1)] * 20, 0.9, 1)],
+    [
+        ([], 0.5, 0.5),
+        ([(0.2, 1), (0.9, 1)], 1, 1),
+        ([(0.9, 0)], 0, 0),
+        ([(0.9, 0), (0.9, 1)], 0.49, 0.51),
+        ([(0.1, 0), (0.9, 1)] * 20, 0.9, 1),
+    ],
 )
 def test_degenerate_training_sets_still_give_a_probability(spark, training, low, high):
     rows = [("train", *pair) for pair in training] + [("unlabelled", 0.9, None)]
     scored = spark.createDataFrame(rows, "role string, score double, verdict int")
     scored = scored.withColumns({name: F.lit("same") for name in ("project", "span_id", *verdicts.CATEGORIES)})
-    assert low <= verdicts.predict(verdicts.fit(scored), scored).where("role = 'unlabelled'").first().probability <= high
+    assert low <= verdicts.predict(verdicts.fit(scored), scored).where(
+        "role = 'unlabelled'"
+    ).first().probability <= high
 
 
 def test_pooling_score_ranges_first_gives_the_exact_isotonic_fit(spark, settings):
@@ -56,8 +68,13 @@ def test_pooling_score_ranges_first_gives_the_exact_isotonic_fit(spark, settings
     for project, size in (("hot", 150), ("small", 3)):
         pairs = [choose.randint(1, 4) for _ in range(size)]
         positives = [sum(choose.random() < at / size for _ in range(count)) for at, count in enumerate(pairs)]
-        expected += [(project, at / size, *point) for at, point in enumerate(zip(pairs, positives, brute_force.isotonic(pairs, positives)))]
-    points = spark.createDataFrame([row[:4] for row in expected], "project string, score double, pairs bigint, positives bigint")
+        expected += [
+            (project, at / size, *point)
+            for at, point in enumerate(zip(pairs, positives, brute_force.isotonic(pairs, positives)))
+        ]
+    points = spark.createDataFrame(
+        [row[:4] for row in expected], "project string, score double, pairs bigint, positives bigint"
+    )
     assert_same_rows(calibration.calibrate(points, max_points=10), expected)
 
 
@@ -70,21 +87,39 @@ def test_latency_is_fitted_exactly_or_not_at_all(spark):
 
     def call(model, prompt, completion):
         end = CUTOVER + timedelta(microseconds=200_000 + 5 * prompt + 12_000 * completion)
-        own = {"span_id": f"{model}{prompt}", "span_kind": "LLM", "model": model, "start_time": CUTOVER, "end_time": end}
+        own = {
+            "span_id": f"{model}{prompt}",
+            "span_kind": "LLM",
+            "model": model,
+            "start_time": CUTOVER,
+            "end_time": end,
+        }
         return own | {"prompt_tokens": prompt, "completion_tokens": completion}
 
     spans = frame(spark, "spans", [call(model, *counts) for model, found in tokens.items() for counts in found])
     unfit = (None,) * 4
-    assert sorted(rows_of(latency.fit_latency(spans))) == [("collinear", 20, *unfit), ("exact", 10, 200, 0.005, 12, 0), ("few", 9, *unfit)]
+    assert sorted(rows_of(latency.fit_latency(spans))) == [
+        ("collinear", 20, *unfit),
+        ("exact", 10, 200, 0.005, 12, 0),
+        ("few", 9, *unfit),
+    ]
 
 
 def test_messages_of_one_cause_meet_and_different_causes_stay_apart(spark):
     # These messages, addresses and ids are made up for the test.
     causes = {
-        "Timeout: no reply from <*> after <*> ms": [f"Timeout: no reply from gate-{at}.invalid after {at * 731} ms" for at in range(5)],
-        "Field <*> can't be read, see <*>": [f"Field '{name}' can't be read, see https://docs.invalid/{name[0]}" for name in ("a b", "c")],
-        "Request <*> failed.": [f"Request {name} failed." for name in ("0b1c-77aa", "deadbeef", "-5", "someone@example.invalid")],
-        "Blocked by policy, matched term: <*>": [f"Blocked by policy,\n  matched term: {word}" for word in ("red", "green", "blue")],
+        "Timeout: no reply from <*> after <*> ms": [
+            f"Timeout: no reply from gate-{at}.invalid after {at * 731} ms" for at in range(5)
+        ],
+        "Field <*> can't be read, see <*>": [
+            f"Field '{name}' can't be read, see https://docs.invalid/{name[0]}" for name in ("a b", "c")
+        ],
+        "Request <*> failed.": [
+            f"Request {name} failed." for name in ("0b1c-77aa", "deadbeef", "-5", "someone@example.invalid")
+        ],
+        "Blocked by policy, matched term: <*>": [
+            f"Blocked by policy,\n  matched term: {word}" for word in ("red", "green", "blue")
+        ],
         **{f"Connection {word}": [f"Connection {word}"] for word in ("refused", "closed", "reset")},
     }
     rows = [("span", "p", message) for messages in causes.values() for message in messages * 2]
@@ -96,7 +131,9 @@ def test_messages_of_one_cause_meet_and_different_causes_stay_apart(spark):
 def test_every_explained_failure_lands_in_exactly_one_cause(spark, tables):
     causes = queries.cluster_error_messages(spark, tables.folder).collect()
     current = {(span.project, span.span_id): span for span in tables.spans if span.span_id is not None}.values()
-    failed_spans = [span for span in current if (span.status_code or "").upper() == "ERROR" and (span.status_message or "").strip()]
+    failed_spans = [
+        span for span in current if (span.status_code or "").upper() == "ERROR" and (span.status_message or "").strip()
+    ]
     errors = [load_object(row.run).get("error") for row in tables.task_runs]
     failed_runs = [error for error in errors if not isinstance(error, bool) and (as_text(error) or "").strip()]
     assert sum(cause.failed_spans for cause in causes) == len(failed_spans)

@@ -30,7 +30,11 @@ def test_a_lookup_in_an_aggregate_spreads_a_hot_key_over_tasks(spark, settings):
     table = rows.groupBy("key").count()
 
     def tasks_with_hot_key(joined):
-        return {row["task"] for row in joined.withColumn("task", F.spark_partition_id()).toArrow().to_pylist() if row["key"] == 0}
+        return {
+            row["task"]
+            for row in joined.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+            if row["key"] == 0
+        }
 
     assert len(tasks_with_hot_key(rows.join(table, "key", "left"))) == 1
     assert len(tasks_with_hot_key(lookup(rows, table, ["key"]))) == 8
@@ -38,15 +42,23 @@ def test_a_lookup_in_an_aggregate_spreads_a_hot_key_over_tasks(spark, settings):
 
 def test_blockwise_running_values_equal_plain_windows(spark, awkward):
     rows = SourceTables(spark, awkward.folder)["spans"].select("project", "ord", "prompt_tokens")
-    found = with_previous(with_offset(rows, ["project"], "ord", "prompt_tokens").checkpoint(), ["project"], "ord", "previous")
+    found = with_previous(
+        with_offset(rows, ["project"], "ord", "prompt_tokens").checkpoint(), ["project"], "ord", "previous"
+    )
     expected = """SELECT ord, coalesce(sum(prompt_tokens) OVER earlier, 0)::BIGINT, max(ord) OVER earlier FROM spans
-                  WINDOW earlier AS (PARTITION BY project ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+                  WINDOW earlier AS (PARTITION BY project ORDER BY ord
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     assert_same_rows(found.select("ord", "offset", "previous"), awkward.sql(expected))
 
 
 @pytest.mark.parametrize(
     "query",
-    [spans.repair_span_documents, spans.span_attribute_profile, datasets.flattened_example_schemas, datasets.convert_task_runs],
+    [
+        spans.repair_span_documents,
+        spans.span_attribute_profile,
+        datasets.flattened_example_schemas,
+        datasets.convert_task_runs,
+    ],
 )
 def test_json_is_parsed_in_the_jvm_and_only_once(spark, awkward, settings, query):
     settings({"spark.sql.debug.maxToStringFields": "1000"})
@@ -56,7 +68,9 @@ def test_json_is_parsed_in_the_jvm_and_only_once(spark, awkward, settings, query
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
-@pytest.mark.parametrize("query", [feedback.attach_evaluations, spans.broken_traces, spans.trace_summaries, spans.daily_token_usage])
+@pytest.mark.parametrize(
+    "query", [feedback.attach_evaluations, spans.broken_traces, spans.trace_summaries, spans.daily_token_usage]
+)
 def test_wide_columns_are_not_read_without_need(spark, awkward, query):
     assert "attributes#" not in plan_of(query(spark, awkward.folder))
 

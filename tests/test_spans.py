@@ -57,7 +57,10 @@ def test_a_second_upsert_changes_no_value(spark, source, tmp_path):
 
 def test_failed_and_malformed_listings_are_reported(spark):
     replies = [(200, '{"data": []}'), (500, '{"data": []}'), (None, None), (200, '{"data": ['), (200, '{"data": {}}')]
-    rows = [{"response_id": at, "resource": "projects", "http_status": status, "body": body} for at, (status, body) in enumerate(replies)]
+    rows = [
+        {"response_id": at, "resource": "projects", "http_status": status, "body": body}
+        for at, (status, body) in enumerate(replies)
+    ]
     problems = responses.unusable_listings(frame(spark, "api_responses", rows * 2)).select("response_id", "problem")
     assert_same_rows(problems, [(1, "failed"), (2, "failed"), (3, "malformed"), (4, "malformed")])
 
@@ -74,17 +77,23 @@ def test_the_trial_sample_counts_every_trace_and_draws_its_share(spark, tables):
 
 def test_a_sample_holds_whole_traces_with_their_feedback_whatever_the_row_order(source, awkward):
     sample = sample_traces(source["spans"], source["feedback"], 0.3)
-    assert_same_rows(sample_traces(source["spans"].orderBy("name").repartition(5), source["feedback"], 0.3).report, sample.report)
+    assert_same_rows(
+        sample_traces(source["spans"].orderBy("name").repartition(5), source["feedback"], 0.3).report, sample.report
+    )
     drawn = set(rows_of(sample.report.where("sampled").select("project", "trace_id")))
     spans = [span for span in awkward.spans if (span.project, span.trace_id) in drawn]
     keys = {(span.project, span.span_id) for span in spans if span.span_id is not None}
     assert_same_rows(sample.spans.select("ord"), [(span.ord,) for span in spans])
-    assert_same_rows(sample.feedback.select("ord"), [(row.ord,) for row in awkward.feedback if (row.project, row.span_id) in keys])
+    assert_same_rows(
+        sample.feedback.select("ord"), [(row.ord,) for row in awkward.feedback if (row.project, row.span_id) in keys]
+    )
 
 
 def test_a_chain_of_thousands_of_spans_is_walked_to_its_end(spark):
     size = 3000
-    links = spark.range(size).selectExpr("'p' AS project", "string(id) AS span_id", "string(nullif(id - 1, -1)) AS parent_id", "id AS weight")
+    links = spark.range(size).selectExpr(
+        "'p' AS project", "string(id) AS span_id", "string(nullif(id - 1, -1)) AS parent_id", "id AS weight"
+    )
     walked = trees.climb(links, ["weight"]).select("span_id", "state", "top", "depth", "height", "weight")
     assert_same_rows(walked, [(str(at), "rooted", "0", at, size - 1 - at, sum(range(at, size))) for at in range(size)])
 
@@ -94,6 +103,9 @@ def test_deep_forests_with_gaps_and_cycles(spark, tmp_path, awkward, name):
     choose = random.Random(5)
     tops = {0: None, 100: "missing", 200: "200", 300: "337", 400: None}
     parents = {at: tops.get(at, str(max(at - at % 100, at - choose.randint(1, 3)))) for at in range(500)}
-    rows = [vars(choose.choice(awkward.spans)) | {"ord": at, "project": "p", "span_id": str(at), "parent_id": parents[at]} for at in parents]
+    rows = [
+        vars(choose.choice(awkward.spans)) | {"ord": at, "project": "p", "span_id": str(at), "parent_id": parents[at]}
+        for at in parents
+    ]
     forest = write_tables(tmp_path, spans=rows)
     assert_same_rows(getattr(span_queries, name)(spark, forest.folder), forest.sql(sql_for(name)))

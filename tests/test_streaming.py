@@ -81,7 +81,9 @@ def test_each_run_is_stored_once_as_valid_or_rejected(spark, awkward, tmp_path,
     job = ExperimentProgress(spark, tmp_path, SourceTables(spark, awkward.folder)["examples"])
     assert_same_rows(rough_ride(job, "task_runs"), list(brute_force.stream_experiment_progress(awkward)))
     assert_same_rows(job.valid_runs.read().select("ord"), [row[:1] for row in brute_force.convert_task_runs(awkward)])
-    assert_same_rows(job.rejected_runs.read().select("ord"), [row[:1] for row in brute_force.rejected_task_runs(awkward)])
+    assert_same_rows(
+        job.rejected_runs.read().select("ord"), [row[:1] for row in brute_force.rejected_task_runs(awkward)]
+    )
 
 
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
@@ -89,7 +91,10 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
     inbox.mkdir()
 
     def deliver(*minutes):
-        rows = [{"span_id": str(minute), "session_id": "s", "start_time": NOON + timedelta(minutes=minute)} for minute in minutes]
+        rows = [
+            {"span_id": str(minute), "session_id": "s", "start_time": NOON + timedelta(minutes=minute)}
+            for minute in minutes
+        ]
         pq.write_table(arrow_table("spans", rows), inbox / f"{minutes[0]}.parquet")
         job.start(spark.readStream.schema(TABLES["spans"]).parquet(str(inbox))).awaitTermination()
         return job.result().select("requests")
@@ -100,7 +105,9 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
 
 def test_a_watched_archive_imports_each_project_once(spark, tmp_path):
     record = {"context.span_id": "s", "context.trace_id": "t", "name": "n"}
-    archive = write_archive(tmp_path / "archive", {"projects/_a b+%20é/traces.json": [record, record], "projects/bad/traces.json": "["})
+    archive = write_archive(
+        tmp_path / "archive", {"projects/_a b+%20é/traces.json": [record, record], "projects/bad/traces.json": "["}
+    )
     job = ArchiveImporter(spark, tmp_path / "job", archive)
     crash_once_after_writing(job, 0)
     with pytest.raises(StreamingQueryException, match="made-up"):

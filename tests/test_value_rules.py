@@ -24,11 +24,15 @@ def on_object(rule):
 
 
 def test_names_are_lowered_and_joined_but_not_trimmed(spark):
-    check(spark, text.normalize_name, {"QA Check": "qa_check", "qa-check": "qa_check", " A.b\t": "_a.b\t", "QUALITÉ": "qualité"})
+    check(
+        spark,
+        text.normalize_name,
+        {"QA Check": "qa_check", "qa-check": "qa_check", " A.b\t": "_a.b\t", "QUALITÉ": "qualité"},
+    )
 
 
 def test_all_unicode_white_space_is_blank(spark):
-    check(spark, text.blank_to_null, {"": None, text.WHITE_SPACE: None, " a ": " a ", "​": "​"})
+    check(spark, text.blank_to_null, {"": None, text.WHITE_SPACE: None, " a ": " a ", "\u200b": "\u200b"})
     check(spark, text.strip, {f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}": "a b"})
 
 
@@ -65,7 +69,7 @@ def test_attributes_without_anything_to_repair_keep_their_spelling(spark):
         '{ "a" : 1.50 }': '{ "a" : 1.50 }',
         '{"a": {"x.documents": 1}}': '{"a": {"x.documents": 1}}',
         '{"x.documents": {': '{"x.documents": {',
-        r'{"x.documents": {}, "b": 1.50}': '{"x.documents":[{}],"b":1.50}',
+        r'{"x\u002edocuments": {}, "b": 1.50}': '{"x.documents":[{}],"b":1.50}',
         '{"x.parameters": 1, "x.parameters": 2}': '{"x.parameters":"1","x.parameters":"2"}',
     }
     check(spark, repair.repair_attributes, cases)
