@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.scratch import checkpoint
 from spanlake.operators import archive_audit
 from spanlake.operators.outcomes import dataset_outcomes
 from spanlake.operators.verification import compare_contents
@@ -15,7 +16,6 @@ from spanlake.session import build_session
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
 from spanlake.sources.ledger import read_ledger
 from spanlake.sources.reports import LEDGER
-from spanlake.sources.scratch import checkpoint
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
 

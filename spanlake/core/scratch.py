@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlake.sources.filesystem import escape_glob
+from spanlake.core.filesystem import escape_glob
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.operators.judging import human_verdict, judge_score
-from spanlake.operators.keyed import lookup
 from spanlake.schemas import SPAN_KEY
-from spanlake.sources.scratch import checkpoint
 
 MAX_POINTS_PER_TASK = 100_000
 

@@ -8,12 +8,12 @@ per word with that word left out, and a hash under which many templates meet mar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import let, pin
 from spanlake.functions.text import has_text, strip
-from spanlake.operators.keyed import lookup
 from spanlake.operators.spans import current_spans
-from spanlake.sources.scratch import checkpoint
 
 WILDCARD = "<*>"
 # A word is variable if at least this many templates differ only in it ...

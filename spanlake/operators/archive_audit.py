@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import flag_matches, lookup
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.operators.examples import type_profile
-from spanlake.operators.keyed import flag_matches, lookup
 from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_FEEDBACK_KEYS, REQUIRED_SPAN_KEYS
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (

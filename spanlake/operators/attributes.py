@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import top_per_group
 from spanlake.functions import json_values as js
 from spanlake.functions import repair
 from spanlake.functions.binding import let, pin
-from spanlake.operators.keyed import top_per_group
 from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup
 from spanlake.functions.text import empty_to_null
-from spanlake.operators.keyed import lookup
 
 CREATED = "created"
 ALREADY_EXISTS = "already_exists"

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import flag_matches, keep_matches, latest, lookup, total
+from spanlake.core.ordering import BLOCK_BITS, with_previous
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import let, pin
 from spanlake.functions.text import empty_to_null, fold
 from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR, count_per_dataset
-from spanlake.operators.keyed import flag_matches, keep_matches, latest, lookup, total
-from spanlake.operators.ordering import BLOCK_BITS, with_previous
 from spanlake.operators.runs import example_keys, parse_runs
 from spanlake.operators.spans import token_count
 from spanlake.schemas import EXAMPLE_KEY, EXPERIMENT_KEY
-from spanlake.sources.scratch import checkpoint
 
 # The errors reported for an experiment that cannot be loaded.
 NO_RUNS = "No task runs found"

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import flag_matches, keep_matches, lookup
+from spanlake.core.ordering import BLOCK_BITS
 from spanlake.functions.feedback import is_human, last_filled
 from spanlake.functions.text import blank_to_null, empty_to_null, normalize_name
-from spanlake.operators.keyed import flag_matches, keep_matches, lookup
-from spanlake.operators.ordering import BLOCK_BITS
 from spanlake.schemas import SPAN_KEY
 
 NAME_KEY = [*SPAN_KEY, "name"]

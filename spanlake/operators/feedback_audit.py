@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import keep_matches, lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.functions.feedback import is_human, last_filled, side
 from spanlake.functions.text import blank_to_null, has_text
 from spanlake.operators.feedback import NAME_KEY, named_feedback, with_name
-from spanlake.operators.keyed import keep_matches, lookup
 from spanlake.schemas import SPAN_KEY
-from spanlake.sources.scratch import checkpoint
 
 
 def column_fill(feedback: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup, top_per_group
 from spanlake.functions.feedback import finite, is_human, last_filled
 from spanlake.functions.text import fold, has_text
 from spanlake.functions.times import utc_day_number
 from spanlake.operators.feedback import NAME_KEY, named_feedback
-from spanlake.operators.keyed import lookup, top_per_group
 from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
 

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup, total
 from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR, claim_names, dataset_name
-from spanlake.operators.keyed import lookup, total
 from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_SPAN_KEYS
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, TRACES, Archive
 from spanlake.sources.archive_records import has_keys, read_catalogues

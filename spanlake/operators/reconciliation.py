@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import latest, lookup
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
-from spanlake.operators.keyed import latest, lookup
 from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import keep_matches
+from spanlake.core.ordering import with_offset
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.functions.feedback import parse_score
-from spanlake.operators.keyed import keep_matches
-from spanlake.operators.ordering import with_offset
 from spanlake.schemas import FEEDBACK_SCORE_KEY, FEEDBACK_TEXT_KEYS
-from spanlake.sources.scratch import checkpoint
 
 LISTINGS = ("projects", "datasets", "examples")
 # Some feedback batches name the span under this key instead of the archive's.

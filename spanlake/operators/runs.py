@@ -6,10 +6,10 @@ A run is valid when it names an example of its own dataset and has a usable outc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import flag_matches, keep_matches
 from spanlake.functions import json_values as js
 from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import pin
-from spanlake.operators.keyed import flag_matches, keep_matches
 from spanlake.schemas import EXAMPLE_KEY
 
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.operators.keyed import keep_matches, latest, lookup, total
-from spanlake.operators.ordering import nth_values
+from spanlake.core.keyed import keep_matches, latest, lookup, total
+from spanlake.core.ordering import nth_values
+from spanlake.core.scratch import checkpoint
 from spanlake.schemas import SPAN_KEY, TRACE_KEY
-from spanlake.sources.scratch import checkpoint
 
 
 def is_error() -> Column:

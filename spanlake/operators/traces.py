@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup, total
 from spanlake.functions.feedback import is_human
 from spanlake.functions.times import duration_us, utc_date, utc_day_number
-from spanlake.operators.keyed import lookup, total
 from spanlake.operators.spans import current_spans, is_error, token_count
 from spanlake.schemas import SPAN_KEY, TRACE_KEY
 

@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions.times import duration_us
-from spanlake.operators.keyed import lookup
 from spanlake.operators.spans import current_spans, is_error, token_count
 from spanlake.schemas import SPAN_KEY
-from spanlake.sources.scratch import Scratch, checkpoint
 
 
 def climb(links: DataFrame, measures: Sequence[str] = ()) -> DataFrame:

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.functions.feedback import is_human
 from spanlake.functions.times import instant, micros
 from spanlake.operators.annotation_release import release_outcome
-from spanlake.operators.keyed import lookup
 from spanlake.operators.wide import ANNOTATION, widen
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_KEY, TABLES
-from spanlake.sources.scratch import checkpoint
 from spanlake.sources.versioned_table import VersionedTable
 
 

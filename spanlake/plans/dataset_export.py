@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import keep_matches
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.operators.datasets import ERROR, count_per_dataset, dataset_name
 from spanlake.operators.experiments import fetched_experiments
-from spanlake.operators.keyed import keep_matches
 from spanlake.operators.outcomes import SUCCESS, dataset_export_totals
 from spanlake.operators.runs import run_payload
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import EXPERIMENT_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
@@ -23,7 +24,6 @@ from spanlake.sources.archive import (
 from spanlake.sources.archive_records import RUNS_KEY
 from spanlake.sources.json_documents import enclose, write_arrays, write_documents
 from spanlake.sources.reports import write_dataset_export_report
-from spanlake.sources.scratch import checkpoint
 
 
 def export_datasets(

@@ -9,19 +9,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
 from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR
 from spanlake.operators.experiments import judge_experiments
-from spanlake.operators.keyed import lookup
 from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors
 from spanlake.operators.runs import flag_valid_runs, with_run_fields
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import DATASET_FILE_KEY, EXPERIMENT_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, EXPERIMENTS, FolderArchive
 from spanlake.sources.reports import write_dataset_import_report
-from spanlake.sources.scratch import checkpoint
 from spanlake.sources.target import DatasetTarget
 
 

@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.scratch import checkpoint
 from spanlake.operators import outcomes
 from spanlake.plans.dataset_export import export_datasets
 from spanlake.plans.dataset_import import import_datasets
 from spanlake.plans.trace_export import export_traces
 from spanlake.plans.trace_import import import_traces
 from spanlake.sources.archive import FolderArchive
-from spanlake.sources.scratch import checkpoint
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
 

@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import keep_matches
+from spanlake.core.scratch import checkpoint
 from spanlake.functions.feedback import is_human
 from spanlake.operators.datasets import ERROR
 from spanlake.operators.feedback import feedback_for_spans
-from spanlake.operators.keyed import keep_matches
 from spanlake.operators.outcomes import EXPORTED
 from spanlake.operators.spans import cap_per_project, select_projects
-from spanlake.plans.concurrency import run_together
 from spanlake.sources import archive_records
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, METADATA, TRACES, is_file_name, project_path
 from spanlake.sources.json_documents import write_arrays, write_files
 from spanlake.sources.reports import write_trace_export_report
-from spanlake.sources.scratch import checkpoint
 
 _COUNTS = ("span_count", "trace_count", "evaluation_count", "annotation_count")
 

@@ -10,19 +10,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import flag_matches, lookup
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.operators.feedback import annotations_by_span, clean_annotations, evaluations_by_span
-from spanlake.operators.keyed import flag_matches, lookup
 from spanlake.operators.outcomes import ledger_entries, merge_ledger, pending_projects, project_outcomes
 from spanlake.operators.wide import ANNOTATION, EVAL, widen
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_KEY, SPAN_TEXT_KEYS
 from spanlake.sources import archive_records
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, TRACES, FolderArchive
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import IMPORTED, read_ledger, write_ledger
 from spanlake.sources.reports import LEDGER
-from spanlake.sources.scratch import checkpoint
 from spanlake.sources.target import TraceTarget
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_changes, fold_evaluations
 from spanlake.operators.reconciliation import merge_spans
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.scratch import Scratch
 from spanlake.operators import archive_audit, outcomes, responses
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
@@ -16,7 +17,6 @@ from spanlake.sources.archive import (
     PackedArchive,
     unpack,
 )
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import SourceTables
 
 

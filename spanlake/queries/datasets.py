@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.core.keyed import keep_matches
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.operators import datasets, examples, experiments, reconciliation, runs
-from spanlake.operators.keyed import keep_matches
 from spanlake.plans.dataset_export import write_experiment_payloads
 from spanlake.schemas import EXPERIMENT_KEY
-from spanlake.sources.scratch import Scratch, checkpoint
 from spanlake.sources.tables import SourceTables
 
 

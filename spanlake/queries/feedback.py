@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions.times import instant
 from spanlake.operators import annotation_release, feedback, feedback_audit, judging
 from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, widen
 from spanlake.plans import annotation_load
-from spanlake.plans.concurrency import run_together
 from spanlake.plans.upserts import EvaluationStore
 from spanlake.queries.dates import AS_OF, CUTOVER, RETRY_TIMES
-from spanlake.sources.scratch import Scratch, checkpoint
 from spanlake.sources.tables import SourceTables
 
 SHOWN_EVALUATIONS = ("correctness", "qa_check", "tone")

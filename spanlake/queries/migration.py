@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import Scratch
 from spanlake.operators.datasets import CREATED
-from spanlake.operators.keyed import lookup
 from spanlake.operators.verification import compare_contents
 from spanlake.operators.wide import ANNOTATION, EVAL, filled_name_count
 from spanlake.plans import dataset_export, dataset_import, flows, trace_export, trace_import
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources.archive import FolderArchive, unpack
 from spanlake.sources.ledger import write_ledger
 from spanlake.sources.reports import LEDGER
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
 

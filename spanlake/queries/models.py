@@ -3,9 +3,9 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.models import calibration, error_causes, latency, verdicts
 from spanlake.queries.dates import CUTOVER
-from spanlake.sources.scratch import Scratch, checkpoint
 from spanlake.sources.tables import SourceTables
 
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.scratch import Scratch
 from spanlake.functions.repair import DOCUMENTS, PARAMETERS
 from spanlake.operators import attributes, reconciliation, traces, trees
 from spanlake.operators.annotation_release import MAX_AGE
 from spanlake.operators.spans import cap_per_project, collapse_repeats, sample_traces
-from spanlake.plans.concurrency import run_together
 from spanlake.plans.upserts import SpanStore
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import SourceTables
 
 # Spans per project in a full export from a server that limits its replies, and in a trial export.

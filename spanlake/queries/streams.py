@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.core.scratch import Scratch
 from spanlake.sources.archive import TRACES, FolderArchive, PackedArchive, unpack
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import SourceTables
 from spanlake.streaming.archive import ArchiveImporter
 from spanlake.streaming.experiments import ExperimentProgress

@@ -19,11 +19,11 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.sources.filesystem import HadoopFolder, open_location
+from spanlake.core.filesystem import HadoopFolder, open_location
+from spanlake.core.scratch import Scratch
 from spanlake.sources.json_arrays import ArrayScan, explode_segments, summarize_files
 from spanlake.sources.json_documents import write_files
 from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
-from spanlake.sources.scratch import Scratch
 
 METADATA, TRACES, EVALUATIONS, ANNOTATIONS = "metadata", "traces", "evaluations", "annotations"
 CATALOGUE, EXAMPLES, EXPERIMENTS = "catalogue", "examples", "experiments"

@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.functions import json_values as js
-from spanlake.sources.filesystem import HadoopFolder, open_location
 
 _BUFFER_BYTES = 2**20
 _RENAME_THREADS = 16

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spanlake.sources.filesystem import open_location
+from spanlake.core.filesystem import open_location
 
 RANGE_BYTES = 4 * 2**20
 # The key under which a segment goes on with a list that was cut inside a record.

@@ -5,13 +5,13 @@ from posixpath import split
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import HadoopFolder
+from spanlake.core.scratch import Scratch
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.schemas import TABLES
-from spanlake.sources.filesystem import HadoopFolder
 from spanlake.sources.json_documents import write_keyed_object
 from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
-from spanlake.sources.scratch import Scratch
 
 IMPORTED, SKIPPED, FAILED = "imported", "skipped", "failed"
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.schemas import TABLES
-from spanlake.sources.filesystem import HadoopFolder, escape_glob
 
 # Spark does not divide input into tasks smaller than this.
 _MIN_SPLIT_BYTES = 4 * 2**20

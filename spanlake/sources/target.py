@@ -8,8 +8,8 @@ leaves only files that no reader looks at, and its rerun takes a new number.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.keyed import lookup
 from spanlake.functions.json_values import CELL
-from spanlake.operators.keyed import lookup
 from spanlake.schemas import TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 

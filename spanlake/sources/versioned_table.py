@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.sources.filesystem import HadoopFolder, escape_glob
+from spanlake.core.filesystem import HadoopFolder, escape_glob
 
 VERSION = "_version"
 COMPACT_EVERY = 16

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.filesystem import escape_glob
+from spanlake.core.keyed import latest
 from spanlake.functions import json_values as js
-from spanlake.operators.keyed import latest
 from spanlake.operators.outcomes import project_outcomes
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_TEXT_KEYS
 from spanlake.sources import archive_records
 from spanlake.sources.archive import TRACES, FolderArchive
-from spanlake.sources.filesystem import escape_glob
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import IMPORTED
 from spanlake.sources.target import TraceTarget

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import lookup
+from spanlake.core.scratch import Scratch
 from spanlake.operators.datasets import count_per_dataset
-from spanlake.operators.keyed import lookup
 from spanlake.operators.runs import example_keys, parse_runs
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import EXAMPLE_KEY, EXPERIMENT_KEY, TABLES
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.versioned_table import VersionedTable
 from spanlake.streaming.job import StreamJob
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import lookup
 from spanlake.functions.feedback import is_human
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_updates, fold_evaluations
-from spanlake.operators.keyed import lookup
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
 from spanlake.streaming.job import StreamJob, sightings

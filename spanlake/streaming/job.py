@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spanlake.session import temporary_settings
+
+# Without a watermark state only grows, so it must live off the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose tables and saved progress live below one folder. Starting it again resumes it."""
@@ -37,11 +47,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the stored tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch `every` interval, such as "1 minute"."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived and stop, or keep running with a batch `every` interval, such as "1 minute".
+
+        `partitions` overrides the session's shuffle partitions. The number used at the first start
+        stays for the life of the saved progress.
+        """
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_STORE.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self._process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with temporary_settings(self.spark, settings):
+            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.stateful:

@@ -1,13 +1,15 @@
 """Backfill a streaming job from stored tables, rehearsing a restart on the way."""
 
 from collections import Counter
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.plans.concurrency import run_together
-from spanlake.sources.filesystem import HadoopFolder, escape_glob
-from spanlake.sources.scratch import Scratch
+from spanlake.core.concurrency import run_together
+from spanlake.core.filesystem import HadoopFolder, escape_glob
+from spanlake.core.scratch import Scratch
 from spanlake.streaming.job import StreamJob
 
 
@@ -41,13 +43,14 @@ def replay(job: StreamJob, *tables: DataFrame, waves: int = 3) -> DataFrame:
 
     The query stops after the first half of the waves. A second one resumes from its saved progress.
     """
+    # State partitions cannot be coalesced, and each costs a commit per batch, so one per core is enough.
+    partitions = job.spark.sparkContext.defaultParallelism if job.stateful else None
+    midway = (waves + 1) // 2
     with Scratch(job.spark, "replay") as scratch:
-        cutters = (lambda at=at: Feed(tables[at], scratch.path(str(at)), waves) for at in range(len(tables)))
+        cutters = (partial(Feed, table, scratch.path(str(at)), waves) for at, table in enumerate(tables))
         feeds = run_together(job.spark, *cutters)
-        midway = (waves + 1) // 2
         for arriving in (range(midway), range(midway, waves)):
-            for feed in feeds:
-                for wave in arriving:
-                    feed.deliver(wave)
-            job.start(*(feed.stream() for feed in feeds)).awaitTermination()
+            for feed, wave in product(feeds, arriving):
+                feed.deliver(wave)
+            job.start(*(feed.stream() for feed in feeds), partitions=partitions).awaitTermination()
     return job.result()

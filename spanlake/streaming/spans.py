@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spanlake.core.concurrency import run_together
 from spanlake.functions.times import duration_us, micros, period_number, utc_hour
 from spanlake.operators.attributes import repair_spans
 from spanlake.operators.spans import current_spans, is_error, token_count
-from spanlake.plans.concurrency import run_together
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
 from spanlake.streaming.job import StreamJob, first_sightings

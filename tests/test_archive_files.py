@@ -1,18 +1,20 @@
 """Reading and writing archive files in pieces. The corrupted files are made up for the tests."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from spanlake.core.scratch import Scratch
 from spanlake.operators import archive_audit
 from spanlake.sources import archive_records, json_documents
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, FolderArchive, unpack
 from spanlake.sources.json_documents import write_arrays, write_files
 from spanlake.sources.ledger import read_ledger, write_ledger
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import SourceTables
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, files_in, frame, write_archive
@@ -95,6 +97,19 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path,
     assert {path: json.loads(text) for path, text in files_in(tmp_path).items()} == expected
 
 
+def test_tasks_that_die_halfway_and_are_retried_write_nothing_twice(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            time.sleep(0.5)
+            raise OSError("made-up failure for the test")
+
+    pieces = spark.range(60_000, numPartitions=2).selectExpr("string(id div 7000) AS path", "string(id) AS text")
+    write_files(pieces.mapInArrow(die_once, pieces.schema), tmp_path)
+    written = [number for _, text in sorted(files_in(tmp_path).items()) for number in json.loads(f"[{text}]")]
+    assert written == list(range(60_000))
+
+
 def test_unpacking_is_exact_and_stays_inside_the_folder(spark, awkward, tmp_path):
     escapes = frame(spark, "archive_files", [{"path": path, "content": "x"} for path in ("../out", "/out", "a/./b")])
     unpack(SourceTables(spark, awkward.folder)["archive_files"].union(escapes), tmp_path / "archive")

@@ -5,8 +5,8 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from spanlake.core.keyed import keep_matches
 from spanlake.operators import experiments, runs
-from spanlake.operators.keyed import keep_matches
 from spanlake.plans import flows
 from spanlake.plans.dataset_export import write_experiment_payloads
 from spanlake.plans.trace_export import export_traces

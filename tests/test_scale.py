@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spanlake.operators.keyed import lookup
-from spanlake.operators.ordering import with_offset, with_previous
+from spanlake.core.keyed import lookup
+from spanlake.core.ordering import with_offset, with_previous
+from spanlake.core.scratch import Scratch, checkpoint_folder
 from spanlake.queries import datasets, feedback, spans
-from spanlake.sources.scratch import Scratch, checkpoint_folder
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.versioned_table import VersionedTable
 from tests.support.tables import assert_same_rows, plan_of
