@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import let
+from spanlake.functions.text import empty_to_null
 
 # The sections of an example, in the order in which they overwrite each other.
 SECTIONS = ("input", "output", "metadata")
@@ -30,13 +31,13 @@ def _open_object(write: Column) -> Column:
     return F.coalesce(children, F.array(write))
 
 
-def field_writes(id_node: Column, sections: Mapping[str, Column]) -> Column:
+def field_writes(example_id: Column, sections: Mapping[str, Column]) -> Column:
     """Every value that flattening writes, as (field, seq, path, node), sorted by field and then seq.
 
     A non-empty id comes first, then the sections depth-first in document order; `seq` counts the
     writes in that order. Lists and strings are values and are not entered.
     """
-    own_id = F.when(js.is_filled(id_node) & (id_node != js.string_node(F.lit(""))), id_node)
+    own_id = js.string_node(empty_to_null(example_id))
     roots = F.array(*(_write(F.lit(name), F.lit(name), node) for name, node in {"id": own_id, **sections}.items()))
     present = F.filter(roots, lambda write: write["node"].isNotNull())
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spanlake.functions.binding import let
+from spanlake.functions.text import empty_to_null
 
 # Spark's JSON parser rejects anything nested deeper than this. Single values get a little less, so
 # that a value accepted alone is still readable inside an archive file.
@@ -171,7 +172,12 @@ def texts(record: Column, keys: Mapping[str, Column | str]) -> Column:
 
 def quote(text: Column) -> Column:
     """Text as a JSON string, with only the escapes JSON requires."""
-    return let(F.to_json(F.array(text)), lambda listed: F.substr(listed, F.lit(2), F.length(listed) - 2))
+    return _unwrap(F.to_json(F.array(text)))
+
+
+def _unwrap(text: Column) -> Column:
+    """Text without the brackets around it. Counting in bytes spares a walk over its characters."""
+    return let(text.cast("binary"), lambda raw: F.substr(raw, F.lit(2), F.length(raw) - 2)).cast("string")
 
 
 def compact(node: Column) -> Column:
@@ -224,9 +230,12 @@ def array_text(element_texts: Column) -> Column:
 
 def object_body(text: Column) -> Column:
     """What stands between the braces of valid object text; null for an empty object."""
+
+    def trimmed(padded: Column) -> Column:
+        return F.when(padded.startswith("{") & padded.endswith("}"), padded).otherwise(F.btrim(padded, space))
+
     space = F.lit(" \t\r\n")
-    inner = let(F.btrim(text, space), lambda braced: F.substr(braced, F.lit(2), F.length(braced) - 2))
-    return let(F.ltrim(inner, space), lambda body: F.when(body != "", body))
+    return let(F.ltrim(_unwrap(let(text, trimmed)), space), empty_to_null)
 
 
 def fields_text(*columns: Column | str, keep_nulls: bool = True) -> Column:
@@ -237,3 +246,8 @@ def fields_text(*columns: Column | str, keep_nulls: bool = True) -> Column:
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     }
     return F.to_json(F.struct(*columns), options)
+
+
+def fields_body(*columns: Column | str, keep_nulls: bool = True) -> Column:
+    """`fields_text` without its braces, ready to be joined with further members; null if there are none."""
+    return let(_unwrap(fields_text(*columns, keep_nulls=keep_nulls)), empty_to_null)

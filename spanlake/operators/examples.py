@@ -9,7 +9,7 @@ from spanlake.functions import json_values as js
 
 def _writes() -> Column:
     sections = {name: js.parse(F.col(name)) for name in flattening.SECTIONS}
-    return flattening.field_writes(js.string_node(F.col("example_id")), sections)
+    return flattening.field_writes(F.col("example_id"), sections)
 
 
 def flatten(examples: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup, total
@@ -14,6 +14,7 @@ from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import FAILED, IMPORTED, SKIPPED
 
 EXPORTED, SUCCESS = "exported", "success"
+_COUNTED_AS = {CREATED: "created", ALREADY_EXISTS: "existing", ERROR: "errors"}
 
 # The errors reported for a folder or dataset that is not imported.
 NO_CATALOGUE = "Datasets file not found"
@@ -111,12 +112,16 @@ def trace_import_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def status_counts(prefix: str) -> list[Column]:
+    """Aggregates: `<prefix>_created`, `<prefix>_existing` and `<prefix>_errors`."""
+    return [F.count_if(F.col("status") == status).alias(f"{prefix}_{word}") for status, word in _COUNTED_AS.items()]
+
+
 def dataset_import_totals(report: DataFrame) -> DataFrame:
     """Counts by status. The import succeeded if any dataset was created or already there."""
-    words = {CREATED: "created", ALREADY_EXISTS: "existing", ERROR: "errors"}
     return report.agg(
         F.count("*").alias("total_datasets"),
-        *(F.count_if(F.col("status") == status).alias(f"datasets_{word}") for status, word in words.items()),
-        *(total(f"experiments_{word}").alias(f"total_experiments_{word}") for word in words.values()),
+        *status_counts("datasets"),
+        *(total(f"experiments_{word}").alias(f"total_experiments_{word}") for word in _COUNTED_AS.values()),
         (F.count_if(F.col("status") != ERROR) > 0).alias("succeeded"),
     )

@@ -50,7 +50,7 @@ def flag_valid_runs(parsed_runs: DataFrame, examples: DataFrame) -> DataFrame:
 
 def run_payload() -> Column:
     """A converted run as the JSON object that a load request carries."""
-    own = js.object_body(js.fields_text("example_id", "output"))
+    own = js.fields_body("example_id", "output")
     return js.object_text(F.array(own, js.object_body(F.col("extras"))))
 
 

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.frames import no_rows
 from spanlake.operators.feedback import ANNOTATION_FIELDS, EVALUATION_FIELDS
 
 EVAL = "eval"
@@ -67,7 +68,7 @@ def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_
 
 def filled_cells(wide: DataFrame, side: str) -> DataFrame:
     """One row per non-null cell of a wide table: scores in `number_value`, all else in `text_value`."""
-    parts = [wide.sparkSession.createDataFrame([], _CELLS).limit(0)]
+    parts = [no_rows(wide.sparkSession, _CELLS)]
     types = {name: data_type for name, data_type in wide.dtypes if name.startswith(f"{side}.")}
     for data_type, value in (("string", "text_value"), ("double", "number_value")):
         columns = [literal_column(name) for name in types if types[name] == data_type]

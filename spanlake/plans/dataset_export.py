@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
+from spanlake.core.frames import one_row
 from spanlake.core.keyed import keep_matches
 from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
@@ -68,7 +69,7 @@ def export_datasets(
 def write_experiment_payloads(experiments: DataFrame, converted_runs: DataFrame, folder: str) -> None:
     """Write `<experiment_key>.json` for each experiment: its name, its dataset and its runs in order."""
     path = F.expr("experiment_key || '.json' AS path")
-    own = js.object_body(js.fields_text(F.col("experiment_name").alias("name"), "dataset_id"))
+    own = js.fields_body(F.col("experiment_name").alias("name"), "dataset_id")
     openings = experiments.select(path, F.concat(F.lit("{"), own, F.lit(',"experiment_runs":[')).alias("opening"))
     pieces = enclose(converted_runs.select("*", path), openings, F.col("opening"), "]}", "step")
     write_documents(pieces, folder, ["step", "ord"], F.coalesce("text", run_payload()))
@@ -76,7 +77,7 @@ def write_experiment_payloads(experiments: DataFrame, converted_runs: DataFrame,
 
 def _write_catalogue(datasets: DataFrame, folder: str) -> None:
     path = F.lit(FLAT_CATALOGUE).alias("path")
-    paths = datasets.sparkSession.range(1, numPartitions=1).select(path)
+    paths = one_row(datasets.sparkSession, path)
     write_arrays(datasets.select("*", path), paths, folder, ["ord", "dataset_id"], archive_records.dataset_record())
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
+from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
 from spanlake.core.scratch import checkpoint
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
-from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR
+from spanlake.operators.datasets import CREATED
 from spanlake.operators.experiments import judge_experiments
-from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors
+from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors, status_counts
 from spanlake.operators.runs import flag_valid_runs, with_run_fields
 from spanlake.schemas import DATASET_FILE_KEY, EXPERIMENT_KEY
 from spanlake.sources import archive_records
@@ -27,9 +28,12 @@ from spanlake.sources.target import DatasetTarget
 
 @dataclass(frozen=True)
 class DatasetLoad:
-    """Datasets whose rows are in the target under `version` but not in its catalogue yet."""
+    """Datasets whose rows are in the target under `version` but not in its catalogue yet.
 
-    version: int
+    The version is None when there was nothing to write.
+    """
+
+    version: int | None
     datasets: DataFrame
     experiments: DataFrame
     folder_errors: DataFrame
@@ -38,17 +42,12 @@ class DatasetLoad:
 def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folder: str) -> DataFrame:
     """Create the datasets whose names are free, write the report, and return one row per catalogue record."""
     load = load_datasets(archive, target)
-    created = load.datasets.where(F.col("status") == CREATED)
-    entries = created.select(
-        F.col("dataset_name").alias("name"), "target_id", F.current_timestamp().alias("created_at")
-    )
-    counts = load.experiments.groupBy("target_id").agg(
-        F.count_if(F.col("status") == CREATED).alias("experiments_created"),
-        F.count_if(F.col("status") == ALREADY_EXISTS).alias("experiments_existing"),
-        F.count_if(F.col("status") == ERROR).alias("experiments_errors"),
-    )
-    if not created.isEmpty():
+    created = load.datasets.where(_is_created())
+    if load.version is not None:
+        entries = created.selectExpr("dataset_name AS name", "target_id", "current_timestamp() AS created_at")
         target.publish(entries, load.version)
+
+    counts = load.experiments.groupBy("target_id").agg(*status_counts("experiments"))
     report = checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0))
     experiments = load.experiments.join(created.select("target_id", "folder", "pos"), "target_id").drop("target_id")
     write_dataset_import_report(report, experiments, load.folder_errors, dataset_import_totals(report), results_folder)
@@ -58,22 +57,27 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
 def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
     """Decide each dataset's fate and write the rows of the new ones, without publishing them."""
     scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
-    target_id = F.when(F.col("status") == CREATED, _new_id("ds-", "dataset_name"))
+    target_id = F.when(_is_created(), _new_id("ds-", "dataset_name"))
     datasets = archive.scratch.stage(dataset_outcomes(scan, target.catalogue()).withColumn("target_id", target_id))
-    created = datasets.where(F.col("status") == CREATED).select(*DATASET_FILE_KEY, "target_id")
-    version = target.next_version()
+    created = datasets.where(_is_created()).select(*DATASET_FILE_KEY, "target_id")
     if created.isEmpty():
-        experiments = created.selectExpr("target_id", "0L AS experiment_pos", "'' AS status")
-    else:
-        examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
-        _, experiments = run_together(
-            archive.spark,
-            lambda: target.example_table.append(_flatten(examples), version),
-            lambda: _load_experiments(archive, created, examples, target, version),
-        )
+        no_experiments = no_rows(archive.spark, "target_id string, experiment_pos bigint, status string")
+        return DatasetLoad(None, datasets, no_experiments, folder_errors(archive, scan))
+
+    version = target.next_version()
+    examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
+    _, experiments = run_together(
+        archive.spark,
+        lambda: target.example_table.append(_flatten(examples), version),
+        lambda: _write_experiments(*_read_experiments(archive, created, examples), target, version),
+    )
     return DatasetLoad(version, datasets, experiments, folder_errors(archive, scan))
 
 
+def _is_created() -> Column:
+    return F.col("status") == CREATED
+
+
 def _new_id(prefix: str, *columns: str) -> Column:
     """An id that depends only on the names it stands for, so a rerun assigns the same one."""
     return F.concat(F.lit(prefix), F.substring(F.sha2(F.concat_ws("/", *columns), 256), 1, 32))
@@ -81,53 +85,50 @@ def _new_id(prefix: str, *columns: str) -> Column:
 
 def _flatten(examples: DataFrame) -> DataFrame:
     record = F.col("record")
-    writes = flattening.field_writes(record["id"], {name: record[name] for name in flattening.SECTIONS})
-    return examples.select(
-        "target_id", "pos", js.as_text(record["id"]).alias("example_id"), flattening.flat_fields(writes).alias("fields")
-    )
+    writes = flattening.field_writes(F.col("example_id"), {name: record[name] for name in flattening.SECTIONS})
+    identified = examples.withColumn("example_id", js.as_text(record["id"]))
+    return identified.select("target_id", "pos", "example_id", flattening.flat_fields(writes).alias("fields"))
 
 
-def _load_experiments(
-    archive: FolderArchive, created: DataFrame, examples: DataFrame, target: DatasetTarget, version: int
-) -> DataFrame:
-    """Write the new datasets' experiments and runs, and return the outcome of every experiment."""
+def _read_experiments(archive: FolderArchive, created: DataFrame, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new datasets' experiments with their outcomes, and their converted runs.
+
+    Both have the new id as `dataset_id`, because two catalogue records may share their files.
+    """
     scan = archive.scan(archive.files_of(EXPERIMENTS).join(created, DATASET_FILE_KEY, "left_semi"))
 
-    def in_target(rows: DataFrame) -> DataFrame:
-        """Key rows by the dataset's new id. Two catalogue records may share their files."""
+    def under_new_id(rows: DataFrame) -> DataFrame:
         renamed = {"target_id": "dataset_id", "experiment_pos": "experiment_key"}
         return lookup(rows, created, DATASET_FILE_KEY, "inner").drop(*DATASET_FILE_KEY).withColumnsRenamed(renamed)
 
-    known = examples.select(
-        F.col("target_id").alias("dataset_id"), js.as_string(F.col("record")["id"]).alias("example_id")
-    )
-    parsed = with_run_fields(in_target(archive_records.read_runs(scan)), js.members(F.col("node"))).drop("node")
-    runs = archive.scratch.stage(flag_valid_runs(parsed, known))
+    example_id = js.as_string(F.col("record")["id"]).alias("example_id")
+    known = examples.select(F.col("target_id").alias("dataset_id"), example_id)
+    parsed = with_run_fields(under_new_id(archive_records.read_runs(scan)), js.members(F.col("node")))
+    runs = archive.scratch.stage(flag_valid_runs(parsed.drop("node"), known))
     counts = runs.groupBy(*EXPERIMENT_KEY).agg(
         F.count("*").alias("total_runs"), F.count_if("valid").alias("valid_runs")
     )
-    is_created = F.col("status") == CREATED
-    outcomes = judge_experiments(in_target(archive_records.read_experiments(scan)), counts).select(
-        F.col("dataset_id").alias("target_id"),
-        F.col("experiment_key").alias("experiment_pos"),
+    return judge_experiments(under_new_id(archive_records.read_experiments(scan)), counts), runs
+
+
+def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetTarget, version: int) -> DataFrame:
+    """Write the created experiments with their valid runs, and return the outcome of every experiment."""
+    keys = {"experiment_key": "experiment_pos", "dataset_id": "target_id"}
+    outcomes = experiments.withColumnsRenamed(keys).select(
+        *keys.values(),
         F.col("experiment_name").alias("name"),
         "status",
         "error",
-        F.when(is_created, _new_id("ex-", "dataset_id", "experiment_name")).alias("experiment_id"),
-        F.when(is_created, F.col("valid_runs")).alias("runs_count"),
+        F.when(_is_created(), _new_id("ex-", "target_id", "experiment_name")).alias("experiment_id"),
+        F.when(_is_created(), F.col("valid_runs")).alias("runs_count"),
     )
-    outcomes = archive.scratch.stage(outcomes)
-
-    experiments = outcomes.where(is_created)
-    renamed = {"dataset_id": "target_id", "experiment_key": "experiment_pos", "run_pos": "pos"}
-    loaded = runs.where("valid").withColumnsRenamed(renamed).join(experiments, ["experiment_pos", "target_id"])
+    created = outcomes.where(_is_created())
+    experiment_rows = created.select("target_id", "experiment_id", "name", "runs_count")
+    loaded = lookup(runs.where("valid").withColumnsRenamed(keys), created, list(keys.values()), "inner")
+    run_rows = loaded.selectExpr("target_id", "experiment_id", "run_pos AS pos", "example_id", "output", "extras")
     run_together(
-        archive.spark,
-        lambda: target.experiment_table.append(
-            experiments.select("target_id", "experiment_id", "name", "runs_count"), version
-        ),
-        lambda: target.run_table.append(
-            loaded.select("target_id", "experiment_id", "pos", "example_id", "output", "extras"), version
-        ),
+        runs.sparkSession,
+        lambda: target.experiment_table.append(experiment_rows, version),
+        lambda: target.run_table.append(run_rows, version),
     )
     return outcomes

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.frames import no_rows
 from spanlake.core.scratch import checkpoint
 from spanlake.operators import outcomes
 from spanlake.plans.dataset_export import export_datasets
@@ -99,7 +100,7 @@ def _run(spark: SparkSession, chosen: Sequence[str], jobs: dict[str, Callable[[]
         except Exception as error:
             logger.exception("The %s flow crashed", flow)
             crashes[flow] = error
-    nothing = spark.createDataFrame([], "flow string, metric string, value bigint, succeeded boolean").limit(0)
+    nothing = no_rows(spark, "flow string, metric string, value bigint, succeeded boolean")
     totals = checkpoint(reduce(DataFrame.unionByName, finished, nothing))
     fruitless = {row.flow for row in totals.collect() if not row.succeeded}
     return FlowResults(totals, tuple(flow for flow in jobs if flow in crashes or flow in fruitless), crashes)

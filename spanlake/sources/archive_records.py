@@ -38,7 +38,7 @@ def attribute_key(key: Column) -> Column:
 
 def span_record() -> Column:
     """A spans row as an archive record: flat attributes, times as epoch milliseconds, nulls kept."""
-    own = js.fields_text(
+    own = js.fields_body(
         *(F.col(name).alias(key) for name, key in SPAN_TEXT_KEYS.items()),
         *(F.unix_millis(name).alias(name) for name in SPAN_TIME_KEYS),
         *SPAN_COUNT_KEYS,
@@ -56,7 +56,7 @@ def span_record() -> Column:
             .when(text.isNotNull(), js.member_text(F.lit(UNPARSED_KEY), js.quote(text)))
         )
 
-    return js.object_text(F.array(js.object_body(own), let(js.parse_object(text), flat)))
+    return js.object_text(F.array(own, let(js.parse_object(text), flat)))
 
 
 def feedback_record() -> Column:
@@ -81,7 +81,7 @@ def dataset_record() -> Column:
 
 def example_record() -> Column:
     """An examples row as an archive record. An absent or broken section is left out; JSON null stays."""
-    own = js.object_body(js.fields_text(F.col("example_id").alias("id"), "updated_at", keep_nulls=False))
+    own = js.fields_body(F.col("example_id").alias("id"), "updated_at", keep_nulls=False)
     sections = (F.when(js.is_valid(F.col(name)), F.concat(F.lit(f'"{name}":'), name)) for name in SECTIONS)
     return js.object_text(F.array(own, *sections))
 

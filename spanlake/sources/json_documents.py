@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, open_location
+from spanlake.core.frames import one_row
 from spanlake.functions import json_values as js
 
 _BUFFER_BYTES = 2**20
@@ -33,7 +34,11 @@ _COPIES = "target string, offset bigint, sources array<struct<separator:binary,n
 
 
 def enclose(body: DataFrame, containers: DataFrame, opening: Column | str, closing: str, step: str) -> DataFrame:
-    """Put an opening and a closing piece around the body of each container, ordered by the new column `step`."""
+    """Put an opening and a closing piece around the body of each container.
+
+    `containers` has the columns that the body shares with its container, such as `path`. The new
+    column `step` sorts the opening (0) before the body (0.5) before the closing (1).
+    """
     ends = F.posexplode(F.array(F.lit(opening), F.lit(closing))).alias(step, "text")
     return containers.select("*", ends).unionByName(body.withColumn(step, F.lit(0.5)), allowMissingColumns=True)
 
@@ -53,7 +58,7 @@ def write_arrays(
 def write_object(members: DataFrame, location: str, order: Sequence[str]) -> None:
     """Write one JSON object, given the pieces between its braces."""
     folder, name = split(HadoopFolder(members.sparkSession, location).location)
-    pieces = enclose(members, members.sparkSession.range(1, numPartitions=1).select(), "{", "}", "_step")
+    pieces = enclose(members, one_row(members.sparkSession), "{", "}", "_step")
     write_documents(pieces.withColumn("path", F.lit(name)), folder, ["_step", *order])
 
 

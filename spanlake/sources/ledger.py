@@ -2,10 +2,11 @@
 
 from posixpath import split
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder
+from spanlake.core.frames import no_rows, one_row
 from spanlake.core.scratch import Scratch
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
@@ -19,10 +20,6 @@ _COUNTS = ("trace_count", "evaluations_count", "human_annotations_count")
 _FIELDS = ("status", "message", *_COUNTS, "import_date")
 
 
-def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TABLES["import_ledger"]).limit(0)
-
-
 def read_ledger(location: str, scratch: Scratch, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """A copy of the ledger, staged in `scratch`, so the document can be replaced while the copy is in use.
 
@@ -33,10 +30,8 @@ def read_ledger(location: str, scratch: Scratch, range_bytes: int = RANGE_BYTES)
     folder, name = split(HadoopFolder(spark, location).location)
     size = HadoopFolder(spark, folder).size_of(name)
     if size is None:
-        return empty_ledger(spark)
-    file = spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("path"), F.lit(size).cast("long").alias("size"), F.lit(False).alias("cut_lists")
-    )
+        return no_rows(spark, TABLES["import_ledger"])
+    file = one_row(spark, F.lit(name).alias("path"), F.expr(f"{size}L AS size"), F.expr("false AS cut_lists"))
     segments = read_segments(file, folder, Extent(1, size, size), b"{}", range_bytes)
     members = pin(segments, parsed=js.parse_object(F.col("text"))).select(
         "error", F.isnull("parsed").alias("broken"), F.explode_outer("parsed").alias("project", "node")
@@ -44,10 +39,11 @@ def read_ledger(location: str, scratch: Scratch, range_bytes: int = RANGE_BYTES)
     entry = F.col("entry")
     fields = ((js.as_integer if name in _COUNTS else js.as_string)(entry[name]).alias(name) for name in _FIELDS)
     rows = scratch.stage(pin(members, entry=js.members(F.col("node"))).select("error", "broken", "project", *fields))
-    for fault in rows.where("broken").orderBy(F.desc("error")).take(1):
-        if fault.error:
-            raise OSError(f"could not read the ledger {location}: {fault.error}")
-        return empty_ledger(spark)
+    fault = rows.where("broken").orderBy(F.desc("error")).first()
+    if fault and fault.error:
+        raise OSError(f"could not read the ledger {location}: {fault.error}")
+    if fault:
+        return no_rows(spark, TABLES["import_ledger"])
     return rows.where("project IS NOT NULL").select("project", *_FIELDS)
 
 

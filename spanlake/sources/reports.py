@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.core.frames import one_row
 from spanlake.functions import json_values as js
 from spanlake.sources.json_documents import enclose, write_keyed_object, write_object
 
@@ -48,10 +49,8 @@ def write_dataset_import_report(
     listed = enclose(entries, totals, _list_after(_row_text(totals), "datasets"), "]", "list_step")
 
     errors = folder_errors.select("folder", _row_text(folder_errors).alias("text"))
-    one_row = totals.sparkSession.range(1, numPartitions=1).select()
-    unusable = enclose(errors, one_row, '"folder_errors":[', "]", "list_step").withColumn("section", F.lit(1))
+    unusable = enclose(errors, one_row(totals.sparkSession), '"folder_errors":[', "]", "list_step")
 
+    pieces = listed.unionByName(unusable.withColumn("section", F.lit(1)), allowMissingColumns=True)
     order = ["section", "list_step", "folder", "pos", "dataset_step", "experiment_pos"]
-    write_object(
-        listed.unionByName(unusable, allowMissingColumns=True), f"{results_folder}/{DATASET_IMPORT_REPORT}", order
-    )
+    write_object(pieces, f"{results_folder}/{DATASET_IMPORT_REPORT}", order)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, escape_glob
+from spanlake.core.frames import no_rows
 
 VERSION = "_version"
 COMPACT_EVERY = 16
@@ -55,7 +56,7 @@ class VersionedTable:
         """As `read`, with the version that wrote each row in column `VERSION`."""
         writes = _live([write for write in self._writes() if before is None or write.version < before])
         if not writes:
-            return self.spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self.spark, self._schema)
         reader = self.spark.read.option("mergeSchema", True) if self._growing else self.spark.read.schema(self._schema)
         return reader.parquet(*(escape_glob(self._folder.child(write.name)) for write in writes))
 

@@ -35,7 +35,8 @@ def watch_traces_files(spark: SparkSession, archive_folder: str, files_per_batch
 class ArchiveImporter(StreamJob):
     """Reads a stream of arrivals, each a file's `path` in the archive and its `size`.
 
-    A project's outcome is recorded only after its spans are written and published.
+    A project's outcome is recorded only after its spans are written and published. Announcing a file
+    again, for instance after its project failed, replaces that project.
     """
 
     def __init__(self, spark: SparkSession, folder: str, archive_folder: str):

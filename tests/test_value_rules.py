@@ -77,7 +77,7 @@ def test_attributes_without_anything_to_repair_keep_their_spelling(spark):
 
 def test_flattening_keeps_the_last_write_to_each_bare_key(spark):
     def flat(record):
-        writes = examples.field_writes(record["id"], {name: record[name] for name in examples.SECTIONS})
+        writes = examples.field_writes(js.as_text(record["id"]), {name: record[name] for name in examples.SECTIONS})
         return F.transform_values(examples.flat_fields(writes), lambda _field, cell: cell["value"])
 
     cases = [
