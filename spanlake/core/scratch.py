@@ -29,6 +29,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """As `checkpoint`, for a frame that will be joined to a much larger one.
+
+    A checkpoint inherits the size estimate of whatever it was computed from. Spark would shuffle the
+    large side before finding out that this one is small enough to broadcast.
+    """
+    return Scratch(rows.sparkSession, "staged").stage(rows)
+
+
 class Scratch:
     """A new, empty folder. Used as a context manager, it is removed again on exit."""
 
@@ -40,11 +49,7 @@ class Scratch:
         return f"{self._folder}/{name}"
 
     def stage(self, rows: DataFrame, name: str | None = None, partition_by: str | None = None) -> DataFrame:
-        """Write rows as Parquet and read them back.
-
-        Unlike a checkpoint, the copy has a known size, so joins are planned on facts, and readers
-        pay only for the columns they use.
-        """
+        """Write rows as Parquet and read them back. The copy has a known size and is read by column."""
         folder = self.path(name or uuid4().hex)
         rows.write.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))

@@ -248,6 +248,11 @@ def fields_text(*columns: Column | str, keep_nulls: bool = True) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
+def fields_digest(*columns: Column | str) -> Column:
+    """The SHA-256 of the columns' values, for comparing wide rows without moving them. Null equals null."""
+    return F.unhex(F.sha2(fields_text(*columns), 256))
+
+
 def fields_body(*columns: Column | str, keep_nulls: bool = True) -> Column:
     """`fields_text` without its braces, ready to be joined with further members; null if there are none."""
     return let(_unwrap(fields_text(*columns, keep_nulls=keep_nulls)), empty_to_null)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import flag_matches, keep_matches, latest, lookup, total
 from spanlake.core.ordering import BLOCK_BITS, with_previous
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import checkpoint, stage
 from spanlake.functions import json_values as js
 from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import let, pin
@@ -70,7 +70,7 @@ def run_counts(task_runs: DataFrame, examples: DataFrame) -> DataFrame:
 def judge_experiments(experiments: DataFrame, counts: DataFrame) -> DataFrame:
     """Add run counts, `status` and `error`. Within a dataset, the first loadable experiment of a name gets it."""
     names = ["experiment_name", "dataset_id"]
-    counted = checkpoint(experiments.join(counts, EXPERIMENT_KEY, "left").fillna(0, ["total_runs", "valid_runs"]))
+    counted = stage(experiments.join(counts, EXPERIMENT_KEY, "left").fillna(0, ["total_runs", "valid_runs"]))
     firsts = counted.where("valid_runs > 0").groupBy(*names).agg(F.min("experiment_key").alias("first_key"))
     error = F.when(F.col("total_runs") == 0, NO_RUNS).when(F.col("valid_runs") == 0, NO_VALID_RUNS)
     is_first = F.col("experiment_key") == F.col("first_key")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import keep_matches, latest, lookup, total
 from spanlake.core.ordering import nth_values
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import stage
+from spanlake.functions import json_values as js
 from spanlake.schemas import SPAN_KEY, TRACE_KEY
 
 
@@ -42,27 +43,25 @@ class Selection:
 def collapse_repeats(spans: DataFrame) -> Selection:
     """Keep each span's last delivery and every row without an id; report the repeated spans.
 
-    Repeats are found from the key columns alone, so wide rows are never sorted to compare them.
+    Versions are told apart by a digest, so wide rows are never sorted or shuffled to compare them.
     """
-    repeated = (
+    content = js.fields_digest(*(name for name in spans.columns if name not in ("ord", *SPAN_KEY)))
+    versions = (
         spans.where("span_id IS NOT NULL")
-        .groupBy(*SPAN_KEY)
-        .agg(F.count("*").alias("copies"), F.min("ord").alias("first_ord"), F.max("ord").alias("kept_ord"))
-        .where("copies > 1")
-        .transform(checkpoint)
+        .groupBy(*SPAN_KEY, "end_time", "status_code", content)
+        .agg(F.count("*").alias("copies"), F.min("ord").alias("first_ord"), F.max("ord").alias("last_ord"))
     )
-    kept = lookup(spans, repeated, SPAN_KEY).where("kept_ord IS NULL OR ord = kept_ord").select(*spans.columns)
-
-    facts = [*SPAN_KEY, "copies", "first_ord", "kept_ord"]
-    content = [name for name in spans.columns if name not in ("ord", *SPAN_KEY)]
-    versions = lookup(spans, repeated, SPAN_KEY, "inner").groupBy(*facts, *content).agg(F.max("ord").alias("ord"))
-    report = versions.groupBy(*facts).agg(
+    per_span = versions.groupBy(*SPAN_KEY).agg(
+        F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
-        F.max_by("end_time", "ord").alias("end_time"),
-        F.max_by("status_code", "ord").alias("status_code"),
+        F.min("first_ord").alias("first_ord"),
+        F.max("last_ord").alias("kept_ord"),
+        F.max_by("end_time", "last_ord").alias("end_time"),
+        F.max_by("status_code", "last_ord").alias("status_code"),
     )
-    columns = ["project", "span_id", "copies", "versions", "first_ord", "kept_ord", "end_time", "status_code"]
-    return Selection(kept, report.select(*columns))
+    repeated = stage(per_span.where("copies > 1").selectExpr("project", "* EXCEPT (project)"))
+    marked = lookup(spans, repeated.select(*SPAN_KEY, "kept_ord"), SPAN_KEY)
+    return Selection(marked.where("kept_ord IS NULL OR ord = kept_ord").select(*spans.columns), repeated)
 
 
 def cap_per_project(spans: DataFrame, caps: Sequence[int]) -> Selection:
@@ -73,7 +72,7 @@ def cap_per_project(spans: DataFrame, caps: Sequence[int]) -> Selection:
         nth_values(spans, ["project"], "ord", sorted(set(caps)))
         .groupBy("project")
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "ord"))).alias("cutoffs"))
-        .transform(checkpoint)
+        .transform(stage)
     )
     judged = (
         lookup(spans, cutoffs, ["project"])
@@ -113,7 +112,7 @@ def sample_traces(spans: DataFrame, feedback: DataFrame, fraction: float, seed:
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *TRACE_KEY), 1)
     traced = spans.where("trace_id IS NOT NULL")
     bar = F.greatest(F.min(ticket), F.lit(int(fraction * 2**63) - 1)).alias("bar")
-    bars = traced.groupBy("project").agg(bar).transform(checkpoint)
+    bars = traced.groupBy("project").agg(bar).transform(stage)
 
     def with_draw(rows: DataFrame) -> DataFrame:
         return lookup(rows, bars, ["project"]).withColumn("sampled", ticket <= F.col("bar"))

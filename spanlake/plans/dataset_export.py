@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanlake.core.concurrency import run_together
 from spanlake.core.frames import one_row
 from spanlake.core.keyed import keep_matches
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import checkpoint, stage
 from spanlake.functions import json_values as js
 from spanlake.operators.datasets import ERROR, count_per_dataset, dataset_name
 from spanlake.operators.experiments import fetched_experiments
@@ -42,7 +42,7 @@ def export_datasets(
     is_exportable = is_file_name(dataset_file_name(EXPERIMENTS))
     exportable = datasets.where(is_exportable)
     examples = keep_matches(examples, exportable, ["dataset_id"])
-    experiments = checkpoint(keep_matches(fetched_experiments(experiments), exportable, ["dataset_id"]))
+    experiments = stage(keep_matches(fetched_experiments(experiments), exportable, ["dataset_id"]))
     report = (
         datasets.select(
             "ord", "dataset_id", dataset_name(), F.when(is_exportable, SUCCESS).otherwise(ERROR).alias("status")

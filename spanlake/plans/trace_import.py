@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
 from spanlake.core.keyed import flag_matches, lookup
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions import json_values as js
 from spanlake.operators.feedback import annotations_by_span, clean_annotations, evaluations_by_span
 from spanlake.operators.outcomes import ledger_entries, merge_ledger, pending_projects, project_outcomes
@@ -48,32 +48,41 @@ def load_projects(archive: FolderArchive, target: TraceTarget, ledger: DataFrame
         return ledger_entries(outcomes, no_feedback, no_feedback, started)
 
     version = target.next_version()
+    evaluations, annotations = _write_projects(scan, target, version, archive.scratch)
+    target.publish(imported, version)
+    return ledger_entries(outcomes, evaluations, annotations, started)
+
+
+def _write_projects(
+    scan: ArrayScan, target: TraceTarget, version: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Write spans with their evaluations, then annotations. Returns both kinds of loaded feedback, per span."""
     feedback = archive_records.read_feedback(scan).withColumnRenamed("pos", "ord")
-    evaluations, (annotations, wide_annotations) = run_together(
-        archive.spark,
-        lambda: _load_spans(scan, feedback, target, version),
-        lambda: _prepare_annotations(scan, feedback),
+
+    def from_file(kind: str) -> DataFrame:
+        return feedback.where(F.col("source_file") == kind)
+
+    spans, evaluations, annotations = run_together(
+        scratch.spark,
+        lambda: archive_records.read_spans(scan),
+        lambda: scratch.stage(evaluations_by_span(from_file(EVALUATIONS))),
+        lambda: scratch.stage(_mark_loaded(clean_annotations(annotations_by_span(from_file(ANNOTATIONS))), scan)),
+    )
+    loaded, pending = (annotations.where(condition).drop("loaded") for condition in ("loaded", "NOT loaded"))
+    _, wide_annotations = run_together(
+        scratch.spark,
+        lambda: target.span_table.append(lookup(spans, widen(evaluations, EVAL), SPAN_KEY), version),
+        lambda: widen(loaded, ANNOTATION),
     )
     run_together(
-        archive.spark,
+        scratch.spark,
         lambda: target.annotation_table.append(wide_annotations, version),
-        lambda: target.pending_table.append(annotations.where("NOT loaded").drop("loaded"), version),
+        lambda: target.pending_table.append(pending, version),
     )
-    target.publish(imported, version)
-    return ledger_entries(outcomes, evaluations, annotations.where("loaded"), started)
-
-
-def _load_spans(scan: ArrayScan, feedback: DataFrame, target: TraceTarget, version: int) -> DataFrame:
-    """Write the spans with their wide evaluations, and return the evaluations in per-span form."""
-    evaluations = checkpoint(evaluations_by_span(feedback.where(F.col("source_file") == EVALUATIONS)))
-    target.span_table.append(lookup(archive_records.read_spans(scan), widen(evaluations, EVAL), SPAN_KEY), version)
-    return evaluations
+    return evaluations, loaded
 
 
-def _prepare_annotations(scan: ArrayScan, feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned annotations, marked by whether their span is `loaded`, and the wide form of those whose span is."""
+def _mark_loaded(annotations: DataFrame, scan: ArrayScan) -> DataFrame:
     span_id = js.as_text(F.col("record")[SPAN_TEXT_KEYS["span_id"]]).alias("span_id")
     spans = scan.records().where(F.col("kind") == TRACES).select("project", span_id)
-    cleaned = clean_annotations(annotations_by_span(feedback.where(F.col("source_file") == ANNOTATIONS)))
-    annotations = checkpoint(flag_matches(cleaned, spans, SPAN_KEY, "loaded"))
-    return annotations, widen(annotations.where("loaded").drop("loaded"), ANNOTATION)
+    return flag_matches(annotations, spans, SPAN_KEY, "loaded")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.keyed import keep_matches
-from spanlake.core.scratch import Scratch, checkpoint
+from spanlake.core.scratch import Scratch
 from spanlake.operators import datasets, examples, experiments, reconciliation, runs
 from spanlake.plans.dataset_export import write_experiment_payloads
 from spanlake.schemas import EXPERIMENT_KEY
@@ -62,7 +62,7 @@ def nest_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one load payload per experiment; each experiment with its valid runs in order."""
     source, scratch = SourceTables(spark, data_dir), Scratch(spark, "experiment-payloads")
     fetched = experiments.fetched_experiments(source["experiments"]).where("NOT wrapped")
-    named = checkpoint(fetched.select(*EXPERIMENT_KEY, "experiment_name"))
+    named = scratch.stage(fetched.select(*EXPERIMENT_KEY, "experiment_name"), "experiments")
     converted = runs.convert_runs(source.spread("task_runs"), source["examples"])
     loadable = scratch.stage(keep_matches(converted, named, EXPERIMENT_KEY), "runs")
     write_experiment_payloads(keep_matches(named, loadable, EXPERIMENT_KEY), loadable, scratch.path("payloads"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
 from spanlake.core.keyed import lookup
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import stage
 from spanlake.operators.datasets import count_per_dataset
 from spanlake.operators.runs import example_keys, parse_runs
 from spanlake.schemas import EXAMPLE_KEY, EXPERIMENT_KEY, TABLES
@@ -19,7 +19,7 @@ class ExperimentProgress(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, examples: DataFrame):
         super().__init__(spark, folder)
         known = example_keys(examples).distinct().withColumn("valid", F.lit(True))
-        self._examples = Scratch(spark, "example-keys").stage(known)
+        self._examples = stage(known)
         self.valid_runs = VersionedTable(spark, f"{folder}/valid_runs", f"{TABLES['task_runs']}, example_id string")
         self.rejected_runs = VersionedTable(spark, f"{folder}/rejected_runs", TABLES["task_runs"])
         # Runs per experiment and covered example. Rejected runs count under a null example.

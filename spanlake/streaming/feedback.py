@@ -9,7 +9,7 @@ from spanlake.functions.feedback import is_human
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_updates, fold_evaluations
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
-from spanlake.streaming.job import StreamJob, sightings
+from spanlake.streaming.job import StreamJob
 
 
 class LatestEvaluations(StreamJob):
@@ -51,17 +51,15 @@ class AnnotationGate(StreamJob):
         self.held = VersionedTable(spark, f"{folder}/held", TABLES["feedback"])
 
     def prepare(self, feedback: DataFrame, target_spans: DataFrame) -> DataFrame:
-        # A group without an ord stands for the span itself. Each annotation also touches that group,
-        # which makes the state store report the span's status in the same batch.
         annotations = feedback.where(is_human() & F.col("span_id").isNotNull())
-        own_and_span = F.explode(F.array(F.struct(*feedback.columns), F.lit(None))).alias("annotation")
-        indexings = target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true AS indexed")
-        events = annotations.select(*SPAN_KEY, own_and_span).unionByName(indexings, allowMissingColumns=True)
-        facts = (F.first("annotation").alias("annotation"), F.bool_or("indexed").alias("indexed"))
-        return sightings(events, [*SPAN_KEY, "annotation.ord"], *facts)
+        # An annotation touches its span's state without changing it, so the same batch reports that state.
+        touches = annotations.selectExpr(*SPAN_KEY, "false AS indexed")
+        events = touches.union(target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true"))
+        span_states = events.groupBy(*SPAN_KEY).agg(F.bool_or("indexed").alias("indexed"))
+        return annotations.unionByName(span_states, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("ord IS NOT NULL AND is_new").select("annotation.*")
+        arrived = batch.where("indexed IS NULL").drop("indexed")
         waiting = self.held.read(before=batch_id).unionByName(arrived)
         indexed = batch.where("indexed").select(*SPAN_KEY)
         run_together(

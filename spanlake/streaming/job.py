@@ -7,9 +7,8 @@ depend on batch boundaries or arrival order.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,16 +72,12 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """A streaming aggregate that also tells, in `is_new`, whether this batch is the first to bring the key.
+def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct combination of the columns, in the batch that first brings it.
 
-    It finds repeats like `dropDuplicates`, but combines the copies of a hot key before the shuffle.
+    It removes repeats like `dropDuplicates`, but combines the copies of a hot key before the shuffle.
     `current_timestamp` is the batch's own time and stays the same when the batch is replayed.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(F.expr("min(_batch_time) = max(_batch_time) AS is_new"), *aggregates)
-
-
-def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct combination of the columns, in the batch that first brings it."""
-    return sightings(stream, columns).where("is_new").drop("is_new")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    sighted = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return sighted.where("is_new").drop("is_new")

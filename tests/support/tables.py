@@ -1,9 +1,7 @@
 """Build, read and compare small tables."""
 
-import io
 import json
 import math
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -93,9 +91,7 @@ def evaluate(spark, expression, texts):
 
 def plan_of(rows):
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual, expected):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spanlake.core.keyed import lookup
 from spanlake.core.ordering import with_offset, with_previous
 from spanlake.core.scratch import Scratch, checkpoint_folder
+from spanlake.operators.spans import cap_per_project, sample_traces
 from spanlake.queries import datasets, feedback, spans
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.versioned_table import VersionedTable
@@ -80,6 +81,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward, query):
     assert re.search("WindowGroupLimit .*Partial", plan_of(query(spark, awkward.folder)))
 
 
+def test_per_project_limits_reach_the_spans_without_shuffling_them(spark, sample, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    source = SourceTables(spark, sample.folder)
+    capped, drawn = cap_per_project(source["spans"], [10]), sample_traces(source["spans"], source["feedback"], 0.1)
+    assert "hashpartitioning" not in plan_of(capped.spans) + plan_of(drawn.spans)
+
+
 def test_scratch_folders_lie_in_shared_storage_and_are_removed(spark, tmp_path_factory):
     with Scratch(spark, "probe") as scratch:
         assert scratch.path("x").startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
