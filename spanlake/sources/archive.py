@@ -9,9 +9,11 @@ One export writes its dataset files directly into `datasets/` (the *flat* layout
 gathers several exports keeps each in a folder of its own.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
+from posixpath import join
 from typing import Self
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, open_location
+from spanlake.core.frames import one_row
 from spanlake.core.scratch import Scratch
 from spanlake.sources.json_arrays import ArrayScan, explode_segments, summarize_files
 from spanlake.sources.json_documents import write_files
@@ -152,11 +155,12 @@ class FolderArchive(Archive):
 
     def list_entries(self) -> DataFrame:
         """The path and size of every file, listed anew each time the frame is used."""
+        # One task finds the project and dataset folders, two levels down. Many tasks then list those.
         return (
-            self.spark.range(1, numPartitions=1)
-            .mapInArrow(partial(_list_top_levels, self._root), _ENTRIES)
+            one_row(self.spark, F.expr("'' AS path"), F.expr("bigint(NULL) AS size"))
+            .mapInArrow(partial(_open_folders, self._root, 2), _ENTRIES)
             .repartition(self.spark.sparkContext.defaultParallelism, "path")
-            .mapInArrow(partial(_list_folders, self._root), _ENTRIES)
+            .mapInArrow(partial(_open_folders, self._root, math.inf), _ENTRIES)
         )
 
     @cached_property
@@ -181,30 +185,18 @@ class FolderArchive(Archive):
         return describe_paths(read_segments(reads, self._root, extent, range_bytes=range_bytes), self.flat_datasets)
 
 
-def _entries(found: list[pa.fs.FileInfo], base: str) -> pa.RecordBatch:
-    """Relative paths and sizes. A folder has no size."""
-    paths = pa.array([info.path[len(base) + 1 :] for info in found], pa.string())
-    sizes = pa.array([None if info.type == FileType.Directory else info.size or 0 for info in found], pa.int64())
-    return pa.record_batch({"path": paths, "size": sizes})
-
-
-def _list_top_levels(root: str, _batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries two levels down, such as project folders, and any files above them."""
+def _open_folders(root: str, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, that is each entry without a size, by what it holds down to `levels` deep."""
     filesystem, base = open_location(root)
-    for info in filesystem.get_file_info(FileSelector(base)):
-        is_folder = info.type == FileType.Directory
-        yield _entries(filesystem.get_file_info(FileSelector(info.path)) if is_folder else [info], base)
 
+    def opened(path: str, size: int | None, levels_left: float) -> Iterator[dict]:
+        if size is not None or not levels_left:
+            yield {"path": path, "size": size}
+            return
+        for info in filesystem.get_file_info(FileSelector(join(base, path))):
+            found_size = None if info.type == FileType.Directory else info.size or 0
+            yield from opened(join(path, info.base_name), found_size, levels_left - 1)
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by all the files below it."""
-    filesystem, base = open_location(root)
     for batch in batches:
-        yield batch.drop_null()
-        folders = batch.filter(batch["size"].is_null())["path"].to_pylist()
-        found = (
-            info
-            for path in folders
-            for info in filesystem.get_file_info(FileSelector(f"{base}/{path}", recursive=True))
-        )
-        yield _entries([info for info in found if info.type != FileType.Directory], base)
+        entries = [entry for row in batch.to_pylist() for entry in opened(row["path"], row["size"], levels)]
+        yield pa.RecordBatch.from_pylist(entries, batch.schema)
