@@ -99,6 +99,7 @@ def evaluation_changes(stored: DataFrame, feedback: DataFrame) -> DataFrame:
 
 
 def _by_span(per_name: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Gather one entry per name, which is the width of the span's row however much feedback it had."""
     entries = F.collect_list(F.struct("name", F.struct(*fields)))
     return per_name.groupBy(*SPAN_KEY).agg(F.map_from_entries(entries).alias("values"))
 

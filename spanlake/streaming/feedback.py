@@ -9,7 +9,7 @@ from spanlake.functions.feedback import is_human
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_updates, fold_evaluations
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
-from spanlake.streaming.job import StreamJob
+from spanlake.streaming.job import StreamJob, with_batch_time
 
 
 class LatestEvaluations(StreamJob):
@@ -39,8 +39,9 @@ class AnnotationGate(StreamJob):
     """Holds human annotations until the target reports their span as indexed, then releases each once.
 
     It reads two streams, feedback and target spans, and either may come first. The state store
-    remembers which spans are indexed, so a batch touches only its own rows and those still held. A
-    stream-stream join would do the same but keep all of a hot span's annotations in one task.
+    remembers since when each span is indexed. An annotation that comes too early is parked, and
+    leaves in the one batch that first sees its span indexed. A stream-stream join would do the same
+    but keep all of a hot span's annotations in one task.
     """
 
     stateful = True
@@ -48,27 +49,39 @@ class AnnotationGate(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.released = VersionedTable(spark, f"{folder}/released", TABLES["feedback"])
-        self.held = VersionedTable(spark, f"{folder}/held", TABLES["feedback"])
+        self._parked = VersionedTable(spark, f"{folder}/parked", TABLES["feedback"])
 
     def prepare(self, feedback: DataFrame, target_spans: DataFrame) -> DataFrame:
         annotations = feedback.where(is_human() & F.col("span_id").isNotNull())
         # An annotation touches its span's state without changing it, so the same batch reports that state.
         touches = annotations.selectExpr(*SPAN_KEY, "false AS indexed")
         events = touches.union(target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true"))
-        span_states = events.groupBy(*SPAN_KEY).agg(F.bool_or("indexed").alias("indexed"))
+        span_states = (
+            with_batch_time(events)
+            .groupBy(*SPAN_KEY)
+            .agg(
+                F.expr("bool_or(indexed) AS indexed"),
+                F.expr("min(if(indexed, batch_time, NULL)) = max(batch_time) AS newly_indexed"),
+            )
+        )
         return annotations.unionByName(span_states, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("indexed IS NULL").drop("indexed")
-        waiting = self.held.read(before=batch_id).unionByName(arrived)
-        indexed = batch.where("indexed").select(*SPAN_KEY)
+        arrived = batch.where("indexed IS NULL").drop("indexed", "newly_indexed")
+        indexed, newly_indexed = (batch.where(flag).select(*SPAN_KEY) for flag in ("indexed", "newly_indexed"))
+        passing = lookup(arrived, indexed, SPAN_KEY, "left_semi")
+        woken = lookup(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi")
         run_together(
             self.spark,
-            lambda: self.released.append(lookup(waiting, indexed, SPAN_KEY, "left_semi"), batch_id),
-            lambda: self.held.replace(lookup(waiting, indexed, SPAN_KEY, "left_anti"), batch_id),
+            lambda: self.released.append(passing.unionByName(woken), batch_id),
+            lambda: self._parked.append(lookup(arrived, indexed, SPAN_KEY, "left_anti"), batch_id),
         )
+        self._parked.compact_if_due(batch_id, self._still_held)
 
     def result(self) -> DataFrame:
         columns = ("ord", "project", "span_id", "annotation_name")
         released = self.released.read().selectExpr(*columns, "'released' AS state")
-        return released.union(self.held.read().selectExpr(*columns, "'held'"))
+        return released.union(self._still_held(self._parked.read()).selectExpr(*columns, "'held'"))
+
+    def _still_held(self, parked: DataFrame) -> DataFrame:
+        return parked.join(self.released.read(), "ord", "left_anti")

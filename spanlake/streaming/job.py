@@ -72,12 +72,15 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Add `batch_time`, which is the same for all rows of a batch and does not change when it is replayed."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
 def first_sightings(stream: DataFrame, *columns: str) -> DataFrame:
     """Each distinct combination of the columns, in the batch that first brings it.
 
     It removes repeats like `dropDuplicates`, but combines the copies of a hot key before the shuffle.
-    `current_timestamp` is the batch's own time and stays the same when the batch is replayed.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sighted = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    sighted = with_batch_time(stream).groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return sighted.where("is_new").drop("is_new")

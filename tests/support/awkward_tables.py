@@ -92,9 +92,8 @@ class _Maker(random.Random):
 
     def text(self, value, damage=0.1):
         """JSON text in one of several spellings, sometimes broken."""
-        text = self.pick("", " \n") + compact(
-            value, self.pick(",", " ,\n "), self.pick(":", " : "), self.random() < 0.5
-        )
+        comma, colon = self.pick(",", " ,\n "), self.pick(":", " : ")
+        text = self.pick("", " \n") + compact(value, comma, colon, self.random() < 0.5)
         return self.pick(text[:-1], text + " x", text + "]", "", "NaN") if self.random() < damage else text
 
     def maybe(self, value):
@@ -165,7 +164,7 @@ class _Maker(random.Random):
         }
         return self.some(0.9, **members)
 
-    def span_record(self, keys):
+    def span_record(self, lacking):
         times = [
             None,
             1704067200123,
@@ -186,7 +185,7 @@ class _Maker(random.Random):
             "end_time": self.choice(times),
             "t.parameters": self.value(),
         }
-        return self.some(0.8, **{key: value for key, value in members.items() if key not in keys})
+        return self.some(0.8, **{key: value for key, value in members.items() if key not in lacking})
 
     def run(self):
         example = self.pick(*EXAMPLE_IDS, "e1", "e2", "e3", "gone", Number("7"))
@@ -320,22 +319,13 @@ def awkward_tables(seed):
     def loaded(span):
         version = make.pick(span, span, make.span())
         project = make.pick(*[span["project"]] * 9, "target only")
-        return (
-            version
-            | {"project": project, "span_id": span["span_id"] or "extra", "indexed_at": make.pick(None, make.time())}
-        )
+        key = {"project": project, "span_id": span["span_id"] or "extra"}
+        return version | key | {"indexed_at": make.pick(None, make.time())}
 
     def ledger_row(project):
         counts = {"trace_count": make.randrange(9), "evaluations_count": make.pick(None, 0, 3)}
-        return (
-            {
-                "project": project,
-                "status": make.pick("imported", "skipped", "failed"),
-                "message": 'é"🙂',
-                "import_date": "2024-01-01T00:00:00",
-            }
-            | counts
-        )
+        outcome = {"status": make.pick("imported", "skipped", "failed"), "message": 'é"🙂'}
+        return {"project": project, "import_date": "2024-01-01T00:00:00"} | outcome | counts
 
     experiments = make.ordered([experiment() for _ in range(70)])
     responses = [row | {"response_id": row["ord"]} for row in make.ordered([make.response() for _ in range(120)])]

@@ -100,9 +100,8 @@ def top_retrieved_documents(tables):
             if isinstance(as_object(document).get("document.id"), str):
                 hits[span.project][document["document.id"]].append((span.span_id, document.get("document.score")))
     for project, documents in hits.items():
-        for place, (name, found) in enumerate(
-            sorted(documents.items(), key=lambda item: (-len(item[1]), item[0]))[:10]
-        ):
+        ranked = sorted(documents.items(), key=lambda item: (-len(item[1]), item[0]))
+        for place, (name, found) in enumerate(ranked[:10]):
             scores = [float(score.text) for _, score in found if isinstance(score, Number)]
             yield project, place + 1, name, len(found), len(dict(found)), sum(scores) / len(scores) if scores else None
 
@@ -172,14 +171,13 @@ def example_span_lineage(tables):
 # Experiments and runs
 
 
+def is_usable(value):
+    return bool(value.strip()) and not value.startswith("<generator object") if as_string(value) else value != ""
+
+
 def outcome_of(run):
-    for key in ("output", "result", "response", "answer"):
-        value = run.get(key)
-        if value is not None and not (
-            isinstance(value, str) and (not value.strip() or value.startswith("<generator object"))
-        ):
-            return value
-    return None
+    candidates = (run.get(key) for key in ("output", "result", "response", "answer"))
+    return next((value for value in candidates if value is not None and is_usable(value)), None)
 
 
 def output_of(run):
@@ -290,9 +288,8 @@ def experiment_accuracy(tables):
                 graded.append(isinstance(given, str) and given.strip().lower() == expected.strip().lower())
         if valid:
             coverage = len({run["dataset_example_id"] for run in valid.values()}) / len(known[dataset])
-            yield dataset, key, len(valid), coverage, len(graded), sum(graded), sum(graded) / len(
-                graded
-            ) if graded else None
+            accuracy = sum(graded) / len(graded) if graded else None
+            yield dataset, key, len(valid), coverage, len(graded), sum(graded), accuracy
 
 
 def experiment_output_changes(tables):
@@ -316,9 +313,8 @@ def experiment_token_cost(tables):
     for key, (every, _) in runs_by_experiment(tables).items():
         cited = {as_string(run.get("trace_id")) for run in every.values()} - {None, ""}
         found = [traces[trace] for trace in cited if trace in traces]
-        yield *key, len(every), len(cited), len(found), sum(map(len, found)), sum(
-            sum(trace.values()) for trace in found
-        )
+        tokens = [count for trace in found for count in trace.values()]
+        yield *key, len(every), len(cited), len(found), len(tokens), sum(tokens)
 
 
 def stream_experiment_progress(tables):
@@ -455,9 +451,8 @@ def scan_archive_task_runs(tables):
     for key, records in dataset_files(tables, "experiments").items():
         for pos, record in enumerate(records or []):
             for run_pos, run in enumerate(nested_runs(record)):
-                yield *key, pos, run_pos, name_of(record), as_string(
-                    as_object(run).get("dataset_example_id")
-                ), compact(run)
+                example_id = as_string(as_object(run).get("dataset_example_id"))
+                yield *key, pos, run_pos, name_of(record), example_id, compact(run)
             if not nested_runs(record):
                 yield *key, pos, -1, name_of(record), None, None
 
@@ -477,9 +472,9 @@ def attempted_projects(tables):
 
 
 def import_outcome(records):
-    return (
-        ("imported", f"Imported {len(records)} traces", len(records)) if records else ("skipped", "No traces found", 0)
-    )
+    if not records:
+        return "skipped", "No traces found", 0
+    return "imported", f"Imported {len(records)} traces", len(records)
 
 
 def names_per_span(feedback):
@@ -553,9 +548,8 @@ def scan_spans(tables):
 
 def stream_import_archive(tables):
     for project, records in loadable_spans(tables).items():
-        yield project, *import_outcome(records), len(
-            {as_text(record.get("context.trace_id")) for record in records} - {None}
-        )
+        traces = {as_text(record.get("context.trace_id")) for record in records} - {None}
+        yield project, *import_outcome(records), len(traces)
 
 
 def import_datasets(tables):
@@ -610,13 +604,10 @@ def import_all(tables):
     datasets = list(import_datasets(tables))
     statuses = Counter(row[4] for row in datasets)
     totals = {"total_datasets": len(datasets)}
-    for at, (word, status) in enumerate(
-        {"created": "created", "existing": "already_exists", "errors": "error"}.items()
-    ):
-        totals |= {
-            f"datasets_{word}": statuses[status],
-            f"total_experiments_{word}": sum(row[6 + at] for row in datasets),
-        }
+    words = {"created": "created", "existing": "already_exists", "errors": "error"}
+    for at, (word, status) in enumerate(words.items()):
+        totals[f"datasets_{word}"] = statuses[status]
+        totals[f"total_experiments_{word}"] = sum(row[6 + at] for row in datasets)
     for metric in totals.items():
         yield "datasets-experiments", *metric, statuses["error"] < len(datasets)
     projects = Counter(row[1] for row in import_traces(tables))
@@ -687,9 +678,8 @@ def migrate_traces(tables):
         )
         for pos, span in enumerate(spans):
             columns = span.span_id, span.trace_id, span.parent_id, span.name, span.status_code
-            yield project, pos, *columns, whole_milliseconds(span.start_time), evaluated[span.span_id], annotated[
-                span.span_id
-            ]
+            names = evaluated[span.span_id], annotated[span.span_id]
+            yield project, pos, *columns, whole_milliseconds(span.start_time), *names
 
 
 def verify_migration(tables):
@@ -706,9 +696,8 @@ def migrate_datasets(tables):
         name, experiments = row.name or row.dataset_id, created[row.dataset_id]
         if "/" not in row.dataset_id and examples[row.dataset_id] and name not in taken:
             taken.add(name)
-            yield row.dataset_id, name, examples[row.dataset_id], len(experiments), sum(
-                found[4] for found in experiments
-            )
+            runs = sum(found[4] for found in experiments)
+            yield row.dataset_id, name, examples[row.dataset_id], len(experiments), runs
 
 
 # Models

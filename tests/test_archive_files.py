@@ -74,9 +74,8 @@ def test_one_experiment_with_many_runs_is_read_by_many_segments(spark, tmp_path)
 
 def test_a_record_may_be_longer_than_a_range(spark, tmp_path):
     records = [{"name": "x" * size} for size in (5, 300_000, 5, 200_000)]
-    with FolderArchive(
-        spark, write_archive(tmp_path, {"projects/p/traces.json": records}), range_bytes=70_000
-    ) as archive:
+    write_archive(tmp_path, {"projects/p/traces.json": records})
+    with FolderArchive(spark, tmp_path, range_bytes=70_000) as archive:
         sizes = archive.scan(archive.files).records().select("pos", F.length("record.name") - 1)
         assert_same_rows(sizes, [(at, len(record["name"])) for at, record in enumerate(records)])
 

@@ -50,9 +50,8 @@ def test_spans_keep_every_column_and_attribute(exported, awkward):
         attributes = load(span.attributes)
         if not isinstance(attributes, dict):
             return own if span.attributes is None else own | {"unparsed": span.attributes}
-        return (
-            own | {f"attributes.{key}" if key in {*own, "status"} else key: value for key, value in attributes.items()}
-        )
+        reserved = {*own, "status"}
+        return own | {f"attributes.{key}" if key in reserved else key: value for key, value in attributes.items()}
 
     files = group(brute_force.exported_spans(awkward), lambda span: f"projects/{span.project}/traces.json")
     assert ending_in(exported, "traces.json") == {path: list(map(record, spans)) for path, spans in files.items()}
@@ -61,25 +60,24 @@ def test_spans_keep_every_column_and_attribute(exported, awkward):
 @pytest.mark.parametrize(("name", "human"), [("evaluations.json", False), ("annotations.json", True)])
 def test_feedback_is_split_by_kind_in_source_order(exported, awkward, name, human):
     def fields(row):
-        return row.span_id, row.annotation_name, row.annotator_kind, row.label, brute_force.finite(
-            row.score
-        ), row.explanation
+        score = brute_force.finite(row.score)
+        return row.span_id, row.annotation_name, row.annotator_kind, row.label, score, row.explanation
 
     rows = [row for row in brute_force.exported_feedback(awkward) if (row.annotator_kind == "HUMAN") == human]
     expected = {
         path: list(map(fields, found))
         for path, found in group(rows, lambda row: f"projects/{row.project}/{name}").items()
     }
-    assert {
-        path: list(map(brute_force.feedback_fields, found)) for path, found in ending_in(exported, name).items()
-    } == expected
+    files = ending_in(exported, name)
+    assert {path: list(map(brute_force.feedback_fields, found)) for path, found in files.items()} == expected
 
 
 def test_metadata_is_written_where_there_is_some(exported, awkward):
+    def document(text):
+        return {"unparsed": text} if load(text) is INVALID else load(text)
+
     expected = {
-        f"projects/{row.project}/project_metadata.json": {"unparsed": row.metadata} if load(
-            row.metadata
-        ) is INVALID else load(row.metadata)
+        f"projects/{row.project}/project_metadata.json": document(row.metadata)
         for row in awkward.projects
         if row.metadata is not None and brute_force.is_folder_name(row.project)
     }

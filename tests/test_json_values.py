@@ -56,9 +56,8 @@ def random_text(choose, depth=0):
     values = [random_text(choose, depth + 1) for _ in range(choose.randrange(4))]
     if kind < 0.7:
         return "[" + space + f"{space},".join(values) + "]"
-    return "{" + ",".join(
-        f"{space}{key}{space}:{value}" for key, value in zip(choose.sample(STRINGS, 4), values)
-    ) + space + "}"
+    members = (f"{space}{key}{space}:{value}" for key, value in zip(choose.sample(STRINGS, 4), values))
+    return "{" + ",".join(members) + space + "}"
 
 
 def damaged(choose, text):

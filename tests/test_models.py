@@ -31,9 +31,8 @@ def test_verdict_predictions_cover_every_scored_span_and_beat_the_mean(spark, ta
     train, test = ([row[3:] for row in predicted if row[2] == wanted] for wanted in ("train", "test"))
     if len(train) >= 100 and len(test) >= 50:
         mean = fmean(verdict for verdict, _ in train)
-        assert fmean((verdict - chance) ** 2 for verdict, chance in test) <= 0.85 * fmean(
-            (verdict - mean) ** 2 for verdict, _ in test
-        )
+        baseline_error = fmean((verdict - mean) ** 2 for verdict, _ in test)
+        assert fmean((verdict - chance) ** 2 for verdict, chance in test) <= 0.85 * baseline_error
 
 
 def test_held_out_verdicts_do_not_reach_the_model(spark, sample):
@@ -57,9 +56,8 @@ def test_degenerate_training_sets_still_give_a_probability(spark, training, low,
     rows = [("train", *pair) for pair in training] + [("unlabelled", 0.9, None)]
     scored = spark.createDataFrame(rows, "role string, score double, verdict int")
     scored = scored.withColumns({name: F.lit("same") for name in ("project", "span_id", *verdicts.CATEGORIES)})
-    assert low <= verdicts.predict(verdicts.fit(scored), scored).where(
-        "role = 'unlabelled'"
-    ).first().probability <= high
+    predicted = verdicts.predict(verdicts.fit(scored), scored)
+    assert low <= predicted.where("role = 'unlabelled'").first().probability <= high
 
 
 def test_pooling_score_ranges_first_gives_the_exact_isotonic_fit(spark, settings):
