@@ -14,7 +14,12 @@ from spanlake.core.concurrency import run_together
 from spanlake.core.keyed import flag_matches, lookup
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions import json_values as js
-from spanlake.operators.feedback import annotations_by_span, clean_annotations, evaluations_by_span
+from spanlake.operators.feedback import (
+    annotations_by_span,
+    clean_annotations,
+    evaluations_by_span,
+    set_long_notes_aside,
+)
 from spanlake.operators.outcomes import ledger_entries, merge_ledger, pending_projects, project_outcomes
 from spanlake.operators.wide import ANNOTATION, EVAL, widen
 from spanlake.schemas import SPAN_KEY, SPAN_TEXT_KEYS
@@ -62,11 +67,11 @@ def _write_projects(
     def from_file(kind: str) -> DataFrame:
         return feedback.where(F.col("source_file") == kind)
 
-    spans, evaluations, annotations = run_together(
+    spans, evaluations, (annotations, long_notes) = run_together(
         scratch.spark,
         lambda: archive_records.read_spans(scan),
         lambda: scratch.stage(evaluations_by_span(from_file(EVALUATIONS))),
-        lambda: scratch.stage(_mark_loaded(clean_annotations(annotations_by_span(from_file(ANNOTATIONS))), scan)),
+        lambda: _prepare_annotations(from_file(ANNOTATIONS), scan, scratch),
     )
     loaded, pending = (annotations.where(condition).drop("loaded") for condition in ("loaded", "NOT loaded"))
     _, wide_annotations = run_together(
@@ -78,11 +83,15 @@ def _write_projects(
         scratch.spark,
         lambda: target.annotation_table.append(wide_annotations, version),
         lambda: target.pending_table.append(pending, version),
+        lambda: target.long_notes_table.append(long_notes, version),
     )
     return evaluations, loaded
 
 
-def _mark_loaded(annotations: DataFrame, scan: ArrayScan) -> DataFrame:
+def _prepare_annotations(feedback: DataFrame, scan: ArrayScan, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Cleaned per-span annotations, marked by whether their span is `loaded`, and the notes too long for them."""
+    feedback, long_notes = set_long_notes_aside(feedback)
+    cleaned = clean_annotations(annotations_by_span(feedback))
     span_id = js.as_text(F.col("record")[SPAN_TEXT_KEYS["span_id"]]).alias("span_id")
     spans = scan.records().where(F.col("kind") == TRACES).select("project", span_id)
-    return flag_matches(annotations, spans, SPAN_KEY, "loaded")
+    return scratch.stage(flag_matches(cleaned, spans, SPAN_KEY, "loaded")), long_notes

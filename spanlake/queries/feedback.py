@@ -62,8 +62,11 @@ def load_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the annotations whose spans are indexed and recent, holding back the rest; the outcome per span."""
     source = SourceTables(spark, data_dir)
     readiness = annotation_release.span_readiness(source["spans"], source["target_spans"])
-    cleaned = feedback.clean_annotations(feedback.annotations_by_span(source["feedback"]))
-    return annotation_load.load_annotations(cleaned, readiness, AS_OF, Scratch(spark, "load-annotations").path("load"))
+    rows, long_notes = feedback.set_long_notes_aside(source["feedback"])
+    folder = Scratch(spark, "load-annotations").path("load")
+    long_notes.write.parquet(f"{folder}/long_notes")
+    cleaned = feedback.clean_annotations(feedback.annotations_by_span(rows))
+    return annotation_load.load_annotations(cleaned, readiness, AS_OF, folder)
 
 
 def retry_pending_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

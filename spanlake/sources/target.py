@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup
 from spanlake.functions.json_values import CELL
-from spanlake.schemas import TABLES
+from spanlake.schemas import LONG_NOTES, TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 
 _SPANS = f"""
@@ -32,10 +32,11 @@ class TraceTarget:
         self.span_table = VersionedTable(spark, f"{folder}/spans", _SPANS, growing=True)
         self.annotation_table = VersionedTable(spark, f"{folder}/annotations", _ANNOTATIONS, growing=True)
         self.pending_table = VersionedTable(spark, f"{folder}/pending_annotations", _PENDING_ANNOTATIONS)
+        self.long_notes_table = VersionedTable(spark, f"{folder}/long_notes", LONG_NOTES)
         self._projects = VersionedTable(spark, f"{folder}/projects", "project string")
 
     def next_version(self) -> int:
-        tables = (self.span_table, self.annotation_table, self.pending_table, self._projects)
+        tables = (self.span_table, self.annotation_table, self.pending_table, self.long_notes_table, self._projects)
         return 1 + max(table.last_version() for table in tables)
 
     def publish(self, projects: DataFrame, version: int) -> None:
@@ -51,6 +52,10 @@ class TraceTarget:
         """Cleaned annotations, in per-span form, whose span was not among those loaded."""
         return self._published(self.pending_table)
 
+    def long_notes(self) -> DataFrame:
+        """The notes that were too long for an annotation's `notes` cell, in parts."""
+        return self._published(self.long_notes_table)
+
     def _published(self, table: VersionedTable) -> DataFrame:
         current = self._projects.read_versioned().groupBy("project").agg(F.max(VERSION).alias(VERSION))
         return lookup(table.read_versioned(), current, ["project", VERSION], "left_semi").drop(VERSION)

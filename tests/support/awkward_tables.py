@@ -140,9 +140,9 @@ class _Maker(random.Random):
 
     def feedback(self):
         return {
-            "project": self.pick("p", "p", "p", self.choice([*PROJECTS, *BAD_PROJECTS])),
+            "project": self.pick("p", self.choice([*PROJECTS, *BAD_PROJECTS])),
             "span_id": self.pick("s0", self.choice(SPAN_IDS), self.choice([*SPAN_IDS, "gone"])),
-            "annotation_name": self.choice(NAMES),
+            "annotation_name": self.pick("Correctness", *NAMES),
             "annotator_kind": self.choice(KINDS),
             "label": self.choice(LABELS),
             "score": self.choice(SCORES),
@@ -232,7 +232,7 @@ class _Maker(random.Random):
             }
             files |= {f"projects/{project}/{name}": content for name, content in self.some(0.9, **contents).items()}
         ids = [name for name in DATASET_IDS if "/" not in name]
-        for folder in PROJECTS:
+        for folder in [*PROJECTS, "f1", "f2", "f3"]:
             names = [*DATASET_NAMES, *(f"{folder}{number}" for number in range(6))]
             catalogue = [{"id": self.choice([*ids, None])} | self.some(0.8, name=self.choice(names)) for _ in range(8)]
             contents = {"datasets.json": self.file(catalogue)}
@@ -247,7 +247,7 @@ class _Maker(random.Random):
                 ]
                 contents[f"dataset_{dataset_id}_experiments.json"] = self.file(nested)
                 contents[f"dataset_{dataset_id}_examples.json"] = self.file(
-                    [self.example_record() for _ in range(self.randrange(7))]
+                    [self.example_record() for _ in range(self.randrange(12))]
                 )
             files |= {f"datasets/{folder}/{name}": content for name, content in self.some(0.85, **contents).items()}
         return [
@@ -328,7 +328,7 @@ def awkward_tables(seed):
         return {"project": project, "import_date": "2024-01-01T00:00:00"} | outcome | counts
 
     experiments = make.ordered([experiment() for _ in range(70)])
-    responses = [row | {"response_id": row["ord"]} for row in make.ordered([make.response() for _ in range(120)])]
+    responses = [row | {"response_id": row["ord"]} for row in make.ordered([make.response() for _ in range(500)])]
     target_spans = [loaded(span) for span in make.sample(spans, 90)]
     return {
         "projects": [
@@ -340,7 +340,7 @@ def awkward_tables(seed):
         "datasets": [
             {"dataset_id": name, "ord": make.randrange(4), "name": make.choice(DATASET_NAMES)} for name in DATASET_IDS
         ],
-        "examples": make.ordered([example() for _ in range(120)]),
+        "examples": make.ordered([example() for _ in range(250)]),
         "experiments": experiments,
         "task_runs": make.ordered([task_run(make.choice(experiments[:60])) for _ in range(700)]),
         "api_responses": responses + make.sample(responses, 15),

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from spanlake import cli
+from spanlake.operators import feedback
 from spanlake.operators.examples import fields_as_columns
 from spanlake.operators.wide import drop_empty_columns
 from spanlake.plans import flows, trace_import
@@ -91,6 +92,21 @@ def test_spans_and_feedback_reach_the_target_typed_repaired_and_wide(spark, tmp_
     ]
 
 
+def test_notes_too_long_for_a_cell_are_stored_whole_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feedback, "MAX_NOTES_BYTES", 1000)
+    remarks = [str(number) for number in range(70_000)]
+    annotations = [judgement("hot", "n", "HUMAN", "x", explanation=remark) for remark in remarks]
+    annotations.append(judgement("calm", "n", "HUMAN", "y", explanation="short"))
+    files = {"projects/p/traces.json": [span("hot"), span("calm")], "projects/p/annotations.json": annotations}
+    write_archive(tmp_path / "archive", files)
+    assert run_traces(spark, tmp_path)["p"]["human_annotations_count"] == 2
+
+    target = TraceTarget(spark, tmp_path / "target")
+    assert_same_rows(target.annotations().drop("project"), [("hot", "x", None), ("calm", "y", "short")])
+    parts = [row.notes for row in target.long_notes().where("span_id = 'hot'").orderBy("part").collect()]
+    assert len(parts) == 2 and " | ".join(parts).split(" | ") == remarks
+
+
 def test_split_files_import_like_whole_ones(spark, awkward, awkward_archive, tmp_path):
     target = TraceTarget(spark, tmp_path)
     ledger = frame(spark, "import_ledger", map(vars, awkward.import_ledger))
