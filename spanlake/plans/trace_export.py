@@ -13,6 +13,7 @@ from spanlake.operators.datasets import ERROR
 from spanlake.operators.feedback import feedback_for_spans
 from spanlake.operators.outcomes import EXPORTED
 from spanlake.operators.spans import cap_per_project, select_projects
+from spanlake.schemas import SPAN_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, METADATA, TRACES, is_file_name, project_path
 from spanlake.sources.json_documents import write_arrays, write_files
@@ -43,7 +44,7 @@ def export_traces(
     if span_cap is not None:
         capped = cap_per_project(spans, [span_cap])
         spans, dropped = capped.spans, capped.report.selectExpr("project", "dropped AS dropped_spans")
-    feedback = feedback_for_spans(select_projects(feedback, project_names), spans)
+    feedback = select_projects(feedback, project_names)
 
     report = _report(listed, spans, feedback)
     report = checkpoint(report if dropped is None else report.join(dropped, "project", "left").fillna(0))
@@ -53,7 +54,7 @@ def export_traces(
     run_together(
         projects.sparkSession,
         lambda: _write_spans(spans, report, archive_folder),
-        lambda: _write_feedback(feedback, report, archive_folder),
+        lambda: _write_feedback(feedback_for_spans(feedback, spans), report, archive_folder),
         lambda: write_files(metadata, archive_folder),
     )
     reason = F.when(F.col("status") == ERROR, "Project name cannot be used as a folder name")
@@ -65,8 +66,13 @@ def _report(listed: DataFrame, spans: DataFrame, feedback: DataFrame) -> DataFra
     span_counts = spans.groupBy("project").agg(
         F.count("*").alias("span_count"), F.count_distinct("trace_id").alias("trace_count")
     )
-    feedback_counts = feedback.groupBy("project").agg(
-        F.count_if(~is_human()).alias("evaluation_count"), F.count_if(is_human()).alias("annotation_count")
+    per_span = feedback.groupBy(*SPAN_KEY).agg(
+        F.count_if(~is_human()).alias("evaluations"), F.count_if(is_human()).alias("annotations")
+    )
+    feedback_counts = (
+        feedback_for_spans(per_span, spans)
+        .groupBy("project")
+        .agg(F.sum("evaluations").alias("evaluation_count"), F.sum("annotations").alias("annotation_count"))
     )
     status = F.when(is_file_name(F.col("project")), EXPORTED).otherwise(ERROR).alias("status")
     counted = listed.join(span_counts, "project", "left").join(feedback_counts, "project", "left")
