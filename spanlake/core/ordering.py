@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 BLOCK_BITS = (16, 24)
 
 
-def with_offset(rows: DataFrame, group: Sequence[str], order: str, weight: str, name: str = "offset") -> DataFrame:
-    """Add the total `weight` of the group's earlier rows."""
+def with_offset(
+    rows: DataFrame, group: Sequence[str], order: str, weight: str, block_bits: Sequence[int] = BLOCK_BITS
+) -> DataFrame:
+    """Add the total `weight` of the group's earlier rows as `offset`."""
 
     def add(left: Column, right: Column) -> Column:
         return F.coalesce(left + right, left, right)
 
-    return _with_preceding(rows, group, order, weight, name, F.sum, add, BLOCK_BITS).fillna(0, [name])
+    return _with_preceding(rows, group, order, weight, "offset", F.sum, add, block_bits).fillna(0, ["offset"])
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
@@ -35,7 +37,7 @@ def nth_values(rows: DataFrame, group: Sequence[str], order: str, ranks: Sequenc
     """
     keys = ["_block", *group]
     blocked = rows.select(*group, order, F.shiftright(order, BLOCK_BITS[0]).alias("_block"))
-    blocks = with_offset(blocked.groupBy(*keys).count(), group, "_block", "count")
+    blocks = with_offset(blocked.groupBy(*keys).count(), group, "_block", "count", BLOCK_BITS[1:])
     wanted = (
         blocks.withColumn("rank", F.explode(F.lit(list(ranks)).cast("array<bigint>")))
         .withColumn("_place", F.col("rank") - F.col("offset"))

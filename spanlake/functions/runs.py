@@ -9,7 +9,7 @@ from spanlake.functions.text import empty_to_null, has_text, strip
 
 # Keys that may hold a run's outcome, in order of preference.
 OUTCOME_KEYS = ("output", "result", "response", "answer")
-# Keys under which clients have been seen to put the example id, in order of preference.
+# Keys that may hold the id of a run's example, in order of preference.
 EXAMPLE_ID_KEYS = ("dataset_example_id", "example_id", "exampleId", "example", "id")
 # Keys that are not carried along as extra fields, because the target assigns or derives them.
 CONSUMED_KEYS = ("dataset_example_id", "experiment_id", "id", "output", "result", "example_id")

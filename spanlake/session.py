@@ -26,7 +26,7 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create the session. Without `master`, the one given to spark-submit applies."""
+    """Get or create the session, with `settings` overriding `SETTINGS`. Without `master`, spark-submit's applies."""
     builder = SparkSession.builder.appName("spanlake").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.frames import one_row
 from spanlake.core.scratch import Scratch
-from spanlake.sources.json_arrays import ArrayScan, explode_segments, summarize_files
+from spanlake.sources.json_arrays import ArrayScan, explode_segments, file_summaries
 from spanlake.sources.json_documents import write_files
 from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
 
@@ -111,7 +111,7 @@ class PackedArchive(Archive):
     def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
         whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
         rows = explode_segments(files.selectExpr(*FILE_COLUMNS, *whole, "content AS text"), watched_keys)
-        return ArrayScan(rows, summarize_files(rows, FILE_COLUMNS), FILE_COLUMNS, any_split=False)
+        return ArrayScan(rows, file_summaries(rows, FILE_COLUMNS), FILE_COLUMNS, any_split=False)
 
     def contents(self, files: DataFrame) -> DataFrame:
         return files.select(*FILE_COLUMNS, "content")
@@ -171,7 +171,7 @@ class FolderArchive(Archive):
     def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
         extent = Extent.of(files)
         rows = self.scratch.stage(explode_segments(self._segments(files, extent, self._range_bytes), watched_keys))
-        summaries, any_split = summarize_files(rows, FILE_COLUMNS), extent.largest > self._range_bytes
+        summaries, any_split = file_summaries(rows, FILE_COLUMNS), extent.largest > self._range_bytes
         return ArrayScan(rows, self.scratch.stage(summaries) if any_split else summaries, FILE_COLUMNS, any_split)
 
     def contents(self, files: DataFrame) -> DataFrame:

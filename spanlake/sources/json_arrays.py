@@ -31,7 +31,7 @@ def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFr
     )
 
 
-def summarize_files(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+def file_summaries(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     """Per file: its number of `records` (null if unreadable), the watched `keys` it has, and any read `error`."""
     return rows.where("index IS NULL OR index = 0").groupBy(*file_columns).agg(
         F.expr("if(count(count) = count(*), max(first_pos + count), NULL) AS records"),
@@ -43,7 +43,7 @@ def summarize_files(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ArrayScan:
-    """What was read from some files: the `rows` of `explode_segments` and the `files` of `summarize_files`.
+    """What was read from some files: the `rows` of `explode_segments` and the `files` of `file_summaries`.
 
     `file_columns` identify a file, and `any_split` tells whether some file has several segments.
     """
