@@ -56,14 +56,20 @@ class AnnotationGate(StreamJob):
         # An annotation touches its span's state without changing it, so the same batch reports that state.
         touches = annotations.selectExpr(*SPAN_KEY, "false AS indexed")
         events = touches.union(target_spans.where("indexed_at IS NOT NULL").selectExpr(*SPAN_KEY, "true"))
-        span_states = (
+        indexings = (
             with_batch_time(events)
             .groupBy(*SPAN_KEY)
             .agg(
-                F.expr("bool_or(indexed) AS indexed"),
-                F.expr("min(if(indexed, batch_time, NULL)) = max(batch_time) AS newly_indexed"),
+                F.expr("min(if(indexed, batch_time, NULL)) AS first_time"),
+                F.expr("max(if(indexed, batch_time, NULL)) AS last_time"),
             )
         )
+        # Times are only tested for equality, so a clock that steps back after a restart does no harm.
+        span_states = with_batch_time(indexings).selectExpr(
+            *SPAN_KEY,
+            "first_time IS NOT NULL AS indexed",
+            "first_time = batch_time AND last_time = batch_time AS newly_indexed",
+        )
         return annotations.unionByName(span_states, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -103,6 +103,23 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
     assert_same_rows(deliver(30, 60), [(3,)])
 
 
+def test_an_annotation_is_released_once_whichever_side_comes_first(spark, tmp_path):
+    job, inboxes = AnnotationGate(spark, tmp_path / "job"), [tmp_path / "feedback", tmp_path / "target_spans"]
+
+    def deliver(step, annotated, indexed):
+        annotations = [{"ord": step, "span_id": annotated, "annotator_kind": "HUMAN"}]
+        for inbox, rows in zip(inboxes, (annotations, [{"span_id": indexed, "indexed_at": NOON}])):
+            inbox.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(inbox.name, rows), inbox / f"{step}.parquet")
+        streams = (spark.readStream.schema(TABLES[inbox.name]).parquet(str(inbox)) for inbox in inboxes)
+        job.start(*streams).awaitTermination()
+        return job.result().select("span_id", "state")
+
+    assert_same_rows(deliver(0, annotated="a", indexed="b"), [("a", "held")])
+    assert_same_rows(deliver(1, annotated="b", indexed="a"), [("a", "released"), ("b", "released")])
+    assert_same_rows(deliver(2, annotated="c", indexed="a"), [("a", "released"), ("b", "released"), ("c", "held")])
+
+
 def test_a_watched_archive_imports_each_project_once(spark, tmp_path):
     record = {"context.span_id": "s", "context.trace_id": "t", "name": "n"}
     archive = write_archive(
