@@ -1,14 +1,24 @@
 """File operations on any location that Spark can address."""
 
+import math
 import re
-from posixpath import basename, dirname
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+from posixpath import basename, dirname, join
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spanlake.core.frames import one_row
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRIES = "path string, size bigint"
+_BATCH_ENTRIES = 10_000
 
 
 class HadoopFolder:
@@ -23,6 +33,9 @@ class HadoopFolder:
     def child(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path(self.location))
+
     def parents_of(self, pattern: str) -> list[str]:
         """For each path that matches a glob pattern, the name of the folder that holds it."""
         found = self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []
@@ -54,3 +67,38 @@ def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
     filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
     return filesystem, root.rstrip("/") + parts["path"]
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `path` and the `size` of every file below a folder, listed anew each time the frame is used.
+
+    Spark's own file sources cannot do this: they pass over empty files and names that start with `_` or `.`,
+    and keep the whole listing in one process. Here one task finds the folders two levels down, and many list those.
+    """
+    root = HadoopFolder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"the folder {root.location} does not exist")
+    return (
+        one_row(spark, F.expr("'' AS path"), F.expr("bigint(NULL) AS size"))
+        .mapInArrow(partial(_open_folders, root.location, 2), _ENTRIES)
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(_open_folders, root.location, math.inf), _ENTRIES)
+    )
+
+
+def _open_folders(root: str, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, that is each entry without a size, by what it holds down to `levels` deep."""
+    filesystem, base = open_location(root)
+
+    def opened(path: str, size: int | None, levels_left: float) -> Iterator[dict]:
+        if size is not None or not levels_left:
+            yield {"path": path, "size": size}
+            return
+        for info in filesystem.get_file_info(arrow_fs.FileSelector(join(base, path))):
+            found_size = None if info.type == arrow_fs.FileType.Directory else info.size or 0
+            yield from opened(join(path, info.base_name), found_size, levels_left - 1)
+
+    for batch in batches:
+        entries = (entry for row in batch.to_pylist() for entry in opened(row["path"], row["size"], levels))
+        while some := list(islice(entries, _BATCH_ENTRIES)):
+            yield pa.RecordBatch.from_pylist(some, batch.schema)
