@@ -1,7 +1,7 @@
 """Encode and decode documents with the automaton compiled from a byte-level BPE tokenizer's merges."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -52,7 +52,7 @@ class BpeCodec:
         return texts_of(docs).mapInArrow(partial(_encode, self._encoder), "doc_id long, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `ids` and their `decoded` text. Null and unknown ids are skipped; a null list is empty."""
+        """Each row's `doc_id`, `ids` and `decoded` text. Null and unknown ids are skipped; a null list is empty."""
         rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
         return self._with_decoded(rows, iter)
 
@@ -60,7 +60,7 @@ class BpeCodec:
         """`decode(encode(docs))` in one pass."""
         return self._with_decoded(texts_of(docs), partial(_encode, self._encoder))
 
-    def _with_decoded(self, rows: DataFrame, to_ids) -> DataFrame:
+    def _with_decoded(self, rows: DataFrame, to_ids: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
         emit = self._emit
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

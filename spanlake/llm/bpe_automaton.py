@@ -131,8 +131,8 @@ def _compile_matcher(spelling: dict[int, tuple[int, ...]], count: int) -> Tables
             queue.append(child)
 
     steps = sorted((node * SYMBOLS + symbol, to) for node, arcs in enumerate(children) for symbol, to in arcs.items())
-    step_keys, step_nodes = zip(*steps)
-    named = {"step_keys": step_keys, "step_nodes": step_nodes, "fallback": fallback, "longest": longest, "shorter": shorter}
+    keys, nodes = zip(*steps)
+    named = {"step_keys": keys, "step_nodes": nodes, "fallback": fallback, "longest": longest, "shorter": shorter}
     return {name: np.array(values) for name, values in named.items()}
 
 

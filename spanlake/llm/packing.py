@@ -103,7 +103,8 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = COSTS, group_p
         order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_start", "ascending")]
         group = group.drop_columns("group").sort_by(order)
         sequence, position, chosen = map(np.array, best_fit(group["n_tokens"].to_pylist(), costs))
-        added = {"sequence_id": sequence * groups + key[0].as_py(), "sequence_length": chosen[sequence], "position": position}
+        sequence_id = sequence * groups + key[0].as_py()
+        added = {"sequence_id": sequence_id, "sequence_length": chosen[sequence], "position": position}
         return pa.table(dict(zip(group.column_names, group.columns)) | added)
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "doc_start"), F.lit(groups)))

@@ -66,7 +66,8 @@ def count_repeated_words(all_words: Column) -> Column:
 
 def _repeated_starts(ordered: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
-        return (window["words"] == F.get(ordered, at - 1)["words"]) | (window["words"] == F.get(ordered, at + 1)["words"])
+        before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+        return (window["words"] == before["words"]) | (window["words"] == after["words"])
 
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -131,16 +132,14 @@ def estimate_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = 50
 
     try:
         overhead = min(run(F.col("text") == "")[1] for _ in range(2))
-        runs = [run(rule.rejects(F.col("text"))) for rule in rules]
+        runs = [(rule, *run(rule.rejects(F.col("text")))) for rule in rules]
     finally:
         sample.unpersist()
-    return [
-        RuleEstimate(rule, share, max(seconds - overhead, _LEAST_SECONDS)) for rule, (share, seconds) in zip(rules, runs)
-    ]
+    return [RuleEstimate(rule, share, max(seconds - overhead, _LEAST_SECONDS)) for rule, share, seconds in runs]
 
 
 def order_rules(estimates: Sequence[RuleEstimate]) -> list[Rule]:
-    """The rules by falling rejection per cost. Of those that tie, such as by rejecting nothing, the cheaper is first."""
+    """The rules by falling rejection per cost. Of those that tie, as by rejecting nothing, the cheaper is first."""
     ranked = sorted(estimates, key=lambda estimate: (-estimate.selectivity / estimate.seconds, estimate.seconds))
     return [estimate.rule for estimate in ranked]
 

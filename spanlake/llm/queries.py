@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.scratch import Scratch
-from spanlake.llm import packing, quality, secret_scan, token_store
+from spanlake.llm import embedding_dedup, packing, quality, repeated_passages, secret_scan, token_store
 from spanlake.llm.bpe import BpeCodec
+from spanlake.llm.line_dedup import LineIndex
+from spanlake.llm.lsh_forest import LshForest
 from spanlake.llm.tokenizing import tokenizer_path
 from spanlake.sources.tables import SourceTables
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "embeddings": "vec_id long, embedding array<double>, label int",
+    "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
 }
 TOKENIZER = "word_bpe_49k.json"
@@ -48,6 +50,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding, how many others lie within a cosine of 0.95, and the component that those links form."""
+    return embedding_dedup.link_embeddings(read_table(spark, folder, "embeddings"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: a count per pattern, a digest of the patterns' spans, and all spans as text."""
     docs = read_table(spark, folder)
@@ -57,7 +64,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return secret_scan.find_secrets(docs, scanner).select(
         "doc_id",
@@ -72,6 +80,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder), tokenizer_path(TOKENIZER))
 
 
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut out every repeated passage of 100 bytes or more; what each document loses, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_passages.remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def dropped_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the long lines that three or more documents share; how many each loses, and a digest of the rest."""
+    docs = read_table(spark, folder)
+    cleaned = LineIndex.empty(spark).insert(docs).report(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many others share 80% of their five-word shingles with it, and the class they form."""
+    return LshForest().link(read_table(spark, folder))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document, and whether the cascade of rules keeps it."""
     return quality.assess_documents(read_table(spark, folder))

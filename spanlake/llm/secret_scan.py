@@ -90,8 +90,9 @@ class SecretScanner:
         return float(self.log_ratio[codes[:-2], codes[1:-1], codes[2:]].mean(dtype=np.float64))
 
     def spans(self, text: str) -> list[Span]:
-        """The secrets in a text by start and kind. A random string that lies within a pattern's span is not repeated."""
-        found = [Span("assign", *match.span(1)) for match in _ASSIGNMENT.finditer(text) if len(match[1]) >= _MIN_ASSIGNED]
+        """The secrets in a text by start and kind. A random string within a pattern's span is not listed again."""
+        assignments = _ASSIGNMENT.finditer(text)
+        found = [Span("assign", *match.span(1)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
         candidates = list(_CANDIDATE.finditer(text))
         for run in candidates:
             found += [Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text, *run.span())]
@@ -204,6 +205,6 @@ def _identifier(words: Column, seed: Column) -> Column:
 def _random_string(seed: Column) -> Column:
     digits = F.sha2(seed.cast("string"), 256)
     base64 = F.base64(F.unhex(digits))
-    base62 = F.translate(base64, "+/", "")
-    styles = F.array(digits, F.upper(digits), base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62))
+    url_safe, base62 = F.translate(base64, "+/", "-_"), F.translate(base64, "+/", "")
+    styles = F.array(digits, F.upper(digits), base64, url_safe, base62, F.upper(base62), F.lower(base62))
     return F.substring(_pick(styles, seed), 1, 32)

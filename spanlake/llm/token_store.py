@@ -40,7 +40,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode every whole text, append `end_id`, and write the ids in ascending `doc_id` order to a new folder.
 
     `percentile` is the share of a block's ids that must fit its bit width. There is one shard per
-    shuffle partition, written as a stream, so neither long texts nor large shards are held in memory.
+    shuffle partition. It is written as a stream, so its size does not matter for memory.
 
     A null or empty text is stored as just the end id. A row without an id has no place in the order
     and is left out. Of rows that share an id, the text that sorts last is stored. Other columns are
@@ -72,8 +72,8 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: range | None = N
             "last_doc_id": F.least("last_doc_id", F.lit(doc_ids.stop - 1)),
         }
         shards = shards.withColumns(bounds).where("first_doc_id <= last_doc_id")
-    spread = shards.repartition(max(1, shards.count()))
-    return spread.mapInArrow(partial(_read_shards, store.location), "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return shards.repartition(max(1, shards.count())).mapInArrow(partial(_read_shards, store.location), schema)
 
 
 class Shard:
@@ -145,7 +145,8 @@ def _read_shards(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         with filesystem.open_input_file(f"{base}/{entry['file']}") as file:
             shard = Shard(file)
             doc_ids, offsets = shard.documents["doc_id"], offsets_of(shard.documents["n_tokens"])
-            first, last = doc_ids.searchsorted(entry["first_doc_id"]), doc_ids.searchsorted(entry["last_doc_id"], "right")
+            first = doc_ids.searchsorted(entry["first_doc_id"])
+            last = doc_ids.searchsorted(entry["last_doc_id"], "right")
             doc_ids, offsets = doc_ids[first:last], offsets[first : last + 1]
             for start, stop in cuts(offsets, _STEP_TOKENS):
                 bounds = offsets[start : stop + 1]

@@ -109,7 +109,8 @@ class PieceSplitter:
         plain = words.filter(is_plain)
         halves = pa.concat_arrays([pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), pc.utf8_ltrim(plain, _LETTERS)])
         paired = halves.view(pa.binary()).take(np.arange(len(halves)).reshape(2, -1).T.ravel())
-        split = pa.concat_arrays([lists(2 * np.arange(len(plain) + 1), paired), self._split_any(words.filter(~is_plain))])
+        others = self._split_any(words.filter(~is_plain))
+        split = pa.concat_arrays([lists(2 * np.arange(len(plain) + 1), paired), others])
         return split.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
 
@@ -146,9 +147,8 @@ def _build_library_encoder(definition: str) -> Encode:
     def encode_pieces(pieces: pa.Array) -> pa.ListArray:
         ids, offsets = [], [0]
         for piece in pieces.to_numpy(zero_copy_only=False):
-            spelling = piece.decode("latin-1")
-            is_printable = piece.isalpha()
-            ids += [token.id for token in tokenize(spelling if is_printable else spelling.translate(_SPELLING))]
+            spelling = piece.decode() if piece.isalpha() else piece.decode("latin-1").translate(_SPELLING)
+            ids += [token.id for token in tokenize(spelling)]
             offsets.append(len(ids))
         return lists(np.array(offsets), np.array(ids, np.int32))
 
