@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spanlake.functions import json_values as js
+from spanlake.functions import large_json
 from spanlake.functions.binding import let
 from spanlake.functions.text import empty_to_null
 
@@ -47,8 +48,8 @@ def field_writes(example_id: Column, sections: Mapping[str, Column]) -> Column:
     def open_all_levels(writes: Column) -> Column:
         # Objects cannot nest deeper than the text has opening braces.
         braces = F.regexp_count(F.array_join(writes["node"], ""), F.lit(r"\{"))
-        levels = F.array_repeat(F.lit(0), F.least(braces, F.lit(js.MAX_DEPTH)))
-        return F.aggregate(levels, writes, open_one_level)
+        limit = F.when(~F.exists(writes["node"], large_json.is_large), js.PARSER_DEPTH)
+        return F.aggregate(F.array_repeat(F.lit(0), F.least(braces, limit)), writes, open_one_level)
 
     def numbered(write: Column, seq: Column) -> Column:
         return F.struct(

@@ -12,26 +12,27 @@ parsing. The result is a *node*, a string whose first character gives its JSON t
 
 A SQL null node means "absent" or "not valid JSON". Objects are read as `map<string, node>` in
 source order. Nodes are a working form only: leave it through `as_*` or `compact`.
+
+Values beyond the limits of Spark's parser take a slower way, through `large_json`, with the same results.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spanlake.functions import large_json
 from spanlake.functions.binding import let
 from spanlake.functions.text import empty_to_null
 
-# Spark's JSON parser rejects anything nested deeper than this. Single values get a little less, so
-# that a value accepted alone is still readable inside an archive file.
-MAX_DEPTH = 1000
-_MAX_VALUE_DEPTH = MAX_DEPTH - 10
+# Spark's JSON parser rejects anything nested deeper than this.
+PARSER_DEPTH = 1000
 
 CELL = "struct<value_type:string,value:string>"
 OBJECT = "map<string,string>"
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_STRING_BODY = large_json.STRING_BODY
 _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
 # Keys and punctuation up to the next scalar. Anchoring at the previous match keeps the scan in
 # step with the quotes and leaves everything after a syntax error for the parser to reject.
@@ -39,32 +40,35 @@ _GAP = rf'\G((?:[{{,]{_SPACE}"{_STRING_BODY}"{_SPACE}:|[\[\]{{}},]|[ \t\r\n]++)*
 _NEXT_SCALAR = rf'{_GAP}(?:"({_STRING_BODY})"|({_LITERAL})(?!{_SPACE}:))'
 _NEXT_MARKED = rf'{_GAP}(?:(")\|({_STRING_BODY}")|"([^|]++)\|")'
 
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {
+    **_ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "broken",
 }
 
 
-def _parse_as(text: Column, data_type: str, max_depth: int = _MAX_VALUE_DEPTH) -> Column:
-    # Marked text holds no bare null, so finding exactly one value between these two proves that
-    # the text was a single complete value.
-    marked = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"')
-    fenced = F.concat(F.lit('{"fenced":[null,'), marked, F.lit(",null]}"))
-
+def _parse_as(text: Column, data_type: str, open_large: Callable[[Column], Column]) -> Column:
     def unfence(parsed: Column) -> Column:
         values = parsed["fenced"]
         intact = (F.size(values) == 3) & F.coalesce(values[0], values[2]).isNull()
         return F.when(parsed["broken"].isNull() & intact, values[1])
 
-    options = {**_STRICT, "maxNestingDepth": str(max_depth)}
-    return let(F.from_json(fenced, f"fenced array<{data_type}>, broken string", options), unfence)
+    def parse_marked(marked: Column) -> Column:
+        # Marked text holds no bare null, so finding exactly one value between these two proves that
+        # the text was a single complete value.
+        fenced = F.concat(F.lit('{"fenced":[null,'), marked, F.lit(",null]}"))
+        parsed = let(F.from_json(fenced, f"fenced array<{data_type}>, broken string", _STRICT), unfence)
+        large = F.when(F.octet_length(marked) > PARSER_DEPTH, let(large_json.node_of(marked), open_large))
+        return F.coalesce(parsed, large)
+
+    return let(F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"'), parse_marked)
 
 
 def parse(text: Column) -> Column:
     """The node of JSON text; null unless the text is exactly one standard JSON value."""
-    return _parse_as(text, "string")
+    return _parse_as(text, "string", lambda node: node)
 
 
 def is_valid(text: Column) -> Column:
@@ -74,27 +78,42 @@ def is_valid(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The members of JSON text; null unless the text is a valid object."""
-    return _parse_as(text, OBJECT)
+    return _parse_as(text, OBJECT, _large_members)
 
 
 def parse_records(text: Column) -> Column:
     """The members of each element of JSON text; null unless it is a valid array of objects."""
-    return _parse_as(text, f"array<{OBJECT}>", MAX_DEPTH)
+    return _parse_as(text, f"array<{OBJECT}>", _large_records)
 
 
 def members(node: Column) -> Column:
     """An object node as a map of nodes; null for other nodes."""
-    return F.from_json(F.when(is_object(node), node), OBJECT)
+    return _open(F.when(is_object(node), node), OBJECT, large_json.members)
 
 
 def elements(node: Column) -> Column:
     """An array node as an array of nodes; null for other nodes."""
-    return F.from_json(F.when(is_array(node), node), "array<string>")
+    return _open(F.when(is_array(node), node), "array<string>", large_json.elements)
 
 
 def records(node: Column) -> Column:
     """An array node as an array of maps; null unless every element is an object."""
-    return F.from_json(F.when(is_array(node), node), f"array<{OBJECT}>")
+    return _open(F.when(is_array(node), node), f"array<{OBJECT}>", _large_records)
+
+
+def _open(node: Column, data_type: str, open_large: Callable[[Column], Column]) -> Column:
+    return F.when(large_json.is_large(node), open_large(node)).otherwise(F.from_json(node, data_type, _ANY_LENGTH))
+
+
+def _large_members(node: Column) -> Column:
+    return F.when(is_object(node), large_json.members(node))
+
+
+def _large_records(node: Column) -> Column:
+    def opened(found: Column) -> Column:
+        return F.when(F.forall(found, is_object), F.transform(found, large_json.members))
+
+    return F.when(is_array(node), let(large_json.elements(node), opened))
 
 
 def string_node(text: Column) -> Column:
@@ -104,7 +123,9 @@ def string_node(text: Column) -> Column:
 
 def add_member(node: Column, key: str, scalar: Column) -> Column:
     """An object node with one more member, whose value is a scalar node."""
-    return object_text(F.array(object_body(node), member_text(F.lit(key), quote(scalar))))
+    mark = F.when(large_json.is_large(node), large_json.MARK).otherwise("")
+    body = F.concat_ws(",", object_body(node), member_text(F.lit(key), quote(scalar)))
+    return F.concat(F.lit("{"), mark, body, F.lit("}"))
 
 
 def is_string(node: Column) -> Column:
@@ -187,7 +208,7 @@ def compact(node: Column) -> Column:
 
 def _compact_non_string(node: Column) -> Column:
     unescaped = F.when(node.contains(r"\uD"), _unescape_surrogate_pairs(node)).otherwise(node)
-    unmarked = F.regexp_replace(unescaped, _NEXT_MARKED, "$1$2$3$4")
+    unmarked = F.regexp_replace(F.replace(unescaped, F.lit(large_json.MARK)), _NEXT_MARKED, "$1$2$3$4")
     return F.when(node.endswith("|"), F.substring_index(node, "|", 1)).otherwise(unmarked)
 
 

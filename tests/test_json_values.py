@@ -134,9 +134,31 @@ def test_long_and_deep_values_come_through_whole(spark):
     texts = [
         json.dumps({"k": 'x"\\' * 300_000}, separators=(",", ":")),
         json.dumps("y" * 21_000_000),
-        "[" * 900 + "]" * 900,
+        json.dumps({"k" * 60_000: 1}, separators=(",", ":")),
+        *("[" * depth + "]" * depth for depth in (900, *range(995, 1003), 20_000)),
     ]
-    assert evaluate(spark, lambda text: let(js.parse(text), js.compact) == text, texts) == [True] * 3
+    assert all(evaluate(spark, lambda text: let(js.parse(text), js.compact) == text, texts))
+    nested = evaluate(spark, lambda text: F.length(let(js.parse(text), js.elements)[0]), [f"[{texts[1]}]"])
+    assert nested == [21_000_001]
+
+
+def test_values_beyond_the_parser_limits_are_judged_and_opened_like_any_other(spark):
+    choose, deep = random.Random(4), "[" * 1001 + "]" * 1001
+    inner = {damaged(choose, random_text(choose)) for _ in range(500)} | {"1}]", '1,"k":2', '"\\x"', '"\t"'}
+    values = {text: plain_json.load(text) for text in (f'[ {{"deep": 0, "v":{text}}}, {{}}]' for text in inner)}
+    written = {
+        text: None if value is plain_json.INVALID else plain_json.compact(value) for text, value in values.items()
+    }
+    texts = [text for text, found in written.items() if not any("\ud800" <= char <= "\udfff" for char in found or "")]
+
+    def views(text):
+        large = F.replace(text, F.lit('"deep": 0'), F.lit(f'"deep": {deep}'))
+        whole = F.replace(let(js.parse(large), js.compact), F.lit(deep), F.lit("0"))
+        return F.array(whole, let(js.parse_records(large)[0]["v"], js.compact))
+
+    for text, found in zip(texts, evaluate(spark, views, texts)):
+        records = plain_json.as_records(values[text])
+        assert found == [written[text], records and plain_json.compact(records[0]["v"])], text
 
 
 def test_a_cut_off_text_full_of_quotes_is_rejected_in_one_pass(spark):
