@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
 from posixpath import basename, dirname, join
@@ -17,6 +17,9 @@ from spanlake.core.frames import one_row
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs"}
+# The limits of common file systems on one name, and of object stores on a whole key.
+_MAX_NAME_BYTES, _MAX_KEY_BYTES, _SPARE_KEY_BYTES = 255, 1024, 40
 _ENTRIES = "path string, size bigint"
 _BATCH_ENTRIES = 10_000
 
@@ -26,6 +29,7 @@ class HadoopFolder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
         path = self._path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._fs.makeQualified(path).toString()
@@ -36,10 +40,21 @@ class HadoopFolder:
     def exists(self) -> bool:
         return self._fs.exists(self._path(self.location))
 
+    def max_name_bytes(self) -> int:
+        """The longest name of an entry here. Object stores limit only the whole key, so room is left for the rest."""
+        parts = _LOCATION.fullmatch(self.location)
+        if parts["scheme"] in _OBJECT_STORES:
+            return _MAX_KEY_BYTES - _SPARE_KEY_BYTES - len(parts["path"].encode())
+        return _MAX_NAME_BYTES
+
+    def first_match(self, pattern: str) -> str | None:
+        """The location of one entry that matches a glob pattern."""
+        found = self._glob(pattern)
+        return found[0].getPath().toString() if found else None
+
     def parents_of(self, pattern: str) -> list[str]:
         """For each path that matches a glob pattern, the name of the folder that holds it."""
-        found = self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []
-        return [basename(dirname(status.getPath().toString())) for status in found]
+        return [basename(dirname(status.getPath().toString())) for status in self._glob(pattern)]
 
     def size_of(self, name: str) -> int | None:
         """The bytes in a file or below a folder, or None if there is no such entry."""
@@ -53,6 +68,19 @@ class HadoopFolder:
         if not self._fs.rename(self._path(self.child(name)), self._path(self.child(new_name))):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._path(self.location), "fs.capability.paths.concat")
+
+    def concatenate(self, target: str, sources: Sequence[str]) -> None:
+        """Move the blocks of some files into an empty one. All are absolute paths in one folder of this store."""
+        paths = self._gateway.new_array(self._path, len(sources))
+        for at, source in enumerate(sources):
+            paths[at] = self._path(source)
+        self._fs.concat(self._path(target), paths)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []
+
 
 def escape_glob(location: str) -> str:
     """Spark's readers take paths as glob patterns; make this one literal."""

@@ -7,30 +7,25 @@ held in memory. Every file is built in a staging folder and then renamed, so rea
 version or the new one, and a retried task does no harm.
 """
 
-import os
-import shutil
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
-from posixpath import dirname, split
+from posixpath import split
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.frames import one_row
 from spanlake.functions import json_values as js
+from spanlake.sources.fragments import Fragment, publish, publish_fragments
 
 _BUFFER_BYTES = 2**20
-_RENAME_THREADS = 16
 _FRAGMENTS = "path string, partition bigint, name string, size bigint, head binary, tail binary"
-_COPIES = "target string, offset bigint, sources array<struct<separator:binary,name:string>>"
 
 
 def enclose(body: DataFrame, containers: DataFrame, opening: Column | str, closing: str, step: str) -> DataFrame:
@@ -76,18 +71,16 @@ def write_documents(pieces: DataFrame, folder: str, order: Sequence[str], text:
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write pieces that are in order already, such as one piece per file."""
     spark = pieces.sparkSession
-    root = HadoopFolder(spark, folder).location
-    filesystem, base = open_location(root)
+    root = HadoopFolder(spark, folder)
+    filesystem, base = open_location(root.location)
     staging = f"{base}/.staging-{uuid4().hex}"
     filesystem.create_dir(staging)
     try:
         content = pieces.select("path", F.col("text").cast("binary"))
         # A task reports at most two fragments: its first and its last file.
-        edges = sorted(content.mapInArrow(partial(_write_partition, root, staging), _FRAGMENTS).collect())
-        documents = {path: list(fragments) for path, fragments in groupby(edges, itemgetter("path"))}
-        staged = _join_fragments(spark, root, staging, documents)
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(lambda path: _publish(filesystem, staged[path], f"{base}/{path}"), staged))
+        edges = sorted(content.mapInArrow(partial(_write_partition, root.location, staging), _FRAGMENTS).collect())
+        by_path = groupby(edges, itemgetter("path"))
+        publish_fragments(spark, root, {path: _separated(list(written)) for path, written in by_path})
     finally:
         filesystem.delete_dir(staging)
 
@@ -96,9 +89,9 @@ def _separator(before: bytes, after: bytes) -> bytes:
     return b"" if before.endswith((b"[", b"{")) or after.startswith((b"]", b"}")) else b",\n"
 
 
-def _publish(filesystem: FileSystem, staged: str, destination: str) -> None:
-    filesystem.create_dir(dirname(destination))
-    filesystem.move(staged, destination)
+def _separated(written: list[Row]) -> list[Fragment]:
+    separators = [b"", *(_separator(left.tail, right.head) for left, right in pairwise(written))]
+    return [Fragment(separator, row.name, row.size) for separator, row in zip(separators, written)]
 
 
 def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +105,7 @@ def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch])
             raise ValueError(f"{path!r} is not a path inside {root}")
         if len(edges) == 2:
             whole = edges.pop()
-            _publish(filesystem, whole["name"], f"{base}/{whole['path']}")
+            publish(filesystem, whole["name"], f"{base}/{whole['path']}")
         name = f"{staging}/{uuid4().hex}"
         with filesystem.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as out:
             first = last = next(group)[1]
@@ -127,54 +120,3 @@ def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch])
         )
     if edges:
         yield pa.RecordBatch.from_pylist(edges)
-
-
-def _join_fragments(spark: SparkSession, root: str, staging: str, documents: dict[str, list[Row]]) -> dict[str, str]:
-    """Join the fragments of each document into one staged file, and return its name by path.
-
-    On a mounted file system every fragment is copied to its offset in parallel. Other stores can
-    only append, so there one task per document streams the finished bytes together.
-    """
-    filesystem, _ = open_location(root)
-    staged, copies = {}, []
-    for path, fragments in documents.items():
-        if len(fragments) == 1:
-            staged[path] = fragments[0].name
-            continue
-        staged[path] = f"{staging}/{uuid4().hex}"
-        separators = [b"", *(_separator(left.tail, right.head) for left, right in zip(fragments, fragments[1:]))]
-        sources = [
-            {"separator": separator, "name": fragment.name} for separator, fragment in zip(separators, fragments)
-        ]
-        if not _writes_in_place(filesystem):
-            copies.append({"target": staged[path], "offset": None, "sources": sources})
-            continue
-        offset = 0
-        for source, fragment in zip(sources, fragments):
-            copies.append({"target": staged[path], "offset": offset, "sources": [source]})
-            offset += len(source["separator"]) + fragment.size
-    if copies:
-        work = spark.createDataFrame(pa.Table.from_pylist(copies), _COPIES)
-        work.mapInArrow(partial(_copy_fragments, root), _COPIES).write.format("noop").mode("append").save()
-    return staged
-
-
-def _writes_in_place(filesystem: FileSystem) -> bool:
-    return isinstance(filesystem, LocalFileSystem)
-
-
-def _copy_fragments(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, _ = open_location(root)
-    for batch in batches:
-        for copy in batch.to_pylist():
-            if copy["offset"] is None:
-                out = filesystem.open_output_stream(copy["target"], compression=None)
-            else:
-                out = open(os.open(copy["target"], os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-                out.seek(copy["offset"])
-            with out:
-                for source in copy["sources"]:
-                    out.write(source["separator"])
-                    with filesystem.open_input_stream(source["name"], compression=None) as fragment:
-                        shutil.copyfileobj(fragment, out, _BUFFER_BYTES)
-        yield batch
