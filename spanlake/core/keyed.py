@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Several salts per task even out the luck of the hash.
+_SALTS_PER_TASK = 16
+
 
 def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Column | str = "ord") -> DataFrame:
     """One row per key, with the `columns` of the row that comes last in the order.
@@ -39,6 +42,17 @@ def keep_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def salted_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """A `left_semi` or `left_anti` join that spreads a hot key without adaptive execution, which streams turn off.
+
+    Rows are salted by a hash of `spread_by`. A key of `others` is repeated only for the salts that occur with it.
+    """
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    matching = salted.select(*keys, "_salt").distinct().join(others, list(keys), "left_semi")
+    return lookup(salted, matching, [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int, rank: str
 ) -> DataFrame:

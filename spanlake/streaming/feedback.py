@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.keyed import lookup
+from spanlake.core.keyed import salted_filter
 from spanlake.functions.feedback import is_human
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_updates, fold_evaluations
 from spanlake.schemas import SPAN_KEY, TABLES
@@ -41,7 +41,7 @@ class AnnotationGate(StreamJob):
     It reads two streams, feedback and target spans, and either may come first. The state store
     remembers since when each span is indexed. An annotation that comes too early is parked, and
     leaves in the one batch that first sees its span indexed. A stream-stream join would do the same
-    but keep all of a hot span's annotations in one task.
+    but keep all of a hot span's annotations in one task. Here they are salted over all tasks.
     """
 
     stateful = True
@@ -75,12 +75,12 @@ class AnnotationGate(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("indexed IS NULL").drop("indexed", "newly_indexed")
         indexed, newly_indexed = (batch.where(flag).select(*SPAN_KEY) for flag in ("indexed", "newly_indexed"))
-        passing = lookup(arrived, indexed, SPAN_KEY, "left_semi")
-        woken = lookup(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi")
+        passing, waiting = (salted_filter(arrived, indexed, SPAN_KEY, how, "ord") for how in ("left_semi", "left_anti"))
+        woken = salted_filter(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi", "ord")
         run_together(
             self.spark,
             lambda: self.released.append(passing.unionByName(woken), batch_id),
-            lambda: self._parked.append(lookup(arrived, indexed, SPAN_KEY, "left_anti"), batch_id),
+            lambda: self._parked.append(waiting, batch_id),
         )
         self._parked.compact_if_due(batch_id, self._still_held)
 
