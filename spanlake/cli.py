@@ -3,21 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.scratch import checkpoint
-from spanlake.operators import archive_audit
+from spanlake.operators import archive_audit, dataset_audit, verification
+from spanlake.operators.annotation_release import outcome_counts
+from spanlake.operators.examples import flatten
 from spanlake.operators.outcomes import dataset_outcomes
-from spanlake.operators.verification import compare_contents
 from spanlake.plans import flows
+from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations
 from spanlake.session import build_session
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
 from spanlake.sources.ledger import read_ledger
 from spanlake.sources.reports import LEDGER
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
+from spanlake.sources.typed_datasets import TypedDatasets
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +30,11 @@ logger = logging.getLogger(__name__)
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a flow failed or a check found a fault."""
     options = _parser().parse_args(arguments)
-    return options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    if not HadoopFolder(spark, getattr(options, options.reads)).exists():
+        logger.error("The %s folder %s does not exist", options.reads, getattr(options, options.reads))
+        return 1
+    return options.run(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,11 +47,12 @@ def _parser() -> argparse.ArgumentParser:
         "archive": "folder of the JSON archive",
         "target": "folder of the target tables",
         "results": "folder of the reports and the ledger",
+        "output": "new folder for the tables",
     }
 
     def command(name: str, run: Callable, *needed: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, reads=needed[0])
         for folder in needed:
             added.add_argument(f"--{folder}", required=True, help=folders[folder])
         return added
@@ -50,14 +60,27 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, "source", "archive", "results")
     export.add_argument("--projects", nargs="*", metavar="NAME", help="export only these projects")
     export.add_argument("--span-cap", type=int, metavar="N", help="export only each project's first N spans")
-    for flow_command in (export, command("import", _import, "archive", "target", "results")):
+    load = command("import", _import, "archive", "target", "results")
+    load.add_argument("--hold-annotations", action="store_true", help="leave all annotations to load-annotations")
+    for flow_command in (export, load):
         flow_command.add_argument("--flows", nargs="+", choices=flows.FLOWS, default=flows.FLOWS, help="default: both")
+    for annotating in (load, command("load-annotations", _load_annotations, "target", "results")):
+        annotating.add_argument(
+            "--as-of", type=_utc_time, metavar="TIME", help="pass over annotations on spans over 31 days old by then"
+        )
     command("validate", _validate, "archive").add_argument("--output", help="new folder for the list of problem files")
     command("plan", _plan, "archive", "target", "results")
     command("verify", _verify, "source", "target")
+    command("audit", _audit, "source", "target")
+    command("tabulate", _tabulate, "source", "output")
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write the source tables to an archive."""
     source = SourceTables(spark, options.source)
@@ -68,8 +91,16 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load an archive into the target, going on from where earlier runs stopped."""
+    policy = AnnotationPolicy(options.hold_annotations, options.as_of)
     with FolderArchive(spark, options.archive) as archive:
-        return _conclude(flows.import_all(archive, options.target, options.results, options.flows))
+        return _conclude(flows.import_all(archive, options.target, options.results, options.flows, policy))
+
+
+def _load_annotations(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load the annotations that imports held back and whose spans the target now has."""
+    held = load_held_annotations(TraceTarget(spark, options.target), options.results, options.as_of)
+    outcome_counts(held).orderBy("project").show(100, truncate=False)
+    return 0
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -79,7 +110,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
         verdicts.groupBy("kind", "verdict").count().orderBy("kind", "verdict").show(100, truncate=False)
         if options.output:
             verdicts.where("verdict != 'ok'").write.parquet(options.output)
-        return int(not verdicts.where("verdict IN ('malformed', 'missing_column')").isEmpty())
+        return int(not verdicts.where("verdict IN ('unreadable', 'malformed', 'missing_column')").isEmpty())
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -88,20 +119,36 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> int:
         ledger = read_ledger(f"{options.results}/{LEDGER}", archive.scratch)
         projects = archive_audit.plan_trace_import(archive, ledger).groupBy("action")
         projects.agg(F.count("*").alias("projects"), F.sum("total_bytes").alias("bytes")).show(truncate=False)
-        scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
+        scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES), keep_errors=True)
         datasets = dataset_outcomes(scan, DatasetTarget(spark, options.target).catalogue())
         datasets.groupBy("status", "error").agg(F.count("*").alias("datasets")).show(truncate=False)
     return 0
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Compare the content of all spans in the source and the target, and show the projects that differ."""
-    compared = compare_contents(
-        SourceTables(spark, options.source)["spans"], TraceTarget(spark, options.target).spans()
-    )
-    different = checkpoint(compared.where("NOT intact").drop("intact"))
-    different.orderBy(F.desc("missing_rows")).show(100, truncate=False)
-    return int(not different.isEmpty())
+    """Compare all spans and their feedback in the source and the target, and show the projects that differ."""
+    source, target = SourceTables(spark, options.source), TraceTarget(spark, options.target)
+    compared = checkpoint(verification.compare_contents(source, target))
+    compared.where(F.col("verdict") == verification.EXCLUDED).select("project", "verdict").show(100, truncate=False)
+    return _show_faults(compared.where(F.col("verdict") == verification.DIFFERS))
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Count the source's examples, experiments and runs by what became of them, and show the datasets that differ."""
+    audit = dataset_audit.audit_datasets(SourceTables(spark, options.source), DatasetTarget(spark, options.target))
+    audit.groupBy("entity", "fate").agg(F.sum("source_rows").alias("rows")).orderBy("entity", "fate").show(100, False)
+    return _show_faults(audit.where(F.col("fate") == dataset_audit.DIFFERS))
+
+
+def _tabulate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write every dataset of the source as a Parquet table with one typed column per field."""
+    TypedDatasets(spark, options.output).write(flatten(SourceTables(spark, options.source).spread("examples")))
+    return 0
+
+
+def _show_faults(faults: DataFrame) -> int:
+    faults.orderBy(F.desc("source_rows")).show(100, truncate=False)
+    return int(not faults.isEmpty())
 
 
 def _conclude(results: flows.FlowResults) -> int:

@@ -1,5 +1,6 @@
 """Working folders in the cluster's shared checkpoint storage."""
 
+import logging
 import tempfile
 from typing import Self
 from uuid import uuid4
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.filesystem import escape_glob
 
+logger = logging.getLogger(__name__)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -38,15 +41,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "staged").stage(rows)
 
 
-class Scratch:
-    """A new, empty folder. Used as a context manager, it is removed again on exit."""
+class Folder:
+    """A place for the tables that a job writes."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._folder = f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}"
+        self.location = str(location)
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        return f"{self.location}/{name}"
 
     def stage(self, rows: DataFrame, name: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Write rows as Parquet and read them back. The copy has a known size and is read by column."""
@@ -54,9 +57,23 @@ class Scratch:
         rows.write.parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
+
+class Scratch(Folder):
+    """A new, empty folder. Used as a context manager, it is removed again on exit."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{checkpoint_folder(spark)}/{purpose}-{uuid4().hex}")
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:
+    """The folder that the caller chose, or else a new one in shared storage, whose location is logged."""
+    folder = Scratch(spark, purpose) if output is None else Folder(spark, output)
+    logger.info("Writing the output of %s to %s", purpose, folder.location)
+    return folder

@@ -4,6 +4,7 @@ The target takes an annotation only after it has indexed the span, and only whil
 younger than `MAX_AGE`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from spanlake.operators.spans import current_spans
 from spanlake.schemas import SPAN_KEY
 
 MAX_AGE = timedelta(days=31)
+LOADED, PENDING, EXPIRED, FAILED = "loaded", "pending", "expired", "failed"
 
 
 def deadline() -> Column:
@@ -37,7 +39,18 @@ def span_readiness(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
 def release_outcome(as_of: datetime, ready: str) -> Column:
     """From the `span_readiness` columns: `expired`, else the word given as `ready`, else `pending`."""
     now = instant(as_of)
-    return F.when(deadline() < now, "expired").when(F.col("indexed_at") <= now, ready).otherwise("pending")
+    return F.when(deadline() < now, EXPIRED).when(F.col("indexed_at") <= now, ready).otherwise(PENDING)
+
+
+def held_outcome(as_of: datetime | None) -> Column:
+    """From whether the target `has_span` and that span's `start_time`. Without `as_of`, nothing expires."""
+    too_old = deadline() < instant(as_of) if as_of else F.lit(False)
+    return F.when(F.isnull("has_span"), PENDING).when(too_old, EXPIRED).otherwise(LOADED)
+
+
+def outcome_counts(judged: DataFrame, outcomes: Sequence[str] = (LOADED, PENDING, EXPIRED)) -> DataFrame:
+    """Per project, how many rows have each `outcome`."""
+    return judged.groupBy("project").agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes))
 
 
 def expiry_forecast(feedback: DataFrame, spans: DataFrame, as_of: datetime) -> DataFrame:

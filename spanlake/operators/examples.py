@@ -23,28 +23,17 @@ def field_rows(flat: DataFrame) -> DataFrame:
     return fields.select("*", "cell.*").drop("fields", "cell")
 
 
-def fields_as_columns(flat: DataFrame, max_columns: int = 1000) -> DataFrame:
-    """One dataset's flattened examples as a plain table, with a column for each field and nothing else.
-
-    A field is boolean, bigint or double if all its values are, and text otherwise. Fields too many
-    for one schema, or differing only in case, raise an error; use `field_rows` for those.
-    """
-    column_type = """CASE WHEN value_type = 'boolean' THEN 'boolean' WHEN value_type != 'number' THEN 'string'
-                          WHEN try_cast(value AS bigint) IS NULL THEN 'double' ELSE 'bigint' END"""
-    found = F.expr(f"collect_set({column_type}) FILTER (WHERE value IS NOT NULL)")
-    fields = (
-        field_rows(flat).where("field IS NOT NULL").groupBy("field").agg(found).orderBy("field").take(max_columns + 1)
-    )
-    if len(fields) > max_columns:
-        raise ValueError(f"the examples have more than {max_columns} different fields")
-    if len({field.lower() for field, _ in fields}) < len(fields):
-        raise ValueError("some fields differ only in case, which Spark columns cannot")
+def column_types(cells: DataFrame, *keys: str) -> DataFrame:
+    """From `field_rows`, each field's `column_type`: boolean, bigint or double if all its values are, else string."""
 
-    def column(field: str, types: list[str]) -> Column:
-        common = types[0] if len(types) == 1 else "double" if set(types) == {"bigint", "double"} else "string"
-        return F.col("fields")[field]["value"].cast(common).alias(field)
+    def every(condition: str) -> str:
+        return f"bool_and({condition}) FILTER (WHERE value IS NOT NULL)"
 
-    return flat.select(*(column(*row) for row in fields))
+    is_boolean, is_number = "value_type = 'boolean'", "value_type = 'number'"
+    is_whole = f"{is_number} AND value NOT RLIKE '[.eE]' AND try_cast(value AS bigint) IS NOT NULL"
+    column_type = f"""CASE WHEN {every(is_boolean)} THEN 'boolean' WHEN {every(is_whole)} THEN 'bigint'
+                           WHEN {every(is_number)} THEN 'double' ELSE 'string' END AS column_type"""
+    return cells.where("field IS NOT NULL").groupBy(*keys, "field").agg(F.expr(column_type))
 
 
 def type_profile(values: DataFrame, *keys: str) -> DataFrame:

@@ -13,19 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.core.frames import no_rows
 from spanlake.core.keyed import flag_matches, keep_matches, lookup
 from spanlake.core.ordering import BLOCK_BITS
-from spanlake.core.scratch import stage
 from spanlake.functions.feedback import is_human, last_filled
 from spanlake.functions.text import blank_to_null, empty_to_null, normalize_name
-from spanlake.schemas import LONG_NOTES, SPAN_KEY
+from spanlake.schemas import SPAN_KEY
 
 NAME_KEY = [*SPAN_KEY, "name"]
 EVALUATION_FIELDS = ("label", "score", "explanation")
 ANNOTATION_FIELDS = ("label", "score")
 NOTES_SEPARATOR = " | "
-MAX_NOTES_BYTES = 64 * 2**20
+# No row in Spark and no value in Parquet can reach 2 GiB.
+MAX_CELL_BYTES = 2**31 - 2**24
 
 # Each field remembers the `ord` it came from, which makes states mergeable in any order.
 EVALUATION_STATE = """
@@ -130,24 +129,15 @@ def _note_parts(feedback: DataFrame) -> DataFrame:
 def annotation_notes(feedback: DataFrame) -> DataFrame:
     """All explanations that people gave for each span, empty ones too, joined in source order.
 
-    The notes are one value, which must fit in a task. `set_long_notes_aside` makes sure of that.
+    The notes are one value, which must fit in a task.
     """
     return _note_parts(feedback).groupBy(*SPAN_KEY).agg(_joined("notes", "part"))
 
 
-def set_long_notes_aside(feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take the explanations off the spans whose notes would exceed `MAX_NOTES_BYTES`.
-
-    Returns the feedback without them, and those notes whole as `LONG_NOTES` rows, which are to be
-    joined by `NOTES_SEPARATOR` in the order of `part`.
-    """
+def unstorable_notes(feedback: DataFrame) -> DataFrame:
+    """The spans whose notes would be larger than any cell can be."""
     size = F.sum(F.octet_length("explanation") + len(NOTES_SEPARATOR)).alias("size")
-    too_long = _explained(feedback).groupBy(*SPAN_KEY).agg(size).where(F.col("size") > MAX_NOTES_BYTES)
-    if too_long.isEmpty():
-        return feedback, no_rows(feedback.sparkSession, LONG_NOTES)
-    flagged = flag_matches(feedback, stage(too_long), SPAN_KEY, "too_long")
-    kept = F.when(~(F.col("too_long") & is_human()), F.col("explanation"))
-    return flagged.withColumn("explanation", kept).drop("too_long"), _note_parts(flagged.where("too_long"))
+    return _explained(feedback).groupBy(*SPAN_KEY).agg(size).where(F.col("size") > MAX_CELL_BYTES).drop("size")
 
 
 def annotations_by_span(feedback: DataFrame) -> DataFrame:

@@ -61,17 +61,34 @@ def merge_ledger(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def dataset_outcomes(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:
-    """The `status` and `error` of each scanned catalogue record, given the target's own catalogue."""
-    example_files = scan.files.where(F.col("kind") == EXAMPLES).select(
-        *DATASET_FILE_KEY,
+    """The `status` and `error` of each scanned catalogue record, given the target's own catalogue.
+
+    A dataset with a file that could not be read is an error. It still keeps its name from later records, so that
+    running the import again gives the result that it would have had without the failure.
+    """
+    is_examples = F.col("kind") == EXAMPLES
+    own_files = scan.files.where(F.col("kind") != CATALOGUE).groupBy(*DATASET_FILE_KEY).agg(
+        F.max(F.when(is_examples, F.col("records"))).alias("records"),
+        F.max(F.when(is_examples, F.nvl2("error", F.lit(1), "records"))).alias("examples_count"),
+        F.bool_or(is_examples).alias("found"),
+        F.max("error").alias("read_error"),
+    )
+    candidates = lookup(read_catalogues(scan).select("*", dataset_name()), own_files, DATASET_FILE_KEY)
+    status = F.col("status")
+    error = (
+        F.when(status == ERROR, F.when(F.col("found"), NO_EXAMPLES).otherwise(NO_EXAMPLES_FILE))
+        .when(status == ALREADY_EXISTS, NAME_TAKEN)
+        .otherwise(F.col("read_error"))
+    )
+    return claim_names(candidates, ["folder", "pos"], catalogue).select(
+        "folder",
+        "pos",
+        "dataset_id",
+        "dataset_name",
+        F.when((status == CREATED) & F.isnotnull("read_error"), ERROR).otherwise(status).alias("status"),
+        error.alias("error"),
         F.col("records").alias("examples_count"),
-        F.coalesce("error", F.lit(NO_EXAMPLES)).alias("fault"),
     )
-    candidates = lookup(read_catalogues(scan).select("*", dataset_name()), example_files, DATASET_FILE_KEY)
-    fault, status = F.coalesce("fault", F.lit(NO_EXAMPLES_FILE)), F.col("status")
-    error = F.when(status == ERROR, fault).when(status == ALREADY_EXISTS, NAME_TAKEN).alias("error")
-    judged = claim_names(candidates, ["folder", "pos"], catalogue)
-    return judged.select("folder", "pos", "dataset_id", "dataset_name", "status", error, "examples_count")
 
 
 def folder_errors(archive: Archive, scan: ArrayScan) -> DataFrame:

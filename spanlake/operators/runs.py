@@ -10,7 +10,7 @@ from spanlake.core.keyed import flag_matches, keep_matches
 from spanlake.functions import json_values as js
 from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import pin
-from spanlake.schemas import EXAMPLE_KEY
+from spanlake.schemas import EXAMPLE_KEY, EXPERIMENT_KEY
 
 
 def example_keys(examples: DataFrame) -> DataFrame:
@@ -48,6 +48,12 @@ def flag_valid_runs(parsed_runs: DataFrame, examples: DataFrame) -> DataFrame:
     return flagged.withColumn("valid", F.expr("valid AND output IS NOT NULL"))
 
 
+def count_valid_runs(flagged_runs: DataFrame) -> DataFrame:
+    """From `flag_valid_runs`, the `total_runs` and `valid_runs` of each experiment."""
+    counts = F.count("*").alias("total_runs"), F.count_if("valid").alias("valid_runs")
+    return flagged_runs.groupBy(*EXPERIMENT_KEY).agg(*counts)
+
+
 def run_payload() -> Column:
     """A converted run as the JSON object that a load request carries."""
     own = js.fields_body("example_id", "output")

@@ -1,9 +1,4 @@
-"""Convert per-span feedback to and from wide tables with columns such as `eval.tone.score`.
-
-The columns depend on the data, and a schema cannot grow without limit. The most used names get
-columns of their own. Any further names stay in one map column, `<side>.overflow`, so nothing is
-lost however many there are.
-"""
+"""Convert per-span feedback to and from wide tables with columns such as `eval.tone.score`."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -17,10 +12,10 @@ from spanlake.operators.feedback import ANNOTATION_FIELDS, EVALUATION_FIELDS
 
 EVAL = "eval"
 ANNOTATION = "annotation"
-MAX_NAMES = 300
 
 _FIELDS = {EVAL: EVALUATION_FIELDS, ANNOTATION: ANNOTATION_FIELDS}
 _CELLS = "project string, span_id string, column_name string, text_value string, number_value double"
+_IS_FILLED = "text_value IS NOT NULL OR number_value IS NOT NULL"
 
 
 def literal_column(name: str) -> Column:
@@ -28,35 +23,25 @@ def literal_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def widen(per_span: DataFrame, side: str, max_names: int = MAX_NAMES) -> DataFrame:
-    """Replace `values` and `notes` by one column for each cell that some row fills.
+def widen(per_span: DataFrame, side: str) -> DataFrame:
+    """Replace `values` and `notes` by one column for each cell that some row fills, however many there are.
 
     Finding the columns runs one small job over `per_span`, so pass a stored or checkpointed frame.
     """
     fields = _FIELDS[side]
     notes = F.col("notes") if "notes" in per_span.columns else F.lit(None)
-    usage = (
+    usage = sorted(
         per_span.select(notes.isNotNull().alias("noted"), F.explode("values").alias("name", "value"))
         .groupBy("name")
-        .agg(
-            F.count("*").alias("spans"),
-            F.bool_or("noted").alias("noted"),
-            *(F.expr(f"count(value.{field}) > 0 AS {field}") for field in fields),
-        )
-        .orderBy(F.desc("spans"), "name")
-        .take(max_names + 1)
+        .agg(F.bool_or("noted").alias("noted"), *(F.expr(f"count(value.{field}) > 0 AS {field}") for field in fields))
+        .collect()
     )
-    widened, overflows = sorted(usage[:max_names]), len(usage) > max_names
-
-    values = F.col("values")
-    cells = [
-        values[row.name][field].alias(f"{side}.{row.name}.{field}") for row in widened for field in fields if row[field]
-    ]
-    if "notes" in per_span.columns and (overflows or any(row.noted for row in usage)):
+    cells = []
+    for row in usage:
+        value = F.col("values")[row.name]
+        cells += [value[field].alias(f"{side}.{row.name}.{field}") for field in fields if row[field]]
+    if any(row.noted for row in usage):
         cells.append(notes.alias(f"{side}.notes"))
-    if overflows:
-        names = [row.name for row in widened]
-        cells.append(F.map_filter(values, lambda name, _value: ~name.isin(names)).alias(f"{side}.overflow"))
     return per_span.select(*(name for name in per_span.columns if name not in ("values", "notes")), *cells)
 
 
@@ -68,20 +53,28 @@ def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_
 
 def filled_cells(wide: DataFrame, side: str) -> DataFrame:
     """One row per non-null cell of a wide table: scores in `number_value`, all else in `text_value`."""
-    parts = [no_rows(wide.sparkSession, _CELLS)]
-    types = {name: data_type for name, data_type in wide.dtypes if name.startswith(f"{side}.")}
-    for data_type, value in (("string", "text_value"), ("double", "number_value")):
-        columns = [literal_column(name) for name in types if types[name] == data_type]
-        if columns:
-            parts.append(wide.unpivot(["project", "span_id"], columns, "column_name", value))
-    if f"{side}.overflow" in wide.columns:
-        rest = wide.select("project", "span_id", F.explode(literal_column(f"{side}.overflow")).alias("name", "value"))
-        for field in _FIELDS[side]:
-            value = "number_value" if field == "score" else "text_value"
-            name = f"concat('{side}.', name, '.{field}') AS column_name"
-            parts.append(rest.selectExpr("project", "span_id", name, f"value.{field} AS {value}"))
-    cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL")
+    cells = no_rows(wide.sparkSession, _CELLS)
+    for wanted, value in (("string", "text_value"), ("double", "number_value")):
+        names = [name for name, data_type in wide.dtypes if name.startswith(f"{side}.") and data_type == wanted]
+        if names:
+            by_name = F.map_from_arrays(F.lit(names), F.array(*map(literal_column, names)))
+            found = wide.select("project", "span_id", F.explode(by_name).alias("column_name", value))
+            cells = cells.unionByName(found, allowMissingColumns=True)
+    return cells.where(_IS_FILLED)
+
+
+def per_span_cells(per_span: DataFrame, side: str) -> DataFrame:
+    """The `filled_cells` that the rows would have as a wide table, with any further columns of theirs."""
+
+    def cell(name: str, field: str, value: str) -> str:
+        text, number = ("string(NULL)", value) if field == "score" else (value, "double(NULL)")
+        return f"named_struct('column_name', {name}, 'text_value', {text}, 'number_value', {number})"
+
+    named = (cell(f"'{side}.' || entry.key || '.{field}'", field, f"entry.value.{field}") for field in _FIELDS[side])
+    cells = f"flatten(transform(map_entries(values), entry -> array({', '.join(named)})))"
+    if "notes" in per_span.columns:
+        cells += " || array(" + cell(f"'{side}.notes'", "notes", "notes") + ")"
+    return per_span.selectExpr("*", f"inline({cells})").drop("values", "notes").where(_IS_FILLED)
 
 
 def filled_name_count(wide: DataFrame, side: str) -> Column:
@@ -92,7 +85,4 @@ def filled_name_count(wide: DataFrame, side: str) -> Column:
         if column.startswith(f"{side}.") and field in _FIELDS[side]:
             filled.setdefault(name, []).append(literal_column(column).isNotNull())
     flags = F.array(F.lit(False), *(reduce(or_, cells) for cells in filled.values()))
-    count = F.array_size(F.array_remove(flags, False))
-    if f"{side}.overflow" in wide.columns:
-        count += F.coalesce(F.array_size(F.map_keys(literal_column(f"{side}.overflow"))), F.lit(0))
-    return count.cast("long")
+    return F.array_size(F.array_remove(flags, False)).cast("long")

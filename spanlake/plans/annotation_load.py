@@ -7,37 +7,44 @@ from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
 from spanlake.core.keyed import lookup
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import checkpoint, stage
 from spanlake.functions.feedback import is_human
 from spanlake.functions.times import instant, micros
-from spanlake.operators.annotation_release import release_outcome
+from spanlake.operators.annotation_release import EXPIRED, FAILED, LOADED, PENDING, outcome_counts, release_outcome
+from spanlake.operators.feedback import annotations_by_span, clean_annotations, unstorable_notes
 from spanlake.operators.wide import ANNOTATION, widen
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
 
 
+def load_feedback(feedback: DataFrame, readiness: DataFrame, as_of: datetime, folder: str) -> DataFrame:
+    """`load_annotations` for human feedback rows. A span whose notes no cell can hold fails, and stops no other."""
+    failed = stage(unstorable_notes(feedback))
+    cleaned = clean_annotations(annotations_by_span(feedback.join(failed, SPAN_KEY, "left_anti")))
+    return load_annotations(cleaned.unionByName(failed, allowMissingColumns=True), readiness, as_of, folder)
+
+
 def load_annotations(annotations: DataFrame, readiness: DataFrame, as_of: datetime, folder: str) -> DataFrame:
     """Sort cleaned per-span annotations into loaded, pending and expired, and return the outcome per span.
 
     `readiness` comes from `span_readiness`. Three tables are written below the new `folder`: wide
     `annotations`, a per-project `report`, and those still `pending`, which a later call takes as they are.
+    A span that comes without `values` is reported as failed.
     """
-    per_span = annotations.join(readiness, SPAN_KEY, "left")
-    judged = checkpoint(per_span.withColumn("outcome", release_outcome(as_of, "loaded")))
+    outcome = F.when(F.isnull("values"), FAILED).otherwise(release_outcome(as_of, LOADED))
+    judged = checkpoint(annotations.join(readiness, SPAN_KEY, "left").withColumn("outcome", outcome))
 
-    def with_outcome(outcome: str) -> DataFrame:
-        return judged.where(F.col("outcome") == outcome).select("project", "span_id", "values", "notes")
+    def with_outcome(wanted: str) -> DataFrame:
+        return judged.where(F.col("outcome") == wanted).select("project", "span_id", "values", "notes")
 
-    report = judged.groupBy("project").agg(
-        *(F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in ("loaded", "pending", "expired"))
-    )
     run_together(
         annotations.sparkSession,
-        lambda: widen(with_outcome("loaded"), ANNOTATION).write.parquet(f"{folder}/annotations"),
-        lambda: with_outcome("pending").write.parquet(f"{folder}/pending"),
-        lambda: report.write.parquet(f"{folder}/report"),
+        lambda: widen(with_outcome(LOADED), ANNOTATION).write.parquet(f"{folder}/annotations"),
+        lambda: with_outcome(PENDING).write.parquet(f"{folder}/pending"),
+        lambda: outcome_counts(judged, (LOADED, PENDING, EXPIRED, FAILED)).write.parquet(f"{folder}/report"),
     )
-    return judged.selectExpr("project", "span_id", "bigint(size(values)) AS annotation_names", "start_time", "outcome")
+    names = "bigint(array_size(map_keys(values))) AS annotation_names"
+    return judged.selectExpr("project", "span_id", names, "start_time", "outcome")
 
 
 class AnnotationQueue:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
+from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.frames import one_row
 from spanlake.core.keyed import keep_matches
 from spanlake.core.scratch import checkpoint, stage
@@ -39,7 +40,8 @@ def export_datasets(
 
     A dataset whose id cannot be part of a file name stays in the catalogue but is reported as an error.
     """
-    is_exportable = is_file_name(dataset_file_name(EXPERIMENTS))
+    max_bytes = HadoopFolder(datasets.sparkSession, archive_folder).max_name_bytes()
+    is_exportable = is_file_name(dataset_file_name(EXPERIMENTS), max_bytes)
     exportable = datasets.where(is_exportable)
     examples = keep_matches(examples, exportable, ["dataset_id"])
     experiments = stage(keep_matches(fetched_experiments(experiments), exportable, ["dataset_id"]))

@@ -2,6 +2,7 @@
 
 Examples, experiments and runs are written first and the catalogue last. Until then the new
 datasets do not exist, so a stopped import leaves no half-made dataset that blocks its name.
+Nor does a file that cannot be read: its dataset is reported as an error, and the next run loads it whole.
 """
 
 from dataclasses import dataclass
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 from spanlake.core.concurrency import run_together
 from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
 from spanlake.operators.datasets import CREATED
 from spanlake.operators.experiments import judge_experiments
 from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors, status_counts
-from spanlake.operators.runs import flag_valid_runs, with_run_fields
-from spanlake.schemas import DATASET_FILE_KEY, EXPERIMENT_KEY
+from spanlake.operators.runs import count_valid_runs, flag_valid_runs, with_run_fields
+from spanlake.schemas import DATASET_FILE_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, EXPERIMENTS, FolderArchive
+from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.reports import write_dataset_import_report
 from spanlake.sources.target import DatasetTarget
 
@@ -56,7 +58,7 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
 
 def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
     """Decide each dataset's fate and write the rows of the new ones, without publishing them."""
-    scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
+    scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES, EXPERIMENTS), keep_errors=True)
     target_id = F.when(_is_created(), _new_id("ds-", "dataset_name"))
     datasets = archive.scratch.stage(dataset_outcomes(scan, target.catalogue()).withColumn("target_id", target_id))
     created = datasets.where(_is_created()).select(*DATASET_FILE_KEY, "target_id")
@@ -66,12 +68,13 @@ def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
 
     version = target.next_version()
     examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
-    _, experiments = run_together(
+    unusable, _, experiments = run_together(
         archive.spark,
+        lambda: checkpoint(folder_errors(archive, scan)),
         lambda: target.example_table.append(_flatten(examples), version),
-        lambda: _write_experiments(*_read_experiments(archive, created, examples), target, version),
+        lambda: _write_experiments(*_read_experiments(scan, created, examples, archive.scratch), target, version),
     )
-    return DatasetLoad(version, datasets, experiments, folder_errors(archive, scan))
+    return DatasetLoad(version, datasets, experiments, unusable)
 
 
 def _is_created() -> Column:
@@ -90,25 +93,24 @@ def _flatten(examples: DataFrame) -> DataFrame:
     return identified.select("target_id", "pos", "example_id", flattening.flat_fields(writes).alias("fields"))
 
 
-def _read_experiments(archive: FolderArchive, created: DataFrame, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _read_experiments(
+    scan: ArrayScan, created: DataFrame, examples: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The new datasets' experiments with their outcomes, and their converted runs.
 
     Both have the new id as `dataset_id`, because two catalogue records may share their files.
     """
-    scan = archive.scan(archive.files_of(EXPERIMENTS).join(created, DATASET_FILE_KEY, "left_semi"))
 
     def under_new_id(rows: DataFrame) -> DataFrame:
         renamed = {"target_id": "dataset_id", "experiment_pos": "experiment_key"}
         return lookup(rows, created, DATASET_FILE_KEY, "inner").drop(*DATASET_FILE_KEY).withColumnsRenamed(renamed)
 
-    example_id = js.as_string(F.col("record")["id"]).alias("example_id")
+    example_id = js.as_string(F.col("record_id")).alias("example_id")
     known = examples.select(F.col("target_id").alias("dataset_id"), example_id)
     parsed = with_run_fields(under_new_id(archive_records.read_runs(scan)), js.members(F.col("node")))
-    runs = archive.scratch.stage(flag_valid_runs(parsed.drop("node"), known))
-    counts = runs.groupBy(*EXPERIMENT_KEY).agg(
-        F.count("*").alias("total_runs"), F.count_if("valid").alias("valid_runs")
-    )
-    return judge_experiments(under_new_id(archive_records.read_experiments(scan)), counts), runs
+    runs = scratch.stage(flag_valid_runs(parsed.drop("node"), known))
+    experiments = judge_experiments(under_new_id(archive_records.read_experiments(scan)), count_valid_runs(runs))
+    return scratch.stage(experiments), runs
 
 
 def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetTarget, version: int) -> DataFrame:

@@ -17,7 +17,7 @@ from spanlake.operators import outcomes
 from spanlake.plans.dataset_export import export_datasets
 from spanlake.plans.dataset_import import import_datasets
 from spanlake.plans.trace_export import export_traces
-from spanlake.plans.trace_import import import_traces
+from spanlake.plans.trace_import import AnnotationPolicy, import_traces
 from spanlake.sources.archive import FolderArchive
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
@@ -74,7 +74,11 @@ def export_all(
 
 
 def import_all(
-    archive: FolderArchive, target_folder: str, results_folder: str, flows: Sequence[str] = FLOWS
+    archive: FolderArchive,
+    target_folder: str,
+    results_folder: str,
+    flows: Sequence[str] = FLOWS,
+    policy: AnnotationPolicy = AnnotationPolicy(),
 ) -> FlowResults:
     """Import the chosen flows from one archive."""
 
@@ -84,7 +88,7 @@ def import_all(
 
     def traces() -> DataFrame:
         target = TraceTarget(archive.spark, target_folder)
-        return outcomes.trace_import_totals(import_traces(archive, target, results_folder))
+        return outcomes.trace_import_totals(import_traces(archive, target, results_folder, policy))
 
     return _run(archive.spark, flows, {DATASET_FLOW: datasets, TRACE_FLOW: traces})
 

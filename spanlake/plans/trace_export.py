@@ -1,25 +1,35 @@
 """Export projects, with their spans and feedback, to an archive."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
+from spanlake.core.filesystem import HadoopFolder, list_files
 from spanlake.core.keyed import keep_matches
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions.feedback import is_human
 from spanlake.operators.datasets import ERROR
 from spanlake.operators.feedback import feedback_for_spans
 from spanlake.operators.outcomes import EXPORTED
 from spanlake.operators.spans import cap_per_project, select_projects
-from spanlake.schemas import SPAN_KEY
 from spanlake.sources import archive_records
-from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, METADATA, TRACES, is_file_name, project_path
+from spanlake.sources.archive import (
+    ANNOTATIONS,
+    EVALUATIONS,
+    METADATA,
+    OTHER,
+    TRACES,
+    describe_paths,
+    is_file_name,
+    project_path,
+)
 from spanlake.sources.json_documents import write_arrays, write_files
-from spanlake.sources.reports import write_trace_export_report
+from spanlake.sources.reports import TRACE_EXPORT_REPORT, write_project_report
 
-_COUNTS = ("span_count", "trace_count", "evaluation_count", "annotation_count")
+_COUNT_OF = {TRACES: "span_count", EVALUATIONS: "evaluation_count", ANNOTATIONS: "annotation_count"}
 
 
 def export_traces(
@@ -36,56 +46,68 @@ def export_traces(
     `project_names` narrows the export; an empty list exports nothing. With a `span_cap`, a project
     keeps only its first rows and the report gains `dropped_spans`. A project whose name cannot be
     a folder name is reported as an error.
+
+    Files are replaced but never removed. If an earlier export left a file that this one would not replace,
+    such as annotations that were withdrawn since, nothing is written and `FileExistsError` is raised.
     """
+    spark = projects.sparkSession
+    is_exportable = is_file_name(F.col("project"), HadoopFolder(spark, archive_folder).max_name_bytes())
     listed = select_projects(projects, project_names)
-    exportable = listed.where(is_file_name(F.col("project")))
+    exportable = listed.where(is_exportable)
     spans = keep_matches(select_projects(spans, project_names), exportable, ["project"])
     dropped = None
     if span_cap is not None:
         capped = cap_per_project(spans, [span_cap])
         spans, dropped = capped.spans, capped.report.selectExpr("project", "dropped AS dropped_spans")
-    feedback = select_projects(feedback, project_names)
-
-    report = _report(listed, spans, feedback)
-    report = checkpoint(report if dropped is None else report.join(dropped, "project", "left").fillna(0))
     metadata = exportable.where("metadata IS NOT NULL").select(
         project_path(METADATA), archive_records.metadata_document().alias("text")
     )
-    run_together(
-        projects.sparkSession,
-        lambda: _write_spans(spans, report, archive_folder),
-        lambda: _write_feedback(feedback_for_spans(feedback, spans), report, archive_folder),
-        lambda: write_files(metadata, archive_folder),
-    )
-    reason = F.when(F.col("status") == ERROR, "Project name cannot be used as a folder name")
-    write_trace_export_report(report.withColumn("error", reason), results_folder)
+
+    with Scratch(spark, "export") as scratch:
+        per_project = F.count("*").alias("span_count"), F.count_distinct("trace_id").alias("trace_count")
+        matched, span_counts = run_together(
+            spark,
+            lambda: scratch.stage(feedback_for_spans(select_projects(feedback, project_names), spans)),
+            lambda: checkpoint(spans.groupBy("project").agg(*per_project)),
+        )
+        statuses = listed.select("project", F.when(is_exportable, EXPORTED).otherwise(ERROR).alias("status"))
+        report = _report(statuses, span_counts, matched)
+        report = checkpoint(report if dropped is None else report.join(dropped, "project", "left").fillna(0))
+        _refuse_leftovers(report, metadata.select("path"), archive_folder)
+
+        reason = F.when(F.col("status") == ERROR, "Project name cannot be used as a folder name")
+        spans = spans.select("*", project_path(TRACES))
+        matched = matched.select("*", project_path(F.when(is_human(), ANNOTATIONS).otherwise(EVALUATIONS)))
+        span_paths, feedback_paths = _paths(report, TRACES), _paths(report, EVALUATIONS, ANNOTATIONS)
+        run_together(
+            spark,
+            lambda: write_arrays(spans, span_paths, archive_folder, ["ord"], archive_records.span_record()),
+            lambda: write_arrays(matched, feedback_paths, archive_folder, ["ord"], archive_records.feedback_record()),
+            lambda: write_files(metadata, archive_folder),
+        )
+    write_project_report(report.withColumn("error", reason), f"{results_folder}/{TRACE_EXPORT_REPORT}")
     return report
 
 
-def _report(listed: DataFrame, spans: DataFrame, feedback: DataFrame) -> DataFrame:
-    span_counts = spans.groupBy("project").agg(
-        F.count("*").alias("span_count"), F.count_distinct("trace_id").alias("trace_count")
-    )
-    per_span = feedback.groupBy(*SPAN_KEY).agg(
-        F.count_if(~is_human()).alias("evaluations"), F.count_if(is_human()).alias("annotations")
-    )
-    feedback_counts = (
-        feedback_for_spans(per_span, spans)
-        .groupBy("project")
-        .agg(F.sum("evaluations").alias("evaluation_count"), F.sum("annotations").alias("annotation_count"))
+def _report(statuses: DataFrame, span_counts: DataFrame, feedback: DataFrame) -> DataFrame:
+    feedback_counts = feedback.groupBy("project").agg(
+        F.count_if(~is_human()).alias("evaluation_count"), F.count_if(is_human()).alias("annotation_count")
     )
-    status = F.when(is_file_name(F.col("project")), EXPORTED).otherwise(ERROR).alias("status")
-    counted = listed.join(span_counts, "project", "left").join(feedback_counts, "project", "left")
-    return counted.select("project", status, *_COUNTS).fillna(0)
+    return statuses.join(span_counts, "project", "left").join(feedback_counts, "project", "left").fillna(0)
 
 
-def _write_spans(spans: DataFrame, report: DataFrame, folder: str) -> None:
-    paths = report.where("span_count > 0").select(project_path(TRACES))
-    write_arrays(spans.select("*", project_path(TRACES)), paths, folder, ["ord"], archive_records.span_record())
+def _paths(report: DataFrame, *kinds: str) -> DataFrame:
+    """The files of these kinds that the export writes, which are those with at least one record."""
+    per_kind = (report.where(F.col(_COUNT_OF[kind]) > 0).select(project_path(kind)) for kind in kinds)
+    return reduce(DataFrame.union, per_kind)
 
 
-def _write_feedback(feedback: DataFrame, report: DataFrame, folder: str) -> None:
-    paths = report.where("evaluation_count > 0").select(project_path(EVALUATIONS))
-    paths = paths.union(report.where("annotation_count > 0").select(project_path(ANNOTATIONS)))
-    records = feedback.select("*", project_path(F.when(is_human(), ANNOTATIONS).otherwise(EVALUATIONS)))
-    write_arrays(records, paths, folder, ["ord"], archive_records.feedback_record())
+def _refuse_leftovers(report: DataFrame, metadata_paths: DataFrame, folder: str) -> None:
+    spark = report.sparkSession
+    if not HadoopFolder(spark, f"{folder}/projects").exists():
+        return
+    files = describe_paths(list_files(spark, folder))
+    present = files.where(F.col("kind") != OTHER).join(report, "project", "left_semi")
+    leftover = present.join(_paths(report, *_COUNT_OF).union(metadata_paths), "path", "left_anti").first()
+    if leftover:
+        raise FileExistsError(f"{folder} holds {leftover.path}, which is out of date; export into a new folder")

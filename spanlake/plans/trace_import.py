@@ -1,51 +1,65 @@
-"""Import archived projects into the target, resumably.
+"""Import archived projects into the target, resumably, and load held-back annotations later.
 
 Spans are written first, then annotations, then the projects are published, and the ledger comes
 last. A run that stops at any point can simply be started again: projects that the ledger does not
 show as imported are loaded anew and replace whatever was loaded for them before.
 """
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.keyed import flag_matches, lookup
+from spanlake.core.keyed import latest, lookup
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions import json_values as js
-from spanlake.operators.feedback import (
-    annotations_by_span,
-    clean_annotations,
-    evaluations_by_span,
-    set_long_notes_aside,
-)
+from spanlake.functions.times import parse_time
+from spanlake.operators import feedback
+from spanlake.operators.annotation_release import LOADED, held_outcome, outcome_counts
 from spanlake.operators.outcomes import ledger_entries, merge_ledger, pending_projects, project_outcomes
 from spanlake.operators.wide import ANNOTATION, EVAL, widen
-from spanlake.schemas import SPAN_KEY, SPAN_TEXT_KEYS
+from spanlake.schemas import SPAN_KEY
 from spanlake.sources import archive_records
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, TRACES, FolderArchive
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import IMPORTED, read_ledger, write_ledger
-from spanlake.sources.reports import LEDGER
+from spanlake.sources.reports import ANNOTATION_REPORT, LEDGER, write_project_report
 from spanlake.sources.target import TraceTarget
 
 
-def import_traces(archive: FolderArchive, target: TraceTarget, results_folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class AnnotationPolicy:
+    """Which annotations an import holds back, besides those whose span it does not have.
+
+    With `hold_all`, every one, for a target that must index the spans first. With `as_of`, those on spans that
+    started more than 31 days before that time.
+    """
+
+    hold_all: bool = False
+    as_of: datetime | None = None
+
+
+def import_traces(
+    archive: FolderArchive, target: TraceTarget, results_folder: str, policy: AnnotationPolicy = AnnotationPolicy()
+) -> DataFrame:
     """Load the projects that the ledger in `results_folder` leaves to do, update it, and return it."""
     location = f"{results_folder}/{LEDGER}"
     previous, _ = run_together(archive.spark, lambda: read_ledger(location, archive.scratch), lambda: archive.files)
-    ledger = checkpoint(merge_ledger(previous, load_projects(archive, target, previous)))
+    ledger = checkpoint(merge_ledger(previous, load_projects(archive, target, previous, policy)))
     write_ledger(ledger, location)
     return ledger
 
 
-def load_projects(archive: FolderArchive, target: TraceTarget, ledger: DataFrame) -> DataFrame:
+def load_projects(
+    archive: FolderArchive, target: TraceTarget, ledger: DataFrame, policy: AnnotationPolicy = AnnotationPolicy()
+) -> DataFrame:
     """Load and publish the pending projects. Returns their ledger rows without recording them."""
     started = datetime.now(UTC)
     pending = pending_projects(archive, ledger)
     files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS).join(pending, "project", "left_semi")
-    scan = archive.scan(files, archive_records.WATCHED_SPAN_KEYS)
+    scan = _fail_unstorable_notes(archive.scan(files, archive_records.WATCHED_SPAN_KEYS, keep_errors=True))
     outcomes = checkpoint(project_outcomes(scan))
     imported = outcomes.where(F.col("status") == IMPORTED)
     if imported.isEmpty():
@@ -53,45 +67,82 @@ def load_projects(archive: FolderArchive, target: TraceTarget, ledger: DataFrame
         return ledger_entries(outcomes, no_feedback, no_feedback, started)
 
     version = target.next_version()
-    evaluations, annotations = _write_projects(scan, target, version, archive.scratch)
+    evaluations, annotations = _write_projects(scan, target, version, policy, archive.scratch)
     target.publish(imported, version)
     return ledger_entries(outcomes, evaluations, annotations, started)
 
 
+def load_held_annotations(target: TraceTarget, results_folder: str, as_of: datetime | None = None) -> DataFrame:
+    """Load the annotations that imports held back, if their span is in the target and, given `as_of`, not too old.
+
+    The load is one write, and it skips spans that have their annotations, so it can be stopped and repeated
+    freely. Returns all held annotations in per-span form with their `outcome`, and reports those per project.
+    """
+    held = target.held_annotations()
+    own_spans = lookup(target.spans().select(*SPAN_KEY, "pos", "start_time"), held, SPAN_KEY, "left_semi")
+    done = target.annotations().select(*SPAN_KEY, F.lit(True).alias("done"))
+    judged = _with_outcome(held, own_spans, as_of).join(done, SPAN_KEY, "left")
+    judged = checkpoint(judged.withColumn("outcome", F.when(F.col("done"), LOADED).otherwise(F.col("outcome"))))
+    due = judged.where((F.col("outcome") == LOADED) & F.isnull("done")).select(*held.columns)
+    if not due.isEmpty():
+        target.amend(target.annotation_table, widen(due, ANNOTATION))
+    write_project_report(outcome_counts(judged), f"{results_folder}/{ANNOTATION_REPORT}")
+    return judged.drop("done")
+
+
+def _feedback_in(scan: ArrayScan, kind: str) -> DataFrame:
+    return archive_records.read_feedback(scan).where(F.col("source_file") == kind).withColumnRenamed("pos", "ord")
+
+
+def _fail_unstorable_notes(scan: ArrayScan) -> ArrayScan:
+    """Fail the annotations files in which one span's notes exceed what a cell can hold. Smaller files cannot."""
+    if scan.largest <= feedback.MAX_CELL_BYTES:
+        return scan
+    spans = feedback.unstorable_notes(_feedback_in(scan, ANNOTATIONS))
+    error = F.format_string("the notes of span %s are larger than a cell can be", F.min("span_id")).alias("error")
+    return scan.with_errors(checkpoint(spans.groupBy("project", F.lit(ANNOTATIONS).alias("kind")).agg(error)))
+
+
 def _write_projects(
-    scan: ArrayScan, target: TraceTarget, version: int, scratch: Scratch
+    scan: ArrayScan, target: TraceTarget, version: int, policy: AnnotationPolicy, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """Write spans with their evaluations, then annotations. Returns both kinds of loaded feedback, per span."""
-    feedback = archive_records.read_feedback(scan).withColumnRenamed("pos", "ord")
 
-    def from_file(kind: str) -> DataFrame:
-        return feedback.where(F.col("source_file") == kind)
+    def write_spans() -> DataFrame:
+        spans, evaluations = run_together(
+            scratch.spark,
+            lambda: archive_records.read_spans(scan),
+            lambda: scratch.stage(feedback.evaluations_by_span(_feedback_in(scan, EVALUATIONS))),
+        )
+        target.span_table.append(lookup(spans, widen(evaluations, EVAL), SPAN_KEY), version)
+        return evaluations
 
-    spans, evaluations, (annotations, long_notes) = run_together(
-        scratch.spark,
-        lambda: archive_records.read_spans(scan),
-        lambda: scratch.stage(evaluations_by_span(from_file(EVALUATIONS))),
-        lambda: _prepare_annotations(from_file(ANNOTATIONS), scan, scratch),
-    )
-    loaded, pending = (annotations.where(condition).drop("loaded") for condition in ("loaded", "NOT loaded"))
-    _, wide_annotations = run_together(
-        scratch.spark,
-        lambda: target.span_table.append(lookup(spans, widen(evaluations, EVAL), SPAN_KEY), version),
-        lambda: widen(loaded, ANNOTATION),
-    )
+    def prepare_annotations() -> tuple[DataFrame, DataFrame]:
+        cleaned = feedback.clean_annotations(feedback.annotations_by_span(_feedback_in(scan, ANNOTATIONS)))
+        if policy.hold_all:
+            return cleaned.select(*SPAN_KEY).limit(0), cleaned
+        judged = scratch.stage(_with_outcome(cleaned, _archived_spans(scan, policy), policy.as_of))
+        is_loaded = F.col("outcome") == LOADED
+        return widen(judged.where(is_loaded).drop("outcome"), ANNOTATION), judged.where(~is_loaded).drop("outcome")
+
+    evaluations, (loaded, held) = run_together(scratch.spark, write_spans, prepare_annotations)
     run_together(
         scratch.spark,
-        lambda: target.annotation_table.append(wide_annotations, version),
-        lambda: target.pending_table.append(pending, version),
-        lambda: target.long_notes_table.append(long_notes, version),
+        lambda: target.annotation_table.append(loaded, version),
+        lambda: target.held_table.append(held, version),
     )
     return evaluations, loaded
 
 
-def _prepare_annotations(feedback: DataFrame, scan: ArrayScan, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Cleaned per-span annotations, marked by whether their span is `loaded`, and the notes too long for them."""
-    feedback, long_notes = set_long_notes_aside(feedback)
-    cleaned = clean_annotations(annotations_by_span(feedback))
-    span_id = js.as_text(F.col("record")[SPAN_TEXT_KEYS["span_id"]]).alias("span_id")
-    spans = scan.records().where(F.col("kind") == TRACES).select("project", span_id)
-    return scratch.stage(flag_matches(cleaned, spans, SPAN_KEY, "loaded")), long_notes
+def _archived_spans(scan: ArrayScan, policy: AnnotationPolicy) -> DataFrame:
+    """The keys of the span records. The records themselves are read only if their age matters."""
+    start = parse_time(F.col("record")["start_time"]) if policy.as_of else F.lit(None).cast("timestamp_ltz")
+    records = scan.records().where(F.col("kind") == TRACES)
+    return records.select("project", js.as_text(F.col("record_id")).alias("span_id"), "pos", start.alias("start_time"))
+
+
+def _with_outcome(annotations: DataFrame, spans: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Judge per-span annotations by the last record of their span."""
+    starts = latest(spans, SPAN_KEY, ["start_time"], "pos") if as_of else spans.select(*SPAN_KEY).distinct()
+    judged = annotations.join(starts.withColumn("has_span", F.lit(True)), SPAN_KEY, "left")
+    return judged.select(*annotations.columns, held_outcome(as_of).alias("outcome"))

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of source tables.
 
-Each takes a session and the folder, and returns a DataFrame. Those that write do so in a new folder
-below `spark.checkpoint.dir`; call `spanlake.plans` and `spanlake.operators` to choose locations and
-parameters yourself.
+Each takes a session and the folder, and returns a DataFrame. Those that write also take a new
+`output` folder, and use one below `spark.checkpoint.dir` without it. Call `spanlake.plans` and
+`spanlake.operators` to choose the other parameters yourself.
 """
 
 from importlib.resources import files

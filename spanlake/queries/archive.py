@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import Folder, output_folder
 from spanlake.operators import archive_audit, outcomes, responses
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
@@ -21,12 +21,13 @@ from spanlake.sources.tables import SourceTables
 
 
 def _packed(spark: SparkSession, data_dir: str) -> PackedArchive:
-    return PackedArchive(SourceTables(spark, data_dir).spread("archive_files"))
+    """The packed archive as a collection of exports, each with its dataset files in a folder of its own."""
+    return PackedArchive(SourceTables(spark, data_dir).spread("archive_files"), flat_datasets=False)
 
 
-def _unpacked(scratch: Scratch, data_dir: str, *kinds: str) -> FolderArchive:
-    unpack(_packed(scratch.spark, data_dir).files_of(*kinds), scratch.path("archive"))
-    return FolderArchive(scratch.spark, scratch.path("archive"), flat_datasets=False)
+def _unpacked(folder: Folder, data_dir: str, *kinds: str) -> FolderArchive:
+    unpack(_packed(folder.spark, data_dir).files_of(*kinds), folder.path("archive"))
+    return FolderArchive(folder.spark, folder.path("archive"))
 
 
 def plan_trace_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +38,16 @@ def plan_trace_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admit_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the dataset import: whether each catalogued dataset of the archive would be created."""
-    archive = _packed(spark, data_dir)
-    scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES))
-    return outcomes.dataset_outcomes(scan, SourceTables(spark, data_dir)["target_datasets"])
+    source = SourceTables(spark, data_dir)
+    archive = PackedArchive(source.spread("archive_files"))
+    return outcomes.dataset_outcomes(archive.scan(archive.files_of(CATALOGUE, EXAMPLES)), source["target_datasets"])
 
 
-def validate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every archive file. Those that an import would pass over are also written as a list."""
-    scratch = Scratch(spark, "validate-archive")
-    verdicts = scratch.stage(archive_audit.validate(_packed(spark, data_dir)), "verdicts")
-    verdicts.where(F.col("verdict") != "ok").write.parquet(scratch.path("problem_files"))
+    folder = output_folder(spark, output, "validate-archive")
+    verdicts = folder.stage(archive_audit.validate(_packed(spark, data_dir)), "verdicts")
+    verdicts.where(F.col("verdict") != "ok").write.parquet(folder.path("problem_files"))
     return verdicts
 
 
@@ -55,40 +56,40 @@ def archive_span_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.span_columns(_packed(spark, data_dir))
 
 
-def scan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all importable traces files into one typed, repaired table; its rows, with attributes as a list."""
-    scratch = Scratch(spark, "scan-spans")
-    with _unpacked(scratch, data_dir, TRACES) as archive:
+    folder = output_folder(spark, output, "scan-spans")
+    with _unpacked(folder, data_dir, TRACES) as archive:
         scan = archive.scan(archive.files, archive_records.WATCHED_SPAN_KEYS)
-        spans = scratch.stage(archive_records.read_spans(scan), "spans")
+        spans = folder.stage(archive_records.read_spans(scan), "spans")
     return spans.withColumn("attributes", F.map_entries("attributes")).drop("times")
 
 
-def scan_archive_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archive_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all evaluation and annotation files into one typed table that keeps their order."""
-    scratch = Scratch(spark, "scan-feedback")
-    with _unpacked(scratch, data_dir, EVALUATIONS, ANNOTATIONS) as archive:
-        return scratch.stage(archive_records.read_feedback(archive.scan(archive.files)), "feedback")
+    folder = output_folder(spark, output, "scan-feedback")
+    with _unpacked(folder, data_dir, EVALUATIONS, ANNOTATIONS) as archive:
+        return folder.stage(archive_records.read_feedback(archive.scan(archive.files)), "feedback")
 
 
-def scan_archive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archive_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all example files into one table."""
-    scratch = Scratch(spark, "scan-examples")
-    with _unpacked(scratch, data_dir, CATALOGUE, EXAMPLES) as archive:
-        return scratch.stage(archive_audit.examples_table(archive), "examples")
+    folder = output_folder(spark, output, "scan-examples")
+    with _unpacked(folder, data_dir, CATALOGUE, EXAMPLES) as archive:
+        return folder.stage(archive_audit.examples_table(archive), "examples")
 
 
-def scan_archive_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_archive_task_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unnest the runs of all archived experiments into one table."""
-    scratch = Scratch(spark, "scan-runs")
-    with _unpacked(scratch, data_dir, EXPERIMENTS) as archive:
-        return scratch.stage(archive_audit.runs_table(archive), "runs")
+    folder = output_folder(spark, output, "scan-runs")
+    with _unpacked(folder, data_dir, EXPERIMENTS) as archive:
+        return folder.stage(archive_audit.runs_table(archive), "runs")
 
 
-def unwrap_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per item of the landed listings. Failed and malformed responses are written as a report."""
     landed = SourceTables(spark, data_dir)["api_responses"]
-    responses.unusable_listings(landed).write.parquet(Scratch(spark, "unwrap-listings").path("unusable_responses"))
+    output_folder(spark, output, "unwrap-listings").stage(responses.unusable_listings(landed), "unusable_responses")
     return responses.listing_items(landed)
 
 

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.keyed import keep_matches
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import output_folder
 from spanlake.operators import datasets, examples, experiments, reconciliation, runs
 from spanlake.plans.dataset_export import write_experiment_payloads
 from spanlake.schemas import EXPERIMENT_KEY
 from spanlake.sources.tables import SourceTables
+from spanlake.sources.typed_datasets import TypedDatasets
 
 
-def flatten_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each example as one flat row; the fields of those rows."""
     flat = examples.flatten(SourceTables(spark, data_dir).spread("examples"))
-    return examples.field_rows(Scratch(spark, "flatten-examples").stage(flat, "examples"))
+    return examples.field_rows(output_folder(spark, output, "flatten-examples").stage(flat, "examples"))
+
+
+def write_typed_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every dataset as a table with one typed column per flattened field; the filled cells of those tables."""
+    tables = TypedDatasets(spark, output_folder(spark, output, "typed-datasets").location)
+    tables.write(examples.flatten(SourceTables(spark, data_dir).spread("examples")))
+    return tables.cells()
 
 
 def flattened_example_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,21 +59,21 @@ def convert_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.convert_runs(source.spread("task_runs"), source["examples"])
 
 
-def rejected_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_task_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the runs that an import would drop; the reason for each."""
     source = SourceTables(spark, data_dir)
     rejected = runs.rejected_runs(source.spread("task_runs"), source["examples"])
-    return Scratch(spark, "rejected-runs").stage(rejected, "quarantine").drop("run")
+    return output_folder(spark, output, "rejected-runs").stage(rejected, "quarantine").drop("run")
 
 
-def nest_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_experiment_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one load payload per experiment; each experiment with its valid runs in order."""
-    source, scratch = SourceTables(spark, data_dir), Scratch(spark, "experiment-payloads")
+    source, folder = SourceTables(spark, data_dir), output_folder(spark, output, "experiment-payloads")
     fetched = experiments.fetched_experiments(source["experiments"]).where("NOT wrapped")
-    named = scratch.stage(fetched.select(*EXPERIMENT_KEY, "experiment_name"), "experiments")
+    named = folder.stage(fetched.select(*EXPERIMENT_KEY, "experiment_name"), "experiments")
     converted = runs.convert_runs(source.spread("task_runs"), source["examples"])
-    loadable = scratch.stage(keep_matches(converted, named, EXPERIMENT_KEY), "runs")
-    write_experiment_payloads(keep_matches(named, loadable, EXPERIMENT_KEY), loadable, scratch.path("payloads"))
+    loadable = folder.stage(keep_matches(converted, named, EXPERIMENT_KEY), "runs")
+    write_experiment_payloads(keep_matches(named, loadable, EXPERIMENT_KEY), loadable, folder.path("payloads"))
     return named.join(experiments.nest_runs(loadable), EXPERIMENT_KEY)
 
 

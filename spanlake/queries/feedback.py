@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.scratch import Scratch, checkpoint
+from spanlake.core.scratch import checkpoint, output_folder
 from spanlake.functions.times import instant
 from spanlake.operators import annotation_release, feedback, feedback_audit, judging
 from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, widen
@@ -24,66 +24,63 @@ def attach_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.attach_evaluations(spans, source["feedback"], SHOWN_EVALUATIONS)
 
 
-def split_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write evaluations, annotations and orphaned feedback apart; the destination of every row."""
     source = SourceTables(spark, data_dir)
     routed = feedback.route_feedback(source["feedback"], source["spans"])
-    written = Scratch(spark, "split-feedback").stage(routed, "feedback", partition_by="destination")
+    written = output_folder(spark, output, "split-feedback").stage(routed, "feedback", partition_by="destination")
     return written.select("ord", "project", "span_id", "destination")
 
 
-def pivot_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_evaluations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write machine evaluations as one wide row per span; the filled cells of that table."""
     per_span = checkpoint(feedback.evaluations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    wide = Scratch(spark, "pivot-evaluations").stage(widen(per_span, EVAL), "evaluations")
+    wide = output_folder(spark, output, "pivot-evaluations").stage(widen(per_span, EVAL), "evaluations")
     return filled_cells(wide, EVAL)
 
 
-def pivot_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write human annotations as one wide row per span, with joined notes; the filled cells of that table."""
     per_span = checkpoint(feedback.annotations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    wide = Scratch(spark, "pivot-annotations").stage(widen(per_span, ANNOTATION), "annotations")
+    wide = output_folder(spark, output, "pivot-annotations").stage(widen(per_span, ANNOTATION), "annotations")
     return filled_cells(wide, ANNOTATION)
 
 
-def clean_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the annotated spans that have something to load apart from those that do not; the accepted cells."""
     per_span = checkpoint(feedback.annotations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    scratch = Scratch(spark, "clean-annotations")
+    folder = output_folder(spark, output, "clean-annotations")
     accepted, _ = run_together(
         spark,
-        lambda: scratch.stage(widen(feedback.clean_annotations(per_span), ANNOTATION), "accepted"),
-        lambda: feedback.rejected_annotations(per_span).write.parquet(scratch.path("rejected")),
+        lambda: folder.stage(widen(feedback.clean_annotations(per_span), ANNOTATION), "accepted"),
+        lambda: feedback.rejected_annotations(per_span).write.parquet(folder.path("rejected")),
     )
     return filled_cells(accepted, ANNOTATION)
 
 
-def load_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the annotations whose spans are indexed and recent, holding back the rest; the outcome per span."""
     source = SourceTables(spark, data_dir)
     readiness = annotation_release.span_readiness(source["spans"], source["target_spans"])
-    rows, long_notes = feedback.set_long_notes_aside(source["feedback"])
-    folder = Scratch(spark, "load-annotations").path("load")
-    long_notes.write.parquet(f"{folder}/long_notes")
-    cleaned = feedback.clean_annotations(feedback.annotations_by_span(rows))
-    return annotation_load.load_annotations(cleaned, readiness, AS_OF, folder)
+    folder = output_folder(spark, output, "load-annotations")
+    return annotation_load.load_feedback(source["feedback"], readiness, AS_OF, folder.location)
 
 
-def retry_pending_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_pending_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Try annotations in several runs until each is released or expires; the final state of every row."""
     source = SourceTables(spark, data_dir)
     readiness = checkpoint(annotation_release.span_readiness(source["spans"], source["target_spans"]))
-    queue = annotation_load.AnnotationQueue(spark, Scratch(spark, "retry-annotations").path("queue"))
+    queue = annotation_load.AnnotationQueue(spark, output_folder(spark, output, "retry-annotations").path("queue"))
     for as_of in RETRY_TIMES:
         queue.run(source["feedback"], readiness, as_of)
     return queue.rows().select("ord", "project", "span_id", "outcome", "attempts", "settled_at")
 
 
-def merge_new_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_evaluations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the older evaluations, then merge the newer ones in field by field; the merged table."""
     rows = SourceTables(spark, data_dir)["feedback"]
     is_old = (F.col("created_at") < instant(CUTOVER)).eqNullSafe(True)
-    store = EvaluationStore(spark, Scratch(spark, "merge-evaluations").path("evaluations"))
+    store = EvaluationStore(spark, output_folder(spark, output, "merge-evaluations").path("evaluations"))
     store.merge(rows.where(is_old))
     store.merge(rows.where(~is_old))
     return store.read()

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
 from spanlake.core.keyed import lookup
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import output_folder
+from spanlake.operators.annotation_release import LOADED
+from spanlake.operators.dataset_audit import DIFFERS, audit_datasets
 from spanlake.operators.datasets import CREATED
 from spanlake.operators.verification import compare_contents
-from spanlake.operators.wide import ANNOTATION, EVAL, filled_name_count
+from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, filled_name_count, per_span_cells
 from spanlake.plans import dataset_export, dataset_import, flows, trace_export, trace_import
+from spanlake.queries.dates import AS_OF
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources.archive import FolderArchive, unpack
 from spanlake.sources.ledger import write_ledger
@@ -21,10 +24,11 @@ from spanlake.sources.target import DatasetTarget, TraceTarget
 class _Migration:
     """The source tables, and new folders for the archive, the results and the target."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, purpose: str):
         self.spark = spark
         self.source = SourceTables(spark, data_dir)
-        self.archive, self.results, self.target = map(Scratch(spark, purpose).path, ("archive", "results", "target"))
+        folder = output_folder(spark, output, purpose)
+        self.archive, self.results, self.target = map(folder.path, ("archive", "results", "target"))
 
     def export_traces(self) -> DataFrame:
         tables = (self.source[name] for name in ("projects", "spans", "feedback"))
@@ -41,6 +45,13 @@ class _Migration:
             trace_import.import_traces(archive, target, self.results)
         return target
 
+    def migrate_datasets(self) -> tuple[DatasetTarget, DataFrame]:
+        """The target and the import report."""
+        target = DatasetTarget(self.spark, self.target)
+        run_together(self.spark, self.export_datasets, lambda: target.publish(self.source["target_datasets"], 0))
+        with FolderArchive(self.spark, self.archive) as archive:
+            return target, dataset_import.import_datasets(archive, target, self.results)
+
     def restore(self, *chosen: str) -> FolderArchive:
         """Lay out the packed archive for the chosen flows, with the ledger or catalogue they start from."""
         packed = self.source.spread("archive_files")
@@ -52,37 +63,37 @@ class _Migration:
             steps.append(lambda: unpack(packed.where(F.col("path").startswith("datasets/")), self.archive))
             steps.append(lambda: DatasetTarget(self.spark, self.target).publish(self.source["target_datasets"], 0))
         run_together(self.spark, *steps)
-        return FolderArchive(self.spark, self.archive, flat_datasets=False)
+        return FolderArchive(self.spark, self.archive)
 
 
-def export_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every project's spans and feedback to a JSON archive; one report row per project."""
-    return _Migration(spark, data_dir, "export-traces").export_traces()
+    return _Migration(spark, data_dir, output, "export-traces").export_traces()
 
 
-def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export datasets, examples, experiments and runs to a JSON archive; one report row per dataset."""
-    return _Migration(spark, data_dir, "export-datasets").export_datasets()
+    return _Migration(spark, data_dir, output, "export-datasets").export_datasets()
 
 
-def export_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export datasets and then traces into one archive; the totals and verdict of each flow."""
-    migration = _Migration(spark, data_dir, "export-all")
+    migration = _Migration(spark, data_dir, output, "export-all")
     results = flows.export_all(migration.source, migration.archive, migration.results)
     results.raise_if_crashed()
     return results.totals
 
 
-def import_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the archived projects that the ledger leaves to do; the new ledger."""
-    migration = _Migration(spark, data_dir, "import-traces")
+    migration = _Migration(spark, data_dir, output, "import-traces")
     with migration.restore(flows.TRACE_FLOW) as archive:
         return trace_import.import_traces(archive, TraceTarget(spark, migration.target), migration.results)
 
 
-def import_traces_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_traces_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a trace import that stops before its ledger and is run twice more; the target's spans."""
-    migration = _Migration(spark, data_dir, "import-traces-restart")
+    migration = _Migration(spark, data_dir, output, "import-traces-restart")
     target = TraceTarget(spark, migration.target)
     with migration.restore(flows.TRACE_FLOW) as archive:
         trace_import.load_projects(archive, target, migration.source["import_ledger"])
@@ -91,16 +102,28 @@ def import_traces_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.spans().select("project", "pos", "span_id", "trace_id", "name", "status", "start_time", "end_time")
 
 
-def import_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_held_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import traces holding all annotations back, then load those twice; what became of each annotation cell."""
+    migration = _Migration(spark, data_dir, output, "import-held-annotations")
+    target = TraceTarget(spark, migration.target)
+    with migration.restore(flows.TRACE_FLOW) as archive:
+        trace_import.import_traces(archive, target, migration.results, trace_import.AnnotationPolicy(hold_all=True))
+    for _ in range(2):
+        held = trace_import.load_held_annotations(target, migration.results, AS_OF)
+    loaded = filled_cells(target.annotations(), ANNOTATION).withColumn("outcome", F.lit(LOADED))
+    return loaded.unionByName(per_span_cells(held.where(F.col("outcome") != LOADED), ANNOTATION))
+
+
+def import_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the archived datasets whose names are free; the outcome of each catalogue record."""
-    migration = _Migration(spark, data_dir, "import-datasets")
+    migration = _Migration(spark, data_dir, output, "import-datasets")
     with migration.restore(flows.DATASET_FLOW) as archive:
         return dataset_import.import_datasets(archive, DatasetTarget(spark, migration.target), migration.results)
 
 
-def import_datasets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_datasets_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a dataset import that stops before its catalogue and is run twice more; the target's examples."""
-    migration = _Migration(spark, data_dir, "import-datasets-restart")
+    migration = _Migration(spark, data_dir, output, "import-datasets-restart")
     target = DatasetTarget(spark, migration.target)
     with migration.restore(flows.DATASET_FLOW) as archive:
         dataset_import.load_datasets(archive, target)
@@ -109,9 +132,9 @@ def import_datasets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.examples().selectExpr("dataset_name", "pos", "example_id", "bigint(size(fields)) AS field_count")
 
 
-def load_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_experiments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the archived datasets; the converted runs that the target then holds under each experiment."""
-    migration = _Migration(spark, data_dir, "load-experiments")
+    migration = _Migration(spark, data_dir, output, "load-experiments")
     target = DatasetTarget(spark, migration.target)
     with migration.restore(flows.DATASET_FLOW) as archive:
         dataset_import.import_datasets(archive, target, migration.results)
@@ -120,18 +143,18 @@ def load_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("dataset_name", "experiment_name", "pos", "example_id", "output", "extras")
 
 
-def import_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import datasets and then traces from one archive; the totals and verdict of each flow."""
-    migration = _Migration(spark, data_dir, "import-all")
+    migration = _Migration(spark, data_dir, output, "import-all")
     with migration.restore(*flows.FLOWS) as archive:
         results = flows.import_all(archive, migration.target, migration.results)
     results.raise_if_crashed()
     return results.totals
 
 
-def migrate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move all traces through an archive into an empty target; its spans, with their feedback counted."""
-    target = _Migration(spark, data_dir, "migrate-traces").migrate_traces()
+    target = _Migration(spark, data_dir, output, "migrate-traces").migrate_traces()
     spans, annotations = run_together(spark, target.spans, target.annotations)
     columns = ("project", "pos", "span_id", "trace_id", "parent_id", "name", "status", "start_time")
     evaluated = spans.select(*columns, filled_name_count(spans, EVAL).alias("evaluation_names"))
@@ -140,20 +163,15 @@ def migrate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(*columns, "evaluation_names", "annotation_names")
 
 
-def verify_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate all traces, then compare the content of every span row on both sides; one row per project."""
-    migration = _Migration(spark, data_dir, "verify-migration")
-    return compare_contents(migration.source.spread("spans"), migration.migrate_traces().spans())
+def verify_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Migrate all traces, then compare every span row and feedback cell on both sides; one row per project."""
+    migration = _Migration(spark, data_dir, output, "verify-migration")
+    return compare_contents(migration.source, migration.migrate_traces())
 
 
-def migrate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move all datasets through an archive into a target that has some already; what each new one holds."""
-    migration = _Migration(spark, data_dir, "migrate-datasets")
-    target = DatasetTarget(spark, migration.target)
-    run_together(spark, migration.export_datasets, lambda: target.publish(migration.source["target_datasets"], 0))
-    with FolderArchive(spark, migration.archive) as archive:
-        report = dataset_import.import_datasets(archive, target, migration.results)
-
+    target, report = _Migration(spark, data_dir, output, "migrate-datasets").migrate_datasets()
     counted = report.where(F.col("status") == CREATED)
     loaded = {
         "examples_count": target.examples(),
@@ -163,3 +181,13 @@ def migrate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, rows in loaded.items():
         counted = counted.join(rows.groupBy("dataset_name").agg(F.count("*").alias(name)), "dataset_name", "left")
     return counted.select("dataset_id", "dataset_name", *loaded).fillna(0)
+
+
+def audit_dataset_migration(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Migrate all datasets, then count their source rows by fate. Raises if one was lost or altered on the way."""
+    migration = _Migration(spark, data_dir, output, "audit-dataset-migration")
+    target, _ = migration.migrate_datasets()
+    audit = audit_datasets(migration.source, target)
+    if fault := audit.where(F.col("fate") == DIFFERS).first():
+        raise flows.FlowError(f"{fault.source_rows} {fault.entity} rows of dataset {fault.dataset_id} differ")
+    return audit

@@ -3,17 +3,17 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlake.core.scratch import Scratch, checkpoint
+from spanlake.core.scratch import checkpoint, output_folder
 from spanlake.models import calibration, error_causes, latency, verdicts
 from spanlake.queries.dates import CUTOVER
 from spanlake.sources.tables import SourceTables
 
 
-def predict_human_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_human_verdict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a model of human verdicts; its probability for every machine-scored span."""
     source = SourceTables(spark, data_dir)
     scored = checkpoint(verdicts.scored_spans(source["spans"], source["feedback"], CUTOVER))
-    location = Scratch(spark, "verdict-model").path("model")
+    location = output_folder(spark, output, "verdict-model").path("model")
     verdicts.fit(scored).save(location)
     return verdicts.predict(PipelineModel.load(location), scored)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import output_folder
 from spanlake.functions.repair import DOCUMENTS, PARAMETERS
 from spanlake.operators import attributes, reconciliation, traces, trees
 from spanlake.operators.annotation_release import MAX_AGE
@@ -17,43 +17,43 @@ TRIAL_FRACTION = 0.05
 TOP_DOCUMENTS = 10
 
 
-def cap_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each project's first spans under each cap, and report what the cap cuts off."""
     capped = cap_per_project(SourceTables(spark, data_dir)["spans"], SPAN_CAPS)
-    capped.spans.write.partitionBy("cap").parquet(Scratch(spark, "cap-spans").path("spans"))
+    capped.spans.write.partitionBy("cap").parquet(output_folder(spark, output, "cap-spans").path("spans"))
     return capped.report
 
 
-def collapse_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def collapse_repeated_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one version of each span, and report the spans that came more than once."""
     collapsed = collapse_repeats(SourceTables(spark, data_dir)["spans"])
-    collapsed.spans.write.parquet(Scratch(spark, "collapse-spans").path("spans"))
+    collapsed.spans.write.parquet(output_folder(spark, output, "collapse-spans").path("spans"))
     return collapsed.report
 
 
-def sample_trial_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_trial_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a repeatable sample of whole traces with their feedback; every trace and whether it was drawn."""
-    source, scratch = SourceTables(spark, data_dir), Scratch(spark, "trial-sample")
+    source, folder = SourceTables(spark, data_dir), output_folder(spark, output, "trial-sample")
     sample = sample_traces(source["spans"], source["feedback"], TRIAL_FRACTION)
     run_together(
         spark,
-        lambda: sample.spans.write.parquet(scratch.path("spans.parquet")),
-        lambda: sample.feedback.write.parquet(scratch.path("feedback.parquet")),
+        lambda: sample.spans.write.parquet(folder.path("spans.parquet")),
+        lambda: sample.feedback.write.parquet(folder.path("feedback.parquet")),
     )
     return sample.report
 
 
-def repair_span_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_span_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the spans with every `.documents` attribute made a list; the repaired values."""
     spans = SourceTables(spark, data_dir).spread("spans")
-    attributes.repair_spans(spans, [DOCUMENTS]).write.parquet(Scratch(spark, "repair-documents").path("spans"))
+    output_folder(spark, output, "repair-documents").stage(attributes.repair_spans(spans, [DOCUMENTS]), "spans")
     return attributes.repaired_documents(spans)
 
 
-def repair_span_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_span_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the spans with every `.parameters` attribute made valid JSON text; the repaired values."""
     spans = SourceTables(spark, data_dir).spread("spans")
-    attributes.repair_spans(spans, [PARAMETERS]).write.parquet(Scratch(spark, "repair-parameters").path("spans"))
+    output_folder(spark, output, "repair-parameters").stage(attributes.repair_spans(spans, [PARAMETERS]), "spans")
     return attributes.repaired_parameters(spans)
 
 
@@ -67,10 +67,10 @@ def top_retrieved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.top_documents(SourceTables(spark, data_dir).spread("spans"), TOP_DOCUMENTS)
 
 
-def upsert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring a partly loaded target up to date; its spans afterwards, with the action taken on each."""
     source = SourceTables(spark, data_dir)
-    store = SpanStore(spark, Scratch(spark, "upsert-spans").path("target"))
+    store = SpanStore(spark, output_folder(spark, output, "upsert-spans").path("target"))
     store.spans.replace(source["target_spans"])
     store.upsert(source["spans"])
     return store.spans.read().select("project", "span_id", "end_time", "status_code", "action")

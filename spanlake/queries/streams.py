@@ -1,60 +1,67 @@
 """Queries that replay the source tables through a streaming job, in several batches and with a restart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanlake.core.scratch import Scratch
-from spanlake.sources.archive import TRACES, FolderArchive, PackedArchive, unpack
+from spanlake.core.scratch import output_folder
+from spanlake.sources.archive import TRACES, PackedArchive, unpack
 from spanlake.sources.tables import SourceTables
-from spanlake.streaming.archive import ArchiveImporter
+from spanlake.streaming.archive import ArchiveWatcher
 from spanlake.streaming.experiments import ExperimentProgress
 from spanlake.streaming.feedback import AnnotationGate, LatestEvaluations
 from spanlake.streaming.replay import replay
 from spanlake.streaming.spans import ConversationBursts, HourlySpanCounts, SpanLoader
 
+LANDING_WAVES = 3
 
-def _new_folder(spark: SparkSession) -> str:
-    return Scratch(spark, "stream").path("job")
 
+def _job_folder(spark: SparkSession, output: str | None) -> str:
+    return output_folder(spark, output, "stream").location
 
-def stream_load_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_load_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load spans continuously; the latest version of each."""
-    loaded = replay(SpanLoader(spark, _new_folder(spark)), SourceTables(spark, data_dir)["spans"])
+    loaded = replay(SpanLoader(spark, _job_folder(spark, output)), SourceTables(spark, data_dir)["spans"])
     return loaded.select(
         "project", "span_id", "ord", "trace_id", "parent_id", "name", "start_time", "end_time", "status"
     )
 
 
-def stream_hourly_span_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_span_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor traffic, errors and tokens per project and hour."""
     spans = SourceTables(spark, data_dir)["spans"].drop("attributes")
-    return replay(HourlySpanCounts(spark, _new_folder(spark)), spans)
+    return replay(HourlySpanCounts(spark, _job_folder(spark, output)), spans)
 
 
-def stream_conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conversation_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group requests into bursts of conversation, split by 30 minutes of silence."""
     spans = SourceTables(spark, data_dir)["spans"].drop("attributes")
-    return replay(ConversationBursts(spark, _new_folder(spark)), spans)
+    return replay(ConversationBursts(spark, _job_folder(spark, output)), spans)
 
 
-def stream_latest_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_evaluations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every span's latest machine evaluations up to date."""
-    return replay(LatestEvaluations(spark, _new_folder(spark)), SourceTables(spark, data_dir)["feedback"])
+    return replay(LatestEvaluations(spark, _job_folder(spark, output)), SourceTables(spark, data_dir)["feedback"])
 
 
-def stream_release_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hold annotations until their span is indexed; whether each is released or still held."""
     source = SourceTables(spark, data_dir)
-    return replay(AnnotationGate(spark, _new_folder(spark)), source["feedback"], source["target_spans"])
+    return replay(AnnotationGate(spark, _job_folder(spark, output)), source["feedback"], source["target_spans"])
 
 
-def stream_experiment_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_experiment_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate task runs as they arrive; the progress of each experiment."""
     source = SourceTables(spark, data_dir)
-    return replay(ExperimentProgress(spark, _new_folder(spark), source["examples"]), source["task_runs"])
-
-
-def stream_import_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import each project's spans as its file is announced; the outcome of every traces file."""
-    folder = Scratch(spark, "landing").path("archive")
-    unpack(PackedArchive(SourceTables(spark, data_dir).spread("archive_files")).files_of(TRACES), folder)
-    return replay(ArchiveImporter(spark, _new_folder(spark), folder), FolderArchive(spark, folder).list_entries())
+    return replay(ExperimentProgress(spark, _job_folder(spark, output), source["examples"]), source["task_runs"])
+
+
+def stream_import_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Watch an archive whose files land in waves, and import each project's spans; the outcome of every traces file."""
+    folder = output_folder(spark, output, "stream")
+    files = PackedArchive(SourceTables(spark, data_dir).spread("archive_files")).files_of(TRACES)
+    watcher = ArchiveWatcher(spark, folder.location, folder.path("archive"))
+    for wave in range(LANDING_WAVES):
+        unpack(files.where(F.pmod(F.xxhash64("path"), F.lit(LANDING_WAVES)) == wave), folder.path("archive"))
+        watcher.start().awaitTermination()
+    return watcher.result()

@@ -36,9 +36,6 @@ TABLES = {
     "target_datasets": "name string, target_id string, created_at timestamp_ltz",
 }
 
-# Notes that are too long for one cell, in parts.
-LONG_NOTES = "span_id string, project string, part bigint, notes string"
-
 # Column name to archive key. Dots in the keys are literal.
 SPAN_TEXT_KEYS = {
     "span_id": "context.span_id",

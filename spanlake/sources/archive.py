@@ -6,26 +6,27 @@
     datasets/[<folder>/]dataset_<id>_examples.json, dataset_<id>_experiments.json
 
 One export writes its dataset files directly into `datasets/` (the *flat* layout). An archive that
-gathers several exports keeps each in a folder of its own.
+gathers several exports keeps each in a folder of its own. The two may be mixed: the files directly
+in `datasets/` count as one more folder, whose name is empty.
 """
 
-import math
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from functools import cached_property, partial
-from posixpath import join
+from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.filesystem import HadoopFolder, open_location
+from spanlake.core.concurrency import run_together
+from spanlake.core.filesystem import HadoopFolder, list_files
 from spanlake.core.frames import one_row
 from spanlake.core.scratch import Scratch
+from spanlake.functions import json_values as js
+from spanlake.schemas import SPAN_TEXT_KEYS
 from spanlake.sources.json_arrays import ArrayScan, explode_segments, file_summaries
-from spanlake.sources.json_documents import write_files
+from spanlake.sources.json_documents import write_arrays, write_files
 from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
 
 METADATA, TRACES, EVALUATIONS, ANNOTATIONS = "metadata", "traces", "evaluations", "annotations"
@@ -34,15 +35,17 @@ OTHER = "other"
 
 FILE_COLUMNS = ("path", "kind", "project", "folder", "dataset_id")
 FLAT_CATALOGUE = "datasets/datasets.json"
+UNPACKED_REPORT = "skipped_files.json"
 
-# The longest file name that common file systems accept.
-_MAX_NAME_BYTES = 255
-_ENTRIES = "path string, size bigint"
+_ID_KEY = f"if(kind = '{TRACES}', '{SPAN_TEXT_KEYS['span_id']}', 'id') AS id_key"
 
+logger = logging.getLogger(__name__)
 
-def is_file_name(name: Column) -> Column:
-    """Whether the text can name exactly one file or folder."""
-    return ~name.rlike(r"\A\.{0,2}\z|[/\x00]") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+
+def is_file_name(name: Column, max_bytes: int | None = None) -> Column:
+    """Whether the text can name exactly one file or folder, in a store that allows it `max_bytes`."""
+    is_single = ~name.rlike(r"\A\.{0,2}\z|[/\x00]")
+    return is_single if max_bytes is None else is_single & (F.octet_length(name) <= max_bytes)
 
 
 def project_path(kind: Column | str) -> Column:
@@ -60,16 +63,18 @@ def dataset_path(kind: str) -> Column:
     return F.concat(F.lit("datasets/"), dataset_file_name(kind)).alias("path")
 
 
-def describe_paths(files: DataFrame, flat_datasets: bool) -> DataFrame:
-    """Add what a `path` says: the file's `kind` and the `project`, `folder` and `dataset_id` it belongs to."""
-    dataset_depth = 2 if flat_datasets else 3
-    folder = "if(size(steps) = 2, '', NULL)" if flat_datasets else "if(size(steps) > 2, nullif(steps[1], ''), NULL)"
+def describe_paths(files: DataFrame, flat_datasets: bool = True) -> DataFrame:
+    """Add what a `path` says: the file's `kind` and the `project`, `folder` and `dataset_id` it belongs to.
+
+    Without `flat_datasets`, the files directly in `datasets/` are strays.
+    """
+    folder = f"CASE WHEN size(steps) > 2 THEN nullif(steps[1], '') WHEN size(steps) = 2 AND {flat_datasets} THEN '' END"
     dataset_file = r"r'(?s)\Adataset_(.*)_(examples|experiments)\.json\z'"
     located = files.withColumn("steps", F.split("path", "/")).selectExpr(
         "*",
         "if(steps[0] = 'projects' AND size(steps) > 2, nullif(steps[1], ''), NULL) AS project",
         f"if(steps[0] = 'datasets', {folder}, NULL) AS folder",
-        f"if(size(steps) = if(steps[0] = 'datasets', {dataset_depth}, 3), element_at(steps, -1), NULL) AS file_name",
+        "if(size(steps) <= 3, element_at(steps, -1), NULL) AS file_name",
     )
     kind = f"""CASE
         WHEN project IS NOT NULL AND file_name = 'project_metadata.json' THEN '{METADATA}'
@@ -93,57 +98,70 @@ class Archive(ABC):
         return self.files.where(F.col("kind").isin(*kinds))
 
     @abstractmethod
-    def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
-        """Read files as JSON arrays of records, noting which of the `watched_keys` each file has."""
+    def scan(self, files: DataFrame, watched_keys: Sequence[str] = (), keep_errors: bool = False) -> ArrayScan:
+        """Read files as JSON arrays of records, noting which of the `watched_keys` each file has.
+
+        A file that cannot be read fails the scan, unless `keep_errors` asks to have its `error` noted instead.
+        """
 
     @abstractmethod
-    def contents(self, files: DataFrame) -> DataFrame:
-        """The `FILE_COLUMNS` and whole `content` of small files."""
+    def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
+        """The `FILE_COLUMNS`, the whole `content` and, as in `scan`, any read `error` of small files."""
 
 
 class PackedArchive(Archive):
     """An archive held as a table with the `path` and `content` of each file."""
 
-    def __init__(self, packed: DataFrame, flat_datasets: bool = False):
+    def __init__(self, packed: DataFrame, flat_datasets: bool = True):
         sized = packed.selectExpr("path", "content", "bigint(octet_length(content)) AS size")
         self.files = describe_paths(sized, flat_datasets)
 
-    def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
+    def scan(self, files: DataFrame, watched_keys: Sequence[str] = (), keep_errors: bool = False) -> ArrayScan:
         whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
-        rows = explode_segments(files.selectExpr(*FILE_COLUMNS, *whole, "content AS text"), watched_keys)
+        rows = explode_segments(files.selectExpr(*FILE_COLUMNS, *whole, _ID_KEY, "content AS text"), watched_keys)
         return ArrayScan(rows, file_summaries(rows, FILE_COLUMNS), FILE_COLUMNS, any_split=False)
 
-    def contents(self, files: DataFrame) -> DataFrame:
-        return files.select(*FILE_COLUMNS, "content")
+    def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
+        return files.selectExpr(*FILE_COLUMNS, "content", "string(NULL) AS error")
 
 
 def unpack(packed: DataFrame, folder: str) -> None:
-    """Lay a packed archive out as files. A path that would lead outside the folder is skipped."""
-    inside = F.forall(F.split("path", "/"), is_file_name)
-    write_files(packed.where(inside).selectExpr("path", "content AS text"), folder)
+    """Lay a packed archive out as files.
+
+    Paths that lead outside the folder or are too long for its store are listed in `UNPACKED_REPORT` instead.
+    """
+    spark = packed.sparkSession
+    max_bytes = HadoopFolder(spark, folder).max_name_bytes()
+    fits = F.forall(F.split("path", "/"), lambda step: is_file_name(step, max_bytes))
+    report = F.lit(UNPACKED_REPORT).alias("path")
+    skipped = packed.where(~fits).select(report, js.quote(F.col("path")).alias("text"))
+    _, complete = run_together(
+        spark, lambda: write_files(packed.where(fits).selectExpr("path", "content AS text"), folder), skipped.isEmpty
+    )
+    if not complete:
+        write_arrays(skipped, one_row(spark, report), folder, ["text"])
+        logger.warning("Some files could not be laid out; see %s/%s", folder, UNPACKED_REPORT)
 
 
 class FolderArchive(Archive):
     """An archive of real files. Listing and reading happen in tasks, and large files are split.
 
     What was read is staged in shared storage. Used as a context manager, the archive removes it on exit.
-    `flat_datasets=None` picks the layout by whether `datasets/datasets.json` exists. Pass `entries`,
-    the path and size of some files, to work with just those and skip the listing.
+    Pass `entries`, the path and size of some files, to work with just those and skip the listing.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        flat_datasets: bool | None = None,
+        flat_datasets: bool = True,
         entries: DataFrame | None = None,
         range_bytes: int = RANGE_BYTES,
     ):
         self.spark = spark
         self._entries = entries
-        root = HadoopFolder(spark, folder)
-        self._root = root.location
-        self.flat_datasets = root.size_of(FLAT_CATALOGUE) is not None if flat_datasets is None else flat_datasets
+        self._root = HadoopFolder(spark, folder).location
+        self._flat_datasets = flat_datasets
         self._range_bytes = range_bytes
         self.scratch = Scratch(spark, "archive")
 
@@ -153,50 +171,26 @@ class FolderArchive(Archive):
     def __exit__(self, *error: object) -> None:
         self.scratch.__exit__(*error)
 
-    def list_entries(self) -> DataFrame:
-        """The path and size of every file, listed anew each time the frame is used."""
-        # One task finds the project and dataset folders, two levels down. Many tasks then list those.
-        return (
-            one_row(self.spark, F.expr("'' AS path"), F.expr("bigint(NULL) AS size"))
-            .mapInArrow(partial(_open_folders, self._root, 2), _ENTRIES)
-            .repartition(self.spark.sparkContext.defaultParallelism, "path")
-            .mapInArrow(partial(_open_folders, self._root, math.inf), _ENTRIES)
-        )
-
     @cached_property
     def files(self) -> DataFrame:
-        entries = self.list_entries() if self._entries is None else self._entries
-        return self.scratch.stage(describe_paths(entries, self.flat_datasets))
+        entries = list_files(self.spark, self._root) if self._entries is None else self._entries
+        return self.scratch.stage(describe_paths(entries, self._flat_datasets))
 
-    def scan(self, files: DataFrame, watched_keys: Sequence[str] = ()) -> ArrayScan:
+    def scan(self, files: DataFrame, watched_keys: Sequence[str] = (), keep_errors: bool = False) -> ArrayScan:
         extent = Extent.of(files)
-        rows = self.scratch.stage(explode_segments(self._segments(files, extent, self._range_bytes), watched_keys))
+        segments = self._segments(files, extent, self._range_bytes, keep_errors)
+        rows = self.scratch.stage(explode_segments(segments.selectExpr("*", _ID_KEY), watched_keys))
         summaries, any_split = file_summaries(rows, FILE_COLUMNS), extent.largest > self._range_bytes
-        return ArrayScan(rows, self.scratch.stage(summaries) if any_split else summaries, FILE_COLUMNS, any_split)
+        summaries = self.scratch.stage(summaries) if any_split else summaries
+        return ArrayScan(rows, summaries, FILE_COLUMNS, any_split, extent.largest)
 
-    def contents(self, files: DataFrame) -> DataFrame:
+    def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
         extent = Extent.of(files)
-        whole = self._segments(files, extent, max(self._range_bytes, extent.largest))
-        return self.scratch.stage(whole.selectExpr(*FILE_COLUMNS, "text AS content"))
+        whole = self._segments(files, extent, max(self._range_bytes, extent.largest), keep_errors)
+        return self.scratch.stage(whole.selectExpr(*FILE_COLUMNS, "text AS content", "error"))
 
-    def _segments(self, files: DataFrame, extent: Extent, range_bytes: int) -> DataFrame:
+    def _segments(self, files: DataFrame, extent: Extent, range_bytes: int, keep_errors: bool) -> DataFrame:
         # A single experiment can hold most of a file's runs, so it may be cut too.
         reads = files.withColumn("cut_lists", F.col("kind") == EXPERIMENTS)
-        return describe_paths(read_segments(reads, self._root, extent, range_bytes=range_bytes), self.flat_datasets)
-
-
-def _open_folders(root: str, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, that is each entry without a size, by what it holds down to `levels` deep."""
-    filesystem, base = open_location(root)
-
-    def opened(path: str, size: int | None, levels_left: float) -> Iterator[dict]:
-        if size is not None or not levels_left:
-            yield {"path": path, "size": size}
-            return
-        for info in filesystem.get_file_info(FileSelector(join(base, path))):
-            found_size = None if info.type == FileType.Directory else info.size or 0
-            yield from opened(join(path, info.base_name), found_size, levels_left - 1)
-
-    for batch in batches:
-        entries = [entry for row in batch.to_pylist() for entry in opened(row["path"], row["size"], levels)]
-        yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        segments = read_segments(reads, self._root, extent, range_bytes=range_bytes, keep_errors=keep_errors)
+        return describe_paths(segments, self._flat_datasets)

@@ -28,12 +28,15 @@ UNPARSED_KEY = "unparsed"
 # The keys that a scan must watch for `read_spans`.
 WATCHED_SPAN_KEYS = (*REQUIRED_SPAN_KEYS, STATUS_KEY)
 
-_SPAN_KEYS = (*SPAN_TEXT_KEYS.values(), STATUS_KEY, *SPAN_TIME_KEYS, *SPAN_COUNT_KEYS)
+# The keys that a span record uses for itself.
+RESERVED_KEYS = (*SPAN_TEXT_KEYS.values(), STATUS_KEY, *SPAN_TIME_KEYS, *SPAN_COUNT_KEYS, UNPARSED_KEY)
 
 
-def attribute_key(key: Column) -> Column:
-    """An attribute's key in the archive. One that a span column has already gets a prefix, so both survive."""
-    return F.when(key.isin(*_SPAN_KEYS), F.concat(F.lit("attributes."), key)).otherwise(key)
+def _attribute_key(key: Column, all_keys: Column) -> Column:
+    """An attribute's key in the archive. A reserved one gets as many `attributes.` prefixes as make it unique."""
+    counts = F.sequence(F.lit(1), F.size(all_keys))
+    prefixed = F.transform(counts, lambda count: F.concat(F.repeat(F.lit("attributes."), count), key))
+    return F.when(key.isin(*RESERVED_KEYS), F.array_except(prefixed, all_keys)[0]).otherwise(key)
 
 
 def span_record() -> Column:
@@ -45,11 +48,11 @@ def span_record() -> Column:
     )
     text = F.col("attributes")
 
-    def moved_aside(entry: Column) -> Column:
-        return js.member_text(attribute_key(entry["key"]), js.compact(entry["value"]))
-
     def flat(attributes: Column) -> Column:
-        clashing = F.arrays_overlap(F.map_keys(attributes), F.lit(list(_SPAN_KEYS)))
+        def moved_aside(entry: Column) -> Column:
+            return js.member_text(_attribute_key(entry["key"], F.map_keys(attributes)), js.compact(entry["value"]))
+
+        clashing = F.arrays_overlap(F.map_keys(attributes), F.lit(list(RESERVED_KEYS)))
         return (
             F.when(clashing, F.array_join(F.transform(js.entries(attributes), moved_aside), ","))
             .when(attributes.isNotNull(), js.object_body(text))

@@ -5,7 +5,8 @@ unreadable, so a cut-off export is never half imported.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from spanlake.sources.json_segments import CONTINUED_LIST
 
 
 def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFrame:
-    """One row per record of each segment, and one without a record for an empty or invalid segment."""
+    """One row per record of each segment, and one without a record for an empty or invalid segment.
+
+    The node under the segment's `id_key` is repeated as `record_id`, so that it can be read without the record.
+    """
 
     def occurs(key: Column) -> Column:
         return F.exists("parsed", lambda record: F.map_contains_key(record, key))
@@ -26,9 +30,10 @@ def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFr
         parsed=js.parse_records(F.col("text")),
         keys=F.filter(F.lit(list(watched_keys)).cast("array<string>"), occurs),
     )
-    return parsed.selectExpr(
+    records = parsed.selectExpr(
         "* EXCEPT (text, parsed)", "array_size(parsed) AS count", "posexplode_outer(parsed) AS (index, record)"
     )
+    return records.selectExpr("* EXCEPT (id_key)", "record[id_key] AS record_id")
 
 
 def file_summaries(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
@@ -45,20 +50,30 @@ def file_summaries(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 class ArrayScan:
     """What was read from some files: the `rows` of `explode_segments` and the `files` of `file_summaries`.
 
-    `file_columns` identify a file, and `any_split` tells whether some file has several segments.
+    `file_columns` identify a file, `any_split` tells whether some file has several segments, and
+    `largest` is the size in bytes of the largest of those.
     """
 
     rows: DataFrame
     files: DataFrame
     file_columns: Sequence[str]
     any_split: bool
+    largest: int = 0
+
+    def with_errors(self, errors: DataFrame) -> Self:
+        """The scan as if some files had not been readable. `errors` has some of the file columns and an `error`."""
+        keys = [name for name in errors.columns if name != "error"]
+        files = self.files.join(errors.withColumnRenamed("error", "new_error"), keys, "left")
+        failed = {"error": F.coalesce("error", "new_error"), "records": F.expr("if(new_error IS NULL, records, NULL)")}
+        rows = self.rows.join(errors, keys, "left_anti")
+        return replace(self, rows=rows, files=files.withColumns(failed).drop("new_error"))
 
     def records(self) -> DataFrame:
-        """The `record` at each `pos` of the readable files, with its file's watched `keys`.
+        """The `record` at each `pos` of the readable files, with its `record_id` and its file's watched `keys`.
 
         A record that was cut inside a list comes in several rows, each with some of its keys.
         """
-        return self._readable().select(*self.file_columns, "pos", "keys", "record")
+        return self._readable().select(*self.file_columns, "pos", "keys", "record", "record_id")
 
     def list_elements(self, key: str) -> DataFrame:
         """The `element` nodes of each record's list under `key`, numbered in `element_pos`."""

@@ -11,13 +11,14 @@ A file that fits in one range is read whole, without the first pass.
 """
 
 import math
-import re
+import time
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,11 +33,14 @@ _TASK_BYTES = 64 * 2**20
 _TASK_FILES = 2000
 _BATCH_BYTES = 4 * 2**20
 _SEARCH_BYTES = 2**16
-_MAX_RECORD_BYTES = 2**29
+_STEP_BYTES = 2**12
+# A record is one value in Spark, and no value can be larger.
+_MAX_RECORD_BYTES = 2**31 - 2**24
+# The seconds to wait before each attempt at reading a range.
+_RETRY_WAITS = (0, 0.2, 1, 3)
 
 # Files are cut only at a comma between two objects, or between an object and the next key.
-_CUT_PATTERNS = {b"[]": rb"\}\s{0,99}(,)\s{0,99}\{", b"{}": rb'\}\s{0,99}(,)\s{0,99}"'}
-_CUT_MARGIN = 100
+_AROUND_CUT = {b"[]": b"}{", b"{}": b'}"'}
 
 _QUOTE, _COMMA = b'",'
 _IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
@@ -82,15 +86,22 @@ class Extent(NamedTuple):
 
 
 def read_segments(
-    files: DataFrame, root: str, extent: Extent, brackets: bytes = b"[]", range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    root: str,
+    extent: Extent,
+    brackets: bytes = b"[]",
+    range_bytes: int = RANGE_BYTES,
+    keep_errors: bool = False,
 ) -> DataFrame:
     """Read `files` (path, size, cut_lists) below `root` as segments.
 
     The result has path, part, split (whether the file has several parts), first_pos (the number of
-    the segment's first record), continues, text and error. The text is null if it is not UTF-8 or
-    the file could not be read. Where `cut_lists` is set, a record may also be cut inside a list of
-    objects. The segment that `continues` it starts with the rest of that record, the list being
-    under `CONTINUED_LIST`.
+    the segment's first record), continues, text and error. The text is null if it is not UTF-8.
+    Where `cut_lists` is set, a record may also be cut inside a list of objects. The segment that
+    `continues` it starts with the rest of that record, the list being under `CONTINUED_LIST`.
+
+    A read that fails is tried again a few times. If it keeps failing, so does the task, unless
+    `keep_errors` asks for a segment with the `error` instead. The caller must then act on it.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(extent.total_bytes / _TASK_BYTES + extent.files / _TASK_FILES)
@@ -98,7 +109,7 @@ def read_segments(
     files = files.select("path", "size", "cut_lists")
     ranges = files.where(F.col("size") <= range_bytes).withColumn("part", F.lit(0).cast("long"))
     if extent.largest > range_bytes:
-        count = partial(_for_each_range, root, partial(_count_range, range_bytes), _COUNTS)
+        count = partial(_for_each_range, root, keep_errors, partial(_count_range, range_bytes), _COUNTS)
         counted = (
             files.where(F.col("size") > range_bytes)
             .withColumn("part", F.explode(F.expr(f"sequence(0L, (size - 1) div {range_bytes})")))
@@ -108,7 +119,7 @@ def read_segments(
         ranges = ranges.unionByName(_with_running_counts(counted), allowMissingColumns=True)
     # Files of the same name end up next to each other, which lets later scans skip the others.
     ranges = ranges.repartition(tasks, "path", "part").sortWithinPartitions(F.reverse("path"), "part")
-    read = partial(_for_each_range, root, partial(_read_range, range_bytes, brackets), _SEGMENTS)
+    read = partial(_for_each_range, root, keep_errors, partial(_read_range, range_bytes, brackets), _SEGMENTS)
     segments = ranges.mapInArrow(read, from_arrow_schema(_SEGMENTS))
     return segments.withColumn("text", F.try_validate_utf8(F.col("text").cast("string")))
 
@@ -128,16 +139,17 @@ def _with_running_counts(counted: DataFrame) -> DataFrame:
 
 
 def _for_each_range(
-    root: str, work: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    root: str, keep_errors: bool, work: partial, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add the fields that `work(file, range)` returns to each range. A read error fails that file, not the job."""
+    """Add the fields that `work(file, range)` returns to each range."""
     filesystem, base = open_location(root)
     rows, held = [], 0
     for byte_range in (row for batch in batches for row in batch.to_pylist()):
         try:
-            with filesystem.open_input_file(f"{base}/{byte_range['path']}") as file:
-                found = work(file, byte_range)
-        except OSError as error:
+            found = _with_retries(filesystem, f"{base}/{byte_range['path']}", work, byte_range)
+        except (OSError, OverflowError) as error:
+            if not keep_errors:
+                raise
             found = {"error": str(error)}
         if found is not None:
             rows.append(byte_range | found)
@@ -148,6 +160,19 @@ def _for_each_range(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _with_retries(filesystem: FileSystem, path: str, work: partial, byte_range: dict) -> dict | None:
+    for wait in _RETRY_WAITS:
+        time.sleep(wait)
+        try:
+            with filesystem.open_input_file(path) as file:
+                if file.size() != byte_range["size"]:
+                    raise OSError(f"{path} has changed since it was listed")
+                return work(file, byte_range)
+        except OSError as error:
+            failure = error
+    raise failure
+
+
 def _marks(file: pa.NativeFile, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and values of the brackets, commas and unescaped quotes between two offsets."""
     lead = start
@@ -182,12 +207,12 @@ class _Cut(NamedTuple):
 
 
 def _first_cut(
-    file: pa.NativeFile, pattern: bytes, cut_lists: bool, start: int, limit: int, quoted: int, depth: int
+    file: pa.NativeFile, around: bytes, cut_lists: bool, start: int, limit: int, quoted: int, depth: int
 ) -> _Cut | None:
     """The first comma from `start` on and before `limit` at which the file may be cut.
 
     The answer for a given comma must not depend on where the search began, since neighbouring
-    ranges have to agree on it. Hence the margin around each block.
+    ranges have to agree on it. So its neighbours are read from the file, however far away they are.
     """
     passed = 0
     for offset in range(start, limit, _SEARCH_BYTES):
@@ -199,17 +224,23 @@ def _first_cut(
         commas = (marks == _COMMA) & ~inside
         boundaries = commas & (depths == 1)
         allowed = boundaries | (commas & (depths == 3) & cut_lists)
-        lead = max(0, offset - _CUT_MARGIN)
-        matches = re.finditer(pattern, file.read_at(_SEARCH_BYTES + 2 * _CUT_MARGIN, lead))
-        cuts = np.flatnonzero(allowed & np.isin(places, [lead + match.start(1) for match in matches]))
-        if len(cuts):
-            at = cuts[0]
-            cut = _Cut(int(places[at]), not boundaries[at], passed + boundaries[: at + 1].sum())
-            return cut if cut.offset < limit else None
+        allowed[1:] &= marks[:-1] == around[0]
+        allowed[:-1] &= marks[1:] == around[1]
+        for at in np.flatnonzero(allowed & (places < limit)):
+            if _neighbours(file, int(places[at])) == around:
+                return _Cut(int(places[at]), not boundaries[at], passed + boundaries[: at + 1].sum())
         quoted, depth, passed = inside[-1], depths[-1], passed + boundaries.sum()
     return None
 
 
+def _neighbours(file: pa.NativeFile, offset: int) -> bytes:
+    """The last byte before an offset and the first one after it that are not white space."""
+    earlier = (file.read_at(min(end, _STEP_BYTES), max(0, end - _STEP_BYTES)) for end in range(offset, 0, -_STEP_BYTES))
+    later = (file.read_at(_STEP_BYTES, start) for start in range(offset + 1, file.size(), _STEP_BYTES))
+    before, after = (next(filter(None, (block.strip(b" \t\r\n") for block in side)), b"") for side in (earlier, later))
+    return before[-1:] + after[:1]
+
+
 def _read_range(range_bytes: int, brackets: bytes, file: pa.NativeFile, byte_range: dict) -> dict | None:
     """The segment that begins in a range, or None if the range lies within one record."""
     size, start = byte_range["size"], byte_range["part"] * range_bytes
@@ -220,7 +251,7 @@ def _read_range(range_bytes: int, brackets: bytes, file: pa.NativeFile, byte_ran
         return segment
 
     end = start + range_bytes
-    find_cut = partial(_first_cut, file, _CUT_PATTERNS[brackets], byte_range["cut_lists"])
+    find_cut = partial(_first_cut, file, _AROUND_CUT[brackets], byte_range["cut_lists"])
     opening = closing = b""
     if start:
         first = find_cut(start, min(end, size), byte_range["start_quoted"], byte_range["start_depth"])
@@ -232,5 +263,5 @@ def _read_range(range_bytes: int, brackets: bytes, file: pa.NativeFile, byte_ran
     if last is not None:
         size, closing = last.offset, b"]}]" if last.in_list else brackets[1:]
     elif size > end + _MAX_RECORD_BYTES:
-        return segment | {"error": f"no record ends within {_MAX_RECORD_BYTES} bytes of offset {end}"}
+        raise OverflowError(f"{byte_range['path']} has a record at offset {end} that is too large for one value")
     return segment | {"text": opening + file.read_at(size - start, start) + closing}

@@ -34,15 +34,12 @@ def read_ledger(location: str, scratch: Scratch, range_bytes: int = RANGE_BYTES)
     file = one_row(spark, F.lit(name).alias("path"), F.expr(f"{size}L AS size"), F.expr("false AS cut_lists"))
     segments = read_segments(file, folder, Extent(1, size, size), b"{}", range_bytes)
     members = pin(segments, parsed=js.parse_object(F.col("text"))).select(
-        "error", F.isnull("parsed").alias("broken"), F.explode_outer("parsed").alias("project", "node")
+        F.isnull("parsed").alias("broken"), F.explode_outer("parsed").alias("project", "node")
     )
     entry = F.col("entry")
     fields = ((js.as_integer if name in _COUNTS else js.as_string)(entry[name]).alias(name) for name in _FIELDS)
-    rows = scratch.stage(pin(members, entry=js.members(F.col("node"))).select("error", "broken", "project", *fields))
-    fault = rows.where("broken").orderBy(F.desc("error")).first()
-    if fault and fault.error:
-        raise OSError(f"could not read the ledger {location}: {fault.error}")
-    if fault:
+    rows = scratch.stage(pin(members, entry=js.members(F.col("node"))).select("broken", "project", *fields))
+    if not rows.where("broken").isEmpty():
         return no_rows(spark, TABLES["import_ledger"])
     return rows.where("project IS NOT NULL").select("project", *_FIELDS)
 

@@ -9,6 +9,7 @@ from spanlake.sources.json_documents import enclose, write_keyed_object, write_o
 
 TRACE_EXPORT_REPORT = "trace_export_results.json"
 LEDGER = "trace_import_results.json"
+ANNOTATION_REPORT = "annotation_load_results.json"
 DATASET_EXPORT_REPORT = "dataset_experiment_export_results.json"
 DATASET_IMPORT_REPORT = "dataset_experiment_import_results.json"
 
@@ -22,10 +23,10 @@ def _list_after(fields: Column, key: str) -> Column:
     return F.concat(js.object_body(fields), F.lit(f',"{key}":['))
 
 
-def write_trace_export_report(report: DataFrame, results_folder: str) -> None:
+def write_project_report(report: DataFrame, location: str) -> None:
     """One entry per project, keyed by its name."""
     entries = report.withColumn("project_name", F.col("project"))
-    write_keyed_object(entries, f"{results_folder}/{TRACE_EXPORT_REPORT}", "project", _row_text(entries, "project"))
+    write_keyed_object(entries, location, "project", _row_text(entries, "project"))
 
 
 def write_dataset_export_report(report: DataFrame, totals: DataFrame, results_folder: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup
 from spanlake.functions.json_values import CELL
-from spanlake.schemas import LONG_NOTES, TABLES
+from spanlake.schemas import TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 
 _SPANS = f"""
@@ -19,7 +19,7 @@ _SPANS = f"""
     status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
     completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>"""
 _ANNOTATIONS = "project string, span_id string"
-_PENDING_ANNOTATIONS = f"{_ANNOTATIONS}, values map<string,struct<label:string,score:double>>, notes string"
+_HELD_ANNOTATIONS = f"{_ANNOTATIONS}, values map<string,struct<label:string,score:double>>, notes string"
 _EXAMPLES = f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>"
 _EXPERIMENTS = "target_id string, experiment_id string, name string, runs_count bigint"
 _RUNS = "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string"
@@ -29,36 +29,43 @@ class TraceTarget:
     """Spans with their wide evaluations, and wide annotations. Publishing a project replaces it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.span_table = VersionedTable(spark, f"{folder}/spans", _SPANS, growing=True)
+        self.span_table = VersionedTable(spark, f"{folder}/spans", _SPANS, growing=True, grouped_by="project")
         self.annotation_table = VersionedTable(spark, f"{folder}/annotations", _ANNOTATIONS, growing=True)
-        self.pending_table = VersionedTable(spark, f"{folder}/pending_annotations", _PENDING_ANNOTATIONS)
-        self.long_notes_table = VersionedTable(spark, f"{folder}/long_notes", LONG_NOTES)
+        self.held_table = VersionedTable(spark, f"{folder}/held_annotations", _HELD_ANNOTATIONS)
         self._projects = VersionedTable(spark, f"{folder}/projects", "project string")
 
     def next_version(self) -> int:
-        tables = (self.span_table, self.annotation_table, self.pending_table, self.long_notes_table, self._projects)
+        tables = (self.span_table, self.annotation_table, self.held_table, self._projects)
         return 1 + max(table.last_version() for table in tables)
 
     def publish(self, projects: DataFrame, version: int) -> None:
         self._projects.append(projects.select("project"), version)
 
-    def spans(self) -> DataFrame:
-        return self._published(self.span_table)
+    def amend(self, table: VersionedTable, rows: DataFrame) -> None:
+        """Add late rows to published projects, in one write. They go when their project is next replaced."""
+        table.append(lookup(rows, self._current_versions(), ["project"], "inner"), self.next_version())
+
+    def spans(self, project: str | None = None) -> DataFrame:
+        """All spans, or those of one project, for which most files of the others are not opened."""
+        return self._published(self.span_table, project)
 
     def annotations(self) -> DataFrame:
         return self._published(self.annotation_table)
 
+    def held_annotations(self) -> DataFrame:
+        """The cleaned annotations, in per-span form, that their import did not load."""
+        return self._published(self.held_table)
+
     def pending_annotations(self) -> DataFrame:
-        """Cleaned annotations, in per-span form, whose span was not among those loaded."""
-        return self._published(self.pending_table)
+        """The held annotations that have not been loaded since."""
+        return self.held_annotations().join(self.annotations(), ["project", "span_id"], "left_anti")
 
-    def long_notes(self) -> DataFrame:
-        """The notes that were too long for an annotation's `notes` cell, in parts."""
-        return self._published(self.long_notes_table)
+    def _current_versions(self) -> DataFrame:
+        return self._projects.read_versioned().groupBy("project").agg(F.max(VERSION).alias(VERSION))
 
-    def _published(self, table: VersionedTable) -> DataFrame:
-        current = self._projects.read_versioned().groupBy("project").agg(F.max(VERSION).alias(VERSION))
-        return lookup(table.read_versioned(), current, ["project", VERSION], "left_semi").drop(VERSION)
+    def _published(self, table: VersionedTable, project: str | None = None) -> DataFrame:
+        rows = table.read_versioned(only=project)
+        return lookup(rows, self._current_versions(), ["project", VERSION], "left_semi").drop(VERSION)
 
 
 class DatasetTarget:

@@ -1,0 +1,152 @@
+"""Datasets as plain Parquet tables, each with one row per example and one typed column per field.
+
+    tables/<digest of the dataset id>/part-<n>.parquet
+    manifest/      every file with its dataset_id and number of examples, written last
+
+Spark writes one schema per job, and every dataset has its own. So tasks write the files with Arrow, each
+a bounded share of one dataset, and a single job covers any number of datasets of any size.
+
+A column is named after its field. Where that name is empty, is `ord` or differs from another only in case,
+`~1`, `~2` and so on is added. The source spelling is always in the column's metadata, as `field`.
+"""
+
+import hashlib
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import count
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
+
+from spanlake.core.filesystem import HadoopFolder, escape_glob, open_location
+from spanlake.core.scratch import Scratch
+from spanlake.operators.examples import column_types, field_rows
+
+_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+_CELLS = pa.schema(
+    {"dataset_id": pa.string(), "ord": pa.int64(), "field": pa.string(), "column_type": pa.string()}
+    | {f"{name}_value": data_type for name, data_type in _TYPES.items()}
+)
+_MANIFEST = "dataset_id string, file string, examples bigint"
+# Spark takes the metadata of columns from this entry of a Parquet footer.
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
+# What a cell weighs in a task besides its text, whether or not it is filled.
+_CELL_BYTES = 16
+
+
+class TypedDatasets:
+    """The typed tables below one `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = HadoopFolder(spark, folder)
+
+    def write(self, flat: DataFrame, file_bytes: int = 32 * 2**20) -> None:
+        """Write flattened examples (ord, dataset_id, fields) to a new folder, about `file_bytes` to a file."""
+        if self._folder.size_of("tables") is not None:
+            raise FileExistsError(f"{self._folder.location} holds typed datasets already")
+        with Scratch(self.spark, "typed-datasets") as scratch:
+            cells = scratch.stage(field_rows(flat.select("ord", "dataset_id", "fields")))
+            grid = "count(DISTINCT ord) * (count(DISTINCT field) + 1)"
+            weight = f"coalesce(sum(octet_length(value)), 0) + {_CELL_BYTES} * {grid}"
+            sizes = scratch.stage(cells.groupBy("dataset_id").agg(F.expr(f"({weight}) div {file_bytes} + 1 AS parts")))
+            columns = column_types(cells, "dataset_id").join(sizes, "dataset_id").selectExpr(
+                "dataset_id", "explode(sequence(0, parts - 1)) AS part", "field", "column_type"
+            )
+            typed = (f"try_cast(value AS {name}) AS {name}_value" for name in _TYPES)
+            values = cells.join(sizes, "dataset_id").selectExpr(
+                "dataset_id AS owner", "pmod(xxhash64(ord), parts) AS part", "ord", "field AS name", *typed
+            )
+            files = columns.groupBy("dataset_id", "part").cogroup(values.groupBy("owner", "part"))
+            written = files.applyInArrow(_file_writer(self._folder.location), _MANIFEST)
+            written.write.parquet(self._folder.child("manifest"))
+
+    def manifest(self) -> DataFrame:
+        return self.spark.read.schema(_MANIFEST).parquet(escape_glob(self._folder.child("manifest")))
+
+    def table(self, dataset_id: str) -> DataFrame:
+        """One dataset, with `ord` and only its own columns."""
+        return self.spark.read.parquet(escape_glob(self._folder.child(_table_folder(dataset_id))))
+
+    def cells(self) -> DataFrame:
+        """Every non-null cell of every table, with its source `field` and its value in `<column_type>_value`."""
+        files = self.manifest().repartition(self.spark.sparkContext.defaultParallelism)
+        return files.mapInArrow(partial(_read_cells, self._folder.location), from_arrow_schema(_CELLS))
+
+
+def _table_folder(dataset_id: str) -> str:
+    return f"tables/{hashlib.sha256(dataset_id.encode()).hexdigest()[:32]}"
+
+
+def _column_names(fields: Sequence[str]) -> Iterator[str]:
+    spellings = Counter(name.casefold() for name in ("", "ord", *fields))
+    taken = set(spellings)
+    for field in fields:
+        name = field
+        if spellings[field.casefold()] > 1:
+            name = next(f"{field}~{number}" for number in count(1) if f"{field}~{number}".casefold() not in taken)
+            taken.add(name.casefold())
+        yield name
+
+
+def _as_table(columns: pa.Table, cells: pa.Table) -> pa.Table:
+    columns = columns.sort_by("field")
+    fields, types = columns["field"].to_pylist(), columns["column_type"].to_pylist()
+    ords, row = np.unique(cells["ord"].to_numpy(), return_inverse=True)
+    column = pc.index_in(cells["name"], columns["field"]).fill_null(-1).to_numpy()
+    order = np.argsort(column)
+    by_column = np.split(order, column[order].searchsorted(np.arange(len(fields))))[1:]
+    arrays, schema = [pa.array(ords)], [pa.field("ord", pa.int64())]
+    for field, name, column_type, own in zip(fields, _column_names(fields), types, by_column):
+        source = np.full(len(ords), -1)
+        source[row[own]] = own
+        arrays.append(cells[f"{column_type}_value"].take(pa.array(source, mask=source < 0)))
+        schema.append(pa.field(name, _TYPES[column_type], metadata={"field": field, "column_type": column_type}))
+    return pa.table(arrays, pa.schema(schema, {_SPARK_SCHEMA: _spark_schema(schema).json()}))
+
+
+def _spark_schema(columns: Sequence[pa.Field]) -> StructType:
+    schema = StructType()
+    for column in columns:
+        metadata = {key.decode(): value.decode() for key, value in (column.metadata or {}).items()}
+        schema.add(column.name, from_arrow_type(column.type), metadata=metadata)
+    return schema
+
+
+def _file_writer(root: str) -> Callable[..., pa.Table]:
+    def write(key: tuple[pa.Scalar, ...], columns: pa.Table, cells: pa.Table) -> pa.Table:
+        filesystem, base = open_location(root)
+        dataset_id, part = (value.as_py() for value in key)
+        table, folder = _as_table(columns, cells.combine_chunks()), _table_folder(dataset_id)
+        # Readers pass over the hidden name, and a task that is run again replaces the file with an equal one.
+        hidden, file = f"{folder}/.{uuid4().hex}", f"{folder}/part-{part}.parquet"
+        filesystem.create_dir(f"{base}/{folder}")
+        pq.write_table(table, f"{base}/{hidden}", filesystem=filesystem)
+        filesystem.move(f"{base}/{hidden}", f"{base}/{file}")
+        return pa.table({"dataset_id": [dataset_id], "file": [file], "examples": [len(table)]})
+
+    return write
+
+
+def _read_cells(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = open_location(root)
+    for entry in (row for batch in batches for row in batch.to_pylist()):
+        with pq.ParquetFile(f"{base}/{entry['file']}", filesystem=filesystem) as file:
+            table = file.read(use_threads=False)
+        found = []
+        for described, column in list(zip(table.schema, table.columns))[1:]:
+            field, column_type = (described.metadata[key].decode() for key in (b"field", b"column_type"))
+            constants = {"dataset_id": entry["dataset_id"], "field": field, "column_type": column_type}
+            filled = {"ord": table["ord"].filter(column.is_valid()), f"{column_type}_value": column.drop_null()}
+            size = len(filled["ord"])
+            repeated = {cell.name: pa.repeat(pa.scalar(constants.get(cell.name), cell.type), size) for cell in _CELLS}
+            found.append(pa.table(repeated | filled, _CELLS))
+        yield from pa.concat_tables([_CELLS.empty_table(), *found]).combine_chunks().to_batches()

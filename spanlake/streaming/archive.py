@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.filesystem import escape_glob
+from spanlake.core.filesystem import list_files
 from spanlake.core.keyed import latest
+from spanlake.core.scratch import checkpoint
 from spanlake.functions import json_values as js
 from spanlake.operators.outcomes import project_outcomes
 from spanlake.schemas import SPAN_TEXT_KEYS
 from spanlake.sources import archive_records
-from spanlake.sources.archive import TRACES, FolderArchive
+from spanlake.sources.archive import TRACES, FolderArchive, describe_paths
 from spanlake.sources.json_arrays import ArrayScan
-from spanlake.sources.ledger import IMPORTED
+from spanlake.sources.ledger import FAILED, IMPORTED
 from spanlake.sources.target import TraceTarget
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 from spanlake.streaming.job import StreamJob
@@ -20,18 +21,6 @@ from spanlake.streaming.job import StreamJob
 _OUTCOME_COLUMNS = ("status", "message", "span_count", "distinct_traces")
 
 
-def watch_traces_files(spark: SparkSession, archive_folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The path and size of each traces file that appears, found by listing the archive.
-
-    Spark's file source passes over files of zero length. Where those matter, or where listing gets
-    slow, feed `ArchiveImporter` from the store's own notifications instead.
-    """
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.schema("path string, modificationTime timestamp_ltz, length bigint, content binary")
-    files = reader.load(f"{escape_glob(str(archive_folder))}/projects/*/traces.json")
-    return files.selectExpr("substring_index(path, '/', -3) AS path", "length AS size")
-
-
 class ArchiveImporter(StreamJob):
     """Reads a stream of arrivals, each a file's `path` in the archive and its `size`.
 
@@ -47,8 +36,8 @@ class ArchiveImporter(StreamJob):
         self._outcomes = VersionedTable(spark, f"{folder}/outcomes", schema)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with FolderArchive(self.spark, self._archive_folder, flat_datasets=False, entries=batch) as archive:
-            scan = archive.scan(archive.files_of(TRACES), archive_records.WATCHED_SPAN_KEYS)
+        with FolderArchive(self.spark, self._archive_folder, entries=batch) as archive:
+            scan = archive.scan(archive.files_of(TRACES), archive_records.WATCHED_SPAN_KEYS, keep_errors=True)
             outcomes, _ = run_together(
                 self.spark,
                 lambda: archive.scratch.stage(_outcomes(scan)),
@@ -61,6 +50,32 @@ class ArchiveImporter(StreamJob):
         return latest(self._outcomes.read_versioned(), ["project"], _OUTCOME_COLUMNS, VERSION)
 
 
+class ArchiveWatcher(ArchiveImporter):
+    """Finds the arrivals by itself, so it is started without a stream. Files must land whole.
+
+    Every trigger lists the archive, as Spark's file source would. That source cannot serve here, since it passes
+    over empty files, which need an outcome too. A batch takes the projects that have no outcome yet or have failed.
+    Its list of files is stored before they are read, so a batch that is replayed takes the same ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
+        super().__init__(spark, folder, archive_folder)
+        self._arrivals = VersionedTable(spark, f"{folder}/arrivals", "path string, size bigint")
+
+    def prepare(self) -> DataFrame:
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def absorb(self, _tick: DataFrame, batch_id: int) -> None:
+        if self._arrivals.last_version() < batch_id:
+            present = describe_paths(list_files(self.spark, self._archive_folder)).where(F.col("kind") == TRACES)
+            settled = self._outcomes.read().where(F.col("status") != FAILED)
+            arrived = checkpoint(present.join(settled, "project", "left_anti").select("path", "size"))
+            if arrived.isEmpty():
+                return
+            self._arrivals.replace(arrived, batch_id)
+        super().absorb(self._arrivals.read(), batch_id)
+
+
 def _outcomes(scan: ArrayScan) -> DataFrame:
     trace_id = js.as_text(F.col("record")[SPAN_TEXT_KEYS["trace_id"]])
     traces = scan.records().groupBy("project").agg(F.count_distinct(trace_id).alias("traces"))

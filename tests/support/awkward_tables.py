@@ -218,6 +218,7 @@ class _Maker(random.Random):
             "readme.txt": "hi",
             "projects/traces.json": "[]",
             "datasets/datasets.json": '[{"id":"d1"}]',
+            "datasets/dataset_d1_examples.json": '[{"id":"e1","input":"flat layout"}]',
             "projects/old/backup/traces.json": "[]",
         }
         for project in [*PROJECTS, *(f"q{number}" for number in range(12))]:

@@ -138,6 +138,34 @@ def flatten_examples(tables):
             yield example.ord, example.dataset_id, example.example_id, *field
 
 
+def column_type_of(values):
+    if all(isinstance(value, bool) for value in values):
+        return "boolean"
+    if not all(isinstance(value, Number) for value in values):
+        return "string"
+    whole = all(re.fullmatch(r"-?\d+", value.text) and -(2**63) <= int(value.text) < 2**63 for value in values)
+    return "bigint" if whole else "double"
+
+
+def write_typed_datasets(tables):
+    converters = {
+        "string": lambda value: cell(value)["value"],
+        "bigint": lambda value: int(value.text),
+        "double": lambda value: float(value.text),
+        "boolean": bool,
+    }
+    columns = defaultdict(dict)
+    for example in tables.examples:
+        for field, value in flat(example_record(example)).items():
+            if value is not None:
+                columns[example.dataset_id, field][example.ord] = value
+    for (dataset, field), values in columns.items():
+        chosen = column_type_of(values.values())
+        for place, value in values.items():
+            typed = (convert(value) if name == chosen else None for name, convert in converters.items())
+            yield dataset, place, field, chosen, *typed
+
+
 def flattened_example_schemas(tables):
     values = defaultdict(list)
     for example in tables.examples:
@@ -371,7 +399,7 @@ def union_feedback_batches(tables):
 def files_matching(tables, pattern):
     """The content of the files whose path matches, by the groups of the match."""
     matches = ((re.fullmatch(pattern, file.path), file) for file in tables.archive_files)
-    return {match.groups(): file.content for match, file in matches if match}
+    return {match.groups(""): file.content for match, file in matches if match}
 
 
 def project_files(tables, name):
@@ -380,10 +408,10 @@ def project_files(tables, name):
     }
 
 
-def dataset_files(tables, kind):
+def dataset_files(tables, kind, folder="(?:([^/]+)/)?"):
     return {
         key: load_records(text)
-        for key, text in files_matching(tables, rf"datasets/([^/]+)/dataset_([^/]*)_{kind}\.json").items()
+        for key, text in files_matching(tables, rf"datasets/{folder}dataset_([^/]*)_{kind}\.json").items()
     }
 
 
@@ -391,7 +419,7 @@ def catalogue_records(tables):
     """folder, pos, id and name of each catalogue record, in order."""
     return [
         (folder, pos, as_text(record.get("id")), as_text(record.get("name")) or as_text(record.get("id")))
-        for (folder,), text in sorted(files_matching(tables, r"datasets/([^/]+)/datasets\.json").items())
+        for (folder,), text in sorted(files_matching(tables, r"datasets/(?:([^/]+)/)?datasets\.json").items())
         for pos, record in enumerate(load_records(text) or [])
     ]
 
@@ -437,7 +465,7 @@ def scan_archive_feedback(tables):
 
 def scan_archive_examples(tables):
     listed = {(folder, dataset) for folder, _, dataset, _ in catalogue_records(tables)}
-    for key, records in dataset_files(tables, "examples").items():
+    for key, records in dataset_files(tables, "examples", "([^/]+)/").items():
         for pos, record in enumerate(records or []):
             sections = (compact(record[name]) if name in record else None for name in SECTIONS)
             yield *key, pos, as_string(record.get("id")), *sections, key in listed
@@ -448,7 +476,7 @@ def nested_runs(experiment):
 
 
 def scan_archive_task_runs(tables):
-    for key, records in dataset_files(tables, "experiments").items():
+    for key, records in dataset_files(tables, "experiments", "([^/]+)/").items():
         for pos, record in enumerate(records or []):
             for run_pos, run in enumerate(nested_runs(record)):
                 example_id = as_string(as_object(run).get("dataset_example_id"))
@@ -491,6 +519,35 @@ def names_per_span(feedback):
     return [Counter(span for human, span, _ in loaded if human == side) for side in (False, True)]
 
 
+def feedback_cells(feedback):
+    """From `feedback_fields` rows in order, the value that the target gets for each span and column."""
+    cells, notes = {}, defaultdict(list)
+    for span, name, kind, label, score, explanation in feedback:
+        if span is None or not name:
+            continue
+        values = {"label": label, "score": score}
+        if kind == "HUMAN" and explanation is not None:
+            notes[span].append(explanation)
+        if kind != "HUMAN" and (label, score) != (None, None):
+            values["explanation"] = explanation or None
+        column = ("annotation." if kind == "HUMAN" else "eval.") + re.sub("[ -]", "_", name.lower())
+        cells |= {(span, f"{column}.{field}"): value for field, value in values.items() if value is not None}
+    cells = {key: value for key, value in cells.items() if key[1].startswith("eval.") or str(value).strip()}
+    joined = {span: " | ".join(notes[span]) for span, column in cells if column.startswith("annotation.")}
+    return cells | {(span, "annotation.notes"): text for span, text in joined.items() if text.strip()}
+
+
+def import_held_annotations(tables):
+    annotations = project_files(tables, "annotations")
+    for project, records in attempted_projects(tables).items():
+        starts = {as_text(record.get("context.span_id")): time_of(record.get("start_time")) for record in records}
+        held = map(feedback_fields, records and annotations.get(project) or [])
+        for (span, column), value in feedback_cells(row for row in held if row[2] == "HUMAN").items():
+            too_old = starts.get(span) and starts[span] < datetime(2024, 1, 15, tzinfo=UTC)
+            outcome = "pending" if span not in starts else "expired" if too_old else "loaded"
+            yield project, span, column, *((value, None) if isinstance(value, str) else (None, value)), outcome
+
+
 def import_traces(tables):
     """The new ledger, without its dates."""
     ledger = {
@@ -683,9 +740,16 @@ def migrate_traces(tables):
 
 
 def verify_migration(tables):
-    moved = Counter(span.project for span in exported_spans(tables))
-    for project, rows in Counter(span.project for span in tables.spans).items():
-        yield project, rows, moved[project], rows - moved[project], 0, project in moved
+    moved, feedback = {span.project for span in exported_spans(tables)}, group(tables.feedback, lambda row: row.project)
+    for project, spans in group(tables.spans, lambda span: span.project).items():
+        known = {span.span_id for span in spans}
+        cells = feedback_cells(
+            (row.span_id, row.annotation_name, row.annotator_kind, row.label, finite(row.score), row.explanation)
+            for row in feedback[project]
+            if row.span_id in known
+        )
+        counts = [(size, size, 0, 0) if project in moved else (size, 0, size, 0) for size in (len(spans), len(cells))]
+        yield project, *counts[0], *counts[1], "intact" if project in moved else "excluded"
 
 
 def migrate_datasets(tables):
@@ -700,6 +764,32 @@ def migrate_datasets(tables):
             yield row.dataset_id, name, examples[row.dataset_id], len(experiments), runs
 
 
+def audit_dataset_migration(tables):
+    exported = {row.dataset_id for row in tables.datasets if "/" not in row.dataset_id}
+    filled, created = {row.dataset_id for row in tables.examples}, {row[0] for row in migrate_datasets(tables)}
+    statuses = {(row[1], row[0]): row[5] for row in experiment_outcomes(tables)}
+    valid = {row[0] for row in convert_task_runs(tables)}
+
+    def counted_as(entity, dataset, status="created", is_valid=True):
+        fates = {
+            "dataset_not_exported": dataset not in exported,
+            "dataset_empty": dataset not in filled,
+            "dataset_exists": dataset not in created,
+            "experiment_not_exported": status is None,
+            "rejected": status == "error" or not is_valid,
+            "experiment_exists": status == "already_exists",
+        }
+        return dataset, entity, next((fate for fate, applies in fates.items() if applies), "intact")
+
+    counts = Counter(counted_as("example", row.dataset_id) for row in tables.examples)
+    for row in tables.experiments:
+        counts[counted_as("experiment", row.dataset_id, statuses.get((row.dataset_id, row.ord)))] += 1
+    for row in tables.task_runs:
+        status = statuses.get((row.dataset_id, row.experiment_key))
+        counts[counted_as("run", row.dataset_id, status, row.ord in valid)] += 1
+    return [(*key, rows) for key, rows in counts.items()]
+
+
 # Models
 
 

@@ -2,16 +2,19 @@
 
 import json
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.scratch import Scratch
 from spanlake.operators import archive_audit
-from spanlake.sources import archive_records, json_documents
+from spanlake.sources import archive_records, fragments, json_documents, json_segments
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, FolderArchive, unpack
 from spanlake.sources.json_documents import write_arrays, write_files
 from spanlake.sources.ledger import read_ledger, write_ledger
@@ -80,10 +83,88 @@ def test_a_record_may_be_longer_than_a_range(spark, tmp_path):
         assert_same_rows(sizes, [(at, len(record["name"])) for at, record in enumerate(records)])
 
 
-@pytest.mark.parametrize("in_place", [True, False])
-def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path, settings, monkeypatch, in_place):
+def test_files_are_cut_however_much_space_surrounds_their_commas(spark, tmp_path):
+    padding = " \n" * 40_000
+    records = f"{padding},{padding}".join(json.dumps({"name": str(number)}) for number in range(5))
+    write_archive(tmp_path, {"projects/p/traces.json": f"[{records}]"})
+    with FolderArchive(spark, tmp_path, range_bytes=50_000) as archive:
+        segments = archive.scan(archive.files).rows.select("first_pos", "count", "record.name")
+        assert_same_rows(segments, [(number, 1, f"|{number}") for number in range(5)])
+
+
+def test_a_read_is_retried_and_a_scan_fails_if_it_keeps_failing(spark, tmp_path, monkeypatch):
+    class FlakyStore:
+        calls = 0
+
+        def open_input_file(self, path):
+            self.calls += 1
+            if self.calls % 2 or "/broken/" in path:
+                raise OSError("made-up failure for the test")
+            return LocalFileSystem().open_input_file(path)
+
+    monkeypatch.setattr(json_segments, "_RETRY_WAITS", (0, 0))
+    monkeypatch.setattr(json_segments, "open_location", lambda root: (FlakyStore(), open_location(root)[1]))
+    records = [{"context.span_id": "s"}]
+    write_archive(tmp_path, {f"projects/{name}/evaluations.json": records for name in ("flaky", "broken")})
+    with FolderArchive(spark, tmp_path) as archive:
+        verdicts = archive_audit.validate(archive).select("verdict", "records")
+        assert_same_rows(verdicts, [("ok", 1), ("unreadable", None)])
+        with pytest.raises(PythonException, match="made-up"):
+            feedback_table(archive)
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        feedback_table(FolderArchive(spark, tmp_path / "nowhere"))
+
+
+def test_names_are_limited_only_as_far_as_their_store_demands(spark, tmp_path):
+    folder = HadoopFolder(spark, tmp_path)
+    assert folder.max_name_bytes() == 255
+    folder.location = "s3a://bucket/archive"
+    assert folder.max_name_bytes() > 900
+
+
+def test_a_multipart_upload_is_made_by_many_tasks(spark, tmp_path, settings, monkeypatch):
+    class StandInClient:
+        """Keeps the parts of one upload as files, and the buckets as folders."""
+
+        def create_multipart_upload(self, **_address):
+            (tmp_path / "upload").mkdir()
+            return {"UploadId": "upload"}
+
+        def upload_part(self, **part):
+            receipt = f"{part['PartNumber']}-by-{TaskContext.get().partitionId()}"
+            (tmp_path / part["UploadId"] / receipt).write_bytes(part["Body"])
+            return {"ETag": receipt}
+
+        def complete_multipart_upload(self, **upload):
+            parts = [(tmp_path / "upload" / part["ETag"]).read_bytes() for part in upload["MultipartUpload"]["Parts"]]
+            assert min(map(len, parts[:-1])) >= 1000
+            (tmp_path / upload["Bucket"] / upload["Key"]).write_bytes(b"".join(parts))
+
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(json_documents, "_writes_in_place", lambda _filesystem: in_place)
+    for module in (fragments, json_documents):
+        store = partial(SubTreeFileSystem, str(tmp_path), LocalFileSystem())
+        monkeypatch.setattr(module, "open_location", lambda _root: (store(), "bucket"))
+    for name, value in {"joining_method": lambda _root: fragments.MULTIPART, "s3_client": StandInClient}.items():
+        monkeypatch.setattr(fragments, name, value)
+    monkeypatch.setattr(fragments, "_RANGE_BYTES", 1000)
+    records = spark.range(3000).selectExpr("id AS ord", "'big.json' AS path", "string(id) AS text")
+    write_arrays(records, records.select("path").distinct(), tmp_path, ["ord"])
+    assert json.loads((tmp_path / "bucket/big.json").read_bytes()) == list(range(3000))
+    assert len({path.name.partition("-by-")[2] for path in (tmp_path / "upload").iterdir()}) > 1
+
+
+@pytest.mark.parametrize("method", [fragments.IN_PLACE, fragments.CONCATENATE, fragments.APPEND])
+def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path, settings, monkeypatch, method):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(fragments, "_RANGE_BYTES", 777)
+
+    def choose_method(root):
+        # Hadoop's local file system concatenates as HDFS does, once its checksum layer is taken off.
+        root._fs = root._fs.getRawFileSystem()
+        assert root.can_concatenate()
+        return method
+
+    monkeypatch.setattr(fragments, "joining_method", choose_method)
     records = spark.range(3000).selectExpr(
         "-id AS ord", "if(id < 2900, 'big', string(id)) || '.json' AS path", "string(id) AS text"
     )
@@ -110,9 +191,12 @@ def test_tasks_that_die_halfway_and_are_retried_write_nothing_twice(spark, tmp_p
 
 
 def test_unpacking_is_exact_and_stays_inside_the_folder(spark, awkward, tmp_path):
-    escapes = frame(spark, "archive_files", [{"path": path, "content": "x"} for path in ("../out", "/out", "a/./b")])
+    paths = ["../out", "/out", "a/./b", "x" * 300]
+    escapes = frame(spark, "archive_files", [{"path": path, "content": "x"} for path in paths])
     unpack(SourceTables(spark, awkward.folder)["archive_files"].union(escapes), tmp_path / "archive")
-    assert files_in(tmp_path) == {f"archive/{file.path}": file.content for file in awkward.archive_files}
+    written = files_in(tmp_path)
+    assert json.loads(written.pop("archive/skipped_files.json")) == paths
+    assert written == {f"archive/{file.path}": file.content for file in awkward.archive_files}
 
 
 def test_a_failed_write_leaves_the_old_file_and_no_debris(spark, tmp_path):

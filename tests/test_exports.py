@@ -160,6 +160,30 @@ def test_an_empty_project_list_exports_nothing_and_replaces_the_report(two_proje
     assert files_in(tmp_path) == {"trace_export_results.json": "{}"}
 
 
+def test_an_export_may_be_repeated_but_never_leaves_withdrawn_feedback_behind(two_projects, tmp_path):
+    projects, spans, feedback = two_projects
+    for _ in range(2):
+        export_traces(projects, spans, feedback, tmp_path, tmp_path)
+    before = files_in(tmp_path)
+    with pytest.raises(FileExistsError, match="projects/p/evaluations.json"):
+        export_traces(projects, spans, feedback.limit(0), tmp_path, tmp_path)
+    assert files_in(tmp_path) == before
+
+
+def test_attributes_never_share_a_key_with_a_column_or_each_other(spark, two_projects, tmp_path):
+    projects, _, feedback = two_projects
+    attributes = {"name": "one", "attributes.name": "two", "unparsed": "three"}
+    spans = frame(spark, "spans", [{"name": "own", "attributes": json.dumps(attributes)}])
+    export_traces(projects, spans, feedback, tmp_path, tmp_path)
+    (members,) = json.loads((tmp_path / "projects/p/traces.json").read_bytes(), object_pairs_hook=list)
+    assert [member for member in members if member[1]] == [
+        ("name", "own"),
+        ("attributes.attributes.name", "one"),
+        ("attributes.name", "two"),
+        ("attributes.unparsed", "three"),
+    ]
+
+
 def test_payloads_hold_each_run_with_its_extra_fields(spark, awkward, tmp_path):
     source = SourceTables(spark, awkward.folder)
     named = experiments.fetched_experiments(source["experiments"]).where("NOT wrapped")

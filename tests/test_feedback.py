@@ -6,12 +6,13 @@ import pytest
 
 from spanlake.operators import feedback
 from spanlake.operators.annotation_release import span_readiness
-from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, filled_name_count, widen
-from spanlake.plans.annotation_load import AnnotationQueue, load_annotations
+from spanlake.operators.wide import ANNOTATION, EVAL, widen
+from spanlake.plans.annotation_load import AnnotationQueue, load_annotations, load_feedback
 from spanlake.plans.upserts import EvaluationStore
 from spanlake.queries import sql_for
+from spanlake.queries.feedback import pivot_evaluations
 from spanlake.sources.tables import SourceTables
-from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
 
 NOW = datetime(2024, 4, 1, tzinfo=UTC)
 DAY = timedelta(days=1)
@@ -61,20 +62,17 @@ def test_a_later_blank_label_gets_its_span_rejected(judgements):
     assert_same_rows(feedback.rejected_annotations(per_span).select("span_id", "notes"), [("s3", "c")])
 
 
-@pytest.mark.parametrize(
-    ("side", "by_span", "query"),
-    [
-        (EVAL, feedback.evaluations_by_span, "pivot_evaluations"),
-        (ANNOTATION, feedback.annotations_by_span, "pivot_annotations"),
-    ],
-)
-def test_names_beyond_the_column_limit_are_kept_in_a_map(spark, awkward, side, by_span, query):
-    per_span = by_span(SourceTables(spark, awkward.folder)["feedback"]).checkpoint()
-    wide = widen(per_span, side, max_names=2)
-    assert f"{side}.overflow" in wide.columns and len(wide.columns) <= 9
-    assert_same_rows(filled_cells(wide, side), awkward.sql(sql_for(query)))
-    counted = wide.select("project", "span_id", filled_name_count(wide, side))
-    assert_same_rows(counted, per_span.selectExpr("project", "span_id", "size(values)"))
+def test_every_one_of_a_thousand_names_is_written_as_a_column(spark, tmp_path):
+    rows = [
+        {"project": f"p{number % 3}", "span_id": f"s{number % 7}", "annotation_name": f"n{number}", "score": number}
+        for number in range(1000)
+    ]
+    rows.append({"project": "q", "span_id": "s", "annotation_name": "z", "label": "x"})
+    tables = write_tables(tmp_path, feedback=rows)
+    cells = pivot_evaluations(spark, tables.folder, tmp_path / "out")
+    assert_same_rows(cells, tables.sql(sql_for("pivot_evaluations")))
+    expected = {"project", "span_id", "eval.z.label", *(f"eval.n{number}.score" for number in range(1000))}
+    assert set(spark.read.parquet(f"{tmp_path}/out/evaluations").columns) == expected
 
 
 def test_merging_the_same_evaluations_again_changes_no_value(spark, awkward, tmp_path):
@@ -115,6 +113,19 @@ def test_pending_annotations_are_stored_and_load_on_a_retry(spark, waiting, tmp_
     assert_same_rows(retried.select("span_id", "outcome"), [("late", "loaded"), ("lost", "pending")])
 
 
+def test_long_notes_stay_in_their_cell_and_impossible_ones_fail_their_span_alone(spark, waiting, tmp_path, monkeypatch):
+    monkeypatch.setattr(feedback, "MAX_CELL_BYTES", 80 * 2**20)
+    rows, readiness = waiting
+    count = "CASE span_id WHEN 'edge' THEN 70 WHEN 'late' THEN 90 ELSE 1 END"
+    noted = rows.selectExpr(
+        "* EXCEPT (ord, explanation)", f"explode(sequence(1L, {count})) AS ord", f"repeat('x', {2**20}) AS explanation"
+    )
+    outcomes = load_feedback(noted, readiness, NOW, tmp_path).select("span_id", "outcome")
+    assert_same_rows(outcomes, [("edge", "loaded"), ("old", "expired"), ("late", "failed"), ("lost", "pending")])
+    stored = spark.read.parquet(f"{tmp_path}/annotations").selectExpr("span_id", "length(`annotation.notes`)")
+    assert_same_rows(stored, [("edge", 70 * 2**20 + 69 * len(" | "))])
+
+
 def test_an_interrupted_or_repeated_run_releases_nothing_twice(spark, waiting, tmp_path, monkeypatch):
     queue = AnnotationQueue(spark, tmp_path)
     with monkeypatch.context() as patch:

@@ -6,18 +6,25 @@ from datetime import UTC, datetime
 import pytest
 
 from spanlake import cli
+from spanlake.core.filesystem import list_files
 from spanlake.operators import feedback
-from spanlake.operators.examples import fields_as_columns
+from spanlake.operators.examples import field_rows
 from spanlake.operators.wide import drop_empty_columns
 from spanlake.plans import flows, trace_import
 from spanlake.plans.dataset_import import import_datasets
-from spanlake.plans.trace_import import import_traces
+from spanlake.plans.trace_import import import_traces, load_held_annotations
+from spanlake.sources import json_segments
 from spanlake.sources.archive import FolderArchive
 from spanlake.sources.target import DatasetTarget, TraceTarget
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, frame, write_archive, write_tables
 
 
+@pytest.fixture(autouse=True)
+def no_waiting(monkeypatch):
+    monkeypatch.setattr(json_segments, "_RETRY_WAITS", (0, 0))
+
+
 def span(span_id, **others):
     return {"context.span_id": span_id, "context.trace_id": "t", "name": "chat", **others}
 
@@ -43,8 +50,8 @@ def run_traces(spark, folder, entries=None):
     return json.loads((folder / "trace_import_results.json").read_bytes())
 
 
-def run_datasets(spark, folder):
-    with FolderArchive(spark, folder / "archive") as archive:
+def run_datasets(spark, folder, entries=None):
+    with FolderArchive(spark, folder / "archive", entries=entries) as archive:
         import_datasets(archive, DatasetTarget(spark, folder / "target"), folder)
     return json.loads((folder / "dataset_experiment_import_results.json").read_bytes())
 
@@ -92,25 +99,64 @@ def test_spans_and_feedback_reach_the_target_typed_repaired_and_wide(spark, tmp_
     ]
 
 
-def test_notes_too_long_for_a_cell_are_stored_whole_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(feedback, "MAX_NOTES_BYTES", 1000)
-    remarks = [str(number) for number in range(70_000)]
-    annotations = [judgement("hot", "n", "HUMAN", "x", explanation=remark) for remark in remarks]
-    annotations.append(judgement("calm", "n", "HUMAN", "y", explanation="short"))
-    files = {"projects/p/traces.json": [span("hot"), span("calm")], "projects/p/annotations.json": annotations}
+def test_notes_are_loaded_whole_or_their_project_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feedback, "MAX_CELL_BYTES", 600_000)
+    remarks = {"long": [str(number) for number in range(70_000)], "impossible": ["x" * 400_000] * 2}
+    for project, texts in remarks.items():
+        annotations = [judgement("hot", "n", "HUMAN", "x", explanation=text) for text in texts]
+        files = {"traces.json": [span("hot")], "annotations.json": annotations}
+        write_archive(tmp_path / "archive/projects" / project, files)
+    ledger = run_traces(spark, tmp_path)
+    assert (ledger["long"]["status"], ledger["impossible"]["status"]) == ("imported", "failed")
+    assert "notes of span hot" in ledger["impossible"]["message"]
+    notes = TraceTarget(spark, tmp_path / "target").annotations().select("project", "`annotation.notes`")
+    assert_same_rows(notes, [("long", " | ".join(remarks["long"]))])
+
+
+def test_held_annotations_load_once_when_their_span_is_there_and_young_enough(spark, tmp_path):
+    as_of, limit = datetime(2024, 2, 1, tzinfo=UTC), 1704067200000
+    starts = {"edge": limit, "old": limit - 1, "unknown": "soon"}
+    files = {
+        "projects/p/traces.json": [span(name, start_time=at) for name, at in [("edge", 0), *starts.items()]],
+        "projects/p/annotations.json": [judgement(name, name, "HUMAN", "x") for name in (*starts, "late")],
+    }
     write_archive(tmp_path / "archive", files)
-    assert run_traces(spark, tmp_path)["p"]["human_annotations_count"] == 2
+    folders = [f"--{name}={tmp_path / name}" for name in ("target", "results", "archive")]
+    assert cli.main(["import", *folders, "--flows=traces", "--as-of=2024-02-01"]) == 0
+    target = TraceTarget(spark, tmp_path / "target")
+    assert_same_rows(target.annotations().select("span_id"), [("edge",), ("unknown",)])
+
+    def report():
+        return json.loads((tmp_path / "results/annotation_load_results.json").read_bytes())["p"]
 
+    written = set((tmp_path / "target").rglob("*"))
+    load_held_annotations(target, tmp_path / "results", as_of)
+    assert report() == {"project_name": "p", "loaded": 0, "pending": 1, "expired": 1}
+    assert set((tmp_path / "target").rglob("*")) == written
+
+    target.amend(target.span_table, spark.sql("SELECT 'p' AS project, 4L AS pos, 'late' AS span_id"))
+    for _ in range(2):
+        assert cli.main(["load-annotations", *folders[:2]]) == 0
+    assert report() == {"project_name": "p", "loaded": 2, "pending": 0, "expired": 0}
+    names = sorted([*starts, "late"])
+    expected = [{"span_id": name, "project": "p", f"annotation.{name}.label": "x"} for name in names]
+    assert filled(target.annotations().orderBy("span_id")) == expected
+    assert target.pending_annotations().isEmpty()
+
+
+def test_one_project_is_read_without_the_files_of_most_others(spark, tmp_path):
+    write_archive(tmp_path / "archive", {f"projects/{name}/traces.json": [span(name)] for name in "abcdefgé"})
+    run_traces(spark, tmp_path)
     target = TraceTarget(spark, tmp_path / "target")
-    assert_same_rows(target.annotations().drop("project"), [("hot", "x", None), ("calm", "y", "short")])
-    parts = [row.notes for row in target.long_notes().where("span_id = 'hot'").orderBy("part").collect()]
-    assert len(parts) == 2 and " | ".join(parts).split(" | ") == remarks
+    assert_same_rows(target.spans("é").select("span_id"), [("é",)])
+    own, every = ([file for file in target.spans(name).inputFiles() if "/spans/" in file] for name in ("é", None))
+    assert len(own) == 1 and len(every) > 4
 
 
 def test_split_files_import_like_whole_ones(spark, awkward, awkward_archive, tmp_path):
     target = TraceTarget(spark, tmp_path)
     ledger = frame(spark, "import_ledger", map(vars, awkward.import_ledger))
-    with FolderArchive(spark, awkward_archive, flat_datasets=False, range_bytes=211) as archive:
+    with FolderArchive(spark, awkward_archive, range_bytes=211) as archive:
         trace_import.load_projects(archive, target, ledger)
         datasets = DatasetTarget(spark, tmp_path)
         datasets.publish(frame(spark, "target_datasets", map(vars, awkward.target_datasets)), 0)
@@ -123,7 +169,7 @@ def test_split_files_import_like_whole_ones(spark, awkward, awkward_archive, tmp
 def test_an_unreadable_project_fails_alone_and_is_retried_while_imported_ones_stay_unread(spark, tmp_path):
     archive = write_archive(tmp_path / "archive", {f"projects/{name}/traces.json": [span(name)] for name in "pq"})
     vanished = spark.sql("SELECT 'projects/q/evaluations.json', 10L")
-    first = run_traces(spark, tmp_path, FolderArchive(spark, archive).list_entries().union(vanished))
+    first = run_traces(spark, tmp_path, list_files(spark, archive).union(vanished))
     assert (first["p"]["status"], first["q"]["status"]) == ("imported", "failed")
     assert first["q"]["message"].startswith("Error: ")
     target = TraceTarget(spark, tmp_path / "target")
@@ -196,9 +242,32 @@ def test_datasets_appear_only_with_the_catalogue_and_then_exactly_once(spark, tm
     assert_same_rows(target.catalogue().select("target_id", "name"), [(ids[0], "golden")])
     assert_same_rows(target.experiments(), [(*ids, "base", 1, "golden")])
     assert_same_rows(target.runs(), [(*ids, 1, "e1", "hi", '{"error":"null"}', "golden")])
-    table = fields_as_columns(target.examples())
-    assert table.dtypes == [("id", "string"), ("n", "bigint"), ("ok", "boolean"), ("x", "double")]
-    assert_same_rows(table, [("e1", 1, True, 1.0), (None, 2, None, 0.5)])
+    fields = [(0, "id", "e1"), (0, "n", "1"), (0, "ok", "true"), (0, "x", "1"), (1, "n", "2"), (1, "x", "0.5")]
+    assert_same_rows(field_rows(target.examples()).select("pos", "field", "value"), fields)
+
+
+def test_a_dataset_with_an_unreadable_file_is_not_published_and_loads_whole_on_a_rerun(spark, tmp_path):
+    files = {
+        "datasets/f/datasets.json": [{"id": "d", "name": "golden"}, {"id": "rival", "name": "golden"}, {"id": "other"}],
+        **{f"datasets/f/dataset_{name}_examples.json": [{"id": "e1"}] for name in ("d", "rival", "other")},
+        "datasets/dataset_flat_examples.json": [{"id": "e1"}],
+    }
+    archive = write_archive(tmp_path / "archive", files)
+    vanished = spark.sql("SELECT 'datasets/f/dataset_d_experiments.json', 10L")
+    report = run_datasets(spark, tmp_path, list_files(spark, archive).union(vanished))
+    assert [dataset["status"] for dataset in report["datasets"]] == ["error", "already_exists", "created"]
+    assert "dataset_d_experiments.json" in report["datasets"][0]["error"]
+    assert report["folder_errors"] == [{"folder": "", "error": "Datasets file not found"}]
+    target = DatasetTarget(spark, tmp_path / "target")
+    assert_same_rows(target.catalogue().select("name"), [("other",)])
+
+    experiments = [{"task_runs": [{"dataset_example_id": "e1", "output": "x"}]}]
+    arrived = {"datasets/f/dataset_d_experiments.json": experiments, "datasets/datasets.json": [{"id": "flat"}]}
+    write_archive(archive, arrived)
+    outcomes = run_datasets(spark, tmp_path)["datasets"]
+    created = [found["dataset_id"] for found in outcomes if found["status"] == "created"]
+    assert created == ["flat", "d"]
+    assert_same_rows(target.runs().select("dataset_name", "output"), [("golden", "x")])
 
 
 def test_a_crashed_flow_neither_stops_the_other_nor_passes_off_old_results(spark, tmp_path, monkeypatch):
@@ -230,6 +299,7 @@ def test_the_command_line_migrates_and_signals_a_fruitless_flow(spark, tmp_path,
     def run(command, *folders, options=()):
         return cli.main([command, *(f"--{folder}={tmp_path / folder}" for folder in folders), *options])
 
+    assert run("validate", "archive") == 1
     assert run("export", "source", "archive", "results", options=["--flows", "traces"]) == 0
     assert run("validate", "archive") == 0
     assert run("verify", "source", "target") == 1

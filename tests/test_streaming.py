@@ -10,7 +10,7 @@ from spanlake.queries import sql_for
 from spanlake.schemas import TABLES
 from spanlake.sources import versioned_table
 from spanlake.sources.tables import SourceTables
-from spanlake.streaming.archive import ArchiveImporter, watch_traces_files
+from spanlake.streaming.archive import ArchiveWatcher
 from spanlake.streaming.experiments import ExperimentProgress
 from spanlake.streaming.feedback import AnnotationGate, LatestEvaluations
 from spanlake.streaming.replay import Feed
@@ -120,17 +120,35 @@ def test_an_annotation_is_released_once_whichever_side_comes_first(spark, tmp_pa
     assert_same_rows(deliver(2, annotated="c", indexed="a"), [("a", "released"), ("b", "released"), ("c", "held")])
 
 
+def test_the_annotations_of_a_hot_span_are_parked_and_released_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    job, inboxes = AnnotationGate(spark, tmp_path / "job"), [tmp_path / "feedback", tmp_path / "target_spans"]
+    for step, indexed in enumerate(["other", "hot"]):
+        annotations = [{"ord": 4000 * step + at, "span_id": "hot", "annotator_kind": "HUMAN"} for at in range(4000)]
+        for inbox, rows in zip(inboxes, (annotations, [{"span_id": indexed, "indexed_at": NOON}])):
+            inbox.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(inbox.name, rows), inbox / f"{step}.parquet")
+        job.start(*(spark.readStream.schema(TABLES[box.name]).parquet(str(box)) for box in inboxes)).awaitTermination()
+    assert_same_rows(job.result().select("ord", "state"), [(place, "released") for place in range(8000)])
+    for table, rows in (("parked", 4000), ("released", 8000)):
+        per_task = [pq.read_metadata(file).num_rows for file in (tmp_path / "job" / table).rglob("*.parquet")]
+        assert sum(per_task) == rows and max(per_task) < rows / 3
+
+
 def test_a_watched_archive_imports_each_project_once(spark, tmp_path):
     record = {"context.span_id": "s", "context.trace_id": "t", "name": "n"}
     archive = write_archive(
         tmp_path / "archive", {"projects/_a b+%20é/traces.json": [record, record], "projects/bad/traces.json": "["}
     )
-    job = ArchiveImporter(spark, tmp_path / "job", archive)
+    job = ArchiveWatcher(spark, tmp_path / "job", archive)
     crash_once_after_writing(job, 0)
     with pytest.raises(StreamingQueryException, match="made-up"):
-        job.start(watch_traces_files(spark, archive)).awaitTermination()
+        job.start().awaitTermination()
     write_archive(archive, {"projects/k=v/traces.json": [record], "projects/k=v/backup/traces.json": [record]})
-    job.start(watch_traces_files(spark, archive)).awaitTermination()
-    outcomes = [("_a b+%20é", "imported", 2), ("bad", "skipped", 0), ("k=v", "imported", 1)]
+    job.start().awaitTermination()
+    write_archive(archive, {"projects/empty/traces.json": ""})
+    for _ in range(2):
+        job.start().awaitTermination()
+    outcomes = [("_a b+%20é", "imported", 2), ("bad", "skipped", 0), ("k=v", "imported", 1), ("empty", "skipped", 0)]
     assert_same_rows(job.result().select("project", "status", "span_count"), outcomes)
     assert_same_rows(job.target.spans().select("project", "pos"), [("_a b+%20é", 0), ("_a b+%20é", 1), ("k=v", 0)])

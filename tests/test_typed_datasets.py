@@ -1,0 +1,48 @@
+"""Datasets written as typed tables."""
+
+import json
+
+import pytest
+
+from spanlake.operators.examples import flatten
+from spanlake.sources.typed_datasets import TypedDatasets
+from tests.support.tables import assert_same_rows, frame
+
+ODD_FIELDS = {"Key": 1, "key": "007", "key~1": True, "ord": 0.5, "": [1], "a.`b`": None}
+
+
+@pytest.fixture(scope="module")
+def written(spark, tmp_path_factory):
+    inputs = [("odd", ODD_FIELDS), ("odd", {}), ("a/b", {"Key": "text"}), ("bare", {})]
+    inputs += [("wide", {f"f{number}": number for number in range(1200)})]
+    inputs += [("large", {"n": number, "rare": 2**63} if number == 7 else {"n": number}) for number in range(2000)]
+    examples = frame(spark, "examples", [{"dataset_id": name, "input": json.dumps(value)} for name, value in inputs])
+    tables = TypedDatasets(spark, tmp_path_factory.mktemp("typed"))
+    tables.write(flatten(examples), file_bytes=40_000)
+    return tables
+
+
+def test_every_field_keeps_its_own_column_type_and_spelling(written):
+    table = written.table("odd")
+    assert [(column.name, column.metadata.get("field"), column.dataType.simpleString()) for column in table.schema] == [
+        ("ord", None, "bigint"),
+        ("~1", "", "string"),
+        ("Key~2", "Key", "bigint"),
+        ("a.`b`", "a.`b`", "string"),
+        ("key~3", "key", "string"),
+        ("key~1", "key~1", "boolean"),
+        ("ord~1", "ord", "double"),
+    ]
+    assert_same_rows(table, [(0, "[1]", 1, None, "007", True, 0.5), (1, *[None] * 6)])
+
+
+def test_no_dataset_affects_another(written):
+    assert written.table("a/b").dtypes == [("ord", "bigint"), ("Key", "string")]
+    assert_same_rows(written.table("bare"), [(3,)])
+    assert len(written.table("wide").columns) == 1201
+
+
+def test_a_large_dataset_is_split_into_files_of_one_schema(written):
+    assert written.manifest().where("dataset_id = 'large'").count() == 3
+    expected = [(number, 2.0**63 if number == 7 else None) for number in range(2000)]
+    assert_same_rows(written.table("large").drop("ord"), expected)
