@@ -16,7 +16,8 @@ CLASHING_COLUMNS = """
 def prose(seed, words):
     """Invented words, with a line break now and then."""
     rng = random.Random(seed)
-    return "".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) + rng.choice(" " * 15 + "\n") for _ in range(words))
+    spaced = ("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) + rng.choice(" " * 15 + "\n") for _ in range(words))
+    return "".join(spaced)
 
 
 def frame(spark, rows, clashing=False):
@@ -51,5 +52,5 @@ ODD_ROWS = [
 ]
 # What the rows above come to for operators that need one text per id.
 ODD_TEXTS = {
-    doc_id: max(text or "" for other, text in ODD_ROWS if other == doc_id) for doc_id, _ in ODD_ROWS if doc_id is not None
+    key: max(text or "" for other, text in ODD_ROWS if other == key) for key, _ in ODD_ROWS if key is not None
 }

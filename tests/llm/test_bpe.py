@@ -39,7 +39,7 @@ def test_the_automaton_accepts_what_applying_random_merges_gives(seed):
 
 
 def test_the_query_agrees_with_the_library(spark, sample, sample_texts, tokenizer):
-    encoded = [encoding.ids for encoding in tokenizer.encode_batch(list(sample_texts.values()), add_special_tokens=False)]
+    encoded = [found.ids for found in tokenizer.encode_batch(list(sample_texts.values()), add_special_tokens=False)]
     decoded = tokenizer.decode_batch(encoded, skip_special_tokens=False)
     digests = [(len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for ids, text in zip(encoded, decoded)]
     found = queries.bpe_round_trip(spark, sample.folder).collect()
@@ -49,7 +49,8 @@ def test_the_query_agrees_with_the_library(spark, sample, sample_texts, tokenize
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_and_random_unicode(spark, name):
     rng, library = random.Random(0), Tokenizer.from_file(tokenizer_path(name))
-    pool = [*map(chr, [*range(0x400), *range(0x1E00, 0x2200), *range(0x1F600, 0x1F610)]), *" \n.'sSé" * 200, "<|endoftext|>"]
+    code_points = [*range(0x400), *range(0x1E00, 0x2200), *range(0x1F600, 0x1F610)]
+    pool = [*map(chr, code_points), *" \n.'sSé" * 200, "<|endoftext|>"]
     rows = ODD_ROWS + [(100 + number, "".join(rng.choices(pool, k=80))) for number in range(400)]
     rows.append((99, " ".join(token.removesuffix("</w>") for token in library.get_vocab())))
     found = BpeCodec(spark, tokenizer_path(name)).round_trip(frame(spark, rows, clashing=True)).collect()
@@ -60,6 +61,7 @@ def test_odd_rows_and_random_unicode(spark, name):
 
 def test_decoding_skips_unknown_ids_and_no_rows_give_none(spark, tokenizer_file):
     codec = BpeCodec(spark, tokenizer_file)
-    encoded = spark.createDataFrame([(1, [512, None, 10**6, -1, 49_407]), (2, None), (3, [])], "doc_id long, ids array<int>")
+    rows = [(1, [512, None, 10**6, -1, 49_407]), (2, None), (3, [])]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert [row.decoded for row in codec.decode(encoded).orderBy("doc_id").collect()] == ["in <|endoftext|>", "", ""]
     assert codec.encode(frame(spark, [])).collect() == []

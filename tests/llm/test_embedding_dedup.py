@@ -31,16 +31,19 @@ def brute_force(ids, vectors):
 def test_the_query_agrees_with_brute_force(spark, sample):
     table = pq.read_table(f"{sample.folder}/embeddings.parquet").to_pydict()
     vectors = np.array([vector or [math.nan] * 64 for vector in table["embedding"]])
-    assert sorted(map(tuple, queries.embedding_links(spark, sample.folder).collect())) == brute_force(table["vec_id"], vectors)
+    found = queries.embedding_links(spark, sample.folder).collect()
+    assert sorted(map(tuple, found)) == brute_force(table["vec_id"], vectors)
 
 
 def test_links_near_the_threshold_and_in_a_large_group(spark):
     rng = np.random.default_rng(0)
     loners = unit(rng.standard_normal((600, 64)))
     group = at_cosine(loners[:1].repeat(500, axis=0), rng.uniform(0.95, 0.999, (500, 1)), rng)
-    vectors = np.vstack([loners, 3 * at_cosine(loners, rng.uniform(0.945, 0.955, (600, 1)), rng), group, group[:2].repeat(50, axis=0)])
+    borderline = 3 * at_cosine(loners, rng.uniform(0.945, 0.955, (600, 1)), rng)
+    vectors = np.vstack([loners, borderline, group, group[:2].repeat(50, axis=0)])
     ids = rng.permutation(len(vectors)).tolist()
-    found = link_embeddings(spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)})), chunk_rows=128)
+    embeddings = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)}))
+    found = link_embeddings(embeddings, chunk_rows=128)
     assert sorted(map(tuple, found.collect())) == brute_force(ids, vectors)
 
 
@@ -51,7 +54,8 @@ def test_estimates_are_unbiased_and_within_their_bounds(dimensions, cosine):
     for quantiser in map(Quantiser, range(8)):
         left = unit(rng.standard_normal((400, dimensions)))
         sides = (quantiser.encode(vectors) for vectors in (left, at_cosine(left, cosine, rng)))
-        (first, first_errors), (second, second_errors) = (quantiser.restore(*coded, dimensions, side) for side, coded in enumerate(sides))
+        restored = (quantiser.restore(*coded, dimensions, side) for side, coded in enumerate(sides))
+        (first, first_errors), (second, second_errors) = restored
         deviation = quantiser.deviation(first_errors, second_errors, dimensions, cosine).diagonal()
         errors += list(((first * second).sum(axis=1) - cosine) / deviation)
     assert abs(np.mean(errors)) < 0.07 and 0.5 < np.std(errors) < 1.05 and np.abs(errors).max() < 4.5

@@ -14,7 +14,8 @@ from tests.llm.documents import prose, with_clashing_columns
 SCHEMA = "page_id long, url string, html string"
 CAPTURED = datetime(2024, 2, 15, tzinfo=UTC)
 PAGES = [(number, f"https://example.org/{number}", prose(number, 900)) for number in range(300)]
-PAGES += [(None, None, None), (300, "https://example.org/é\r\nX: y", ""), (301, "https://example.org/long", prose(0, 200_000)), PAGES[0]]
+PAGES += [PAGES[0], (None, None, None), (300, "https://example.org/é\r\nX: y", "")]
+PAGES += [(301, "https://example.org/long", prose(0, 200_000))]
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +51,19 @@ def test_every_byte_is_in_one_entry_however_files_are_split(spark, original, tmp
     (tmp_path / "damaged.warc.gz").write_bytes(content[:-5])
     whole, split = (sorted(scan_records(spark, str(tmp_path), size).collect()) for size in (2**20, 9000))
     assert whole == split and [entry.readable for entry in whole].count(False) == 3
-    assert [entry.offset for entry in whole] + [len(content) - 5] == [0] + [entry.offset + entry.length for entry in whole]
+    ends = [entry.offset + entry.length for entry in whole]
+    assert [*(entry.offset for entry in whole), len(content) - 5] == [0, *ends]
 
 
 def test_each_kind_of_damage_is_located(spark, original, records, tmp_path):
     copy = shutil.copytree(original, tmp_path / "copy")
-    flipped, restamped, shortened, cut, emptied = ([r for r in records if r.file == path.name] for path in sorted(copy.iterdir())[:5])
+    by_file = [[record for record in records if record.file == path.name] for path in sorted(copy.iterdir())]
+    flipped, restamped, shortened, cut, emptied = by_file[:5]
 
     def splice(record, start, stop, replacement):
         content = (copy / record.file).read_bytes()
-        (copy / record.file).write_bytes(content[: record.offset + start] + replacement + content[record.offset + stop :])
+        before, after = content[: record.offset + start], content[record.offset + stop :]
+        (copy / record.file).write_bytes(before + replacement + after)
 
     splice(flipped[7], 100, 104, b"oops")
     splice(restamped[3], 4, 5, b"\x01")
@@ -83,9 +87,11 @@ def test_each_kind_of_damage_is_located(spark, original, records, tmp_path):
 def test_only_branches_that_differ_are_entered(spark, records, original, tmp_path):
     schema, victim = scan_records(spark, str(original)).schema, records[40]
     changed = [(*row[:3], b"other", *row[4:]) if row == victim else row for row in records]
-    good, bad = (MerkleTree.build(spark.createDataFrame(rows, schema), str(tmp_path / name)) for name, rows in (("good", records), ("bad", changed)))
+    good = MerkleTree.build(spark.createDataFrame(records, schema), str(tmp_path / "good"))
+    bad = MerkleTree.build(spark.createDataFrame(changed, schema), str(tmp_path / "bad"))
     assert good.root != bad.root and locate_damage(good, good).collect() == []
-    assert [(row.file, row.range) for row in differing_nodes(good, bad, 4).collect()] == [(victim.file, victim.offset >> 16)]
+    ranges = differing_nodes(good, bad, 4).collect()
+    assert [(row.file, row.range) for row in ranges] == [(victim.file, victim.offset >> 16)]
 
     # With other leaves under the same inner nodes, just the range of the victim is looked at.
     shutil.copytree(tmp_path / "bad", tmp_path / "grafted", ignore=shutil.ignore_patterns("depth-5"))

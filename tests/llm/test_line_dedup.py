@@ -24,7 +24,8 @@ def test_a_cuckoo_filter_keeps_its_members_through_deletions():
     cuckoo = CuckooFilter(CuckooFilter.of(members).to_bytes())
     assert cuckoo.contains(members).all() and cuckoo.contains(strangers).mean() < 0.001
     cuckoo.delete(members[::2])
-    assert len(cuckoo) == 22_500 and cuckoo.contains(members[1::2]).all() and cuckoo.contains(members[::2]).mean() < 0.001
+    assert len(cuckoo) == 22_500
+    assert cuckoo.contains(members[1::2]).all() and cuckoo.contains(members[::2]).mean() < 0.001
     with pytest.raises(FilterFull):
         cuckoo.insert(strangers)
 
@@ -54,15 +55,19 @@ def test_odd_rows_and_keys_at_the_limits(spark):
     docs = frame(spark, [*ODD_ROWS, *planted.items()], clashing=True)
     found = LineIndex.empty(spark).insert(docs).report(docs).collect()
     expected = without_boilerplate(ODD_TEXTS | planted)
-    assert sorted(tuple(row) for row in found if row.doc_id is not None) == sorted((key, *expected[key]) for key in expected)
+    identified = sorted(tuple(row) for row in found if row.doc_id is not None)
+    assert identified == sorted((key, *expected[key]) for key in expected)
     assert [expected[key][1] for key in planted] == [3, 2, 0, 0, 1]
     assert [row.n_dropped for row in found if row.doc_id is None] == [0, 0]
 
 
-@pytest.mark.parametrize("rules", [LineRules(), LineRules(shard_keys=10, broadcast_bytes=0)], ids=["broadcast", "sharded"])
+@pytest.mark.parametrize(
+    "rules", [LineRules(), LineRules(shard_keys=10, broadcast_bytes=0)], ids=["broadcast", "sharded"]
+)
 def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path, rules):
     first = {key: f"{FOOTER}\nthe own line of document {key}" for key in range(3)}
-    second = {key: "\n".join([FOOTER, *(f"a line that is shared, number {n}" for n in range(40))]) for key in range(3, 6)}
+    shared = [f"a line that is shared, number {number}" for number in range(40)]
+    second = {key: "\n".join([FOOTER, *shared]) for key in range(3, 6)}
     grown = LineIndex.empty(spark, rules).insert(frame(spark, first)).insert(frame(spark, second))
     assert report(grown, spark, first | second) == without_boilerplate(first | second)
     assert filter_entries(grown) == 41

@@ -25,12 +25,14 @@ def links_of(result):
 
 
 def test_the_query_agrees_with_brute_force(spark, sample, sample_texts):
-    assert links_of(queries.near_duplicate_classes(spark, sample.folder)) == link_summary(sample_texts, similar_pairs(sample_texts))
+    found = links_of(queries.near_duplicate_classes(spark, sample.folder))
+    assert found == link_summary(sample_texts, similar_pairs(sample_texts))
 
 
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     words = [f"word{number}" for number in range(104)]
-    planted = {20: " ".join(words), 21: " ".join(words[:84]), 22: " ".join(words[21:]), 23: "Two  words", 24: "two\nWORDS", 25: ""}
+    planted = {20: " ".join(words), 21: " ".join(words[:84]), 22: " ".join(words[21:])}
+    planted |= {23: "Two  words", 24: "two\nWORDS", 25: ""}
     found = links_of(LshForest().link(frame(spark, [*ODD_ROWS, *planted.items()], clashing=True)))
     assert found == link_summary(ODD_TEXTS | planted, similar_pairs(ODD_TEXTS | planted))
     assert [row[2] for row in found if row[0] in planted] == [20, 20, 22, 23, 23, 25]

@@ -15,7 +15,7 @@ def fill_of_sound_plan(plan, lengths, costs=packing.COSTS):
         by_document[piece.doc_id].append((piece.doc_start, piece.n_tokens))
         by_sequence[piece.sequence_id].append((piece.position, piece.n_tokens, piece.sequence_length))
     longest = max(costs)
-    cut = {key: [(start, min(longest, size - start)) for start in range(0, size, longest)] for key, size in lengths.items()}
+    cut = {key: [(at, min(longest, size - at)) for at in range(0, size, longest)] for key, size in lengths.items()}
     assert {key: sorted(pieces) for key, pieces in by_document.items()} == cut
     for pieces in by_sequence.values():
         positions, sizes, capacities = zip(*sorted(pieces))

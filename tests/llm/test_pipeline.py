@@ -29,11 +29,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, sample_text
         return dict(zip(table["doc_id"], table["text"]))
 
     good, trimmed, distinct, redacted = map(texts_after, list(STAGES)[:4])
-    assert good == {row.doc_id: sample_texts[row.doc_id] for row in queries.quality_verdicts(spark, sample.folder).collect() if row.kept}
+    verdicts = queries.quality_verdicts(spark, sample.folder).collect()
+    assert good == {row.doc_id: sample_texts[row.doc_id] for row in verdicts if row.kept}
     assert trimmed == {key: text for key, (_, _, text) in brute_force.without_boilerplate(good).items()} != good
     classes = brute_force.link_summary(trimmed, brute_force.similar_pairs(trimmed))
     assert distinct == {key: trimmed[key] for key, _, _, kept in classes if kept} != trimmed
-    assert {key for key in distinct if redacted[key] != distinct[key]} == {key for key in distinct if brute_force.pattern_spans(distinct[key])}
+    assert all((redacted[key] != text) == bool(brute_force.pattern_spans(text)) for key, text in distinct.items())
     assert redacted != distinct and not any(map(brute_force.pattern_spans, redacted.values()))
     assert fill_of_sound_plan(plan, token_counts(tokenizer, redacted)) > 0.99
 
@@ -49,5 +50,6 @@ def test_stages_take_odd_rows_and_keep_other_columns(spark, name):
 
 
 def test_an_empty_table_goes_through(spark, tmp_path):
-    spark.createDataFrame([], queries.TABLES["documents"]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    nothing = spark.createDataFrame([], queries.TABLES["documents"]).coalesce(1)
+    nothing.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

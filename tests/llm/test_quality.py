@@ -36,10 +36,11 @@ def test_no_python_runs_on_the_executors(verdicts):
 
 def test_measures_of_odd_and_repetitive_texts(spark):
     rng = random.Random(0)
-    rows = ODD_ROWS + [(100 + size, "".join(rng.choices(["a", "b", "#", " ", " ", "\n"], k=3 * size))) for size in range(150)]
+    rows = ODD_ROWS + [(100 + size, "".join(rng.choices("ab#  \n", k=3 * size))) for size in range(150)]
     rows += [(20, "a a a a a"), (21, "a a a a a a"), (22, "a b c d e x a b c d e"), (23, "ab c d e f a bc d e f")]
     found = quality.assess_documents(frame(spark, rows, clashing=True)).collect()
-    assert Counter(row[:-1] for row in found) == Counter((key, *brute_force.quality_measures(text)) for key, text in rows)
+    expected = [(key, *brute_force.quality_measures(text)) for key, text in rows]
+    assert Counter(row[:-1] for row in found) == Counter(expected)
     assert not any(row.kept and row.base_failed for row in found)
 
 
@@ -61,14 +62,15 @@ def test_each_kind_of_junk_is_rejected_by_its_rule(spark):
 
 
 def test_rules_are_ordered_by_rejection_per_cost():
-    figures = {"dear": (0.5, 10.0), "idle": (0.0, 0.2), "best": (0.1, 0.1), "cheap_idle": (0.0, 0.1), "good": (0.4, 1.0)}
+    figures = {"dear": (0.5, 10), "idle": (0, 0.2), "best": (0.1, 0.1), "cheap_idle": (0, 0.1), "good": (0.4, 1)}
     ordered = quality.order_rules([RuleEstimate(Rule(name, None), *values) for name, values in figures.items()])
     assert [rule.name for rule in ordered] == ["best", "good", "dear", "cheap_idle", "idle"]
 
 
 def test_cost_and_selectivity_are_measured(spark):
     def slowly(text):
-        return F.aggregate(F.sequence(F.lit(1), F.length(text) * 3000), F.lit(0).cast("long"), lambda a, b: F.xxhash64(a, b)) != 0
+        steps = F.sequence(F.lit(1), F.length(text) * 3000)
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda state, step: F.xxhash64(state, step)) != 0
 
     docs = frame(spark, {number: "x" * (10 + number % 4) for number in range(200)})
     slow, quick = quality.estimate_rules(docs, [Rule("slow", slowly), Rule("quick", lambda text: F.length(text) == 10)])

@@ -28,7 +28,8 @@ def test_the_query_agrees_with_brute_force(spark, sample, sample_texts):
 
 def test_odd_rows_and_repeats_at_the_limit(spark):
     passage = "".join(random.Random(0).choices("bcdfghjklm", k=200))
-    planted = {20: f"1{passage}1", 21: f"2{passage[:99]}2", 22: f"3{passage[50:150]}3", 23: passage[:60], 24: passage[60:120]}
+    planted = {20: f"1{passage}1", 21: f"2{passage[:99]}2", 22: f"3{passage[50:150]}3"}
+    planted |= {23: passage[:60], 24: passage[60:120]}
     found = by_id(remove_repeats(frame(spark, [*ODD_ROWS, *planted.items()], clashing=True), batches=3))
     assert found == without_repeats(ODD_TEXTS | planted, 100)
     assert [found[key][1] for key in (8, *planted)] == [[(1, 3000)], [], [], [(1, 101)], [], []]
@@ -62,7 +63,8 @@ def test_levels_merge_like_a_binary_counter_and_survive_reopening(spark, tmp_pat
     assert ranks == [[0], [1], [0, 1], [2], [0, 2]]
     with workspace(spark, "test") as scratch:
         windows = repeated_windows(frame(spark, texts), index.matched_regions(), index.anchoring, scratch).collect()
-    removed = {(key, at) for key, (_, spans, _) in without_repeats(texts, 100).items() for span in spans for at in range(*span)}
+    expected = without_repeats(texts, 100)
+    removed = {(key, at) for key, (_, spans, _) in expected.items() for span in spans for at in range(*span)}
     assert {(row.doc_id, at) for row in windows for at in range(row.start, row.end + 99)} == removed
     assert {key for key, _ in removed} == {7, 8, 9}
 

@@ -1,9 +1,12 @@
 """Every credential in this file is made up for the tests."""
 
+import os
 import random
 import string
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spanlake.llm import queries
@@ -31,13 +34,16 @@ def test_the_query_finds_the_patterns_and_leaves_prose_alone(spark, sample, samp
 
 def test_patterns_in_random_mixtures(scanner):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "apikey", "PassWd", "ſecret", "toKen", *"=:\"' \né😀.", "AKIA", "AB12CD", "abcd", HEX[:16], HEX]
+    keywords = ["token", "API_KEY", "apikey", "PassWd", "\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"]
+    parts = [*keywords, *"=:\"' \né😀.", "AKIA", "AB12CD", "abcd", HEX[:16], HEX]
     for _ in range(4000):
         text = "".join(rng.choices(parts, k=14))
         assert [span for span in scanner.spans(text) if span.kind != "random"] == brute_force.pattern_spans(text)
 
 
-@pytest.mark.parametrize("alphabet", [string.hexdigits[:16].upper(), string.ascii_letters + string.digits + "+/", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+@pytest.mark.parametrize(
+    "alphabet", ["0123456789ABCDEF", string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"]
+)
 def test_held_out_random_strings_are_recognised(scanner, alphabet):
     rng = random.Random(1)
     found = [scanner.spans(f"use {''.join(rng.choices(alphabet, k=rng.randint(24, 48)))} here") for _ in range(1000)]
@@ -45,7 +51,7 @@ def test_held_out_random_strings_are_recognised(scanner, alphabet):
 
 
 def test_held_out_identifiers_are_left_alone(scanner, spark):
-    owners = [spark, spark.range(0), spark.sparkContext, spark.catalog, pytest, random, *map(__import__, ["os", "pyarrow", "numpy"])]
+    owners = [spark, spark.range(0), spark.sparkContext, spark.catalog, pytest, random, os, pa, np]
     names = {name for owner in owners for name in dir(owner) if len(name) >= 16}
     names |= {"4111111111111111", "internationalization", "usr/local/share/doc", "2024-01-31-release-notes"}
     assert len(names) > 150
