@@ -5,13 +5,18 @@ an integer that is unique within its group, so its high bits cut the group into
 size. Each block is scanned alone, and the block totals are scanned the same way one level up.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlake.core.scratch import checkpoint
+
 # With 64-bit order values, no window ever holds more than 2**24 rows.
 BLOCK_BITS = (16, 24)
+_MIN_RANGE_ROWS = 2000
+_SAMPLES_PER_RANGE = 50
 
 
 def with_offset(
@@ -48,6 +53,23 @@ def nth_values(rows: DataFrame, group: Sequence[str], order: str, ranks: Sequenc
     return placed.where("_found").select(*group, "rank", order)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """As `repartitionByRange`, for about `count` wide rows. That would read all columns twice, once just to sample."""
+    limit = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(limit, math.ceil(count / _MIN_RANGE_ROWS)))
+    key = F.struct(*keys)
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_RANGE * partitions / max(count, 1)), seed=0)
+    spaced = f"transform(sequence(0L, {partitions - 1}), range -> get(keys, int(range * size(keys) div {partitions})))"
+    firsts = checkpoint(sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).selectExpr(spaced))
+
+    def bisect(low: Column, step: Column) -> Column:
+        return F.when(F.get("_firsts", low + step) <= key, low + step).otherwise(low)
+
+    steps = F.lit([1 << bit for bit in reversed(range(partitions.bit_length()))])
+    numbered = rows.withColumn("_firsts", firsts.scalar()).withColumn("_range", F.aggregate(steps, F.lit(0), bisect))
+    return numbered.drop("_firsts").repartitionById(partitions, "_range").drop("_range")
+
+
 def _with_preceding(
     rows: DataFrame,
     group: Sequence[str],

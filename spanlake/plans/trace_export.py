@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
 from spanlake.core.filesystem import HadoopFolder, list_files
-from spanlake.core.keyed import keep_matches
+from spanlake.core.keyed import keep_matches, total
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions.feedback import is_human
 from spanlake.operators.datasets import ERROR
@@ -74,17 +74,13 @@ def export_traces(
         report = _report(statuses, span_counts, matched)
         report = checkpoint(report if dropped is None else report.join(dropped, "project", "left").fillna(0))
         _refuse_leftovers(report, metadata.select("path"), archive_folder)
-
-        reason = F.when(F.col("status") == ERROR, "Project name cannot be used as a folder name")
-        spans = spans.select("*", project_path(TRACES))
-        matched = matched.select("*", project_path(F.when(is_human(), ANNOTATIONS).otherwise(EVALUATIONS)))
-        span_paths, feedback_paths = _paths(report, TRACES), _paths(report, EVALUATIONS, ANNOTATIONS)
         run_together(
             spark,
-            lambda: write_arrays(spans, span_paths, archive_folder, ["ord"], archive_records.span_record()),
-            lambda: write_arrays(matched, feedback_paths, archive_folder, ["ord"], archive_records.feedback_record()),
+            lambda: _write_spans(spans, report, archive_folder),
+            lambda: _write_feedback(matched, report, archive_folder),
             lambda: write_files(metadata, archive_folder),
         )
+    reason = F.when(F.col("status") == ERROR, "Project name cannot be used as a folder name")
     write_project_report(report.withColumn("error", reason), f"{results_folder}/{TRACE_EXPORT_REPORT}")
     return report
 
@@ -96,6 +92,16 @@ def _report(statuses: DataFrame, span_counts: DataFrame, feedback: DataFrame) ->
     return statuses.join(span_counts, "project", "left").join(feedback_counts, "project", "left").fillna(0)
 
 
+def _write_spans(spans: DataFrame, report: DataFrame, folder: str) -> None:
+    records, count = spans.select("*", project_path(TRACES)), report.agg(total("span_count")).first()[0]
+    write_arrays(records, _paths(report, TRACES), folder, ["ord"], archive_records.span_record(), count)
+
+
+def _write_feedback(feedback: DataFrame, report: DataFrame, folder: str) -> None:
+    records = feedback.select("*", project_path(F.when(is_human(), ANNOTATIONS).otherwise(EVALUATIONS)))
+    write_arrays(records, _paths(report, EVALUATIONS, ANNOTATIONS), folder, ["ord"], archive_records.feedback_record())
+
+
 def _paths(report: DataFrame, *kinds: str) -> DataFrame:
     """The files of these kinds that the export writes, which are those with at least one record."""
     per_kind = (report.where(F.col(_COUNT_OF[kind]) > 0).select(project_path(kind)) for kind in kinds)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.frames import one_row
+from spanlake.core.ordering import in_ranges
 from spanlake.functions import json_values as js
 from spanlake.sources.fragments import Fragment, publish, publish_fragments
 
@@ -39,15 +40,21 @@ def enclose(body: DataFrame, containers: DataFrame, opening: Column | str, closi
 
 
 def write_arrays(
-    records: DataFrame, paths: DataFrame, folder: str, order: Sequence[str], text: Column | None = None
+    records: DataFrame,
+    paths: DataFrame,
+    folder: str,
+    order: Sequence[str],
+    text: Column | None = None,
+    count: int | None = None,
 ) -> None:
     """Write one JSON array for each of the `paths`, holding the records with that path.
 
     Pass the expression that renders a record as `text` to have it evaluated after the shuffle, once.
+    Pass the `count` of wide records, if it is known, to have them read only once.
     """
     pieces = enclose(records, paths, "[", "]", "_step")
     rendered = F.col("text") if text is None else F.coalesce("text", text)
-    write_documents(pieces, folder, ["_step", *order], rendered)
+    write_documents(pieces, folder, ["_step", *order], rendered, count)
 
 
 def write_object(members: DataFrame, location: str, order: Sequence[str]) -> None:
@@ -62,9 +69,13 @@ def write_keyed_object(rows: DataFrame, location: str, key: str, value_text: Col
     write_object(rows.select(key, js.member_text(F.col(key), value_text).alias("text")), location, [key])
 
 
-def write_documents(pieces: DataFrame, folder: str, order: Sequence[str], text: Column | None = None) -> None:
+def write_documents(
+    pieces: DataFrame, folder: str, order: Sequence[str], text: Column | None = None, count: int | None = None
+) -> None:
     """Write the documents that the pieces make up. `path` and the `order` columns must identify a piece."""
-    in_order = pieces.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
+    keys = ["path", *order]
+    ranges = pieces.repartitionByRange(*keys) if count is None else in_ranges(pieces, keys, count)
+    in_order = ranges.sortWithinPartitions(*keys)
     write_files(in_order if text is None else in_order.withColumn("text", text), folder)
 
 

@@ -1,19 +1,20 @@
 """Properties of the plans that only matter on a cluster, checked on small data."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup
-from spanlake.core.ordering import with_offset, with_previous
+from spanlake.core.ordering import in_ranges, with_offset, with_previous
 from spanlake.core.scratch import Scratch, checkpoint_folder
 from spanlake.operators.spans import cap_per_project, sample_traces
 from spanlake.queries import datasets, feedback, spans
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.versioned_table import VersionedTable
-from tests.support.tables import assert_same_rows, plan_of
+from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 
 def test_a_lookup_in_an_aggregate_spreads_a_hot_key_over_tasks(spark, settings):
@@ -52,6 +53,21 @@ def test_blockwise_running_values_equal_plain_windows(spark, awkward):
     assert_same_rows(found.select("ord", "offset", "previous"), awkward.sql(expected))
 
 
+def test_ranges_are_even_and_in_order_without_reading_wide_columns_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def wide(ids):
+        reads.add(len(ids))
+        return ids.astype(str)
+
+    rows = spark.range(40_000).select(F.expr("if(id % 3 = 0, 'hot', string(id % 50)) AS path"), "id", wide("id"))
+    placed = in_ranges(rows, ["path", "id"], 40_000).withColumn("task", F.spark_partition_id())
+    tasks = [task for *_, task in sorted(rows_of(placed))]
+    assert tasks == sorted(tasks) and max(Counter(tasks).values()) < 8000
+    assert reads.value == 40_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
