@@ -5,6 +5,7 @@ import tempfile
 from typing import Self
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.filesystem import escape_glob
@@ -38,7 +39,9 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of whatever it was computed from. Spark would shuffle the
     large side before finding out that this one is small enough to broadcast.
     """
-    return Scratch(rows.sparkSession, "staged").stage(rows)
+    scratch = Scratch(rows.sparkSession, "staged")
+    scratch.remove_with_application()
+    return scratch.stage(rows)
 
 
 class Folder:
@@ -68,8 +71,18 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *_error: object) -> None:
+        filesystem, folder = self._in_hadoop()
+        filesystem.delete(folder, True)
+
+    def remove_with_application(self) -> None:
+        """For tables that a returned frame still reads: keep the folder until the application ends, and no longer."""
+        filesystem, folder = self._in_hadoop()
+        filesystem.mkdirs(folder)
+        filesystem.deleteOnExit(folder)
+
+    def _in_hadoop(self) -> tuple[JavaObject, JavaObject]:
         folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
 
 
 def output_folder(spark: SparkSession, output: str | None, purpose: str) -> Folder:

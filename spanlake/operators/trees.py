@@ -23,12 +23,14 @@ def climb(links: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     """Follow `parent_id` upward from every span. `links` has one row per span.
 
     The result has, per span: `state` (`rooted`, `orphaned` or `cyclic`), the `top` of its chain,
-    its `depth` below that, its `height` above its deepest descendant, and each of the `measures`
-    summed over its subtree. Only the state is meaningful for a cyclic span.
+    and its `depth` below that. Given `measures`, it also has each of them summed over the span's subtree,
+    and the span's `height` above its deepest descendant. Only the state is meaningful for a cyclic span.
     """
     scratch = Scratch(links.sparkSession, "trees")
+    scratch.remove_with_application()
+    below = ["0L AS height", *measures] if measures else []
     start = links.selectExpr(
-        *SPAN_KEY, "parent_id AS next", "span_id AS top", "0L AS depth", "false AS orphaned", "0L AS height", *measures
+        *SPAN_KEY, "parent_id AS next", "span_id AS top", "0L AS depth", "false AS orphaned", *below
     )
     working, climbing = _stage(scratch, start)
     finished, stride = [], 1
@@ -51,25 +53,26 @@ def _stage(scratch: Scratch, working: DataFrame) -> tuple[DataFrame, int]:
 
 def _jump(working: DataFrame, stride: int, measures: Sequence[str]) -> DataFrame:
     """One pass. On entry, `next` is the id `stride` steps up, and sums cover fewer than `stride` steps down."""
+    climbing = working.where("next IS NOT NULL")
     ancestors = working.selectExpr("project", "span_id AS probe", "struct(next, top, depth, orphaned) AS above")
-    # A span whose chain has ended probes itself rather than crowding the null key.
-    probed = lookup(working.selectExpr("*", "coalesce(next, span_id) AS probe"), ancestors, ["probe", "project"])
-    sums = ", ".join(["max(height) AS height", *(f"try_sum({name}) AS {name}" for name in measures)])
-    arrivals = (
-        working.where("next IS NOT NULL")
-        .groupBy(F.col("next").alias("span_id"), "project")
-        .agg(F.expr(f"struct({sums}) AS below"))
-    )
-    return probed.join(arrivals, SPAN_KEY, "left").selectExpr(
-        *SPAN_KEY,
-        "above.next AS next",
-        "coalesce(above.top, top) AS top",
-        f"if(next IS NULL OR above IS NULL, depth, above.depth + {stride}) AS depth",
-        "coalesce(above.orphaned, true) AS orphaned",
-        f"coalesce(below.height + {stride}, height) AS height",
-        *(f"try_add({name}, coalesce(below.{name}, 0)) AS {name}" for name in measures),
-        "below IS NOT NULL AS reached",
-    )
+    upward = {
+        "next": "above.next",
+        "top": "coalesce(above.top, top)",
+        "depth": f"coalesce(above.depth + {stride}, depth)",
+        "orphaned": "coalesce(above.orphaned, true)",
+    }
+    probed = lookup(climbing.withColumn("probe", F.col("next")), ancestors, ["probe", "project"])
+    jumped = probed.selectExpr(*(f"{upward.get(name, name)} AS {name}" for name in working.columns))
+
+    sums, downward = ["true AS arrived"], {"reached": F.isnotnull("below")}
+    if measures:
+        sums += ["max(height) AS height", *(f"try_sum({name}) AS {name}" for name in measures)]
+        downward["height"] = F.expr(f"coalesce(below.height + {stride}, height)")
+        downward |= {name: F.expr(f"try_add({name}, coalesce(below.{name}, 0))") for name in measures}
+    below = F.expr(f"struct({', '.join(sums)}) AS below")
+    arrivals = climbing.groupBy(F.col("next").alias("span_id"), "project").agg(below)
+    everyone = jumped.union(working.where("next IS NULL"))
+    return everyone.join(arrivals, SPAN_KEY, "left").withColumns(downward).drop("below")
 
 
 def span_depths(spans: DataFrame) -> DataFrame:
