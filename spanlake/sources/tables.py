@@ -1,7 +1,5 @@
 """Read the source tables from a folder of Parquet data."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.core.filesystem import HadoopFolder, escape_glob
@@ -12,15 +10,15 @@ _MIN_SPLIT_BYTES = 4 * 2**20
 
 
 class SourceTables:
-    """Tables of known `schemas`, each stored as `<folder>/<name>.parquet`."""
+    """Tables stored as `<folder>/<name>.parquet`. Those of `spanlake.schemas` are read with their declared columns."""
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str] = TABLES):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._schemas = schemas
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{escape_glob(self.folder)}/{name}.parquet")
+        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
+        return reader.parquet(f"{escape_glob(self.folder)}/{name}.parquet")
 
     def spread(self, name: str) -> DataFrame:
         """A table for work that is heavy per row. One too small to occupy the cores is spread over them."""
