@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import output_folder
 from spanlake.llm import embedding_dedup, packing, quality, repeated_passages, secret_scan, token_store
 from spanlake.llm.bpe import BpeCodec
 from spanlake.llm.line_dedup import LineIndex
@@ -13,11 +13,6 @@ from spanlake.llm.lsh_forest import LshForest
 from spanlake.llm.tokenizing import tokenizer_path
 from spanlake.sources.tables import SourceTables
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-    "pages": "page_id long, url string, html string",
-}
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
@@ -28,14 +23,14 @@ def sql_for(name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return SourceTables(spark, folder, TABLES).spread(name)
+    return SourceTables(spark, folder).spread(name)
 
 
 def stored_token_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents as a token store, in `output` if given; where each stands in it, read back from the files."""
-    output = output or Scratch(spark, "tokens").path("store")
-    token_store.write_token_store(read_table(spark, folder), output, tokenizer_path(TOKENIZER), END_ID)
-    stored = token_store.read_token_store(spark, output)
+    store = output_folder(spark, output, "tokens").location
+    token_store.write_token_store(read_table(spark, folder), store, tokenizer_path(TOKENIZER), END_ID)
+    stored = token_store.read_token_store(spark, store)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -50,6 +50,5 @@ def test_stages_take_odd_rows_and_keep_other_columns(spark, name):
 
 
 def test_an_empty_table_goes_through(spark, tmp_path):
-    nothing = spark.createDataFrame([], queries.TABLES["documents"]).coalesce(1)
-    nothing.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
