@@ -7,8 +7,7 @@ text. No rows give no rows, a null text counts as empty, and texts of any length
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlake.core.filesystem import escape_glob
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import output_folder
 from spanlake.llm import packing, quality, secret_scan
 from spanlake.llm.line_dedup import LineIndex
 from spanlake.llm.lsh_forest import LshForest
@@ -56,10 +55,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Each stage's result is written as Parquet to `<output>/<stage>` and read again for the next. Without
     `output`, a new folder below `spark.checkpoint.dir` is used.
     """
-    output = output or Scratch(spark, "corpus").path("stages")
+    folder = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{escape_glob(output)}/{name}")
+        docs = folder.stage(stage(spark, docs, sf_dir), name)
     return docs
