@@ -10,9 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.session import temporary_settings
 
+# A sieve takes at most 16 MiB.
+_MAX_SIEVE_WORDS = 2**20
+
 
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -47,6 +50,27 @@ def sample_of(docs: DataFrame, size: int) -> DataFrame:
     return texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, texts.count()))) < size).limit(2 * size)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling the rows, divide them into those whose `key` may occur in `wanted` and those whose does not.
+
+    This spares a join with a few ids the shuffle of all texts. The sieve is a Bloom filter of bounded size, held
+    as a table of 64-bit words. From some tens of millions of ids on it fills up, and lets more and more rows pass.
+    """
+    size = min(_MAX_SIEVE_WORDS, wanted.count() // 4 + 1)
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value.cast("long"))
+        places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.pmod(hashed, F.lit(size)), first.bitwiseOR(second)
+
+    word, bits = word_and_bits(F.col(key))
+    words = F.broadcast(checkpoint(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))))
+    word, bits = word_and_bits(rows[key])
+    passes = (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def with_text(rows: DataFrame, docs: DataFrame, changed: Column) -> DataFrame:
     """The columns of `docs` from `rows`, with `changed` as the text where it is not null.
 

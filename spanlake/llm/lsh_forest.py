@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.llm.arrays import binary_rows, flat_bytes, matrix_of, small_batches
-from spanlake.llm.corpus import identified_texts, one_per_id, workspace
+from spanlake.llm.corpus import identified_texts, one_per_id, sieve, workspace
 from spanlake.llm.shingles import jaccard, minhash_signatures
 from spanlake.llm.similarity import Comparison, collapse_copies, find_links, summarise_links
 
@@ -96,7 +96,9 @@ class LshForest:
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Of each class of `link`, the row with the smallest id, with all its columns. Rows without an id stay."""
         docs = one_per_id(docs)
-        return docs.join(self.link(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+        duplicates = self.link(docs).where("NOT kept").select("doc_id")
+        suspects, others = sieve(docs, duplicates, "doc_id")
+        return others.unionByName(suspects.join(duplicates, "doc_id", "left_anti"))
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "payload", _BATCH_BYTES):
@@ -133,7 +135,8 @@ class LshForest:
         depth_of = F.map_from_entries(F.collect_list(F.struct(tree, F.coalesce("depth", F.lit(self.min_depth)))))
         by_document = lookup(entries, cuts, ["root"]).groupBy("id").agg(depth_of.alias("depth_of"))
         depths = F.transform(trees, lambda number: F.coalesce(F.col("depth_of")[number], F.lit(0)).cast("tinyint"))
-        items = scratch.stage(distinct.join(by_document.select("id", depths.alias("depths")), "id"))
+        accompanied, _ = sieve(distinct, entries, "id")
+        items = scratch.stage(accompanied.join(by_document.select("id", depths.alias("depths")), "id"))
         buckets = F.transform("depths", lambda depth, number: F.when(depth > 0, self._prefix(number, depth)))
         return items.withColumn("buckets", buckets)
 

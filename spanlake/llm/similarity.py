@@ -30,6 +30,7 @@ from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch
 from spanlake.llm.arrays import cuts, matrix_of, offsets_of, whole_groups
 from spanlake.llm.components import component_ids
+from spanlake.llm.corpus import sieve
 
 _BUCKET = ["bucket", "rank"]
 _TILE = [*_BUCKET, "low_chunk", "high_chunk"]
@@ -73,7 +74,7 @@ def find_links(items: DataFrame, payloads: DataFrame, comparison: Comparison, sc
     crowds = _find_crowds(items, payloads, comparison, scratch)
     marked = items.join(crowds, "id", "left")
     screened = _by_tile(_deal_tiles(marked, scratch)).mapInArrow(partial(_screen_tiles, comparison), _SHORTLIST)
-    fetched = _by_tile(scratch.stage(screened).join(payloads, "id"))
+    fetched = _by_tile(_with_payloads(scratch.stage(screened), payloads))
     verified = fetched.mapInArrow(partial(_verify_tiles, comparison), "id long, links long, anchor long")
 
     cores = marked.where("core").select("id", "copies", "crowd")
@@ -107,8 +108,8 @@ def _find_crowds(items: DataFrame, payloads: DataFrame, comparison: Comparison,
     if oversized.isEmpty():
         return no_rows(items.sparkSession, _CROWDS)
     crowded = scratch.stage(placed.join(oversized, _BUCKET).groupBy("id", "load").agg(F.min("leader").alias("crowd")))
-    leaders = payloads.join(oversized.selectExpr("leader AS id"), "id", "left_semi").toDF("crowd", "centre")
-    beside_leader = lookup(crowded.join(payloads, "id"), leaders, ["crowd"], "inner").sortWithinPartitions("crowd")
+    leaders = _with_payloads(oversized.selectExpr("leader AS id").distinct(), payloads).toDF("crowd", "centre")
+    beside_leader = lookup(_with_payloads(crowded, payloads), leaders, ["crowd"], "inner").sortWithinPartitions("crowd")
     return scratch.stage(beside_leader.mapInArrow(partial(_mark_cores, comparison), _CROWDS))
 
 
@@ -145,6 +146,10 @@ def _deal_tiles(marked: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _with_payloads(rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    return rows.join(sieve(payloads, rows, "id")[0], "id")
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "chunk", "id")
 
