@@ -120,3 +120,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, costs: Mapping[int, flo
     """
     counted = count_tokens(identified_texts(docs), tokenizer_file)
     return pack_lengths(checkpoint(counted.withColumn("n_tokens", F.col("n_tokens") + 1)), costs)
+
+
+def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """Carry a plan out with the rows of `token_store.read_token_store`.
+
+    Each `sequence_id` gets its `ids` as little-endian uint32, padded to its length, and the `starts` of its pieces,
+    from which a trainer can keep attention within documents.
+    """
+    own_ids = F.substring("ids", F.col("doc_start") * 4 + 1, F.col("n_tokens") * 4).alias("ids")
+    pieces = F.sort_array(F.collect_list(F.struct("position", own_ids))).alias("pieces")
+    fetched = plan.join(tokens.select("doc_id", "ids"), "doc_id")
+    sequences = fetched.groupBy("sequence_id", "sequence_length").agg(pieces)
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(joined, F.col("sequence_length") * 4, F.lit(pad_id.to_bytes(4, "little")))
+    return sequences.select("sequence_id", F.col("pieces.position").alias("starts"), padded.alias("ids"))

@@ -2,8 +2,11 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
+import numpy as np
+
 from spanlake.llm import packing, queries
-from tests.llm.documents import ODD_ROWS, ODD_TEXTS, frame
+from spanlake.llm.token_store import read_token_store, write_token_store
+from tests.llm.documents import ODD_ROWS, ODD_TEXTS, frame, prose
 
 LINEAR = {8: 8, 16: 16, 32: 32}
 
@@ -58,6 +61,20 @@ def test_many_groups_give_the_same_plan_for_any_partitioning(spark):
     assert fill_of_sound_plan(first, lengths, LINEAR) > 0.95
 
 
+def test_a_plan_is_filled_with_the_stored_ids(spark, tokenizer, tokenizer_file, tmp_path):
+    texts = {key: prose(key, key) for key in range(30)}
+    write_token_store(frame(spark, texts), str(tmp_path), tokenizer_file, end_id=2)
+    plan = packing.pack_documents(frame(spark, texts), tokenizer_file, LINEAR)
+    expected = {}
+    for piece in sorted(plan.collect(), key=lambda piece: piece.position):
+        starts, ids = expected.setdefault(piece.sequence_id, ([], [70_000] * piece.sequence_length))
+        stream = [*tokenizer.encode(texts[piece.doc_id]).ids, 2]
+        ids[piece.position : piece.position + piece.n_tokens] = stream[piece.doc_start :][: piece.n_tokens]
+        starts.append(piece.position)
+    filled = packing.fill_sequences(plan, read_token_store(spark, str(tmp_path)), pad_id=70_000).collect()
+    assert {row.sequence_id: (row.starts, np.frombuffer(row.ids, "<u4").tolist()) for row in filled} == expected
+
+
 def test_odd_rows_and_no_rows(spark, tokenizer, tokenizer_file):
     plan = packing.pack_documents(frame(spark, ODD_ROWS, clashing=True), tokenizer_file).collect()
     fill_of_sound_plan(plan, token_counts(tokenizer, ODD_TEXTS))
