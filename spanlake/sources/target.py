@@ -43,7 +43,7 @@ class TraceTarget:
 
     def amend(self, table: VersionedTable, rows: DataFrame) -> None:
         """Add late rows to published projects, in one write. They go when their project is next replaced."""
-        table.append(lookup(rows, self._current_versions(), ["project"], "inner"), self.next_version())
+        table.supplement(lookup(rows, self._current_versions(), ["project"], "inner"))
 
     def spans(self, project: str | None = None) -> DataFrame:
         """All spans, or those of one project, for which most files of the others are not opened."""

@@ -47,9 +47,13 @@ class VersionedTable:
         return max((write.version for write in self._writes()), default=-1)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows, as the given version or the next one. Rows that bring a `VERSION` of their own keep it."""
+        """Add rows, as the given version or the next one."""
         self._write(rows, version, "add")
 
+    def supplement(self, rows: DataFrame) -> None:
+        """Add rows to earlier versions, which they name in their column `VERSION`. No version number is used up."""
+        self._write(rows, max(0, self.last_version()), f"late-{uuid4().hex}")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole content, as the given version or the next one."""
         self._write(rows, version, "all")
