@@ -101,15 +101,23 @@ def summarise_links(ids: DataFrame, members: DataFrame, links: DataFrame, scratc
 
 
 def _find_crowds(items: DataFrame, payloads: DataFrame, comparison: Comparison, scratch: Scratch) -> DataFrame:
-    """The `crowd` of each item of an oversized bucket, which is the smallest id in those buckets, and its `core`."""
+    """For each item of an oversized bucket, the id of its leader as `crowd`, and whether it is in the `core`.
+
+    The more oversized buckets an item is in, the nearer it lies to the middle of its group. Each bucket
+    elects its most central item, and each item follows the one that most of its buckets elected.
+    """
     placed = items.select("id", "load", F.posexplode("buckets").alias("rank", "bucket")).where("bucket IS NOT NULL")
-    sized = placed.groupBy(*_BUCKET).agg(F.min("id").alias("leader"), F.sum("load").alias("total"))
-    oversized = scratch.stage(sized.where("total > 1"))
+    oversized = scratch.stage(placed.groupBy(*_BUCKET).agg(F.sum("load").alias("total")).where("total > 1"))
     if oversized.isEmpty():
         return no_rows(items.sparkSession, _CROWDS)
-    crowded = scratch.stage(placed.join(oversized, _BUCKET).groupBy("id", "load").agg(F.min("leader").alias("crowd")))
-    leaders = _with_payloads(oversized.selectExpr("leader AS id").distinct(), payloads).toDF("crowd", "centre")
-    beside_leader = lookup(_with_payloads(crowded, payloads), leaders, ["crowd"], "inner").sortWithinPartitions("crowd")
+    by_item = placed.join(oversized, _BUCKET).groupBy("id", "load").agg(F.collect_list(F.struct(*_BUCKET)).alias("own"))
+    entries = by_item.selectExpr("id", "load", "struct(size(own), hash(id), id) AS merit", "inline(own)")
+    elected = scratch.stage(entries.groupBy(*_BUCKET).agg(F.max("merit")["id"].alias("leader")))
+    followed = F.mode("leader", deterministic=True).alias("crowd")
+    crowded = scratch.stage(entries.join(elected, _BUCKET).groupBy("id", "load").agg(followed))
+    fetched = _with_payloads(crowded, payloads)
+    leaders = fetched.join(elected.selectExpr("leader AS id"), "id", "left_semi").select("id", "payload")
+    beside_leader = lookup(fetched, leaders.toDF("crowd", "centre"), ["crowd"], "inner").sortWithinPartitions("crowd")
     return scratch.stage(beside_leader.mapInArrow(partial(_mark_cores, comparison), _CROWDS))
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spanlake.llm import queries
+from spanlake.llm import embedding_dedup, queries
 from spanlake.llm.embedding_dedup import Quantiser, choose_bands, link_embeddings
 from tests.llm.brute_force import link_summary
 from tests.llm.documents import with_clashing_columns
@@ -47,6 +47,23 @@ def test_links_near_the_threshold_and_in_a_large_group(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(ids, vectors)
 
 
+def test_a_tight_group_among_strangers_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, cosines = spark.sparkContext.accumulator(0), embedding_dedup._cosines
+
+    def counting(vectors, left, right):
+        compared.add(len(left))
+        return cosines(vectors, left, right)
+
+    monkeypatch.setattr(embedding_dedup, "_cosines", counting)
+    rng = np.random.default_rng(2)
+    strangers = unit(rng.standard_normal((2000, 64)))
+    vectors = np.vstack([strangers[1:], at_cosine(strangers[:1].repeat(1001, axis=0), 0.998, rng)])
+    embeddings = spark.createDataFrame(pa.table({"vec_id": range(3000), "embedding": list(vectors)}))
+    found = link_embeddings(embeddings, chunk_rows=256).where("n_links > 0").collect()
+    assert sorted(map(tuple, found)) == [(key, 1000, 1999, key == 1999) for key in range(1999, 3000)]
+    assert compared.value <= 3000
+
+
 @pytest.mark.parametrize("dimensions", [64, 300])
 @pytest.mark.parametrize("cosine", [0.0, 0.95])
 def test_estimates_are_unbiased_and_within_their_bounds(dimensions, cosine):
