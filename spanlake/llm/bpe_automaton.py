@@ -11,8 +11,10 @@ arcs that are *missing*. A gadget removes `v` and every token later built on `v`
 Tokens are given columns in an order that makes those one interval.
 """
 
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Sequence
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -21,6 +23,8 @@ from spanlake.llm.arrays import offsets_of
 # The symbols are the 256 bytes, and the same again at the end of a piece.
 SYMBOLS = 512
 Tables = dict[str, np.ndarray]
+# A step over arrays pays off from this many pieces on.
+_MANY_PIECES = 16
 
 
 def compile_merges(merges: Sequence[tuple[int, int]]) -> Tables:
@@ -55,7 +59,8 @@ def find_paths(tables: Tables, symbols: np.ndarray, offsets: np.ndarray) -> tupl
     """The tokens of many pieces end to end, and the offsets of each piece's tokens.
 
     Every prefix of a piece is spelled by exactly one path. Its last arc is the one token that ends there and
-    may leave the state reached where it starts. All pieces advance together, one symbol per step.
+    may leave the state reached where it starts. The pieces advance together, one symbol per step,
+    until only the longest few are left.
     """
     length, column, target_row = tables["length"], tables["column"], tables["target_row"]
     last_arc = np.zeros(len(symbols), np.int64)
@@ -64,7 +69,7 @@ def find_paths(tables: Tables, symbols: np.ndarray, offsets: np.ndarray) -> tupl
     starts, ends = offsets[:-1][filled], offsets[1:][filled]
 
     at, end, node = starts, ends, np.zeros(len(starts), np.int64)
-    while len(at):
+    while len(at) >= _MANY_PIECES:
         node = _advance_matcher(tables, node, symbols[at])
         place, token = at, tables["longest"][node]
         while len(place):
@@ -75,6 +80,9 @@ def find_paths(tables: Tables, symbols: np.ndarray, offsets: np.ndarray) -> tupl
         unfinished = at + 1 < end
         at, end, node = at[unfinished] + 1, end[unfinished], node[unfinished]
         row_before[at] = target_row[last_arc[at - 1]]
+    arrays = tables | {"symbols": symbols, "last_arc": last_arc, "row_before": row_before}
+    for rest in zip(at.tolist(), end.tolist(), node.tolist()):
+        _advance_alone(SimpleNamespace(**{name: memoryview(values) for name, values in arrays.items()}), *rest)
 
     on_path = np.zeros(len(symbols), bool)
     at, start = ends - 1, starts
@@ -85,6 +93,24 @@ def find_paths(tables: Tables, symbols: np.ndarray, offsets: np.ndarray) -> tupl
     return last_arc[on_path], offsets_of(on_path)[offsets]
 
 
+def _advance_alone(view: SimpleNamespace, start: int, end: int, node: int) -> None:
+    """The remaining steps of `find_paths` for a single piece."""
+    for at in range(start, end):
+        while True:
+            key = node * SYMBOLS + view.symbols[at]
+            step = bisect_right(view.step_keys, key) - 1
+            if view.step_keys[step] == key:
+                break
+            node = view.fallback[node]
+        node = view.step_nodes[step]
+        token = view.longest[node]
+        while bisect_right(view.gap_bounds, view.row_before[at + 1 - view.length[token]] + view.column[token]) % 2:
+            token = view.shorter[token]
+        view.last_arc[at] = token
+        if at + 1 < end:
+            view.row_before[at + 1] = view.target_row[token]
+
+
 def _number_columns(merges: Sequence[tuple[int, int]]) -> tuple[list[int], list[dict[int, int]]]:
     """Number the tokens so that each is followed by those built on it as their left half, the latest first.
 

@@ -52,6 +52,7 @@ def test_odd_rows_and_random_unicode(spark, name):
     code_points = [*range(0x400), *range(0x1E00, 0x2200), *range(0x1F600, 0x1F610)]
     pool = [*map(chr, code_points), *" \n.'sSé" * 200, "<|endoftext|>"]
     rows = ODD_ROWS + [(100 + number, "".join(rng.choices(pool, k=80))) for number in range(400)]
+    rows.append((98, "".join(rng.choices("acgt", k=200_000))))
     rows.append((99, " ".join(token.removesuffix("</w>") for token in library.get_vocab())))
     found = BpeCodec(spark, tokenizer_path(name)).round_trip(frame(spark, rows, clashing=True)).collect()
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
