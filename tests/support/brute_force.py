@@ -742,13 +742,14 @@ def migrate_traces(tables):
 def verify_migration(tables):
     moved, feedback = {span.project for span in exported_spans(tables)}, group(tables.feedback, lambda row: row.project)
     for project, spans in group(tables.spans, lambda span: span.project).items():
-        known = {span.span_id for span in spans}
+        known = Counter(span.span_id for span in spans)
         cells = feedback_cells(
             (row.span_id, row.annotation_name, row.annotator_kind, row.label, finite(row.score), row.explanation)
             for row in feedback[project]
             if row.span_id in known
         )
-        counts = [(size, size, 0, 0) if project in moved else (size, 0, size, 0) for size in (len(spans), len(cells))]
+        sizes = len(spans), sum(known[span] if column.startswith("eval.") else 1 for span, column in cells)
+        counts = [(size, size, 0, 0) if project in moved else (size, 0, size, 0) for size in sizes]
         yield project, *counts[0], *counts[1], "intact" if project in moved else "excluded"
 
 
