@@ -36,12 +36,15 @@ class EvaluationStore:
 
     def merge(self, feedback: DataFrame) -> None:
         """Take in more feedback. The highest `ord` wins each field, whichever merge brought it."""
-        self._table.append(evaluation_changes(fold_evaluations(self._table.read()), feedback))
+        version = self._table.last_version() + 1
+        self._table.append(evaluation_changes(fold_evaluations(self._table.read()), feedback), version)
+        self._table.compact_if_due(version, lambda _rows: self._folded())
 
     def read(self) -> DataFrame:
         """One row per span and name, with the `action` that the last merge took on it."""
+        return self._folded().select("project", "span_id", "name", *EVALUATION_FIELDS, "action")
+
+    def _folded(self) -> DataFrame:
         last_action = F.max(F.when(F.col(VERSION) == self._table.last_version(), F.col("action")))
-        folded = fold_evaluations(
-            self._table.read_versioned(), F.coalesce(last_action, F.lit("unchanged")).alias("action")
-        )
-        return folded.select("project", "span_id", "name", *EVALUATION_FIELDS, "action")
+        action = F.coalesce(last_action, F.lit("unchanged")).alias("action")
+        return fold_evaluations(self._table.read_versioned(), action)

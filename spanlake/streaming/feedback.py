@@ -76,10 +76,12 @@ class AnnotationGate(StreamJob):
         arrived = batch.where("indexed IS NULL").drop("indexed", "newly_indexed")
         indexed, newly_indexed = (batch.where(flag).select(*SPAN_KEY) for flag in ("indexed", "newly_indexed"))
         passing, waiting = (salted_filter(arrived, indexed, SPAN_KEY, how, "ord") for how in ("left_semi", "left_anti"))
-        woken = salted_filter(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi", "ord")
+        if not newly_indexed.isEmpty():
+            woken = salted_filter(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi", "ord")
+            passing = passing.unionByName(woken)
         run_together(
             self.spark,
-            lambda: self.released.append(passing.unionByName(woken), batch_id),
+            lambda: self.released.append(passing, batch_id),
             lambda: self._parked.append(waiting, batch_id),
         )
         self._parked.compact_if_due(batch_id, self._still_held)

@@ -11,6 +11,7 @@ from spanlake.plans.annotation_load import AnnotationQueue, load_annotations, lo
 from spanlake.plans.upserts import EvaluationStore
 from spanlake.queries import sql_for
 from spanlake.queries.feedback import pivot_evaluations
+from spanlake.sources import versioned_table
 from spanlake.sources.tables import SourceTables
 from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
 
@@ -75,7 +76,8 @@ def test_every_one_of_a_thousand_names_is_written_as_a_column(spark, tmp_path):
     assert set(spark.read.parquet(f"{tmp_path}/out/evaluations").columns) == expected
 
 
-def test_merging_the_same_evaluations_again_changes_no_value(spark, awkward, tmp_path):
+def test_merging_the_same_evaluations_again_changes_no_value(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "COMPACT_EVERY", 2)
     rows = SourceTables(spark, awkward.folder)["feedback"]
     store = EvaluationStore(spark, tmp_path)
     store.merge(rows.where("ord > 600"))
