@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.session import temporary_settings
 
+_STEP_SETTINGS = {
+    # Each step ends in a written table, so its shuffle files are not needed for recovery.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The default of 10,000 documents to a batch takes far more memory outside the heap than the tasks need.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 # A sieve takes at most 16 MiB.
 _MAX_SIEVE_WORDS = 2**20
 
@@ -87,10 +93,12 @@ def with_text(rows: DataFrame, docs: DataFrame, changed: Column) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
-    """Shared storage for the tables between the steps of an operator, removed when the block ends.
-
-    Each step ends in a written table, so its shuffle files are not needed for recovery and are released at once.
-    """
-    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with temporary_settings(spark, settings), Scratch(spark, purpose) as scratch:
+    """Shared storage for the tables between the steps of an operator, removed when the block ends."""
+    with temporary_settings(spark, _STEP_SETTINGS), Scratch(spark, purpose) as scratch:
         yield scratch
+
+
+def single_step(rows: DataFrame) -> DataFrame:
+    """`checkpoint`, with the settings of a `workspace`."""
+    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+        return checkpoint(rows)

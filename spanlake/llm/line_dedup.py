@@ -33,7 +33,7 @@ from spanlake.core.keyed import total
 from spanlake.core.scratch import checkpoint
 from spanlake.functions.binding import let
 from spanlake.llm.arrays import list_lengths, lists, ranges, small_batches
-from spanlake.llm.corpus import identified_texts, one_per_id, text_or_empty, texts_of, with_text
+from spanlake.llm.corpus import identified_texts, one_per_id, single_step, text_or_empty, texts_of, with_text
 from spanlake.llm.cuckoo import CuckooFilter, FilterFull
 
 _SCHEMAS = {
@@ -95,7 +95,7 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> Self:
         """Add documents. One whose id is in the index already replaces the earlier version."""
         texts = identified_texts(docs)
-        added = checkpoint(texts.mapInArrow(partial(_references, self.rules.min_chars), _SCHEMAS["references"]))
+        added = single_step(texts.mapInArrow(partial(_references, self.rules.min_chars), _SCHEMAS["references"]))
         return self._changed(added, texts.select("doc_id"))
 
     def delete(self, docs: DataFrame) -> Self:

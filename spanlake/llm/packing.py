@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.core.scratch import checkpoint
-from spanlake.llm.corpus import identified_texts
+from spanlake.llm.corpus import identified_texts, single_step
 from spanlake.llm.tokenizing import count_tokens
 
 _PLAN = "doc_id long, doc_start long, n_tokens long, sequence_id long, sequence_length long, position long"
@@ -119,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, costs: Mapping[int, flo
     and no documents give an empty plan.
     """
     counted = count_tokens(identified_texts(docs), tokenizer_file)
-    return pack_lengths(checkpoint(counted.withColumn("n_tokens", F.col("n_tokens") + 1)), costs)
+    return pack_lengths(single_step(counted.withColumn("n_tokens", F.col("n_tokens") + 1)), costs)
 
 
 def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from spanlake.llm.arrays import lean
 from spanlake.llm.corpus import sample_of, text_or_empty, texts_of, with_text
 
 # Spans that start together are listed in this order.
@@ -157,7 +158,7 @@ def _for_suspects(scan: Callable[[str], Any], clean: Any, result: pa.DataType) -
     """A column function that calls `scan` on texts with a keyword or a candidate, and gives `clean` for the others."""
 
     def scan_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in lean(batches):
             suspect = pc.match_substring_regex(texts, f"{_KEYWORD}|{_CANDIDATE.pattern}").to_pylist()
             yield pa.array([scan(texts[row].as_py()) if flag else clean for row, flag in enumerate(suspect)], result)
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch
-from spanlake.llm.arrays import cuts, matrix_of, offsets_of, whole_groups
+from spanlake.llm.arrays import cuts, lean, matrix_of, offsets_of, whole_groups
 from spanlake.llm.components import component_ids
 from spanlake.llm.corpus import sieve
 
@@ -174,7 +174,7 @@ def _mark_cores(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> It
 
 def _screen_tiles(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows that are in a marked pair, each with a bitmap of its later `partners` among those rows."""
-    for batch, offsets in whole_groups(batches, _TILE):
+    for batch, offsets in whole_groups(lean(batches), _TILE):
         marked = comparison.screen(batch)
         chunk, rank, low, high = (batch[name].to_numpy() for name in ("chunk", "rank", "low_chunk", "high_chunk"))
         settled = batch["settled"].dictionary_encode().indices.fill_null(-1).to_numpy()
@@ -197,7 +197,7 @@ def _screen_tiles(comparison: Comparison, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _verify_tiles(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, offsets in whole_groups(batches, _TILE):
+    for batch, offsets in whole_groups(lean(batches), _TILE):
         ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
         links, anchors = np.zeros(len(batch), np.int64), ids.copy()
         for start, stop in pairwise(offsets):
