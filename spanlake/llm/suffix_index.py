@@ -13,10 +13,10 @@ index is recorded and not stored again, so a passage in a third of all documents
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.core.frames import no_rows
 from spanlake.llm.anchors import Anchoring, merge_ranges
-from spanlake.llm.arrays import flat_bytes, lists
+from spanlake.llm.arrays import binary_array, flat_bytes, lists
 
 _REGION = pa.struct({"doc_id": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 # A row holds a shard's `suffixes` of a level or of a new batch, or some of the `regions` in which matches were found.
@@ -117,29 +117,24 @@ def _sort_suffixes(anchoring: Anchoring, shards: int, batches: Iterator[pa.Recor
             hashes = np.einsum("ij,j", entries["head"][:, None].view(np.uint8), weights)
             shard = hashes.astype(np.int64) * shards >> 32
             order = np.argsort(shard, kind="stable")
-            for start, stop in pairwise(np.flatnonzero(np.diff(shard[order], prepend=-1, append=shards))):
-                yield _suffix_row(shard[order[start]], _NEW, entries.take(order[start:stop]))
+            bounds = np.flatnonzero(np.diff(shard[order], prepend=-1, append=shards))
+            runs = binary_array(entries.take(order).view(np.uint8), bounds * entries.itemsize)
+            yield _suffix_rows(shard[order[bounds[:-1]]], _NEW, runs)
             yield _match_rows(shard[len(shard) // 2], matched)
 
 
 def _scan_shard(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build one shard of the batch's suffix array, scan it against the levels, and merge it with those that are due."""
-    runs, levels, shard = [np.zeros(0, _entry_type(anchoring))], [], 0
-    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-        shard, kind, packed = (row[name][0].as_py() for name in ("shard", "kind", "suffixes"))
-        if kind == _MATCHES:
-            yield row
-        elif kind != _NEW:
-            levels.append((kind, packed))
-        else:
-            runs.append(_unpack(packed, runs[0].dtype))
-            # Merging runs of like size as they arrive keeps a head that is in all of them from piling up.
-            while len(runs) > 8 and len(runs[-8]) <= 2 * len(runs[-1]):
-                merged, matched = _sorted_distinct(np.concatenate(runs[-8:]))
-                runs[-8:] = [merged]
-                yield _match_rows(shard, matched)
-    fresh, matched = _sorted_distinct(np.concatenate(runs))
-    yield _match_rows(shard, matched)
+    fresh, levels, shard = np.zeros(0, _entry_type(anchoring)), [], 0
+    for batch in batches:
+        shard, kinds = batch["shard"][0].as_py(), batch["kind"]
+        yield batch.filter(pc.equal(kinds, _MATCHES))
+        stored = batch.filter(pc.is_in(kinds, pa.array([_LEVEL, _MERGING])))
+        levels += zip(stored["kind"].to_pylist(), stored["suffixes"].to_pylist())
+        # Merging the runs as they arrive keeps a head that is in all of them from piling up.
+        arrived = flat_bytes(batch["suffixes"].filter(pc.equal(kinds, _NEW)))[0].view(fresh.dtype)
+        fresh, matched = _sorted_distinct(np.concatenate([fresh, arrived]))
+        yield _match_rows(shard, matched)
     runs = []
     for kind, packed in levels:
         level = _unpack(packed, fresh.dtype)
@@ -149,12 +144,17 @@ def _scan_shard(anchoring: Anchoring, batches: Iterator[pa.RecordBatch]) -> Iter
             runs.append(level)
     merged = _sorted_distinct(np.concatenate([*runs, fresh]))[0] if runs else fresh
     if len(merged):
-        yield _suffix_row(shard, _LEVEL, merged)
+        yield _suffix_rows(np.array([shard]), _LEVEL, pa.array([_pack(merged)]))
+
+
+def _suffix_rows(shards: np.ndarray, kind: str, suffixes: pa.Array) -> pa.RecordBatch:
+    kinds, no_regions = pa.repeat(kind, len(shards)), pa.nulls(len(shards), pa.list_(_REGION))
+    return pa.record_batch([shards.astype(np.int32), kinds, suffixes, no_regions], schema=_PARTS)
 
 
-def _suffix_row(shard: int, kind: str, entries: np.ndarray) -> pa.RecordBatch:
-    packed = zstandard.compress(b"".join(entries[name].tobytes() for name in entries.dtype.names), 1)
-    return pa.RecordBatch.from_pylist([{"shard": shard, "kind": kind, "suffixes": packed}], _PARTS)
+def _pack(entries: np.ndarray) -> bytes:
+    """A level's shard as it is stored. Field by field, its sorted heads compress well."""
+    return zstandard.compress(b"".join(entries[name].tobytes() for name in entries.dtype.names), 1)
 
 
 def _unpack(packed: bytes, entry_type: np.dtype) -> np.ndarray:
