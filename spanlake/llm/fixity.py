@@ -69,7 +69,7 @@ def differing_nodes(trusted: MerkleTree, replica: MerkleTree, depth: int) -> Dat
         if parents is not None:
             nodes = nodes.join(parents.select(*names[:-1]), list(names[:-1]), "left_semi")
         sides = (F.first(side, ignorenulls=True).alias(side) for side in ("expected", "found"))
-        parents = nodes.groupBy(*names).agg(*sides).where("expected.digest IS DISTINCT FROM found.digest")
+        parents = checkpoint(nodes.groupBy(*names).agg(*sides).where("expected.digest IS DISTINCT FROM found.digest"))
     return parents
 
 
