@@ -115,7 +115,7 @@ def link_embeddings(
         placed = distinct.mapInArrow(partial(_place, bands), f"{distinct.schema.toDDL()}, buckets array<binary>")
         items = scratch.stage(placed.withColumn("load", F.lit(1 / chunk_rows)))
         screen = partial(_screen, quantiser, bands, threshold, deviations)
-        comparison = Comparison(screen, _cosines, threshold, halfway=math.cos(math.acos(threshold) / 2))
+        comparison = Comparison(screen, _cosines, threshold, core=math.cos(math.acos(threshold) / 2))
         links = find_links(items, vectors, comparison, scratch)
         summary = summarise_links(vectors.select("id"), members, links, scratch)
         return checkpoint(summary.withColumnRenamed("id", "vec_id"))

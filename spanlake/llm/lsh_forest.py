@@ -82,24 +82,34 @@ class LshForest:
         that a null, empty or blank one links with nothing. A row without an id is left out, and of rows that
         share an id the text that sorts last counts. Other columns are ignored; no rows give no rows.
         """
+        return self._join(docs, core=(1 + self.threshold) / 2)
+
+    def classes(self, docs: DataFrame) -> DataFrame:
+        """As `link`, without `n_links`, and far cheaper for a large group of loose copies of one text.
+
+        Documents that are linked to the same leader are in one class whether or not they are linked to each other,
+        so their pairs are not compared.
+        """
+        return self._join(docs, core=self.threshold).drop("n_links")
+
+    def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
+        """Of each of the `classes`, the row with the smallest id, with all its columns. Rows without an id stay."""
+        docs = one_per_id(docs)
+        duplicates = self.classes(docs).where("NOT kept").select("doc_id")
+        suspects, others = sieve(docs, duplicates, "doc_id")
+        return others.unionByName(suspects.join(duplicates, "doc_id", "left_anti"))
+
+    def _join(self, docs: DataFrame, core: float) -> DataFrame:
         texts = identified_texts(docs).toDF("id", "payload")
         with workspace(docs.sparkSession, "lsh-forest") as scratch:
             sketches = scratch.stage(texts.mapInArrow(self._sketch, _SKETCHES))
             members = scratch.stage(collapse_copies(sketches))
             items = self._place(members.where("id = representative").drop("representative"), scratch)
             measure = partial(jaccard, size=self.shingle_words)
-            comparison = Comparison(self._screen, measure, self.threshold, halfway=(1 + self.threshold) / 2)
-            links = find_links(items, texts, comparison, scratch)
+            links = find_links(items, texts, Comparison(self._screen, measure, self.threshold, core), scratch)
             summary = summarise_links(texts.select("id"), members, links, scratch)
             return checkpoint(summary.withColumnsRenamed({"id": "doc_id", "component_id": "class_id"}))
 
-    def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """Of each class of `link`, the row with the smallest id, with all its columns. Rows without an id stay."""
-        docs = one_per_id(docs)
-        duplicates = self.link(docs).where("NOT kept").select("doc_id")
-        suspects, others = sieve(docs, duplicates, "doc_id")
-        return others.unionByName(suspects.join(duplicates, "doc_id", "left_anti"))
-
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "payload", _BATCH_BYTES):
             worded, signatures = minhash_signatures(batch["payload"], self.shingle_words, self.trees * self.depth)

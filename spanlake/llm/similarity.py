@@ -11,7 +11,8 @@ Most buckets are one small tile. Large groups of copies are handled in four step
 2. The items of oversized buckets form *crowds*, each around a leader. A crowd is compared with itself once,
    as a bucket of its own, and not again in each of the many buckets that its members share.
 3. The *core* of a crowd lies within half the allowed distance of the leader. By the triangle inequality all its
-   pairs are links, so they are counted without being compared.
+   pairs are links, so they are counted without being compared. Where only components are wanted, the core
+   takes in everything that is linked to the leader.
 4. What is left of an oversized bucket is dealt into chunks, and every two chunks meet in a tile of their own.
 """
 
@@ -54,8 +55,10 @@ class Comparison(NamedTuple):
     threshold: float
     """The least similarity of a link."""
 
-    halfway: float
-    """A similarity such that any two items which have it to a third are linked."""
+    core: float
+    """Items that are more similar than this to their leader count as linked to each other.
+
+    Link counts are exact if it stands for half the allowed distance. Components are exact down to the `threshold`."""
 
 
 def collapse_copies(sketches: DataFrame) -> DataFrame:
@@ -169,7 +172,7 @@ def _mark_cores(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> It
             rows = members[start:stop]
             others = np.arange(1, len(rows) + 1)
             closeness = comparison.measure(pa.concat_arrays([rows["centre"][:1], rows["payload"]]), 0 * others, others)
-            yield rows.select(["id", "crowd"]).append_column("core", pa.array(closeness > comparison.halfway + _SAFETY))
+            yield rows.select(["id", "crowd"]).append_column("core", pa.array(closeness > comparison.core + _SAFETY))
 
 
 def _screen_tiles(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

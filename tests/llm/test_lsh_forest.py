@@ -42,18 +42,33 @@ def test_large_groups_are_split_without_losing_a_link(spark):
     original, passage = prose(0, 120), prose(1, 60)
     texts = {key: edited(original, key, key % 4) for key in range(240)}
     texts |= {key: passage + prose(key // 2, 25) + "x" * (key % 2) for key in range(240, 400)}
-    found = LshForest(crowd=8, chunk_rows=16).link(frame(spark, texts))
-    assert links_of(found) == link_summary(texts, similar_pairs(texts))
+    forest, expected = LshForest(crowd=8, chunk_rows=16), link_summary(texts, similar_pairs(texts))
+    assert links_of(forest.link(frame(spark, texts))) == expected
+    assert links_of(forest.classes(frame(spark, texts))) == [(key, *rest) for key, _, *rest in expected]
 
 
-def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    compared = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs whose exact similarity is computed."""
+    pairs = spark.sparkContext.accumulator(0)
 
     def counting(texts, left, right, size):
-        compared.add(len(left))
+        pairs.add(len(left))
         return jaccard(texts, left, right, size)
 
     monkeypatch.setattr(lsh_forest, "jaccard", counting)
+    return pairs
+
+
+def test_a_loose_group_is_dropped_without_comparing_its_pairs(spark, compared):
+    original = prose(0, 200)
+    texts = {key: edited(original, key, 4) for key in range(1000)} | {1000: original, 1001: prose(1, 200)}
+    kept = LshForest(chunk_rows=128).drop_near_duplicates(frame(spark, texts))
+    assert dict(kept.collect()) == {key: texts[key] for key in (0, 1001)}
+    assert compared.value < 2 * len(texts)
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, compared):
     found = LshForest(chunk_rows=32).link(frame(spark, {key: f"{prose(0, 150)} copy{key}" for key in range(1000)}))
     assert links_of(found) == [(key, 999, 0, key == 0) for key in range(1000)]
     assert compared.value == 1000
