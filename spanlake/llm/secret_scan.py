@@ -2,13 +2,15 @@
 
 Two second-order Markov models over characters are trained from labelled samples, one of random
 strings and one of ordinary identifiers. A long run of key characters is reported when the random
-model explains it better, by a log-likelihood ratio of at least some bits per character.
+model explains it better, by a log-likelihood ratio of at least some bits per character. The words of a
+path or a name can outweigh a key inside it, so the stretches between such words are judged as well.
 """
 
 import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -30,7 +32,11 @@ _ASSIGNMENT = re.compile(_KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""
 _MIN_ASSIGNED = 8
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
-_CANDIDATE = re.compile("[A-Za-z0-9+/_-]{16,}")
+_MIN_RANDOM = 16
+_CANDIDATE = re.compile(f"[A-Za-z0-9+/_-]{{{_MIN_RANDOM},}}")
+_PART = re.compile("[A-Za-z0-9+]+")
+# Shorter parts of a key look like words too often.
+_MIN_WORD = 4
 
 # The models' alphabet by class of character. `^` stands before the start of a string.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "/_-", "+", "^")
@@ -102,11 +108,26 @@ class SecretScanner:
         for span in found:
             covered[span.start : span.end] = True
         for run in candidates:
-            is_new = not covered[run.start() : run.end()].all()
-            if is_new and self.bits_per_character(run[0]) >= self.min_bits_per_character:
-                found.append(Span("random", *run.span()))
+            found += [span for span in self._random_spans(run) if not covered[span.start : span.end].all()]
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
+    def _random_spans(self, run: re.Match[str]) -> Iterator[Span]:
+        """A run of key characters if it is random as a whole, and else the random stretches between its words."""
+        if self._is_random(run[0]):
+            yield Span("random", *run.span())
+            return
+        for are_words, group in groupby(_PART.finditer(run.string, *run.span()), lambda part: self._is_word(part[0])):
+            parts = list(group)
+            start, end = parts[0].start(), parts[-1].end()
+            if not are_words and self._is_random(run.string[start:end]):
+                yield Span("random", start, end)
+
+    def _is_random(self, candidate: str) -> bool:
+        return len(candidate) >= _MIN_RANDOM and self.bits_per_character(candidate) >= self.min_bits_per_character
+
+    def _is_word(self, part: str) -> bool:
+        return len(part) >= _MIN_WORD and self.bits_per_character(part) < 0
+
 
 def labelled_samples(docs: DataFrame, sample_size: int = 1000, per_class: int = 24_000) -> DataFrame:
     """About `per_class` training strings of each label, for corpora that come without any.

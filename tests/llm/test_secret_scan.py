@@ -50,12 +50,29 @@ def test_held_out_random_strings_are_recognised(scanner, alphabet):
     assert sum(map(bool, found)) >= 980
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        "https://hooks.example.org/services/notifications/incoming/{}/messages/latest",
+        "/var/lib/application/cache/sessions/{}",
+        "export_service_account_credential_{}",
+    ],
+)
+def test_keys_inside_paths_and_names_are_covered(scanner, form):
+    rng, start = random.Random(2), form.index("{")
+    texts = [form.format("".join(rng.choices(string.ascii_letters + string.digits, k=24))) for _ in range(500)]
+    covered = [any(span.start <= start and start + 24 <= span.end for span in scanner.spans(text)) for text in texts]
+    assert sum(covered) >= 490
+    assert scanner.spans(form.format("troubleshooting")) == []
+
+
 def test_held_out_identifiers_are_left_alone(scanner, spark):
     owners = [spark, spark.range(0), spark.sparkContext, spark.catalog, pytest, random, os, pa, np]
     names = {name for owner in owners for name in dir(owner) if len(name) >= 16}
     names |= {"4111111111111111", "internationalization", "usr/local/share/doc", "2024-01-31-release-notes"}
     assert len(names) > 150
-    assert len([name for name in names if scanner.spans(name)]) <= 0.02 * len(names)
+    for form in ("{}", "docs/api/v2/{}/index"):
+        assert len([name for name in names if scanner.spans(form.format(name))]) <= 0.02 * len(names)
 
 
 def test_the_verdict_comes_from_the_labels(spark):
