@@ -81,5 +81,23 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path, rules):
     assert edited.dropped_lines().collect() == [] and filter_entries(edited) == 0
 
 
+def test_a_line_in_a_third_of_all_documents_is_spread_over_tasks(spark, settings):
+    text = f"if(id % 3 = 0, '{FOOTER}', concat('a line that four share, number ', id div 6))"
+    docs = spark.range(60_000, numPartitions=8).selectExpr("id AS doc_id", f"{text} AS text")
+    index = LineIndex.empty(spark).insert(docs)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    dropped = index.dropped_lines()
+    assert len(dropped.collect()) == 19_999 + 30_000
+    assert "skew=true" in dropped._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark):
     assert report(LineIndex.empty(spark).insert(frame(spark, [])), spark, {}) == {}
