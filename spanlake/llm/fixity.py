@@ -7,6 +7,7 @@ hashes its children in order:
 
 Trees are stored, so a replica is read once, where it lies, and can be compared with any other or with its own
 past. Equal roots settle an audit. Otherwise only the children of nodes that differ are compared, level by level.
+The nodes of a group of files are stored together, so Parquet's statistics let the descent skip the intact groups.
 """
 
 from collections.abc import Mapping
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from spanlake.core.concurrency import run_together
 from spanlake.core.filesystem import escape_glob
 from spanlake.core.frames import no_rows
-from spanlake.core.scratch import Scratch, checkpoint
+from spanlake.core.scratch import Scratch, checkpoint, stage
 from spanlake.llm.warc import scan_records
 
 # A node at depth `d` is named by the first `d` of these.
@@ -47,7 +48,8 @@ class MerkleTree:
         for depth in reversed(range(len(PATH))):
             children = F.sort_array(F.collect_list(F.struct(PATH[depth], "digest")))
             digest = F.unhex(F.sha2(F.to_json(children), 256)).alias("digest")
-            tree.nodes(depth + 1).groupBy(*PATH[:depth]).agg(digest).write.parquet(f"{folder}/depth-{depth}")
+            level = tree.nodes(depth + 1).groupBy(*PATH[:depth]).agg(digest)
+            level.sortWithinPartitions(level.columns).write.parquet(f"{folder}/depth-{depth}")
         return tree
 
     def nodes(self, depth: int) -> DataFrame:
@@ -60,16 +62,22 @@ class MerkleTree:
 
 def differing_nodes(trusted: MerkleTree, replica: MerkleTree, depth: int) -> DataFrame:
     """The nodes at a depth that differ or exist only on one side, with each side's row as `expected` and `found`."""
-    parents = None
-    for level in range(1, depth + 1):
-        names = PATH[:level]
-        ours = trusted.nodes(level).select(*names, F.struct("*").alias("expected"))
-        theirs = replica.nodes(level).select(*names, F.struct("*").alias("found"))
-        nodes = ours.unionByName(theirs, allowMissingColumns=True)
-        if parents is not None:
-            nodes = nodes.join(parents.select(*names[:-1]), list(names[:-1]), "left_semi")
+
+    def both_sides(level: int) -> DataFrame:
+        ours = trusted.nodes(level).select(*PATH[:level], F.struct("*").alias("expected"))
+        theirs = replica.nodes(level).select(*PATH[:level], F.struct("*").alias("found"))
+        return ours.unionByName(theirs, allowMissingColumns=True)
+
+    def differing(nodes: DataFrame, level: int) -> DataFrame:
         sides = (F.first(side, ignorenulls=True).alias(side) for side in ("expected", "found"))
-        parents = checkpoint(nodes.groupBy(*names).agg(*sides).where("expected.digest IS DISTINCT FROM found.digest"))
+        return stage(nodes.groupBy(*PATH[:level]).agg(*sides).where("expected.digest IS DISTINCT FROM found.digest"))
+
+    parents = differing(both_sides(1), 1)
+    # There are at most `_FILE_GROUPS` of these. As a list of values, they reach the scans of all lower levels.
+    groups = [row["file_group"] for row in parents.select("file_group").collect()]
+    for level in range(2, depth + 1):
+        children = both_sides(level).where(F.col("file_group").isin(groups))
+        parents = differing(children.join(parents, list(PATH[: level - 1]), "left_semi"), level)
     return parents
 
 

@@ -5,6 +5,7 @@ import random
 import shutil
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from spanlake.llm.fixity import MerkleTree, audit_replicas, differing_nodes, locate_damage
@@ -100,6 +101,24 @@ def test_only_branches_that_differ_are_entered(spark, records, original, tmp_pat
     assert {(row.file, row.offset >> 16) for row in entered} == {(victim.file, victim.offset >> 16)}
 
 
+def test_the_stored_leaves_of_intact_files_are_not_read(spark, records, original, tmp_path, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "20"})
+    schema, victim = scan_records(spark, str(original)).schema, records[0]
+    good = MerkleTree.build(spark.createDataFrame(records, schema), str(tmp_path / "good"))
+    bad = MerkleTree.build(spark.createDataFrame(records[1:], schema), str(tmp_path / "bad"))
+
+    # Only the footers of the other leaves are left, so reading any of their rows would fail.
+    held = {path: set(pq.read_table(path)["file"].to_pylist()) for path in tmp_path.glob("*/depth-5/*.parquet")}
+    others = [path for path, files in held.items() if len(files) == 1 and victim.file not in files]
+    assert len(others) > 10
+    for path in others:
+        content = path.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    assert [row[:4] for row in locate_damage(good, bad).collect()] == [(*victim[:3], "missing")]
+
+
 def test_no_pages_and_a_used_folder(spark, original, tmp_path):
     assert write_warc(spark.createDataFrame([], SCHEMA).coalesce(1), str(tmp_path), CAPTURED) == 0
     assert audit_replicas(spark, str(tmp_path), {"copy": str(tmp_path)}).collect() == []
