@@ -25,27 +25,22 @@ from spanlake.sources.ledger import IMPORTED
 
 def validate(archive: Archive) -> DataFrame:
     """A verdict on every file: `ok`, why an import would pass over it, or `unreadable` if reading it failed."""
-    kind = F.col("kind")
-    scan = archive.scan(archive.files.where(~kind.isin(OTHER, METADATA)), REQUIRED_SPAN_KEYS, keep_errors=True)
+    kind, scan = F.col("kind"), archive.inspect(REQUIRED_SPAN_KEYS)
     lacks_key = F.when(kind == TRACES, ~archive_records.has_keys(REQUIRED_SPAN_KEYS)).when(
         kind.isin(EVALUATIONS, ANNOTATIONS), ~archive_records.has_keys(REQUIRED_FEEDBACK_KEYS)
     )
-    unreadable = F.when(F.isnotnull("error"), "unreadable")
-    array_verdict = (
-        unreadable.when(F.isnull("records"), "malformed")
+    verdict = (
+        F.when(kind == OTHER, "ignored")
+        .when(F.isnotnull("error"), "unreadable")
+        .when(F.col("is_json"), "ok")
+        .when(F.isnull("records"), "malformed")
         .when(F.col("records") == 0, "empty")
         .when(lacks_key, "missing_column")
         .when(kind.isin(EXAMPLES, EXPERIMENTS) & ~F.col("catalogued"), "uncatalogued")
         .otherwise("ok")
     )
-    arrays = flag_matches(scan.files, archive_records.read_catalogues(scan), DATASET_FILE_KEY, "catalogued")
-    metadata_verdict = unreadable.when(js.is_valid(F.col("content")), "ok").otherwise("malformed")
-    verdicts = arrays.select("path", array_verdict.alias("verdict"), "records").union(
-        archive.contents(archive.files_of(METADATA), keep_errors=True).select("path", metadata_verdict, F.lit(None))
-    )
-    return archive.files.join(verdicts, "path", "left").selectExpr(
-        "path", "kind", "coalesce(verdict, 'ignored') AS verdict", "records", "size AS size_bytes"
-    )
+    files = flag_matches(scan.files, archive_records.read_catalogues(scan), DATASET_FILE_KEY, "catalogued")
+    return files.select("path", "kind", verdict.alias("verdict"), "records", F.col("size").alias("size_bytes"))
 
 
 def span_columns(archive: Archive) -> DataFrame:

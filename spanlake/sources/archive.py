@@ -13,6 +13,7 @@ in `datasets/` count as one more folder, whose name is empty.
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 from typing import Self
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from spanlake.core.concurrency import run_together
 from spanlake.core.filesystem import HadoopFolder, list_files
 from spanlake.core.frames import one_row
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import Scratch, stage
 from spanlake.functions import json_values as js
 from spanlake.schemas import SPAN_TEXT_KEYS
 from spanlake.sources.json_arrays import ArrayScan, explode_segments, file_summaries
@@ -108,6 +109,13 @@ class Archive(ABC):
     def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
         """The `FILE_COLUMNS`, the whole `content` and, as in `scan`, any read `error` of small files."""
 
+    @abstractmethod
+    def inspect(self, watched_keys: Sequence[str]) -> ArrayScan:
+        """A `scan` that reads every file at most once and keeps errors. Only the catalogues are sure to have rows.
+
+        Its `files` are all files, each also with its `size` and, for metadata, whether it `is_json`.
+        """
+
 
 class PackedArchive(Archive):
     """An archive held as a table with the `path` and `content` of each file."""
@@ -117,13 +125,28 @@ class PackedArchive(Archive):
         self.files = describe_paths(sized, flat_datasets)
 
     def scan(self, files: DataFrame, watched_keys: Sequence[str] = (), keep_errors: bool = False) -> ArrayScan:
-        whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
-        rows = explode_segments(files.selectExpr(*FILE_COLUMNS, *whole, _ID_KEY, "content AS text"), watched_keys)
+        rows = self._rows(files.selectExpr(*FILE_COLUMNS, "content AS text"), watched_keys)
         return ArrayScan(rows, file_summaries(rows, FILE_COLUMNS), FILE_COLUMNS, any_split=False)
 
     def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
         return files.selectExpr(*FILE_COLUMNS, "content", "string(NULL) AS error")
 
+    def inspect(self, watched_keys: Sequence[str]) -> ArrayScan:
+        kind, content = F.col("kind"), F.col("content")
+        is_json = F.when(kind == METADATA, js.is_valid(content)).alias("is_json")
+        text = F.when(~kind.isin(OTHER, METADATA), content).alias("text")
+        rows = stage(
+            self._rows(self.files.select(*FILE_COLUMNS, "size", is_json, text), watched_keys)
+            .where((kind == CATALOGUE) | F.expr("index IS NULL OR index = 0"))
+            .withColumn("record", F.when(kind == CATALOGUE, F.col("record")))
+        )
+        return ArrayScan(rows, file_summaries(rows, [*FILE_COLUMNS, "size", "is_json"]), FILE_COLUMNS, any_split=False)
+
+    @staticmethod
+    def _rows(texts: DataFrame, watched_keys: Sequence[str]) -> DataFrame:
+        whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
+        return explode_segments(texts.selectExpr("*", *whole, _ID_KEY), watched_keys)
+
 
 def unpack(packed: DataFrame, folder: str) -> None:
     """Lay a packed archive out as files.
@@ -181,7 +204,8 @@ class FolderArchive(Archive):
         segments = self._segments(files, extent, self._range_bytes, keep_errors)
         rows = self.scratch.stage(explode_segments(segments.selectExpr("*", _ID_KEY), watched_keys))
         summaries, any_split = file_summaries(rows, FILE_COLUMNS), extent.largest > self._range_bytes
-        summaries = self.scratch.stage(summaries) if any_split else summaries
+        # Split files and kept errors both send every later step back to the summaries.
+        summaries = self.scratch.stage(summaries) if any_split or keep_errors else summaries
         return ArrayScan(rows, summaries, FILE_COLUMNS, any_split, extent.largest)
 
     def contents(self, files: DataFrame, keep_errors: bool = False) -> DataFrame:
@@ -189,6 +213,14 @@ class FolderArchive(Archive):
         whole = self._segments(files, extent, max(self._range_bytes, extent.largest), keep_errors)
         return self.scratch.stage(whole.selectExpr(*FILE_COLUMNS, "text AS content", "error"))
 
+    def inspect(self, watched_keys: Sequence[str]) -> ArrayScan:
+        scan = self.scan(self.files.where(~F.col("kind").isin(OTHER, METADATA)), watched_keys, keep_errors=True)
+        metadata = self.contents(self.files_of(METADATA), keep_errors=True)
+        judged = metadata.select("path", "error", js.is_valid(F.col("content")).alias("is_json"))
+        arrays = scan.files.select("path", "records", "keys", "error", "split")
+        facts = arrays.unionByName(judged, allowMissingColumns=True)
+        return replace(scan, files=self.files.join(facts, "path", "left"))
+
     def _segments(self, files: DataFrame, extent: Extent, range_bytes: int, keep_errors: bool) -> DataFrame:
         # A single experiment can hold most of a file's runs, so it may be cut too.
         reads = files.withColumn("cut_lists", F.col("kind") == EXPERIMENTS)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from spanlake.core.keyed import lookup
 from spanlake.core.ordering import in_ranges, with_offset, with_previous
 from spanlake.core.scratch import Scratch, checkpoint_folder
+from spanlake.operators.archive_audit import validate
 from spanlake.operators.spans import cap_per_project, sample_traces
 from spanlake.queries import datasets, feedback, spans
+from spanlake.sources.archive import PackedArchive
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.versioned_table import VersionedTable
 from tests.support.tables import assert_same_rows, plan_of, rows_of
@@ -68,6 +70,18 @@ def test_ranges_are_even_and_in_order_without_reading_wide_columns_twice(spark):
     assert reads.value == 40_000
 
 
+def test_validation_reads_each_packed_file_once(spark, awkward):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def counted(contents):
+        reads.add(len(contents))
+        return contents
+
+    files = SourceTables(spark, awkward.folder)["archive_files"].withColumn("content", counted("content"))
+    assert len(rows_of(validate(PackedArchive(files)))) == reads.value == len(awkward.archive_files)
+
+
 @pytest.mark.parametrize(
     "query",
     [
