@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.core.keyed import latest, lookup
+from spanlake.core.keyed import lookup
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.operators.spans import current_spans
@@ -54,22 +54,15 @@ def partly_loaded_traces(spans: DataFrame, target_spans: DataFrame) -> DataFrame
     return traces.where("loaded_spans > 0 AND loaded_spans < span_count")
 
 
-def merge_spans(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
-    """The target brought up to date, one row per span, with the `action` taken on it.
-
-    The source's last delivery wins. Spans that only the target knows are kept.
-    """
+def span_changes(spans: DataFrame, target_spans: DataFrame) -> DataFrame:
+    """The last delivery of each span as a target row, with the `action` that it means for a target without repeats."""
     source = current_spans(spans.selectExpr("*", f"{_VERSION} AS wanted"), "wanted")
-    versions = target_spans.selectExpr("*", f"{_VERSION} AS held")
-    target = latest(versions, SPAN_KEY, ["held", "indexed_at"], order=F.struct("indexed_at", "held"))
-    return source.join(target, SPAN_KEY, "full").selectExpr(
-        "project",
-        "span_id",
-        "coalesce(wanted, held).end_time AS end_time",
-        "coalesce(wanted, held).status_code AS status_code",
+    target = target_spans.selectExpr(*SPAN_KEY, "indexed_at", f"{_VERSION} AS held")
+    return source.join(target, SPAN_KEY, "left").selectExpr(
+        *SPAN_KEY,
+        "wanted.*",
         "indexed_at",
-        """CASE WHEN held IS NULL THEN 'inserted' WHEN wanted IS NULL THEN 'kept'
-                WHEN held = wanted THEN 'unchanged' ELSE 'updated' END AS action""",
+        "CASE WHEN held IS NULL THEN 'inserted' WHEN held = wanted THEN 'unchanged' ELSE 'updated' END AS action",
     )
 
 

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import latest
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_changes, fold_evaluations
-from spanlake.operators.reconciliation import merge_spans
-from spanlake.schemas import TABLES
+from spanlake.operators.reconciliation import span_changes
+from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 
 
 class SpanStore:
-    """The target's span versions, and a quarantine for source rows that have no span id."""
+    """The target's span versions, and a quarantine for source rows that have no span id.
+
+    An upsert writes only the spans that it is given. Earlier versions are folded away on reading and by compaction.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -19,13 +23,18 @@ class SpanStore:
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", TABLES["spans"])
 
     def upsert(self, spans: DataFrame) -> None:
-        """Insert missing spans, replace outdated ones and collapse repeats, noting the `action` on each."""
+        """Insert missing spans and replace outdated ones. The source's last delivery wins."""
+        version, changes = self.spans.last_version() + 1, span_changes(spans, self.read())
         unkeyed = spans.where("span_id IS NULL").join(self.quarantine.read(), "ord", "left_anti")
-        run_together(
-            self.spark,
-            lambda: self.spans.replace(merge_spans(spans, self.spans.read())),
-            lambda: self.quarantine.append(unkeyed),
-        )
+        run_together(self.spark, lambda: self.spans.append(changes, version), lambda: self.quarantine.append(unkeyed))
+        self.spans.compact_if_due(version, lambda _rows: self.read())
+
+    def read(self) -> DataFrame:
+        """One row per span, with the `action` that the last upsert took on it: `kept` if it was not given the span."""
+        values = ["indexed_at", "end_time", "status_code"]
+        newest = latest(self.spans.read_versioned(), SPAN_KEY, [VERSION, *values, "action"], F.struct(VERSION, *values))
+        last_action = F.when(F.col(VERSION) == self.spans.last_version(), F.col("action"))
+        return newest.select(*SPAN_KEY, *values, F.coalesce(last_action, F.lit("kept")).alias("action"))
 
 
 class EvaluationStore:

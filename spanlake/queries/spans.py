@@ -73,7 +73,7 @@ def upsert_spans(spark: SparkSession, data_dir: str, output: str | None = None)
     store = SpanStore(spark, output_folder(spark, output, "upsert-spans").path("target"))
     store.spans.replace(source["target_spans"])
     store.upsert(source["spans"])
-    return store.spans.read().select("project", "span_id", "end_time", "status_code", "action")
+    return store.read().select("project", "span_id", "end_time", "status_code", "action")
 
 
 def reconcile_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,25 @@ def test_a_second_upsert_changes_no_value(spark, source, tmp_path):
     store = SpanStore(spark, tmp_path)
     store.spans.replace(source["target_spans"])
     store.upsert(source["spans"])
-    first = store.spans.read()
+    first = store.read()
     store.upsert(source["spans"])
-    assert_same_rows(store.spans.read(), first.replace(["inserted", "updated"], "unchanged", "action"))
+    assert_same_rows(store.read(), first.replace(["inserted", "updated"], "unchanged", "action"))
     assert_same_rows(store.quarantine.read(), source["spans"].where("span_id IS NULL"))
 
 
+def test_an_upsert_writes_only_its_own_spans_until_a_compaction_is_due(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr("spanlake.sources.versioned_table.COMPACT_EVERY", 3)
+    store, held = SpanStore(spark, tmp_path), source["target_spans"]
+    store.spans.replace(held)
+    span = {"ord": 1, "project": "a new project", "span_id": "a"}
+    store.upsert(frame(spark, "spans", [span | {"status_code": "UNSET"}]))
+    assert store.spans.read().count() == held.count() + 1
+
+    store.upsert(frame(spark, "spans", [span | {"status_code": "OK"}]))
+    assert store.spans.read().count() == held.select("project", "span_id").distinct().count() + 1
+    assert_same_rows(store.read().where("action != 'kept'").select("status_code", "action"), [("OK", "updated")])
+
+
 def test_failed_and_malformed_listings_are_reported(spark):
     replies = [(200, '{"data": []}'), (500, '{"data": []}'), (None, None), (200, '{"data": ['), (200, '{"data": {}}')]
     rows = [
