@@ -59,13 +59,13 @@ def sample_of(docs: DataFrame, size: int) -> DataFrame:
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Without shuffling the rows, divide them into those whose `key` may occur in `wanted` and those whose does not.
 
-    This spares a join with a few ids the shuffle of all texts. The sieve is a Bloom filter of bounded size, held
-    as a table of 64-bit words. From some tens of millions of ids on it fills up, and lets more and more rows pass.
+    This spares a join with a few keys the shuffle of all rows. The sieve is a Bloom filter of bounded size, held
+    as a table of 64-bit words. From some tens of millions of keys on it fills up, and lets more and more rows pass.
     """
     size = min(_MAX_SIEVE_WORDS, wanted.count() // 4 + 1)
 
     def word_and_bits(value: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(value.cast("long"))
+        hashed = F.xxhash64(value.cast(wanted.schema[key].dataType))
         places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
         first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         return F.pmod(hashed, F.lit(size)), first.bitwiseOR(second)

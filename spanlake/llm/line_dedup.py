@@ -11,6 +11,7 @@ documents but the one with the largest id. The index has three tables:
 A key enters its filter when its count rises to the limit and leaves it when the count falls below. Cleaning
 asks the filters first, and only the few lines that pass are looked up in the counts, which have the last word.
 The texts are never changed in place, so deleting documents brings back the lines that they made boilerplate.
+A change shuffles only the counts that it may touch, and sends a filter only the keys that enter or leave it.
 """
 
 import hashlib
@@ -30,10 +31,10 @@ from pyspark.sql import functions as F
 from spanlake.core.filesystem import escape_glob
 from spanlake.core.frames import no_rows, one_row
 from spanlake.core.keyed import total
-from spanlake.core.scratch import checkpoint
+from spanlake.core.scratch import checkpoint, stage
 from spanlake.functions.binding import let
 from spanlake.llm.arrays import list_lengths, lists, ranges, small_batches
-from spanlake.llm.corpus import identified_texts, one_per_id, single_step, text_or_empty, texts_of, with_text
+from spanlake.llm.corpus import identified_texts, one_per_id, sieve, single_step, text_or_empty, texts_of, with_text
 from spanlake.llm.cuckoo import CuckooFilter, FilterFull
 
 _SCHEMAS = {
@@ -132,27 +133,37 @@ class LineIndex:
             stale, remaining = stale.limit(0), self.references
         else:
             stale, remaining = map(checkpoint, (stale, self.references.join(removed_ids, "doc_id", "left_anti")))
-        carried = self.counts.join(stale.withColumn("stale", F.lit(True)), "key", "left").selectExpr(
+        touched = untouched = self.counts.limit(0)
+        if not self.counts.isEmpty():
+            touched, untouched = sieve(self.counts, added.select("key").union(stale), "key")
+        carried = touched.join(stale.withColumn("stale", F.lit(True)), "key", "left").selectExpr(
             "key", "if(stale, 0, n_docs) AS n_docs", "if(stale, NULL, keeper) AS keeper", "n_docs AS before"
         )
         fresh = added.unionByName(remaining.join(stale, "key", "left_semi")).selectExpr("key", "1", "doc_id", "0")
         sums = [F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"), F.sum("before").alias("before")]
-        counts = checkpoint(carried.union(fresh).groupBy("key").agg(*sums))
+        counts = checkpoint(carried.union(fresh).groupBy("key").agg(*sums).union(untouched.select("*", "n_docs")))
 
         needed = math.ceil(counts.where(self._is_boilerplate("n_docs")).count() / self.rules.shard_keys)
         shards = self.shards if needed <= self.shards else 2 * needed
-        was, now = self._is_boilerplate("before"), self._is_boilerplate("n_docs")
-        members = counts.where(was | now).select("key", was.alias("was"), now.alias("now"))
-        by_shard = _addressed(members, shards).drop("key").groupBy("shard")
-        previous = (self.filters if shards == self.shards else self.filters.limit(0)).groupBy("shard")
         return replace(
             self,
             references=added.unionByName(remaining),
             counts=counts.where("n_docs > 0").drop("before"),
-            filters=checkpoint(previous.cogroup(by_shard).applyInArrow(_update_shard, _SCHEMAS["filters"])),
+            filters=self._changed_filters(counts, shards),
             shards=shards,
         )
 
+    def _changed_filters(self, counts: DataFrame, shards: int) -> DataFrame:
+        """Update the filters in place. Those that are missing or overflow are built from their exact keys."""
+        states = (self._is_boilerplate("before").alias("was"), self._is_boilerplate("n_docs").alias("now"))
+        keys, schema = _addressed(counts.select("key", *states), shards).drop("key"), _SCHEMAS["filters"]
+        updated = self.filters.limit(0)
+        if shards == self.shards and not self.filters.isEmpty():
+            changes = keys.where("was != now").groupBy("shard")
+            updated = checkpoint(self.filters.groupBy("shard").cogroup(changes).applyInArrow(_update_shard, schema))
+            keys = keys.join(stage(updated.select("shard")), "shard", "left_anti")
+        return updated.union(checkpoint(keys.where("now").groupBy("shard").applyInArrow(_build_shard, schema)))
+
     def _filtered_references(self) -> DataFrame:
         """The references whose key the filters take for boilerplate."""
         addressed = _addressed(self.references, self.shards)
@@ -203,19 +214,22 @@ def _references(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _update_shard(key: tuple[pa.Scalar, ...], previous: pa.Table, members: pa.Table) -> pa.Table:
-    """Apply a shard's changes to its filter. A filter that is missing or overflows is built from the exact keys."""
-    hashes, was, now = (members[name].to_numpy() for name in ("hash", "was", "now"))
+def _build_shard(members: pa.Table) -> pa.Table:
+    return pa.table({"shard": members["shard"][:1], "stored": [CuckooFilter.of(members["hash"].to_numpy()).to_bytes()]})
+
+
+def _update_shard(previous: pa.Table, changes: pa.Table) -> pa.Table:
+    """A shard's filter after some keys have entered or left it. One that is missing or overflows gives no row."""
     if not len(previous):
-        updated = CuckooFilter.of(hashes[now])
-    else:
-        updated = CuckooFilter(previous["stored"][0].as_py())
-        updated.delete(hashes[was & ~now])
-        try:
-            updated.insert(hashes[now & ~was])
-        except FilterFull:
-            updated = CuckooFilter.of(hashes[now])
-    return pa.table({"shard": pa.array([key[0]], pa.int32()), "stored": [updated.to_bytes()]})
+        return previous
+    hashes, enters = changes["hash"].to_numpy(), changes["now"].to_numpy()
+    updated = CuckooFilter(previous["stored"][0].as_py())
+    updated.delete(hashes[~enters])
+    try:
+        updated.insert(hashes[enters])
+    except FilterFull:
+        return previous[:0]
+    return pa.table({"shard": previous["shard"], "stored": [updated.to_bytes()]})
 
 
 def _probe_all(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

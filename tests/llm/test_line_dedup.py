@@ -2,7 +2,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from spanlake.llm import queries
+from spanlake.llm import line_dedup, queries
 from spanlake.llm.cuckoo import CuckooFilter, FilterFull
 from spanlake.llm.line_dedup import LineIndex, LineRules
 from tests.llm.brute_force import without_boilerplate
@@ -81,6 +81,25 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path, rules):
     assert edited.dropped_lines().collect() == [] and filter_entries(edited) == 0
 
 
+def test_a_small_change_sends_the_filter_only_the_keys_that_enter_or_leave(spark, monkeypatch):
+    texts = {key: f"a line that three share, number {key // 3}" for key in range(902)}
+    index = LineIndex.empty(spark).insert(frame(spark, texts))
+    sent, update = spark.sparkContext.accumulator(0), line_dedup._update_shard
+
+    def counting(previous, changes):
+        sent.add(len(changes))
+        return update(previous, changes)
+
+    def refusing(members):
+        raise AssertionError("the filter was built again")
+
+    monkeypatch.setattr(line_dedup, "_update_shard", counting)
+    monkeypatch.setattr(line_dedup, "_build_shard", refusing)
+    moved = {0: texts[901]}
+    assert report(index.insert(frame(spark, moved)), spark, texts | moved) == without_boilerplate(texts | moved)
+    assert 2 <= sent.value < 10
+
+
 def test_a_line_in_a_third_of_all_documents_is_spread_over_tasks(spark, settings):
     text = f"if(id % 3 = 0, '{FOOTER}', concat('a line that four share, number ', id div 6))"
     docs = spark.range(60_000, numPartitions=8).selectExpr("id AS doc_id", f"{text} AS text")
