@@ -1,14 +1,14 @@
 """MaxScore on one shard of an inverted index, with bounds for pairs of terms.
 
-Lists are read in the order of the most that they can add to a score. Once the unread ones together cannot lift
-a new document into the result, they are only probed for the documents found so far, and these drop out as soon as
-they cannot catch up (Turtle and Flood, "Query Evaluation: Strategies and Optimizations").
+Lists are read from the heaviest term down. Once the unread ones together cannot lift a new document into the
+result, they are only probed for the documents found so far, and these drop out as soon as they cannot catch up
+(Turtle and Flood, "Query Evaluation: Strategies and Optimizations").
 
 Adding up each term's maximum assumes that one document reaches all of them. The joint maximum of an intersection
 list says what two terms really reach together, which for rare terms is often no more than one of them alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ class Intersection(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """`pairs[term][partner]` is there for some pairs, each in one of its two orders."""
+    """`pairs[term][partner]` is there for some pairs, each in both of its orders."""
 
     size: int
     lists: Mapping[str, Postings]
@@ -43,12 +43,11 @@ class Hits(NamedTuple):
     postings_read: int
 
 
-class _Unit(NamedTuple):
-    """One or two terms. They add at most `bound` to a score, and at most `apart` outside the `common` documents."""
+class _Bound(NamedTuple):
+    """The `most` that some terms add to a score, and the most that they add `apart` from the `common` documents."""
 
-    bound: int
+    most: int
     apart: int
-    terms: tuple[str, ...]
     common: np.ndarray | None = None
 
 
@@ -57,53 +56,48 @@ def best_documents(shard: Shard, weights: Mapping[str, int], size: int, threshol
 
     Documents that score less than `threshold` are left out. Every weighted term must be in the shard.
     """
-    units = sorted(_units(shard, weights), key=lambda unit: unit[:3])
-    rest, read = sum(unit.bound for unit in units), 0
+    unread = sorted(weights, key=lambda term: (weights[term], term))
+    bounds, read = _bounds(shard, weights, unread), 0
     scores = np.zeros(shard.size, np.int64)
-    while rest >= threshold:
-        unit = units.pop()
-        for term in unit.terms:
-            docs, impacts, _ = shard.lists[term]
-            scores[docs] += np.int64(weights[term]) * impacts
-            read += len(docs)
-        rest, threshold = rest - unit.bound, _raised(threshold, scores, size)
-
-    docs = np.flatnonzero(scores >= threshold - rest).astype(np.min_scalar_type(shard.size))
+    while bounds[len(unread)].most >= threshold:
+        term = unread.pop()
+        docs, impacts, _ = shard.lists[term]
+        scores[docs] += np.int64(weights[term]) * impacts
+        threshold, read = _raised(threshold, scores, size), read + len(docs)
+
+    docs = np.flatnonzero(scores).astype(np.min_scalar_type(shard.size))
     scores = scores[docs]
-    while units and len(docs):
-        unit = units.pop()
-        rest -= unit.bound
-        if unit.apart < unit.bound:
-            hopeful = (scores >= threshold - rest - unit.apart) | _find(unit.common, docs)[1]
-            docs, scores = docs[hopeful], scores[hopeful]
-        for term in unit.terms:
-            places, found = _find(shard.lists[term].docs, docs)
-            scores += found * weights[term] * shard.lists[term].impacts[places]
-            read += np.count_nonzero(found)
-        threshold = _raised(threshold, scores, size)
-        hopeful = scores >= threshold - rest
+    while True:
+        rest = bounds[len(unread)]
+        hopeful = scores >= threshold - rest.most
         docs, scores = docs[hopeful], scores[hopeful]
-    return Hits(docs, scores, int(read))
-
-
-def _units(shard: Shard, weights: Mapping[str, int]) -> list[_Unit]:
-    """Cover the terms with disjoint pairs and single terms, taking the pairs that save the most first."""
-    alone = {term: weight * shard.lists[term].max_impact for term, weight in weights.items()}
-    offers = []
-    for term in weights.keys() & shard.pairs.keys():
-        for partner in weights.keys() & shard.pairs[term].keys():
-            both = shard.pairs[term][partner]
-            light, heavy = (term, partner) if weights[term] < weights[partner] else (partner, term)
-            excess = (weights[heavy] - weights[light]) * shard.lists[heavy].max_impact
-            apart = max(alone[term], alone[partner])
-            bound = max(apart, weights[light] * both.max_impact + excess)
-            offers.append((bound - alone[term] - alone[partner], term, partner, bound, apart))
-    units = []
-    for _, term, partner, bound, apart in sorted(offers):
-        if term in alone and partner in alone:
-            del alone[term], alone[partner]
-            units.append(_Unit(bound, apart, (term, partner), shard.pairs[term][partner].docs))
-    return units + [_Unit(bound, bound, (term,)) for term, bound in alone.items()]
+        if rest.apart < rest.most:
+            hopeful = (scores >= threshold - rest.apart) | _find(rest.common, docs)[1]
+            docs, scores = docs[hopeful], scores[hopeful]
+        if not unread or not len(docs):
+            return Hits(docs, scores, read)
+        term = unread.pop()
+        places, found = _find(shard.lists[term].docs, docs)
+        scores += found * weights[term] * shard.lists[term].impacts[places]
+        threshold, read = _raised(threshold, scores, size), read + int(found.sum())
+
+
+def _bounds(shard: Shard, weights: Mapping[str, int], terms: Sequence[str]) -> list[_Bound]:
+    """For the first 0, 1, 2 and more terms, the lowest bound of a way to cover them with single terms and pairs."""
+    alone = [weights[term] * shard.lists[term].max_impact for term in terms]
+    bounds, places = [_Bound(0, 0)], {}
+    for at, term in enumerate(terms):
+        best = _Bound(*[bounds[at].most + alone[at]] * 2)
+        for partner in sorted(places.keys() & shard.pairs.get(term, {}).keys()):
+            both, place = shard.pairs[term][partner], places[partner]
+            excess = (weights[term] - weights[partner]) * shard.lists[term].max_impact
+            apart, together = max(alone[at], alone[place]), weights[partner] * both.max_impact + excess
+            others = bounds[place].most + sum(alone[place + 1 : at])
+            if others + max(apart, together) < best.most:
+                best = _Bound(others + max(apart, together), others + apart, both.docs)
+        bounds.append(best)
+        places[term] = at
+    return bounds
 
 
 def _find(listed: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

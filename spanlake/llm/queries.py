@@ -5,16 +5,20 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.scratch import output_folder
+from spanlake.core.scratch import Scratch, output_folder
 from spanlake.llm import embedding_dedup, packing, quality, repeated_passages, secret_scan, token_store
 from spanlake.llm.bpe import BpeCodec
 from spanlake.llm.line_dedup import LineIndex
 from spanlake.llm.lsh_forest import LshForest
+from spanlake.llm.resampling import Resampler
+from spanlake.llm.search import SearchIndex
 from spanlake.llm.tokenizing import tokenizer_path
+from spanlake.llm.toxicity import ToxicityModel
 from spanlake.sources.tables import SourceTables
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+TOXIC_FROM = 0.3
 
 
 def sql_for(name: str) -> str:
@@ -102,3 +106,28 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document, and whether the cascade of rules keeps it."""
     return quality.assess_documents(read_table(spark, folder))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents and search them for every benchmark item; each item's 20 best hits."""
+    items = SourceTables(spark, folder)["benchmark"]
+    with Scratch(spark, "search-index") as scratch:
+        return SearchIndex.build(read_table(spark, folder), scratch.location, query_log=items).search(items)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from the labels, with a quarter of the documents held out; every document's score and verdict."""
+    docs, held_out = read_table(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = ToxicityModel.fit(docs, SourceTables(spark, folder)["labels"].where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.to_json(F.struct("markers", F.col("evidence").alias("examples"))).alias("evidence"),
+    )
+
+
+def importance_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document's words resemble those of the benchmark, and its rank if it is in the tenth drawn."""
+    return Resampler(longest=1).weigh(read_table(spark, folder), SourceTables(spark, folder)["benchmark"])

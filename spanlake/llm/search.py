@@ -114,8 +114,8 @@ class SearchIndex:
             for_ids = self.spark.range(blocks, numPartitions=1).selectExpr("id AS block", f"'{_IDS}' AS term")
             uses = scratch.stage(uses.unionByName(for_ids, allowMissingColumns=True))
 
-            partners = uses.selectExpr("block", "term AS partner")
-            pairs = self._table("pairs").join(uses.drop("uses"), "term").join(partners, ["block", "partner"], "left_semi")
+            pairs = self._table("pairs").join(uses.drop("uses"), "term")
+            pairs = pairs.join(uses.selectExpr("block", "term AS partner"), ["block", "partner"], "left_semi")
             lists = self._table("postings").join(uses, "term").unionByName(pairs, allowMissingColumns=True)
             in_order = lists.repartition("block", "shard").sortWithinPartitions("block", "shard")
             schema = "item_id bigint, doc_id bigint, score bigint"
@@ -171,7 +171,9 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def _invert(documents: int, length: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _invert(
+    documents: int, length: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The `postings` of each shard, which is named after its first document."""
     for shard in _shards(batches, shard_bytes):
         terms, *occurrences = numbered_terms(shard["text"])
@@ -230,7 +232,9 @@ def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _search(size: int, postings_read: Accumulator | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    size: int, postings_read: Accumulator | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A task's best hits for each query. Those from its earlier shards set the threshold for the later ones."""
     for _, groups in groupby(_groups(batches, "block", "shard"), lambda rows: rows["block"][0].as_py()):
         best: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((2, 0), np.int64))
@@ -254,7 +258,8 @@ def _opened(rows: pa.RecordBatch) -> tuple[np.ndarray, Shard, dict[int, dict[str
     columns = rows.select(["term", "partner", "max_impact", "docs", "impacts", "uses"]).to_pydict()
     for term, partner, max_impact, docs, impacts, uses in zip(*columns.values()):
         if partner is not None:
-            shard.pairs[term][partner] = Intersection(np.frombuffer(docs, place), max_impact)
+            both = Intersection(np.frombuffer(docs, place), max_impact)
+            shard.pairs[term][partner] = shard.pairs[partner][term] = both
         elif term != _IDS:
             shard.lists[term] = Postings(np.frombuffer(docs, place), np.frombuffer(impacts, np.uint32), max_impact)
             for use in uses:

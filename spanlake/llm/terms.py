@@ -1,7 +1,7 @@
 """Cut batches of texts into terms, and count them.
 
-A term is a run of ASCII letters, of characters beyond ASCII and, unless they are left out, of digits. Only A to Z
-are lower-cased. All of this can be decided byte by byte, so no text is decoded.
+A term is a run of ASCII letters, digits and characters beyond ASCII. Only A to Z are lower-cased. All of this can
+be decided byte by byte, so no text is decoded.
 """
 
 import string
@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from spanlake.llm.arrays import binary_array, flat_bytes
 
 _SPACE = ord(" ")
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_FOLDED = bytes(byte if byte > 127 or byte in _ALPHANUMERIC else _SPACE for byte in range(256)).lower()
 
 
 class Normalised(NamedTuple):
@@ -28,9 +30,9 @@ class Normalised(NamedTuple):
     firsts: np.ndarray
 
 
-def normalise(texts: pa.Array, digits: bool = True) -> Normalised:
+def normalise(texts: pa.Array) -> Normalised:
     """Lower-case texts that are not null, and reduce whatever separates their terms to single spaces."""
-    content, inside, offsets = _classified(texts, digits)
+    content, inside, offsets = _classified(texts)
     is_kept = inside.copy()
     is_kept[1:] |= inside[:-1]
     kept = content[is_kept]
@@ -39,7 +41,7 @@ def normalise(texts: pa.Array, digits: bool = True) -> Normalised:
 
 def term_totals(texts: pa.Array) -> np.ndarray:
     """The number of terms in each text, repeats included."""
-    _, inside, offsets = _classified(texts, digits=True)
+    _, inside, offsets = _classified(texts)
     return np.diff(_firsts(inside, offsets))
 
 
@@ -70,13 +72,11 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(found.content, found.starts), text
 
 
-def _classified(texts: pa.Array, digits: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _classified(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes with every separator as a space and one after each text, which are in terms, and where texts start."""
-    allowed = (string.ascii_letters + string.digits * digits).encode()
-    table = bytes(byte if byte > 127 or byte in allowed else _SPACE for byte in range(256)).lower()
     nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
     raw, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, space))
-    content = np.frombuffer(raw.tobytes().translate(table), np.uint8)
+    content = np.frombuffer(raw.tobytes().translate(_FOLDED), np.uint8)
     return content, content != _SPACE, offsets
 
 

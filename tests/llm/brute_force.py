@@ -1,7 +1,9 @@
 """What the corpus operators compute, in the plainest way."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -95,3 +97,50 @@ def link_summary(ids, pairs):
         for a, b in changed:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return sorted((item, degree[item], lowest[item], lowest[item] == item) for item in ids)
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+def ranked_hits(texts, items, size=20):
+    counted = {doc_id: Counter(terms(text)) for doc_id, text in texts.items() if terms(text)}
+    holders = Counter(term for counts in counted.values() for term in counts)
+    length = sum(counts.total() for counts in counted.values())
+    damping = {doc_id: 75 + 25 * counts.total() * len(counted) // length for doc_id, counts in counted.items()}
+
+    def gain(term, doc_id):
+        weight = math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+        tf = counted[doc_id][term]
+        return weight * (10**9 * tf // (1000 * tf + 12 * damping[doc_id]))
+
+    for item_id, asked in ((item_id, Counter(terms(text))) for item_id, text in items.items()):
+        scores = {doc_id: sum(repeats * gain(term, doc_id) for term, repeats in asked.items()) for doc_id in counted}
+        best = sorted((-score, doc_id) for doc_id, score in scores.items() if score)[:size]
+        yield from ((item_id, rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best, 1))
+
+
+def importance(texts, targets, longest, buckets, percent, min_words, seed):
+    def features(text):
+        found = terms(text)
+        runs = (found[at : at + size] for size in range(1, longest + 1) for at in range(len(found) - size + 1))
+        return Counter(zlib.crc32(" ".join(run).encode()) % buckets for run in runs)
+
+    own = {doc_id: features(text) for doc_id, text in texts.items()}
+    source, target = sum(own.values(), Counter()), sum(map(features, targets), Counter())
+    all_source, all_target = source.total() + buckets, target.total() + buckets
+    gains = {
+        bucket: math.floor(1000 * math.log((target[bucket] + 1) * all_source / ((count + 1) * all_target)))
+        for bucket, count in source.items()
+    }
+    weights = {doc_id: sum(gains[bucket] for bucket in found.elements()) for doc_id, found in own.items()}
+    uniform = {doc_id: (int(sha256(f"{seed}:{doc_id}")[:8], 16) + 0.5) / 2**32 for doc_id in texts}
+    scores = {doc_id: weights[doc_id] + math.floor(-1000 * math.log(-math.log(uniform[doc_id]))) for doc_id in texts}
+    rivals = sorted((-scores[doc_id], doc_id) for doc_id, text in texts.items() if len(terms(text)) >= min_words)
+    ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(rivals[: percent * len(rivals) // 100], 1)}
+    return [(doc_id, own[doc_id].total(), weights[doc_id], scores[doc_id], ranks.get(doc_id)) for doc_id in texts]
+
+
+def tf_idf(text, idf):
+    weights = {term: (1 + math.log(tf)) * idf[term] for term, tf in Counter(terms(text)).items() if term in idf}
+    return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}

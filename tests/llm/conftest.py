@@ -1,8 +1,9 @@
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from spanlake.llm.queries import TOKENIZER
+from spanlake.llm.queries import TOKENIZER, sql_for
 from spanlake.llm.tokenizing import tokenizer_path
 
 
@@ -26,3 +27,12 @@ def sample_texts(sample):
     """The texts of the shared documents by id."""
     table = pq.read_table(f"{sample.folder}/documents.parquet").to_pydict()
     return {doc_id: text or "" for doc_id, text in zip(table["doc_id"], table["text"])}
+
+
+@pytest.fixture(scope="session")
+def sql_rows(sample):
+    """A function that gives the rows of a query's SQL over the shared tables."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample.folder}/{name}.parquet'")
+        yield lambda name: connection.sql(sql_for(name)).fetchall()
