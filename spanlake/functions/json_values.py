@@ -11,12 +11,13 @@ parsing. The result is a *node*, a string whose first character gives its JSON t
     node        |hi     1.50|    true|    null|    ["1|","|a"]    {"k":"1|"}
 
 A SQL null node means "absent" or "not valid JSON". Objects are read as `map<string, node>` in
-source order. Nodes are a working form only: leave it through `as_*` or `compact`.
+source order, and of a key that is there twice, the last value counts. Nodes are a working form
+only: leave it through `as_*` or `compact`.
 
-Values beyond the limits of Spark's parser take a slower way, through `large_json`, with the same results.
+A value beyond the limits of Spark's parser is first folded by `large_json`, and then read like any other.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,26 +50,27 @@ _STRICT = {
 }
 
 
-def _parse_as(text: Column, data_type: str, open_large: Callable[[Column], Column]) -> Column:
+def _parse_as(text: Column, data_type: str) -> Column:
     def unfence(parsed: Column) -> Column:
         values = parsed["fenced"]
         intact = (F.size(values) == 3) & F.coalesce(values[0], values[2]).isNull()
         return F.when(parsed["broken"].isNull() & intact, values[1])
 
-    def parse_marked(marked: Column) -> Column:
-        # Marked text holds no bare null, so finding exactly one value between these two proves that
-        # the text was a single complete value.
-        fenced = F.concat(F.lit('{"fenced":[null,'), marked, F.lit(",null]}"))
-        parsed = let(F.from_json(fenced, f"fenced array<{data_type}>, broken string", _STRICT), unfence)
-        large = F.when(F.octet_length(marked) > PARSER_DEPTH, let(large_json.node_of(marked), open_large))
-        return F.coalesce(parsed, large)
+    def attempt(fenced: Column) -> Column:
+        return let(F.from_json(fenced, f"fenced array<{data_type}>, broken string", _STRICT), unfence)
 
-    return let(F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"'), parse_marked)
+    def plain_or_folded(fenced: Column) -> Column:
+        return F.coalesce(attempt(fenced), attempt(large_json.fold_text(fenced, 2 + _levels(data_type))))
+
+    # Marked text holds no bare null, so finding exactly one value between these two proves that
+    # the text was a single complete value.
+    marked = F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"')
+    return let(F.concat(F.lit('{"fenced":[null,'), marked, F.lit(",null]}")), plain_or_folded)
 
 
 def parse(text: Column) -> Column:
     """The node of JSON text; null unless the text is exactly one standard JSON value."""
-    return _parse_as(text, "string", lambda node: node)
+    return _parse_as(text, "string")
 
 
 def is_valid(text: Column) -> Column:
@@ -78,42 +80,36 @@ def is_valid(text: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The members of JSON text; null unless the text is a valid object."""
-    return _parse_as(text, OBJECT, _large_members)
+    return large_json.settle(F.array(_parse_as(text, OBJECT)))[0]
 
 
 def parse_records(text: Column) -> Column:
     """The members of each element of JSON text; null unless it is a valid array of objects."""
-    return _parse_as(text, f"array<{OBJECT}>", _large_records)
+    return large_json.settle(_parse_as(text, f"array<{OBJECT}>"))
 
 
 def members(node: Column) -> Column:
     """An object node as a map of nodes; null for other nodes."""
-    return _open(F.when(is_object(node), node), OBJECT, large_json.members)
+    return large_json.settle(F.array(F.when(is_object(node), _open(node, OBJECT))))[0]
 
 
 def elements(node: Column) -> Column:
     """An array node as an array of nodes; null for other nodes."""
-    return _open(F.when(is_array(node), node), "array<string>", large_json.elements)
+    return F.when(is_array(node), _open(node, "array<string>"))
 
 
 def records(node: Column) -> Column:
     """An array node as an array of maps; null unless every element is an object."""
-    return _open(F.when(is_array(node), node), f"array<{OBJECT}>", _large_records)
-
-
-def _open(node: Column, data_type: str, open_large: Callable[[Column], Column]) -> Column:
-    return F.when(large_json.is_large(node), open_large(node)).otherwise(F.from_json(node, data_type, _ANY_LENGTH))
-
+    return large_json.settle(F.when(is_array(node), _open(node, f"array<{OBJECT}>")))
 
-def _large_members(node: Column) -> Column:
-    return F.when(is_object(node), large_json.members(node))
 
+def _open(node: Column, data_type: str) -> Column:
+    return F.from_json(large_json.fold_node(node, _levels(data_type)), data_type, _ANY_LENGTH)
 
-def _large_records(node: Column) -> Column:
-    def opened(found: Column) -> Column:
-        return F.when(F.forall(found, is_object), F.transform(found, large_json.members))
 
-    return F.when(is_array(node), let(large_json.elements(node), opened))
+def _levels(data_type: str) -> int:
+    """How many brackets deep the nodes of a parsed type lie."""
+    return data_type.count("<")
 
 
 def string_node(text: Column) -> Column:
@@ -208,7 +204,7 @@ def compact(node: Column) -> Column:
 
 def _compact_non_string(node: Column) -> Column:
     unescaped = F.when(node.contains(r"\uD"), _unescape_surrogate_pairs(node)).otherwise(node)
-    unmarked = F.regexp_replace(F.replace(unescaped, F.lit(large_json.MARK)), _NEXT_MARKED, "$1$2$3$4")
+    unmarked = F.regexp_replace(large_json.unfold(unescaped), _NEXT_MARKED, "$1$2$3$4")
     return F.when(node.endswith("|"), F.substring_index(node, "|", 1)).otherwise(unmarked)
 
 

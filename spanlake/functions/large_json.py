@@ -1,19 +1,33 @@
-"""Take apart the JSON values that Spark's parser refuses: those nested over 1,000 deep or with keys over 50,000 long.
+"""Fold the JSON that Spark's parser refuses into JSON that it accepts, so that the one parser reads everything.
 
-Those two limits cannot be raised, so such rare values are cut at their top-level commas by counting
-brackets, and the parser only ever sees one string at a time. Their nodes (see `json_values`) have a
-tab after every opening bracket, which is how they are recognised.
+The parser takes no value nested over 1,000 deep and no key over 50,000 long, and these limits cannot be raised.
+In text whose scalars are marked (see `json_values`):
 
-The expressions are written in SQL because they are part of every JSON plan and must be cheap to build.
+- A deep value is replaced by a string that holds its node. That node has a tab after its first bracket, and is
+  folded again when it is opened. The values around it are left as they are.
+- A long key is replaced by two members: `"key":value` becomes `"":":key","":value`. No node starts with a colon.
+
+Each step is a fixed number of passes over the text. The expressions are written in SQL because they are part of
+every JSON plan and must be cheap to build.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 MARK = "\t"
+# Both leave room below the parser's limits.
+MAX_DEPTH, _MAX_KEY = 990, 20_000
 
 _STRING = f'"{STRING_BODY}"'
+_COLON = r"[ \t\r\n]*+:"
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!{_COLON})|"(?:[^"\\]|\\.){{0,{_MAX_KEY}}}+")*+)"({STRING_BODY})"{_COLON}'
+_FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
+_SHALLOW = reduce(lambda inner, _level: rf"{_FLAT}|[\[{{](?:{inner})*+[\]}}]", range(4), _FLAT)
+# A bracket and all that follows it, up to the next bracket that is not part of a shallow value.
+_STRETCH = rf'[\[\]{{}}](?:{_SHALLOW}|"(?s:.*+))*+'
 _OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                    'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"""
 
@@ -22,58 +36,68 @@ def is_large(node: Column) -> Column:
     return node.startswith("{" + MARK) | node.startswith("[" + MARK)
 
 
-def node_of(marked: Column) -> Column:
-    """The node of an object or array whose scalars are marked already; null unless it is valid."""
-    # With its strings emptied, the text must be valid both as one member and as the content of a list.
-    outline = f"""regexp_replace(input, r'{_STRING}|("(?s).*+)', '""$1')"""
-    fenced = f"""format_string('{{"a":%1$s,"middle":true,"b":[%1$s],"last":true}}', {outline})"""
-    tokens = rf"""transform(regexp_extract_all(input, r'{_STRING}|[^ \t\r\n]', 0), token -> CASE
-        WHEN token IN ('{{', '[') THEN token || '{MARK}'
-        WHEN length(token) = 1 THEN token
-        ELSE btrim(to_json({_listed("token")}), '[]') END)"""
-    is_valid = f"from_json({fenced}, 'middle boolean, last boolean', {_OPTIONS}) = (true AS middle, true AS last)"
-    return _apply(marked, rf"if({is_valid}, regexp_substr(array_join({tokens}, '', '\n'), r'\A[^\n]*+\z'), NULL)")
+def fold_text(marked: Column, level: int) -> Column:
+    """Fold the long keys of an unchecked object, and the deep values that lie `level` brackets inside it.
 
+    The result is valid exactly if the text is. It is null if there was nothing to fold.
+    """
+    outline = f"""'{{"value":' || regexp_replace(piece, r'{_STRING}', '""') || ',"whole":true}}'"""
+    runs = rf"""regexp_extract_all(piece, r'(?:"[^"\\\x00-\x1f]*+"|[^" \t\r\n])++|{_STRING}', 0)"""
+    respelled = f"btrim(to_json(from_json('[' || run || ']', 'array<string>', {_OPTIONS})), '[]')"
+    tidied = rf"array_join(transform({runs}, run -> if(run RLIKE r'[\\\x00-\x1f]', {respelled}, run)), '', '\n')"
+    checked = rf"""if(from_json({outline}, 'whole boolean', {_OPTIONS}).whole,
+                      regexp_substr({tidied}, r'\A[^\n]*+\z'), NULL)"""
+    keys_folded = f"""regexp_replace(input, r'{_NEXT_LONG_KEY}', '$1"":":$2","":')"""
+    may_fold = f"octet_length(input) > {MAX_DEPTH} AND NOT contains(input, chr(0))"
+    if_changed = f"get(array_remove(array({_folded(keys_folded, level, checked)}), input), 0)"
+    return _apply(marked, f"if({may_fold}, {if_changed}, NULL)")
 
-def elements(node: Column) -> Column:
-    """The nodes in a large array node."""
-    return _apply(node, f"transform({_PARTS}, part -> {_node('part')})")
 
+def fold_node(node: Column, level: int) -> Column:
+    """Fold the deep values that lie `level` brackets inside a node."""
+    return F.when(is_large(node), _apply(node, _folded("input", level, "piece"))).otherwise(node)
 
-def members(node: Column) -> Column:
-    """The nodes in a large object node by key. Of a key that is there twice, the first counts."""
-    key, value = rf"regexp_substr(part, r'\A{_STRING}')", rf"regexp_replace(part, r'\A{_STRING}:', '')"
-    entries = f"transform({_PARTS}, part -> named_struct('key', {_listed(key)}[0], 'value', {_node(value)}))"
-    distinct = "filter(input, (entry, at) -> array_position(input.key, entry.key) > at)"
-    return _apply(_apply(node, entries), f"map_from_entries({distinct})")
 
+def unfold(node: Column) -> Column:
+    """An object or array node as plain marked text."""
+    keys = rf"""regexp_replace(input, r'"":":({STRING_BODY})","":', '"$1":')"""
+    return _apply(node, f"""replace(if(contains(input, '"":":'), {keys}, input), '{MARK}')""")
 
-def _apply(value: Column, body: str) -> Column:
-    """An SQL expression over `input`, for the value of a column."""
-    return F.call_function("transform", F.array(value), F.expr(f"input -> {body}"))[0]
 
+def settle(objects: Column) -> Column:
+    """Restore the long keys in an array of parsed objects. A repeated key keeps its first place and its last value."""
+    key = "if(startswith(get(entries, at - 1).value, ':'), substr(get(entries, at - 1).value, 2), entry.key)"
+    placed = f"transform(entries, (entry, at) -> named_struct('key', {key}, 'at', at, 'value', entry.value))"
+    by_key = f"""transform(array(map_entries(object)),
+                           entries -> sort_array(filter({placed}, entry -> NOT startswith(entry.value, ':'))))"""
+    settled = f"""transform({by_key}, entries -> map_from_entries(sort_array(zip_with(
+        filter(entries, (entry, at) -> NOT entry.key <=> get(entries, at - 1).key),
+        filter(entries, (entry, at) -> NOT entry.key <=> get(entries, at + 1).key),
+        (first, last) -> named_struct('at', first.at, 'entry', struct(first.key, last.value)))).entry))[0]"""
+    has_repeats = "size(array_distinct(map_keys(object))) < size(object)"
+    return F.call_function("transform", objects, F.expr(f"object -> if({has_repeats}, {settled}, object)"))
 
-def _listed(string: str) -> str:
-    return f"from_json('[' || {string} || ']', 'array<string>', {_OPTIONS})"
 
+def _folded(text: str, level: int, node: str) -> str:
+    """Cut the text around the values at `level` that are not shallow, and quote the `node` of each deep `piece`.
 
-def _node(text: str) -> str:
-    return f"""if(startswith({text}, '"'), {_listed(text)}[0], {text})"""
+    Where bracket number `at` is opening bracket number `nth`, the other `at - nth` before it were closing ones.
+    That gives the depth of every bracket without a running sum.
+    """
+    stretches = f"transform(regexp_extract_all({text}, r'{_STRETCH}', 0), (text, at) -> struct(at, text))"
+    opens = "left(stretch.text, 1) IN ('[', '{')"
 
+    def cut(kind: str, depth: str, place: int) -> str:
+        marked = f"if({depth} = {level}, overlay(stretch.text, chr(0), {place}, 0), stretch.text)"
+        return f"transform(filter(found, stretch -> {kind}), (stretch, nth) -> (stretch.at AS at, {marked} AS text))"
 
-# The texts between the top-level commas of `input`. Each token ends with a bracket or a comma.
-_PARTS = rf"""array_remove(transform(
-    array(regexp_extract_all(input, r'(?:{_STRING}|[\t:])*+[\[\]{{}},]', 0)),
-    tokens -> aggregate(
-        tokens,
-        named_struct('seen', 0, 'depth', 0, 'cuts', array(1)),
-        (so_far, token) -> named_struct(
-            'seen', so_far.seen + 1,
-            'depth', so_far.depth + if(right(token, 1) IN ('{{', '['), 1, if(endswith(token, ','), 0, -1)),
-            'cuts', if(so_far.depth = 1 AND right(token, 1) NOT IN ('{{', '['),
-                       so_far.cuts || array(so_far.seen + 1), so_far.cuts)),
-        found -> transform(
-            slice(found.cuts, 2, size(found.cuts)),
-            (cut, at) -> regexp_replace(
-                array_join(slice(tokens, found.cuts[at] + 1, cut - found.cuts[at]), ''), r'\A\t|.\z', '')))
-)[0], '')"""
+    both = f"{cut(opens, '2 * nth - stretch.at', 1)} || {cut(f'NOT {opens}', 'stretch.at - 2 * nth - 1', 2)}"
+    pieces = rf"split(transform(array({stretches}), found -> array_join(sort_array({both}).text, ''))[0], r'\x00')"
+    is_deep = f"nth % 2 = 1 AND octet_length(piece) - octet_length(replace(replace(piece, '['), '{{')) > {MAX_DEPTH}"
+    quoted = rf"""'"' || overlay(regexp_replace({node}, r'["\\]', r'\\$0'), r'\t', 2, 0) || '"'"""
+    return f"array_join(transform({pieces}, (piece, nth) -> if({is_deep}, {quoted}, piece)), '', 'invalid')"
+
+
+def _apply(value: Column, body: str) -> Column:
+    """An SQL expression over `input`, for the value of a column."""
+    return F.call_function("transform", F.array(value), F.expr(f"input -> {body}"))[0]

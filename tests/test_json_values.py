@@ -2,12 +2,15 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from spanlake.functions import json_values as js
+from spanlake.functions import large_json
 from spanlake.functions.binding import let
+from spanlake.functions.examples import field_writes, flat_fields
 from tests.support import plain_json
 from tests.support.tables import evaluate
 
@@ -163,3 +166,37 @@ def test_values_beyond_the_parser_limits_are_judged_and_opened_like_any_other(sp
 
 def test_a_cut_off_text_full_of_quotes_is_rejected_in_one_pass(spark):
     assert evaluate(spark, js.is_valid, ['{"k":"' + '\\"a' * 500_000]) == [False]
+
+
+def test_a_repeated_key_keeps_its_last_value_at_any_depth_and_beside_any_key(spark):
+    others = [f'"z":{"[" * depth}{"]" * depth}' for depth in (10, 1100)] + [f'"{"z" * 60_000}":0,"{"z" * 60_000}":3']
+    texts = [f'{{"a":1,"":{{"lost":0}},"a":2,"":":",{other}}}' for other in others]
+
+    def views(text):
+        fields = flat_fields(field_writes(F.lit(""), {"input": js.parse(text)}))
+        parsed = F.transform(F.map_values(js.parse_object(text)), js.as_text)
+        return F.array(F.map_values(fields)["value"], parsed)
+
+    lasts = ["[" * 10 + "]" * 10, "[" * 1100 + "]" * 1100, "3"]
+    assert evaluate(spark, views, texts) == [[[":", "2", last], ["2", ":", last]] for last in lasts]
+
+
+def test_a_deep_record_changes_no_other_node_and_takes_linear_time(spark):
+    small = [json.dumps({"id": number, "a": {"b": ["é]", "\\"]}}) for number in range(40_000)]
+
+    def opened(depth):
+        text = "[" + ",".join([*small[:-9], f'{{"a":{"[" * depth}{"]" * depth}}}', *small[-9:]]) + "]"
+
+        def both_ways(text):
+            nested = js.parse_object(F.concat(F.lit('{"data":'), text, F.lit("}")))["data"]
+            nodes = F.transform(F.concat(js.parse_records(text), let(nested, js.records)), lambda record: record["a"])
+            return let(nodes, lambda found: F.struct(F.size(found), F.array_distinct(found)))
+
+        started = time.perf_counter()
+        return tuple(evaluate(spark, both_ways, [text])[0].values()), time.perf_counter() - started
+
+    runs = {depth: [opened(depth) for _ in range(2)] for depth in (1100, 10)}
+    ordinary, deep = '{"b":["|é]","|\\\\"]}', "[" + large_json.MARK + "[" * 1099 + "]" * 1100
+    assert runs[10][0][0] == (80_002, [ordinary, "[" * 10 + "]" * 10])
+    assert runs[1100][0][0] == (80_002, [ordinary, deep])
+    assert min(seconds for _, seconds in runs[1100]) < 4 * max(seconds for _, seconds in runs[10])

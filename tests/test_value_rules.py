@@ -70,7 +70,7 @@ def test_attributes_without_anything_to_repair_keep_their_spelling(spark):
         '{"a": {"x.documents": 1}}': '{"a": {"x.documents": 1}}',
         '{"x.documents": {': '{"x.documents": {',
         r'{"x\u002edocuments": {}, "b": 1.50}': '{"x.documents":[{}],"b":1.50}',
-        '{"x.parameters": 1, "x.parameters": 2}': '{"x.parameters":"1","x.parameters":"2"}',
+        '{"x.parameters": 1, "x.parameters": 2}': '{"x.parameters":"2"}',
     }
     check(spark, repair.repair_attributes, cases)
 
