@@ -4,7 +4,8 @@
     HDFS                    the name node concatenates the fragments, and no byte moves
     S3, with boto3          tasks upload byte ranges as the parts of a multipart upload
 
-On any other store, a file can only be appended to, by one task.
+On any other store, a file can only be appended to, by one task. That does not scale with the size of the file, so
+it is done only if the session sets `spark.spanlake.files.appendInOneTask` to true.
 """
 
 import os
@@ -23,6 +24,7 @@ from pyspark.sql import Row, SparkSession
 from spanlake.core.filesystem import HadoopFolder, open_location
 
 IN_PLACE, CONCATENATE, MULTIPART, APPEND = "in place", "concatenate", "multipart", "append"
+APPEND_SETTING = "spark.spanlake.files.appendInOneTask"
 
 _RANGE_BYTES = 16 * 2**20
 _BUFFER_BYTES = 4 * 2**20
@@ -46,17 +48,16 @@ def publish(filesystem: FileSystem, staged: str, destination: str) -> None:
     filesystem.move(staged, destination)
 
 
-def publish_fragments(spark: SparkSession, root: HadoopFolder, files: dict[str, list[Fragment]]) -> None:
+def publish_fragments(spark: SparkSession, root: HadoopFolder, files: dict[str, list[Fragment]], method: str) -> None:
     """Make each relative path below `root` hold its fragments end to end. Each file appears in one step."""
     filesystem, base = open_location(root.location)
     staged = {path: fragments[0].name for path, fragments in files.items() if len(fragments) == 1}
     split = {path: fragments for path, fragments in files.items() if len(fragments) > 1}
-    method = joining_method(root) if split else None
-    if method == MULTIPART:
+    if split and method == MULTIPART:
         _upload(spark, root.location, {f"{base}/{path}": fragments for path, fragments in split.items()})
     elif method == CONCATENATE:
         staged |= {path: _concatenate(root, filesystem, fragments) for path, fragments in split.items()}
-    elif method:
+    elif split:
         staged |= {path: f"{dirname(fragments[0].name)}/{uuid4().hex}" for path, fragments in split.items()}
         ranges = [found for path in split for found in _cut(staged[path], split[path], whole=method == APPEND)]
         _write_ranges(spark, root.location, ranges, _append if method == APPEND else _write_in_place)
@@ -64,12 +65,18 @@ def publish_fragments(spark: SparkSession, root: HadoopFolder, files: dict[str,
         list(pool.map(lambda path: publish(filesystem, staged[path], f"{base}/{path}"), staged))
 
 
-def joining_method(root: HadoopFolder) -> str:
+def joining_method(spark: SparkSession, root: HadoopFolder) -> str:
+    """How fragments are joined in this store. Raises `ValueError` if that takes a single task and was not asked for."""
     if root.location.startswith("file:"):
         return IN_PLACE
     if root.can_concatenate():
         return CONCATENATE
-    return MULTIPART if root.location.startswith("s3") and find_spec("boto3") else APPEND
+    if root.location.startswith("s3") and find_spec("boto3"):
+        return MULTIPART
+    if spark.conf.get(APPEND_SETTING, "false").lower() == "true":
+        return APPEND
+    remedy = "install spanlake[s3]" if root.location.startswith("s3") else "write to HDFS, S3 or a mounted file system"
+    raise ValueError(f"each file in {root.location} would be copied by one task; {remedy}, or set {APPEND_SETTING}")
 
 
 def s3_client() -> Any:

@@ -23,7 +23,7 @@ from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.frames import one_row
 from spanlake.core.ordering import in_ranges
 from spanlake.functions import json_values as js
-from spanlake.sources.fragments import Fragment, publish, publish_fragments
+from spanlake.sources.fragments import Fragment, joining_method, publish, publish_fragments
 
 _BUFFER_BYTES = 2**20
 _FRAGMENTS = "path string, partition bigint, name string, size bigint, head binary, tail binary"
@@ -83,6 +83,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     """Write pieces that are in order already, such as one piece per file."""
     spark = pieces.sparkSession
     root = HadoopFolder(spark, folder)
+    method = joining_method(spark, root)
     filesystem, base = open_location(root.location)
     staging = f"{base}/.staging-{uuid4().hex}"
     filesystem.create_dir(staging)
@@ -91,7 +92,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         # A task reports at most two fragments: its first and its last file.
         edges = sorted(content.mapInArrow(partial(_write_partition, root.location, staging), _FRAGMENTS).collect())
         by_path = groupby(edges, itemgetter("path"))
-        publish_fragments(spark, root, {path: _separated(list(written)) for path, written in by_path})
+        publish_fragments(spark, root, {path: _separated(list(written)) for path, written in by_path}, method)
     finally:
         filesystem.delete_dir(staging)
 
