@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spanlake.core.filesystem import HadoopFolder, list_files, open_location
+from spanlake.core.filesystem import HadoopFolder, open_location
+from spanlake.core.listing import list_files
 from spanlake.core.keyed import total
 from spanlake.core.scratch import checkpoint
 
