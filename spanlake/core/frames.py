@@ -1,9 +1,10 @@
 """Frames that carry no data of their own."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that plans over it shrink away."""
     return spark.createDataFrame([], schema).limit(0)
 
