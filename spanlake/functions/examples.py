@@ -1,13 +1,15 @@
 """Flatten the nested sections of a dataset example into bare field names."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
 from spanlake.functions import json_values as js
-from spanlake.functions import large_json
+from spanlake.functions import large_json, native_values
 from spanlake.functions.binding import let
+from spanlake.functions.native_values import Member
 from spanlake.functions.text import empty_to_null
 
 # The sections of an example, in the order in which they overwrite each other.
@@ -39,8 +41,66 @@ def field_writes(example_id: Column, sections: Mapping[str, Column]) -> Column:
     writes in that order. Lists and strings are values and are not entered.
     """
     own_id = js.string_node(empty_to_null(example_id))
-    roots = F.array(*(_write(F.lit(name), F.lit(name), node) for name, node in {"id": own_id, **sections}.items()))
-    present = F.filter(roots, lambda write: write["node"].isNotNull())
+    roots = (_write(F.lit(name), F.lit(name), node) for name, node in {"id": own_id, **sections}.items())
+    return _by_field(_leaves(*roots), "path", "node")
+
+
+def native_fields(example_id: Column, sections: Sequence[Member], json_texts: Collection[str] = ()) -> Column:
+    """As `flat_fields`, for sections of any type. Those named in `json_texts` are strings that hold JSON.
+
+    The result is that of the sections' JSON form with nulls written, so a null struct is one null field. Structs
+    are walked while the plan is built. Only maps and variants, whose keys are data, are opened row by row.
+    """
+    own_id = F.when(example_id != "", _cell_write(F.lit("id"), native_values.as_cell(example_id, StringType())))
+    writes = [F.array(own_id)]
+    for name, value, data_type in sections:
+        if name in json_texts:
+            writes.append(_node_writes(F.lit(name), js.parse(value)))
+        else:
+            writes.extend(_typed_writes(F.lit(name), value, data_type))
+    last = surviving_writes(_by_field(F.array_compact(F.concat(*writes)), "cell"))
+    return F.map_from_entries(F.transform(last, lambda write: F.struct(write["field"], write["cell"])))
+
+
+def _cell_write(field: Column, cell: Column) -> Column:
+    return F.struct(field.alias("field"), cell.alias("cell"))
+
+
+def _typed_writes(field: Column, value: Column, data_type: DataType, parent: Column | None = None) -> Iterator[Column]:
+    """Arrays of the writes below a value, in order. Where its `parent` struct is null, they hold only nulls."""
+    is_reached = F.lit(True) if parent is None else parent.isNotNull()
+    if not isinstance(data_type, StructType | MapType | VariantType):
+        yield F.array(F.when(is_reached, _cell_write(field, native_values.as_cell(value, data_type))))
+        return
+    null = js.cell(F.lit("null"), F.lit(None).cast("string"))
+    yield F.array(F.when(is_reached & value.isNull(), _cell_write(field, null)))
+    if isinstance(data_type, StructType):
+        for name, member, member_type in native_values.members(value, data_type):
+            if name not in SKIPPED_KEYS:
+                yield from _typed_writes(F.lit(name), member, member_type, value)
+    elif isinstance(data_type, MapType):
+        kept = js.entries(value.cast(MapType(StringType(), data_type.valueType)), without=SKIPPED_KEYS)
+        below = F.transform(kept, lambda own: F.concat(*_typed_writes(own["key"], own["value"], data_type.valueType)))
+        yield F.coalesce(F.flatten(below), F.array())
+    else:
+        yield _node_writes(field, js.parse(native_values.json_text(value, data_type)))
+
+
+def _node_writes(field: Column, node: Column) -> Column:
+    leaves = _leaves(_write(field, field, node))
+    return F.transform(leaves, lambda write: _cell_write(write["field"], js.as_cell(write["node"])))
+
+
+def _by_field(writes: Column, *others: str) -> Column:
+    def numbered(write: Column, seq: Column) -> Column:
+        return F.struct(write["field"].alias("field"), seq.alias("seq"), *(write[name].alias(name) for name in others))
+
+    return F.sort_array(F.transform(writes, numbered))
+
+
+def _leaves(*roots: Column) -> Column:
+    """The writes of some nodes, with every object replaced by the writes of its members."""
+    present = F.filter(F.array(*roots), lambda write: write["node"].isNotNull())
 
     def open_one_level(writes: Column, _level: Column) -> Column:
         return F.when(F.exists(writes, _is_nested), F.flatten(F.transform(writes, _open_object))).otherwise(writes)
@@ -51,13 +111,7 @@ def field_writes(example_id: Column, sections: Mapping[str, Column]) -> Column:
         limit = F.when(~F.exists(writes["node"], large_json.is_large), js.PARSER_DEPTH)
         return F.aggregate(F.array_repeat(F.lit(0), F.least(braces, limit)), writes, open_one_level)
 
-    def numbered(write: Column, seq: Column) -> Column:
-        return F.struct(
-            write["field"].alias("field"), seq.alias("seq"), write["path"].alias("path"), write["node"].alias("node")
-        )
-
-    leaves = let(present.cast("array<struct<field:string,path:string,node:string>>"), open_all_levels)
-    return F.sort_array(F.transform(leaves, numbered))
+    return let(present.cast("array<struct<field:string,path:string,node:string>>"), open_all_levels)
 
 
 def surviving_writes(writes: Column) -> Column:
