@@ -14,15 +14,16 @@ from spanlake.operators import archive_audit, dataset_audit, verification
 from spanlake.operators.annotation_release import outcome_counts
 from spanlake.operators.examples import flatten
 from spanlake.operators.outcomes import dataset_outcomes
+from spanlake.operators.project_tables import project_cells
 from spanlake.plans import flows
-from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations
+from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations, refresh_traces, scan_projects
 from spanlake.session import build_session
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
-from spanlake.sources.ledger import read_ledger
+from spanlake.sources.ledger import FAILED, read_ledger
 from spanlake.sources.reports import LEDGER
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
-from spanlake.sources.typed_datasets import TypedDatasets
+from spanlake.sources.typed_tables import TypedDatasets, TypedProjects
 
 logger = logging.getLogger(__name__)
 
@@ -61,10 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--projects", nargs="*", metavar="NAME", help="export only these projects")
     export.add_argument("--span-cap", type=int, metavar="N", help="export only each project's first N spans")
     load = command("import", _import, "archive", "target", "results")
-    load.add_argument("--hold-annotations", action="store_true", help="leave all annotations to load-annotations")
+    refresh = command("refresh", _refresh, "archive", "target", "results")
+    for loading in (load, refresh):
+        loading.add_argument("--hold-annotations", action="store_true", help="leave annotations to load-annotations")
     for flow_command in (export, load):
         flow_command.add_argument("--flows", nargs="+", choices=flows.FLOWS, default=flows.FLOWS, help="default: both")
-    for annotating in (load, command("load-annotations", _load_annotations, "target", "results")):
+    for annotating in (load, refresh, command("load-annotations", _load_annotations, "target", "results")):
         annotating.add_argument(
             "--as-of", type=_utc_time, metavar="TIME", help="pass over annotations on spans over 31 days old by then"
         )
@@ -73,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, "source", "target")
     command("audit", _audit, "source", "target")
     command("tabulate", _tabulate, "source", "output")
+    command("tabulate-projects", _tabulate_projects, "archive", "output")
     return parser
 
 
@@ -96,6 +100,16 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
         return _conclude(flows.import_all(archive, options.target, options.results, options.flows, policy))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring the target's traces up to date with a whole, newer archive, replacing the projects whose files changed."""
+    policy = AnnotationPolicy(options.hold_annotations, options.as_of)
+    with FolderArchive(spark, options.archive) as archive:
+        ledger = refresh_traces(archive, TraceTarget(spark, options.target), options.results, policy)
+    attempted = ledger.where("action IS NOT NULL")
+    attempted.groupBy("action", "status").agg(F.count("*").alias("projects")).orderBy("action", "status").show()
+    return int(not attempted.where(F.col("status") == FAILED).isEmpty())
+
+
 def _load_annotations(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the annotations that imports held back and whose spans the target now has."""
     held = load_held_annotations(TraceTarget(spark, options.target), options.results, options.as_of)
@@ -146,6 +160,13 @@ def _tabulate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _tabulate_projects(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write every project of an archive as a Parquet table with its own span and feedback columns."""
+    with FolderArchive(spark, options.archive) as archive:
+        TypedProjects(spark, options.output).write(project_cells(scan_projects(archive, keep_errors=False)))
+    return 0
+
+
 def _show_faults(faults: DataFrame) -> int:
     faults.orderBy(F.desc("source_rows")).show(100, truncate=False)
     return int(not faults.isEmpty())

@@ -1,18 +1,15 @@
 """File operations on any location that Spark can address."""
 
-import math
+import os
 import re
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import islice
-from posixpath import basename, dirname, join
+from collections.abc import Sequence
+from pathlib import Path
+from posixpath import basename, dirname
+from uuid import uuid4
 
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from spanlake.core.frames import one_row
+from pyspark.sql import SparkSession
 
 _LOCATION = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 # Hadoop schemes that Arrow knows under another name.
@@ -20,8 +17,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = {"s3", "s3a", "s3n", "gs", "abfs", "abfss", "wasb", "wasbs"}
 # The limits of common file systems on one name, and of object stores on a whole key.
 _MAX_NAME_BYTES, _MAX_KEY_BYTES, _SPARE_KEY_BYTES = 255, 1024, 40
-_ENTRIES = "path string, size bigint"
-_BATCH_ENTRIES = 10_000
+# Stores without an atomic rename. They can upload an object on the condition that it is new.
+_CONDITIONAL_STORES = {"s3", "s3a", "s3n", "gs"}
+_IF_ABSENT = "fs.option.create.conditional.overwrite"
 
 
 class HadoopFolder:
@@ -47,11 +45,6 @@ class HadoopFolder:
             return _MAX_KEY_BYTES - _SPARE_KEY_BYTES - len(parts["path"].encode())
         return _MAX_NAME_BYTES
 
-    def first_match(self, pattern: str) -> str | None:
-        """The location of one entry that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[0].getPath().toString() if found else None
-
     def parents_of(self, pattern: str) -> list[str]:
         """For each path that matches a glob pattern, the name of the folder that holds it."""
         return [basename(dirname(status.getPath().toString())) for status in self._glob(pattern)]
@@ -68,6 +61,18 @@ class HadoopFolder:
         if not self._fs.rename(self._path(self.child(name)), self._path(self.child(new_name))):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def create_once(self, name: str, content: bytes) -> bool:
+        """Make a small file appear whole, unless it exists. Of writers that race for a name, exactly one gets True."""
+        parts, draft = _LOCATION.fullmatch(self.location), f".{uuid4().hex}"
+        if parts["scheme"] in _CONDITIONAL_STORES:
+            return self._create(name, content)
+        if parts["scheme"] == "file":
+            return _link_once(Path(parts["path"], draft), name, content)
+        self._create(draft, content)
+        if not (is_first := self._fs.rename(self._path(self.child(draft)), self._path(self.child(name)))):
+            self._fs.delete(self._path(self.child(draft)), False)
+        return is_first
+
     def can_concatenate(self) -> bool:
         return self._fs.hasPathCapability(self._path(self.location), "fs.capability.paths.concat")
 
@@ -78,10 +83,35 @@ class HadoopFolder:
             paths[at] = self._path(source)
         self._fs.concat(self._path(target), paths)
 
+    def _create(self, name: str, content: bytes) -> bool:
+        path = self._path(self.child(name))
+        try:
+            out = self._fs.createFile(path).recursive().overwrite(False).opt(_IF_ABSENT, True).build()
+            out.write(bytearray(content))
+            out.close()
+        except Py4JJavaError:
+            if self._fs.exists(path):
+                return False
+            raise
+        return True
+
     def _glob(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(f"{escape_glob(self.location)}/{pattern}")) or []
 
 
+def _link_once(draft: Path, name: str, content: bytes) -> bool:
+    """On a mounted file system a rename replaces its target, but a hard link refuses to."""
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    draft.write_bytes(content)
+    try:
+        os.link(draft, draft.with_name(name))
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
 def escape_glob(location: str) -> str:
     """Spark's readers take paths as glob patterns; make this one literal."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
@@ -95,38 +125,3 @@ def open_location(location: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
     filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
     return filesystem, root.rstrip("/") + parts["path"]
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative `path` and the `size` of every file below a folder, listed anew each time the frame is used.
-
-    Spark's own file sources cannot do this: they pass over empty files and names that start with `_` or `.`,
-    and keep the whole listing in one process. Here one task finds the folders two levels down, and many list those.
-    """
-    root = HadoopFolder(spark, folder)
-    if not root.exists():
-        raise FileNotFoundError(f"the folder {root.location} does not exist")
-    return (
-        one_row(spark, F.expr("'' AS path"), F.expr("bigint(NULL) AS size"))
-        .mapInArrow(partial(_open_folders, root.location, 2), _ENTRIES)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_open_folders, root.location, math.inf), _ENTRIES)
-    )
-
-
-def _open_folders(root: str, levels: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, that is each entry without a size, by what it holds down to `levels` deep."""
-    filesystem, base = open_location(root)
-
-    def opened(path: str, size: int | None, levels_left: float) -> Iterator[dict]:
-        if size is not None or not levels_left:
-            yield {"path": path, "size": size}
-            return
-        for info in filesystem.get_file_info(arrow_fs.FileSelector(join(base, path))):
-            found_size = None if info.type == arrow_fs.FileType.Directory else info.size or 0
-            yield from opened(join(path, info.base_name), found_size, levels_left - 1)
-
-    for batch in batches:
-        entries = (entry for row in batch.to_pylist() for entry in opened(row["path"], row["size"], levels))
-        while some := list(islice(entries, _BATCH_ENTRIES)):
-            yield pa.RecordBatch.from_pylist(some, batch.schema)

@@ -1,5 +1,7 @@
 """Inspect an archive without importing it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from spanlake.core.keyed import flag_matches, lookup
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.operators.examples import type_profile
-from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_FEEDBACK_KEYS, REQUIRED_SPAN_KEYS
+from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_FEEDBACK_KEYS, REQUIRED_SPAN_KEYS, SPAN_TEXT_KEYS
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
@@ -51,6 +53,20 @@ def span_columns(archive: Archive) -> DataFrame:
     return type_profile(values, "project", "column_name").withColumn("repair", repair)
 
 
+def record_excerpts(archive: Archive, span_keys: Sequence[str], feedback_keys: Sequence[str]) -> DataFrame:
+    """Where each span and feedback record stands, its span id, and its members under some keys as a JSON `excerpt`."""
+    record, keys = F.col("record"), F.when(F.col("kind") == TRACES, F.lit(span_keys)).otherwise(F.lit(feedback_keys))
+    chosen = F.map_filter(record, lambda key, _node: F.array_contains(keys, key))
+    records = archive.scan(archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS)).records()
+    return records.select(
+        "project",
+        F.col("kind").alias("source_file"),
+        "pos",
+        js.as_text(record[SPAN_TEXT_KEYS["span_id"]]).alias("span_id"),
+        js.object_text(js.member_texts(chosen)).alias("excerpt"),
+    )
+
+
 def plan_trace_import(archive: Archive, ledger: DataFrame) -> DataFrame:
     """Each project folder with its size and metadata, and what an import would do with it."""
     folders = (

@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
+from spanlake.functions.native_values import Member
 
 
 def _writes() -> Column:
@@ -12,9 +14,19 @@ def _writes() -> Column:
     return flattening.field_writes(F.col("example_id"), sections)
 
 
-def flatten(examples: DataFrame) -> DataFrame:
-    """One row per example, with its flat `fields`. Needs no shuffle."""
-    return examples.select("ord", "dataset_id", "example_id", flattening.flat_fields(_writes()).alias("fields"))
+def flatten(examples: DataFrame, strings_are_json: bool = True) -> DataFrame:
+    """One row per example, with its flat `fields`. Needs no shuffle.
+
+    A section may be a column of any type, or missing. A string is JSON text unless `strings_are_json` is off.
+    """
+    present = (examples.schema[name] for name in flattening.SECTIONS if name in examples.columns)
+    sections = [Member(column.name, F.col(column.name), column.dataType) for column in present]
+    texts = tuple(name for name, _, data_type in sections if strings_are_json and isinstance(data_type, StringType))
+    if texts == flattening.SECTIONS:
+        fields = flattening.flat_fields(_writes())
+    else:
+        fields = flattening.native_fields(F.col("example_id").cast("string"), sections, texts)
+    return examples.select("ord", "dataset_id", "example_id", fields.alias("fields"))
 
 
 def field_rows(flat: DataFrame) -> DataFrame:
@@ -24,7 +36,10 @@ def field_rows(flat: DataFrame) -> DataFrame:
 
 
 def column_types(cells: DataFrame, *keys: str) -> DataFrame:
-    """From `field_rows`, each field's `column_type`: boolean, bigint or double if all its values are, else string."""
+    """From `field_rows`, each field's `column_type`: boolean, bigint or double if all its values are, else string.
+
+    Where a cell has a `fixed_type`, that is its column's, which then `is_fixed`.
+    """
 
     def every(condition: str) -> str:
         return f"bool_and({condition}) FILTER (WHERE value IS NOT NULL)"
@@ -32,8 +47,10 @@ def column_types(cells: DataFrame, *keys: str) -> DataFrame:
     is_boolean, is_number = "value_type = 'boolean'", "value_type = 'number'"
     is_whole = f"{is_number} AND value NOT RLIKE '[.eE]' AND try_cast(value AS bigint) IS NOT NULL"
     column_type = f"""CASE WHEN {every(is_boolean)} THEN 'boolean' WHEN {every(is_whole)} THEN 'bigint'
-                           WHEN {every(is_number)} THEN 'double' ELSE 'string' END AS column_type"""
-    return cells.where("field IS NOT NULL").groupBy(*keys, "field").agg(F.expr(column_type))
+                           WHEN {every(is_number)} THEN 'double' ELSE 'string' END"""
+    return cells.where("field IS NOT NULL").groupBy(*keys, "field").agg(
+        F.expr(f"coalesce(max(fixed_type), {column_type}) AS column_type"), F.expr("count(fixed_type) > 0 AS is_fixed")
+    )
 
 
 def type_profile(values: DataFrame, *keys: str) -> DataFrame:

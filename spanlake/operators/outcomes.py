@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from spanlake.core.keyed import lookup, total
 from spanlake.operators.datasets import ALREADY_EXISTS, CREATED, ERROR, claim_names, dataset_name
 from spanlake.schemas import DATASET_FILE_KEY, REQUIRED_SPAN_KEYS
-from spanlake.sources.archive import CATALOGUE, EXAMPLES, TRACES, Archive
+from spanlake.sources.archive import ANNOTATIONS, CATALOGUE, EVALUATIONS, EXAMPLES, TRACES, Archive, FolderArchive
 from spanlake.sources.archive_records import has_keys, read_catalogues
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import FAILED, IMPORTED, SKIPPED
 
-EXPORTED, SUCCESS = "exported", "success"
+EXPORTED, SUCCESS, UNCHANGED = "exported", "success", "unchanged"
 _COUNTED_AS = {CREATED: "created", ALREADY_EXISTS: "existing", ERROR: "errors"}
 
 # The errors reported for a folder or dataset that is not imported.
@@ -30,19 +30,44 @@ def pending_projects(archive: Archive, ledger: DataFrame) -> DataFrame:
     return archive.files_of(TRACES).select("project").join(finished, "project", "left_anti")
 
 
-def project_outcomes(scan: ArrayScan) -> DataFrame:
-    """Each scanned project's `status`, `message` and number of span records, as `trace_count`.
+def refresh_actions(archive: FolderArchive, ledger: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What a refresh does with each project that has a traces file or that the target has `loaded`.
 
-    A project fails if any of its files could not be read. It is skipped if its traces file is
-    malformed, empty or lacks a required key.
+    The `action` is `new` without a ledger row, `retried` unless that says imported, `replaced` if the digest of the
+    project's files is not the one recorded in the target, and otherwise `unchanged`.
     """
+    is_imported = F.col("status") == IMPORTED
+    recorded = loaded.where(is_imported).select("project", F.col("digest").alias("recorded"))
+    files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS).join(recorded, "project", "left_semi")
+    current = archive.digests(files).groupBy("project").agg(F.bit_xor("digest").alias("digest"))
+    action = (
+        F.when(F.isnull("status"), "new")
+        .when(~is_imported, "retried")
+        .when(F.col("digest") == F.col("recorded"), UNCHANGED)
+        .otherwise("replaced")
+    )
+    projects = archive.files_of(TRACES).select("project").join(recorded, "project", "full")
+    judged = projects.join(ledger, "project", "left").join(current, "project", "left")
+    return judged.select("project", action.alias("action"))
+
+
+def project_outcomes(scan: ArrayScan, expected: DataFrame | None = None) -> DataFrame:
+    """Each scanned project's `status`, `message`, number of span records, as `trace_count`, and files' `digest`.
+
+    A project fails if any of its files could not be read. It is skipped if its traces file is missing,
+    malformed, empty or lacks a required key. The `expected` projects get a row even without any file.
+    """
+    files = scan.files if expected is None else scan.files.unionByName(expected, allowMissingColumns=True)
     loadable = F.when((F.col("kind") == TRACES) & has_keys(REQUIRED_SPAN_KEYS), F.col("records"))
-    projects = scan.files.groupBy("project").agg(F.max(loadable).alias("spans"), F.max("error").alias("error"))
+    projects = files.groupBy("project").agg(
+        F.max(loadable).alias("spans"), F.max("error").alias("error"), F.bit_xor("digest").alias("digest")
+    )
     return projects.selectExpr(
         "project",
         f"if(error IS NOT NULL, '{FAILED}', if(spans IS NULL, '{SKIPPED}', '{IMPORTED}')) AS status",
         "coalesce('Error: ' || error, 'Imported ' || spans || ' traces', 'No traces found') AS message",
         "if(error IS NULL, coalesce(spans, 0), 0) AS trace_count",
+        "digest",
     )
 
 
@@ -57,7 +82,7 @@ def ledger_entries(outcomes: DataFrame, evaluations: DataFrame, annotations: Dat
 
 def merge_ledger(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
     """New attempts replace their project's row whole. All other rows stay."""
-    return ledger.join(attempts, "project", "left_anti").unionByName(attempts)
+    return ledger.join(attempts, "project", "left_anti").unionByName(attempts.select(*ledger.columns))
 
 
 def dataset_outcomes(scan: ArrayScan, catalogue: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
-"""Convert per-span feedback to and from wide tables with columns such as `eval.tone.score`."""
+"""The cells of wide feedback tables, whose columns have names such as `eval.tone.score`.
+
+In a DataFrame, a wide row is kept *sparse*: its filled cells are one list, `cells`, of column_name and either
+text_value or, for a score, number_value. `spanlake.sources.wide_table` stores that list as real columns.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.core.frames import no_rows
 from spanlake.operators.feedback import ANNOTATION_FIELDS, EVALUATION_FIELDS
 
 EVAL = "eval"
 ANNOTATION = "annotation"
+# What the name of a wide column looks like.
+WIDE_COLUMN = rf"(?s)(?:{EVAL}\..+\.(?:label|score|explanation)|{ANNOTATION}\.(?:.+\.(?:label|score)|notes))"
 
 _FIELDS = {EVAL: EVALUATION_FIELDS, ANNOTATION: ANNOTATION_FIELDS}
-_CELLS = "project string, span_id string, column_name string, text_value string, number_value double"
-_IS_FILLED = "text_value IS NOT NULL OR number_value IS NOT NULL"
 
 
 def literal_column(name: str) -> Column:
@@ -23,48 +24,8 @@ def literal_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def widen(per_span: DataFrame, side: str) -> DataFrame:
-    """Replace `values` and `notes` by one column for each cell that some row fills, however many there are.
-
-    Finding the columns runs one small job over `per_span`, so pass a stored or checkpointed frame.
-    """
-    fields = _FIELDS[side]
-    notes = F.col("notes") if "notes" in per_span.columns else F.lit(None)
-    usage = sorted(
-        per_span.select(notes.isNotNull().alias("noted"), F.explode("values").alias("name", "value"))
-        .groupBy("name")
-        .agg(F.bool_or("noted").alias("noted"), *(F.expr(f"count(value.{field}) > 0 AS {field}") for field in fields))
-        .collect()
-    )
-    cells = []
-    for row in usage:
-        value = F.col("values")[row.name]
-        cells += [value[field].alias(f"{side}.{row.name}.{field}") for field in fields if row[field]]
-    if any(row.noted for row in usage):
-        cells.append(notes.alias(f"{side}.notes"))
-    return per_span.select(*(name for name in per_span.columns if name not in ("values", "notes")), *cells)
-
-
-def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_id")) -> DataFrame:
-    """Remove the columns that no row fills. Applied to one project's rows, it gives that project's own schema."""
-    (counts,) = wide.agg(*(F.count(literal_column(name)) for name in wide.columns)).collect()
-    return wide.select(*(literal_column(name) for name, count in zip(wide.columns, counts) if count or name in keep))
-
-
-def filled_cells(wide: DataFrame, side: str) -> DataFrame:
-    """One row per non-null cell of a wide table: scores in `number_value`, all else in `text_value`."""
-    cells = no_rows(wide.sparkSession, _CELLS)
-    for wanted, value in (("string", "text_value"), ("double", "number_value")):
-        names = [name for name, data_type in wide.dtypes if name.startswith(f"{side}.") and data_type == wanted]
-        if names:
-            by_name = F.map_from_arrays(F.lit(names), F.array(*map(literal_column, names)))
-            found = wide.select("project", "span_id", F.explode(by_name).alias("column_name", value))
-            cells = cells.unionByName(found, allowMissingColumns=True)
-    return cells.where(_IS_FILLED)
-
-
-def per_span_cells(per_span: DataFrame, side: str) -> DataFrame:
-    """The `filled_cells` that the rows would have as a wide table, with any further columns of theirs."""
+def with_cells(per_span: DataFrame, side: str) -> DataFrame:
+    """Per-span feedback as sparse wide rows: `values` and `notes` give way to `cells`."""
 
     def cell(name: str, field: str, value: str) -> str:
         text, number = ("string(NULL)", value) if field == "score" else (value, "double(NULL)")
@@ -74,15 +35,23 @@ def per_span_cells(per_span: DataFrame, side: str) -> DataFrame:
     cells = f"flatten(transform(map_entries(values), entry -> array({', '.join(named)})))"
     if "notes" in per_span.columns:
         cells += " || array(" + cell(f"'{side}.notes'", "notes", "notes") + ")"
-    return per_span.selectExpr("*", f"inline({cells})").drop("values", "notes").where(_IS_FILLED)
-
-
-def filled_name_count(wide: DataFrame, side: str) -> Column:
-    """For a row of a wide table, the number of names with at least one non-null cell."""
-    filled: dict[str, list[Column]] = {}
-    for column in wide.columns:
-        name, _, field = column.removeprefix(f"{side}.").rpartition(".")
-        if column.startswith(f"{side}.") and field in _FIELDS[side]:
-            filled.setdefault(name, []).append(literal_column(column).isNotNull())
-    flags = F.array(F.lit(False), *(reduce(or_, cells) for cells in filled.values()))
-    return F.array_size(F.array_remove(flags, False)).cast("long")
+    filled = f"filter({cells}, cell -> cell.text_value IS NOT NULL OR cell.number_value IS NOT NULL) AS cells"
+    return per_span.selectExpr("*", filled).drop("values", "notes")
+
+
+def per_span_cells(per_span: DataFrame, side: str) -> DataFrame:
+    """One row for each cell that per-span feedback fills, with any further columns of its row."""
+    return with_cells(per_span, side).select("*", F.inline("cells")).drop("cells")
+
+
+def filled_name_count() -> Column:
+    """For a sparse wide row, the number of feedback names with at least one cell."""
+    named = f"array_remove(cells.column_name, '{ANNOTATION}.notes')"
+    names = rf"transform({named}, name -> regexp_replace(name, r'\.[a-z]++\z', ''))"
+    return F.expr(f"bigint(array_size(array_distinct({names})))")
+
+
+def drop_empty_columns(wide: DataFrame, keep: Sequence[str] = ("project", "span_id")) -> DataFrame:
+    """Remove the columns that no row of a frame fills. A stored `WideTable` does this without reading its rows."""
+    (counts,) = wide.agg(*(F.count(literal_column(name)) for name in wide.columns)).collect()
+    return wide.select(*(literal_column(name) for name, count in zip(wide.columns, counts) if count or name in keep))

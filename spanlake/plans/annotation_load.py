@@ -12,9 +12,10 @@ from spanlake.functions.feedback import is_human
 from spanlake.functions.times import instant, micros
 from spanlake.operators.annotation_release import EXPIRED, FAILED, LOADED, PENDING, outcome_counts, release_outcome
 from spanlake.operators.feedback import annotations_by_span, clean_annotations, unstorable_notes
-from spanlake.operators.wide import ANNOTATION, widen
+from spanlake.operators.wide import ANNOTATION, with_cells
 from spanlake.schemas import SPAN_KEY, TABLES
 from spanlake.sources.versioned_table import VersionedTable
+from spanlake.sources.wide_table import WideTable
 
 
 def load_feedback(feedback: DataFrame, readiness: DataFrame, as_of: datetime, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def load_annotations(annotations: DataFrame, readiness: DataFrame, as_of: dateti
 
     run_together(
         annotations.sparkSession,
-        lambda: widen(with_outcome(LOADED), ANNOTATION).write.parquet(f"{folder}/annotations"),
+        lambda: WideTable.write(with_cells(with_outcome(LOADED), ANNOTATION), f"{folder}/annotations"),
         lambda: with_outcome(PENDING).write.parquet(f"{folder}/pending"),
         lambda: outcome_counts(judged, (LOADED, PENDING, EXPIRED, FAILED)).write.parquet(f"{folder}/report"),
     )

@@ -3,8 +3,11 @@
 Examples, experiments and runs are written first and the catalogue last. Until then the new
 datasets do not exist, so a stopped import leaves no half-made dataset that blocks its name.
 Nor does a file that cannot be read: its dataset is reported as an error, and the next run loads it whole.
+If another import publishes first, this one starts over, since the names that it found free may be taken.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,20 +25,22 @@ from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes,
 from spanlake.operators.runs import count_valid_runs, flag_valid_runs, with_run_fields
 from spanlake.schemas import DATASET_FILE_KEY
 from spanlake.sources import archive_records
+from spanlake.sources import target as tables
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, EXPERIMENTS, FolderArchive
+from spanlake.sources.commit_log import ConcurrentCommitError
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.reports import write_dataset_import_report
 from spanlake.sources.target import DatasetTarget
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DatasetLoad:
-    """Datasets whose rows are in the target under `version` but not in its catalogue yet.
-
-    The version is None when there was nothing to write.
-    """
+    """Datasets whose rows, if any, are `written` to folders of the target that `version` is to publish."""
 
-    version: int | None
+    version: int
+    written: Sequence[str]
     datasets: DataFrame
     experiments: DataFrame
     folder_errors: DataFrame
@@ -43,12 +48,8 @@ class DatasetLoad:
 
 def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folder: str) -> DataFrame:
     """Create the datasets whose names are free, write the report, and return one row per catalogue record."""
-    load = load_datasets(archive, target)
+    load = _load_and_publish(archive, target)
     created = load.datasets.where(_is_created())
-    if load.version is not None:
-        entries = created.selectExpr("dataset_name AS name", "target_id", "current_timestamp() AS created_at")
-        target.publish(entries, load.version)
-
     counts = load.experiments.groupBy("target_id").agg(*status_counts("experiments"))
     report = checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0))
     experiments = load.experiments.join(created.select("target_id", "folder", "pos"), "target_id").drop("target_id")
@@ -59,22 +60,33 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
 def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
     """Decide each dataset's fate and write the rows of the new ones, without publishing them."""
     scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES, EXPERIMENTS), keep_errors=True)
-    target_id = F.when(_is_created(), _new_id("ds-", "dataset_name"))
+    version, target_id = target.next_version(), F.when(_is_created(), _new_id("ds-", "dataset_name"))
     datasets = archive.scratch.stage(dataset_outcomes(scan, target.catalogue()).withColumn("target_id", target_id))
     created = datasets.where(_is_created()).select(*DATASET_FILE_KEY, "target_id")
     if created.isEmpty():
         no_experiments = no_rows(archive.spark, "target_id string, experiment_pos bigint, status string")
-        return DatasetLoad(None, datasets, no_experiments, folder_errors(archive, scan))
+        return DatasetLoad(version, [], datasets, no_experiments, folder_errors(archive, scan))
 
-    version = target.next_version()
     examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
-    unusable, _, experiments = run_together(
+    unusable, example_folder, (experiments, folders) = run_together(
         archive.spark,
         lambda: checkpoint(folder_errors(archive, scan)),
-        lambda: target.example_table.append(_flatten(examples), version),
-        lambda: _write_experiments(*_read_experiments(scan, created, examples, archive.scratch), target, version),
+        lambda: target.write(tables.EXAMPLES, _flatten(examples)),
+        lambda: _write_experiments(*_read_experiments(scan, created, examples, archive.scratch), target),
     )
-    return DatasetLoad(version, datasets, experiments, unusable)
+    return DatasetLoad(version, [example_folder, *folders], datasets, experiments, unusable)
+
+
+def _load_and_publish(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
+    while (load := load_datasets(archive, target)).written:
+        created = load.datasets.where(_is_created())
+        entries = created.selectExpr("dataset_name AS name", "target_id", "current_timestamp() AS created_at")
+        try:
+            target.publish(entries, load.version, load.written)
+            break
+        except ConcurrentCommitError:
+            logger.warning("Another import has changed the catalogue; starting over")
+    return load
 
 
 def _is_created() -> Column:
@@ -113,8 +125,8 @@ def _read_experiments(
     return scratch.stage(experiments), runs
 
 
-def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetTarget, version: int) -> DataFrame:
-    """Write the created experiments with their valid runs, and return the outcome of every experiment."""
+def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetTarget) -> tuple[DataFrame, list[str]]:
+    """Write the created experiments with their valid runs. Returns every experiment's outcome, and the new folders."""
     keys = {"experiment_key": "experiment_pos", "dataset_id": "target_id"}
     outcomes = experiments.withColumnsRenamed(keys).select(
         *keys.values(),
@@ -128,9 +140,8 @@ def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetT
     experiment_rows = created.select("target_id", "experiment_id", "name", "runs_count")
     loaded = lookup(runs.where("valid").withColumnsRenamed(keys), created, list(keys.values()), "inner")
     run_rows = loaded.selectExpr("target_id", "experiment_id", "run_pos AS pos", "example_id", "output", "extras")
-    run_together(
+    return outcomes, run_together(
         runs.sparkSession,
-        lambda: target.experiment_table.append(experiment_rows, version),
-        lambda: target.run_table.append(run_rows, version),
+        lambda: target.write(tables.EXPERIMENTS, experiment_rows),
+        lambda: target.write(tables.RUNS, run_rows),
     )
-    return outcomes

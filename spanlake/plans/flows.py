@@ -66,7 +66,7 @@ def export_all(
         return outcomes.dataset_export_totals(export_datasets(*tables, archive_folder, results_folder))
 
     def traces() -> DataFrame:
-        tables = (source["projects"], source["spans"], source["feedback"])
+        tables = (source["projects"], source.whole("spans"), source.whole("feedback"))
         report = export_traces(*tables, archive_folder, results_folder, project_names, span_cap)
         return outcomes.trace_export_totals(report)
 

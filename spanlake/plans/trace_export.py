@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.filesystem import HadoopFolder, list_files
+from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.keyed import keep_matches, total
+from spanlake.core.listing import list_files
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions.feedback import is_human
 from spanlake.operators.datasets import ERROR
 from spanlake.operators.feedback import feedback_for_spans
 from spanlake.operators.outcomes import EXPORTED
 from spanlake.operators.spans import cap_per_project, select_projects
-from spanlake.sources import archive_records
+from spanlake.sources import archive_records, source_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
     EVALUATIONS,
@@ -43,6 +44,9 @@ def export_traces(
 ) -> DataFrame:
     """Write each listed project's files and the export report, and return that report.
 
+    Spans and feedback are written with whatever columns they have, as `source_records` describes. Traces are
+    counted in `trace_id`, or else in the first column that has those words in its name; without one the count is 0.
+
     `project_names` narrows the export; an empty list exports nothing. With a `span_cap`, a project
     keeps only its first rows and the report gains `dropped_spans`. A project whose name cannot be
     a folder name is reported as an error.
@@ -54,7 +58,8 @@ def export_traces(
     is_exportable = is_file_name(F.col("project"), HadoopFolder(spark, archive_folder).max_name_bytes())
     listed = select_projects(projects, project_names)
     exportable = listed.where(is_exportable)
-    spans = keep_matches(select_projects(spans, project_names), exportable, ["project"])
+    span_records, feedback_records = source_records.of_spans(spans), source_records.of_feedback(feedback)
+    spans = keep_matches(select_projects(span_records.rows, project_names), exportable, ["project"])
     dropped = None
     if span_cap is not None:
         capped = cap_per_project(spans, [span_cap])
@@ -62,13 +67,14 @@ def export_traces(
     metadata = exportable.where("metadata IS NOT NULL").select(
         project_path(METADATA), archive_records.metadata_document().alias("text")
     )
+    rendered = feedback_for_spans(select_projects(feedback_records.rows, project_names), spans).select(
+        "project", "ord", "annotator_kind", source_records.feedback_record(feedback_records).alias("text")
+    )
 
     with Scratch(spark, "export") as scratch:
         per_project = F.count("*").alias("span_count"), F.count_distinct("trace_id").alias("trace_count")
         matched, span_counts = run_together(
-            spark,
-            lambda: scratch.stage(feedback_for_spans(select_projects(feedback, project_names), spans)),
-            lambda: checkpoint(spans.groupBy("project").agg(*per_project)),
+            spark, lambda: scratch.stage(rendered), lambda: checkpoint(spans.groupBy("project").agg(*per_project))
         )
         statuses = listed.select("project", F.when(is_exportable, EXPORTED).otherwise(ERROR).alias("status"))
         report = _report(statuses, span_counts, matched)
@@ -76,7 +82,7 @@ def export_traces(
         _refuse_leftovers(report, metadata.select("path"), archive_folder)
         run_together(
             spark,
-            lambda: _write_spans(spans, report, archive_folder),
+            lambda: _write_spans(spans, source_records.span_record(span_records), report, archive_folder),
             lambda: _write_feedback(matched, report, archive_folder),
             lambda: write_files(metadata, archive_folder),
         )
@@ -92,14 +98,14 @@ def _report(statuses: DataFrame, span_counts: DataFrame, feedback: DataFrame) ->
     return statuses.join(span_counts, "project", "left").join(feedback_counts, "project", "left").fillna(0)
 
 
-def _write_spans(spans: DataFrame, report: DataFrame, folder: str) -> None:
+def _write_spans(spans: DataFrame, record: Column, report: DataFrame, folder: str) -> None:
     records, count = spans.select("*", project_path(TRACES)), report.agg(total("span_count")).first()[0]
-    write_arrays(records, _paths(report, TRACES), folder, ["ord"], archive_records.span_record(), count)
+    write_arrays(records, _paths(report, TRACES), folder, ["ord"], record, count)
 
 
 def _write_feedback(feedback: DataFrame, report: DataFrame, folder: str) -> None:
     records = feedback.select("*", project_path(F.when(is_human(), ANNOTATIONS).otherwise(EVALUATIONS)))
-    write_arrays(records, _paths(report, EVALUATIONS, ANNOTATIONS), folder, ["ord"], archive_records.feedback_record())
+    write_arrays(records, _paths(report, EVALUATIONS, ANNOTATIONS), folder, ["ord"])
 
 
 def _paths(report: DataFrame, *kinds: str) -> DataFrame:

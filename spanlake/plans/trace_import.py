@@ -1,14 +1,15 @@
-"""Import archived projects into the target, resumably, and load held-back annotations later.
+"""Import archived projects into the target, resumably; refresh them; and load held-back annotations later.
 
-Spans are written first, then annotations, then the projects are published, and the ledger comes
-last. A run that stops at any point can simply be started again: projects that the ledger does not
-show as imported are loaded anew and replace whatever was loaded for them before.
+Spans and annotations are written first, then the projects are published, then the loss report is written, and the
+ledger comes last. A run that stops at any point can simply be started again: projects that the ledger does not
+show as imported are loaded anew and replace whatever was loaded for them before. Runs may overlap.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
@@ -18,16 +19,27 @@ from spanlake.functions import json_values as js
 from spanlake.functions.times import parse_time
 from spanlake.operators import feedback
 from spanlake.operators.annotation_release import LOADED, held_outcome, outcome_counts
-from spanlake.operators.outcomes import ledger_entries, merge_ledger, pending_projects, project_outcomes
-from spanlake.operators.wide import ANNOTATION, EVAL, widen
+from spanlake.operators.import_losses import feedback_losses, project_losses
+from spanlake.operators.outcomes import (
+    UNCHANGED,
+    ledger_entries,
+    merge_ledger,
+    pending_projects,
+    project_outcomes,
+    refresh_actions,
+)
+from spanlake.operators.wide import ANNOTATION, EVAL, with_cells
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources import archive_records
+from spanlake.sources import target as tables
 from spanlake.sources.archive import ANNOTATIONS, EVALUATIONS, TRACES, FolderArchive
 from spanlake.sources.json_arrays import ArrayScan
-from spanlake.sources.ledger import IMPORTED, read_ledger, write_ledger
-from spanlake.sources.reports import ANNOTATION_REPORT, LEDGER, write_project_report
+from spanlake.sources.ledger import IMPORTED, SKIPPED, read_ledger, write_ledger
+from spanlake.sources.reports import ANNOTATION_REPORT, LEDGER, write_loss_report, write_project_report
 from spanlake.sources.target import TraceTarget
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AnnotationPolicy:
@@ -44,94 +56,170 @@ class AnnotationPolicy:
 def import_traces(
     archive: FolderArchive, target: TraceTarget, results_folder: str, policy: AnnotationPolicy = AnnotationPolicy()
 ) -> DataFrame:
-    """Load the projects that the ledger in `results_folder` leaves to do, update it, and return it."""
-    location = f"{results_folder}/{LEDGER}"
-    previous, _ = run_together(archive.spark, lambda: read_ledger(location, archive.scratch), lambda: archive.files)
-    ledger = checkpoint(merge_ledger(previous, load_projects(archive, target, previous, policy)))
-    write_ledger(ledger, location)
-    return ledger
+    """Load the projects that the ledger in `results_folder` leaves to do, update it, and return it.
+
+    A report beside the ledger counts what was dropped from each project that the target holds.
+    """
+    seen, previous = target.version(), _previous_ledger(archive, results_folder)
+    return _record(merge_ledger(previous, load_projects(archive, target, previous, policy)), target, seen, results_folder)
+
+
+def refresh_traces(
+    archive: FolderArchive, target: TraceTarget, results_folder: str, policy: AnnotationPolicy = AnnotationPolicy()
+) -> DataFrame:
+    """Make the target what one clean import of a newer archive would give, loading only what differs.
+
+    As `import_traces`, but an imported project is loaded again if its files are no longer those whose digest its
+    last load recorded. If it has no usable traces file any more, it is withdrawn from the target and `skipped`. So
+    pass the whole archive. Returns the new ledger, with the `action` of `refresh_actions` for each project.
+    """
+    seen, previous = target.version(), _previous_ledger(archive, results_folder)
+    actions = archive.scratch.stage(refresh_actions(archive, previous, target.projects()))
+    due = actions.where(F.col("action") != UNCHANGED).select("project")
+    attempts = _load(archive, target, due, policy, withdraw=True)
+    return _record(merge_ledger(previous, attempts), target, seen, results_folder).join(
+        checkpoint(actions), "project", "left"
+    )
 
 
 def load_projects(
     archive: FolderArchive, target: TraceTarget, ledger: DataFrame, policy: AnnotationPolicy = AnnotationPolicy()
 ) -> DataFrame:
     """Load and publish the pending projects. Returns their ledger rows without recording them."""
-    started = datetime.now(UTC)
-    pending = pending_projects(archive, ledger)
-    files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS).join(pending, "project", "left_semi")
-    scan = _fail_unstorable_notes(archive.scan(files, archive_records.WATCHED_SPAN_KEYS, keep_errors=True))
-    outcomes = checkpoint(project_outcomes(scan))
-    imported = outcomes.where(F.col("status") == IMPORTED)
-    if imported.isEmpty():
-        no_feedback = imported.limit(0)
-        return ledger_entries(outcomes, no_feedback, no_feedback, started)
-
-    version = target.next_version()
-    evaluations, annotations = _write_projects(scan, target, version, policy, archive.scratch)
-    target.publish(imported, version)
-    return ledger_entries(outcomes, evaluations, annotations, started)
+    return _load(archive, target, pending_projects(archive, ledger), policy, withdraw=False)
 
 
 def load_held_annotations(target: TraceTarget, results_folder: str, as_of: datetime | None = None) -> DataFrame:
     """Load the annotations that imports held back, if their span is in the target and, given `as_of`, not too old.
 
-    The load is one write, and it skips spans that have their annotations, so it can be stopped and repeated
-    freely. Returns all held annotations in per-span form with their `outcome`, and reports those per project.
+    The load is one commit, and it skips spans that have their annotations, so it can be stopped and repeated
+    freely. If another job changes the target meanwhile, it loads nothing and raises `ConcurrentCommitError`.
+    Only the files of projects with held annotations are read. Returns all held annotations in per-span form with
+    their `outcome`, and reports those per project.
     """
-    held = target.held_annotations()
-    own_spans = lookup(target.spans().select(*SPAN_KEY, "pos", "start_time"), held, SPAN_KEY, "left_semi")
-    done = target.annotations().select(*SPAN_KEY, F.lit(True).alias("done"))
-    judged = _with_outcome(held, own_spans, as_of).join(done, SPAN_KEY, "left")
+    seen, held = target.version(), checkpoint(target.held_annotations())
+    spans, done = run_together(
+        target.spark,
+        lambda: target.table(tables.SPANS).among(held).sparse(*SPAN_KEY, "pos", "start_time"),
+        lambda: target.table(tables.ANNOTATIONS).among(held).sparse(*SPAN_KEY).withColumn("done", F.lit(True)),
+    )
+    judged = _with_outcome(held, lookup(spans, held, SPAN_KEY, "left_semi"), as_of).join(done, SPAN_KEY, "left")
     judged = checkpoint(judged.withColumn("outcome", F.when(F.col("done"), LOADED).otherwise(F.col("outcome"))))
     due = judged.where((F.col("outcome") == LOADED) & F.isnull("done")).select(*held.columns)
     if not due.isEmpty():
-        target.amend(target.annotation_table, widen(due, ANNOTATION))
+        target.amend(tables.ANNOTATIONS, with_cells(due, ANNOTATION), seen)
     write_project_report(outcome_counts(judged), f"{results_folder}/{ANNOTATION_REPORT}")
     return judged.drop("done")
 
 
-def _feedback_in(scan: ArrayScan, kind: str) -> DataFrame:
-    return archive_records.read_feedback(scan).where(F.col("source_file") == kind).withColumnRenamed("pos", "ord")
+def scan_projects(archive: FolderArchive, projects: DataFrame | None = None, keep_errors: bool = True) -> ArrayScan:
+    """Read the span and feedback files of some or all projects. A read error fails its project, or else the scan."""
+    files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS)
+    files = files if projects is None else files.join(projects, "project", "left_semi")
+    return _fail_unstorable_notes(archive.scan(files, archive_records.WATCHED_SPAN_KEYS, keep_errors))
+
+
+def _previous_ledger(archive: FolderArchive, results_folder: str) -> DataFrame:
+    location = f"{results_folder}/{LEDGER}"
+    return run_together(archive.spark, lambda: read_ledger(location, archive.scratch), lambda: archive.files)[0]
+
+
+def _record(ledger: DataFrame, target: TraceTarget, seen: int, results_folder: str) -> DataFrame:
+    """Write the loss report and then the ledger, until both describe the version that the target is at.
+
+    Whatever was published since the version `seen`, by this run or another, is recorded as the target has it.
+    """
+    while True:
+        version, projects = target.version(), target.projects()
+        merged, _ = run_together(
+            target.spark,
+            lambda: checkpoint(merge_ledger(ledger, projects.where(F.col("version") > seen))),
+            lambda: write_loss_report(projects.where(F.col("status") == IMPORTED), results_folder),
+        )
+        write_ledger(merged, f"{results_folder}/{LEDGER}")
+        if target.version() == version:
+            return merged
+
+
+def _load(
+    archive: FolderArchive, target: TraceTarget, projects: DataFrame, policy: AnnotationPolicy, withdraw: bool
+) -> DataFrame:
+    """Attempt some projects and return their ledger rows. With `withdraw`, the skipped ones leave the target."""
+    started, scan = datetime.now(UTC), scan_projects(archive, projects)
+    outcomes = checkpoint(project_outcomes(scan, projects if withdraw else None))
+    status = F.col("status")
+    if outcomes.where(status == IMPORTED).isEmpty():
+        no_feedback, files = outcomes.limit(0), []
+        records = ledger_entries(outcomes, no_feedback, no_feedback, started)
+    else:
+        loaded = _write_projects(scan, target, policy, archive.scratch)
+        entries, files = ledger_entries(outcomes, loaded.evaluations, loaded.annotations, started), loaded.files
+        records = checkpoint(entries.join(loaded.losses, "project", "left"))
+
+    changed = records.where(status == IMPORTED)
+    if withdraw:
+        held = target.projects().where(status == IMPORTED)
+        changed = changed.unionByName(records.where(status == SKIPPED).join(held, "project", "left_semi"))
+    if files or withdraw and not changed.isEmpty():
+        target.publish(changed, files)
+    return records
 
 
 def _fail_unstorable_notes(scan: ArrayScan) -> ArrayScan:
     """Fail the annotations files in which one span's notes exceed what a cell can hold. Smaller files cannot."""
     if scan.largest <= feedback.MAX_CELL_BYTES:
         return scan
-    spans = feedback.unstorable_notes(_feedback_in(scan, ANNOTATIONS))
+    spans = feedback.unstorable_notes(archive_records.from_files(archive_records.read_feedback(scan), ANNOTATIONS))
     error = F.format_string("the notes of span %s are larger than a cell can be", F.min("span_id")).alias("error")
     return scan.with_errors(checkpoint(spans.groupBy("project", F.lit(ANNOTATIONS).alias("kind")).agg(error)))
 
 
-def _write_projects(
-    scan: ArrayScan, target: TraceTarget, version: int, policy: AnnotationPolicy, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Write spans with their evaluations, then annotations. Returns both kinds of loaded feedback, per span."""
+@dataclass(frozen=True)
+class _Written:
+    """The new files of each table, the loaded feedback with one row per span, and what each project lost."""
 
-    def write_spans() -> DataFrame:
-        spans, evaluations = run_together(
-            scratch.spark,
-            lambda: archive_records.read_spans(scan),
-            lambda: scratch.stage(feedback.evaluations_by_span(_feedback_in(scan, EVALUATIONS))),
-        )
-        target.span_table.append(lookup(spans, widen(evaluations, EVAL), SPAN_KEY), version)
-        return evaluations
+    files: list[DataFrame]
+    evaluations: DataFrame
+    annotations: DataFrame
+    losses: DataFrame
+
+
+def _write_projects(scan: ArrayScan, target: TraceTarget, policy: AnnotationPolicy, scratch: Scratch) -> _Written:
+    """Write spans with their evaluations, and annotations. Each record is typed once, and counted on its way."""
+    spark, span_keys = scratch.spark, _archived_spans(scan, policy)
+    spans, typed = run_together(spark, lambda: archive_records.read_spans(scan), lambda: _typed_feedback(scan, scratch))
 
-    def prepare_annotations() -> tuple[DataFrame, DataFrame]:
-        cleaned = feedback.clean_annotations(feedback.annotations_by_span(_feedback_in(scan, ANNOTATIONS)))
+    def write_spans() -> tuple[DataFrame, DataFrame]:
+        per_span = feedback.evaluations_by_span(archive_records.from_files(typed, EVALUATIONS))
+        evaluations = scratch.stage(with_cells(per_span, EVAL))
+        return evaluations, target.write(tables.SPANS, lookup(spans, evaluations, SPAN_KEY), ["lost_documents"])
+
+    def write_annotations() -> tuple[DataFrame, list[DataFrame]]:
+        cleaned = feedback.clean_annotations(feedback.annotations_by_span(archive_records.from_files(typed, ANNOTATIONS)))
         if policy.hold_all:
-            return cleaned.select(*SPAN_KEY).limit(0), cleaned
-        judged = scratch.stage(_with_outcome(cleaned, _archived_spans(scan, policy), policy.as_of))
-        is_loaded = F.col("outcome") == LOADED
-        return widen(judged.where(is_loaded).drop("outcome"), ANNOTATION), judged.where(~is_loaded).drop("outcome")
-
-    evaluations, (loaded, held) = run_together(scratch.spark, write_spans, prepare_annotations)
-    run_together(
-        scratch.spark,
-        lambda: target.annotation_table.append(loaded, version),
-        lambda: target.held_table.append(held, version),
+            return cleaned.limit(0), [target.write(tables.HELD_ANNOTATIONS, cleaned)]
+        judged, is_loaded = scratch.stage(_with_outcome(cleaned, span_keys, policy.as_of)), F.col("outcome") == LOADED
+        return judged.where(is_loaded), run_together(
+            spark,
+            lambda: target.write(tables.ANNOTATIONS, with_cells(judged.where(is_loaded), ANNOTATION)),
+            lambda: target.write(tables.HELD_ANNOTATIONS, judged.where(~is_loaded)),
+        )
+
+    (evaluations, span_files), (annotations, annotation_files), dropped = run_together(
+        spark, write_spans, write_annotations, lambda: scratch.stage(feedback_losses(typed, span_keys))
     )
-    return evaluations, loaded
+    losses = project_losses(scan, dropped, span_files.select("project", "lost_documents"))
+    return _Written([span_files, *annotation_files], evaluations, annotations, losses)
+
+
+def _typed_feedback(scan: ArrayScan, scratch: Scratch) -> DataFrame:
+    """Stage the typed feedback, and give notice of unparsable scores before the long writes begin."""
+    observed = Observation()
+    counts = F.count("*").alias("records"), F.count_if("bad_score").alias("bad")
+    typed = scratch.stage(archive_records.read_feedback(scan).observe(observed, *counts))
+    if observed.get["bad"]:
+        logger.warning("%(bad)d of %(records)d feedback records lose a score that is not a number", observed.get)
+    return typed
 
 
 def _archived_spans(scan: ArrayScan, policy: AnnotationPolicy) -> DataFrame:

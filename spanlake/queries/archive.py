@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from spanlake.core.scratch import Folder, output_folder
 from spanlake.operators import archive_audit, outcomes, responses
+from spanlake.operators.project_tables import project_cells
+from spanlake.plans.trace_import import scan_projects
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
@@ -18,6 +20,7 @@ from spanlake.sources.archive import (
     unpack,
 )
 from spanlake.sources.tables import SourceTables
+from spanlake.sources.typed_tables import TypedProjects
 
 
 def _packed(spark: SparkSession, data_dir: str) -> PackedArchive:
@@ -46,7 +49,8 @@ def admit_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A verdict on every archive file. Those that an import would pass over are also written as a list."""
     folder = output_folder(spark, output, "validate-archive")
-    verdicts = folder.stage(archive_audit.validate(_packed(spark, data_dir)), "verdicts")
+    archive = PackedArchive(SourceTables(spark, data_dir).spread("archive_files"))
+    verdicts = folder.stage(archive_audit.validate(archive), "verdicts")
     verdicts.where(F.col("verdict") != "ok").write.parquet(folder.path("problem_files"))
     return verdicts
 
@@ -62,7 +66,16 @@ def scan_spans(spark: SparkSession, data_dir: str, output: str | None = None) ->
     with _unpacked(folder, data_dir, TRACES) as archive:
         scan = archive.scan(archive.files, archive_records.WATCHED_SPAN_KEYS)
         spans = folder.stage(archive_records.read_spans(scan), "spans")
-    return spans.withColumn("attributes", F.map_entries("attributes")).drop("times")
+    return spans.withColumn("attributes", F.map_entries("attributes")).drop("times", "lost_documents")
+
+
+def write_typed_projects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every importable project as a table with its own span and feedback columns; those tables' filled cells."""
+    folder = output_folder(spark, output, "typed-projects")
+    tables = TypedProjects(spark, folder.path("projects"))
+    with _unpacked(folder, data_dir, TRACES, EVALUATIONS, ANNOTATIONS) as archive:
+        tables.write(project_cells(scan_projects(archive, keep_errors=False)))
+    return tables.cells()
 
 
 def scan_archive_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

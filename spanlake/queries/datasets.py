@@ -8,7 +8,7 @@ from spanlake.operators import datasets, examples, experiments, reconciliation,
 from spanlake.plans.dataset_export import write_experiment_payloads
 from spanlake.schemas import EXPERIMENT_KEY
 from spanlake.sources.tables import SourceTables
-from spanlake.sources.typed_datasets import TypedDatasets
+from spanlake.sources.typed_tables import TypedDatasets
 
 
 def flatten_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

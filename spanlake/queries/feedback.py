@@ -7,11 +7,12 @@ from spanlake.core.concurrency import run_together
 from spanlake.core.scratch import checkpoint, output_folder
 from spanlake.functions.times import instant
 from spanlake.operators import annotation_release, feedback, feedback_audit, judging
-from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, widen
+from spanlake.operators.wide import ANNOTATION, EVAL, with_cells
 from spanlake.plans import annotation_load
 from spanlake.plans.upserts import EvaluationStore
 from spanlake.queries.dates import AS_OF, CUTOVER, RETRY_TIMES
 from spanlake.sources.tables import SourceTables
+from spanlake.sources.wide_table import WideTable
 
 SHOWN_EVALUATIONS = ("correctness", "qa_check", "tone")
 QUEUE_SIZE = 20
@@ -34,16 +35,14 @@ def split_feedback(spark: SparkSession, data_dir: str, output: str | None = None
 
 def pivot_evaluations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write machine evaluations as one wide row per span; the filled cells of that table."""
-    per_span = checkpoint(feedback.evaluations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    wide = output_folder(spark, output, "pivot-evaluations").stage(widen(per_span, EVAL), "evaluations")
-    return filled_cells(wide, EVAL)
+    rows = with_cells(feedback.evaluations_by_span(SourceTables(spark, data_dir)["feedback"]), EVAL)
+    return WideTable.write(rows, output_folder(spark, output, "pivot-evaluations").path("evaluations")).cells()
 
 
 def pivot_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write human annotations as one wide row per span, with joined notes; the filled cells of that table."""
-    per_span = checkpoint(feedback.annotations_by_span(SourceTables(spark, data_dir)["feedback"]))
-    wide = output_folder(spark, output, "pivot-annotations").stage(widen(per_span, ANNOTATION), "annotations")
-    return filled_cells(wide, ANNOTATION)
+    rows = with_cells(feedback.annotations_by_span(SourceTables(spark, data_dir)["feedback"]), ANNOTATION)
+    return WideTable.write(rows, output_folder(spark, output, "pivot-annotations").path("annotations")).cells()
 
 
 def clean_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,10 +51,10 @@ def clean_annotations(spark: SparkSession, data_dir: str, output: str | None = N
     folder = output_folder(spark, output, "clean-annotations")
     accepted, _ = run_together(
         spark,
-        lambda: folder.stage(widen(feedback.clean_annotations(per_span), ANNOTATION), "accepted"),
+        lambda: WideTable.write(with_cells(feedback.clean_annotations(per_span), ANNOTATION), folder.path("accepted")),
         lambda: feedback.rejected_annotations(per_span).write.parquet(folder.path("rejected")),
     )
-    return filled_cells(accepted, ANNOTATION)
+    return accepted.cells()
 
 
 def load_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,15 +10,16 @@ from spanlake.operators.annotation_release import LOADED
 from spanlake.operators.dataset_audit import DIFFERS, audit_datasets
 from spanlake.operators.datasets import CREATED
 from spanlake.operators.verification import compare_contents
-from spanlake.operators.wide import ANNOTATION, EVAL, filled_cells, filled_name_count, per_span_cells
+from spanlake.operators.wide import ANNOTATION, filled_name_count, per_span_cells
 from spanlake.plans import dataset_export, dataset_import, flows, trace_export, trace_import
 from spanlake.queries.dates import AS_OF
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources.archive import FolderArchive, unpack
 from spanlake.sources.ledger import write_ledger
-from spanlake.sources.reports import LEDGER
+from spanlake.sources.reports import LEDGER, read_loss_report
 from spanlake.sources.tables import SourceTables
-from spanlake.sources.target import DatasetTarget, TraceTarget
+from spanlake.sources.target import ANNOTATIONS, SPANS, DatasetTarget, TraceTarget
+from spanlake.sources.wide_table import CELLS
 
 
 class _Migration:
@@ -27,11 +28,11 @@ class _Migration:
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None, purpose: str):
         self.spark = spark
         self.source = SourceTables(spark, data_dir)
-        folder = output_folder(spark, output, purpose)
-        self.archive, self.results, self.target = map(folder.path, ("archive", "results", "target"))
+        self.folder = output_folder(spark, output, purpose)
+        self.archive, self.results, self.target = map(self.folder.path, ("archive", "results", "target"))
 
     def export_traces(self) -> DataFrame:
-        tables = (self.source[name] for name in ("projects", "spans", "feedback"))
+        tables = self.source["projects"], self.source.whole("spans"), self.source.whole("feedback")
         return trace_export.export_traces(*tables, self.archive, self.results)
 
     def export_datasets(self) -> DataFrame:
@@ -91,6 +92,14 @@ def import_traces(spark: SparkSession, data_dir: str, output: str | None = None)
         return trace_import.import_traces(archive, TraceTarget(spark, migration.target), migration.results)
 
 
+def audit_trace_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import the archived projects that the ledger leaves to do; what the written report says each of them lost."""
+    migration = _Migration(spark, data_dir, output, "audit-trace-import")
+    with migration.restore(flows.TRACE_FLOW) as archive:
+        trace_import.import_traces(archive, TraceTarget(spark, migration.target), migration.results)
+    return read_loss_report(migration.results, migration.folder)
+
+
 def import_traces_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a trace import that stops before its ledger and is run twice more; the target's spans."""
     migration = _Migration(spark, data_dir, output, "import-traces-restart")
@@ -99,7 +108,8 @@ def import_traces_restart(spark: SparkSession, data_dir: str, output: str | None
         trace_import.load_projects(archive, target, migration.source["import_ledger"])
         for _ in range(2):
             trace_import.import_traces(archive, target, migration.results)
-    return target.spans().select("project", "pos", "span_id", "trace_id", "name", "status", "start_time", "end_time")
+    columns = ("project", "pos", "span_id", "trace_id", "name", "status", "start_time", "end_time")
+    return target.table(SPANS).sparse(*columns)
 
 
 def import_held_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,7 +120,7 @@ def import_held_annotations(spark: SparkSession, data_dir: str, output: str | No
         trace_import.import_traces(archive, target, migration.results, trace_import.AnnotationPolicy(hold_all=True))
     for _ in range(2):
         held = trace_import.load_held_annotations(target, migration.results, AS_OF)
-    loaded = filled_cells(target.annotations(), ANNOTATION).withColumn("outcome", F.lit(LOADED))
+    loaded = target.table(ANNOTATIONS).cells().withColumn("outcome", F.lit(LOADED))
     return loaded.unionByName(per_span_cells(held.where(F.col("outcome") != LOADED), ANNOTATION))
 
 
@@ -155,10 +165,14 @@ def import_all(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def migrate_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move all traces through an archive into an empty target; its spans, with their feedback counted."""
     target = _Migration(spark, data_dir, output, "migrate-traces").migrate_traces()
-    spans, annotations = run_together(spark, target.spans, target.annotations)
     columns = ("project", "pos", "span_id", "trace_id", "parent_id", "name", "status", "start_time")
-    evaluated = spans.select(*columns, filled_name_count(spans, EVAL).alias("evaluation_names"))
-    annotated = annotations.select(*SPAN_KEY, filled_name_count(annotations, ANNOTATION).alias("annotation_names"))
+    spans, annotations = run_together(
+        spark,
+        lambda: target.table(SPANS).sparse(*columns, CELLS),
+        lambda: target.table(ANNOTATIONS).sparse(*SPAN_KEY, CELLS),
+    )
+    evaluated = spans.select(*columns, filled_name_count().alias("evaluation_names"))
+    annotated = annotations.select(*SPAN_KEY, filled_name_count().alias("annotation_names"))
     counted = lookup(evaluated, annotated, SPAN_KEY).fillna(0, ["annotation_names"])
     return counted.select(*columns, "evaluation_names", "annotation_names")
 

@@ -62,3 +62,7 @@ FEEDBACK_SCORE_KEY = "result.score"
 # Keys that must occur somewhere in a file for it to be imported.
 REQUIRED_SPAN_KEYS = ("context.span_id", "context.trace_id", "name")
 REQUIRED_FEEDBACK_KEYS = ("context.span_id",)
+
+# What can become of an archived feedback record, and all that an import counts about its losses.
+FEEDBACK_FATES = ("wrong_file", "no_span", "no_name", "no_value", "usable")
+LOSS_COUNTS = ("feedback_records", "unreadable_files", *FEEDBACK_FATES, "bad_scores", "lost_documents")

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.filesystem import HadoopFolder, list_files
+from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.frames import one_row
+from spanlake.core.listing import list_files
 from spanlake.core.scratch import Scratch, stage
 from spanlake.functions import json_values as js
 from spanlake.schemas import SPAN_TEXT_KEYS
@@ -145,7 +146,7 @@ class PackedArchive(Archive):
     @staticmethod
     def _rows(texts: DataFrame, watched_keys: Sequence[str]) -> DataFrame:
         whole = ("0L AS part", "false AS split", "0L AS first_pos", "false AS continues", "string(NULL) AS error")
-        return explode_segments(texts.selectExpr("*", *whole, _ID_KEY), watched_keys)
+        return explode_segments(texts.selectExpr("*", *whole, "bigint(NULL) AS digest", _ID_KEY), watched_keys)
 
 
 def unpack(packed: DataFrame, folder: str) -> None:
@@ -213,6 +214,11 @@ class FolderArchive(Archive):
         whole = self._segments(files, extent, max(self._range_bytes, extent.largest), keep_errors)
         return self.scratch.stage(whole.selectExpr(*FILE_COLUMNS, "text AS content", "error"))
 
+    def digests(self, files: DataFrame) -> DataFrame:
+        """The `FILE_COLUMNS` and the `digest` that a scan would give each file. Its bytes are read, but not parsed."""
+        segments = self._segments(files, Extent.of(files), self._range_bytes, keep_errors=True)
+        return segments.groupBy(*FILE_COLUMNS).agg(F.bit_xor("digest").alias("digest"))
+
     def inspect(self, watched_keys: Sequence[str]) -> ArrayScan:
         scan = self.scan(self.files.where(~F.col("kind").isin(OTHER, METADATA)), watched_keys, keep_errors=True)
         metadata = self.contents(self.files_of(METADATA), keep_errors=True)

@@ -7,8 +7,8 @@ from spanlake.functions import json_values as js
 from spanlake.functions import runs as run_fields
 from spanlake.functions.binding import let, pin
 from spanlake.functions.examples import SECTIONS
-from spanlake.functions.feedback import finite, parse_score
-from spanlake.functions.repair import repaired_cell
+from spanlake.functions.feedback import parse_score
+from spanlake.functions.repair import DOCUMENTS, repaired_cell
 from spanlake.functions.times import is_time_key, parse_time
 from spanlake.schemas import (
     FEEDBACK_SCORE_KEY,
@@ -28,49 +28,6 @@ UNPARSED_KEY = "unparsed"
 # The keys that a scan must watch for `read_spans`.
 WATCHED_SPAN_KEYS = (*REQUIRED_SPAN_KEYS, STATUS_KEY)
 
-# The keys that a span record uses for itself.
-RESERVED_KEYS = (*SPAN_TEXT_KEYS.values(), STATUS_KEY, *SPAN_TIME_KEYS, *SPAN_COUNT_KEYS, UNPARSED_KEY)
-
-
-def _attribute_key(key: Column, all_keys: Column) -> Column:
-    """An attribute's key in the archive. A reserved one gets as many `attributes.` prefixes as make it unique."""
-    counts = F.sequence(F.lit(1), F.size(all_keys))
-    prefixed = F.transform(counts, lambda count: F.concat(F.repeat(F.lit("attributes."), count), key))
-    return F.when(key.isin(*RESERVED_KEYS), F.array_except(prefixed, all_keys)[0]).otherwise(key)
-
-
-def span_record() -> Column:
-    """A spans row as an archive record: flat attributes, times as epoch milliseconds, nulls kept."""
-    own = js.fields_body(
-        *(F.col(name).alias(key) for name, key in SPAN_TEXT_KEYS.items()),
-        *(F.unix_millis(name).alias(name) for name in SPAN_TIME_KEYS),
-        *SPAN_COUNT_KEYS,
-    )
-    text = F.col("attributes")
-
-    def flat(attributes: Column) -> Column:
-        def moved_aside(entry: Column) -> Column:
-            return js.member_text(_attribute_key(entry["key"], F.map_keys(attributes)), js.compact(entry["value"]))
-
-        clashing = F.arrays_overlap(F.map_keys(attributes), F.lit(list(RESERVED_KEYS)))
-        return (
-            F.when(clashing, F.array_join(F.transform(js.entries(attributes), moved_aside), ","))
-            .when(attributes.isNotNull(), js.object_body(text))
-            .when(text.isNotNull(), js.member_text(F.lit(UNPARSED_KEY), js.quote(text)))
-        )
-
-    return js.object_text(F.array(own, let(js.parse_object(text), flat)))
-
-
-def feedback_record() -> Column:
-    """A feedback row as an archive record. JSON has no NaN or infinity, so those scores become null."""
-    return js.fields_text(
-        *(F.col(name).alias(key) for name, key in FEEDBACK_TEXT_KEYS.items()),
-        finite(F.col("score")).alias(FEEDBACK_SCORE_KEY),
-        "annotator",
-        F.unix_millis("created_at").alias("created_at"),
-    )
-
 
 def metadata_document() -> Column:
     """A project's metadata, unchanged if it is valid JSON."""
@@ -99,7 +56,7 @@ def read_spans(scan: ArrayScan) -> DataFrame:
 
     `status` falls back to `status_code` only when the whole file lacks it. Other keys go into the
     map `attributes`, as does a time or count whose value does not fit its column. Those that name a
-    time are also parsed into the map `times`.
+    time are also parsed into the map `times`. `lost_documents` counts the values that were beyond repair.
     """
     record, rest = F.col("record"), F.col("rest")
     text_keys = {**SPAN_TEXT_KEYS, "status": STATUS_KEY}
@@ -117,14 +74,19 @@ def read_spans(scan: ArrayScan) -> DataFrame:
         misfits=F.array(*(F.when(value.isNull() & js.is_filled(rest[key]), key) for key, value in typed.items())),
     )
     others = F.map_filter(rest, lambda key, _node: ~key.isin(*typed) | F.array_contains("misfits", key))
-    return spans.select(
+
+    def is_lost(key: Column, node: Column) -> Column:
+        return key.endswith(DOCUMENTS) & js.is_filled(node) & F.col("attributes")[key]["value"].isNull()
+
+    return pin(spans, attributes=F.transform_values(others, repaired_cell)).select(
         "project",
         "pos",
         *(f"text.{name}" for name in SPAN_TEXT_KEYS),
         F.expr(f"if(array_contains(keys, '{STATUS_KEY}'), text.status, text.status_code) AS status"),
         *(value.alias(key) for key, value in typed.items()),
-        F.transform_values(others, repaired_cell).alias("attributes"),
+        "attributes",
         F.map_filter("times", lambda key, time: time.isNotNull() & ~key.isin(*SPAN_TIME_KEYS)).alias("times"),
+        F.size(F.map_filter(rest, is_lost)).cast("long").alias("lost_documents"),
     )
 
 
@@ -150,6 +112,11 @@ def read_feedback(scan: ArrayScan) -> DataFrame:
     )
 
 
+def from_files(feedback: DataFrame, kind: str) -> DataFrame:
+    """The rows of `read_feedback` from one kind of file, with their position as `ord`."""
+    return feedback.where(F.col("source_file") == kind).withColumnRenamed("pos", "ord")
+
+
 def read_catalogues(scan: ArrayScan) -> DataFrame:
     """One row per catalogue record: folder, pos, dataset_id and name."""
     fields = js.texts(F.col("record"), {"dataset_id": "id", "name": "name"})

@@ -37,12 +37,13 @@ def explode_segments(segments: DataFrame, watched_keys: Sequence[str]) -> DataFr
 
 
 def file_summaries(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    """Per file: its number of `records` (null if unreadable), the watched `keys` it has, and any read `error`."""
+    """Per file: its number of `records` (null if unreadable), its watched `keys`, `digest` and any read `error`."""
     return rows.where("index IS NULL OR index = 0").groupBy(*file_columns).agg(
         F.expr("if(count(count) = count(*), max(first_pos + count), NULL) AS records"),
         F.expr("array_distinct(flatten(collect_set(keys))) AS keys"),
         F.expr("max(error) AS error"),
         F.expr("bool_or(split) AS split"),
+        F.expr("bit_xor(digest) AS digest"),
     )
 
 

@@ -96,7 +96,8 @@ def read_segments(
     """Read `files` (path, size, cut_lists) below `root` as segments.
 
     The result has path, part, split (whether the file has several parts), first_pos (the number of
-    the segment's first record), continues, text and error. The text is null if it is not UTF-8.
+    the segment's first record), continues, text, error and digest. The text is null if it is not UTF-8.
+    Any change to some files changes the XOR of their digests, and so may another `range_bytes`.
     Where `cut_lists` is set, a record may also be cut inside a list of objects. The segment that
     `continues` it starts with the rest of that record, the list being under `CONTINUED_LIST`.
 
@@ -121,7 +122,8 @@ def read_segments(
     ranges = ranges.repartition(tasks, "path", "part").sortWithinPartitions(F.reverse("path"), "part")
     read = partial(_for_each_range, root, keep_errors, partial(_read_range, range_bytes, brackets), _SEGMENTS)
     segments = ranges.mapInArrow(read, from_arrow_schema(_SEGMENTS))
-    return segments.withColumn("text", F.try_validate_utf8(F.col("text").cast("string")))
+    text = F.try_validate_utf8(F.col("text").cast("string"))
+    return segments.withColumns({"digest": F.xxhash64("path", "part", "text"), "text": text})
 
 
 def _with_running_counts(counted: DataFrame) -> DataFrame:

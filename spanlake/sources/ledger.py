@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.frames import no_rows, one_row
-from spanlake.core.scratch import Scratch
+from spanlake.core.scratch import Folder
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import pin
 from spanlake.schemas import TABLES
@@ -16,32 +16,36 @@ from spanlake.sources.json_segments import RANGE_BYTES, Extent, read_segments
 
 IMPORTED, SKIPPED, FAILED = "imported", "skipped", "failed"
 
-_COUNTS = ("trace_count", "evaluations_count", "human_annotations_count")
-_FIELDS = ("status", "message", *_COUNTS, "import_date")
+_FIELDS = ("status", "message", "trace_count", "evaluations_count", "human_annotations_count", "import_date")
 
 
-def read_ledger(location: str, scratch: Scratch, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def read_ledger(location: str, scratch: Folder, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """A copy of the ledger, staged in `scratch`, so the document can be replaced while the copy is in use.
 
     A missing or malformed ledger is empty. One that exists but cannot be read is an error, because
     going on would overwrite it.
     """
-    spark = scratch.spark
+    return read_by_project(location, TABLES["import_ledger"], scratch, range_bytes)
+
+
+def read_by_project(location: str, schema: str, scratch: Folder, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """As `read_ledger`, for any document that is keyed by project. `schema` has `project`, then texts and counts."""
+    spark, nothing = scratch.spark, no_rows(scratch.spark, schema)
     folder, name = split(HadoopFolder(spark, location).location)
     size = HadoopFolder(spark, folder).size_of(name)
     if size is None:
-        return no_rows(spark, TABLES["import_ledger"])
+        return nothing
     file = one_row(spark, F.lit(name).alias("path"), F.expr(f"{size}L AS size"), F.expr("false AS cut_lists"))
     segments = read_segments(file, folder, Extent(1, size, size), b"{}", range_bytes)
     members = pin(segments, parsed=js.parse_object(F.col("text"))).select(
         F.isnull("parsed").alias("broken"), F.explode_outer("parsed").alias("project", "node")
     )
-    entry = F.col("entry")
-    fields = ((js.as_integer if name in _COUNTS else js.as_string)(entry[name]).alias(name) for name in _FIELDS)
+    entry, readers = F.col("entry"), {"string": js.as_string, "bigint": js.as_integer}
+    fields = (readers[data_type](entry[name]).alias(name) for name, data_type in nothing.dtypes[1:])
     rows = scratch.stage(pin(members, entry=js.members(F.col("node"))).select("broken", "project", *fields))
     if not rows.where("broken").isEmpty():
-        return no_rows(spark, TABLES["import_ledger"])
-    return rows.where("project IS NOT NULL").select("project", *_FIELDS)
+        return nothing
+    return rows.where("project IS NOT NULL").select(*nothing.columns)
 
 
 def write_ledger(ledger: DataFrame, location: str) -> None:

@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.frames import one_row
+from spanlake.core.scratch import Folder
 from spanlake.functions import json_values as js
+from spanlake.schemas import LOSS_COUNTS
 from spanlake.sources.json_documents import enclose, write_keyed_object, write_object
+from spanlake.sources.ledger import read_by_project
 
 TRACE_EXPORT_REPORT = "trace_export_results.json"
 LEDGER = "trace_import_results.json"
+LOSS_REPORT = "trace_import_losses.json"
 ANNOTATION_REPORT = "annotation_load_results.json"
 DATASET_EXPORT_REPORT = "dataset_experiment_export_results.json"
 DATASET_IMPORT_REPORT = "dataset_experiment_import_results.json"
@@ -29,6 +33,16 @@ def write_project_report(report: DataFrame, location: str) -> None:
     write_keyed_object(entries, location, "project", _row_text(entries, "project"))
 
 
+def write_loss_report(projects: DataFrame, results_folder: str) -> None:
+    write_project_report(projects.select("project", *LOSS_COUNTS), f"{results_folder}/{LOSS_REPORT}")
+
+
+def read_loss_report(results_folder: str, scratch: Folder) -> DataFrame:
+    """The `LOSS_COUNTS` of each imported project, staged in `scratch`."""
+    schema = ", ".join(["project string", *(f"{name} bigint" for name in LOSS_COUNTS)])
+    return read_by_project(f"{results_folder}/{LOSS_REPORT}", schema, scratch)
+
+
 def write_dataset_export_report(report: DataFrame, totals: DataFrame, results_folder: str) -> None:
     """The one row of `totals`, then one entry per dataset in `ord` order."""
     entries = report.select("ord", "dataset_id", _row_text(report, "ord").alias("text"))

@@ -20,9 +20,13 @@ class SourceTables:
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
         return reader.parquet(f"{escape_glob(self.folder)}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
+    def whole(self, name: str) -> DataFrame:
+        """A table with every column that one of its files has, in the types that it has there."""
+        return self.spark.read.parquet(f"{escape_glob(self.folder)}/{name}.parquet", mergeSchema=True)
+
+    def spread(self, name: str, whole: bool = False) -> DataFrame:
         """A table for work that is heavy per row. One too small to occupy the cores is spread over them."""
-        rows = self[name]
+        rows = self.whole(name) if whole else self[name]
         cores = self.spark.sparkContext.defaultParallelism
         if len(rows.inputFiles()) >= cores:
             return rows

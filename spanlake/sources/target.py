@@ -1,102 +1,180 @@
 """The target of a migration: Parquet tables that are written first and published last.
 
-A load writes its data tables under one version number. Nothing of it is visible until a small
-table, written last, names the projects or datasets that this version holds. An interrupted load
-leaves only files that no reader looks at, and its rerun takes a new number.
+A load writes its rows to new folders. Nothing of it is visible until one commit (see `commit_log`) publishes all of
+it. An interrupted load leaves only files that no reader looks at, and of two loads that overlap, neither loses rows.
 """
 
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from spanlake.core.filesystem import HadoopFolder, escape_glob
+from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
 from spanlake.functions.json_values import CELL
-from spanlake.schemas import TABLES
-from spanlake.sources.versioned_table import VERSION, VersionedTable
-
-_SPANS = f"""
-    project string, pos bigint, span_id string, trace_id string, parent_id string, name string,
-    span_kind string, status_code string, status_message string, session_id string, model string,
-    status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
-    completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>"""
-_ANNOTATIONS = "project string, span_id string"
-_HELD_ANNOTATIONS = f"{_ANNOTATIONS}, values map<string,struct<label:string,score:double>>, notes string"
-_EXAMPLES = f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>"
-_EXPERIMENTS = "target_id string, experiment_id string, name string, runs_count bigint"
-_RUNS = "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string"
+from spanlake.schemas import LOSS_COUNTS, TABLES
+from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
+from spanlake.sources.wide_table import CELLS, FILES, WideTable
+
+SPANS, ANNOTATIONS, HELD_ANNOTATIONS = "spans", "annotations", "held_annotations"
+EXAMPLES, EXPERIMENTS, RUNS, _DATASETS = "examples", "experiments", "runs", "datasets"
+# Once the manifest has this many parts, a commit folds them into one.
+MAX_MANIFEST_PARTS = 16
+
+_SCHEMAS = {
+    SPANS: f"""
+        project string, pos bigint, span_id string, trace_id string, parent_id string, name string,
+        span_kind string, status_code string, status_message string, session_id string, model string,
+        status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
+        completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>""",
+    ANNOTATIONS: "project string, span_id string",
+    HELD_ANNOTATIONS: "project string, span_id string, values map<string,struct<label:string,score:double>>, notes string",
+    EXAMPLES: f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>",
+    EXPERIMENTS: "target_id string, experiment_id string, name string, runs_count bigint",
+    RUNS: "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string",
+    _DATASETS: TABLES["target_datasets"],
+}
+_PROJECTS = ", ".join([TABLES["import_ledger"], *(f"{name} bigint" for name in (*LOSS_COUNTS, "digest", "version"))])
+# A row is either a project's record or, with the name of its `table`, one of its files.
+_MANIFEST = f"{_PROJECTS}, table string, {FILES.removeprefix('project string, ')}"
 
 
 class TraceTarget:
-    """Spans with their wide evaluations, and wide annotations. Publishing a project replaces it."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.span_table = VersionedTable(spark, f"{folder}/spans", _SPANS, growing=True, grouped_by="project")
-        self.annotation_table = VersionedTable(spark, f"{folder}/annotations", _ANNOTATIONS, growing=True)
-        self.held_table = VersionedTable(spark, f"{folder}/held_annotations", _HELD_ANNOTATIONS)
-        self._projects = VersionedTable(spark, f"{folder}/projects", "project string")
+    """Spans with their wide evaluations, wide annotations, and held annotations. Publishing a project replaces it.
 
-    def next_version(self) -> int:
-        tables = (self.span_table, self.annotation_table, self.held_table, self._projects)
-        return 1 + max(table.last_version() for table in tables)
-
-    def publish(self, projects: DataFrame, version: int) -> None:
-        self._projects.append(projects.select("project"), version)
+    Every file holds a single project, and a manifest lists the live ones, so no read opens a replaced file.
+    """
 
-    def amend(self, table: VersionedTable, rows: DataFrame) -> None:
-        """Add late rows to published projects, in one write. They go when their project is next replaced."""
-        table.supplement(lookup(rows, self._current_versions(), ["project"], "inner"))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = HadoopFolder(spark, folder)
+        self._commits = CommitLog(spark, self._folder.child("trace_commits"))
+
+    def version(self) -> int:
+        return self._commits.last_version()
+
+    def write(self, table: str, rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+        """Write sparse wide rows without publishing them. Returns their files, with the totals of `summed` columns."""
+        shared, folder = no_rows(self.spark, _SCHEMAS[table]), f"{table}/{uuid4().hex}"
+        further = [name for name in (CELLS, *summed) if name in rows.columns]
+        complete = shared.unionByName(rows, allowMissingColumns=True).select(*shared.columns, *further)
+        written = WideTable.write(complete, self._folder.child(folder), "pos" if table == SPANS else "span_id", summed)
+        return written.files.withColumns({"table": F.lit(table), "file": F.concat(F.lit(f"{folder}/"), "file")})
+
+    def publish(self, projects: DataFrame, files: Sequence[DataFrame] = ()) -> None:
+        """Make the written `files` all that these `projects` have, and keep their rows as their records.
+
+        A project is replaced whole, so if another load commits first, this one simply follows it.
+        """
+        own = [written.join(projects, "project", "left_semi") for written in files]
+        while True:
+            with suppress(ConcurrentCommitError):
+                return self._commit([projects, *own], self.version() + 1)
+
+    def amend(self, table: str, rows: DataFrame, seen: int | None = None) -> None:
+        """Add late rows to published projects, in one commit. They go when their project is next replaced.
+
+        Raises `ConcurrentCommitError` if the target has moved on from the version that the caller has `seen`.
+        """
+        seen = self.version() if seen is None else seen
+        self._commit([self.write(table, rows).join(self.projects(), "project", "left_semi")], seen + 1)
+
+    def projects(self) -> DataFrame:
+        """Each project's record: its ledger row, its loss counts, the `digest` of its files and its `version`."""
+        return self._manifest().where("table IS NULL").select(*DataType.fromDDL(_PROJECTS).names)
+
+    def table(self, name: str) -> WideTable:
+        files = self._manifest().where(F.col("table") == name).select(*DataType.fromDDL(FILES).names)
+        return WideTable(self._folder.location, DataType.fromDDL(_SCHEMAS[name]), files)
 
     def spans(self, project: str | None = None) -> DataFrame:
-        """All spans, or those of one project, for which most files of the others are not opened."""
-        return self._published(self.span_table, project)
+        """All spans with all evaluation columns, or one project's spans with its own."""
+        return self.table(SPANS).of(project).read()
 
-    def annotations(self) -> DataFrame:
-        return self._published(self.annotation_table)
+    def annotations(self, project: str | None = None) -> DataFrame:
+        return self.table(ANNOTATIONS).of(project).read()
 
     def held_annotations(self) -> DataFrame:
         """The cleaned annotations, in per-span form, that their import did not load."""
-        return self._published(self.held_table)
+        held = self.table(HELD_ANNOTATIONS)
+        return held.sparse(*held.shared.names)
 
     def pending_annotations(self) -> DataFrame:
         """The held annotations that have not been loaded since."""
-        return self.held_annotations().join(self.annotations(), ["project", "span_id"], "left_anti")
-
-    def _current_versions(self) -> DataFrame:
-        return self._projects.read_versioned().groupBy("project").agg(F.max(VERSION).alias(VERSION))
-
-    def _published(self, table: VersionedTable, project: str | None = None) -> DataFrame:
-        rows = table.read_versioned(only=project)
-        return lookup(rows, self._current_versions(), ["project", VERSION], "left_semi").drop(VERSION)
+        loaded = self.table(ANNOTATIONS).among(self.table(HELD_ANNOTATIONS).files).sparse("project", "span_id")
+        return self.held_annotations().join(loaded, ["project", "span_id"], "left_anti")
+
+    def _manifest(self) -> DataFrame:
+        parts = self._commits.folders()
+        entries = _read(self._folder, self.spark, parts, _MANIFEST)
+        return _live(entries) if len(parts) > 1 else entries
+
+    def _commit(self, changes: Sequence[DataFrame], version: int) -> None:
+        entries, parts = no_rows(self.spark, _MANIFEST), self._commits.folders(version - 1)
+        for change in changes:
+            numbered = change.withColumn("version", F.lit(version).cast("long"))
+            entries = entries.unionByName(numbered, allowMissingColumns=True).select(*entries.columns)
+        if len(parts) >= MAX_MANIFEST_PARTS:
+            entries, parts = _live(entries.union(_read(self._folder, self.spark, parts, _MANIFEST))), []
+        part = f"manifest/{uuid4().hex}"
+        entries.write.parquet(self._folder.child(part))
+        self._commits.commit(version, [*parts, part])
 
 
 class DatasetTarget:
     """Flattened examples, experiments and runs. A dataset exists once it is in the catalogue."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.example_table = VersionedTable(spark, f"{folder}/examples", _EXAMPLES)
-        self.experiment_table = VersionedTable(spark, f"{folder}/experiments", _EXPERIMENTS)
-        self.run_table = VersionedTable(spark, f"{folder}/runs", _RUNS)
-        self._catalogue = VersionedTable(spark, f"{folder}/datasets", TABLES["target_datasets"])
+        self.spark = spark
+        self._folder = HadoopFolder(spark, folder)
+        self._commits = CommitLog(spark, self._folder.child("dataset_commits"))
 
     def next_version(self) -> int:
-        tables = (self.example_table, self.experiment_table, self.run_table, self._catalogue)
-        return 1 + max(table.last_version() for table in tables)
+        """Ask for this before reading the catalogue, so that `publish` can tell whether the names are still free."""
+        return self._commits.last_version() + 1
+
+    def write(self, table: str, rows: DataFrame) -> str:
+        """Write rows without publishing them, and return their folder."""
+        folder = f"{table}/{uuid4().hex}"
+        rows.write.parquet(self._folder.child(folder))
+        return folder
 
-    def publish(self, datasets: DataFrame, version: int) -> None:
-        self._catalogue.append(datasets.select("name", "target_id", "created_at"), version)
+    def publish(self, datasets: DataFrame, version: int, written: Sequence[str] = ()) -> None:
+        """Add datasets and their `written` rows, or raise `ConcurrentCommitError` if the version is taken."""
+        entries = self.write(_DATASETS, datasets.select("name", "target_id", "created_at"))
+        self._commits.commit(version, [*self._commits.folders(version - 1), *written, entries])
 
     def catalogue(self) -> DataFrame:
-        return self._catalogue.read()
+        return self._table(_DATASETS)
 
     def examples(self) -> DataFrame:
-        return self._published(self.example_table)
+        return self._named(EXAMPLES)
 
     def experiments(self) -> DataFrame:
-        return self._published(self.experiment_table)
+        return self._named(EXPERIMENTS)
 
     def runs(self) -> DataFrame:
-        return self._published(self.run_table)
+        return self._named(RUNS)
+
+    def _table(self, name: str) -> DataFrame:
+        folders = [folder for folder in self._commits.folders() if folder.startswith(f"{name}/")]
+        return _read(self._folder, self.spark, folders, _SCHEMAS[name])
+
+    def _named(self, table: str) -> DataFrame:
+        """The rows of a table, each with its `dataset_name`."""
+        return self._table(table).join(self.catalogue().selectExpr("target_id", "name AS dataset_name"), "target_id")
+
+
+def _read(root: HadoopFolder, spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    paths = [escape_glob(root.child(folder)) for folder in folders]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
 
-    def _published(self, table: VersionedTable) -> DataFrame:
-        """The rows of catalogued datasets, each with its `dataset_name`."""
-        listed = self._catalogue.read_versioned().selectExpr("target_id", VERSION, "name AS dataset_name")
-        return table.read_versioned().join(listed, ["target_id", VERSION]).drop(VERSION)
+def _live(entries: DataFrame) -> DataFrame:
+    """Each project's last record, and the files that came with it or after it."""
+    replaced = entries.where("table IS NULL").groupBy("project").agg(F.max("version").alias("since"))
+    return lookup(entries, replaced, ["project"], "inner").where("version >= since").select(*entries.columns)

@@ -1,6 +1,5 @@
 """A Parquet table that changes in numbered, all-or-nothing writes."""
 
-import zlib
 from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
@@ -13,7 +12,6 @@ from spanlake.core.frames import no_rows
 
 VERSION = "_version"
 COMPACT_EVERY = 16
-_GROUP, _GROUPS = "group", 16
 
 
 class _Write(NamedTuple):
@@ -27,20 +25,13 @@ class VersionedTable:
 
     An interrupted write is therefore never seen, and writing a version that already exists does
     nothing. Numbering writes by batch or by run makes a job safe to repeat. No file is ever
-    deleted or overwritten.
-
-    With `growing`, writes may bring columns beyond the declared schema. With `grouped_by`, rows are laid
-    out in folders by a hash of that text column and sorted by it, so that one value can be read alone.
+    deleted or overwritten. The table has one writer, such as a stream; `commit_log` is for several.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, growing: bool = False, grouped_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self._folder = HadoopFolder(spark, folder)
         self._schema = f"{schema}, {VERSION} bigint"
-        self._growing = growing
-        self._grouped_by = grouped_by
 
     def last_version(self) -> int:
         """The highest finished version, or -1 for a new table."""
@@ -50,10 +41,6 @@ class VersionedTable:
         """Add rows, as the given version or the next one."""
         self._write(rows, version, "add")
 
-    def supplement(self, rows: DataFrame) -> None:
-        """Add rows to earlier versions, which they name in their column `VERSION`. No version number is used up."""
-        self._write(rows, max(0, self.last_version()), f"late-{uuid4().hex}")
-
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole content, as the given version or the next one."""
         self._write(rows, version, "all")
@@ -62,24 +49,11 @@ class VersionedTable:
         """The current rows, or those that were current before the given version."""
         return self.read_versioned(before).drop(VERSION)
 
-    def read_versioned(self, before: int | None = None, only: str | None = None) -> DataFrame:
-        """As `read`, with each row's version in column `VERSION`, and `only` for one value of `grouped_by` if given."""
+    def read_versioned(self, before: int | None = None) -> DataFrame:
+        """As `read`, with each row's version in column `VERSION`."""
         writes = _live([write for write in self._writes() if before is None or write.version < before])
-        if self._grouped_by is None:
-            folders = [write.name for write in writes]
-        else:
-            group = "*" if only is None else zlib.crc32(only.encode()) % _GROUPS
-            folders = [f"{write.name}/{_GROUP}={group}" for write in writes]
-        # The files of one write share their schema, so one of each is enough to find all columns.
-        samples = {folder: file for folder in folders if (file := self._folder.first_match(f"{folder}/*.parquet"))}
-        if not samples:
-            return no_rows(self.spark, self._schema)
-        schema = self._schema
-        if self._growing:
-            schema = self.spark.read.option("mergeSchema", True).parquet(*map(escape_glob, samples.values())).schema
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{escape_glob(self._folder.location)}/{folder}" for folder in samples))
-        return rows if only is None else rows.where(F.col(self._grouped_by) == only)
+        folders = [escape_glob(self._folder.child(write.name)) for write in writes]
+        return self.spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(self.spark, self._schema)
 
     def compact_if_due(self, version: int, fold: Callable[[DataFrame], DataFrame]) -> None:
         """After writing `version`, replace the content by `fold(content)` if many appends have piled up.
@@ -102,13 +76,9 @@ class VersionedTable:
         prefix = f"{version:020d}.{kind}."
         if self._writes(prefix):
             return
-        if VERSION not in rows.columns:
-            rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        if self._grouped_by:
-            grouped = rows.withColumn(_GROUP, F.crc32(F.col(self._grouped_by).cast("binary")) % _GROUPS)
-            rows = grouped.hint("rebalance", _GROUP).sortWithinPartitions(_GROUP, self._grouped_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder.child(prefix + uuid4().hex), partitionBy=_GROUP if self._grouped_by else None)
+        numbered = rows if VERSION in rows.columns else rows.withColumn(VERSION, F.lit(version).cast("long"))
+        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder.child(prefix + uuid4().hex))
 
 
 def _live(writes: list[_Write]) -> list[_Write]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.concurrency import run_together
-from spanlake.core.filesystem import list_files
 from spanlake.core.keyed import latest
-from spanlake.core.scratch import checkpoint
+from spanlake.core.listing import watch_files
+from spanlake.core.scratch import Scratch
 from spanlake.functions import json_values as js
 from spanlake.operators.outcomes import project_outcomes
 from spanlake.schemas import SPAN_TEXT_KEYS
@@ -14,7 +14,7 @@ from spanlake.sources import archive_records
 from spanlake.sources.archive import TRACES, FolderArchive, describe_paths
 from spanlake.sources.json_arrays import ArrayScan
 from spanlake.sources.ledger import FAILED, IMPORTED
-from spanlake.sources.target import TraceTarget
+from spanlake.sources.target import SPANS, TraceTarget
 from spanlake.sources.versioned_table import VERSION, VersionedTable
 from spanlake.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ class ArchiveImporter(StreamJob):
     """Reads a stream of arrivals, each a file's `path` in the archive and its `size`.
 
     A project's outcome is recorded only after its spans are written and published. Announcing a file
-    again, for instance after its project failed, replaces that project.
+    again, for instance after its project failed or when a batch is replayed, replaces that project.
     """
 
     def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
@@ -38,13 +38,13 @@ class ArchiveImporter(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with FolderArchive(self.spark, self._archive_folder, entries=batch) as archive:
             scan = archive.scan(archive.files_of(TRACES), archive_records.WATCHED_SPAN_KEYS, keep_errors=True)
-            outcomes, _ = run_together(
+            outcomes, files = run_together(
                 self.spark,
                 lambda: archive.scratch.stage(_outcomes(scan)),
-                lambda: self.target.span_table.append(archive_records.read_spans(scan), batch_id),
+                lambda: self.target.write(SPANS, archive_records.read_spans(scan)),
             )
-            self.target.publish(outcomes.where(F.col("status") == IMPORTED), batch_id)
-            self._outcomes.append(outcomes, batch_id)
+            self.target.publish(outcomes.where(F.col("status") == IMPORTED), [files])
+            self._outcomes.append(outcomes)
 
     def result(self) -> DataFrame:
         return latest(self._outcomes.read_versioned(), ["project"], _OUTCOME_COLUMNS, VERSION)
@@ -53,27 +53,18 @@ class ArchiveImporter(StreamJob):
 class ArchiveWatcher(ArchiveImporter):
     """Finds the arrivals by itself, so it is started without a stream. Files must land whole.
 
-    Every trigger lists the archive, as Spark's file source would. That source cannot serve here, since it passes
-    over empty files, which need an outcome too. A batch takes the projects that have no outcome yet or have failed.
-    Its list of files is stored before they are read, so a batch that is replayed takes the same ones.
+    Of the files that `watch_files` announces, a batch takes those whose project has no outcome yet or has failed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, archive_folder: str):
-        super().__init__(spark, folder, archive_folder)
-        self._arrivals = VersionedTable(spark, f"{folder}/arrivals", "path string, size bigint")
-
     def prepare(self) -> DataFrame:
-        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-
-    def absorb(self, _tick: DataFrame, batch_id: int) -> None:
-        if self._arrivals.last_version() < batch_id:
-            present = describe_paths(list_files(self.spark, self._archive_folder)).where(F.col("kind") == TRACES)
-            settled = self._outcomes.read().where(F.col("status") != FAILED)
-            arrived = checkpoint(present.join(settled, "project", "left_anti").select("path", "size"))
-            if arrived.isEmpty():
-                return
-            self._arrivals.replace(arrived, batch_id)
-        super().absorb(self._arrivals.read(), batch_id)
+        return describe_paths(watch_files(self.spark, self._archive_folder)).where(F.col("kind") == TRACES)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        settled = self._outcomes.read().where(F.col("status") != FAILED)
+        with Scratch(self.spark, "arrivals") as scratch:
+            arrived = scratch.stage(batch.join(settled, "project", "left_anti").select("path", "size"))
+            if not arrived.isEmpty():
+                super().absorb(arrived, batch_id)
 
 
 def _outcomes(scan: ArrayScan) -> DataFrame:

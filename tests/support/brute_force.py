@@ -431,9 +431,9 @@ def validate_archive(tables):
         of_project = re.fullmatch(
             r"projects/[^/]+/(?:project_(metadata)|(traces|evaluations|annotations))\.json", file.path
         )
-        of_dataset = re.fullmatch(r"datasets/([^/]+)/dataset_([^/]*)_(examples|experiments)\.json", file.path)
+        of_dataset = re.fullmatch(r"datasets/(?:([^/]+)/)?dataset_([^/]*)_(examples|experiments)\.json", file.path)
         match = of_project or of_dataset
-        is_catalogue = re.fullmatch(r"datasets/[^/]+/datasets\.json", file.path)
+        is_catalogue = re.fullmatch(r"datasets/(?:[^/]+/)?datasets\.json", file.path)
         kind = match[match.lastindex] if match else "catalogue" if is_catalogue else "other"
         records = None if kind in ("other", "metadata") else load_records(file.content)
         verdicts = [
@@ -442,7 +442,7 @@ def validate_archive(tables):
             ("malformed", records is None),
             ("empty", not records),
             ("missing_column", required.get(kind, set()) - set().union(*records or [])),
-            ("uncatalogued", of_dataset and of_dataset.groups()[:2] not in listed),
+            ("uncatalogued", of_dataset and of_dataset.groups("")[:2] not in listed),
         ]
         verdict = next((name for name, applies in verdicts if applies), "ok")
         yield file.path, kind, verdict, None if records is None else len(records), len(file.content.encode())
@@ -563,6 +563,46 @@ def import_traces(tables):
     return [(project, *row) for project, row in ledger.items()]
 
 
+def audit_trace_import(tables):
+    files = {human: project_files(tables, name) for human, name in ((False, "evaluations"), (True, "annotations"))}
+    for project, records in attempted_projects(tables).items():
+        span_ids = {as_text(record.get("context.span_id")) for record in records} - {None}
+        fates, bad_scores = Counter(), 0
+        for human, record in ((human, record) for human in files for record in files[human].get(project) or []):
+            span, name, kind, label, score, _ = feedback_fields(record)
+            faults = [(kind == "HUMAN") != human, span not in span_ids, not name, (label, score) == (None, None), True]
+            fates[faults.index(True)] += 1
+            bad_scores += score is None and record.get("result.score") is not None
+        unreadable = sum(found.get(project, []) is None for found in files.values())
+        documents = (value for record in records for key, value in record.items() if key.endswith(".documents"))
+        lost = sum(value is not None and documents_in(value) is None for value in documents)
+        if records:
+            yield project, fates.total(), unreadable, *(fates[fate] for fate in range(5)), bad_scores, lost
+
+
+def write_typed_projects(tables):
+    files = {human: project_files(tables, name) for human, name in ((False, "evaluations"), (True, "annotations"))}
+    for project, records in loadable_spans(tables).items():
+        typed = ((human, feedback_fields(record)) for human in files for record in files[human].get(project) or [])
+        judged = feedback_cells(fields for human, fields in typed if (fields[2] == "HUMAN") == human)
+        has_status, cells = any("status" in record for record in records), []
+        for pos, record in enumerate(records):
+            row = repaired(record) | {key: time_of(record[key]) for key in ("start_time", "end_time") if key in record}
+            row |= {} if has_status else {"status": record.get("status_code")}
+            row |= {key[1]: value for key, value in judged.items() if key[0] == as_text(record.get("context.span_id"))}
+            cells += [(pos, column, value) for column, value in row.items() if value is not None]
+        for column, found in group(cells, lambda cell: cell[1]).items():
+            values = [value for *_, value in found]
+            column_type = {float: "double", datetime: "timestamp"}.get(type(values[0])) or column_type_of(values)
+            for pos, _, value in found:
+                if column_type == "string":
+                    value = cell(value)["value"]
+                elif isinstance(value, Number):
+                    value = int(value.text) if column_type == "bigint" else float(value.text)
+                kinds = ("string", "bigint", "double", "boolean", "timestamp")
+                yield project, pos, column, column_type, *(value if kind == column_type else None for kind in kinds)
+
+
 def time_of(value):
     if isinstance(value, Number):
         return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(milliseconds=int(value.text))

@@ -4,6 +4,7 @@ import json
 import time
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -38,7 +39,7 @@ def feedback_table(archive):
     ],
 )
 def test_files_read_in_tiny_ranges_give_the_same_rows(spark, awkward, awkward_archive, read, expected):
-    with FolderArchive(spark, awkward_archive, flat_datasets=False, range_bytes=97) as archive:
+    with FolderArchive(spark, awkward_archive, flat_datasets=read is archive_audit.validate, range_bytes=97) as archive:
         assert_same_rows(read(archive), list(expected(awkward)))
 
 
@@ -144,8 +145,8 @@ def test_a_multipart_upload_is_made_by_many_tasks(spark, tmp_path, settings, mon
     for module in (fragments, json_documents):
         store = partial(SubTreeFileSystem, str(tmp_path), LocalFileSystem())
         monkeypatch.setattr(module, "open_location", lambda _root: (store(), "bucket"))
-    for name, value in {"joining_method": lambda _root: fragments.MULTIPART, "s3_client": StandInClient}.items():
-        monkeypatch.setattr(fragments, name, value)
+    monkeypatch.setattr(json_documents, "joining_method", lambda *_arguments: fragments.MULTIPART)
+    monkeypatch.setattr(fragments, "s3_client", StandInClient)
     monkeypatch.setattr(fragments, "_RANGE_BYTES", 1000)
     records = spark.range(3000).selectExpr("id AS ord", "'big.json' AS path", "string(id) AS text")
     write_arrays(records, records.select("path").distinct(), tmp_path, ["ord"])
@@ -158,13 +159,13 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path,
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(fragments, "_RANGE_BYTES", 777)
 
-    def choose_method(root):
+    def choose_method(_spark, root):
         # Hadoop's local file system concatenates as HDFS does, once its checksum layer is taken off.
         root._fs = root._fs.getRawFileSystem()
         assert root.can_concatenate()
         return method
 
-    monkeypatch.setattr(fragments, "joining_method", choose_method)
+    monkeypatch.setattr(json_documents, "joining_method", choose_method)
     records = spark.range(3000).selectExpr(
         "-id AS ord", "if(id < 2900, 'big', string(id)) || '.json' AS path", "string(id) AS text"
     )
@@ -177,6 +178,14 @@ def test_a_document_written_by_many_tasks_is_whole_and_in_order(spark, tmp_path,
     assert {path: json.loads(text) for path, text in files_in(tmp_path).items()} == expected
 
 
+def test_a_copy_by_one_task_is_made_only_on_request(spark, settings):
+    store = SimpleNamespace(location="abfss://archive", can_concatenate=lambda: False)
+    with pytest.raises(ValueError, match="appendInOneTask"):
+        fragments.joining_method(spark, store)
+    settings({fragments.APPEND_SETTING: "true"})
+    assert fragments.joining_method(spark, store) == fragments.APPEND
+
+
 def test_tasks_that_die_halfway_and_are_retried_write_nothing_twice(spark, tmp_path):
     def die_once(batches):
         yield from batches

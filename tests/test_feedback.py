@@ -6,13 +6,14 @@ import pytest
 
 from spanlake.operators import feedback
 from spanlake.operators.annotation_release import span_readiness
-from spanlake.operators.wide import ANNOTATION, EVAL, widen
+from spanlake.operators.wide import ANNOTATION, EVAL, with_cells
 from spanlake.plans.annotation_load import AnnotationQueue, load_annotations, load_feedback
 from spanlake.plans.upserts import EvaluationStore
 from spanlake.queries import sql_for
 from spanlake.queries.feedback import pivot_evaluations
 from spanlake.sources import versioned_table
 from spanlake.sources.tables import SourceTables
+from spanlake.sources.wide_table import WideTable
 from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
 
 NOW = datetime(2024, 4, 1, tzinfo=UTC)
@@ -39,8 +40,9 @@ def judgements(spark):
     return frame(spark, "feedback", [dict(zip(columns, row)) for row in rows])
 
 
-def test_each_evaluation_field_is_overwritten_separately(judgements):
-    wide = widen(feedback.evaluations_by_span(judgements), EVAL).drop("project")
+def test_each_evaluation_field_is_overwritten_separately(judgements, tmp_path):
+    rows = with_cells(feedback.evaluations_by_span(judgements), EVAL)
+    wide = WideTable.write(rows, tmp_path / "wide").read().drop("project")
     assert wide.columns == [
         "span_id",
         "eval.qa_check.label",
@@ -51,8 +53,9 @@ def test_each_evaluation_field_is_overwritten_separately(judgements):
     assert_same_rows(wide, [("s1", "good", 0.0, "first", None), ("s2", None, None, None, "")])
 
 
-def test_notes_are_joined_across_names_but_keep_no_span_alive(judgements):
-    wide = widen(feedback.annotations_by_span(judgements), ANNOTATION).drop("project")
+def test_notes_are_joined_across_names_but_keep_no_span_alive(judgements, tmp_path):
+    rows = with_cells(feedback.annotations_by_span(judgements), ANNOTATION)
+    wide = WideTable.write(rows, tmp_path / "wide").read().drop("project")
     assert wide.columns == ["span_id", "annotation.rating.label", "annotation.rating.score", "annotation.notes"]
     assert_same_rows(wide, [("s1", "down", 1.0, "a |  | b"), ("s3", " ", None, "c")])
 
@@ -73,7 +76,7 @@ def test_every_one_of_a_thousand_names_is_written_as_a_column(spark, tmp_path):
     cells = pivot_evaluations(spark, tables.folder, tmp_path / "out")
     assert_same_rows(cells, tables.sql(sql_for("pivot_evaluations")))
     expected = {"project", "span_id", "eval.z.label", *(f"eval.n{number}.score" for number in range(1000))}
-    assert set(spark.read.parquet(f"{tmp_path}/out/evaluations").columns) == expected
+    assert set(spark.read.parquet(f"{tmp_path}/out/evaluations", mergeSchema=True).columns) == expected
 
 
 def test_merging_the_same_evaluations_again_changes_no_value(spark, awkward, tmp_path, monkeypatch):

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from spanlake import cli
-from spanlake.core.filesystem import list_files
+from spanlake.core.listing import list_files
 from spanlake.operators import feedback
 from spanlake.operators.examples import field_rows
 from spanlake.operators.wide import drop_empty_columns
@@ -15,8 +15,9 @@ from spanlake.plans.dataset_import import import_datasets
 from spanlake.plans.trace_import import import_traces, load_held_annotations
 from spanlake.sources import json_segments
 from spanlake.sources.archive import FolderArchive
-from spanlake.sources.target import DatasetTarget, TraceTarget
+from spanlake.sources.target import SPANS, DatasetTarget, TraceTarget
 from tests.support import brute_force
+from tests.support.records import filled, judgement, span
 from tests.support.tables import assert_same_rows, frame, write_archive, write_tables
 
 
@@ -25,25 +26,10 @@ def no_waiting(monkeypatch):
     monkeypatch.setattr(json_segments, "_RETRY_WAITS", (0, 0))
 
 
-def span(span_id, **others):
-    return {"context.span_id": span_id, "context.trace_id": "t", "name": "chat", **others}
-
-
-def judgement(span_id, name, kind, label=None, score=None, explanation=None):
-    own = {"context.span_id": span_id, "annotation_name": name, "annotator_kind": kind}
-    return own | {"result.label": label, "result.score": score, "result.explanation": explanation}
-
-
 def crash(*_arguments):
     raise OSError("made-up failure for the test")
 
 
-def filled(rows):
-    """Rows as dicts of their non-null columns."""
-    found = rows.toArrow().to_pylist(maps_as_pydicts="strict")
-    return [{name: value for name, value in row.items() if value is not None} for row in found]
-
-
 def run_traces(spark, folder, entries=None):
     with FolderArchive(spark, folder / "archive", entries=entries) as archive:
         import_traces(archive, TraceTarget(spark, folder / "target"), folder)
@@ -134,7 +120,7 @@ def test_held_annotations_load_once_when_their_span_is_there_and_young_enough(sp
     assert report() == {"project_name": "p", "loaded": 0, "pending": 1, "expired": 1}
     assert set((tmp_path / "target").rglob("*")) == written
 
-    target.amend(target.span_table, spark.sql("SELECT 'p' AS project, 4L AS pos, 'late' AS span_id"))
+    target.amend(SPANS, spark.sql("SELECT 'p' AS project, 4L AS pos, 'late' AS span_id"))
     for _ in range(2):
         assert cli.main(["load-annotations", *folders[:2]]) == 0
     assert report() == {"project_name": "p", "loaded": 2, "pending": 0, "expired": 0}
