@@ -1,5 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame."""
 
+from collections.abc import Callable
+from datetime import UTC, datetime
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +10,19 @@ from pyspark.sql import functions as F
 from spanlake.core.scratch import Scratch, output_folder
 from spanlake.llm import embedding_dedup, packing, quality, repeated_passages, secret_scan, token_store
 from spanlake.llm.bpe import BpeCodec
+from spanlake.llm.fixity import audit_replicas
 from spanlake.llm.line_dedup import LineIndex
 from spanlake.llm.lsh_forest import LshForest
 from spanlake.llm.resampling import Resampler
 from spanlake.llm.search import SearchIndex
 from spanlake.llm.tokenizing import tokenizer_path
 from spanlake.llm.toxicity import ToxicityModel
+from spanlake.llm.warc import write_warc
 from spanlake.sources.tables import SourceTables
 
 TOKENIZER = "word_bpe_49k.json"
-END_ID = 2
+END_ID, PAD_ID = 2, 0
+CAPTURED = datetime(2024, 2, 15, tzinfo=UTC)
 TOXIC_FROM = 0.3
 
 
@@ -91,6 +96,15 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replica_damage(spark: SparkSession, folder: str, replicate: Callable[[str, str], object]) -> DataFrame:
+    """Archive all pages as WARC files, have `replicate` copy that folder to another, and audit the copy; its faults."""
+    with Scratch(spark, "replicas") as scratch:
+        original, copy = scratch.path("original"), scratch.path("copy")
+        write_warc(read_table(spark, folder, "pages"), original, CAPTURED)
+        replicate(original, copy)
+        return audit_replicas(spark, original, {"copy": copy})
+
+
 def dropped_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the long lines that three or more documents share; how many each loses, and a digest of the rest."""
     docs = read_table(spark, folder)

@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid5
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spanlake.core.filesystem import HadoopFolder, open_location
-from spanlake.core.listing import list_files
 from spanlake.core.keyed import total
+from spanlake.core.listing import list_files
 from spanlake.core.scratch import checkpoint
 
 _RECORDS = pa.schema(
@@ -40,7 +40,8 @@ _RECORDS = pa.schema(
 )
 _GZIP_FORMAT, _GZIP_MAGIC = 31, b"\x1f\x8b\x08"
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
-_STEP_BYTES, _HEADER_BYTES, _BUFFER_BYTES = 2**13, 2**16, 2**20
+_VERSION, _BLANK_LINE = b"WARC/", b"\r\n\r\n"
+_STEP_BYTES, _BUFFER_BYTES = 2**13, 2**20
 _BATCH_ROWS = 4096
 
 
@@ -48,8 +49,11 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, file_bytes: in
     """Write one `resource` record per row of `page_id`, `url` and `html` to a new folder, and return their number.
 
     Each task writes its own pages in order of id, and starts a new file after `file_bytes`. Names and contents
-    follow from the rows, so a task that is run again writes the same files. A null page is an empty one, a null
-    URL is `about:blank`, and repeated rows give repeated records. Other columns are ignored; no rows give no files.
+    follow from the rows, so a task that is run again writes the same files. Every attempt writes under a hidden
+    name of its own and renames a file once it is whole, so no cut file ever has the name of a WARC file.
+
+    A null page is an empty one, a null URL is `about:blank`, and repeated rows give repeated records. A very long
+    page or URL is written whole, in one record. Other columns are ignored; no rows give no files.
     """
     archive = HadoopFolder(pages.sparkSession, folder)
     if archive.size_of("."):
@@ -65,7 +69,7 @@ def scan_records(spark: SparkSession, folder: str, split_bytes: int = 2**25) ->
 
     Records that are `readable` also have their `record_id` and `target_uri`. Bytes that belong to no such record
     form an unreadable entry up to the next one, and so does an empty file, so every stored byte is under a digest.
-    Files are read in ranges of `split_bytes`, and records of any size in small steps.
+    Files are read in ranges of `split_bytes`, and records of any size in small steps. Headers are read whole.
     """
     root = HadoopFolder(spark, folder).location
     files = checkpoint(list_files(spark, root).where(F.col("path").endswith(".warc.gz")))
@@ -96,12 +100,19 @@ def _write_files(root: str, date: str, file_bytes: int, batches: Iterator[pa.Rec
     written = 0
     for number, first in enumerate(records):
         name = f"{base}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
-        with filesystem.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as file:
-            for record in chain([first], records):
-                file.write(record)
-                written += 1
-                if file.tell() >= file_bytes:
-                    break
+        draft = f"{base}/.{uuid4().hex}.open"
+        file = filesystem.open_output_stream(draft, buffer_size=_BUFFER_BYTES)
+        try:
+            with file:
+                for record in chain([first], records):
+                    file.write(record)
+                    written += 1
+                    if file.tell() >= file_bytes:
+                        break
+        except Exception:
+            filesystem.delete_file(draft)
+            raise
+        filesystem.move(draft, name)
     yield pa.record_batch({"records": [written]})
 
 
@@ -143,22 +154,27 @@ def _next_record(file: io.BufferedReader, start: int, stop: int) -> dict | None:
 
 def _record_at(file: io.BufferedReader, offset: int) -> dict | None:
     """The record that starts here, if the bytes are a whole gzip member with a right checksum and a WARC header."""
-    inflater, digest, opening, length = zlib.decompressobj(_GZIP_FORMAT), hashlib.sha256(), b"", 0
+    inflater, digest, length = zlib.decompressobj(_GZIP_FORMAT), hashlib.sha256(), 0
+    opening, in_header = bytearray(), True
     file.seek(offset)
     while not inflater.eof:
         stored = file.read(_STEP_BYTES)
         if not stored:
             return None
         try:
-            opening += inflater.decompress(stored)[: _HEADER_BYTES - len(opening)]
+            inflated = inflater.decompress(stored)
         except zlib.error:
             return None
+        if in_header:
+            searched = max(0, len(opening) - len(_BLANK_LINE))
+            opening += inflated
+            in_header = _VERSION.startswith(opening[: len(_VERSION)]) and opening.find(_BLANK_LINE, searched) < 0
         used = len(stored) - len(inflater.unused_data)
         digest.update(stored[:used])
         length += used
-    if not opening.startswith(b"WARC/"):
+    if not opening.startswith(_VERSION):
         return None
-    lines = opening.partition(b"\r\n\r\n")[0].decode(errors="replace").split("\r\n")
+    lines = opening.partition(_BLANK_LINE)[0].decode(errors="replace").split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     names = {"record_id": fields.get("warc-record-id"), "target_uri": fields.get("warc-target-uri")}
     return {"offset": offset, "length": length, "digest": digest.digest(), "readable": True, **names}

@@ -3,11 +3,15 @@
 import gzip
 import random
 import shutil
+import zlib
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
+from spanlake.llm import queries, warc
 from spanlake.llm.fixity import MerkleTree, audit_replicas, differing_nodes, locate_damage
 from spanlake.llm.warc import scan_records, write_warc
 from tests.llm.documents import prose, with_clashing_columns
@@ -32,6 +36,48 @@ def records(spark, original):
     return sorted(scan_records(spark, str(original)).collect())
 
 
+def test_the_query_reports_every_damaged_record_and_no_other(spark, sample):
+    expected = []
+
+    def copy_with_damage(*folders):
+        for path in Path(shutil.copytree(*(folder.removeprefix("file:") for folder in folders))).iterdir():
+            content, offset, rng = bytearray(path.read_bytes()), 0, random.Random(path.name)
+            while offset < len(content):
+                inflater = zlib.decompressobj(31)
+                inflater.decompress(content[offset:])
+                end = len(content) - len(inflater.unused_data)
+                if rng.random() < 0.1:
+                    content[rng.randrange(offset, end)] ^= 1
+                    expected.append(("copy", path.name, offset, end - offset))
+                offset = end
+            path.write_bytes(content)
+
+    found = queries.replica_damage(spark, sample.folder, copy_with_damage).collect()
+    assert expected and sorted(row[:4] for row in found) == sorted(expected)
+
+
+def test_a_very_long_uri_comes_back_whole(spark, tmp_path):
+    url = "https://example.org/" + random.Random(0).randbytes(35_000).hex()
+    write_warc(spark.createDataFrame([(1, url, "page")], SCHEMA).coalesce(1), str(tmp_path), CAPTURED)
+    assert [record.target_uri for record in scan_records(spark, str(tmp_path)).collect()] == [url]
+
+
+def test_a_task_that_fails_within_a_file_leaves_no_cut_one(spark, original, tmp_path, monkeypatch):
+    record = warc._record
+
+    def fail_once(page_id, *others):
+        if page_id == 0:
+            assert all(path.read_bytes() == (original / path.name).read_bytes() for path in tmp_path.glob("*.gz"))
+        if page_id == 100 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure for the test")
+        return record(page_id, *others)
+
+    monkeypatch.setattr(warc, "_record", fail_once)
+    write_warc(spark.createDataFrame(PAGES, SCHEMA).coalesce(1), str(tmp_path), CAPTURED, file_bytes=130_000)
+    retried, plain = ({path.name: path.read_bytes() for path in folder.iterdir()} for folder in (tmp_path, original))
+    assert retried == plain
+
+
 def test_files_are_standard_and_hold_every_page(original):
     content, bodies = b"".join(gzip.decompress(path.read_bytes()) for path in original.iterdir()), []
     while content:
