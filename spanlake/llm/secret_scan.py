@@ -4,6 +4,10 @@ Two second-order Markov models over characters are trained from labelled samples
 strings and one of ordinary identifiers. A long run of key characters is reported when the random
 model explains it better, by a log-likelihood ratio of at least some bits per character. The words of a
 path or a name can outweigh a key inside it, so the stretches between such words are judged as well.
+
+Some things are never put to the models, because they are no keys however unlike words they look: rules and
+underlines, runs of only a few different letters or digits, and UUIDs. A UUID that is assigned to a word such as
+`token` is still found, by that pattern.
 """
 
 import re
@@ -34,6 +38,10 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
 _MIN_RANDOM = 16
 _CANDIDATE = re.compile(f"[A-Za-z0-9+/_-]{{{_MIN_RANDOM},}}")
+_UUID = "(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
+_RULE_OR_UUID = re.compile("[+/_-]{3,}|" + _UUID, re.IGNORECASE | re.ASCII)
+# About one random string of 16 hex digits in a thousand has fewer different characters.
+_MIN_VARIETY = 7
 _PART = re.compile("[A-Za-z0-9+]+")
 # Shorter parts of a key look like words too often.
 _MIN_WORD = 4
@@ -100,14 +108,13 @@ class SecretScanner:
         """The secrets in a text by start and kind. A random string within a pattern's span is not listed again."""
         assignments = _ASSIGNMENT.finditer(text)
         found = [Span("assign", *match.span(1)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
-        candidates = list(_CANDIDATE.finditer(text))
-        for run in candidates:
+        for run in _CANDIDATE.finditer(text):
             found += [Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text, *run.span())]
             found += [Span("hex", *match.span()) for match in _HEX.finditer(text, *run.span())]
         covered = np.zeros(len(text), bool)
         for span in found:
             covered[span.start : span.end] = True
-        for run in candidates:
+        for run in _CANDIDATE.finditer(_RULE_OR_UUID.sub(lambda match: " " * len(match[0]), text)):
             found += [span for span in self._random_spans(run) if not covered[span.start : span.end].all()]
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
 
@@ -123,7 +130,8 @@ class SecretScanner:
                 yield Span("random", start, end)
 
     def _is_random(self, candidate: str) -> bool:
-        return len(candidate) >= _MIN_RANDOM and self.bits_per_character(candidate) >= self.min_bits_per_character
+        is_varied = len(candidate) >= _MIN_RANDOM and len(set(filter(str.isalnum, candidate))) >= _MIN_VARIETY
+        return is_varied and self.bits_per_character(candidate) >= self.min_bits_per_character
 
     def _is_word(self, part: str) -> bool:
         return len(part) >= _MIN_WORD and self.bits_per_character(part) < 0
@@ -220,6 +228,10 @@ def _identifier(words: Column, seed: Column) -> Column:
         F.concat_ws("-", *parts, F.substring(number, 1, 4), F.substring(number, 5, 2)),
         F.concat_ws("/", parts[0], F.concat(parts[1], F.substring(number, 1, 1)), titled[2]),
         number,
+        F.format_string("__%s%s__", *parts[:2]),
+        F.format_string("_%s__%s_%s", titled[0], *parts[1:]),
+        F.format_string("--%s-%s", *parts[:2]),
+        F.format_string("/%s/%s+%s/", *parts),
     )
     return _pick(styles, seed)
 

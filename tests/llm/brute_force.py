@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -144,3 +145,36 @@ def importance(texts, targets, longest, buckets, percent, min_words, seed):
 def tf_idf(text, idf):
     weights = {term: (1 + math.log(tf)) * idf[term] for term, tf in Counter(terms(text)).items() if term in idf}
     return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+
+def markov_bits(text, samples):
+    """log2 of a text's likelihood under triples that back off to pairs, and those to pairs of character classes."""
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "/_-", "+", "^")
+    class_of = {character: members for members in classes for character in members}
+    seen, bits = [("^^" + sample)[at : at + 3] for sample in samples for at in range(len(sample))], 0
+    for first, second, third in (("^^" + text)[at : at + 3] for at in range(len(text))):
+        following = [class_of[triple[2]] for triple in seen if class_of[triple[1]] == class_of[second]]
+        chance = by_class = (following.count(class_of[third]) + 1) / (len(following) + 6) / len(class_of[third])
+        for context in (second, first + second):
+            following = [triple[2] for triple in seen if triple[:2].endswith(context)]
+            chance = (following.count(third) + 20 * chance) / (len(following) + 20)
+        bits += math.log2(0.75 * chance + 0.25 * by_class)
+    return bits
+
+
+def best_fit(sizes, costs):
+    """Of equally tight sequences, the one that was last added to takes a piece."""
+    rooms, used, sequences, positions = [], [], [], []
+    for at, size in enumerate(sizes):
+        sequence = min((own for own in reversed(sequences) if rooms[own] >= size), key=rooms.__getitem__, default=None)
+        if sequence is None:
+            spare = {length: sum(other for other in sizes[at + 1 :] if size + other <= length) for length in costs}
+            held = {length: min(length, size + max(0, spare[length] - sum(rooms))) for length in costs}
+            rooms.append(min((costs[length] / held[length], length) for length in costs if length >= size)[1])
+            used.append(0)
+            sequence = len(used) - 1
+        sequences.append(sequence)
+        positions.append(used[sequence])
+        used[sequence] += size
+        rooms[sequence] -= size
+    return sequences, positions, [min((costs[fit], fit) for fit in costs if fit >= held)[1] for held in used]

@@ -1,8 +1,10 @@
 """Every credential in this file is made up for the tests."""
 
+import math
 import os
 import random
 import string
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -75,6 +77,34 @@ def test_held_out_identifiers_are_left_alone(scanner, spark):
         assert len([name for name in names if scanner.spans(form.format(name))]) <= 0.02 * len(names)
 
 
+def test_markup_dunder_names_and_uuids_pass_unchanged(spark, scanner):
+    rng = random.Random(3)
+    dunders = {name for owner in (object, type, int, dict, os, Counter) for name in dir(owner) if name.startswith("__")}
+    texts = [
+        "| name             | value            |\n|------------------|:----------------:|",
+        "+------------------+---+-+-+-+-+-+-+-+-+-+-+-+",
+        "A long heading here\n-------------------",
+        *(mark * 40 for mark in "_/+-Xz"),
+        "// ----------------- section ------------------ //",
+        "-----BEGIN-----, hahahahahahahahahaha, --disable-everything-else, _Parser__read_next_block",
+        *(f"value.{name}() in docs/reference/{name}" for name in dunders),
+        *(f"GET /orders/{uuid.UUID(int=rng.getrandbits(128))}/items" for _ in range(50)),
+    ]
+    assert dict(redact_secrets(frame(spark, enumerate(texts)), scanner).collect()) == dict(enumerate(texts))
+    assert scanner.spans(f"token: {uuid.UUID(HEX)}") == [("assign", 7, 43)]
+    assert scanner.spans(f"-----{UNMARKED_KEY}-----") == [("random", 5, 29)]
+
+
+def test_the_ratio_is_that_of_two_plain_markov_models(spark):
+    rng, alphabet = random.Random(4), string.ascii_letters + string.digits + "+/_-"
+    samples = {True: ["".join(rng.choices(alphabet, k=20)) for _ in range(40)], False: dir(dict) + dir(random)}
+    rows = [(sample, label) for label in samples for sample in samples[label]]
+    trained = SecretScanner.train(spark.createDataFrame(rows, "sample string, is_random boolean"))
+    for text in (UNMARKED_KEY, "__getattribute__", "a+b/C-9", samples[True][0]):
+        expected = brute_force.markov_bits(text, samples[True]) - brute_force.markov_bits(text, samples[False])
+        assert math.isclose(trained.bits_per_character(text) * len(text), expected, abs_tol=1e-3)
+
+
 def test_the_verdict_comes_from_the_labels(spark):
     samples = [("abab" * 9, True), ("x?y" * 9, False), (None, True), ("zzzz", None), ("", False)]
     trained = SecretScanner.train(spark.createDataFrame(samples, "sample string, is_random boolean"))
