@@ -11,7 +11,7 @@ from spanlake.core.scratch import output_folder
 from spanlake.llm import packing, quality, secret_scan
 from spanlake.llm.line_dedup import LineIndex
 from spanlake.llm.lsh_forest import LshForest
-from spanlake.llm.queries import TOKENIZER, read_table
+from spanlake.llm.queries import END_ID, PAD_ID, TOKENIZER, read_table
 from spanlake.llm.tokenizing import tokenizer_path
 
 
@@ -36,8 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document with an id its place in a training sequence. Rows that share an id count once."""
-    return packing.pack_documents(docs, tokenizer_path(TOKENIZER))
+    """Pack the tokens of every document with an id into training sequences. Rows that share an id count once."""
+    return packing.training_sequences(docs, tokenizer_path(TOKENIZER), END_ID, PAD_ID)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the `documents` table in `sf_dir`, and return the plan of the packed sequences.
+    """Apply the stages to the `documents` table in `sf_dir`, and return the filled training sequences.
 
     Each stage's result is written as Parquet to `<output>/<stage>` and read again for the next. Without
     `output`, a new folder below `spark.checkpoint.dir` is used.

@@ -12,7 +12,8 @@ independently. Each group is a fair sample of the corpus and wastes only its las
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -21,10 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.llm.arrays import binary_array, list_lengths, lists, offsets_of, ranges
 from spanlake.llm.corpus import identified_texts, single_step
-from spanlake.llm.tokenizing import count_tokens
+from spanlake.llm.tokenizing import SharedEncoder, count_tokens, library_encoder
 
 _PLAN = "doc_id long, doc_start long, n_tokens long, sequence_id long, sequence_length long, position long"
+_SEQUENCES = """sequence_id long, n_tokens long, doc_ids array<long>, doc_starts array<long>, starts array<long>,
+                ids binary"""
+_LONGEST_FIRST = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_start", "ascending")]
+# What a document weighs in its group besides its text.
+_ROW_BYTES = 256
 
 
 def training_cost(length: int) -> float:
@@ -99,8 +106,7 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = COSTS, group_p
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_start", "ascending")]
-        group = group.drop_columns("group").sort_by(order)
+        group = group.drop_columns("group").sort_by(_LONGEST_FIRST)
         sequence, position, chosen = map(np.array, best_fit(group["n_tokens"].to_pylist(), costs))
         sequence_id = sequence * groups + key[0].as_py()
         added = {"sequence_id": sequence_id, "sequence_length": chosen[sequence], "position": position}
@@ -121,6 +127,33 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, costs: Mapping[int, flo
     return pack_lengths(single_step(counted.withColumn("n_tokens", F.col("n_tokens") + 1)), costs)
 
 
+def training_sequences(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    pad_id: int,
+    costs: Mapping[int, float] = COSTS,
+    group_bytes: int = 12 * 2**20,
+) -> DataFrame:
+    """Tokenize, pack and fill at once. Each text is encoded once, and its ids are shuffled once, to their group.
+
+    A sequence has its `ids` as little-endian uint32: `n_tokens` real ones, then padding. Its pieces are from the
+    documents `doc_ids`, begin at `doc_starts` in those, and stand at `starts` in the sequence. A group has the pieces
+    of about `group_bytes` of text. Odd rows are treated as in `pack_documents`, and no documents give no sequences.
+    """
+    texts = identified_texts(docs)
+    groups = (texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0) // group_bytes + 1
+    cut = partial(_cut_into_pieces, library_encoder(docs.sparkSession, tokenizer_file), end_id, max(costs))
+    pieces = texts.mapInArrow(cut, "doc_id long, doc_start long, n_tokens long, ids binary")
+
+    def fill_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        filled = _filled(group.sort_by(_LONGEST_FIRST), costs, pad_id)
+        return filled.add_column(0, "sequence_id", [np.arange(len(filled)) * groups + key[0].as_py()])
+
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "doc_start"), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(fill_group, _SEQUENCES)
+
+
 def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     """Carry a plan out with the rows of `token_store.read_token_store`.
 
@@ -134,3 +167,32 @@ def fill_sequences(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(joined, F.col("sequence_length") * 4, F.lit(pad_id.to_bytes(4, "little")))
     return sequences.select("sequence_id", F.col("pieces.position").alias("starts"), padded.alias("ids"))
+
+
+def _cut_into_pieces(
+    encoder: SharedEncoder, end_id: int, longest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of some texts, with their `ids` as unsigned numbers of the fewest bytes that hold them."""
+    for doc_ids, ids in encoder.encode(batches):
+        lengths = list_lengths(ids) + 1
+        stream = np.insert(ids.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
+        stream, pieces = stream.astype(np.min_scalar_type(stream.max())), -(-lengths // longest)
+        doc, doc_start = np.repeat(np.arange(len(ids)), pieces), ranges(0, pieces) * longest
+        offsets = np.append(offsets_of(lengths)[doc] + doc_start, len(stream))
+        places = {"doc_id": doc_ids.take(doc), "doc_start": doc_start, "n_tokens": np.diff(offsets)}
+        yield pa.record_batch(places | {"ids": binary_array(stream.view(np.uint8), offsets * stream.itemsize)})
+
+
+def _filled(pieces: pa.Table, costs: Mapping[int, float], pad_id: int) -> pa.Table:
+    sizes = pieces["n_tokens"].to_pylist()
+    sequence, position, lengths = map(np.array, best_fit(sizes, costs))
+    offsets, ids = offsets_of(lengths), np.full(lengths.sum(), pad_id, "<u4")
+    for start, size, own in zip(offsets[sequence] + position, sizes, pieces["ids"].to_pylist()):
+        ids[start : start + size] = np.frombuffer(own, f"u{len(own) // size}")
+    order, firsts = np.lexsort((position, sequence)), offsets_of(np.bincount(sequence))
+    places = {"doc_ids": pieces["doc_id"].to_numpy(), "doc_starts": pieces["doc_start"].to_numpy(), "starts": position}
+    return pa.table(
+        {"n_tokens": np.bincount(sequence, sizes).astype(np.int64)}
+        | {name: lists(firsts, values[order]) for name, values in places.items()}
+        | {"ids": binary_array(ids.view(np.uint8), offsets * ids.itemsize)}
+    )

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 
 from spanlake.llm import packing, queries
 from spanlake.llm.token_store import read_token_store, write_token_store
+from tests.llm import brute_force
 from tests.llm.documents import ODD_ROWS, ODD_TEXTS, frame, prose
 
 LINEAR = {8: 8, 16: 16, 32: 32}
@@ -32,6 +34,34 @@ def token_counts(tokenizer, texts):
     return {key: len(encoding) + 1 for key, encoding in zip(texts, encoded)}
 
 
+def fill_of_sound_sequences(sequences, tokenizer, texts, pad_id, costs=packing.COSTS):
+    """Check that the sequences hold the library's ids of every text and only padding besides, in a sound plan."""
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    streams, plan = {key: [*encoding.ids, queries.END_ID] for key, encoding in zip(texts, encoded)}, []
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert set(ids[row.n_tokens :]) <= {pad_id}
+        for key, doc_start, start, end in zip(row.doc_ids, row.doc_starts, row.starts, [*row.starts[1:], row.n_tokens]):
+            assert ids[start:end] == streams[key][doc_start : doc_start + end - start]
+            place = {"sequence_id": row.sequence_id, "sequence_length": len(ids), "position": start}
+            plan.append(SimpleNamespace(doc_id=key, doc_start=doc_start, n_tokens=end - start, **place))
+    return fill_of_sound_plan(plan, {key: len(stream) for key, stream in streams.items()}, costs)
+
+
+def test_best_fit_equals_a_naive_version_on_random_sizes_and_costs():
+    rng = random.Random(1)
+    for _ in range(500):
+        costs = {length: rng.randint(1, 2 * length) for length in rng.sample(range(4, 60), rng.randint(1, 4))}
+        sizes = sorted((rng.randint(1, rng.choice(list(costs))) for _ in range(rng.randrange(40))), reverse=True)
+        assert packing.best_fit(sizes, costs) == brute_force.best_fit(sizes, costs)
+
+
+def test_sequences_are_filled_in_many_groups_from_odd_rows(spark, tokenizer, tokenizer_file):
+    docs = frame(spark, ODD_ROWS, clashing=True)
+    sequences = packing.training_sequences(docs, tokenizer_file, queries.END_ID, 70_000, LINEAR, group_bytes=50_000)
+    assert fill_of_sound_sequences(sequences.collect(), tokenizer, ODD_TEXTS, 70_000, LINEAR) > 0.99
+
+
 def test_a_piece_goes_where_it_leaves_least_room():
     assert packing.best_fit([12, 10, 6, 4], {16: 16}) == ([0, 1, 1, 0], [0, 0, 10, 12], [16, 16])
 

@@ -8,7 +8,7 @@ import corpus_pipeline
 from spanlake.llm import queries
 from tests.llm import brute_force
 from tests.llm.documents import CLASHING_COLUMNS, ODD_ROWS, ODD_TEXTS, frame
-from tests.llm.test_packing import fill_of_sound_plan, token_counts
+from tests.llm.test_packing import fill_of_sound_sequences
 
 STAGES = dict(corpus_pipeline.STAGES)
 IDS_AFTER = {
@@ -20,7 +20,7 @@ IDS_AFTER = {
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, sample_texts, tokenizer, tmp_path):
-    plan = corpus_pipeline.run(spark, sample.folder, str(tmp_path)).collect()
+    sequences = corpus_pipeline.run(spark, sample.folder, str(tmp_path)).collect()
 
     def texts_after(stage):
         table = pq.read_table(tmp_path / stage).to_pydict()
@@ -36,7 +36,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample, sample_text
     assert distinct == {key: trimmed[key] for key, _, _, kept in classes if kept} != trimmed
     assert all((redacted[key] != text) == bool(brute_force.pattern_spans(text)) for key, text in distinct.items())
     assert redacted != distinct and not any(map(brute_force.pattern_spans, redacted.values()))
-    assert fill_of_sound_plan(plan, token_counts(tokenizer, redacted)) > 0.99
+    assert fill_of_sound_sequences(sequences, tokenizer, redacted, queries.PAD_ID) > 0.99
 
 
 @pytest.mark.parametrize("name", IDS_AFTER)
