@@ -4,11 +4,14 @@ A document's signature gives it one label per tree. A tree is the prefix trie of
 rows sorted by prefix, so that the documents below a node stand together. Two documents are candidates
 if they share a node, and a pair of similarity `s` shares one of depth `d` with probability `s**d`.
 
-Long prefixes give few false candidates and short ones give recall, so depths follow the data:
-
-1. Where a sub-trie holds few documents, its prefixes are shortened all the way, which costs next to nothing.
-2. In crowded sub-tries, which boilerplate causes, a document starts from its whole labels and shortens them
-   a level at a time, only until all its trees together reach the target recall.
+Each tree is sorted by whole label, and one pass compares every label with its neighbours. The longer of the two
+common prefixes is the deepest node at which a document has company, and that is where it starts from. Long prefixes
+give few false candidates and short ones give recall, so how far it ascends follows the data:
+
+1. Where a sub-trie holds few documents, the prefix is shortened to that of each further neighbour in turn, until
+   the next one lies beyond `min_depth`. This costs next to nothing.
+2. In crowded sub-tries, which boilerplate causes, a document shortens its prefixes a level at a time, only until
+   all its trees together reach the target recall.
 3. A crowded sub-trie is cut at the shortest prefix that any of its documents needs.
 
 Every candidate whose signatures are not plainly too different is then verified on the texts.
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch, checkpoint
-from spanlake.llm.arrays import binary_rows, flat_bytes, matrix_of, small_batches
+from spanlake.llm.arrays import binary_rows, flat_bytes, lean, matrix_of, small_batches
 from spanlake.llm.corpus import identified_texts, one_per_id, sieve, workspace
 from spanlake.llm.shingles import jaccard, minhash_signatures
 from spanlake.llm.similarity import Comparison, collapse_copies, find_links, summarise_links
@@ -82,15 +85,15 @@ class LshForest:
         that a null, empty or blank one links with nothing. A row without an id is left out, and of rows that
         share an id the text that sorts last counts. Other columns are ignored; no rows give no rows.
         """
-        return self._join(docs, core=(1 + self.threshold) / 2)
+        return self._join(docs, counted=True)
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """As `link`, without `n_links`, and far cheaper for a large group of loose copies of one text.
 
-        Documents that are linked to the same leader are in one class whether or not they are linked to each other,
-        so their pairs are not compared.
+        Documents that some chain of links joins to the same leader are in one class whether or not they are linked
+        to each other, so their pairs are not compared.
         """
-        return self._join(docs, core=self.threshold).drop("n_links")
+        return self._join(docs, counted=False).drop("n_links")
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Of each of the `classes`, the row with the smallest id, with all its columns. Rows without an id stay."""
@@ -99,14 +102,15 @@ class LshForest:
         suspects, others = sieve(docs, duplicates, "doc_id")
         return others.unionByName(suspects.join(duplicates, "doc_id", "left_anti"))
 
-    def _join(self, docs: DataFrame, core: float) -> DataFrame:
+    def _join(self, docs: DataFrame, counted: bool) -> DataFrame:
+        core = ((1 + self.threshold) / 2, None) if counted else (self.threshold, self._resemblance)
+        comparison = Comparison(self._screen, partial(jaccard, size=self.shingle_words), self.threshold, *core)
         texts = identified_texts(docs).toDF("id", "payload")
         with workspace(docs.sparkSession, "lsh-forest") as scratch:
             sketches = scratch.stage(texts.mapInArrow(self._sketch, _SKETCHES))
             members = scratch.stage(collapse_copies(sketches))
             items = self._place(members.where("id = representative").drop("representative"), scratch)
-            measure = partial(jaccard, size=self.shingle_words)
-            links = find_links(items, texts, Comparison(self._screen, measure, self.threshold, core), scratch)
+            links = find_links(items, texts, comparison, scratch)
             summary = summarise_links(texts.select("id"), members, links, scratch)
             return checkpoint(summary.withColumnsRenamed({"id": "doc_id", "component_id": "class_id"}))
 
@@ -129,35 +133,65 @@ class LshForest:
         """The first `depth` hashes of the row's label in a tree."""
         return F.substring("signature", tree * 2 * self.depth + 1, 2 * depth)
 
+    def _walk(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of sorted leaves, those that share `min_depth` hashes or more with a neighbour.
+
+        Each gets the longest prefix that it has `matched`, and the `shortest` that joins it to a neighbour in its
+        sub-trie. The unseen neighbours at the ends of a batch are taken to allow both extremes.
+        """
+        for batch in filter(len, lean(batches)):
+            labels, trees = matrix_of(batch["label"], np.uint16), batch["tree"].to_numpy()
+            common = np.cumprod(labels[1:] == labels[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
+            deepest = np.pad(common, 1, constant_values=self.depth)
+            joining = np.pad(np.where(common >= self.min_depth, common, self.depth), 1, constant_values=self.min_depth)
+            matched, shortest = np.maximum(deepest[1:], deepest[:-1]), np.minimum(joining[1:], joining[:-1])
+            walked = batch.append_column("matched", pa.array(matched)).append_column("shortest", pa.array(shortest))
+            yield walked.filter(matched >= self.min_depth)
+
     def _place(self, distinct: DataFrame, scratch: Scratch) -> DataFrame:
         """The documents that have company in some tree, with their `depths` there and those prefixes as `buckets`."""
         trees, tree = F.lit(list(range(self.trees))), F.col("tree")
-        root = F.xxhash64(tree, self._prefix(tree, self.min_depth))
-        roots = distinct.withColumn("tree", F.explode(trees)).select("id", tree, root.alias("root"))
-        shared = roots.groupBy("root").count().where("count > 1")
-        marked = shared.select("root", (F.col("count") > self.crowd).alias("crowded"))
-        entries = scratch.stage(lookup(roots, marked, ["root"], "inner"))
+        label = self._prefix(tree, self.depth).alias("label")
+        leaves = distinct.withColumn("tree", F.explode(trees)).select("id", tree, label)
+        # Sorting by label first interleaves the trees, but keeps every sub-trie together and spreads the work evenly.
+        order = F.substring("label", 1, 2 * self.min_depth), tree, "label", "id"
+        in_order = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+        walked = in_order.mapInArrow(self._walk, "id long, tree int, label binary, matched long, shortest long")
+        walked = scratch.stage(walked.withColumn("root", F.xxhash64(*order[:2])).drop("label"))
+        shared = walked.groupBy("root").agg(F.count("*").alias("count"), F.min("shortest").alias("top"))
+        marked = shared.where("count > 1").select("root", "top", (F.col("count") > self.crowd).alias("crowded"))
+        entries = scratch.stage(lookup(walked, marked, ["root"], "inner"))
 
         crowded = entries.where("crowded")
         depth_by_count = F.lit([self.crowded_depth(number) for number in range(self.trees + 1)])
         needs = crowded.groupBy("id").agg(depth_by_count[F.count("*").cast("int")].alias("depth"))
         cuts = crowded.join(needs, "id").groupBy("root").agg(F.min("depth").alias("depth"))
-        depth_of = F.map_from_entries(F.collect_list(F.struct(tree, F.coalesce("depth", F.lit(self.min_depth)))))
-        by_document = lookup(entries, cuts, ["root"]).groupBy("id").agg(depth_of.alias("depth_of"))
+        ascended = lookup(entries, cuts, ["root"]).withColumn("depth", F.coalesce("depth", "top"))
+        depth_of = F.map_from_entries(F.collect_list(F.struct(tree, "depth")))
+        by_document = ascended.where("matched >= depth").groupBy("id").agg(depth_of.alias("depth_of"))
         depths = F.transform(trees, lambda number: F.coalesce(F.col("depth_of")[number], F.lit(0)).cast("tinyint"))
         accompanied, _ = sieve(distinct, entries, "id")
         items = scratch.stage(accompanied.join(by_document.select("id", depths.alias("depths")), "id"))
         buckets = F.transform("depths", lambda depth, number: F.when(depth > 0, self._prefix(number, depth)))
         return items.withColumn("buckets", buckets)
 
+    def _least_agreement(self) -> float:
+        expected = self.threshold * self.trees * self.depth
+        return expected - _DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+
+    def _resemblance(self, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+        others, agreement = matrix_of(right["signature"], np.uint16), np.zeros((len(left), len(right)), np.int32)
+        for row, signature in enumerate(left["signature"].to_pylist()):
+            agreement[row] = (others == np.frombuffer(signature, np.uint16)).sum(axis=1)
+        return agreement * (agreement >= self._least_agreement())
+
     def _screen(self, batch: pa.RecordBatch) -> Callable[[slice, slice, int], np.ndarray]:
         signatures = matrix_of(batch["signature"], np.uint16)
         depths = batch["depths"].flatten().to_numpy()
         prefixes = signatures.reshape(-1, self.depth) * (np.arange(self.depth) < depths[:, None])
         numbered = binary_rows(prefixes).dictionary_encode().indices.to_numpy()
         nodes = np.where(depths > 0, numbered, -1 - np.arange(len(depths), dtype=np.int32)).reshape(-1, self.trees)
-        expected = self.threshold * signatures.shape[1]
-        least = expected - _DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
+        least = self._least_agreement()
 
         def marked(left: slice, right: slice, earlier: int) -> np.ndarray:
             pairs = (nodes[left, None, :earlier] != nodes[None, right, :earlier]).all(axis=2)

@@ -12,13 +12,14 @@ Most buckets are one small tile. Large groups of copies are handled in four step
    as a bucket of its own, and not again in each of the many buckets that its members share.
 3. The *core* of a crowd lies within half the allowed distance of the leader. By the triangle inequality all its
    pairs are links, so they are counted without being compared. Where only components are wanted, the core
-   takes in everything that is linked to the leader.
+   starts with everything that is linked to the leader and grows in rounds: each item outside it is compared with
+   the few members that its sketch resembles most, and joins on its first link.
 4. What is left of an oversized bucket is dealt into chunks, and every two chunks meet in a tile of their own.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch
-from spanlake.llm.arrays import cuts, lean, matrix_of, offsets_of, whole_groups
+from spanlake.llm.arrays import lean, matrix_of, whole_groups
 from spanlake.llm.components import component_ids
 from spanlake.llm.corpus import sieve
 
@@ -39,6 +40,10 @@ _CROWDS = "id long, crowd long, core boolean"
 _SHORTLIST = "bucket binary, rank int, low_chunk int, high_chunk int, chunk int, id long, copies long, partners binary"
 # Keeps rounding errors from putting an item in a core.
 _SAFETY = 1e-9
+# With how many members of the core an item is compared in each round of growth.
+_GROWTH_ROUNDS = (1, 1, 2, 4, 8, 16)
+# Comparing so few items with their whole crowd costs less than dealing it again.
+_FEW_OUTSIDERS = 4
 
 
 class Comparison(NamedTuple):
@@ -60,6 +65,11 @@ class Comparison(NamedTuple):
 
     Link counts are exact if it stands for half the allowed distance. Components are exact down to the `threshold`."""
 
+    resemblance: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray] | None = None
+    """Given two sets of rows with sketches, a positive guess at how near each pair is, or 0 if it is no link.
+
+    With it, cores grow beyond the leader's own links. Components stay exact, but link counts do not."""
+
 
 def collapse_copies(sketches: DataFrame) -> DataFrame:
     """Give each row the smallest `id` with its `digest` as its `representative`, and the number of such `copies`."""
@@ -107,7 +117,9 @@ def _find_crowds(items: DataFrame, payloads: DataFrame, comparison: Comparison,
     """For each item of an oversized bucket, the id of its leader as `crowd`, and whether it is in the `core`.
 
     The more oversized buckets an item is in, the nearer it lies to the middle of its group. Each bucket
-    elects its most central item, and each item follows the one that most of its buckets elected.
+    elects its most central item, and each item chooses the one that most of its buckets elected. It follows that
+    one's own choice, so a runner-up does not split a group. A core grows within chunks of its crowd, which is dealt
+    anew for as long as a third of those outside join each time.
     """
     placed = items.select("id", "load", F.posexplode("buckets").alias("rank", "bucket")).where("bucket IS NOT NULL")
     oversized = scratch.stage(placed.groupBy(*_BUCKET).agg(F.sum("load").alias("total")).where("total > 1"))
@@ -116,12 +128,33 @@ def _find_crowds(items: DataFrame, payloads: DataFrame, comparison: Comparison,
     by_item = placed.join(oversized, _BUCKET).groupBy("id", "load").agg(F.collect_list(F.struct(*_BUCKET)).alias("own"))
     entries = by_item.selectExpr("id", "load", "struct(size(own), hash(id), id) AS merit", "inline(own)")
     elected = scratch.stage(entries.groupBy(*_BUCKET).agg(F.max("merit")["id"].alias("leader")))
-    followed = F.mode("leader", deterministic=True).alias("crowd")
-    crowded = scratch.stage(entries.join(elected, _BUCKET).groupBy("id", "load").agg(followed))
-    fetched = _with_payloads(crowded, payloads)
-    leaders = fetched.join(elected.selectExpr("leader AS id"), "id", "left_semi").select("id", "payload")
-    beside_leader = lookup(fetched, leaders.toDF("crowd", "centre"), ["crowd"], "inner").sortWithinPartitions("crowd")
-    return scratch.stage(beside_leader.mapInArrow(partial(_mark_cores, comparison), _CROWDS))
+    followed = F.mode("leader", deterministic=True).alias("leader")
+    chosen = scratch.stage(entries.join(elected, _BUCKET).groupBy("id", "load").agg(followed))
+    crowded = lookup(chosen, chosen.selectExpr("id AS leader", "leader AS crowd"), ["leader"], "inner")
+    members, finished = crowded.withColumn("core", F.lit(False)), no_rows(items.sparkSession, _CROWDS)
+    for deal in count():
+        marked = _deal_crowds(members, deal, items, payloads, comparison, scratch)
+        tallies = marked.groupBy("crowd").agg(F.expr("count_if(NOT core) AS outside"), F.expr("count_if(joined) AS new"))
+        growing = tallies.where(f"outside > {_FEW_OUTSIDERS} AND 2 * new >= outside")
+        if comparison.resemblance is None or (growing := scratch.stage(growing)).isEmpty():
+            return finished.union(marked.select(*finished.columns))
+        members = lookup(marked, growing, ["crowd"], "left_semi")
+        finished = finished.union(lookup(marked, growing, ["crowd"], "left_anti").select(*finished.columns))
+
+
+def _deal_crowds(
+    members: DataFrame, deal: int, items: DataFrame, payloads: DataFrame, comparison: Comparison, scratch: Scratch
+) -> DataFrame:
+    """Deal each crowd into chunks that all get a copy of its leader, and mark who has `joined` the core there."""
+    sizes = members.groupBy("crowd").agg(F.expr("int(ceil(sum(load))) AS chunks"))
+    chunk = F.pmod(F.hash("id", F.lit(deal)), "chunks").alias("chunk")
+    followers = lookup(members, sizes, ["crowd"]).select("id", "load", "crowd", chunk, "core")
+    leaders = sizes.selectExpr("crowd", "NULL", "crowd", "explode(sequence(0, chunks - 1))", "true")
+    dealt = scratch.stage(followers.union(leaders))
+    sketched = dealt.join(items.drop("load", "buckets"), "id") if comparison.resemblance else dealt
+    fetched = sketched.join(sieve(payloads, dealt, "id")[0], "id")
+    chunks = fetched.repartition("crowd", "chunk").sortWithinPartitions("crowd", "chunk", F.isnotnull("load"), "id")
+    return scratch.stage(chunks.mapInArrow(partial(_mark_cores, comparison), f"load double, {_CROWDS}, joined boolean"))
 
 
 def _deal_tiles(marked: DataFrame, scratch: Scratch) -> DataFrame:
@@ -166,13 +199,36 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 
 def _mark_cores(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs = (run for batch in batches for run in whole_groups([batch], ["crowd"]))
-    for members in (batch[start:stop] for batch, offsets in runs for start, stop in pairwise(offsets)):
-        for start, stop in cuts(offsets_of(np.ceil(members["load"].to_numpy() * 1024)), 256):
-            rows = members[start:stop]
-            others = np.arange(1, len(rows) + 1)
-            closeness = comparison.measure(pa.concat_arrays([rows["centre"][:1], rows["payload"]]), 0 * others, others)
-            yield rows.select(["id", "crowd"]).append_column("core", pa.array(closeness > comparison.core + _SAFETY))
+    for batch, offsets in whole_groups(lean(batches), ["crowd", "chunk"]):
+        for rows in (batch[start:stop] for start, stop in pairwise(offsets)):
+            known = rows["core"].to_numpy(zero_copy_only=False)
+            core, others = known.copy(), np.flatnonzero(~known)
+            core[others] = _measured(rows, 0 * others, others, comparison) > comparison.core + _SAFETY
+            if comparison.resemblance:
+                _grow(core, rows, comparison)
+            marked = rows.select(["load", "id", "crowd"]).append_column("core", pa.array(core))
+            yield marked.append_column("joined", pa.array(core & ~known))[1:]
+
+
+def _measured(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, comparison: Comparison) -> np.ndarray:
+    """The exact similarity of some pairs of rows, from the payloads of just those."""
+    needed, pairs = np.unique([left, right], return_inverse=True)
+    return comparison.measure(rows["payload"].take(needed), *pairs.reshape(2, -1)) if len(left) else np.zeros(0)
+
+
+def _grow(core: np.ndarray, rows: pa.RecordBatch, comparison: Comparison) -> None:
+    """Add the rows to the `core` that turn out to be linked to one of its members."""
+    outside = np.flatnonzero(~core)
+    untried = comparison.resemblance(rows.take(outside), rows)
+    for partners in _GROWTH_ROUNDS:
+        chances = untried * core * ~core[outside, None]
+        likeliest = np.argsort(-chances, kind="stable")[:, :partners]
+        row, place = np.nonzero(np.take_along_axis(chances, likeliest, axis=1))
+        if not len(row):
+            return
+        untried[row, likeliest[row, place]] = 0
+        is_link = _measured(rows, outside[row], likeliest[row, place], comparison) >= comparison.threshold
+        core[outside[row[is_link]]] = True
 
 
 def _screen_tiles(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,30 @@ def test_a_loose_group_is_dropped_without_comparing_its_pairs(spark, compared):
     assert compared.value < 2 * len(texts)
 
 
+def test_a_loose_group_without_its_original_is_joined_in_a_few_comparisons_each(spark, compared):
+    texts = {key: edited(prose(0, 200), key, 3) for key in range(2000)}
+    kept = LshForest().drop_near_duplicates(frame(spark, texts))
+    assert compared.value < 20 * len(texts)
+
+    left, right = np.triu_indices(len(texts), 1)
+    linked = jaccard(pa.array(texts.values()), left, right, 5) >= 0.8
+    classes = link_summary(texts, list(zip(left[linked].tolist(), right[linked].tolist())))
+    assert linked.mean() < 0.1 and sorted(row.doc_id for row in kept.collect()) == [row[0] for row in classes if row[3]]
+
+
+def test_a_node_is_as_deep_as_the_common_prefix_of_its_sorted_labels(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    texts, forest = [edited(prose(key // 3, 150), key, 2) for key in range(120)], LshForest()
+    labels = minhash_signatures(pa.array(texts), 5, 256)[1].reshape(-1, 32, 8)
+    common = np.cumprod(labels[:, None] == labels[None], axis=3).sum(axis=3) * ~np.eye(120, dtype=bool)[..., None]
+    expected = np.where((common >= 4).any(axis=1), np.where(common >= 4, common, 8).min(axis=1), 0)
+    with workspace(spark, "test") as scratch:
+        sketches = frame(spark, enumerate(texts)).toDF("id", "payload").mapInArrow(forest._sketch, lsh_forest._SKETCHES)
+        depths = np.array([row.depths for row in forest._place(scratch.stage(sketches), scratch).sort("id").collect()])
+    assert set(depths.flat) == {0, 4, 5, 6, 7, 8} and ((depths > 0) == (expected > 0)).all()
+    assert (depths == expected).mean() > 0.98 and set(depths[depths != expected]) <= {4}
+
+
 def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, compared):
     found = LshForest(chunk_rows=32).link(frame(spark, {key: f"{prose(0, 150)} copy{key}" for key in range(1000)}))
     assert links_of(found) == [(key, 999, 0, key == 0) for key in range(1000)]
