@@ -7,16 +7,14 @@ Each vector gets two such codes from independent rotations, so the product of on
 and another's second is an unbiased estimate of their cosine, with a known deviation. A pair is
 recomputed exactly if the upper confidence bound of its estimate reaches the threshold.
 
-Estimates are made within buckets of vectors that agree on a band of code bits. Bands get longer as the
-table grows, so that buckets keep their size, and more numerous, so that the recall stays the same.
+Estimates are made within buckets of vectors that agree on a band of sign bits; see `banding`.
 """
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.core.scratch import checkpoint
-from spanlake.llm.arrays import binary_rows, flat_bytes, list_lengths, lists, matrix_of
+from spanlake.llm.arrays import binary_rows, flat_bytes, list_lengths, lists, matrix_of, offsets_of
+from spanlake.llm.banding import SIGNS, Banding, across, band_keys, pole_of
 from spanlake.llm.corpus import one_per_id, workspace
 from spanlake.llm.similarity import Comparison, collapse_copies, find_links, summarise_links
 
 # Shorter vectors are padded with zeros to this many dimensions, which tightens the bounds.
-MIN_CODE_BITS = 256
-_SKETCHES = "id long, digest binary, dimensions int, codes binary, factors binary"
+MIN_CODE_BITS = SIGNS
+_SKETCHES = "id long, digest binary, dimensions int, codes binary, factors binary, centred binary, radius double"
 _BATCH_ROWS = 1024
 
 
@@ -56,6 +55,10 @@ class Quantiser:
         factors = np.abs(turned).sum(axis=2) / math.sqrt(turned.shape[2])
         return np.packbits(turned > 0, axis=2).reshape(len(units), -1), factors
 
+    def signs(self, vectors: np.ndarray) -> np.ndarray:
+        """The leading bits of each vector's first code, unpacked."""
+        return vectors.astype(np.float32) @ self.rotations(vectors.shape[1])[0, :, :SIGNS] > 0
+
     def restore(
         self, codes: np.ndarray, factors: np.ndarray, dimensions: int, side: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -74,29 +77,21 @@ class Quantiser:
         return np.sqrt(spread / (self.rotations(dimensions).shape[2] - 1))
 
 
-def choose_bands(vectors: int, threshold: float, recall: float, bucket_rows: int, seed: int = 0) -> np.ndarray:
-    """The code bits of each band: enough that a pair right at the threshold shares one with probability `recall`."""
-    length = max(4, math.ceil(math.log2(max(vectors, 1) / bucket_rows)))
-    flip, bits = math.acos(threshold) / math.pi, MIN_CODE_BITS
-    distances = np.array([math.comb(bits, k) * flip**k * (1 - flip) ** (bits - k) for k in range(bits + 1)])
-    differs = 1 - (1 - np.arange(bits + 1) / bits) ** length
-    number = next(number for number in count(1) if distances @ differs**number <= 1 - recall)
-    return np.random.default_rng(seed).integers(bits, size=(number, length))
-
-
 def link_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.95,
     recall: float = 0.9999,
     deviations: float = 4.5,
     chunk_rows: int = 1024,
+    sample_size: int = 1024,
 ) -> DataFrame:
     """For each `vec_id`: `n_links`, the smallest id it reaches as `component_id`, and `kept` if it is that one.
 
     A link is a cosine of at least `threshold` between two `embedding` values, in double precision. No other pair
     is ever linked. One right at the threshold is found with probability `recall`, and closer ones more surely.
     The confidence bound lies so many `deviations` above the estimate. A task compares at most two chunks
-    of about `chunk_rows` vectors at a time.
+    of about `chunk_rows` vectors at a time. The bands are fitted on `sample_size` vectors, which
+    bears on the cost but not on the recall.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Vectors of
     different lengths are not linked, and equal ones always are. A row without an id is left out, and of
@@ -106,15 +101,16 @@ def link_embeddings(
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("payload"))
     vectors = one_per_id(rows.where("id IS NOT NULL"), "id", "payload")
-    quantiser = Quantiser()
+    quantiser, sample = Quantiser(), _sampled_units(vectors, sample_size)
     with workspace(embeddings.sparkSession, "embedding-links") as scratch:
-        sketches = scratch.stage(vectors.mapInArrow(partial(_sketch, quantiser), _SKETCHES))
+        sketches = scratch.stage(vectors.mapInArrow(partial(_sketch, quantiser, pole_of(sample)), _SKETCHES))
         members = scratch.stage(collapse_copies(sketches))
         distinct = members.where("id = representative").drop("representative")
-        bands = choose_bands(distinct.count(), threshold, recall, max(1, chunk_rows // 2))
-        placed = distinct.mapInArrow(partial(_place, bands), f"{distinct.schema.toDDL()}, buckets array<binary>")
-        items = scratch.stage(placed.withColumn("load", F.lit(1 / chunk_rows)))
-        screen = partial(_screen, quantiser, bands, threshold, deviations)
+        banding = Banding.fit(sample, quantiser.signs, distinct.count(), threshold, recall, max(1, chunk_rows // 2))
+        distinct = distinct if banding.centred else distinct.drop("centred")
+        placed = distinct.mapInArrow(partial(_place, banding), f"{distinct.schema.toDDL()}, buckets array<binary>")
+        items = scratch.stage(placed.drop("radius").withColumn("load", F.lit(1 / chunk_rows)))
+        screen = partial(_screen, quantiser, banding.bands, threshold, deviations)
         comparison = Comparison(screen, _cosines, threshold, core=math.cos(math.acos(threshold) / 2))
         links = find_links(items, vectors, comparison, scratch)
         summary = summarise_links(vectors.select("id"), members, links, scratch)
@@ -127,40 +123,55 @@ def _scaled_matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]) + 0.0
 
 
-def _sketch(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _usable(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The ids and the `_scaled_matrix` of the vectors that can have links, one length at a time."""
     for batch in batches:
         lengths = list_lengths(batch["payload"])
         for dimensions in np.unique(lengths[lengths > 0]):
             rows = batch.filter(lengths == dimensions)
             matrix = _scaled_matrix(rows["payload"])
             usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-            if not usable.any():
-                continue
-            matrix = matrix[usable]
-            codes, factors = quantiser.encode(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
-            yield pa.record_batch(
-                {
-                    "id": rows["id"].filter(usable),
-                    "digest": [hashlib.sha256(vector).digest()[:16] for vector in matrix],
-                    "dimensions": np.full(len(matrix), dimensions, np.int32),
-                    "codes": binary_rows(codes),
-                    "factors": binary_rows(factors),
-                }
-            )
-
-
-def _band_keys(bands: np.ndarray, codes: pa.Array) -> np.ndarray:
-    content, offsets = flat_bytes(codes)
-    bits = np.unpackbits(content[offsets[:-1, None] + np.arange(MIN_CODE_BITS // 8)], axis=1)
-    return bits[:, bands] @ (1 << np.arange(bands.shape[1]))
-
-
-def _place(bands: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each vector's `buckets`: its bits in every band, together with its length."""
+            if usable.any():
+                yield rows["id"].filter(usable), matrix[usable]
+
+
+def _sketch(quantiser: Quantiser, pole: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, matrix in _usable(batches):
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        (codes, factors), (centred, radius) = quantiser.encode(units), across(units, pole)
+        yield pa.record_batch(
+            {
+                "id": ids,
+                "digest": [hashlib.sha256(vector).digest()[:16] for vector in matrix],
+                "dimensions": np.full(len(matrix), matrix.shape[1], np.int32),
+                "codes": binary_rows(codes),
+                "factors": binary_rows(factors),
+                "centred": binary_rows(np.packbits(quantiser.signs(centred), axis=1)),
+                "radius": radius,
+            }
+        )
+
+
+def _sampled_units(vectors: DataFrame, size: int) -> np.ndarray:
+    """Up to `size` different unit vectors, all of the length that is most common among those drawn."""
+    drawn = vectors.orderBy(F.xxhash64("id")).limit(size).toArrow().combine_chunks().to_batches()
+    matrix = np.unique(max((matrix for _, matrix in _usable(drawn)), key=len, default=np.ones((1, 1))), axis=0)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _place(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's `buckets`: its bits in every band that it takes part in, together with its length."""
     for batch in (whole[at : at + _BATCH_ROWS] for whole in batches for at in range(0, len(whole), _BATCH_ROWS)):
-        dimensions = batch["dimensions"].to_numpy().repeat(len(bands))
-        buckets = binary_rows(np.column_stack([_band_keys(bands, batch["codes"]).ravel(), dimensions]))
-        yield batch.append_column("buckets", lists(np.arange(len(batch) + 1) * len(bands), buckets))
+        counts = banding.bands_at(batch["radius"].to_numpy())
+        keys = band_keys(banding.bands, _signs_of(batch))[np.arange(len(banding.bands)) < counts[:, None]]
+        buckets = binary_rows(np.column_stack([keys, batch["dimensions"].to_numpy().repeat(counts)]))
+        yield batch.append_column("buckets", lists(offsets_of(counts), buckets))
+
+
+def _signs_of(rows: pa.RecordBatch) -> np.ndarray:
+    """The bits that bands draw on: the first ones of the codes, then the `centred` ones if those are in use."""
+    parts = (flat_bytes(rows[name]) for name in ("codes", "centred") if name in rows.column_names)
+    return np.unpackbits(np.hstack([own[starts[:-1, None] + np.arange(SIGNS // 8)] for own, starts in parts]), axis=1)
 
 
 def _screen(
@@ -180,7 +191,7 @@ def _screen(
         (first, first_errors), (second, second_errors) = restored(left, 0), restored(right, 1)
         margin = deviations * quantiser.deviation(first_errors, second_errors, dimensions, threshold)
         one, other = np.nonzero(first @ second.T + margin >= threshold)
-        for left_keys, right_keys in zip(*(_band_keys(bands[:earlier], rows["codes"]).T for rows in (left, right))):
+        for left_keys, right_keys in zip(*(band_keys(bands[:earlier], _signs_of(rows)).T for rows in (left, right))):
             is_new = left_keys[one] != right_keys[other]
             one, other = one[is_new], other[is_new]
         pairs[one, other] = True

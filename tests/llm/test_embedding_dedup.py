@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanlake.llm import embedding_dedup, queries
-from spanlake.llm.embedding_dedup import Quantiser, choose_bands, link_embeddings
+from spanlake.llm.banding import Banding, across, band_keys, choose_bands, pole_of
+from spanlake.llm.embedding_dedup import Quantiser, link_embeddings
 from tests.llm.brute_force import link_summary
 from tests.llm.documents import with_clashing_columns
 
@@ -19,8 +20,8 @@ def unit(vectors):
 
 def at_cosine(units, cosine, rng):
     noise = rng.standard_normal(units.shape)
-    across = unit(noise - (noise * units).sum(axis=1, keepdims=True) * units)
-    return cosine * units + np.sqrt(1 - cosine**2) * across
+    sideways = unit(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    return cosine * units + np.sqrt(1 - cosine**2) * sideways
 
 
 def brute_force(ids, vectors):
@@ -35,6 +36,50 @@ def test_the_query_agrees_with_brute_force(spark, sample):
     assert sorted(map(tuple, found)) == brute_force(table["vec_id"], vectors)
 
 
+def leaning(count, rng):
+    """Unit vectors whose cosines are about 0.7."""
+    return at_cosine(unit(np.ones((count, 64))), math.sqrt(0.7), rng)
+
+
+def test_the_query_finds_the_links_among_vectors_that_share_a_direction(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    vectors = leaning(4000, rng)
+    vectors = np.vstack([vectors, at_cosine(vectors[:600], rng.uniform(0.945, 0.97, (600, 1)), rng)])
+    pq.write_table(pa.table({"vec_id": range(4600), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    found = sorted(map(tuple, queries.embedding_links(spark, tmp_path).collect()))
+    assert found == brute_force(range(4600), vectors) and sum(row[1] for row in found) > 800
+
+
+def test_buckets_keep_their_size_when_vectors_share_a_direction():
+    for count in (10_000, 80_000):
+        vectors, signs = leaning(count, np.random.default_rng(4)), Quantiser().signs
+        banding = Banding.fit(vectors[:1024], signs, count, 0.95, 0.9999, 512)
+        centred, _ = across(vectors, pole_of(vectors[:1024]))
+        keys = band_keys(banding.bands[: banding.centred], np.hstack([signs(vectors), signs(centred)]))
+        assert np.mean([(np.unique(band, return_counts=True)[1] ** 2).sum() / count for band in keys.T]) < 800
+
+
+def test_centred_bands_lose_no_link_at_any_distance_from_the_shared_direction(spark):
+    rng = np.random.default_rng(6)
+    polar = at_cosine(unit(np.ones((120, 64))), rng.uniform(0.85, 1, (120, 1)) * rng.choice([1, -1], (120, 1)), rng)
+    vectors = np.vstack([polar, leaning(4000, rng)])
+    vectors = np.vstack([vectors, at_cosine(vectors[:600], 0.9501, rng)])
+    embeddings = spark.createDataFrame(pa.table({"vec_id": range(4720), "embedding": list(vectors)}))
+    found = link_embeddings(embeddings, chunk_rows=128).collect()
+    assert Banding.fit(vectors[::5], Quantiser().signs, 4720, 0.95, 0.9999, 64).centred
+    assert sorted(map(tuple, found)) == brute_force(range(4720), vectors)
+
+
+@pytest.mark.parametrize("table_size", [10**6, 10**9])
+def test_long_bands_keep_the_recall_of_planted_pairs(table_size):
+    rng, bands, missed = np.random.default_rng(5), choose_bands(table_size, 0.95, 0.9999, 512), 0
+    for _ in range(10):
+        vectors = unit(rng.standard_normal((2000, 64)))
+        one, other = (band_keys(bands, Quantiser().signs(side)) for side in (vectors, at_cosine(vectors, 0.95, rng)))
+        missed += (one != other).all(axis=1).sum()
+    assert missed <= 8
+
+
 def test_links_near_the_threshold_and_in_a_large_group(spark):
     rng = np.random.default_rng(0)
     loners = unit(rng.standard_normal((600, 64)))
