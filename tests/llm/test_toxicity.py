@@ -118,4 +118,5 @@ def test_the_model_keeps_to_its_bounds(spark, corpus):
 @pytest.mark.parametrize("texts", [{}, {1: "zuga", 2: None}])
 def test_without_labels_nothing_is_toxic(spark, texts):
     docs = frame(spark, texts)
-    assert [row.score for row in ToxicityModel.fit(docs, labels_of(spark, [])).score(docs).collect()] == [0] * len(texts)
+    scored = ToxicityModel.fit(docs, labels_of(spark, [])).score(docs)
+    assert [row.score for row in scored.collect()] == [0] * len(texts)
