@@ -61,7 +61,8 @@ def import_traces(
     A report beside the ledger counts what was dropped from each project that the target holds.
     """
     seen, previous = target.version(), _previous_ledger(archive, results_folder)
-    return _record(merge_ledger(previous, load_projects(archive, target, previous, policy)), target, seen, results_folder)
+    attempts = load_projects(archive, target, previous, policy)
+    return _record(merge_ledger(previous, attempts), target, seen, results_folder)
 
 
 def refresh_traces(
@@ -74,12 +75,10 @@ def refresh_traces(
     pass the whole archive. Returns the new ledger, with the `action` of `refresh_actions` for each project.
     """
     seen, previous = target.version(), _previous_ledger(archive, results_folder)
-    actions = archive.scratch.stage(refresh_actions(archive, previous, target.projects()))
+    actions = checkpoint(refresh_actions(archive, previous, target.projects()))
     due = actions.where(F.col("action") != UNCHANGED).select("project")
     attempts = _load(archive, target, due, policy, withdraw=True)
-    return _record(merge_ledger(previous, attempts), target, seen, results_folder).join(
-        checkpoint(actions), "project", "left"
-    )
+    return _record(merge_ledger(previous, attempts), target, seen, results_folder).join(actions, "project", "left")
 
 
 def load_projects(
@@ -195,7 +194,8 @@ def _write_projects(scan: ArrayScan, target: TraceTarget, policy: AnnotationPoli
         return evaluations, target.write(tables.SPANS, lookup(spans, evaluations, SPAN_KEY), ["lost_documents"])
 
     def write_annotations() -> tuple[DataFrame, list[DataFrame]]:
-        cleaned = feedback.clean_annotations(feedback.annotations_by_span(archive_records.from_files(typed, ANNOTATIONS)))
+        per_span = feedback.annotations_by_span(archive_records.from_files(typed, ANNOTATIONS))
+        cleaned = feedback.clean_annotations(per_span)
         if policy.hold_all:
             return cleaned.limit(0), [target.write(tables.HELD_ANNOTATIONS, cleaned)]
         judged, is_loaded = scratch.stage(_with_outcome(cleaned, span_keys, policy.as_of)), F.col("outcome") == LOADED

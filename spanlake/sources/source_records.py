@@ -15,7 +15,14 @@ from pyspark.sql.types import MapType, StructType, VariantType
 from spanlake.functions import json_values as js
 from spanlake.functions.binding import let
 from spanlake.functions.native_values import json_text, jsonable
-from spanlake.schemas import FEEDBACK_SCORE_KEY, FEEDBACK_TEXT_KEYS, SPAN_COUNT_KEYS, SPAN_TEXT_KEYS, SPAN_TIME_KEYS
+from spanlake.schemas import (
+    FEEDBACK_SCORE_KEY,
+    FEEDBACK_TEXT_KEYS,
+    SPAN_COUNT_KEYS,
+    SPAN_KEY,
+    SPAN_TEXT_KEYS,
+    SPAN_TIME_KEYS,
+)
 from spanlake.sources.archive_records import STATUS_KEY, UNPARSED_KEY
 
 PREFIX = "attributes."
@@ -79,8 +86,9 @@ def span_record(spans: SourceRecords) -> Column:
             free = F.when(F.array_contains(reserved, key), F.array_except(prefixed, taken)[0]).otherwise(key)
             return js.member_text(free, js.compact(entry["value"]))
 
+        rewritten = F.array_join(F.transform(js.entries(attributes), moved_aside), ",")
         return (
-            F.when(F.arrays_overlap(keys, reserved), F.array_join(F.transform(js.entries(attributes), moved_aside), ","))
+            F.when(F.arrays_overlap(keys, reserved), rewritten)
             .when(attributes.isNotNull(), js.object_body(text))
             .when(text.isNotNull(), js.member_text(F.lit(UNPARSED_KEY), js.quote(text)))
         )
@@ -96,7 +104,7 @@ def _described(table: DataFrame, keys: Mapping[str, str], *unwritten: str) -> So
     unclaimed = {name: name for name in ("project", "ord", *unwritten, *keys)}
     unclaimed |= {key: name for name, key in keys.items() if name not in table.columns}
     rows = table.toDF(*(unclaimed.pop(name, f"further_{at}") for at, name in enumerate(table.columns)))
-    rows = rows.withColumns({name: F.col(name).cast("string") for name in ("project", "span_id") if name in rows.columns})
+    rows = rows.withColumns({name: F.col(name).cast("string") for name in SPAN_KEY if name in rows.columns})
     values = {column.name: jsonable(F.col(column.name), column.dataType) for column in rows.schema}
     members, further = {key: values[name] for name, key in keys.items() if name in values}, []
     for name, key in zip(rows.columns, table.columns):

@@ -4,7 +4,7 @@ A load writes its rows to new folders. Nothing of it is visible until one commit
 it. An interrupted load leaves only files that no reader looks at, and of two loads that overlap, neither loses rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import suppress
 from uuid import uuid4
 
@@ -32,7 +32,8 @@ _SCHEMAS = {
         status string, start_time timestamp_ltz, end_time timestamp_ltz, prompt_tokens bigint,
         completion_tokens bigint, attributes map<string,{CELL}>, times map<string,timestamp_ltz>""",
     ANNOTATIONS: "project string, span_id string",
-    HELD_ANNOTATIONS: "project string, span_id string, values map<string,struct<label:string,score:double>>, notes string",
+    HELD_ANNOTATIONS: """
+        project string, span_id string, values map<string,struct<label:string,score:double>>, notes string""",
     EXAMPLES: f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>",
     EXPERIMENTS: "target_id string, experiment_id string, name string, runs_count bigint",
     RUNS: "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string",

@@ -54,7 +54,12 @@ class WideTable:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, folder: str, key: str = "span_id", summed: Sequence[str] = (), file_bytes: int = FILE_BYTES
+        cls,
+        rows: DataFrame,
+        folder: str,
+        key: str = "span_id",
+        summed: Sequence[str] = (),
+        file_bytes: int = FILE_BYTES,
     ) -> Self:
         """Write rows, which `project` and `key` identify, to a new folder. Their `cells`, if any, become columns.
 
@@ -96,8 +101,8 @@ class WideTable:
         known = {column.name: column.dataType for column in self.shared} | {CELLS: DataType.fromDDL(_CELLS_TYPE)}
         schema = StructType([StructField(name, known[name]) for name in columns or known]).toNullable()
         extent, cores = Extent.of(self.files), self.files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(extent.total_bytes / FILE_BYTES + extent.files / _TASK_FILES), min(cores, extent.files), 1)
-        files = self.files.select("file").repartition(tasks, "file")
+        needed = math.ceil(extent.total_bytes / FILE_BYTES + extent.files / _TASK_FILES)
+        files = self.files.select("file").repartition(max(1, needed, min(cores, extent.files)), "file")
         return files.mapInArrow(partial(_read_files, self.root, self.shared.names, schema.names), schema)
 
     def cells(self) -> DataFrame:
@@ -185,5 +190,6 @@ def _read_files(
             fields = [pa.array(wide, pa.string()).take(column), *values]
             cells = pa.StructArray.from_arrays(fields, ["column_name", "text_value", "number_value"])
             offsets = np.append(0, np.cumsum(np.bincount(row, minlength=len(table)))).astype(np.int32)
-            table = table.append_column(CELLS, pa.ListArray.from_arrays(offsets, cells.take(row.argsort(kind="stable"))))
+            by_row = pa.ListArray.from_arrays(offsets, cells.take(row.argsort(kind="stable")))
+            table = table.append_column(CELLS, by_row)
         yield from table.select(wanted).to_batches()

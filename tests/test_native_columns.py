@@ -1,7 +1,5 @@
 """Natively typed columns: exporting whatever a table has, and flattening nested sections."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,7 +60,7 @@ def test_no_column_is_lost_to_a_clash_of_names(spark, tmp_path):
     assert report.trace_count == 0
 
 
-def test_further_columns_reach_the_target_and_verification_misses_a_dropped_one(spark, tmp_path):
+def test_further_columns_reach_the_target_and_verification_notices_a_dropped_one(spark, tmp_path):
     def source(name, *further):
         frame(spark, "projects", [{}]).write.parquet(f"{tmp_path}/{name}/projects.parquet")
         frame(spark, "feedback", []).write.parquet(f"{tmp_path}/{name}/feedback.parquet")
@@ -75,7 +73,8 @@ def test_further_columns_reach_the_target_and_verification_misses_a_dropped_one(
     target = TraceTarget(spark, tmp_path / "target")
     (row,) = filled(target.spans())
     values = {key: cell["value"] for key, cell in row["attributes"].items()}
-    assert (row["status"], values) == ("DONE", {"usage": '{"tokens":2}', "own.documents": '[{"id":3}]', "attributes.usage": "1"})
+    assert values == {"usage": '{"tokens":2}', "own.documents": '[{"id":3}]', "attributes.usage": "1"}
+    assert row["status"] == "DONE"
     assert compare_contents(source("wider", *further, "array(4) AS tags"), target).first().verdict == "differs"
 
 
@@ -94,12 +93,13 @@ def nested(spark):
         return f"if(getbit(id, {bit}) = 1, NULL, {value})"
 
     inner = maybe(0, f"named_struct('k', {maybe(1, 'id')}, 'K', 'upper', 'created_at', struct('skipped' AS k))")
+    outer = f"named_struct('k', 0.5D, 'inner', {inner}, 'list', array({inner}), 'empty', struct())"
     by_key = maybe(2, f"map('x', {maybe(3, 'struct(2 AS k, 3 AS deep)')}, 'updated_at', struct(4 AS k, 5 AS deep))")
     return spark.range(128).selectExpr(
         "id AS ord",
         "'d' AS dataset_id",
         "'own' AS example_id",
-        f"""{maybe(4, f"named_struct('k', 0.5D, 'inner', {inner}, 'list', array({inner}), 'empty', struct())")} AS input""",
+        f"{maybe(4, outer)} AS input",
         f"{maybe(5, f'struct({by_key} AS keyed)')} AS output",
         f"""{maybe(6, "named_struct('id', '{}', 'a.b', true)")} AS metadata""",
     )
@@ -108,6 +108,7 @@ def nested(spark):
 def test_structs_flatten_like_their_json_and_are_never_parsed(nested):
     sections = brute_force.SECTIONS
     as_json = nested.withColumns({name: json_text(F.col(name), nested.schema[name].dataType) for name in sections})
+    as_json = as_json.fillna("null")
     expected = [
         (row.ord, "d", "own", field, *brute_force.cell(value).values())
         for row in as_json.collect()

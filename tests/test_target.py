@@ -113,7 +113,8 @@ def test_a_refresh_gives_a_clean_import_and_touches_only_what_changed(spark, tmp
     target, results = TraceTarget(spark, tmp_path / "target"), tmp_path / "results"
 
     def of_unchanged_project():
-        return json.loads((results / "trace_import_results.json").read_bytes())["same"], target.spans("same").inputFiles()
+        recorded = json.loads((results / "trace_import_results.json").read_bytes())
+        return recorded["same"], target.spans("same").inputFiles()
 
     with FolderArchive(spark, tmp_path / "older") as archive:
         import_traces(archive, target, results)

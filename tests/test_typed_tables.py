@@ -57,7 +57,7 @@ def projects(spark, tmp_path_factory):
     own = {"Name": 1, "pos": True, "never": None, "start_time": "1970-01-01T00:00:01", "eval.a.`b`.score": 9}
     files = {
         "projects/p/traces.json": [span("a", **own), span("b", **own | {"start_time": "soon"}), span(None)],
-        "projects/p/evaluations.json": [judgement("a", "A.`b`", "LLM", score=1), judgement("gone", "unused", "LLM", "x")],
+        "projects/p/evaluations.json": [judgement("a", "A.`b`", "LLM", score=1), judgement("gone", "n", "LLM", "x")],
         "projects/q/traces.json": [span(7, status_code="OK", **{"eval.a.`b`.score": "text"})] * 2,
         "projects/q/annotations.json": [judgement("7", "n", "HUMAN", "007", explanation="why")],
         "projects/skipped/traces.json": [{"name": "lacks its ids"}],

@@ -44,7 +44,8 @@ def test_one_project_with_many_names_is_padded_in_proportion_to_its_cells(spark,
 
 
 def test_a_hot_project_is_written_by_many_tasks_in_files_of_bounded_size(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k", "spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     rows = scored(spark, 60_000, "if(id % 3 = 0, string(id % 7), 'hot')", "'n'").selectExpr("*", "2L AS losses")
     files = WideTable.write(rows, tmp_path / "wide", summed=["losses"], file_bytes=60_000).of("hot").files.collect()
     assert len({file.file.split("-")[1] for file in files}) > 2 and max(file.size for file in files) < 120_000
