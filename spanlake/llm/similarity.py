@@ -134,8 +134,8 @@ def _find_crowds(items: DataFrame, payloads: DataFrame, comparison: Comparison,
     members, finished = crowded.withColumn("core", F.lit(False)), no_rows(items.sparkSession, _CROWDS)
     for deal in count():
         marked = _deal_crowds(members, deal, items, payloads, comparison, scratch)
-        tallies = marked.groupBy("crowd").agg(F.expr("count_if(NOT core) AS outside"), F.expr("count_if(joined) AS new"))
-        growing = tallies.where(f"outside > {_FEW_OUTSIDERS} AND 2 * new >= outside")
+        tallies = F.expr("count_if(NOT core) AS outside"), F.expr("count_if(joined) AS new")
+        growing = marked.groupBy("crowd").agg(*tallies).where(f"outside > {_FEW_OUTSIDERS} AND 2 * new >= outside")
         if comparison.resemblance is None or (growing := scratch.stage(growing)).isEmpty():
             return finished.union(marked.select(*finished.columns))
         members = lookup(marked, growing, ["crowd"], "left_semi")
