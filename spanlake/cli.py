@@ -16,7 +16,7 @@ from spanlake.operators.examples import flatten
 from spanlake.operators.outcomes import dataset_outcomes
 from spanlake.operators.project_tables import project_cells
 from spanlake.plans import flows
-from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations, refresh_traces, scan_projects
+from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations, read_projects, refresh_traces
 from spanlake.session import build_session
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
 from spanlake.sources.ledger import FAILED, read_ledger
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     command("plan", _plan, "archive", "target", "results")
     command("verify", _verify, "source", "target")
     command("audit", _audit, "source", "target")
+    command("list-unused", _list_unused, "target", "output")
     command("tabulate", _tabulate, "source", "output")
     command("tabulate-projects", _tabulate_projects, "archive", "output")
     return parser
@@ -154,6 +155,12 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_faults(audit.where(F.col("fate") == dataset_audit.DIFFERS))
 
 
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Write the list of the span and annotation files that no read of the target opens, for your retention rules."""
+    TraceTarget(spark, options.target).unused_files().write.parquet(options.output)
+    return 0
+
+
 def _tabulate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write every dataset of the source as a Parquet table with one typed column per field."""
     TypedDatasets(spark, options.output).write(flatten(SourceTables(spark, options.source).spread("examples")))
@@ -163,7 +170,7 @@ def _tabulate(spark: SparkSession, options: argparse.Namespace) -> int:
 def _tabulate_projects(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write every project of an archive as a Parquet table with its own span and feedback columns."""
     with FolderArchive(spark, options.archive) as archive:
-        TypedProjects(spark, options.output).write(project_cells(scan_projects(archive, keep_errors=False)))
+        TypedProjects(spark, options.output).write(project_cells(read_projects(archive, keep_errors=False)))
     return 0
 
 

@@ -16,6 +16,8 @@ from datetime import timedelta
 from itertools import chain, islice
 from posixpath import join
 from typing import NamedTuple
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -30,12 +32,12 @@ _SHARED_LEVELS = 2
 # Together, these are about as many requests at a time as an object store serves under one prefix.
 _MAX_TASKS, _THREADS = 64, 16
 _BATCH_ENTRIES = 2000
-_REGISTERED = "spark.spanlake.listing.registered"
+_FORMATS: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative `path` and the `size` of every file below a folder, listed anew each time the frame is used."""
-    return spark.read.options(**_options(spark, folder)).format(FileListing.name()).load()
+    return spark.read.options(**_options(spark, folder)).format(_format(spark)).load()
 
 
 def watch_files(spark: SparkSession, folder: str, overlap: timedelta = timedelta(days=7)) -> DataFrame:
@@ -46,16 +48,12 @@ def watch_files(spark: SparkSession, folder: str, overlap: timedelta = timedelta
     does not touch its files. So a file comes several times, unless the overlap is zero.
     """
     options = _options(spark, folder) | {"overlap": str(overlap // timedelta(microseconds=1) * 1000)}
-    return spark.readStream.options(**options).format(FileListing.name()).load()
+    return spark.readStream.options(**options).format(_format(spark)).load()
 
 
 class FileListing(DataSource):
     """Takes the options `root`, `tasks` and, for a stream, `overlap` in nanoseconds."""
 
-    @classmethod
-    def name(cls) -> str:
-        return "spanlake_files"
-
     def schema(self) -> str:
         return "path string, size bigint"
 
@@ -129,13 +127,19 @@ class _StreamReader(_Lister, DataSourceStreamReader):
         return [_Share(number, after, end["until"]) for number in range(self._tasks)]
 
 
+def _format(spark: SparkSession) -> str:
+    """The name of the source in a session. Spark would refuse one that another session of the thread has taken."""
+    if spark not in _FORMATS:
+        source = type(f"FileListing{uuid4().hex}", (FileListing,), {})
+        spark.dataSource.register(source)
+        _FORMATS[spark] = source.name()
+    return _FORMATS[spark]
+
+
 def _options(spark: SparkSession, folder: str) -> dict[str, str]:
     root = HadoopFolder(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"the folder {root.location} does not exist")
-    if not spark.conf.get(_REGISTERED, None):
-        spark.dataSource.register(FileListing)
-        spark.conf.set(_REGISTERED, "true")
     return {"root": root.location, "tasks": str(min(_MAX_TASKS, spark.sparkContext.defaultParallelism))}
 
 

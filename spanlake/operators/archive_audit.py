@@ -53,6 +53,14 @@ def span_columns(archive: Archive) -> DataFrame:
     return type_profile(values, "project", "column_name").withColumn("repair", repair)
 
 
+def importable_projects(archive: Archive) -> DataFrame:
+    """From the listing alone: the projects with a traces file, the bytes of each kind of file, and their strays."""
+    kind, kinds = F.col("kind"), (TRACES, EVALUATIONS, ANNOTATIONS)
+    sizes = (F.max(F.when(kind == name, F.col("size"))).alias(f"{name}_bytes") for name in kinds)
+    projects = archive.files.groupBy("project").agg(*sizes, F.count_if(kind == OTHER).alias("stray_files"))
+    return projects.where("traces_bytes IS NOT NULL")
+
+
 def record_excerpts(archive: Archive, span_keys: Sequence[str], feedback_keys: Sequence[str]) -> DataFrame:
     """Where each span and feedback record stands, its span id, and its members under some keys as a JSON `excerpt`."""
     record, keys = F.col("record"), F.when(F.col("kind") == TRACES, F.lit(span_keys)).otherwise(F.lit(feedback_keys))

@@ -60,7 +60,7 @@ def import_traces(
 
     A report beside the ledger counts what was dropped from each project that the target holds.
     """
-    seen, previous = target.version(), _previous_ledger(archive, results_folder)
+    seen, previous = target.version(), _previous_ledger(archive, target, results_folder)
     attempts = load_projects(archive, target, previous, policy)
     return _record(merge_ledger(previous, attempts), target, seen, results_folder)
 
@@ -74,7 +74,7 @@ def refresh_traces(
     last load recorded. If it has no usable traces file any more, it is withdrawn from the target and `skipped`. So
     pass the whole archive. Returns the new ledger, with the `action` of `refresh_actions` for each project.
     """
-    seen, previous = target.version(), _previous_ledger(archive, results_folder)
+    seen, previous = target.version(), _previous_ledger(archive, target, results_folder)
     actions = checkpoint(refresh_actions(archive, previous, target.projects()))
     due = actions.where(F.col("action") != UNCHANGED).select("project")
     attempts = _load(archive, target, due, policy, withdraw=True)
@@ -111,16 +111,19 @@ def load_held_annotations(target: TraceTarget, results_folder: str, as_of: datet
     return judged.drop("done")
 
 
-def scan_projects(archive: FolderArchive, projects: DataFrame | None = None, keep_errors: bool = True) -> ArrayScan:
+def read_projects(archive: FolderArchive, projects: DataFrame | None = None, keep_errors: bool = True) -> ArrayScan:
     """Read the span and feedback files of some or all projects. A read error fails its project, or else the scan."""
     files = archive.files_of(TRACES, EVALUATIONS, ANNOTATIONS)
     files = files if projects is None else files.join(projects, "project", "left_semi")
     return _fail_unstorable_notes(archive.scan(files, archive_records.WATCHED_SPAN_KEYS, keep_errors))
 
 
-def _previous_ledger(archive: FolderArchive, results_folder: str) -> DataFrame:
+def _previous_ledger(archive: FolderArchive, target: TraceTarget, results_folder: str) -> DataFrame:
+    """The ledger so far. A refresh may have stopped before writing it, so imported projects go by the target."""
     location = f"{results_folder}/{LEDGER}"
-    return run_together(archive.spark, lambda: read_ledger(location, archive.scratch), lambda: archive.files)[0]
+    ledger, _ = run_together(archive.spark, lambda: read_ledger(location, archive.scratch), lambda: archive.files)
+    recorded = target.projects().where("import_date IS NOT NULL")
+    return merge_ledger(ledger, recorded.join(ledger.where(F.col("status") == IMPORTED), "project", "left_semi"))
 
 
 def _record(ledger: DataFrame, target: TraceTarget, seen: int, results_folder: str) -> DataFrame:
@@ -144,7 +147,7 @@ def _load(
     archive: FolderArchive, target: TraceTarget, projects: DataFrame, policy: AnnotationPolicy, withdraw: bool
 ) -> DataFrame:
     """Attempt some projects and return their ledger rows. With `withdraw`, the skipped ones leave the target."""
-    started, scan = datetime.now(UTC), scan_projects(archive, projects)
+    started, scan = datetime.now(UTC), read_projects(archive, projects)
     outcomes = checkpoint(project_outcomes(scan, projects if withdraw else None))
     status = F.col("status")
     if outcomes.where(status == IMPORTED).isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanlake.core.scratch import Folder, output_folder
 from spanlake.operators import archive_audit, outcomes, responses
 from spanlake.operators.project_tables import project_cells
-from spanlake.plans.trace_import import scan_projects
+from spanlake.plans.trace_import import read_projects
 from spanlake.sources import archive_records
 from spanlake.sources.archive import (
     ANNOTATIONS,
@@ -14,6 +14,8 @@ from spanlake.sources.archive import (
     EVALUATIONS,
     EXAMPLES,
     EXPERIMENTS,
+    METADATA,
+    OTHER,
     TRACES,
     FolderArchive,
     PackedArchive,
@@ -33,6 +35,13 @@ def _unpacked(folder: Folder, data_dir: str, *kinds: str) -> FolderArchive:
     return FolderArchive(folder.spark, folder.path("archive"))
 
 
+def scan_projects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List an archive of real files; the projects that hold a traces file, even an empty one, with their file sizes."""
+    folder = output_folder(spark, output, "scan-projects")
+    with _unpacked(folder, data_dir, TRACES, EVALUATIONS, ANNOTATIONS, METADATA, OTHER) as archive:
+        return folder.stage(archive_audit.importable_projects(archive), "projects")
+
+
 def plan_trace_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the trace import: each archived project, and whether it would be imported, retried or skipped."""
     source = SourceTables(spark, data_dir)
@@ -74,7 +83,7 @@ def write_typed_projects(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, output, "typed-projects")
     tables = TypedProjects(spark, folder.path("projects"))
     with _unpacked(folder, data_dir, TRACES, EVALUATIONS, ANNOTATIONS) as archive:
-        tables.write(project_cells(scan_projects(archive, keep_errors=False)))
+        tables.write(project_cells(read_projects(archive, keep_errors=False)))
     return tables.cells()
 
 

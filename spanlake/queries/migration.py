@@ -100,6 +100,16 @@ def audit_trace_import(spark: SparkSession, data_dir: str, output: str | None =
     return read_loss_report(migration.results, migration.folder)
 
 
+def load_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import the archived projects that the ledger leaves to do; the evaluation cells stored with each span record."""
+    migration = _Migration(spark, data_dir, output, "load-spans")
+    target = TraceTarget(spark, migration.target)
+    with migration.restore(flows.TRACE_FLOW) as archive:
+        trace_import.import_traces(archive, target, migration.results)
+    spans = target.table(SPANS).sparse("project", "pos", "span_id", CELLS)
+    return spans.select("project", "pos", "span_id", F.inline_outer(CELLS))
+
+
 def import_traces_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a trace import that stops before its ledger and is run twice more; the target's spans."""
     migration = _Migration(spark, data_dir, output, "import-traces-restart")

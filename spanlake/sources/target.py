@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
+from spanlake.core.listing import list_files
 from spanlake.functions.json_values import CELL
 from spanlake.schemas import LOSS_COUNTS, TABLES
 from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
@@ -40,6 +41,7 @@ _SCHEMAS = {
     _DATASETS: TABLES["target_datasets"],
 }
 _PROJECTS = ", ".join([TABLES["import_ledger"], *(f"{name} bigint" for name in (*LOSS_COUNTS, "digest", "version"))])
+_DATA_FILE = rf"\A(?:{SPANS}|{ANNOTATIONS}|{HELD_ANNOTATIONS})/[^/]+/[^/]+\z"
 # A row is either a project's record or, with the name of its `table`, one of its files.
 _MANIFEST = f"{_PROJECTS}, table string, {FILES.removeprefix('project string, ')}"
 
@@ -71,10 +73,10 @@ class TraceTarget:
 
         A project is replaced whole, so if another load commits first, this one simply follows it.
         """
-        own = [written.join(projects, "project", "left_semi") for written in files]
+        own = self._united(files).join(projects, "project", "left_semi")
         while True:
             with suppress(ConcurrentCommitError):
-                return self._commit([projects, *own], self.version() + 1)
+                return self._commit([projects, own], self.version() + 1)
 
     def amend(self, table: str, rows: DataFrame, seen: int | None = None) -> None:
         """Add late rows to published projects, in one commit. They go when their project is next replaced.
@@ -109,20 +111,30 @@ class TraceTarget:
         loaded = self.table(ANNOTATIONS).among(self.table(HELD_ANNOTATIONS).files).sparse("project", "span_id")
         return self.held_annotations().join(loaded, ["project", "span_id"], "left_anti")
 
+    def unused_files(self) -> DataFrame:
+        """The `path` and `size` of the data files of replaced and unfinished loads, those still running included."""
+        stored = list_files(self.spark, self._folder.location).where(F.col("path").rlike(_DATA_FILE))
+        return stored.join(self._manifest().selectExpr("file AS path"), "path", "left_anti")
+
     def _manifest(self) -> DataFrame:
         parts = self._commits.folders()
         entries = _read(self._folder, self.spark, parts, _MANIFEST)
         return _live(entries) if len(parts) > 1 else entries
 
-    def _commit(self, changes: Sequence[DataFrame], version: int) -> None:
-        entries, parts = no_rows(self.spark, _MANIFEST), self._commits.folders(version - 1)
+    def _united(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Records and files as rows of the manifest."""
+        entries = no_rows(self.spark, _MANIFEST)
         for change in changes:
-            numbered = change.withColumn("version", F.lit(version).cast("long"))
-            entries = entries.unionByName(numbered, allowMissingColumns=True).select(*entries.columns)
+            entries = entries.unionByName(change, allowMissingColumns=True).select(*entries.columns)
+        return entries
+
+    def _commit(self, changes: Sequence[DataFrame], version: int) -> None:
+        entries = self._united(changes).withColumn("version", F.lit(version).cast("long"))
+        parts = self._commits.folders(version - 1)
         if len(parts) >= MAX_MANIFEST_PARTS:
             entries, parts = _live(entries.union(_read(self._folder, self.spark, parts, _MANIFEST))), []
         part = f"manifest/{uuid4().hex}"
-        entries.write.parquet(self._folder.child(part))
+        entries.hint("rebalance").write.parquet(self._folder.child(part))
         self._commits.commit(version, [*parts, part])
 
 

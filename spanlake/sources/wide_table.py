@@ -24,6 +24,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from spanlake.core.filesystem import HadoopFolder, escape_glob, open_location
@@ -103,7 +104,7 @@ class WideTable:
         extent, cores = Extent.of(self.files), self.files.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(extent.total_bytes / FILE_BYTES + extent.files / _TASK_FILES)
         files = self.files.select("file").repartition(max(1, needed, min(cores, extent.files)), "file")
-        return files.mapInArrow(partial(_read_files, self.root, self.shared.names, schema.names), schema)
+        return files.mapInArrow(partial(_read_files, self.root, self.shared.names, to_arrow_schema(schema)), schema)
 
     def cells(self) -> DataFrame:
         """One row per filled wide cell: project, span_id, column_name, and `number_value` or else `text_value`."""
@@ -177,9 +178,9 @@ def _widened(rows: pa.Table) -> Iterator[tuple[pa.Table, list[str]]]:
 
 
 def _read_files(
-    root: str, shared: Sequence[str], wanted: Sequence[str], batches: Iterator[pa.RecordBatch]
+    root: str, shared: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, base = open_location(root)
+    (filesystem, base), wanted = open_location(root), schema.names
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         with filesystem.open_input_file(f"{base}/{name}") as source:
             file = pq.ParquetFile(source)
@@ -192,4 +193,4 @@ def _read_files(
             offsets = np.append(0, np.cumsum(np.bincount(row, minlength=len(table)))).astype(np.int32)
             by_row = pa.ListArray.from_arrays(offsets, cells.take(row.argsort(kind="stable")))
             table = table.append_column(CELLS, by_row)
-        yield from table.select(wanted).to_batches()
+        yield from table.select(wanted).cast(schema).to_batches()

@@ -580,6 +580,15 @@ def audit_trace_import(tables):
             yield project, fates.total(), unreadable, *(fates[fate] for fate in range(5)), bad_scores, lost
 
 
+def load_spans(tables):
+    evaluations = project_files(tables, "evaluations")
+    for project, records in attempted_projects(tables).items():
+        cells = feedback_cells(row for row in map(feedback_fields, evaluations.get(project) or []) if row[2] != "HUMAN")
+        for pos, span in enumerate(as_text(record.get("context.span_id")) for record in records):
+            for column, value in [(key[1], value) for key, value in cells.items() if key[0] == span] or [(None, None)]:
+                yield project, pos, span, column, *((value, None) if isinstance(value, str) else (None, value))
+
+
 def write_typed_projects(tables):
     files = {human: project_files(tables, name) for human, name in ((False, "evaluations"), (True, "annotations"))}
     for project, records in loadable_spans(tables).items():

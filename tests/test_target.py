@@ -62,6 +62,8 @@ def test_after_ten_loads_of_a_project_no_replaced_file_is_opened(spark, tmp_path
         load(target, "p", number)
     assert len(list(tmp_path.glob("spans/*/*.parquet"))) == 11 and len(target.spans().inputFiles()) == 2
     assert_same_rows(target.spans().select("project", "span_id"), [("other", "kept"), ("p", "9")])
+    unused = [str(tmp_path / row.path) for row in target.unused_files().collect()]
+    assert_same_rows(spark.read.parquet(*unused).select("span_id"), [(str(number),) for number in range(9)])
     assert len(CommitLog(spark, tmp_path / "trace_commits").folders()) == 3
 
 
@@ -134,6 +136,20 @@ def test_a_refresh_gives_a_clean_import_and_touches_only_what_changed(spark, tmp
     assert set((tmp_path / "target").rglob("*")) == written
 
 
+def test_a_refresh_that_stopped_before_its_ledger_is_recorded_by_the_next(spark, tmp_path, monkeypatch):
+    def run(job, name, **files):
+        files = {f"projects/{project}/traces.json": records for project, records in files.items()}
+        with FolderArchive(spark, write_archive(tmp_path / name, files), range_bytes=100) as archive:
+            return job(archive, TraceTarget(spark, tmp_path / "target"), tmp_path)
+
+    run(import_traces, "older", grown=[span("a")], gone=[span("a")])
+    with monkeypatch.context() as patch:
+        patch.setattr(trace_import, "write_ledger", lambda *_arguments: None)
+        run(refresh_traces, "newer", grown=[span("a")] * 3)
+    ledger = run(refresh_traces, "newer").select("project", "status", "trace_count")
+    assert_same_rows(ledger, [("grown", "imported", 3), ("gone", "skipped", 0)])
+
+
 def test_one_changed_byte_changes_the_digest_of_a_split_file(spark, tmp_path):
     def digest(span_id):
         write_archive(tmp_path, {"projects/p/traces.json": [span("a")] * 9 + [span(span_id)] + [span("a")] * 9})
