@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructType, VariantType
 
 from spanlake.functions import json_values as js
-from spanlake.functions import large_json, native_values
+from spanlake.functions import native_values
 from spanlake.functions.binding import let
 from spanlake.functions.native_values import Member
 from spanlake.functions.text import empty_to_null
@@ -27,7 +27,7 @@ def _is_nested(write: Column) -> Column:
 
 
 def _open_object(write: Column) -> Column:
-    kept = js.entries(js.members(write["node"]), without=SKIPPED_KEYS)
+    kept = js.entries(js.descend(write["node"]), without=SKIPPED_KEYS)
     children = F.transform(
         kept, lambda entry: _write(entry["key"], F.concat_ws(".", write["path"], entry["key"]), entry["value"])
     )
@@ -102,14 +102,17 @@ def _leaves(*roots: Column) -> Column:
     """The writes of some nodes, with every object replaced by the writes of its members."""
     present = F.filter(F.array(*roots), lambda write: write["node"].isNotNull())
 
-    def open_one_level(writes: Column, _level: Column) -> Column:
-        return F.when(F.exists(writes, _is_nested), F.flatten(F.transform(writes, _open_object))).otherwise(writes)
+    def open_one_level(state: Column, _level: Column) -> Column:
+        opened = let(F.flatten(F.transform(state["writes"], _open_object)), with_verdict)
+        return F.when(state["is_nested"], opened).otherwise(state)
+
+    def with_verdict(writes: Column) -> Column:
+        return F.struct(writes.alias("writes"), F.exists(writes, _is_nested).alias("is_nested"))
 
     def open_all_levels(writes: Column) -> Column:
         # Objects cannot nest deeper than the text has opening braces.
         braces = F.regexp_count(F.array_join(writes["node"], ""), F.lit(r"\{"))
-        limit = F.when(~F.exists(writes["node"], large_json.is_large), js.PARSER_DEPTH)
-        return F.aggregate(F.array_repeat(F.lit(0), F.least(braces, limit)), writes, open_one_level)
+        return F.aggregate(F.array_repeat(F.lit(0), braces), with_verdict(writes), open_one_level)["writes"]
 
     return let(present.cast("array<struct<field:string,path:string,node:string>>"), open_all_levels)
 

@@ -26,9 +26,6 @@ from spanlake.functions import large_json
 from spanlake.functions.binding import let
 from spanlake.functions.text import empty_to_null
 
-# Spark's JSON parser rejects anything nested deeper than this.
-PARSER_DEPTH = 1000
-
 CELL = "struct<value_type:string,value:string>"
 OBJECT = "map<string,string>"
 
@@ -93,6 +90,12 @@ def members(node: Column) -> Column:
     return large_json.settle(F.array(F.when(is_object(node), _open(node, OBJECT))))[0]
 
 
+def descend(node: Column) -> Column:
+    """As `members`, for a walk down to the leaves. Members that are objects must only be passed to `descend` again."""
+    listed = F.from_json(large_json.fold_descent(node), f"array<{OBJECT}>", _ANY_LENGTH)
+    return large_json.settle(F.when(is_object(node), listed))[0]
+
+
 def elements(node: Column) -> Column:
     """An array node as an array of nodes; null for other nodes."""
     return F.when(is_array(node), _open(node, "array<string>"))

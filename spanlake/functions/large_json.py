@@ -11,6 +11,7 @@ Each step is a fixed number of passes over the text. The expressions are written
 every JSON plan and must be cheap to build.
 """
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,15 +20,13 @@ from pyspark.sql import functions as F
 STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 MARK = "\t"
 # Both leave room below the parser's limits.
-MAX_DEPTH, _MAX_KEY = 990, 20_000
+_MAX_DEPTH, _MAX_KEY = 990, 20_000
 
 _STRING = f'"{STRING_BODY}"'
 _COLON = r"[ \t\r\n]*+:"
 _NEXT_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!{_COLON})|"(?:[^"\\]|\\.){{0,{_MAX_KEY}}}+")*+)"({STRING_BODY})"{_COLON}'
-_FLAT = rf'{_STRING}|[^"\[\]{{}}]++'
-_SHALLOW = reduce(lambda inner, _level: rf"{_FLAT}|[\[{{](?:{inner})*+[\]}}]", range(4), _FLAT)
-# A bracket and all that follows it, up to the next bracket that is not part of a shallow value.
-_STRETCH = rf'[\[\]{{}}](?:{_SHALLOW}|"(?s:.*+))*+'
+# Values up to this depth are *shallow*: a regular expression steps over them whole.
+_SHALLOW_DEPTH = 4
 _OPTIONS = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                    'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"""
 
@@ -48,7 +47,7 @@ def fold_text(marked: Column, level: int) -> Column:
     checked = rf"""if(from_json({outline}, 'whole boolean', {_OPTIONS}).whole,
                       regexp_substr({tidied}, r'\A[^\n]*+\z'), NULL)"""
     keys_folded = f"""regexp_replace(input, r'{_NEXT_LONG_KEY}', '$1"":":$2","":')"""
-    may_fold = f"octet_length(input) > {MAX_DEPTH} AND NOT contains(input, chr(0))"
+    may_fold = f"octet_length(input) > {_MAX_DEPTH} AND NOT contains(input, chr(0))"
     if_changed = f"get(array_remove(array({_folded(keys_folded, level, checked)}), input), 0)"
     return _apply(marked, f"if({may_fold}, {if_changed}, NULL)")
 
@@ -58,6 +57,16 @@ def fold_node(node: Column, level: int) -> Column:
     return F.when(is_large(node), _apply(node, _folded("input", level, "piece"))).otherwise(node)
 
 
+def fold_descent(node: Column) -> Column:
+    """An object node inside an array, folded so that the objects in it need no further folding for many levels.
+
+    Its arrays are folded whole, so that they stay proper nodes. The objects in it can only be opened further.
+    """
+    arrays_folded = _folded("'[' || input || ']'", 1, "piece", more_than=0, only_arrays=True)
+    folded = _apply(node, _folded(arrays_folded, _MAX_DEPTH, "piece", more_than=0))
+    return F.when(is_large(node), folded).otherwise(F.concat(F.lit("["), node, F.lit("]")))
+
+
 def unfold(node: Column) -> Column:
     """An object or array node as plain marked text."""
     keys = rf"""regexp_replace(input, r'"":":({STRING_BODY})","":', '"$1":')"""
@@ -78,13 +87,22 @@ def settle(objects: Column) -> Column:
     return F.call_function("transform", objects, F.expr(f"object -> if({has_repeats}, {settled}, object)"))
 
 
-def _folded(text: str, level: int, node: str) -> str:
-    """Cut the text around the values at `level` that are not shallow, and quote the `node` of each deep `piece`.
+def _stretch(opening: str, closing: str, shallow_depth: int) -> str:
+    """The pattern of a bracket and all that follows it, up to the next bracket that is not part of a shallow value."""
+    opening, closing = re.escape(opening), re.escape(closing)
+    flat = rf'{_STRING}|[^"{opening}{closing}]++'
+    shallow = reduce(lambda inner, _: rf"{flat}|[{opening}](?:{inner})*+[{closing}]", range(shallow_depth), flat)
+    return rf'[{opening}{closing}](?:{shallow}|"(?s:.*+))*+'
+
+
+def _folded(text: str, level: int, node: str, more_than: int = _MAX_DEPTH, only_arrays: bool = False) -> str:
+    """Cut the text around the values at `level`, and quote the `node` of each `piece` with `more_than` some brackets.
 
     Where bracket number `at` is opening bracket number `nth`, the other `at - nth` before it were closing ones.
     That gives the depth of every bracket without a running sum.
     """
-    stretches = f"transform(regexp_extract_all({text}, r'{_STRETCH}', 0), (text, at) -> struct(at, text))"
+    stretch = _stretch("[", "]", 0) if only_arrays else _stretch("[{", "]}", _SHALLOW_DEPTH)
+    stretches = f"transform(regexp_extract_all({text}, r'{stretch}', 0), (text, at) -> struct(at, text))"
     opens = "left(stretch.text, 1) IN ('[', '{')"
 
     def cut(kind: str, depth: str, place: int) -> str:
@@ -93,7 +111,7 @@ def _folded(text: str, level: int, node: str) -> str:
 
     both = f"{cut(opens, '2 * nth - stretch.at', 1)} || {cut(f'NOT {opens}', 'stretch.at - 2 * nth - 1', 2)}"
     pieces = rf"split(transform(array({stretches}), found -> array_join(sort_array({both}).text, ''))[0], r'\x00')"
-    is_deep = f"nth % 2 = 1 AND octet_length(piece) - octet_length(replace(replace(piece, '['), '{{')) > {MAX_DEPTH}"
+    is_deep = f"nth % 2 = 1 AND octet_length(piece) - octet_length(replace(replace(piece, '['), '{{')) > {more_than}"
     quoted = rf"""'"' || overlay(regexp_replace({node}, r'["\\]', r'\\$0'), r'\t', 2, 0) || '"'"""
     return f"array_join(transform({pieces}, (piece, nth) -> if({is_deep}, {quoted}, piece)), '', 'invalid')"
 

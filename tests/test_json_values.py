@@ -200,3 +200,16 @@ def test_a_deep_record_changes_no_other_node_and_takes_linear_time(spark):
     assert runs[10][0][0] == (80_002, [ordinary, "[" * 10 + "]" * 10])
     assert runs[1100][0][0] == (80_002, [ordinary, deep])
     assert min(seconds for _, seconds in runs[1100]) < 4 * max(seconds for _, seconds in runs[10])
+
+
+def test_deep_objects_flatten_like_shallow_ones_and_their_lists_stay_whole(spark):
+    def nested(depth, inner):
+        return '{"k":' * depth + inner + "}" * depth
+
+    def fields(text):
+        return F.map_values(flat_fields(field_writes(F.lit(""), {"input": js.parse(text)})))["value"]
+
+    lists = {depth: f"""[{nested(depth, '"]"')},"\\""]""" for depth in (3, *range(986, 997), 2500)}
+    inner = '{"a":2,"list":%s,"created_at":{"a":3},"z":{"z":[]}}'
+    texts = [f'{{"a":1,"b":{nested(depth, inner % listed)},"y":"é"}}' for depth, listed in lists.items()]
+    assert evaluate(spark, fields, texts) == [["2", listed, "é", "[]"] for listed in lists.values()]
