@@ -15,8 +15,8 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.core.scratch import Scratch
@@ -99,7 +99,7 @@ class ToxicityModel:
             known = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
             others = (known.filter(known["fold"].to_numpy() != fold) for fold in range(_FOLDS + 1))
             *blind, whole = (_Panel(voters, own, settings.neighbours) for voters, own in zip(others, idf))
-            vote = partial(_vote_across_folds, spark.sparkContext.broadcast(blind))
+            vote = partial(_vote_across_folds, _shipped(spark, blind))
             votes = examples.mapInArrow(vote, "share double, toxic int").toArrow()
         return cls(terms, whole, _rising_curve(votes["share"].to_numpy(), votes["toxic"].to_numpy()))
 
@@ -115,7 +115,12 @@ class ToxicityModel:
         no evidence and the lowest score. A long text is read whole. Each row is judged alone, by its text, so rows
         without an id and repeated rows stay. No rows give no rows, and other columns are ignored.
         """
-        return texts_of(docs).mapInArrow(partial(_score, docs.sparkSession.sparkContext.broadcast(self)), _SCORES)
+        return texts_of(docs).mapInArrow(partial(_score, _shipped(docs.sparkSession, self)), _SCORES)
+
+
+def _shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value together with the code of its classes, which executors need not have."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
 
 
 def _draw_examples(texts: DataFrame, labels: DataFrame, size: int, scratch: Scratch) -> DataFrame:
@@ -189,9 +194,10 @@ def _within(examples: DataFrame, max_postings: int, scratch: Scratch) -> DataFra
     return examples.where(draw < int(beyond[0])) if len(beyond) else examples
 
 
-def _vote_across_folds(panels: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote_across_folds(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    panels = cloudpickle.loads(shared.value)
     for batch in batches:
-        for fold, panel in enumerate(panels.value):
+        for fold, panel in enumerate(panels):
             unseen = batch.filter(batch["fold"].to_numpy() == fold)
             yield pa.record_batch({"share": panel.vote(unseen)[0], "toxic": unseen["toxic"]})
 
@@ -210,7 +216,7 @@ def _rising_curve(shares: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = shared.value
+    model = cloudpickle.loads(shared.value)
     spelled = pa.array(model.terms, pa.string())
     for counted in _count_markers(model.terms, batches):
         shares, found = model.panel.vote(counted)

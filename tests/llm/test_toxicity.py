@@ -2,12 +2,14 @@
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from spanlake.llm import queries
+from spanlake.llm import queries, toxicity
 from spanlake.llm.arrays import offsets_of
 from spanlake.llm.block_max import DECIMALS, BlockMaxIndex, Vectors
 from spanlake.llm.toxicity import Settings, ToxicityModel
@@ -93,6 +95,13 @@ def test_scores_of_unseen_documents_are_calibrated(spark, corpus, model):
         assert mean == pytest.approx(chance, rel=0.2)
 
 
+def test_a_model_is_shipped_to_processes_that_lack_this_package(spark, model, tmp_path):
+    script = "import pickle, sys; print(*pickle.load(sys.stdin.buffer).markers)"
+    shipped = toxicity._shipped(spark, model).value
+    printed = subprocess.check_output([sys.executable, "-I", "-c", script], input=shipped, cwd=tmp_path)
+    assert printed.decode().split() == list(model.markers)
+
+
 def test_odd_rows_labels_and_clashing_columns(spark, corpus):
     texts, toxic = ({doc_id + 100: value for doc_id, value in list(part.items())[:800]} for part in corpus)
     rude = [(20, prose(5, 50_000) + "zuga"), (None, "ZUGA!"), (21, "zuga"), (21, "zuga")]
