@@ -195,6 +195,11 @@ def quote(text: Column) -> Column:
     return _unwrap(F.to_json(F.array(text)))
 
 
+def value_text(value: Column) -> Column:
+    """A typed value as compact JSON, with its nulls written. Null itself is `null`."""
+    return _unwrap(F.to_json(F.array(value), {"ignoreNullFields": "false"}))
+
+
 def _unwrap(text: Column) -> Column:
     """Text without the brackets around it. Counting in bytes spares a walk over its characters."""
     return let(text.cast("binary"), lambda raw: F.substr(raw, F.lit(2), F.length(raw) - 2)).cast("string")

@@ -18,6 +18,7 @@ from spanlake.operators.examples import flatten
 from spanlake.operators.experiments import fetched_experiments, judge_experiments
 from spanlake.operators.runs import count_valid_runs, flag_valid_runs, with_run_fields
 from spanlake.schemas import EXPERIMENT_KEY
+from spanlake.sources.dataset_tables import DatasetTables
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget
 
@@ -40,12 +41,13 @@ def audit_datasets(source: SourceTables, target: DatasetTarget) -> DataFrame:
     content, and `differs` if it was lost or altered. Any other fate says why the row was not meant to be moved.
     The source's `target_datasets` are those that the target had before the migration.
     """
+    tables = DatasetTables.read(source, spread=("examples", "task_runs")).declared()
     with Scratch(source.spark, "dataset-audit") as scratch:
         datasets, examples, (experiments, runs) = run_together(
             source.spark,
-            lambda: scratch.stage(_dataset_statuses(source)),
-            lambda: _expected_examples(source, scratch),
-            lambda: _expected_experiments(source, scratch),
+            lambda: scratch.stage(_dataset_statuses(tables, source["target_datasets"])),
+            lambda: _expected_examples(tables, scratch),
+            lambda: _expected_experiments(tables, scratch),
         )
         expected = _identified(lookup(_stacked(examples, experiments, runs), datasets, ["dataset_id"]))
         judged = flag_matches(expected, _identified(_held_rows(target)), ["identity"], "found")
@@ -71,30 +73,30 @@ def _run_content() -> Column:
     return js.fields_digest("example_id", "output", "extras").alias("content")
 
 
-def _dataset_statuses(source: SourceTables) -> DataFrame:
-    exported = source["datasets"].where(~F.col("dataset_id").contains("/")).select("dataset_id", "ord", dataset_name())
-    counted = exported.join(count_per_dataset(source["examples"], "examples_count"), "dataset_id", "left")
-    claimed = claim_names(counted, ["ord", "dataset_id"], source["target_datasets"])
+def _dataset_statuses(tables: DatasetTables, existing: DataFrame) -> DataFrame:
+    exported = tables.datasets.where(~F.col("dataset_id").contains("/")).select("dataset_id", "ord", dataset_name())
+    counted = exported.join(count_per_dataset(tables.examples, "examples_count"), "dataset_id", "left")
+    claimed = claim_names(counted, ["ord", "dataset_id"], existing)
     return claimed.selectExpr("dataset_id", "dataset_name", "status AS dataset_status")
 
 
-def _expected_examples(source: SourceTables, scratch: Scratch) -> DataFrame:
-    digests = flatten(source.spread("examples")).select("ord", "dataset_id", _example_content())
+def _expected_examples(tables: DatasetTables, scratch: Scratch) -> DataFrame:
+    digests = flatten(tables.examples).select("ord", "dataset_id", _example_content())
     placed = with_offset(scratch.stage(digests).withColumn("written", F.lit(1)), ["dataset_id"], "ord", "written")
     return placed.selectExpr("dataset_id", "offset AS pos", "content")
 
 
-def _expected_experiments(source: SourceTables, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _expected_experiments(tables: DatasetTables, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """All experiments and all runs, with their experiment's name and status. A run's place counts invalid runs too."""
-    nodes = pin(source.spread("task_runs"), node=js.parse(F.col("run")))
+    nodes = pin(tables.task_runs, node=js.parse(F.col("run")))
     parsed = with_run_fields(nodes, js.members(F.col("node"))).withColumn("written", F.expr("int(node IS NOT NULL)"))
-    converted = flag_valid_runs(parsed.drop("run", "node"), source["examples"])
+    converted = flag_valid_runs(parsed.drop("run", "node"), tables.examples)
     runs = scratch.stage(converted.select("ord", *EXPERIMENT_KEY, "written", "valid", _run_content()))
 
-    fetched = scratch.stage(fetched_experiments(source["experiments"]).drop("record"))
+    fetched = scratch.stage(fetched_experiments(tables.experiments).drop("record"))
     counts = count_valid_runs(runs).join(fetched.where("NOT wrapped"), EXPERIMENT_KEY, "left_semi")
     judged = scratch.stage(judge_experiments(fetched, counts).select(*EXPERIMENT_KEY, "experiment_name", "status"))
-    listed = source["experiments"].selectExpr("ord AS experiment_key", "dataset_id")
+    listed = tables.experiments.selectExpr("ord AS experiment_key", "dataset_id")
     placed = with_offset(runs, EXPERIMENT_KEY, "ord", "written").withColumnRenamed("offset", "pos")
     return listed.join(judged, EXPERIMENT_KEY, "left"), lookup(placed.drop("ord", "written"), judged, EXPERIMENT_KEY)
 

@@ -24,6 +24,7 @@ from spanlake.sources.archive import (
     is_file_name,
 )
 from spanlake.sources.archive_records import RUNS_KEY
+from spanlake.sources.dataset_tables import DatasetTables
 from spanlake.sources.json_documents import enclose, write_arrays, write_documents
 from spanlake.sources.reports import write_dataset_export_report
 
@@ -38,8 +39,10 @@ def export_datasets(
 ) -> DataFrame:
     """Write the catalogue, each dataset's two files and the export report, and return that report.
 
-    A dataset whose id cannot be part of a file name stays in the catalogue but is reported as an error.
+    The tables may have any columns, as `spanlake.sources.dataset_tables` describes. A dataset whose id cannot be
+    part of a file name stays in the catalogue but is reported as an error.
     """
+    datasets, examples, experiments, task_runs = DatasetTables(datasets, examples, experiments, task_runs).declared()
     max_bytes = HadoopFolder(datasets.sparkSession, archive_folder).max_name_bytes()
     is_exportable = is_file_name(dataset_file_name(EXPERIMENTS), max_bytes)
     exportable = datasets.where(is_exportable)

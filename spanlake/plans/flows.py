@@ -19,6 +19,7 @@ from spanlake.plans.dataset_import import import_datasets
 from spanlake.plans.trace_export import export_traces
 from spanlake.plans.trace_import import AnnotationPolicy, import_traces
 from spanlake.sources.archive import FolderArchive
+from spanlake.sources.dataset_tables import DatasetTables
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
 
@@ -62,7 +63,7 @@ def export_all(
     """Export the chosen flows into one archive."""
 
     def datasets() -> DataFrame:
-        tables = (source["datasets"], source["examples"], source["experiments"], source["task_runs"])
+        tables = DatasetTables.read(source)
         return outcomes.dataset_export_totals(export_datasets(*tables, archive_folder, results_folder))
 
     def traces() -> DataFrame:

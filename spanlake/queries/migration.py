@@ -15,6 +15,7 @@ from spanlake.plans import dataset_export, dataset_import, flows, trace_export,
 from spanlake.queries.dates import AS_OF
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources.archive import FolderArchive, unpack
+from spanlake.sources.dataset_tables import DatasetTables
 from spanlake.sources.ledger import write_ledger
 from spanlake.sources.reports import LEDGER, read_loss_report
 from spanlake.sources.tables import SourceTables
@@ -36,8 +37,7 @@ class _Migration:
         return trace_export.export_traces(*tables, self.archive, self.results)
 
     def export_datasets(self) -> DataFrame:
-        tables = (self.source[name] for name in ("datasets", "examples", "experiments", "task_runs"))
-        return dataset_export.export_datasets(*tables, self.archive, self.results)
+        return dataset_export.export_datasets(*DatasetTables.read(self.source), self.archive, self.results)
 
     def migrate_traces(self) -> TraceTarget:
         self.export_traces()

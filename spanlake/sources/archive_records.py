@@ -25,6 +25,8 @@ STATUS_KEY = "status"
 RUNS_KEY = "task_runs"
 # Text that is not the JSON it should be travels as a string under this key.
 UNPARSED_KEY = "unparsed"
+# The column in which a dataset or example carries its undeclared columns, as the members of a JSON object.
+FURTHER = "further"
 # The keys that a scan must watch for `read_spans`.
 WATCHED_SPAN_KEYS = (*REQUIRED_SPAN_KEYS, STATUS_KEY)
 
@@ -36,14 +38,15 @@ def metadata_document() -> Column:
 
 
 def dataset_record() -> Column:
-    return js.fields_text(F.col("dataset_id").alias("id"), "name", "description", "created_at")
+    own = js.fields_body(F.col("dataset_id").alias("id"), "name", "description", "created_at")
+    return js.object_text(F.array(own, FURTHER))
 
 
 def example_record() -> Column:
     """An examples row as an archive record. An absent or broken section is left out; JSON null stays."""
     own = js.fields_body(F.col("example_id").alias("id"), "updated_at", keep_nulls=False)
     sections = (F.when(js.is_valid(F.col(name)), F.concat(F.lit(f'"{name}":'), name)) for name in SECTIONS)
-    return js.object_text(F.array(own, *sections))
+    return js.object_text(F.array(own, *sections, FURTHER))
 
 
 def has_keys(required: tuple[str, ...]) -> Column:

@@ -72,21 +72,31 @@ def reserved_keys(spans: SourceRecords) -> list[str]:
     return [*_SPAN_KEYS.values(), UNPARSED_KEY, *spans.further]
 
 
+def free_key(key: Column, taken: Column) -> Column:
+    """A key that is among those `taken`, with the fewest prefixes that set it apart from them all."""
+    counts = F.sequence(F.lit(1), F.size(taken))
+    return F.array_except(F.transform(counts, lambda count: F.concat(F.repeat(F.lit(PREFIX), count), key)), taken)[0]
+
+
 def span_record(spans: SourceRecords) -> Column:
     """A row as an archive record: its columns with nulls kept, then its attributes as flat keys."""
     text, reserved = F.col("attributes"), F.lit(reserved_keys(spans))
 
     def flat(attributes: Column) -> Column:
         keys = F.map_keys(attributes)
+        clashing = F.array_intersect(keys, reserved)
+
+        def choose(chosen: Column, key: Column) -> Column:
+            return F.array_append(chosen, free_key(key, F.concat(keys, reserved, chosen)))
+
+        def member(moved: Column, entry: Column) -> Column:
+            return js.member_text(F.coalesce(moved[entry["key"]], entry["key"]), js.compact(entry["value"]))
 
-        def moved_aside(entry: Column) -> Column:
-            key, taken = entry["key"], F.concat(keys, reserved)
-            counts = F.sequence(F.lit(1), F.size(taken))
-            prefixed = F.transform(counts, lambda count: F.concat(F.repeat(F.lit(PREFIX), count), key))
-            free = F.when(F.array_contains(reserved, key), F.array_except(prefixed, taken)[0]).otherwise(key)
-            return js.member_text(free, js.compact(entry["value"]))
+        def all_members(moved: Column) -> Column:
+            return F.array_join(F.transform(js.entries(attributes), lambda entry: member(moved, entry)), ",")
 
-        rewritten = F.array_join(F.transform(js.entries(attributes), moved_aside), ",")
+        new_keys = F.aggregate(clashing, F.array().cast("array<string>"), choose)
+        rewritten = let(F.map_from_arrays(clashing, new_keys), all_members)
         return (
             F.when(F.arrays_overlap(keys, reserved), rewritten)
             .when(attributes.isNotNull(), js.object_body(text))

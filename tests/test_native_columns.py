@@ -60,6 +60,12 @@ def test_no_column_is_lost_to_a_clash_of_names(spark, tmp_path):
     assert report.trace_count == 0
 
 
+def test_two_attributes_that_are_moved_aside_do_not_meet(spark, tmp_path):
+    attributes = "named_struct('name', 'v2', 'attributes.name', 'v3') AS attributes"
+    _, files = export(spark, tmp_path, f"'v0' AS name, 'v1' AS `attributes.name`, {attributes}", "'x' AS label")
+    assert files["traces"][0] == {"attributes." * count + "name": f"v{count}" for count in range(4)}
+
+
 def test_further_columns_reach_the_target_and_verification_notices_a_dropped_one(spark, tmp_path):
     def source(name, *further):
         frame(spark, "projects", [{}]).write.parquet(f"{tmp_path}/{name}/projects.parquet")
