@@ -30,6 +30,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructField, Str
 from spanlake.core.filesystem import HadoopFolder, escape_glob, open_location
 from spanlake.core.frames import no_rows
 from spanlake.core.scratch import Folder
+from spanlake.functions.text import normalize_name
 from spanlake.sources.cell_grids import gather, scatter, write_parquet
 from spanlake.sources.json_segments import Extent
 
@@ -39,6 +40,8 @@ FILE_BYTES = 64 * 2**20
 
 _CELLS_TYPE = "array<struct<column_name:string,text_value:string,number_value:double>>"
 _MANIFEST = "_manifest/files"
+# What stands between the first and the last dot of a wide column.
+_NAME = r"(?s)(?<=\.).+(?=\.)"
 _FIELD_ORDER = ("label", "score", "explanation", "notes")
 # A file may always have this many wide cells. Beyond that, it is split unless one in `_MAX_PADDING` is filled.
 _FREE_CELLS, _MAX_PADDING = 2**20, 16
@@ -89,6 +92,14 @@ class WideTable:
     def among(self, projects: DataFrame) -> Self:
         return replace(self, files=self.files.join(projects.select("project").distinct(), "project", "left_semi"))
 
+    def only(self, names: Sequence[str] | None) -> Self:
+        """All rows, but just the wide columns of some feedback names, in any spelling. None keeps every column."""
+        if names is None:
+            return self
+        wanted = F.transform(F.lit(list(names)).cast("array<string>"), lambda name: normalize_name(name))
+        kept = F.filter("columns", lambda column: F.array_contains(wanted, F.regexp_substr(column, F.lit(_NAME))))
+        return replace(self, files=self.files.withColumn("columns", kept))
+
     def read(self) -> DataFrame:
         """The rows with every wide column that one of them fills, and no other. The manifest tells which those are."""
         used = self.files.select(F.explode("columns")).distinct().toArrow()[0].to_pylist()
@@ -103,12 +114,16 @@ class WideTable:
         schema = StructType([StructField(name, known[name]) for name in columns or known]).toNullable()
         extent, cores = Extent.of(self.files), self.files.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(extent.total_bytes / FILE_BYTES + extent.files / _TASK_FILES)
-        files = self.files.select("file").repartition(max(1, needed, min(cores, extent.files)), "file")
-        return files.mapInArrow(partial(_read_files, self.root, self.shared.names, to_arrow_schema(schema)), schema)
+        files = self.files.select("file", "columns").repartition(max(1, needed, min(cores, extent.files)), "file")
+        return files.mapInArrow(partial(_read_files, self.root, to_arrow_schema(schema)), schema)
 
     def cells(self) -> DataFrame:
-        """One row per filled wide cell: project, span_id, column_name, and `number_value` or else `text_value`."""
-        return self.sparse("project", "span_id", CELLS).select("project", "span_id", F.inline(CELLS))
+        """One row per filled wide cell: project, span_id, column_name, and `number_value` or else `text_value`.
+
+        A file without any of the wide columns is not opened.
+        """
+        filled = replace(self, files=self.files.where(F.size("columns") > 0))
+        return filled.sparse("project", "span_id", CELLS).select("project", "span_id", F.inline(CELLS))
 
 
 def _is_score(column: str) -> bool:
@@ -177,14 +192,11 @@ def _widened(rows: pa.Table) -> Iterator[tuple[pa.Table, list[str]]]:
     yield pa.table([*shared.columns, *columns], names=[*shared.column_names, *wide]), wide
 
 
-def _read_files(
-    root: str, shared: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _read_files(root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (filesystem, base), wanted = open_location(root), schema.names
-    for name in (name for batch in batches for name in batch["file"].to_pylist()):
-        with filesystem.open_input_file(f"{base}/{name}") as source:
-            file = pq.ParquetFile(source)
-            wide = [column for column in file.schema_arrow.names if CELLS in wanted and column not in shared]
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        with filesystem.open_input_file(f"{base}/{entry['file']}") as source:
+            file, wide = pq.ParquetFile(source), entry["columns"] if CELLS in wanted else []
             table = file.read([*(column for column in wanted if column != CELLS), *wide], use_threads=False)
         if CELLS in wanted:
             row, column, values = gather(table.select(wide), [pa.string(), pa.float64()])

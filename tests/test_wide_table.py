@@ -76,3 +76,16 @@ def test_a_task_that_dies_after_writing_leaves_no_row_twice(spark, tmp_path, mon
     monkeypatch.setattr(wide_table, "_write_files", die_once)
     table = WideTable.write(scored(spark, 500, "id % 9", "id % 4"), tmp_path / "wide")
     assert table.cells().count() == spark.read.parquet(f"{tmp_path}/wide", mergeSchema=True).count() == 500
+
+
+def test_chosen_names_are_read_without_opening_the_files_that_lack_them(spark, tmp_path):
+    rows = scored(spark, 30, "id % 3", "array('my_tone.v2', 'my_tone', 'other')[int(id % 3)]")
+    table = WideTable.write(rows, tmp_path / "wide")
+    chosen = table.only(["My Tone.v2", "unknown"])
+    assert chosen.read().columns == ["project", "span_id", "eval.my_tone.v2.score"] and chosen.read().count() == 30
+    assert table.only([]).read().columns == ["project", "span_id"] and table.only([]).cells().isEmpty()
+
+    for file in table.files.where("project != '0'").collect():
+        (tmp_path / "wide" / file.file).write_text("damage made up for the test")
+    expected = [("0", str(number), "eval.my_tone.v2.score", None, float(number)) for number in range(0, 30, 3)]
+    assert_same_rows(chosen.cells(), expected)
