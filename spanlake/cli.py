@@ -16,8 +16,15 @@ from spanlake.operators.examples import flatten
 from spanlake.operators.outcomes import dataset_outcomes
 from spanlake.operators.project_tables import project_cells
 from spanlake.plans import flows
-from spanlake.plans.trace_import import AnnotationPolicy, load_held_annotations, read_projects, refresh_traces
+from spanlake.plans.trace_import import (
+    AnnotationPolicy,
+    load_held_annotations,
+    read_projects,
+    refresh_traces,
+    restore_traces,
+)
 from spanlake.session import build_session
+from spanlake.sources import dataset_tables
 from spanlake.sources.archive import CATALOGUE, EXAMPLES, FolderArchive
 from spanlake.sources.ledger import FAILED, read_ledger
 from spanlake.sources.reports import LEDGER
@@ -71,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
         annotating.add_argument(
             "--as-of", type=_utc_time, metavar="TIME", help="pass over annotations on spans over 31 days old by then"
         )
+    restore = command("restore", _restore, "target", "results")
+    restore.add_argument("--version", type=int, required=True, metavar="N", help="the version to go back to")
+    restore.add_argument("--projects", nargs="*", metavar="NAME", help="restore only these projects")
+    changes = command("changes", _changes, "target")
+    changes.add_argument("--since", type=int, metavar="N", help="default: the version before the last")
     command("validate", _validate, "archive").add_argument("--output", help="new folder for the list of problem files")
     command("plan", _plan, "archive", "target", "results")
     command("verify", _verify, "source", "target")
@@ -111,6 +123,21 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(not attempted.where(F.col("status") == FAILED).isEmpty())
 
 
+def _changes(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the projects that have changed in the target since an earlier version."""
+    target = TraceTarget(spark, options.target)
+    since = max(0, target.version() - 1) if options.since is None else options.since
+    target.changes(since).withColumn("since_version", F.lit(since)).orderBy("project").show(100, truncate=False)
+    return 0
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take the target's traces back to an earlier version, without copying any."""
+    undone = restore_traces(TraceTarget(spark, options.target), options.version, options.results, options.projects)
+    undone.groupBy(F.col("change").alias("undone")).agg(F.count("*").alias("projects")).orderBy("undone").show()
+    return 0
+
+
 def _load_annotations(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the annotations that imports held back and whose spans the target now has."""
     held = load_held_annotations(TraceTarget(spark, options.target), options.results, options.as_of)
@@ -163,7 +190,8 @@ def _list_unused(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _tabulate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write every dataset of the source as a Parquet table with one typed column per field."""
-    TypedDatasets(spark, options.output).write(flatten(SourceTables(spark, options.source).spread("examples")))
+    examples = dataset_tables.of_examples(SourceTables(spark, options.source).spread("examples", whole=True))
+    TypedDatasets(spark, options.output).write(flatten(examples))
     return 0
 
 

@@ -1,4 +1,4 @@
-"""Import archived projects into the target, resumably; refresh them; and load held-back annotations later.
+"""Import archived projects into the target, resumably; refresh or restore them; and load held-back annotations later.
 
 Spans and annotations are written first, then the projects are published, then the loss report is written, and the
 ledger comes last. A run that stops at any point can simply be started again: projects that the ledger does not
@@ -6,6 +6,7 @@ show as imported are loaded anew and replace whatever was loaded for them before
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -28,6 +29,7 @@ from spanlake.operators.outcomes import (
     project_outcomes,
     refresh_actions,
 )
+from spanlake.operators.spans import select_projects
 from spanlake.operators.wide import ANNOTATION, EVAL, with_cells
 from spanlake.schemas import SPAN_KEY
 from spanlake.sources import archive_records
@@ -81,6 +83,32 @@ def refresh_traces(
     return _record(merge_ledger(previous, attempts), target, seen, results_folder).join(actions, "project", "left")
 
 
+def restore_traces(
+    target: TraceTarget, version: int, results_folder: str, project_names: Sequence[str] | None = None
+) -> DataFrame:
+    """Undo the loads since a version of the target, for all projects or the named ones, and update the ledger.
+
+    This is one new commit that names the earlier files, so it reads no span and can itself be undone. A project that
+    was added since is withdrawn and `skipped`, so the next import takes it again. A restore that stopped can be
+    repeated. Returns the `TraceTarget.changes` that were undone.
+    """
+    seen = target.version()
+    undone = checkpoint(select_projects(target.at(seen).changes(version), project_names))
+    if not undone.isEmpty():
+        earlier = target.at(version).projects().join(undone, "project", "left_semi")
+        withdrawn = undone.join(earlier, "project", "left_anti").select(
+            "project",
+            F.lit(SKIPPED).alias("status"),
+            F.lit(f"Withdrawn by restoring version {version}").alias("message"),
+            F.lit(0).alias("trace_count"),
+            F.lit(datetime.now(UTC).isoformat(timespec="microseconds")).alias("import_date"),
+        )
+        target.restore(version, earlier.unionByName(withdrawn, allowMissingColumns=True), seen)
+    with Scratch(target.spark, "restore") as scratch:
+        _record(read_ledger(f"{results_folder}/{LEDGER}", scratch), target, version, results_folder)
+    return undone
+
+
 def load_projects(
     archive: FolderArchive, target: TraceTarget, ledger: DataFrame, policy: AnnotationPolicy = AnnotationPolicy()
 ) -> DataFrame:

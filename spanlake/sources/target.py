@@ -6,6 +6,7 @@ it. An interrupted load leaves only files that no reader looks at, and of two lo
 
 from collections.abc import Sequence
 from contextlib import suppress
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.core.frames import no_rows
-from spanlake.core.keyed import lookup
+from spanlake.core.keyed import lookup, total
 from spanlake.core.listing import list_files
 from spanlake.functions.json_values import CELL
 from spanlake.schemas import LOSS_COUNTS, TABLES
@@ -44,22 +45,35 @@ _PROJECTS = ", ".join([TABLES["import_ledger"], *(f"{name} bigint" for name in (
 _DATA_FILE = rf"\A(?:{SPANS}|{ANNOTATIONS}|{HELD_ANNOTATIONS})/[^/]+/[^/]+\z"
 # A row is either a project's record or, with the name of its `table`, one of its files.
 _MANIFEST = f"{_PROJECTS}, table string, {FILES.removeprefix('project string, ')}"
+_CHANGE = """CASE
+    WHEN count(before) = 0 THEN 'added'
+    WHEN count(after) = 0 THEN 'withdrawn'
+    WHEN count(after) < count(*) THEN 'replaced'
+    WHEN count(before) < count(*) THEN 'amended' END"""
 
 
 class TraceTarget:
     """Spans with their wide evaluations, wide annotations, and held annotations. Publishing a project replaces it.
 
     Every file holds a single project, and a manifest lists the live ones, so no read opens a replaced file.
+    With `as_of`, reads see that version whatever is committed later, for as long as its files are kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, as_of: int | None = None):
         self.spark = spark
         self._folder = HadoopFolder(spark, folder)
         self._commits = CommitLog(spark, self._folder.child("trace_commits"))
+        self._as_of = as_of
+        if as_of is not None and not 0 <= as_of <= self.version():
+            raise ValueError(f"{self._folder.location} has no version {as_of}")
 
     def version(self) -> int:
+        """The number of the last commit, or -1 before the first."""
         return self._commits.last_version()
 
+    def at(self, version: int) -> Self:
+        return type(self)(self.spark, self._folder.location, version)
+
     def write(self, table: str, rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
         """Write sparse wide rows without publishing them. Returns their files, with the totals of `summed` columns."""
         shared, folder = no_rows(self.spark, _SCHEMAS[table]), f"{table}/{uuid4().hex}"
@@ -86,6 +100,34 @@ class TraceTarget:
         seen = self.version() if seen is None else seen
         self._commit([self.write(table, rows).join(self.projects(), "project", "left_semi")], seen + 1)
 
+    def changes(self, since: int) -> DataFrame:
+        """The projects whose files are not those of an earlier version, from the manifest alone.
+
+        Each has its `change` (added, withdrawn, replaced, or amended if it only gained files), and the
+        `spans_before`, `spans_after`, `annotations_before` and `annotations_after`.
+        """
+        sides = {"before": self.at(since), "after": self}
+        before, after = (own._files().withColumn(side, F.lit(True)) for side, own in sides.items())
+        counts = (
+            total(F.when(F.col(side) & (F.col("table") == table), F.col("rows"))).alias(f"{table}_{side}")
+            for table in (SPANS, ANNOTATIONS)
+            for side in sides
+        )
+        compared = before.join(after, ["file", "project", "table", "rows"], "full").groupBy("project")
+        return compared.agg(F.expr(_CHANGE).alias("change"), *counts).where("change IS NOT NULL")
+
+    def restore(self, version: int, records: DataFrame, seen: int) -> None:
+        """Give the projects of these `records` the files that they had in an earlier version. No row is copied.
+
+        Raises `FileNotFoundError` if one of those files has been cleared since, and `ConcurrentCommitError` as
+        `amend` does. Either way nothing changes.
+        """
+        files = self.at(version)._files().join(records, "project", "left_semi")
+        stored = list_files(self.spark, self._folder.location).selectExpr("path AS file")
+        if lost := files.join(stored, "file", "left_anti").first():
+            raise FileNotFoundError(f"project {lost.project} of version {version} has lost its file {lost.file}")
+        self._commit([records, files], seen + 1)
+
     def projects(self) -> DataFrame:
         """Each project's record: its ledger row, its loss counts, the `digest` of its files and its `version`."""
         return self._manifest().where("table IS NULL").select(*DataType.fromDDL(_PROJECTS).names)
@@ -94,12 +136,12 @@ class TraceTarget:
         files = self._manifest().where(F.col("table") == name).select(*DataType.fromDDL(FILES).names)
         return WideTable(self._folder.location, DataType.fromDDL(_SCHEMAS[name]), files)
 
-    def spans(self, project: str | None = None) -> DataFrame:
-        """All spans with all evaluation columns, or one project's spans with its own."""
-        return self.table(SPANS).of(project).read()
+    def spans(self, project: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
+        """All spans or one project's, with the evaluation columns that they fill, or just those of some `names`."""
+        return self.table(SPANS).of(project).only(names).read()
 
-    def annotations(self, project: str | None = None) -> DataFrame:
-        return self.table(ANNOTATIONS).of(project).read()
+    def annotations(self, project: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
+        return self.table(ANNOTATIONS).of(project).only(names).read()
 
     def held_annotations(self) -> DataFrame:
         """The cleaned annotations, in per-span form, that their import did not load."""
@@ -116,8 +158,11 @@ class TraceTarget:
         stored = list_files(self.spark, self._folder.location).where(F.col("path").rlike(_DATA_FILE))
         return stored.join(self._manifest().selectExpr("file AS path"), "path", "left_anti")
 
+    def _files(self) -> DataFrame:
+        return self._manifest().where("table IS NOT NULL").select("table", *DataType.fromDDL(FILES).names)
+
     def _manifest(self) -> DataFrame:
-        parts = self._commits.folders()
+        parts = self._commits.folders(self._as_of)
         entries = _read(self._folder, self.spark, parts, _MANIFEST)
         return _live(entries) if len(parts) > 1 else entries
 

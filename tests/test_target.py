@@ -9,12 +9,12 @@ from spanlake import cli
 from spanlake.core import filesystem
 from spanlake.core.filesystem import HadoopFolder
 from spanlake.plans import dataset_import, trace_import
-from spanlake.plans.trace_import import import_traces, refresh_traces
+from spanlake.plans.trace_import import import_traces, refresh_traces, restore_traces
 from spanlake.queries import sql_for
 from spanlake.sources import target as target_tables
 from spanlake.sources.archive import FolderArchive
 from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
-from spanlake.sources.target import SPANS, DatasetTarget, TraceTarget
+from spanlake.sources.target import ANNOTATIONS, SPANS, DatasetTarget, TraceTarget
 from tests.support import brute_force
 from tests.support.records import filled, judgement, span
 from tests.support.tables import assert_same_rows, write_archive
@@ -187,3 +187,72 @@ def test_losses_are_announced_reported_and_kept_through_a_rerun(spark, tmp_path,
 
 def test_the_sql_of_the_loss_report_agrees_with_the_row_by_row_version(sample):
     assert_same_rows(sample.sql(sql_for("audit_trace_import")), list(brute_force.audit_trace_import(sample)))
+
+
+def test_a_restore_undoes_a_refresh_without_copying_rows(spark, tmp_path, monkeypatch):
+    older = {f"projects/{name}/traces.json": [span("a")] for name in ("same", "edited", "gone")}
+    older["projects/gone/annotations.json"] = [judgement(name, "n", "HUMAN", "x") for name in ("a", "held")]
+    older["projects/edited/evaluations.json"] = [judgement("a", "n", "LLM", "y")]
+    newer = {f"projects/{name}/traces.json": [span("a")] for name in ("same", "new")}
+    newer["projects/edited/traces.json"] = [span("b"), span("c")]
+    target, results = TraceTarget(spark, tmp_path / "target"), tmp_path / "results"
+
+    def state():
+        tables = target.spans(), target.annotations(), target.held_annotations()
+        reports = (json.loads((results / f"trace_import_{name}.json").read_bytes()) for name in ("results", "losses"))
+        return [sorted(map(str, filled(table))) for table in tables], *reports
+
+    def stop(*_arguments):
+        raise OSError("made-up failure for the test")
+
+    with FolderArchive(spark, write_archive(tmp_path / "older", older)) as archive:
+        import_traces(archive, target, results)
+    before = state()
+    with FolderArchive(spark, write_archive(tmp_path / "newer", newer)) as archive:
+        refresh_traces(archive, target, results)
+    changes = [("edited", "replaced", 1, 2, 0, 0), ("gone", "withdrawn", 1, 0, 1, 0), ("new", "added", 0, 1, 0, 0)]
+    assert_same_rows(target.changes(0), changes)
+
+    stored = set(tmp_path.glob("target/spans/*/*"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(trace_import, "write_ledger", stop)
+        restore_traces(target, 0, results)
+    assert cli.main(["restore", "--target", f"{tmp_path}/target", "--results", str(results), "--version", "0"]) == 0
+    rows, ledger, losses = state()
+    assert ledger.pop("new")["status"] == "skipped" and (rows, ledger, losses) == before
+    assert target.version() == 2 and target.changes(0).isEmpty() and set(tmp_path.glob("target/spans/*/*")) == stored
+
+    with FolderArchive(spark, tmp_path / "newer") as archive:
+        refresh_traces(archive, target, results)
+    assert_same_rows(target.changes(2), changes)
+
+
+def test_single_projects_are_restored_unless_their_files_were_cleared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(target_tables, "MAX_MANIFEST_PARTS", 2)
+    target = TraceTarget(spark, tmp_path / "target")
+    for span_id in ("old", "new"):
+        for project in ("p", "q"):
+            load(target, project, span_id)
+    assert_same_rows(target.at(1).spans().select("project", "span_id"), [("p", "old"), ("q", "old")])
+    assert_same_rows(restore_traces(target, 1, tmp_path, ["p", "unknown"]), [("p", "replaced", 1, 1, 0, 0)])
+
+    (tmp_path / "target" / target.at(1).table(SPANS).of("q").files.first().file).unlink()
+    with pytest.raises(FileNotFoundError):
+        restore_traces(target, 1, tmp_path)
+    with pytest.raises(ValueError):
+        restore_traces(target, 5, tmp_path)
+    assert_same_rows(target.spans().select("project", "span_id"), [("p", "old"), ("q", "new")])
+
+    target.amend(ANNOTATIONS, spark.sql("SELECT 'q' AS project, 'new' AS span_id"))
+    assert_same_rows(target.changes(4), [("q", "amended", 1, 1, 0, 1)])
+    assert cli.main(["changes", "--target", f"{tmp_path}/target"]) == 0
+
+
+def test_a_restore_gives_way_to_a_rival_load(spark, tmp_path, monkeypatch):
+    target = TraceTarget(spark, tmp_path / "target")
+    for span_id in ("first", "second"):
+        load(target, "p", span_id)
+    before_first_call(monkeypatch, CommitLog, "commit", lambda: load(target, "p", "rival"))
+    with pytest.raises(ConcurrentCommitError):
+        restore_traces(target, 0, tmp_path)
+    assert_same_rows(target.spans().select("span_id"), [("rival",)])
