@@ -6,6 +6,7 @@
 
 A shard is a bounded share of the documents, so it is built without a shuffle and no list is large, however common
 its term. Queries go to the shards in blocks, each shard is searched by `max_score`, and the best hits are merged.
+A shard's lists are stored in order of term, so Parquet's page index lets a small search skip those of other terms.
 
 Scores are BM25 in whole numbers, with k1 = 1.2 and b = 0.25. A term that `df` documents hold weighs
 `floor(1000 * ln((2N + 2) / (2df + 1)))`. Where it occurs `tf` times among `n` terms, its impact is
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import escape_glob
@@ -44,6 +45,7 @@ from spanlake.llm.arrays import (
 from spanlake.llm.corpus import identified_texts, workspace
 from spanlake.llm.max_score import Intersection, Postings, Shard, best_documents
 from spanlake.llm.terms import count_pairs, numbered_terms, term_totals
+from spanlake.session import temporary_settings
 
 SHARD_BYTES = 12 * 2**20
 
@@ -58,6 +60,10 @@ _TABLES = {
 _IDS = ""
 _BATCH_BYTES = 2**20
 _PROBES = 2**21
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+# Parquet tests each page against a chain of this many terms at most. More terms would touch most pages anyway.
+_PUSHED_TERMS = 200
+_PUSH_TERMS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_PUSHED_TERMS + 1)}
 
 
 class SearchIndex:
@@ -89,11 +95,13 @@ class SearchIndex:
             counted = texts.select("text").mapInArrow(_count_terms, _TABLES["totals"])
             totals = counted.agg(*(total(name).alias(name) for name in counted.columns))
             invert = partial(_invert, *index._folder.stage(totals, "totals").first(), shard_bytes)
-            index._folder.stage(texts.mapInArrow(invert, _TABLES["postings"]), "postings")
+            with temporary_settings(index.spark, _SMALL_PAGES):
+                index._folder.stage(texts.mapInArrow(invert, _TABLES["postings"]), "postings")
             if query_log is None:
                 pairs = no_rows(index.spark, _TABLES["pairs"])
             else:
-                pairs = index._intersections(index._weights(query_log, scratch), max_pairs, scratch)
+                weights = index._weights(_terms_of(query_log, scratch), index._table("postings"), scratch)
+                pairs = index._intersections(weights, max_pairs, scratch)
             index._folder.stage(pairs, "pairs")
         return index
 
@@ -106,8 +114,10 @@ class SearchIndex:
         any query of an empty index. Queries without an id or with the same id are treated like such documents.
         A shard meets about `block_terms` query terms at a time. `postings_read` is told how much was not skipped.
         """
-        with workspace(self.spark, "search") as scratch:
-            weights = self._weights(queries, scratch)
+        with workspace(self.spark, "search") as scratch, temporary_settings(self.spark, _PUSH_TERMS):
+            terms = _terms_of(queries, scratch)
+            postings = self._table("postings").where(_may_be_asked(terms))
+            weights = self._weights(terms, postings, scratch)
             blocks = weights.count() // block_terms + 1
             by_term = weights.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("block"), "term")
             uses = by_term.agg(F.collect_list(F.struct("item_id", "weight")).alias("uses"))
@@ -116,7 +126,7 @@ class SearchIndex:
 
             pairs = self._table("pairs").join(uses.drop("uses"), "term")
             pairs = pairs.join(uses.selectExpr("block", "term AS partner"), ["block", "partner"], "left_semi")
-            lists = self._table("postings").join(uses, "term").unionByName(pairs, allowMissingColumns=True)
+            lists = postings.join(uses, "term").unionByName(pairs, allowMissingColumns=True)
             in_order = lists.repartition("block", "shard").sortWithinPartitions("block", "shard")
             schema = "item_id bigint, doc_id bigint, score bigint"
             hits = in_order.mapInArrow(partial(_search, size, postings_read), schema)
@@ -126,11 +136,9 @@ class SearchIndex:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.schema(_TABLES[name]).parquet(escape_glob(self._folder.path(name)))
 
-    def _weights(self, queries: DataFrame, scratch: Scratch) -> DataFrame:
+    def _weights(self, terms: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
         """Per item_id and indexed term, its `weight` with repeats counted in, unless that is 0."""
-        texts = identified_texts(queries.selectExpr("item_id AS doc_id", "text"))
-        terms = scratch.stage(texts.mapInArrow(_query_terms, "item_id bigint, term string, repeats bigint"))
-        held = self._table("postings").join(terms, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
+        held = postings.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
         rarity = F.floor(1000 * F.ln((2.0 * self._table("totals").first().documents + 2) / (2 * F.col("df") + 1)))
         weights = terms.join(held, "term").select("item_id", "term", (rarity * F.col("repeats")).alias("weight"))
         return scratch.stage(weights.where("weight > 0"))
@@ -146,6 +154,17 @@ class SearchIndex:
         return lists.mapInArrow(_intersect, _TABLES["pairs"])
 
 
+def _terms_of(queries: DataFrame, scratch: Scratch) -> DataFrame:
+    texts = identified_texts(queries.selectExpr("item_id AS doc_id", "text"))
+    return scratch.stage(texts.mapInArrow(_query_terms, "item_id bigint, term string, repeats bigint"))
+
+
+def _may_be_asked(terms: DataFrame) -> Column:
+    """A filter for the scan that lets every needed list pass. Joins then pick exactly those, however many they are."""
+    some = [row.term for row in terms.select("term").distinct().take(_PUSHED_TERMS + 1)]
+    return F.col("term").isin(_IDS, *some) if len(some) <= _PUSHED_TERMS else F.lit(True)
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         totals = term_totals(batch["text"])
@@ -194,9 +213,9 @@ def _invert(
             "df": np.diff(starts),
         }
         postings = pa.record_batch(lists)
-        yield postings
         own = {"shard": ids[0], "size": len(ids), "term": _IDS, "docs": ids.tobytes()}
         yield pa.RecordBatch.from_pylist([own], postings.schema)
+        yield postings.sort_by("term")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from spanlake.llm import queries
@@ -58,6 +59,27 @@ def test_pair_bounds_skip_more_and_change_no_result(spark, tmp_path):
     assert read["paired"].value < 0.9 * read["plain"].value < 0.5 * every
 
 
+def test_a_small_search_reads_only_the_pages_of_its_terms(spark, tmp_path):
+    rng, words = random.Random(3), [f"w{number:05d}" for number in range(10_000)]
+    texts = {doc_id: " ".join(rng.choices(words, k=100)) for doc_id in range(1000)}
+    index = SearchIndex.build(frame(spark, texts).coalesce(1), tmp_path)
+    for count in (200, 201):
+        asked = {1: " ".join(rng.sample(words, count))}
+        assert_same_rows(index.search(items_of(spark, asked)), list(brute_force.ranked_hits(texts, asked)))
+
+    # Damage made up for the test: the middle of the stored lists is overwritten, so reading them all would fail.
+    (path,) = tmp_path.glob("postings/*.parquet")
+    content, lists = bytearray(path.read_bytes()), pq.read_metadata(path).row_group(0).column(4)
+    tenth = lists.total_compressed_size // 10
+    content[lists.data_page_offset + tenth : lists.data_page_offset + 9 * tenth] = b"\xff" * 8 * tenth
+    path.write_bytes(content)
+    path.with_name(f".{path.name}.crc").unlink()
+    with pytest.raises((OSError, ValueError)):
+        pq.read_table(path, columns=["docs"])
+    asked = {1: "w00003 w00400 w09999", 2: "w09700 unknown"}
+    assert_same_rows(index.search(items_of(spark, asked)), list(brute_force.ranked_hits(texts, asked)))
+
+
 def test_odd_rows_ties_and_clashing_columns(spark, tmp_path):
     copies = {doc_id: "the same 7 words in a row" for doc_id in range(100, 130)}
     items = {1: prose(1, 9), 2: "", 3: None, 4: "SAME same 7", 5: "ΟΔΟΣ οδοσ x-größe", 6: "unknown", 7: prose(4, 9000)}
