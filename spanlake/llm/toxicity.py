@@ -19,6 +19,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import escape_glob
+from spanlake.core.frames import no_rows
 from spanlake.core.scratch import Scratch
 from spanlake.llm.arrays import list_lengths, lists, offsets_of, small_batches
 from spanlake.llm.block_max import BlockMaxIndex, Neighbours, Vectors
@@ -31,6 +33,13 @@ _DOUBT = 0.5
 _BATCH_BYTES = 4 * 2**20
 _SCORES = """doc_id bigint, score double, markers array<string>,
              evidence array<struct<doc_id:bigint,toxic:boolean,cosine:double>>"""
+# The tables of a saved model, each of which is read in the order of its first column.
+_SAVED = {
+    "terms": "number int, term string, idf double",
+    "examples": "doc_id bigint, toxic int, terms array<int>, counts array<bigint>",
+    "curve": "share double, probability double",
+    "settings": "neighbours int",
+}
 
 
 @dataclass(frozen=True)
@@ -55,12 +64,12 @@ class _Panel:
 
     def __init__(self, examples: pa.RecordBatch, idf: np.ndarray, neighbours: int):
         self.ids, self.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(bool)
-        self.idf, self._neighbours = idf, neighbours
+        self.examples, self.idf, self.neighbours = examples, idf, neighbours
         self._index = BlockMaxIndex(self._vectors(examples), len(idf))
 
     def vote(self, counted: pa.RecordBatch) -> tuple[np.ndarray, Neighbours]:
         """For texts as `_count_markers` gives them, the toxic share of the votes, and who cast them."""
-        found = self._index.nearest(self._vectors(counted), self._neighbours)
+        found = self._index.nearest(self._vectors(counted), self.neighbours)
         votes = found.cosine**2
         toxic, cast = (np.bincount(found.query, own, len(counted)) for own in (votes * self.toxic[found.vector], votes))
         return toxic / (cast + _DOUBT), found
@@ -95,14 +104,34 @@ class ToxicityModel:
             idf = _inverse_frequencies(counted, len(terms)) * is_marker
             examples = _within(counted.join(F.broadcast(examples), "doc_id"), settings.max_postings, scratch)
 
-            table = examples.toArrow().sort_by("doc_id")
-            known = pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+            known = _collected(examples)
             others = (known.filter(known["fold"].to_numpy() != fold) for fold in range(_FOLDS + 1))
             *blind, whole = (_Panel(voters, own, settings.neighbours) for voters, own in zip(others, idf))
             vote = partial(_vote_across_folds, _shipped(spark, blind))
             votes = examples.mapInArrow(vote, "share double, toxic int").toArrow()
         return cls(terms, whole, _rising_curve(votes["share"].to_numpy(), votes["toxic"].to_numpy()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """A saved model, which gives exactly the scores and evidence that it gave before."""
+        tables = (spark.read.schema(schema).parquet(f"{escape_glob(folder)}/{name}") for name, schema in _SAVED.items())
+        terms, examples, curve, settings = map(_collected, tables)
+        panel = _Panel(examples, terms["idf"].to_numpy(), settings["neighbours"][0].as_py())
+        return cls(terms["term"].to_pylist(), panel, (curve["share"].to_numpy(), curve["probability"].to_numpy()))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder as Parquet. The settings go last, so an unfinished one cannot be loaded."""
+        tables = {
+            "terms": {"number": range(len(self.terms)), "term": self.terms, "idf": self.panel.idf},
+            "examples": self.panel.examples.select(["doc_id", "toxic", "terms", "counts"]),
+            "curve": dict(zip(("share", "probability"), self.curve)),
+            "settings": {"neighbours": [self.panel.neighbours]},
+        }
+        for name, schema in _SAVED.items():
+            table = pa.table(tables[name])
+            rows = spark.createDataFrame(table, schema) if len(table) else no_rows(spark, schema)
+            rows.write.parquet(f"{folder}/{name}")
+
     @property
     def markers(self) -> dict[str, float]:
         """Each marker's inverse document frequency."""
@@ -118,6 +147,12 @@ class ToxicityModel:
         return texts_of(docs).mapInArrow(partial(_score, _shipped(docs.sparkSession, self)), _SCORES)
 
 
+def _collected(bounded: DataFrame) -> pa.RecordBatch:
+    """A part of the model, whose size the `Settings` bound, in the order of its first column."""
+    table = bounded.toArrow().sort_by(bounded.columns[0])
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+
+
 def _shipped(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value together with the code of its classes, which executors need not have."""
     return spark.sparkContext.broadcast(cloudpickle.dumps(value))

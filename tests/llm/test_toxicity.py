@@ -102,6 +102,16 @@ def test_a_model_is_shipped_to_processes_that_lack_this_package(spark, model, tm
     assert printed.decode().split() == list(model.markers)
 
 
+def test_a_saved_model_scores_a_stream_as_the_fitted_one_scores_a_table(spark, corpus, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model [1]")
+    loaded, docs = ToxicityModel.load(spark, f"{tmp_path}/model [1]"), frame(spark, corpus[0])
+    docs.write.parquet(f"{tmp_path}/docs")
+    scores = loaded.score(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/docs"))
+    writer = scores.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/scores").awaitTermination()
+    assert sorted(spark.read.parquet(f"{tmp_path}/scores").collect()) == sorted(model.score(docs).collect())
+
+
 def test_odd_rows_labels_and_clashing_columns(spark, corpus):
     texts, toxic = ({doc_id + 100: value for doc_id, value in list(part.items())[:800]} for part in corpus)
     rude = [(20, prose(5, 50_000) + "zuga"), (None, "ZUGA!"), (21, "zuga"), (21, "zuga")]
@@ -125,7 +135,9 @@ def test_the_model_keeps_to_its_bounds(spark, corpus):
 
 
 @pytest.mark.parametrize("texts", [{}, {1: "zuga", 2: None}])
-def test_without_labels_nothing_is_toxic(spark, texts):
+def test_without_labels_nothing_is_toxic(spark, texts, tmp_path):
     docs = frame(spark, texts)
-    scored = ToxicityModel.fit(docs, labels_of(spark, [])).score(docs)
-    assert [row.score for row in scored.collect()] == [0] * len(texts)
+    fitted = ToxicityModel.fit(docs, labels_of(spark, []))
+    fitted.save(spark, str(tmp_path))
+    for blank in (fitted, ToxicityModel.load(spark, str(tmp_path))):
+        assert [row.score for row in blank.score(docs).collect()] == [0] * len(texts)
