@@ -1,24 +1,28 @@
 """Ranked lexical search over a stored inverted index.
 
-    totals/     the number of documents with a term (N), and of all their terms (L)
-    postings/   per shard and term, the documents that hold it, its impact in each and the highest of those
+    postings/   per shard and term, the documents that hold it and how often each does
     pairs/      per shard and pair of terms, the documents that hold both and their highest joint impact
+    totals/     per batch, its number of documents with a term (they add up to N) and of all their terms (to L)
 
 A shard is a bounded share of the documents, so it is built without a shuffle and no list is large, however common
 its term. Queries go to the shards in blocks, each shard is searched by `max_score`, and the best hits are merged.
 A shard's lists are stored in order of term, so Parquet's page index lets a small search skip those of other terms.
 
+Postings do not depend on the rest of the corpus. So one pass over the texts builds them, and a later batch goes to
+a folder of its own while the earlier ones stay as they are. Only its `totals`, which are written last, name those.
+
 Scores are BM25 in whole numbers, with k1 = 1.2 and b = 0.25. A term that `df` documents hold weighs
 `floor(1000 * ln((2N + 2) / (2df + 1)))`. Where it occurs `tf` times among `n` terms, its impact is
 `10**9 * tf // (1000 * tf + 12 * (75 + 25 * n * N // L))`. A score sums weight times impact over a query's terms,
 repeats included. Terms are those of `spanlake.llm.terms`.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
 from itertools import groupby, pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,8 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanlake.core.filesystem import escape_glob
-from spanlake.core.frames import no_rows
+from spanlake.core.filesystem import HadoopFolder, escape_glob
+from spanlake.core.frames import no_rows, one_row
 from spanlake.core.keyed import top_per_group, total
 from spanlake.core.scratch import Folder, Scratch, checkpoint
 from spanlake.llm.arrays import (
@@ -42,21 +46,24 @@ from spanlake.llm.arrays import (
     small_batches,
     whole_groups,
 )
-from spanlake.llm.corpus import identified_texts, workspace
+from spanlake.llm.corpus import identified_texts, sieve, workspace
 from spanlake.llm.max_score import Intersection, Postings, Shard, best_documents
-from spanlake.llm.terms import count_pairs, numbered_terms, term_totals
+from spanlake.llm.terms import count_pairs, numbered_terms
 from spanlake.session import temporary_settings
 
 SHARD_BYTES = 12 * 2**20
 
-# `docs` holds places in the shard, as unsigned numbers of the fewest bytes that its `size` needs.
-_LIST = "shard bigint, size bigint, term string, max_impact bigint, docs binary"
+# `docs` holds places in the shard, as unsigned numbers of the fewest bytes that its `size` needs. `counts` holds
+# as many unsigned numbers, of the fewest bytes that the shard's highest count needs.
 _TABLES = {
-    "totals": "documents bigint, terms bigint",
-    "postings": f"{_LIST}, impacts binary, df bigint",
-    "pairs": f"{_LIST}, partner string",
+    "postings": "shard bigint, size bigint, term string, df bigint, docs binary, counts binary, length bigint",
+    "pairs": """
+        shard bigint, size bigint, term string, max_impact bigint, docs binary, partner string,
+        documents bigint, length bigint""",
+    "totals": "folder string, documents bigint, length bigint",
 }
-# No term is empty. The row of this one holds the ids of its shard's documents in `docs`.
+# No term is empty. The row of this one holds the ids of its shard's documents in `docs`, their lengths in `counts`,
+# and the shard's shares of N and L in `df` and `length`.
 _IDS = ""
 _BATCH_BYTES = 2**20
 _PROBES = 2**21
@@ -66,12 +73,23 @@ _PUSHED_TERMS = 200
 _PUSH_TERMS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_PUSHED_TERMS + 1)}
 
 
+class _Corpus(NamedTuple):
+    """N and L."""
+
+    documents: int
+    length: int
+
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        """The part of an impact's divisor that a document's length decides. In a large corpus n * N passes 64 bits."""
+        return np.array([12 * (75 + 25 * n * self.documents // self.length) for n in lengths.tolist()])
+
+
 class SearchIndex:
-    """The index stored in a folder."""
+    """The index stored in a folder, together with the earlier ones that it extends."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Folder(spark, folder)
+        self._folder = Folder(spark, HadoopFolder(spark, folder).location)
 
     @classmethod
     def build(
@@ -90,19 +108,30 @@ class SearchIndex:
         A null or empty text has no terms and is never found, and a long one is indexed whole. Rows without an id are
         left out, and of those that share one, the text that sorts last counts. Other columns are ignored.
         """
-        index, texts = cls(docs.sparkSession, folder), identified_texts(docs)
+        index, no_batches = cls(docs.sparkSession, folder), no_rows(docs.sparkSession, _TABLES["totals"])
         with workspace(index.spark, "indexing") as scratch:
-            counted = texts.select("text").mapInArrow(_count_terms, _TABLES["totals"])
-            totals = counted.agg(*(total(name).alias(name) for name in counted.columns))
-            invert = partial(_invert, *index._folder.stage(totals, "totals").first(), shard_bytes)
-            with temporary_settings(index.spark, _SMALL_PAGES):
-                index._folder.stage(texts.mapInArrow(invert, _TABLES["postings"]), "postings")
-            if query_log is None:
-                pairs = no_rows(index.spark, _TABLES["pairs"])
-            else:
-                weights = index._weights(_terms_of(query_log, scratch), index._table("postings"), scratch)
-                pairs = index._intersections(weights, max_pairs, scratch)
-            index._folder.stage(pairs, "pairs")
+            index._write(identified_texts(docs), no_batches, query_log, max_pairs, shard_bytes, scratch)
+        return index
+
+    def extended(
+        self,
+        docs: DataFrame,
+        folder: str,
+        query_log: DataFrame | None = None,
+        max_pairs: int = 100_000,
+        shard_bytes: int = SHARD_BYTES,
+    ) -> Self:
+        """Index a further batch in a new folder. The result ranks exactly as one index of all documents would.
+
+        This index stays as it is, and its folder must be kept. A document whose id it has terms for is passed over,
+        so batches may overlap. All else is as in `build`.
+        """
+        index, texts, batches = type(self)(self.spark, folder), identified_texts(docs), self._batches()
+        shards = _read(self.spark, _summed(batches)[0], "postings").where(F.col("term") == _IDS)
+        with workspace(self.spark, "indexing") as scratch:
+            indexed, ids = shards.select("docs", "counts").mapInArrow(_ids, "doc_id bigint"), texts.select("doc_id")
+            known = scratch.stage(sieve(indexed, ids, "doc_id")[0].join(ids, "doc_id", "left_semi"))
+            index._write(texts.join(known, "doc_id", "left_anti"), batches, query_log, max_pairs, shard_bytes, scratch)
         return index
 
     def search(
@@ -115,43 +144,77 @@ class SearchIndex:
         A shard meets about `block_terms` query terms at a time. `postings_read` is told how much was not skipped.
         """
         with workspace(self.spark, "search") as scratch, temporary_settings(self.spark, _PUSH_TERMS):
-            terms = _terms_of(queries, scratch)
-            postings = self._table("postings").where(_may_be_asked(terms))
-            weights = self._weights(terms, postings, scratch)
+            terms, (folders, corpus) = _terms_of(queries, scratch), _summed(self._batches())
+            postings = _read(self.spark, folders, "postings").where(_may_be_asked(terms))
+            weights = _weights(terms, postings, corpus, scratch)
             blocks = weights.count() // block_terms + 1
             by_term = weights.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("block"), "term")
             uses = by_term.agg(F.collect_list(F.struct("item_id", "weight")).alias("uses"))
             for_ids = self.spark.range(blocks, numPartitions=1).selectExpr("id AS block", f"'{_IDS}' AS term")
             uses = scratch.stage(uses.unionByName(for_ids, allowMissingColumns=True))
 
-            pairs = self._table("pairs").join(uses.drop("uses"), "term")
+            pairs = _read(self.spark, folders, "pairs").join(uses.drop("uses"), "term")
             pairs = pairs.join(uses.selectExpr("block", "term AS partner"), ["block", "partner"], "left_semi")
             lists = postings.join(uses, "term").unionByName(pairs, allowMissingColumns=True)
             in_order = lists.repartition("block", "shard").sortWithinPartitions("block", "shard")
             schema = "item_id bigint, doc_id bigint, score bigint"
-            hits = in_order.mapInArrow(partial(_search, size, postings_read), schema)
+            hits = in_order.mapInArrow(partial(_search, corpus, size, postings_read), schema)
             ranked = top_per_group(hits, ["item_id"], [F.desc("score"), "doc_id"], size, "rank")
             return checkpoint(ranked.selectExpr("item_id", "int(rank) AS rank", "doc_id", "score"))
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_TABLES[name]).parquet(escape_glob(self._folder.path(name)))
-
-    def _weights(self, terms: DataFrame, postings: DataFrame, scratch: Scratch) -> DataFrame:
-        """Per item_id and indexed term, its `weight` with repeats counted in, unless that is 0."""
-        held = postings.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
-        rarity = F.floor(1000 * F.ln((2.0 * self._table("totals").first().documents + 2) / (2 * F.col("df") + 1)))
-        weights = terms.join(held, "term").select("item_id", "term", (rarity * F.col("repeats")).alias("weight"))
-        return scratch.stage(weights.where("weight > 0"))
-
-    def _intersections(self, weights: DataFrame, max_pairs: int, scratch: Scratch) -> DataFrame:
-        """A pair saves at most its lighter term's bound, so terms are paired with those next to them in weight."""
-        by_weight = Window.partitionBy("item_id").orderBy("weight", "term")
-        pair = F.sort_array(F.array("term", F.lead("term").over(by_weight))).alias("pair")
-        used = weights.select(pair).where("pair[0] IS NOT NULL").groupBy("pair").count()
-        chosen = used.orderBy(F.desc("count"), "pair").limit(max_pairs).select("pair", F.explode("pair").alias("term"))
-        partners = scratch.stage(chosen.groupBy("term").agg(F.expr("collect_list(nullif(pair[1], term)) AS partners")))
-        lists = self._table("postings").join(partners, "term").repartition("shard").sortWithinPartitions("shard")
-        return lists.mapInArrow(_intersect, _TABLES["pairs"])
+    def _batches(self) -> DataFrame:
+        """The `totals`. They leave out the name of their own folder, so that an index of one batch can be moved."""
+        return _read(self.spark, [self._folder.location], "totals").fillna({"folder": self._folder.location})
+
+    def _write(
+        self,
+        texts: DataFrame,
+        earlier: DataFrame,
+        query_log: DataFrame | None,
+        max_pairs: int,
+        shard_bytes: int,
+        scratch: Scratch,
+    ) -> None:
+        with temporary_settings(self.spark, _SMALL_PAGES):
+            lists = self._folder.stage(texts.mapInArrow(partial(_invert, shard_bytes), _TABLES["postings"]), "postings")
+        own = lists.where(F.col("term") == _IDS).agg(F.lit(None), total("df"), total("length"))
+        batches, pairs = scratch.stage(earlier.union(own)), no_rows(self.spark, _TABLES["pairs"])
+        if query_log is not None:
+            folders, corpus = _summed(batches.fillna({"folder": self._folder.location}))
+            weights = _weights(_terms_of(query_log, scratch), _read(self.spark, folders, "postings"), corpus, scratch)
+            pairs = _intersections(lists, weights, corpus, max_pairs, scratch)
+        self._folder.stage(pairs, "pairs")
+        self._folder.stage(batches, "totals")
+
+
+def _read(spark: SparkSession, folders: Sequence[str], table: str) -> DataFrame:
+    return spark.read.schema(_TABLES[table]).parquet(*(escape_glob(f"{folder}/{table}") for folder in folders))
+
+
+def _summed(batches: DataFrame) -> tuple[Sequence[str], _Corpus]:
+    """The folders of an index's batches, and what they hold together."""
+    folders, *counts = zip(*batches.collect())
+    return folders, _Corpus(*map(sum, counts))
+
+
+def _weights(terms: DataFrame, postings: DataFrame, corpus: _Corpus, scratch: Scratch) -> DataFrame:
+    """Per item_id and indexed term, its `weight` with repeats counted in, unless that is 0."""
+    held = postings.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
+    rarity = F.floor(1000 * F.ln((2.0 * corpus.documents + 2) / (2 * F.col("df") + 1)))
+    weights = terms.join(held, "term").select("item_id", "term", (rarity * F.col("repeats")).alias("weight"))
+    return scratch.stage(weights.where("weight > 0"))
+
+
+def _intersections(lists: DataFrame, weights: DataFrame, corpus: _Corpus, limit: int, scratch: Scratch) -> DataFrame:
+    """A pair saves at most its lighter term's bound, so terms are paired with those next to them in weight."""
+    by_weight = Window.partitionBy("item_id").orderBy("weight", "term")
+    pair = F.sort_array(F.array("term", F.lead("term").over(by_weight))).alias("pair")
+    used = weights.select(pair).where("pair[0] IS NOT NULL").groupBy("pair").count()
+    chosen = used.orderBy(F.desc("count"), "pair").limit(limit).select("pair", F.explode("pair").alias("term"))
+    partners = chosen.groupBy("term").agg(F.expr("collect_list(nullif(pair[1], term)) AS partners"))
+    partners = scratch.stage(partners.union(one_row(scratch.spark, F.lit(_IDS), F.lit(None))))
+    in_order = lists.join(partners, "term").repartition("shard").sortWithinPartitions("shard")
+    return in_order.mapInArrow(partial(_intersect, corpus), _TABLES["pairs"])
 
 
 def _terms_of(queries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -165,10 +228,11 @@ def _may_be_asked(terms: DataFrame) -> Column:
     return F.col("term").isin(_IDS, *some) if len(some) <= _PUSHED_TERMS else F.lit(True)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
-        totals = term_totals(batch["text"])
-        yield pa.record_batch({"documents": [np.count_nonzero(totals)], "terms": [totals.sum()]})
+def _ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of the documents with terms, from the rows of `_IDS`."""
+    for batch in batches:
+        ids, lengths = (flat_bytes(batch[name])[0].view(np.int64) for name in ("docs", "counts"))
+        yield pa.record_batch({"doc_id": ids[lengths > 0]})
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,45 +254,64 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def _invert(
-    documents: int, length: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The `postings` of each shard, which is named after its first document."""
+def _invert(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `postings` of each shard, which is named after its first document with terms."""
     for shard in _shards(batches, shard_bytes):
         terms, *occurrences = numbered_terms(shard["text"])
         if not len(terms):
             continue
         ids, (term, doc, tf) = shard["doc_id"].to_numpy(), count_pairs(*occurrences)
-        # In a large corpus this product passes 64 bits.
-        damping = np.array([75 + 25 * int(n) * documents // length for n in np.bincount(doc, tf)])
-        impacts = (10**9 * tf // (1000 * tf + 12 * damping[doc])).astype(np.uint32)
-        doc, starts = doc.astype(np.min_scalar_type(len(ids))), offsets_of(np.bincount(term))
+        name, lengths = ids[doc.min()], np.bincount(doc, tf, len(ids)).astype(np.int64)
+        doc, tf = doc.astype(np.min_scalar_type(len(ids))), tf.astype(np.min_scalar_type(tf.max()))
+        starts = offsets_of(np.bincount(term))
         lists = {
-            "shard": np.full(len(terms), ids[0]),
+            "shard": np.full(len(terms), name),
             "size": np.full(len(terms), len(ids)),
             "term": terms,
-            "max_impact": np.maximum.reduceat(impacts, starts[:-1]).astype(np.int64),
-            "docs": binary_array(doc.view(np.uint8), starts * doc.itemsize),
-            "impacts": binary_array(impacts.view(np.uint8), starts * impacts.itemsize),
             "df": np.diff(starts),
+            "docs": binary_array(doc.view(np.uint8), starts * doc.itemsize),
+            "counts": binary_array(tf.view(np.uint8), starts * tf.itemsize),
+            "length": pa.nulls(len(terms), pa.int64()),
         }
         postings = pa.record_batch(lists)
-        own = {"shard": ids[0], "size": len(ids), "term": _IDS, "docs": ids.tobytes()}
+        own = {"shard": name, "size": len(ids), "term": _IDS, "docs": ids.tobytes(), "counts": lengths.tobytes()}
+        own |= {"df": np.count_nonzero(lengths), "length": lengths.sum()}
         yield pa.RecordBatch.from_pylist([own], postings.schema)
         yield postings.sort_by("term")
 
 
+class _Decoded(NamedTuple):
+    """A shard's documents, the rows of some of its `lists`, and their postings end to end from `starts` on."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    lists: pa.RecordBatch
+    starts: np.ndarray
+    docs: np.ndarray
+    impacts: np.ndarray
+
+
+def _decoded(rows: pa.RecordBatch, corpus: _Corpus) -> _Decoded:
+    """Turn the counts of some `postings` of one shard, with its row of `_IDS` among them, into impacts."""
+    is_own = pc.equal(rows["term"], _IDS)
+    own, lists = rows.filter(is_own), rows.filter(pc.invert(is_own))
+    ids, lengths = (np.frombuffer(own[name][0].as_py(), np.int64) for name in ("docs", "counts"))
+    docs, counts = flat_bytes(lists["docs"])[0].view(np.min_scalar_type(len(ids))), flat_bytes(lists["counts"])[0]
+    tf = counts.view(f"u{len(counts) // len(docs) if len(docs) else 1}").astype(np.int64)
+    impacts = (10**9 * tf // (1000 * tf + corpus.damping(lengths)[docs])).astype(np.uint32)
+    return _Decoded(ids, lengths, lists, offsets_of(lists["df"].to_numpy()), docs, impacts)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     for batch, starts in whole_groups(lean(batches), keys):
         yield from (batch[start:stop] for start, stop in pairwise(starts))
 
 
-def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _intersect(corpus: _Corpus, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Intersect each list of a shard with those of its `partners`, by looking the shorter one up in the longer."""
-    for lists in _groups(batches, "shard"):
-        size, lengths = lists["size"][0].as_py(), lists["df"].to_numpy()
-        docs = flat_bytes(lists["docs"])[0].view(np.min_scalar_type(size))
-        impacts, starts = flat_bytes(lists["impacts"])[0].view(np.uint32), offsets_of(lengths)
+    for rows in _groups(batches, "shard"):
+        ids, _, lists, starts, docs, impacts = _decoded(rows, corpus)
+        size, lengths = len(ids), np.diff(starts)
         keys = np.repeat(np.arange(len(lists)), lengths) * size + docs
         partner = pc.index_in(lists["partners"].flatten(), lists["term"]).fill_null(-1).to_numpy()
         both = np.stack([np.repeat(np.arange(len(lists)), list_lengths(lists["partners"])), partner])[:, partner >= 0]
@@ -248,16 +331,18 @@ def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 .append_column("max_impact", pa.array(joint, pa.int64()))
                 .append_column("docs", binary_array(docs[probes[found]].view(np.uint8), offsets))
                 .append_column("partner", lists["term"].take(long))
+                .append_column("documents", pa.repeat(corpus.documents, len(short)))
+                .append_column("length", pa.repeat(corpus.length, len(short)))
             )
 
 
 def _search(
-    size: int, postings_read: Accumulator | None, batches: Iterator[pa.RecordBatch]
+    corpus: _Corpus, size: int, postings_read: Accumulator | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's best hits for each query. Those from its earlier shards set the threshold for the later ones."""
     for _, groups in groupby(_groups(batches, "block", "shard"), lambda rows: rows["block"][0].as_py()):
         best: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((2, 0), np.int64))
-        for ids, shard, queries in map(_opened, groups):
+        for ids, shard, queries in map(partial(_opened, corpus), groups):
             for item, weights in queries.items():
                 threshold = int(best[item][1, -1]) if best[item].shape[1] == size else 1
                 hits = best_documents(shard, weights, size, threshold)
@@ -270,17 +355,24 @@ def _search(
             yield pa.record_batch([items, *np.hstack(list(best.values()))], names=["item_id", "doc_id", "score"])
 
 
-def _opened(rows: pa.RecordBatch) -> tuple[np.ndarray, Shard, dict[int, dict[str, int]]]:
+def _opened(corpus: _Corpus, rows: pa.RecordBatch) -> tuple[np.ndarray, Shard, dict[int, dict[str, int]]]:
     """A shard's document ids, its lists, and the weight of those lists in each query."""
-    shard, queries = Shard(rows["size"][0].as_py(), {}, defaultdict(dict)), defaultdict(dict)
-    place = np.min_scalar_type(shard.size)
-    columns = rows.select(["term", "partner", "max_impact", "docs", "impacts", "uses"]).to_pydict()
-    for term, partner, max_impact, docs, impacts, uses in zip(*columns.values()):
-        if partner is not None:
-            both = Intersection(np.frombuffer(docs, place), max_impact)
-            shard.pairs[term][partner] = shard.pairs[partner][term] = both
-        elif term != _IDS:
-            shard.lists[term] = Postings(np.frombuffer(docs, place), np.frombuffer(impacts, np.uint32), max_impact)
-            for use in uses:
-                queries[use["item_id"]][term] = use["weight"]
-    return np.frombuffer(columns["docs"][columns["term"].index(_IDS)], np.int64), shard, queries
+    ids, lengths, lists, starts, docs, impacts = _decoded(rows.filter(rows["partner"].is_null()), corpus)
+    shard, queries = Shard(len(ids), {}, defaultdict(dict)), defaultdict(dict)
+    places, maxima = pairwise(starts.tolist()), np.maximum.reduceat(impacts, starts[:-1]).tolist()
+    for term, uses, (start, stop), highest in zip(lists["term"].to_pylist(), lists["uses"].to_pylist(), places, maxima):
+        shard.lists[term] = Postings(docs[start:stop], impacts[start:stop], highest)
+        for use in uses:
+            queries[use["item_id"]][term] = use["weight"]
+
+    @cache
+    def growth(then: _Corpus) -> float:
+        """The most that an impact can have been multiplied by, now that later batches have moved the mean length."""
+        return float(((1000 + then.damping(lengths)) / (1000 + corpus.damping(lengths))).max())
+
+    pairs = rows.select(["term", "partner", "docs", "max_impact", *_Corpus._fields]).filter(rows["partner"].is_valid())
+    for term, partner, common, joint, *then in zip(*pairs.to_pydict().values()):
+        # Both impacts of the stored maximum were rounded down.
+        bound = math.ceil((joint + 2) * factor) if (factor := growth(_Corpus(*then))) > 1 else joint
+        shard.pairs[term][partner] = shard.pairs[partner][term] = Intersection(np.frombuffer(common, docs.dtype), bound)
+    return ids, shard, queries

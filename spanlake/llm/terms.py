@@ -39,12 +39,6 @@ def normalise(texts: pa.Array) -> Normalised:
     return Normalised(kept, np.append(0, np.flatnonzero(kept == _SPACE) + 1), _firsts(inside, offsets))
 
 
-def term_totals(texts: pa.Array) -> np.ndarray:
-    """The number of terms in each text, repeats included."""
-    _, inside, offsets = _classified(texts)
-    return np.diff(_firsts(inside, offsets))
-
-
 def numbered_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of some texts and, for each occurrence, the number of its term and that of its text."""
     spaced, text = _occurrences(texts)

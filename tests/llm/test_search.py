@@ -89,6 +89,21 @@ def test_odd_rows_ties_and_clashing_columns(spark, tmp_path):
     assert index.search(items_of(spark, {})).isEmpty()
 
 
+def test_an_extended_index_ranks_like_one_of_all_documents(spark, tmp_path):
+    rng, words = random.Random(5), [f"w{rank}" for rank in range(40)]
+    short = {doc_id: " ".join(rng.choices(words, k=rng.choice([3, 6, 90]))) for doc_id in range(400)} | {400: ""}
+    # These raise the mean length, and with it the impacts of the first batch beyond its stored joint maxima.
+    long = {doc_id: " ".join(rng.choices(words, k=3)) + " filler" * 5000 for doc_id in range(400, 440)}
+    asked = {item: " ".join(rng.choices(words, k=rng.randint(2, 6))) for item in range(150)}
+    items = items_of(spark, asked)
+    first = SearchIndex.build(frame(spark, short), tmp_path / "first", items, shard_bytes=2000)
+    second = first.extended(frame(spark, long | {7: "w1 has an indexed id"}, clashing=True), tmp_path / "second", items)
+    second.extended(frame(spark, {}), tmp_path / "third")
+    hits = SearchIndex(spark, tmp_path / "third").search(items, 3)
+    assert_same_rows(hits, list(brute_force.ranked_hits(short | long, asked, 3)))
+    assert_same_rows(first.search(items, 3), list(brute_force.ranked_hits(short, asked, 3)))
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "?!"}])
 def test_an_index_without_terms_finds_nothing(spark, tmp_path, texts):
     asked = items_of(spark, {1: "anything"})
