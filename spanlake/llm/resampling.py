@@ -9,18 +9,20 @@ n-gram is ever built as a string. All logarithms are kept as whole thousandths,
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import escape_glob
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.llm.arrays import binary_array, flat_bytes, lean, offsets_of, ranges, small_batches
-from spanlake.llm.corpus import identified_texts, sieve, text_or_empty, workspace
+from spanlake.llm.corpus import identified_texts, sieve, texts_of, workspace
 from spanlake.llm.prefix_crc import RunningCrcs, Shifter
 from spanlake.llm.terms import normalise
 
@@ -50,14 +52,9 @@ class Resampler:
         `target`, every row's `text` counts; without any, all buckets are equally likely in it. No documents give
         no rows, and other columns are ignored.
         """
-        spark = docs.sparkSession
-        with workspace(spark, "resampling") as scratch:
+        with workspace(docs.sparkSession, "resampling") as scratch:
             features = scratch.stage(self.features(identified_texts(docs)))
-            wanted = self.features(target.select(F.lit(0).cast("long").alias("doc_id"), text_or_empty().alias("text")))
-            gains = spark.sparkContext.broadcast(self._gains(self._histogram(features), self._histogram(wanted)))
-            schema = "doc_id bigint, n_words bigint, n_features bigint, weight bigint"
-            weighed = features.mapInArrow(partial(self._add_up, gains), schema)
-            scored = scratch.stage(weighed.withColumn("score", F.col("weight") + self._noise()))
+            scored = scratch.stage(self._model(features, target).score_features(features))
             ranked, candidates = _ranks(scored.where(F.col("n_words") >= self.min_words), scratch)
             drawn = ranked.where(F.col("rank") <= self.percent * candidates // 100)
             return checkpoint(scored.join(drawn, "doc_id", "left").drop("n_words"))
@@ -69,12 +66,16 @@ class Resampler:
         ids = drawn.toDF("id")
         return likely.join(ids, docs["doc_id"] == ids["id"], "left_semi")
 
+    def fit(self, docs: DataFrame, target: DataFrame) -> "ImportanceModel":
+        """Count the features of both corpora as `weigh` does, for scoring documents that come later."""
+        return self._model(self.features(identified_texts(docs)), target)
+
     def features(self, texts: DataFrame) -> DataFrame:
         """Per `doc_id`, its `n_words` and the `buckets` of its features, as unsigned numbers of the fewest bytes."""
         return texts.mapInArrow(self._hash_ngrams, "doc_id bigint, n_words bigint, buckets binary")
 
     @property
-    def _bucket_type(self) -> np.dtype:
+    def bucket_type(self) -> np.dtype:
         return np.min_scalar_type(self.buckets - 1)
 
     def _hash_ngrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,17 +89,17 @@ class Resampler:
             begun = np.minimum(np.repeat(words.firsts[1:], n_words) - np.arange(len(starts)), self.longest)
             first, last = np.repeat(np.arange(len(starts)), begun), ranges(np.arange(len(starts)), begun)
             crcs = running.between(before[first], after[last], ends[last] - starts[first])
-            buckets = (crcs % self.buckets).astype(self._bucket_type)
+            buckets = (crcs % self.buckets).astype(self.bucket_type)
             per_text = binary_array(buckets.view(np.uint8), offsets_of(begun)[words.firsts] * buckets.itemsize)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": n_words, "buckets": per_text})
 
-    def _histogram(self, features: DataFrame) -> np.ndarray:
+    def histogram(self, features: DataFrame) -> np.ndarray:
         """The number of features in each bucket. Every task sends one count per bucket, however common a word is."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(self.buckets, np.int64)
             for batch in lean(batches):
-                counts += np.bincount(flat_bytes(batch["buckets"])[0].view(self._bucket_type), minlength=self.buckets)
+                counts += np.bincount(flat_bytes(batch["buckets"])[0].view(self.bucket_type), minlength=self.buckets)
             yield pa.record_batch({"bucket": np.flatnonzero(counts), "features": counts[counts > 0]})
 
         partial_counts = features.select("buckets").mapInArrow(count, "bucket bigint, features bigint")
@@ -107,23 +108,72 @@ class Resampler:
         histogram[buckets.to_numpy()] = counts.to_numpy()
         return histogram
 
-    def _gains(self, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def _model(self, features: DataFrame, target: DataFrame) -> "ImportanceModel":
+        wanted = self.features(texts_of(target.select(F.lit(0).alias("doc_id"), "text")))
+        return ImportanceModel(self, self.histogram(features), self.histogram(wanted))
+
+
+@dataclass(frozen=True, eq=False)
+class ImportanceModel:
+    """How many features of the `source` and of the `target` corpus lie in each bucket of a `resampler`.
+
+    Counts add up, so a growing corpus is counted batch by batch, and no batch is read again.
+    """
+
+    resampler: Resampler
+    source: np.ndarray
+    target: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        stored = spark.read.parquet(escape_glob(str(folder))).first().asDict()
+        source, target = (np.array(stored.pop(name)) for name in ("source", "target"))
+        return cls(Resampler(**stored), source, target)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the settings and the counts to a new folder."""
+        row = asdict(self.resampler) | {"source": self.source, "target": self.target}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(str(folder))
+
+    def extended(self, docs: DataFrame) -> Self:
+        """The model of the source with a further batch. A document that an earlier batch had counts again."""
+        features = self.resampler.features(identified_texts(docs))
+        return replace(self, source=self.source + self.resampler.histogram(features))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The `doc_id`, `n_words`, `n_features`, `weight` and `score` of each row of a table or a stream.
+
+        Nothing is shuffled, so repeated rows are scored again. Keeping the scores above the last that `weigh` drew
+        goes on drawing at its rate. A null or empty text weighs 0, and a row without an id has no score.
+        """
+        return self.score_features(self.resampler.features(texts_of(docs)))
+
+    def score_features(self, features: DataFrame) -> DataFrame:
+        """As `score`, from the result of `Resampler.features`."""
+        add_up = partial(_add_up, features.sparkSession.sparkContext.broadcast(self.gains), self.resampler.bucket_type)
+        weighed = features.mapInArrow(add_up, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
+        return weighed.withColumn("score", F.col("weight") + _noise(self.resampler.seed))
+
+    @property
+    def gains(self) -> np.ndarray:
         """Each bucket's log ratio, with one feature added to every bucket of both corpora."""
-        ratios = (target + 1) * (source.sum() + self.buckets) / ((source + 1) * (target.sum() + self.buckets))
-        return np.floor(_SCALE * np.log(ratios)).astype(np.int64)
-
-    def _add_up(self, gains: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "buckets", _BATCH_BYTES):
-            content, offsets = flat_bytes(batch["buckets"])
-            offsets = offsets // self._bucket_type.itemsize
-            weights = np.diff(offsets_of(gains.value[content.view(self._bucket_type)])[offsets])
-            columns = [batch["doc_id"], batch["n_words"], np.diff(offsets), weights]
-            yield pa.record_batch(columns, names=["doc_id", "n_words", "n_features", "weight"])
-
-    def _noise(self) -> Column:
-        digest = F.sha2(F.concat(F.lit(f"{self.seed}:"), F.col("doc_id").cast("string")), 256)
-        uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
-        return F.floor(-_SCALE * F.ln(-F.ln(uniform)))
+        source, target = self.source + 1, self.target + 1
+        return np.floor(_SCALE * np.log(target * source.sum() / (source * target.sum()))).astype(np.int64)
+
+
+def _add_up(gains: Broadcast, bucket_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "buckets", _BATCH_BYTES):
+        content, offsets = flat_bytes(batch["buckets"])
+        offsets = offsets // bucket_type.itemsize
+        weights = np.diff(offsets_of(gains.value[content.view(bucket_type)])[offsets])
+        columns = [batch["doc_id"], batch["n_words"], np.diff(offsets), weights]
+        yield pa.record_batch(columns, names=["doc_id", "n_words", "n_features", "weight"])
+
+
+def _noise(seed: int) -> Column:
+    digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
+    return F.floor(-_SCALE * F.ln(-F.ln(uniform)))
 
 
 def _ranks(scored: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:

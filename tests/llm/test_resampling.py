@@ -8,7 +8,7 @@ import pytest
 
 from spanlake.llm import queries
 from spanlake.llm.prefix_crc import RunningCrcs, Shifter
-from spanlake.llm.resampling import Resampler
+from spanlake.llm.resampling import ImportanceModel, Resampler
 from tests.llm import brute_force
 from tests.llm.documents import ODD_ROWS, ODD_TEXTS, frame, prose
 from tests.support.tables import assert_same_rows
@@ -51,5 +51,20 @@ def test_the_drawn_documents_resemble_the_target_and_keep_their_columns(spark):
     assert sorted(row.doc_id for row in drawn.collect()) == list(range(3, 100, 10))
 
 
+def test_a_model_counted_in_batches_and_saved_scores_a_stream_alike(spark, tmp_path):
+    resampler, wanted = Resampler(buckets=500, seed=7), prose(1, 50)
+    first, second = ([row for row in ODD_ROWS if (row[0] == 5) == is_later] for is_later in (False, True))
+    model = resampler.fit(frame(spark, first, clashing=True), frame(spark, {1: wanted}))
+    model.extended(frame(spark, second)).extended(frame(spark, {})).save(spark, tmp_path / "model")
+
+    arriving = frame(spark, [*ODD_TEXTS.items(), (None, None)], clashing=True)
+    arriving.write.parquet(f"{tmp_path}/docs")
+    stream = spark.readStream.schema(arriving.schema).parquet(f"{tmp_path}/docs")
+    writer = ImportanceModel.load(spark, tmp_path / "model").score(stream).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scores", "parquet", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    expected = [row[:4] for row in brute_force.importance(ODD_TEXTS, [wanted], *astuple(resampler))]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores").drop("n_words"), [*expected, (None, 0, 0, None)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert Resampler().draw(frame(spark, {}), frame(spark, {1: "target"})).isEmpty()
