@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.scratch import checkpoint
-from spanlake.operators import archive_audit, dataset_audit, verification
+from spanlake.operators import archive_audit, change_feed, dataset_audit, verification
 from spanlake.operators.annotation_release import outcome_counts
 from spanlake.operators.examples import flatten
 from spanlake.operators.outcomes import dataset_outcomes
 from spanlake.operators.project_tables import project_cells
 from spanlake.plans import flows
+from spanlake.plans.dataset_refresh import refresh_datasets, restore_datasets
 from spanlake.plans.trace_import import (
     AnnotationPolicy,
     load_held_annotations,
@@ -78,11 +79,18 @@ def _parser() -> argparse.ArgumentParser:
         annotating.add_argument(
             "--as-of", type=_utc_time, metavar="TIME", help="pass over annotations on spans over 31 days old by then"
         )
-    restore = command("restore", _restore, "target", "results")
-    restore.add_argument("--version", type=int, required=True, metavar="N", help="the version to go back to")
-    restore.add_argument("--projects", nargs="*", metavar="NAME", help="restore only these projects")
+    command("refresh-datasets", _refresh_datasets, "archive", "target", "results")
+    restores = {
+        "projects": command("restore", _restore, "target", "results"),
+        "datasets": command("restore-datasets", _restore_datasets, "target"),
+    }
+    for owners, restore in restores.items():
+        restore.add_argument("--version", type=int, required=True, metavar="N", help="the version to go back to")
+        restore.add_argument(f"--{owners}", nargs="*", metavar="NAME", help=f"restore only these {owners}")
     changes = command("changes", _changes, "target")
+    changes.add_argument("--flow", choices=flows.FLOWS, default=flows.TRACE_FLOW, help="default: %(default)s")
     changes.add_argument("--since", type=int, metavar="N", help="default: the version before the last")
+    changes.add_argument("--output", help="new folder for the table of all values that came or went")
     command("validate", _validate, "archive").add_argument("--output", help="new folder for the list of problem files")
     command("plan", _plan, "archive", "target", "results")
     command("verify", _verify, "source", "target")
@@ -123,11 +131,32 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(not attempted.where(F.col("status") == FAILED).isEmpty())
 
 
+def _refresh_datasets(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring the imported datasets up to date with a whole, newer archive, replacing those whose files changed."""
+    with FolderArchive(spark, options.archive) as archive:
+        report = refresh_datasets(archive, DatasetTarget(spark, options.target), options.results)
+    report.groupBy("action").agg(F.count("*").alias("datasets")).orderBy("action").show()
+    return int(not report.where(F.col("action") == FAILED).isEmpty())
+
+
 def _changes(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Show the projects that have changed in the target since an earlier version."""
-    target = TraceTarget(spark, options.target)
+    """Show the projects or datasets that have changed in the target since an earlier version."""
+    if options.flow == flows.TRACE_FLOW:
+        target, changed_values = TraceTarget(spark, options.target), change_feed.trace_changes
+    else:
+        target, changed_values = DatasetTarget(spark, options.target), change_feed.dataset_changes
     since = max(0, target.version() - 1) if options.since is None else options.since
-    target.changes(since).withColumn("since_version", F.lit(since)).orderBy("project").show(100, truncate=False)
+    changes = target.changes(since).withColumn("since_version", F.lit(since))
+    changes.orderBy(target.layout.owner).show(100, truncate=False)
+    if options.output:
+        changed_values(target, since).write.parquet(options.output)
+    return 0
+
+
+def _restore_datasets(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take the imported datasets back to an earlier version, without copying any."""
+    undone = restore_datasets(DatasetTarget(spark, options.target), options.version, options.datasets)
+    undone.groupBy(F.col("change").alias("undone")).agg(F.count("*").alias("datasets")).orderBy("undone").show()
     return 0
 
 
@@ -183,8 +212,9 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list_unused(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Write the list of the span and annotation files that no read of the target opens, for your retention rules."""
-    TraceTarget(spark, options.target).unused_files().write.parquet(options.output)
+    """Write the list of the data files that no read of the target opens, for your retention rules."""
+    traces, datasets = TraceTarget(spark, options.target), DatasetTarget(spark, options.target)
+    traces.unused_files().union(datasets.unused_files()).write.parquet(options.output)
     return 0
 
 

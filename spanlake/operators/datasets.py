@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlake.core.keyed import lookup
 from spanlake.functions.text import empty_to_null
+from spanlake.schemas import DATASET_FILE_KEY
 
 CREATED = "created"
 ALREADY_EXISTS = "already_exists"
@@ -22,6 +23,11 @@ def count_per_dataset(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("dataset_id").agg(F.count("*").alias(name))
 
 
+def dataset_digests(files: DataFrame) -> DataFrame:
+    """One `digest` of each archived dataset's examples and experiments, from the digests of the files."""
+    return files.where("dataset_id IS NOT NULL").groupBy(*DATASET_FILE_KEY).agg(F.bit_xor("digest").alias("digest"))
+
+
 def claim_names(candidates: DataFrame, order: Sequence[str], catalogue: DataFrame) -> DataFrame:
     """Give each candidate a `status`, and for a taken name the id it is `blocked_by`.
 

@@ -19,7 +19,7 @@ from spanlake.core.keyed import lookup
 from spanlake.core.scratch import Scratch, checkpoint
 from spanlake.functions import examples as flattening
 from spanlake.functions import json_values as js
-from spanlake.operators.datasets import CREATED
+from spanlake.operators.datasets import CREATED, dataset_digests
 from spanlake.operators.experiments import judge_experiments
 from spanlake.operators.outcomes import dataset_import_totals, dataset_outcomes, folder_errors, status_counts
 from spanlake.operators.runs import count_valid_runs, flag_valid_runs, with_run_fields
@@ -35,24 +35,32 @@ from spanlake.sources.target import DatasetTarget
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class WrittenDatasets:
+    """The catalogue `entries` and the new `files` that are yet to be published, and every experiment's outcome."""
+
+    entries: DataFrame
+    files: Sequence[DataFrame]
+    experiments: DataFrame
+
+
 @dataclass(frozen=True)
 class DatasetLoad:
-    """Datasets whose rows, if any, are `written` to folders of the target that `version` is to publish."""
+    """The fate of all `datasets`, and what was `written` of them for `version` to publish."""
 
     version: int
-    written: Sequence[str]
+    written: WrittenDatasets
     datasets: DataFrame
-    experiments: DataFrame
     folder_errors: DataFrame
 
 
 def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folder: str) -> DataFrame:
     """Create the datasets whose names are free, write the report, and return one row per catalogue record."""
     load = _load_and_publish(archive, target)
-    created = load.datasets.where(_is_created())
-    counts = load.experiments.groupBy("target_id").agg(*status_counts("experiments"))
+    created = load.datasets.where(_is_created()).select("target_id", "folder", "pos")
+    counts = load.written.experiments.groupBy("target_id").agg(*status_counts("experiments"))
     report = checkpoint(lookup(load.datasets, counts, ["target_id"]).fillna(0))
-    experiments = load.experiments.join(created.select("target_id", "folder", "pos"), "target_id").drop("target_id")
+    experiments = load.written.experiments.join(created, "target_id").drop("target_id")
     write_dataset_import_report(report, experiments, load.folder_errors, dataset_import_totals(report), results_folder)
     return report.drop("target_id", "examples_count")
 
@@ -60,29 +68,45 @@ def import_datasets(archive: FolderArchive, target: DatasetTarget, results_folde
 def load_datasets(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
     """Decide each dataset's fate and write the rows of the new ones, without publishing them."""
     scan = archive.scan(archive.files_of(CATALOGUE, EXAMPLES, EXPERIMENTS), keep_errors=True)
-    version, target_id = target.next_version(), F.when(_is_created(), _new_id("ds-", "dataset_name"))
-    datasets = archive.scratch.stage(dataset_outcomes(scan, target.catalogue()).withColumn("target_id", target_id))
-    created = datasets.where(_is_created()).select(*DATASET_FILE_KEY, "target_id")
+    version = target.next_version()
+    datasets = archive.scratch.stage(with_target_ids(dataset_outcomes(scan, target.catalogue())))
+    written, unusable = run_together(
+        archive.spark,
+        lambda: write_datasets(scan, datasets.where(_is_created()), target, archive.scratch),
+        lambda: checkpoint(folder_errors(archive, scan)),
+    )
+    return DatasetLoad(version, written, datasets, unusable)
+
+
+def with_target_ids(outcomes: DataFrame) -> DataFrame:
+    """Give the created ones among `dataset_outcomes` their `target_id`."""
+    return outcomes.withColumn("target_id", F.when(_is_created(), _new_id("ds-", "dataset_name")))
+
+
+def write_datasets(scan: ArrayScan, datasets: DataFrame, target: DatasetTarget, scratch: Scratch) -> WrittenDatasets:
+    """Write the scanned examples, experiments and runs of some rows of `with_target_ids`, without publishing them."""
+    entries = lookup(datasets, dataset_digests(scan.files), DATASET_FILE_KEY).withColumns(
+        {"name": F.col("dataset_name"), "created_at": F.current_timestamp()}
+    )
+    entries = entries.select("name", "target_id", "created_at", *DATASET_FILE_KEY, "examples_count", "digest")
+    created = datasets.select(*DATASET_FILE_KEY, "target_id")
     if created.isEmpty():
-        no_experiments = no_rows(archive.spark, "target_id string, experiment_pos bigint, status string")
-        return DatasetLoad(version, [], datasets, no_experiments, folder_errors(archive, scan))
+        no_experiments = no_rows(scratch.spark, "target_id string, experiment_pos bigint, status string")
+        return WrittenDatasets(entries.limit(0), [], no_experiments)
 
     examples = scan.records().where(F.col("kind") == EXAMPLES).join(created, DATASET_FILE_KEY)
-    unusable, example_folder, (experiments, folders) = run_together(
-        archive.spark,
-        lambda: checkpoint(folder_errors(archive, scan)),
+    example_files, (experiments, files) = run_together(
+        scratch.spark,
         lambda: target.write(tables.EXAMPLES, _flatten(examples)),
-        lambda: _write_experiments(*_read_experiments(scan, created, examples, archive.scratch), target),
+        lambda: _write_experiments(*_read_experiments(scan, created, examples, scratch), target),
     )
-    return DatasetLoad(version, [example_folder, *folders], datasets, experiments, unusable)
+    return WrittenDatasets(entries, [example_files, *files], experiments)
 
 
 def _load_and_publish(archive: FolderArchive, target: DatasetTarget) -> DatasetLoad:
-    while (load := load_datasets(archive, target)).written:
-        created = load.datasets.where(_is_created())
-        entries = created.selectExpr("dataset_name AS name", "target_id", "current_timestamp() AS created_at")
+    while (load := load_datasets(archive, target)).written.files:
         try:
-            target.publish(entries, load.version, load.written)
+            target.publish(load.written.entries, load.version, load.written.files)
             break
         except ConcurrentCommitError:
             logger.warning("Another import has changed the catalogue; starting over")
@@ -125,8 +149,10 @@ def _read_experiments(
     return scratch.stage(experiments), runs
 
 
-def _write_experiments(experiments: DataFrame, runs: DataFrame, target: DatasetTarget) -> tuple[DataFrame, list[str]]:
-    """Write the created experiments with their valid runs. Returns every experiment's outcome, and the new folders."""
+def _write_experiments(
+    experiments: DataFrame, runs: DataFrame, target: DatasetTarget
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Write the created experiments with their valid runs. Returns every experiment's outcome, and the new files."""
     keys = {"experiment_key": "experiment_pos", "dataset_id": "target_id"}
     outcomes = experiments.withColumnsRenamed(keys).select(
         *keys.values(),

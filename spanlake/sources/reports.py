@@ -16,6 +16,7 @@ LOSS_REPORT = "trace_import_losses.json"
 ANNOTATION_REPORT = "annotation_load_results.json"
 DATASET_EXPORT_REPORT = "dataset_experiment_export_results.json"
 DATASET_IMPORT_REPORT = "dataset_experiment_import_results.json"
+DATASET_REFRESH_REPORT = "dataset_refresh_results.json"
 
 
 def _row_text(rows: DataFrame, *without: str) -> Column:
@@ -43,6 +44,11 @@ def read_loss_report(results_folder: str, scratch: Folder) -> DataFrame:
     return read_by_project(f"{results_folder}/{LOSS_REPORT}", schema, scratch)
 
 
+def write_dataset_refresh_report(report: DataFrame, results_folder: str) -> None:
+    """One entry per dataset, keyed by its name."""
+    write_keyed_object(report, f"{results_folder}/{DATASET_REFRESH_REPORT}", "dataset_name", _row_text(report))
+
+
 def write_dataset_export_report(report: DataFrame, totals: DataFrame, results_folder: str) -> None:
     """The one row of `totals`, then one entry per dataset in `ord` order."""
     entries = report.select("ord", "dataset_id", _row_text(report, "ord").alias("text"))

@@ -1,31 +1,26 @@
 """The target of a migration: Parquet tables that are written first and published last.
 
-A load writes its rows to new folders. Nothing of it is visible until one commit (see `commit_log`) publishes all of
+A load writes its rows to new folders. Nothing of it is visible until one commit (see `manifest`) publishes all of
 it. An interrupted load leaves only files that no reader looks at, and of two loads that overlap, neither loses rows.
 """
 
 from collections.abc import Sequence
 from contextlib import suppress
-from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.core.frames import no_rows
-from spanlake.core.keyed import lookup, total
-from spanlake.core.listing import list_files
 from spanlake.functions.json_values import CELL
 from spanlake.schemas import LOSS_COUNTS, TABLES
-from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
+from spanlake.sources.commit_log import ConcurrentCommitError
+from spanlake.sources.manifest import Layout, PublishedTables
 from spanlake.sources.wide_table import CELLS, FILES, WideTable
 
 SPANS, ANNOTATIONS, HELD_ANNOTATIONS = "spans", "annotations", "held_annotations"
-EXAMPLES, EXPERIMENTS, RUNS, _DATASETS = "examples", "experiments", "runs", "datasets"
-# Once the manifest has this many parts, a commit folds them into one.
-MAX_MANIFEST_PARTS = 16
+EXAMPLES, EXPERIMENTS, RUNS = "examples", "experiments", "runs"
 
 _SCHEMAS = {
     SPANS: f"""
@@ -39,40 +34,23 @@ _SCHEMAS = {
     EXAMPLES: f"target_id string, pos bigint, example_id string, fields map<string,{CELL}>",
     EXPERIMENTS: "target_id string, experiment_id string, name string, runs_count bigint",
     RUNS: "target_id string, experiment_id string, pos bigint, example_id string, output string, extras string",
-    _DATASETS: TABLES["target_datasets"],
 }
-_PROJECTS = ", ".join([TABLES["import_ledger"], *(f"{name} bigint" for name in (*LOSS_COUNTS, "digest", "version"))])
-_DATA_FILE = rf"\A(?:{SPANS}|{ANNOTATIONS}|{HELD_ANNOTATIONS})/[^/]+/[^/]+\z"
-# A row is either a project's record or, with the name of its `table`, one of its files.
-_MANIFEST = f"{_PROJECTS}, table string, {FILES.removeprefix('project string, ')}"
-_CHANGE = """CASE
-    WHEN count(before) = 0 THEN 'added'
-    WHEN count(after) = 0 THEN 'withdrawn'
-    WHEN count(after) < count(*) THEN 'replaced'
-    WHEN count(before) < count(*) THEN 'amended' END"""
-
-
-class TraceTarget:
+
+
+class TraceTarget(PublishedTables):
     """Spans with their wide evaluations, wide annotations, and held annotations. Publishing a project replaces it.
 
     Every file holds a single project, and a manifest lists the live ones, so no read opens a replaced file.
-    With `as_of`, reads see that version whatever is committed later, for as long as its files are kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: int | None = None):
-        self.spark = spark
-        self._folder = HadoopFolder(spark, folder)
-        self._commits = CommitLog(spark, self._folder.child("trace_commits"))
-        self._as_of = as_of
-        if as_of is not None and not 0 <= as_of <= self.version():
-            raise ValueError(f"{self._folder.location} has no version {as_of}")
-
-    def version(self) -> int:
-        """The number of the last commit, or -1 before the first."""
-        return self._commits.last_version()
-
-    def at(self, version: int) -> Self:
-        return type(self)(self.spark, self._folder.location, version)
+    layout = Layout(
+        log="trace_commits",
+        owner="project",
+        record=", ".join([TABLES["import_ledger"], *(f"{name} bigint" for name in (*LOSS_COUNTS, "digest"))]),
+        file=FILES.removeprefix("project string, "),
+        tables=(SPANS, ANNOTATIONS, HELD_ANNOTATIONS),
+        counted=(SPANS, ANNOTATIONS),
+    )
 
     def write(self, table: str, rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
         """Write sparse wide rows without publishing them. Returns their files, with the totals of `summed` columns."""
@@ -100,40 +78,12 @@ class TraceTarget:
         seen = self.version() if seen is None else seen
         self._commit([self.write(table, rows).join(self.projects(), "project", "left_semi")], seen + 1)
 
-    def changes(self, since: int) -> DataFrame:
-        """The projects whose files are not those of an earlier version, from the manifest alone.
-
-        Each has its `change` (added, withdrawn, replaced, or amended if it only gained files), and the
-        `spans_before`, `spans_after`, `annotations_before` and `annotations_after`.
-        """
-        sides = {"before": self.at(since), "after": self}
-        before, after = (own._files().withColumn(side, F.lit(True)) for side, own in sides.items())
-        counts = (
-            total(F.when(F.col(side) & (F.col("table") == table), F.col("rows"))).alias(f"{table}_{side}")
-            for table in (SPANS, ANNOTATIONS)
-            for side in sides
-        )
-        compared = before.join(after, ["file", "project", "table", "rows"], "full").groupBy("project")
-        return compared.agg(F.expr(_CHANGE).alias("change"), *counts).where("change IS NOT NULL")
-
-    def restore(self, version: int, records: DataFrame, seen: int) -> None:
-        """Give the projects of these `records` the files that they had in an earlier version. No row is copied.
-
-        Raises `FileNotFoundError` if one of those files has been cleared since, and `ConcurrentCommitError` as
-        `amend` does. Either way nothing changes.
-        """
-        files = self.at(version)._files().join(records, "project", "left_semi")
-        stored = list_files(self.spark, self._folder.location).selectExpr("path AS file")
-        if lost := files.join(stored, "file", "left_anti").first():
-            raise FileNotFoundError(f"project {lost.project} of version {version} has lost its file {lost.file}")
-        self._commit([records, files], seen + 1)
-
     def projects(self) -> DataFrame:
         """Each project's record: its ledger row, its loss counts, the `digest` of its files and its `version`."""
-        return self._manifest().where("table IS NULL").select(*DataType.fromDDL(_PROJECTS).names)
+        return self._records()
 
     def table(self, name: str) -> WideTable:
-        files = self._manifest().where(F.col("table") == name).select(*DataType.fromDDL(FILES).names)
+        files = self._files().where(F.col("table") == name).select(*DataType.fromDDL(FILES).names)
         return WideTable(self._folder.location, DataType.fromDDL(_SCHEMAS[name]), files)
 
     def spans(self, project: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
@@ -153,86 +103,72 @@ class TraceTarget:
         loaded = self.table(ANNOTATIONS).among(self.table(HELD_ANNOTATIONS).files).sparse("project", "span_id")
         return self.held_annotations().join(loaded, ["project", "span_id"], "left_anti")
 
-    def unused_files(self) -> DataFrame:
-        """The `path` and `size` of the data files of replaced and unfinished loads, those still running included."""
-        stored = list_files(self.spark, self._folder.location).where(F.col("path").rlike(_DATA_FILE))
-        return stored.join(self._manifest().selectExpr("file AS path"), "path", "left_anti")
-
-    def _files(self) -> DataFrame:
-        return self._manifest().where("table IS NOT NULL").select("table", *DataType.fromDDL(FILES).names)
-
-    def _manifest(self) -> DataFrame:
-        parts = self._commits.folders(self._as_of)
-        entries = _read(self._folder, self.spark, parts, _MANIFEST)
-        return _live(entries) if len(parts) > 1 else entries
-
-    def _united(self, changes: Sequence[DataFrame]) -> DataFrame:
-        """Records and files as rows of the manifest."""
-        entries = no_rows(self.spark, _MANIFEST)
-        for change in changes:
-            entries = entries.unionByName(change, allowMissingColumns=True).select(*entries.columns)
-        return entries
 
-    def _commit(self, changes: Sequence[DataFrame], version: int) -> None:
-        entries = self._united(changes).withColumn("version", F.lit(version).cast("long"))
-        parts = self._commits.folders(version - 1)
-        if len(parts) >= MAX_MANIFEST_PARTS:
-            entries, parts = _live(entries.union(_read(self._folder, self.spark, parts, _MANIFEST))), []
-        part = f"manifest/{uuid4().hex}"
-        entries.hint("rebalance").write.parquet(self._folder.child(part))
-        self._commits.commit(version, [*parts, part])
+class DatasetTarget(PublishedTables):
+    """Flattened examples, experiments and runs. A dataset exists once it is in the catalogue.
 
+    Small datasets share files. The manifest lists the files in which each dataset has live rows, so a read opens
+    no others, and passes over the replaced rows in a file that another dataset still needs.
+    """
 
-class DatasetTarget:
-    """Flattened examples, experiments and runs. A dataset exists once it is in the catalogue."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._folder = HadoopFolder(spark, folder)
-        self._commits = CommitLog(spark, self._folder.child("dataset_commits"))
+    layout = Layout(
+        log="dataset_commits",
+        owner="dataset_name",
+        record="""
+            dataset_name string, target_id string, created_at timestamp_ltz,
+            folder string, dataset_id string, examples_count bigint, digest bigint, withdrawn boolean""",
+        file="file string, rows bigint",
+        tables=(EXAMPLES, EXPERIMENTS, RUNS),
+        counted=(EXAMPLES, EXPERIMENTS, RUNS),
+    )
 
     def next_version(self) -> int:
         """Ask for this before reading the catalogue, so that `publish` can tell whether the names are still free."""
-        return self._commits.last_version() + 1
+        return self.version() + 1
 
-    def write(self, table: str, rows: DataFrame) -> str:
-        """Write rows without publishing them, and return their folder."""
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows without publishing them. Returns how many `rows` each `target_id` has in each new `file`."""
         folder = f"{table}/{uuid4().hex}"
         rows.write.parquet(self._folder.child(folder))
-        return folder
-
-    def publish(self, datasets: DataFrame, version: int, written: Sequence[str] = ()) -> None:
-        """Add datasets and their `written` rows, or raise `ConcurrentCommitError` if the version is taken."""
-        entries = self.write(_DATASETS, datasets.select("name", "target_id", "created_at"))
-        self._commits.commit(version, [*self._commits.folders(version - 1), *written, entries])
-
-    def catalogue(self) -> DataFrame:
-        return self._table(_DATASETS)
-
-    def examples(self) -> DataFrame:
-        return self._named(EXAMPLES)
-
-    def experiments(self) -> DataFrame:
-        return self._named(EXPERIMENTS)
+        file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")
+        placed = self._read([folder], "target_id string").select("target_id", F.lit(table).alias("table"), file)
+        return placed.groupBy(*placed.columns).agg(F.count("*").alias("rows"))
 
-    def runs(self) -> DataFrame:
-        return self._named(RUNS)
+    def publish(self, datasets: DataFrame, version: int, written: Sequence[DataFrame] = ()) -> None:
+        """Add or replace `datasets` by `name`, with their `written` rows, and take out those marked `withdrawn`.
 
-    def _table(self, name: str) -> DataFrame:
-        folders = [folder for folder in self._commits.folders() if folder.startswith(f"{name}/")]
-        return _read(self._folder, self.spark, folders, _SCHEMAS[name])
-
-    def _named(self, table: str) -> DataFrame:
-        """The rows of a table, each with its `dataset_name`."""
-        return self._table(table).join(self.catalogue().selectExpr("target_id", "name AS dataset_name"), "target_id")
-
-
-def _read(root: HadoopFolder, spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
-    paths = [escape_glob(root.child(folder)) for folder in folders]
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        Raises `ConcurrentCommitError` if the version is taken.
+        """
+        records = datasets.withColumnRenamed("name", "dataset_name")
+        names = records.select("target_id", "dataset_name")
+        self._commit([records, *(files.join(names, "target_id") for files in written)], version)
 
+    def datasets(self) -> DataFrame:
+        """Each dataset's record. Only an imported one has the `folder`, `dataset_id` and `digest` of its files."""
+        return self._records().where("withdrawn IS NOT TRUE").drop("withdrawn")
 
-def _live(entries: DataFrame) -> DataFrame:
-    """Each project's last record, and the files that came with it or after it."""
-    replaced = entries.where("table IS NULL").groupBy("project").agg(F.max("version").alias("since"))
-    return lookup(entries, replaced, ["project"], "inner").where("version >= since").select(*entries.columns)
+    def catalogue(self) -> DataFrame:
+        return self.datasets().selectExpr("dataset_name AS name", "target_id", "created_at")
+
+    def examples(self, dataset_name: str | None = None) -> DataFrame:
+        return self._rows(EXAMPLES, dataset_name)
+
+    def experiments(self, dataset_name: str | None = None) -> DataFrame:
+        return self._rows(EXPERIMENTS, dataset_name)
+
+    def runs(self, dataset_name: str | None = None) -> DataFrame:
+        return self._rows(RUNS, dataset_name)
+
+    def _rows(self, table: str, dataset_name: str | None) -> DataFrame:
+        """The rows of all datasets or of one, each with its `dataset_name`."""
+        files = self._files().where(F.col("table") == table)
+        files = files if dataset_name is None else files.where(F.col("dataset_name") == dataset_name)
+        paths = files.select("file").distinct().toArrow()[0].to_pylist()
+        if not paths:
+            return no_rows(self.spark, f"{_SCHEMAS[table]}, dataset_name string")
+        stored = self._read(paths, _SCHEMAS[table])
+        # Spark puts an id of the writing job into every file name.
+        live = files.join(self._records(), "dataset_name").select(
+            "target_id", F.substring_index("file", "/", -1).alias("file_name"), "dataset_name"
+        )
+        return stored.select("*", "_metadata.file_name").join(live, ["target_id", "file_name"]).drop("file_name")

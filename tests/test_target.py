@@ -11,27 +11,16 @@ from spanlake.core.filesystem import HadoopFolder
 from spanlake.plans import dataset_import, trace_import
 from spanlake.plans.trace_import import import_traces, refresh_traces, restore_traces
 from spanlake.queries import sql_for
-from spanlake.sources import target as target_tables
+from spanlake.sources import manifest
 from spanlake.sources.archive import FolderArchive
 from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
 from spanlake.sources.target import ANNOTATIONS, SPANS, DatasetTarget, TraceTarget
 from tests.support import brute_force
 from tests.support.records import filled, judgement, span
+from tests.support.rivals import before_first_call
 from tests.support.tables import assert_same_rows, write_archive
 
 
-def before_first_call(monkeypatch, owner, name, rival):
-    """Let a rival job run from start to end just before a function is first called."""
-    original = getattr(owner, name)
-
-    def interrupted(*arguments):
-        monkeypatch.setattr(owner, name, original)
-        rival()
-        return original(*arguments)
-
-    monkeypatch.setattr(owner, name, interrupted)
-
-
 def load(target, project, span_id):
     rows = target.spark.sql(f"SELECT '{project}' AS project, 0L AS pos, '{span_id}' AS span_id")
     target.publish(rows.select("project"), [target.write(SPANS, rows)])
@@ -55,7 +44,7 @@ def test_a_store_with_conditional_uploads_refuses_a_taken_version(spark, tmp_pat
 
 
 def test_after_ten_loads_of_a_project_no_replaced_file_is_opened(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(target_tables, "MAX_MANIFEST_PARTS", 4)
+    monkeypatch.setattr(manifest, "MAX_MANIFEST_PARTS", 4)
     target = TraceTarget(spark, tmp_path)
     load(target, "other", "kept")
     for number in range(10):
@@ -228,7 +217,7 @@ def test_a_restore_undoes_a_refresh_without_copying_rows(spark, tmp_path, monkey
 
 
 def test_single_projects_are_restored_unless_their_files_were_cleared(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(target_tables, "MAX_MANIFEST_PARTS", 2)
+    monkeypatch.setattr(manifest, "MAX_MANIFEST_PARTS", 2)
     target = TraceTarget(spark, tmp_path / "target")
     for span_id in ("old", "new"):
         for project in ("p", "q"):
