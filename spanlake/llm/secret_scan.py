@@ -70,7 +70,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 class Span(NamedTuple):
-    """A secret from code point `start` to before `end`. For an assignment it covers the assigned value."""
+    """A secret from code point `start` to before `end`. An assignment runs from its keyword to its value's end."""
 
     kind: str
     start: int
@@ -104,10 +104,13 @@ class SecretScanner:
         codes = _codes("^^" + candidate)
         return float(self.log_ratio[codes[:-2], codes[1:-1], codes[2:]].mean(dtype=np.float64))
 
-    def spans(self, text: str) -> list[Span]:
-        """The secrets in a text by start and kind. A random string within a pattern's span is not listed again."""
-        assignments = _ASSIGNMENT.finditer(text)
-        found = [Span("assign", *match.span(1)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
+    def spans(self, text: str, values_only: bool = False) -> list[Span]:
+        """The secrets in a text by start and kind. A random string within a pattern's span is not listed again.
+
+        With `values_only`, the span of an assignment leaves out what stands before the assigned value.
+        """
+        assignments, group = _ASSIGNMENT.finditer(text), 1 if values_only else 0
+        found = [Span("assign", *match.span(group)) for match in assignments if len(match[1]) >= _MIN_ASSIGNED]
         for run in _CANDIDATE.finditer(text):
             found += [Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text, *run.span())]
             found += [Span("hex", *match.span()) for match in _HEX.finditer(text, *run.span())]
@@ -169,12 +172,13 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, placeholder: str = "[SECRET]") -> DataFrame:
     """All rows and columns of `docs`, with one placeholder for each secret or run of overlapping secrets.
 
-    Rows without secrets, such as those with a null or empty text, are unchanged. Ids are not looked at.
+    An assignment loses only its value. Rows without secrets, such as those with a null or empty text, are unchanged.
+    Ids are not looked at.
     """
 
     def redact(text: str) -> str | None:
         kept, done = [], 0
-        for span in scanner.spans(text):
+        for span in scanner.spans(text, values_only=True):
             if span.start >= done:
                 kept.append(text[done : span.start])
             done = max(done, span.end)

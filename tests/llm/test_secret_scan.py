@@ -34,6 +34,18 @@ def test_the_query_finds_the_patterns_and_leaves_prose_alone(spark, sample, samp
     assert sorted(map(tuple, queries.secret_spans(spark, sample.folder).collect())) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_redacted_from_its_value(spark, scanner, tmp_path):
+    docs = frame(spark, {1: f'é "Api_Key": "{HEX}" token=short', 2: "passwd = AKIA000011112222"})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = "assign:3:46,hex:14:46", "assign:0:25,access:9:25"
+    assert sorted(map(tuple, queries.secret_spans(spark, tmp_path).collect())) == [
+        (1, 1, 0, 1, brute_force.sha256(first), first),
+        (2, 1, 1, 0, brute_force.sha256(second), second),
+    ]
+    redacted = dict(redact_secrets(docs, scanner).collect())
+    assert redacted == {1: 'é "Api_Key": "[SECRET]" token=short', 2: "passwd = [SECRET]"}
+
+
 def test_patterns_in_random_mixtures(scanner):
     rng = random.Random(0)
     keywords = ["token", "API_KEY", "apikey", "PassWd", "\N{LATIN SMALL LETTER LONG S}ecret", "to\N{KELVIN SIGN}en"]
@@ -91,7 +103,7 @@ def test_markup_dunder_names_and_uuids_pass_unchanged(spark, scanner):
         *(f"GET /orders/{uuid.UUID(int=rng.getrandbits(128))}/items" for _ in range(50)),
     ]
     assert dict(redact_secrets(frame(spark, enumerate(texts)), scanner).collect()) == dict(enumerate(texts))
-    assert scanner.spans(f"token: {uuid.UUID(HEX)}") == [("assign", 7, 43)]
+    assert scanner.spans(f"token: {uuid.UUID(HEX)}") == [("assign", 0, 43)]
     assert scanner.spans(f"-----{UNMARKED_KEY}-----") == [("random", 5, 29)]
 
 
@@ -118,7 +130,7 @@ def test_odd_rows_are_scanned_whole(spark, scanner):
     assert {row.doc_id: list(map(tuple, row.spans)) for row in found if row.spans} == {
         8: [("hex", 0, 3000)],
         20: [("random", 300_001, 300_025)],
-        21: [("assign", 8, 40), ("hex", 8, 40)],
+        21: [("assign", 2, 40), ("hex", 8, 40)],
     }
 
 
