@@ -1,13 +1,12 @@
 """Conversions between Arrow and NumPy, and ways to cut the batches that a task receives."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+from spanlake.core.batches import lean
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -70,21 +69,6 @@ def seen_before(values: pa.Array) -> np.ndarray:
     return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
 
 
-def lean(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """A task's batches. What Arrow frees while they are worked on goes back to the system.
-
-    Arrow's default allocator would keep it, and a Python worker lives on through all later stages.
-    """
-    default = pa.default_memory_pool()
-    default.release_unused()
-    pa.set_memory_pool(pa.system_memory_pool())
-    try:
-        yield from batches
-    finally:
-        pa.system_memory_pool().release_unused()
-        pa.set_memory_pool(default)
-
-
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold one row or at most `limit` bytes in a string or binary column."""
     for batch in lean(batches):

@@ -19,10 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from spanlake.core.batches import bounded_batches, map_lean
 from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.frames import one_row
 from spanlake.core.ordering import in_ranges
 from spanlake.functions import json_values as js
+from spanlake.functions.binding import let
 from spanlake.sources.fragments import Fragment, joining_method, publish, publish_fragments
 
 _BUFFER_BYTES = 2**20
@@ -80,7 +82,7 @@ def write_documents(
 
 
 def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write pieces that are in order already, such as one piece per file."""
+    """Write pieces that are in order already, such as one piece per file. Python never holds a long piece whole."""
     spark = pieces.sparkSession
     root = HadoopFolder(spark, folder)
     method = joining_method(spark, root)
@@ -88,15 +90,23 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     staging = f"{base}/.staging-{uuid4().hex}"
     filesystem.create_dir(staging)
     try:
-        content = pieces.select("path", F.col("text").cast("binary"))
+        content = pieces.select("path", F.posexplode(let(F.col("text").cast("binary"), _blocks)).alias("block", "text"))
         # A task reports at most two fragments: its first and its last file.
-        edges = sorted(content.mapInArrow(partial(_write_partition, root.location, staging), _FRAGMENTS).collect())
+        with bounded_batches(spark):
+            edges = sorted(map_lean(content, partial(_write_partition, root.location, staging), _FRAGMENTS).collect())
         by_path = groupby(edges, itemgetter("path"))
         publish_fragments(spark, root, {path: _separated(list(written)) for path, written in by_path}, method)
     finally:
         filesystem.delete_dir(staging)
 
 
+def _blocks(raw: Column) -> Column:
+    """The bytes of a piece in blocks of at most `_BUFFER_BYTES`. An empty or null piece is one block."""
+    starts = F.sequence(F.lit(1), F.length(raw), F.lit(_BUFFER_BYTES))
+    blocks = F.transform(starts, lambda start: F.substr(raw, start, F.lit(_BUFFER_BYTES)))
+    return F.when(F.length(raw) > _BUFFER_BYTES, blocks).otherwise(F.array(raw))
+
+
 def _separator(before: bytes, after: bytes) -> bytes:
     return b"" if before.endswith((b"[", b"{")) or after.startswith((b"]", b"}")) else b",\n"
 
@@ -110,7 +120,7 @@ def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch])
     """Publish the files that lie wholly in this partition, and report those that may go on in another."""
     filesystem, base = open_location(root)
     columns = ([column.to_numpy(zero_copy_only=False) for column in batch.drop_null().columns] for batch in batches)
-    pieces = (piece for paths, texts in columns for piece in zip(paths, texts))
+    pieces = (piece for paths, blocks, texts in columns for piece in zip(paths, blocks, texts))
     edges = []
     for path, group in groupby(pieces, itemgetter(0)):
         if {"", ".", ".."} & set(path.split("/")):
@@ -120,10 +130,10 @@ def _write_partition(root: str, staging: str, batches: Iterator[pa.RecordBatch])
             publish(filesystem, whole["name"], f"{base}/{whole['path']}")
         name = f"{staging}/{uuid4().hex}"
         with filesystem.open_output_stream(name, compression=None, buffer_size=_BUFFER_BYTES) as out:
-            first = last = next(group)[1]
+            first = last = next(group)[2]
             out.write(first)
-            for _, text in group:
-                out.write(_separator(last, text) + text)
+            for _, block, text in group:
+                out.write(text if block else _separator(last, text) + text)
                 last = text
             size = out.tell()
         partition = TaskContext.get().partitionId()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spanlake.core.batches import map_lean
 from spanlake.core.filesystem import open_location
 
 RANGE_BYTES = 4 * 2**20
@@ -111,17 +112,17 @@ def read_segments(
     ranges = files.where(F.col("size") <= range_bytes).withColumn("part", F.lit(0).cast("long"))
     if extent.largest > range_bytes:
         count = partial(_for_each_range, root, keep_errors, partial(_count_range, range_bytes), _COUNTS)
-        counted = (
+        parts = (
             files.where(F.col("size") > range_bytes)
             .withColumn("part", F.explode(F.expr(f"sequence(0L, (size - 1) div {range_bytes})")))
             .repartition(tasks, "path", "part")
-            .mapInArrow(count, from_arrow_schema(_COUNTS))
         )
+        counted = map_lean(parts, count, from_arrow_schema(_COUNTS))
         ranges = ranges.unionByName(_with_running_counts(counted), allowMissingColumns=True)
     # Files of the same name end up next to each other, which lets later scans skip the others.
     ranges = ranges.repartition(tasks, "path", "part").sortWithinPartitions(F.reverse("path"), "part")
     read = partial(_for_each_range, root, keep_errors, partial(_read_range, range_bytes, brackets), _SEGMENTS)
-    segments = ranges.mapInArrow(read, from_arrow_schema(_SEGMENTS))
+    segments = map_lean(ranges, read, from_arrow_schema(_SEGMENTS))
     text = F.try_validate_utf8(F.col("text").cast("string"))
     return segments.withColumns({"digest": F.xxhash64("path", "part", "text"), "text": text})
 

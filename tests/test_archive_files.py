@@ -2,6 +2,7 @@
 
 import json
 import time
+from contextlib import ExitStack
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from spanlake.core.batches import BATCH_BYTES, bounded_batches
 from spanlake.core.filesystem import HadoopFolder, open_location
 from spanlake.core.scratch import Scratch
 from spanlake.operators import archive_audit
@@ -208,6 +210,35 @@ def test_unpacking_is_exact_and_stays_inside_the_folder(spark, awkward, tmp_path
     assert written == {f"archive/{file.path}": file.content for file in awkward.archive_files}
 
 
+def test_a_large_file_is_unpacked_exactly_from_small_batches(spark, tmp_path, monkeypatch):
+    write_partition = json_documents._write_partition
+
+    def small(batch):
+        if batch.nbytes > 6 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def checked(root, staging, batches):
+        return write_partition(root, staging, map(small, batches))
+
+    monkeypatch.setattr(json_documents, "_write_partition", checked)
+    files = {"large": "a[é😀}" * 2_000_000, "empty": "", "one block": "x" * 2**20, "two blocks": "y" * (2**20 + 1)}
+    packed = frame(spark, "archive_files", [{"path": path, "content": text} for path, text in files.items()])
+    unpack(packed.coalesce(1), tmp_path)
+    assert files_in(tmp_path) == files
+
+
+def test_overlapping_writes_give_the_session_its_batch_size_back(spark, settings):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({key: "50m"})
+    first = ExitStack()
+    first.enter_context(bounded_batches(spark))
+    with bounded_batches(spark):
+        first.close()
+        assert spark.conf.get(key) == str(BATCH_BYTES)
+    assert spark.conf.get(key) == "50m"
+
+
 def test_a_failed_write_leaves_the_old_file_and_no_debris(spark, tmp_path):
     write_archive(tmp_path, {"kept.json": "old"})
     pieces = spark.createDataFrame([("kept.json", "new"), ("../out", "x")], "path string, text string").coalesce(1)
