@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
+from spanlake.core.batches import BATCH_BYTES, bounded_batches, map_lean
 from spanlake.core.filesystem import HadoopFolder, escape_glob, open_location
 from spanlake.core.frames import no_rows
 from spanlake.core.scratch import Folder
@@ -76,8 +77,9 @@ class WideTable:
         shared = StructType([column for column in rows.schema if column.name not in (CELLS, *summed)])
         in_order = rows.hint("rebalance", "project").sortWithinPartitions("project", key)
         write = partial(_write_files, root.location, summed, file_bytes)
-        files = in_order.mapInArrow(write, ", ".join([FILES, *(f"{name} bigint" for name in summed)]))
-        return cls(root.location, shared, Folder(rows.sparkSession, root.location).stage(files, _MANIFEST))
+        files = map_lean(in_order, write, ", ".join([FILES, *(f"{name} bigint" for name in summed)]))
+        with bounded_batches(rows.sparkSession):
+            return cls(root.location, shared, Folder(rows.sparkSession, root.location).stage(files, _MANIFEST))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, shared: str = "project string, span_id string") -> Self:
@@ -114,8 +116,9 @@ class WideTable:
         schema = StructType([StructField(name, known[name]) for name in columns or known]).toNullable()
         extent, cores = Extent.of(self.files), self.files.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(extent.total_bytes / FILE_BYTES + extent.files / _TASK_FILES)
-        files = self.files.select("file", "columns").repartition(max(1, needed, min(cores, extent.files)), "file")
-        return files.mapInArrow(partial(_read_files, self.root, to_arrow_schema(schema)), schema)
+        tasks = max(1, needed, min(cores, extent.files))
+        files = self.files.select("file", "size", "columns").repartition(tasks, "file")
+        return map_lean(files, partial(_read_files, self.root, to_arrow_schema(schema)), schema)
 
     def cells(self) -> DataFrame:
         """One row per filled wide cell: project, span_id, column_name, and `number_value` or else `text_value`.
@@ -193,16 +196,22 @@ def _widened(rows: pa.Table) -> Iterator[tuple[pa.Table, list[str]]]:
 
 
 def _read_files(root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each file, about `BATCH_BYTES` at a time."""
     (filesystem, base), wanted = open_location(root), schema.names
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with filesystem.open_input_file(f"{base}/{entry['file']}") as source:
             file, wide = pq.ParquetFile(source), entry["columns"] if CELLS in wanted else []
-            table = file.read([*(column for column in wanted if column != CELLS), *wide], use_threads=False)
-        if CELLS in wanted:
-            row, column, values = gather(table.select(wide), [pa.string(), pa.float64()])
-            fields = [pa.array(wide, pa.string()).take(column), *values]
-            cells = pa.StructArray.from_arrays(fields, ["column_name", "text_value", "number_value"])
-            offsets = np.append(0, np.cumsum(np.bincount(row, minlength=len(table)))).astype(np.int32)
-            by_row = pa.ListArray.from_arrays(offsets, cells.take(row.argsort(kind="stable")))
-            table = table.append_column(CELLS, by_row)
-        yield from table.select(wanted).cast(schema).to_batches()
+            columns = [*(column for column in wanted if column != CELLS), *wide]
+            batch_rows = math.ceil(file.metadata.num_rows / (entry["size"] // BATCH_BYTES + 1))
+            for batch in file.iter_batches(batch_rows, columns=columns, use_threads=False):
+                table = pa.Table.from_batches([batch])
+                table = table.append_column(CELLS, _filled_cells(table, wide)) if CELLS in wanted else table
+                yield from table.select(wanted).cast(schema).to_batches()
+
+
+def _filled_cells(table: pa.Table, wide: Sequence[str]) -> pa.ListArray:
+    row, column, values = gather(table.select(wide), [pa.string(), pa.float64()])
+    fields = [pa.array(wide, pa.string()).take(column), *values]
+    cells = pa.StructArray.from_arrays(fields, ["column_name", "text_value", "number_value"])
+    offsets = np.append(0, np.cumsum(np.bincount(row, minlength=len(table)))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, cells.take(row.argsort(kind="stable")))

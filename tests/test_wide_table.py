@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -52,6 +53,16 @@ def test_a_hot_project_is_written_by_many_tasks_in_files_of_bounded_size(spark,
     assert (sum(file.rows for file in files), sum(file.losses for file in files)) == (40_000, 80_000)
 
 
+def test_long_rows_are_written_and_read_a_few_megabytes_at_a_time(spark, tmp_path):
+    rows = scored(spark, 3000, "'p'", "'n'").selectExpr("*", "repeat('x', 10000) AS text").coalesce(1)
+    table = WideTable.write(rows, tmp_path / "wide", file_bytes=8 * 2**20)
+    files = table.files.toArrow()
+    assert max(files["size"].to_pylist()) < 13 * 2**20
+    batches = list(wide_table._read_files(table.root, pa.schema({"text": pa.string()}), files.to_batches()))
+    assert sum(map(len, batches)) == 3000 and max(batch.nbytes for batch in batches) < 5 * 2**20
+    assert_same_rows(table.cells(), [("p", str(number), "eval.n.score", None, float(number)) for number in range(3000)])
+
+
 def test_names_keep_their_spelling_and_rows_without_cells_stay(spark, tmp_path):
     odd = scored(spark, 3, "'a/b [c]'", "array('a.`b`', 'a', 'a.score é,;')[int(id)]")
     bare = spark.sql("SELECT 'a/b [c]' AS project, 'bare' AS span_id")
