@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
+from spanlake.core.batches import map_lean, returned_memory
 from spanlake.core.filesystem import HadoopFolder, escape_glob, open_location
 from spanlake.core.frames import no_rows
 from spanlake.core.keyed import lookup
@@ -50,6 +51,10 @@ _VALUES = {
 _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 # What a cell weighs in a task besides its text, whether or not it is filled.
 _CELL_BYTES = 16
+# The cells of a file reach Python all at once, each as a row with its text, the names of its owner and field, and
+# `_CELL_ROW_BYTES` more. That can be many times the size of the file, so it has a limit of its own.
+_CELL_ROW_BYTES, _GROUP_BYTES = 52, 16 * 2**20
+_BATCH_CELLS = 2**15
 _DIGEST_LENGTH = 32
 
 
@@ -91,7 +96,7 @@ class _TypedTables:
         """Every non-null cell of every table, with its field's source spelling and its `<column_type>_value`."""
         files = self.manifest().drop("fixed_types").repartition(self.spark.sparkContext.defaultParallelism)
         read = partial(_read_cells, self._folder.location, self._layout)
-        return files.mapInArrow(read, from_arrow_schema(self._layout.cells()))
+        return map_lean(files, read, from_arrow_schema(self._layout.cells()))
 
     def _write(self, cells: DataFrame, file_bytes: int) -> None:
         """Write cells (owner, row, field, value_type, value, fixed_type). A row without cells has a null field."""
@@ -101,7 +106,9 @@ class _TypedTables:
             cells = scratch.stage(cells.toDF("owner", "row", "field", "value_type", "value", "fixed_type"))
             grid = "count(DISTINCT row) * (count(DISTINCT field) + 1)"
             weight = f"coalesce(sum(octet_length(value)), 0) + {_CELL_BYTES} * {grid}"
-            sizes = scratch.stage(cells.groupBy("owner").agg(F.expr(f"({weight}) div {file_bytes} + 1 AS parts")))
+            as_rows = f"sum(octet_length(concat_ws('', owner, field, value)) + {_CELL_ROW_BYTES}L)"
+            parts = f"greatest(({weight}) div {file_bytes}, {as_rows} div {_GROUP_BYTES}) + 1 AS parts"
+            sizes = scratch.stage(cells.groupBy("owner").agg(F.expr(parts)))
             columns = column_types(cells, "owner").join(sizes, "owner").selectExpr(
                 "owner", "explode(sequence(0, parts - 1)) AS part", "field", "column_type", "is_fixed"
             )
@@ -120,7 +127,7 @@ class TypedDatasets(_TypedTables):
     _layout = _Layout("dataset_id", "ord", "field", _TYPES)
 
     def write(self, flat: DataFrame, file_bytes: int = FILE_BYTES) -> None:
-        """Write flattened examples (ord, dataset_id, fields) to a new folder, about `file_bytes` to a file."""
+        """Write flattened examples (ord, dataset_id, fields) to a new folder, up to about `file_bytes` to a file."""
         cells = field_rows(flat.select("dataset_id", "ord", "fields"))
         self._write(cells.withColumn("fixed_type", F.lit(None).cast("string")), file_bytes)
 
@@ -134,7 +141,7 @@ class TypedProjects(_TypedTables):
     _layout = _Layout("project", "pos", "column_name", _TYPES | {"timestamp": pa.timestamp("us", "UTC")}, WIDE_COLUMN)
 
     def write(self, cells: DataFrame, file_bytes: int = FILE_BYTES) -> None:
-        """Write the cells that `operators.project_tables` gives to a new folder, about `file_bytes` to a file."""
+        """Write the cells that `operators.project_tables` gives to a new folder, in files up to about `file_bytes`."""
         self._write(cells.select("project", "pos", "field", "value_type", "value", "fixed_type"), file_bytes)
 
     def feedback(self) -> DataFrame:
@@ -192,10 +199,11 @@ def _file_writer(root: str, layout: _Layout) -> Callable[..., pa.Table]:
         (owner, part), columns = (value.as_py() for value in key), columns.sort_by("field").to_pylist()
         types = {column["field"]: column["column_type"] for column in columns}
         fixed = {column["field"]: column["column_type"] for column in columns if column["is_fixed"]}
-        table = _as_table(types, _column_names(list(types), fixed, layout), cells.combine_chunks(), layout)
         file = f"{_table_folder(owner)}/part-{part}.parquet"
         filesystem.create_dir(f"{base}/{_table_folder(owner)}")
-        write_parquet(filesystem, table, f"{base}/{file}")
+        with returned_memory():
+            table = _as_table(types, _column_names(list(types), fixed, layout), cells.combine_chunks(), layout)
+            write_parquet(filesystem, table, f"{base}/{file}")
         return pa.table([[owner], [file], [len(table)], [list(fixed.items())]], manifest)
 
     return write
@@ -206,11 +214,13 @@ def _read_cells(root: str, layout: _Layout, batches: Iterator[pa.RecordBatch]) -
     for entry in (row for batch in batches for row in batch.to_pylist()):
         with pq.ParquetFile(f"{base}/{entry['file']}", filesystem=filesystem) as file:
             table = file.read(use_threads=False)
-        numbers, fields = table[0].to_numpy(), table.remove_column(0)
-        row, column, values = gather(fields, list(layout.types.values()))
-        described = (
-            pa.array([field.metadata[key] for field in fields.schema], pa.string()).take(column)
-            for key in (b"field", b"column_type")
-        )
-        owner = pa.repeat(entry[layout.owner], len(row))
-        yield pa.record_batch([owner, numbers[row], *described, *values], layout.cells())
+        numbers, width = table[0].to_numpy(), max(1, _BATCH_CELLS // len(table))
+        for first in range(1, table.num_columns, width):
+            fields = table.select(range(first, min(first + width, table.num_columns)))
+            row, column, values = gather(fields, list(layout.types.values()))
+            described = (
+                pa.array([field.metadata[key] for field in fields.schema], pa.string()).take(column)
+                for key in (b"field", b"column_type")
+            )
+            owner = pa.repeat(entry[layout.owner], len(row))
+            yield pa.record_batch([owner, numbers[row], *described, *values], layout.cells())

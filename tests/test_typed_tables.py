@@ -91,3 +91,19 @@ def test_the_feedback_of_all_projects_is_read_as_one_wide_table(projects):
     assert wide.columns == ["project", "pos", "annotation.n.label", "annotation.notes", "eval.a.`b`.score"]
     of_p = [("p", pos, None, None, score) for pos, score in enumerate([1.0, 9.0, None])]
     assert_same_rows(wide, [*of_p, ("q", 0, "007", "why", None), ("q", 1, "007", "why", None)])
+
+
+def test_many_small_cells_under_long_names_are_shared_out_by_what_they_weigh_in_a_task(spark, tmp_path):
+    cells = spark.range(200_000).selectExpr(
+        "repeat('p', 100) AS project",
+        "id div 10 AS pos",
+        "repeat('f', 200) || id % 10 AS field",
+        "'number' AS value_type",
+        "string(id) AS value",
+        "string(NULL) AS fixed_type",
+    )
+    tables = TypedProjects(spark, tmp_path)
+    tables.write(cells)
+    assert max(file.rows for file in tables.manifest().collect()) < 5000
+    in_place = "count_if(bigint_value = 10 * pos + bigint(right(column_name, 1)))"
+    assert_same_rows(tables.cells().selectExpr("count(*)", "count(DISTINCT bigint_value)", in_place), [(200_000,) * 3])
