@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanlake.functions import json_values as js
-from spanlake.functions import large_json
+from spanlake.functions import large_json, repair
 from spanlake.functions.binding import let
 from spanlake.functions.examples import field_writes, flat_fields
 from tests.support import plain_json
@@ -93,6 +93,26 @@ def test_validity_and_compact_text_match_a_strict_parser(spark):
         ), text
 
 
+def test_only_valid_objects_without_the_named_keys_count_as_plain(spark):
+    choose = random.Random(5)
+    texts = [damaged(choose, random_text(choose)) for _ in range(8000)] + [r'{"\u0061":1}', '{"b":1,}', '{"b":[1,]}']
+    found = evaluate(spark, lambda text: js.is_plain_object(text, ["a", "1|", "🙂"]), texts)
+    values = [plain_json.load(text) for text, is_plain in zip(texts, found) if is_plain]
+    assert sum(map(bool, values)) > 50
+    assert all(isinstance(value, dict) and not {"a", "1|", "🙂"} & set(value) for value in values)
+
+
+def test_a_list_of_documents_is_the_same_whether_or_not_it_is_taken_apart(spark):
+    def both_ways(node):
+        whole = repair.repaired_cell(F.lit(repair.DOCUMENTS), node)["value"]
+        return F.array(whole, repair.documents_text(repair.documents(node)))
+
+    choose = random.Random(6)
+    texts = [random_text(choose) for _ in range(4000)] + [r'["\ud83d", "\u001f"]', "[" * 1100 + r'"\/"' + "]" * 1100]
+    found = evaluate(spark, lambda text: let(js.parse(text), both_ways), texts)
+    assert [whole for whole, _ in found] == [apart for _, apart in found]
+
+
 def test_text_that_lenient_parsers_accept_is_invalid(spark):
     texts = [
         None,

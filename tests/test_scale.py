@@ -13,7 +13,8 @@ from spanlake.core.scratch import Scratch, checkpoint_folder
 from spanlake.operators.archive_audit import validate
 from spanlake.operators.spans import cap_per_project, sample_traces
 from spanlake.queries import datasets, feedback, spans
-from spanlake.sources.archive import PackedArchive
+from spanlake.sources.archive import TRACES, FolderArchive, PackedArchive
+from spanlake.sources.archive_records import WATCHED_SPAN_KEYS, read_spans
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.versioned_table import VersionedTable
 from tests.support.tables import assert_same_rows, plan_of, rows_of
@@ -70,6 +71,17 @@ def test_ranges_are_even_and_in_order_without_reading_wide_columns_twice(spark):
     assert reads.value == 40_000
 
 
+def test_the_bounds_of_ranges_are_neither_copied_nor_parsed_for_each_row(spark):
+    rows = spark.range(40_000).selectExpr("string(nullif(id % 5, 0)) AS path", "id")
+    assert not re.search("Subquery|from_json|sort_array", plan_of(in_ranges(rows, ["path", "id"], 40_000)))
+
+
+def test_span_records_are_typed_in_one_step(spark, awkward_archive):
+    with FolderArchive(spark, awkward_archive) as archive:
+        scan = archive.scan(archive.files_of(TRACES), WATCHED_SPAN_KEYS)
+        assert plan_of(read_spans(scan)).count("Generate ") == 1
+
+
 def test_validation_reads_each_packed_file_once(spark, awkward):
     reads = spark.sparkContext.accumulator(0)
 
