@@ -14,6 +14,7 @@ from spanlake.operators.verification import compare_contents
 from spanlake.queries import migration
 from spanlake.sources.tables import SourceTables
 from spanlake.sources.target import DatasetTarget, TraceTarget
+from spanlake.sources.wide_table import WideTable
 from tests.support.tables import assert_same_rows, write_tables
 
 LONG_KEY = "k" * 60_000
@@ -76,3 +77,17 @@ def test_verification_sees_changed_feedback_and_sets_excluded_projects_apart(spa
     expected = [("p", 1, 0, "differs"), ("q", 1, 1, "differs"), ("r", 0, 0, "intact")]
     expected += [(name, 0, 0, "excluded") for name in ("a/b", "unlisted")]
     assert_same_rows(compared.select("project", "missing_cells", "unexpected_cells", "verdict"), expected)
+
+
+def test_verification_reads_only_the_columns_that_it_compares(spark, tmp_path, monkeypatch):
+    sparse, read = WideTable.sparse, set()
+
+    def noted(table, *columns):
+        read.update(columns)
+        return sparse(table, *columns)
+
+    attributes = '{"name": 1, "attributes.name": 2, "attributes.names": 3, "seen_at": 4}'
+    write_tables(tmp_path / "source", projects=[{"project": "p"}], spans=[{"project": "p", "attributes": attributes}])
+    monkeypatch.setattr(WideTable, "sparse", noted)
+    assert_same_rows(migration.verify_migration(spark, tmp_path / "source").select("verdict"), [("intact",)])
+    assert "attributes" in read and not read & {"pos", "times"}
