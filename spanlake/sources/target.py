@@ -40,7 +40,8 @@ _SCHEMAS = {
 class TraceTarget(PublishedTables):
     """Spans with their wide evaluations, wide annotations, and held annotations. Publishing a project replaces it.
 
-    Every file holds a single project, and a manifest lists the live ones, so no read opens a replaced file.
+    A manifest lists the live files of each project, so no read opens a replaced file. A file of spans holds a single
+    project. Annotations are far fewer, so small projects share their files, and a read passes over replaced rows.
     """
 
     layout = Layout(
@@ -57,7 +58,8 @@ class TraceTarget(PublishedTables):
         shared, folder = no_rows(self.spark, _SCHEMAS[table]), f"{table}/{uuid4().hex}"
         further = [name for name in (CELLS, *summed) if name in rows.columns]
         complete = shared.unionByName(rows, allowMissingColumns=True).select(*shared.columns, *further)
-        written = WideTable.write(complete, self._folder.child(folder), "pos" if table == SPANS else "span_id", summed)
+        key = "pos" if table == SPANS else "span_id"
+        written = WideTable.write(complete, self._folder.child(folder), key, summed, pooled=table != SPANS)
         return written.files.withColumns({"table": F.lit(table), "file": F.concat(F.lit(f"{folder}/"), "file")})
 
     def publish(self, projects: DataFrame, files: Sequence[DataFrame] = ()) -> None:

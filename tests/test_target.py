@@ -8,13 +8,14 @@ import pytest
 from spanlake import cli
 from spanlake.core import filesystem
 from spanlake.core.filesystem import HadoopFolder
+from spanlake.operators.wide import ANNOTATION, with_cells
 from spanlake.plans import dataset_import, trace_import
 from spanlake.plans.trace_import import import_traces, refresh_traces, restore_traces
 from spanlake.queries import sql_for
 from spanlake.sources import manifest
 from spanlake.sources.archive import FolderArchive
 from spanlake.sources.commit_log import CommitLog, ConcurrentCommitError
-from spanlake.sources.target import ANNOTATIONS, SPANS, DatasetTarget, TraceTarget
+from spanlake.sources.target import ANNOTATIONS, HELD_ANNOTATIONS, SPANS, DatasetTarget, TraceTarget
 from tests.support import brute_force
 from tests.support.records import filled, judgement, span
 from tests.support.rivals import before_first_call
@@ -56,6 +57,30 @@ def test_after_ten_loads_of_a_project_no_replaced_file_is_opened(spark, tmp_path
     assert len(CommitLog(spark, tmp_path / "trace_commits").folders()) == 3
 
 
+def test_small_projects_share_annotation_files_and_are_still_replaced_one_by_one(spark, tmp_path):
+    target = TraceTarget(spark, tmp_path)
+
+    def annotate(projects, label):
+        values = f"map('n', named_struct('label', '{label}', 'score', double(NULL))) AS values"
+        rows = spark.range(projects).selectExpr("string(id) AS project", "'s' AS span_id", values)
+        files = [target.write(HELD_ANNOTATIONS, rows), target.write(ANNOTATIONS, with_cells(rows, ANNOTATION))]
+        target.publish(rows.select("project"), files)
+
+    def assert_labels(new):
+        expected = [(str(project), "new" if project in new else "old") for project in range(100)]
+        assert_same_rows(target.annotations().drop("span_id"), expected)
+        assert_same_rows(target.table(ANNOTATIONS).cells().select("project", "text_value"), expected)
+        assert_same_rows(target.held_annotations().select("project", "values.n.label"), expected)
+
+    annotate(100, "old")
+    assert len(list(tmp_path.glob("*annotations/*/*.parquet"))) < 25
+    annotate(10, "new")
+    assert_labels(new=range(10))
+    assert target.unused_files().isEmpty()
+    restore_traces(target, 0, tmp_path / "results", ["0"])
+    assert_labels(new=range(1, 10))
+
+
 def test_a_load_follows_a_rival_commit_and_an_amendment_gives_way(spark, tmp_path, monkeypatch):
     target = TraceTarget(spark, tmp_path)
     before_first_call(monkeypatch, CommitLog, "commit", lambda: load(target, "rival", "r"))

@@ -100,3 +100,34 @@ def test_chosen_names_are_read_without_opening_the_files_that_lack_them(spark, t
         (tmp_path / "wide" / file.file).write_text("damage made up for the test")
     expected = [("0", str(number), "eval.my_tone.v2.score", None, float(number)) for number in range(0, 30, 3)]
     assert_same_rows(chosen.cells(), expected)
+
+
+def test_a_pooled_table_reads_like_one_with_a_file_per_project(spark, tmp_path):
+    rows = scored(spark, 700, "nullif(id % 70, 0)", "'n' || id % 35")
+    odd = spark.sql("SELECT * FROM VALUES ('bare', 'x'), ('7', NULL), ('7', NULL), ('', '') AS t(project, span_id)")
+    rows = rows.union(rows.where("span_id = '7'")).unionByName(odd, allowMissingColumns=True)
+    rows = rows.union(scored(spark, 20_000, "'large'", "'n7'")).selectExpr("*", "2L AS losses")
+    plain, pooled = (WideTable.write(rows, tmp_path / f"[{on}] ", summed=["losses"], pooled=on) for on in (False, True))
+    assert len(footers(tmp_path / "[True] ")) < 15
+    assert [row.file[:4] for row in pooled.of("large").files.collect()] == ["part"]
+    views = (
+        lambda table: table.files.select("project", "rows", "columns", "losses"),
+        lambda table: table.read(),
+        lambda table: table.sparse(),
+        lambda table: table.of("7").read(),
+        lambda table: table.of("7").sparse("span_id"),
+        lambda table: table.of("bare").sparse(),
+        lambda table: table.only(["n8"]).cells(),
+    )
+    for view in views:
+        assert view(pooled).schema == view(plain).schema
+        assert_same_rows(view(pooled), view(plain))
+    assert WideTable.write(rows.limit(0), tmp_path / "none", pooled=True).read().isEmpty()
+
+
+def test_a_pool_that_would_be_mostly_padding_is_split(spark, tmp_path):
+    table = WideTable.write(scored(spark, 6000, "id % 20", "id % 600").coalesce(1), tmp_path / "wide", pooled=True)
+    assert max(footer.num_rows * (footer.num_columns - 2) for footer in footers(tmp_path / "wide")) <= 2**20
+    expected = [(str(at % 20), str(at), f"eval.{at % 600}.score", None, float(at)) for at in range(6000)]
+    assert_same_rows(table.cells(), expected)
+    assert_same_rows(table.of("3").cells(), expected[3::20])
