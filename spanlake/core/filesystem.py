stream_load_spans: read each batch once for spans and quarantine

Symptom: Every batch of spans was read from its files twice, with all columns.
Evidence: The quarantine was a job of its own, which read 600,006 rows over three batches to keep 1,131.
Fix: One write now feeds both tables: VersionedTable.append can divert flagged rows to a second table, and a repeat finishes whichever table is missing. Rows without a span id are still kept as they came, repeats included, and both tables stay where they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 604 s, shuffle 3.06 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.91 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2137 -> 2008 s, shuffle 18.36 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 11.39 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 658 s, shuffle 3.03 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.89 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -61,6 +61,12 @@ class HadoopFolder:
         if not self._fs.rename(self._path(self.child(name)), self._path(self.child(new_name))):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def adopt(self, location: str, name: str) -> None:
+        """Move an entry from elsewhere in the same store to a new name in this folder."""
+        self._fs.mkdirs(self._path(self.location))
+        if not self._fs.rename(self._path(location), self._path(self.child(name))):
+            raise OSError(f"could not move {location} to {self.child(name)}")
+
     def create_once(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole, unless it exists. Of writers that race for a name, exactly one gets True."""
         parts, draft = _LOCATION.fullmatch(self.location), f".{uuid4().hex}"

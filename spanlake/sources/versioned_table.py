@@ -1,7 +1,7 @@
 """A Parquet table that changes in numbered, all-or-nothing writes."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from spanlake.core.filesystem import HadoopFolder, escape_glob
 from spanlake.core.frames import no_rows
+from spanlake.session import temporary_settings
 
 VERSION = "_version"
+DIVERTED = "diverted"
 COMPACT_EVERY = 16
 
+# Spark sorts the rows of a partitioned write once a task has this many files open. Two shares never need that.
+_UNSORTED_SHARES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class _Write(NamedTuple):
     version: int
@@ -21,7 +26,7 @@ class _Write(NamedTuple):
 
 
 class VersionedTable:
-    """Each write goes to a folder of its own and counts once Spark has put `_SUCCESS` in it.
+    """Each write goes to a folder of its own and counts once there is a `_SUCCESS` in it.
 
     An interrupted write is therefore never seen, and writing a version that already exists does
     nothing. Numbering writes by batch or by run makes a job safe to repeat. No file is ever
@@ -37,9 +42,13 @@ class VersionedTable:
         """The highest finished version, or -1 for a new table."""
         return max((write.version for write in self._writes()), default=-1)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows, as the given version or the next one."""
-        self._write(rows, version, "add")
+    def append(self, rows: DataFrame, version: int | None = None, divert_to: Self | None = None) -> None:
+        """Add rows, as the given version or the next one.
+
+        With `divert_to`, a table in the same store, the rows whose column `DIVERTED` is true are added there instead.
+        The rows are computed once for both tables.
+        """
+        self._write(rows, version, "add", divert_to)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make these rows the whole content, as the given version or the next one."""
@@ -53,7 +62,8 @@ class VersionedTable:
         """As `read`, with each row's version in column `VERSION`."""
         writes = _live([write for write in self._writes() if before is None or write.version < before])
         folders = [escape_glob(self._folder.child(write.name)) for write in writes]
-        return self.spark.read.schema(self._schema).parquet(*folders) if folders else no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else no_rows(self.spark, self._schema)
 
     def compact_if_due(self, version: int, fold: Callable[[DataFrame], DataFrame]) -> None:
         """After writing `version`, replace the content by `fold(content)` if many appends have piled up.
@@ -71,14 +81,25 @@ class VersionedTable:
         names = self._folder.parents_of(f"{prefix}*/_SUCCESS")
         return sorted(_Write(int(name.split(".")[0]), ".all." in name, name) for name in names)
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int | None, kind: str, divert_to: Self | None = None) -> None:
         version = self.last_version() + 1 if version is None else version
         prefix = f"{version:020d}.{kind}."
-        if self._writes(prefix):
+        due = [table for table in (divert_to, self) if table is not None and not table._writes(prefix)]
+        if not due:
             return
+        name = prefix + uuid4().hex
         numbered = rows if VERSION in rows.columns else rows.withColumn(VERSION, F.lit(version).cast("long"))
-        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder.child(prefix + uuid4().hex))
+        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", divert_to is None)
+        if divert_to is None:
+            writer.parquet(self._folder.child(name))
+            return
+        with temporary_settings(rows.sparkSession, _UNSORTED_SHARES):
+            writer.parquet(self._folder.child(name), partitionBy=DIVERTED)
+        share = f"{name}/{DIVERTED}=true"
+        self._folder.make(share)
+        divert_to._folder.adopt(self._folder.child(share), name)
+        for table in due:
+            HadoopFolder(self.spark, table._folder.child(name)).create_once("_SUCCESS", b"")
 
 
 def _live(writes: list[_Write]) -> list[_Write]:

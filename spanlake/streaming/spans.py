@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanlake.core.concurrency import run_together
+from spanlake.core.keyed import latest
 from spanlake.functions.times import duration_us, micros, period_number, utc_hour
 from spanlake.operators.attributes import repair_spans
 from spanlake.operators.spans import current_spans, is_error, token_count
 from spanlake.schemas import SPAN_KEY, TABLES
-from spanlake.sources.versioned_table import VersionedTable
+from spanlake.sources.versioned_table import DIVERTED, VersionedTable
 from spanlake.streaming.job import StreamJob, first_sightings
 
 _HOURS = """
@@ -30,11 +30,13 @@ class SpanLoader(StreamJob):
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", TABLES["spans"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self._spans.append(repair_spans(self._fold(batch)), batch_id),
-            lambda: self.quarantine.append(batch.where("span_id IS NULL"), batch_id),
-        )
+        unkeyed, values = F.isnull("span_id"), [name for name in batch.columns if name not in SPAN_KEY]
+        # Each row without an id is a group of its own, so that one pass over the batch feeds both tables.
+        numbered = batch.withColumn("stray", F.when(unkeyed, F.monotonically_increasing_id()))
+        reduced = latest(numbered, [*SPAN_KEY, "stray"], values, F.coalesce("stray", "ord"))
+        repaired = repair_spans(reduced.withColumn("delivered", F.col("attributes")))
+        routed = repaired.withColumns({"attributes": F.nvl2("span_id", "attributes", "delivered"), DIVERTED: unkeyed})
+        self._spans.append(routed.select(*batch.columns, DIVERTED), batch_id, divert_to=self.quarantine)
         self._spans.compact_if_due(batch_id, self._fold)
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from spanlake.core.filesystem import HadoopFolder
 from spanlake.core.keyed import lookup
 from spanlake.core.ordering import in_ranges, with_offset, with_previous
 from spanlake.core.scratch import Scratch, checkpoint_folder
@@ -16,7 +17,7 @@ from spanlake.queries import datasets, feedback, spans
 from spanlake.sources.archive import TRACES, FolderArchive, PackedArchive
 from spanlake.sources.archive_records import WATCHED_SPAN_KEYS, read_spans
 from spanlake.sources.tables import SourceTables
-from spanlake.sources.versioned_table import VersionedTable
+from spanlake.sources.versioned_table import DIVERTED, VersionedTable
 from tests.support.tables import assert_same_rows, plan_of, rows_of
 
 
@@ -157,3 +158,23 @@ def test_table_writes_are_atomic_and_happen_once(spark, tmp_path):
     table.append(spark.range(6, 7))
     assert_same_rows(table.read(before=2), [(0,), (1,)])
     assert_same_rows(table.read(), [(5,), (6,)])
+
+
+@pytest.mark.parametrize("stopped_at", ["even", "odd"])
+def test_an_interrupted_write_to_two_tables_is_finished_once(spark, tmp_path, monkeypatch, stopped_at):
+    even, odd = (VersionedTable(spark, tmp_path / name, "id bigint") for name in ("even", "odd"))
+    rows, create_once = spark.range(4).withColumn(DIVERTED, F.expr("id % 2 = 1")), HadoopFolder.create_once
+
+    def unreliable(folder, *arguments):
+        if f"/{stopped_at}/" in folder.location:
+            raise OSError("made-up failure for the test")
+        return create_once(folder, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(HadoopFolder, "create_once", unreliable)
+        even.append(rows, 0, divert_to=odd)
+    assert even.read().isEmpty()
+    for _ in range(2):
+        even.append(rows, 0, divert_to=odd)
+    assert_same_rows(even.read(), [(0,), (2,)])
+    assert_same_rows(odd.read(), [(1,), (3,)])

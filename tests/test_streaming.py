@@ -77,6 +77,21 @@ def test_spans_are_repaired_and_unkeyed_rows_quarantined_once(spark, awkward, tm
     assert_same_rows(job.quarantine.read(), awkward.sql("FROM spans WHERE span_id IS NULL"))
 
 
+def test_a_batch_of_spans_is_read_once_and_its_unkeyed_rows_are_kept_as_they_came(spark, tmp_path):
+    job, inbox, raw = SpanLoader(spark, tmp_path / "odd [job]"), tmp_path / "inbox", '{"a.parameters": {}}'
+    unkeyed = [{"ord": 5, "attributes": raw}] * 2 + [{"ord": None, "name": "n"}, {"ord": 6, "project": None}]
+    keyed = [{"ord": at, "span_id": "a", "attributes": raw} for at in (1, 2, 2)] + [{"span_id": "", "project": None}]
+    inbox.mkdir()
+    for step, rows in enumerate([keyed + unkeyed, keyed[:1], unkeyed[:1], []]):
+        pq.write_table(arrow_table("spans", rows), inbox / f"{step}.parquet")
+        query = job.start(spark.readStream.schema(TABLES["spans"]).parquet(str(inbox)))
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    loaded = job.result().select("project", "span_id", "ord", "attributes")
+    assert_same_rows(loaded, [("p", "a", 2, '{"a.parameters":"{}"}'), (None, "", 3, None)])
+    assert_same_rows(job.quarantine.read(), arrow_table("spans", unkeyed + unkeyed[:1]))
+
+
 def test_each_run_is_stored_once_as_valid_or_rejected(spark, awkward, tmp_path, rough_ride):
     job = ExperimentProgress(spark, tmp_path, SourceTables(spark, awkward.folder)["examples"])
     assert_same_rows(rough_ride(job, "task_runs"), list(brute_force.stream_experiment_progress(awkward)))
