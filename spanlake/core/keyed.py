stream_release_annotations: match arriving annotations once

Symptom: Every batch matched its annotations against the indexed spans twice, once to release and once to park them.
Evidence: The semi join and the anti join ran as separate jobs with the same five shuffles, about 11 MB a batch each.
Fix: One salted left join flags each annotation, and one write feeds both the released and the parked table. A hot span is still spread over tasks, and the saved state has the same form.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 667 -> 606 s, shuffle 0.98 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.33 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1990 -> 1843 s, shuffle 6.36 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 13.82 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 649 -> 566 s, shuffle 0.93 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.27 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MATCHED = "matched"
 # Several salts per task even out the luck of the hash.
 _SALTS_PER_TASK = 16
 
@@ -46,11 +47,12 @@ def salted_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
     """A `left_semi` or `left_anti` join that spreads a hot key without adaptive execution, which streams turn off.
 
     Rows are salted by a hash of `spread_by`. A key of `others` is repeated only for the salts that occur with it.
+    With `left`, one join gives both shares: all rows are kept, and `MATCHED` is true or null.
     """
     salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     matching = salted.select(*keys, "_salt").distinct().join(others, list(keys), "left_semi")
-    return lookup(salted, matching, [*keys, "_salt"], how).drop("_salt")
+    return lookup(salted, matching.withColumn(MATCHED, F.lit(True)), [*keys, "_salt"], how).drop("_salt")
 
 
 def top_per_group(

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.core.concurrency import run_together
-from spanlake.core.keyed import salted_filter
+from spanlake.core.keyed import MATCHED, salted_filter
 from spanlake.functions.feedback import is_human
 from spanlake.operators.feedback import EVALUATION_FIELDS, EVALUATION_STATE, evaluation_updates, fold_evaluations
 from spanlake.schemas import SPAN_KEY, TABLES
-from spanlake.sources.versioned_table import VersionedTable
+from spanlake.sources.versioned_table import DIVERTED, VersionedTable
 from spanlake.streaming.job import StreamJob, with_batch_time
 
 
@@ -75,15 +74,12 @@ class AnnotationGate(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where("indexed IS NULL").drop("indexed", "newly_indexed")
         indexed, newly_indexed = (batch.where(flag).select(*SPAN_KEY) for flag in ("indexed", "newly_indexed"))
-        passing, waiting = (salted_filter(arrived, indexed, SPAN_KEY, how, "ord") for how in ("left_semi", "left_anti"))
+        judged = salted_filter(arrived, indexed, SPAN_KEY, "left", "ord")
         if not newly_indexed.isEmpty():
             woken = salted_filter(self._parked.read(before=batch_id), newly_indexed, SPAN_KEY, "left_semi", "ord")
-            passing = passing.unionByName(woken)
-        run_together(
-            self.spark,
-            lambda: self.released.append(passing, batch_id),
-            lambda: self._parked.append(waiting, batch_id),
-        )
+            judged = judged.unionByName(woken.withColumn(MATCHED, F.lit(True)))
+        routed = judged.withColumn(DIVERTED, F.isnull(MATCHED)).drop(MATCHED)
+        self.released.append(routed, batch_id, divert_to=self._parked)
         self._parked.compact_if_due(batch_id, self._still_held)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,7 @@ from spanlake.streaming.replay import Feed
 from spanlake.streaming.spans import ConversationBursts, HourlySpanCounts, SpanLoader
 from tests.support import brute_force
 from tests.support.plain_json import load_object
-from tests.support.tables import arrow_table, assert_same_rows, rows_of, write_archive
+from tests.support.tables import arrow_table, assert_same_rows, plan_of, rows_of, write_archive
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
@@ -135,6 +135,32 @@ def test_an_annotation_is_released_once_whichever_side_comes_first(spark, tmp_pa
     assert_same_rows(deliver(2, annotated="c", indexed="a"), [("a", "released"), ("b", "released"), ("c", "held")])
 
 
+def test_arriving_annotations_are_matched_once_whatever_their_keys(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job, inboxes = AnnotationGate(spark, tmp_path / "job"), [tmp_path / "feedback", tmp_path / "target_spans"]
+    append, joins = versioned_table.VersionedTable.append, []
+
+    def counting_joins(table, rows, *arguments, **options):
+        joins.append(plan_of(rows).count("SortMergeJoin"))
+        append(table, rows, *arguments, **options)
+
+    def deliver(step, annotations, spans):
+        for inbox, rows in zip(inboxes, ([row | {"annotator_kind": "HUMAN"} for row in annotations], spans)):
+            inbox.mkdir(exist_ok=True)
+            pq.write_table(arrow_table(inbox.name, rows), inbox / f"{step}.parquet")
+        job.start(*(spark.readStream.schema(TABLES[box.name]).parquet(str(box)) for box in inboxes)).awaitTermination()
+        return job.result().select("ord", "state")
+
+    monkeypatch.setattr(versioned_table.VersionedTable, "append", counting_joins)
+    repeated = [{"ord": 1, "span_id": "a"}, {"ord": 2, "span_id": ""}] * 2
+    odd = [{"ord": 3, "span_id": "a", "project": None}, {"ord": 4}]
+    spans = [{"span_id": "a", "project": project, "indexed_at": NOON} for project in ("p", "p", None)]
+    settled = [(1, "released"), (1, "released"), (3, "held")]
+    assert_same_rows(deliver(0, repeated + odd, [*spans, {"span_id": ""}]), settled + [(2, "held")] * 2)
+    assert sum(joins) == 2
+    assert_same_rows(deliver(1, [], [{"span_id": "", "indexed_at": NOON}]), settled + [(2, "released")] * 2)
+
+
 def test_the_annotations_of_a_hot_span_are_parked_and_released_by_many_tasks(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     job, inboxes = AnnotationGate(spark, tmp_path / "job"), [tmp_path / "feedback", tmp_path / "target_spans"]
