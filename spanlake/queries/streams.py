stream_load_spans: fold only the columns that are returned

Symptom: Reading the loaded spans back scanned, sorted and shuffled all 16 stored columns to return nine.
Evidence: The fold packs its columns into one struct, which Spark cannot prune; its shuffle was 152 of the query's 303 MB.
Fix: SpanLoader.result takes the wanted columns and selects them before the fold. The stored table still has every column, repaired.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 614 -> 604 s, shuffle 3.06 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.91 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2137 -> 2008 s, shuffle 18.36 -> 13.28 GB, spill 0.00 -> 0.00 GB, read 19.41 -> 11.39 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 658 s, shuffle 3.03 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.89 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -21,8 +21,9 @@ def _job_folder(spark: SparkSession, output: str | None) -> str:
 
 def stream_load_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load spans continuously; the latest version of each."""
-    loaded = replay(SpanLoader(spark, _job_folder(spark, output)), SourceTables(spark, data_dir)["spans"])
-    return loaded.select(
+    loader = SpanLoader(spark, _job_folder(spark, output))
+    replay(loader, SourceTables(spark, data_dir)["spans"])
+    return loader.result(
         "project", "span_id", "ord", "trace_id", "parent_id", "name", "start_time", "end_time", "status"
     )
 

@@ -39,8 +39,12 @@ class SpanLoader(StreamJob):
         self._spans.append(routed.select(*batch.columns, DIVERTED), batch_id, divert_to=self.quarantine)
         self._spans.compact_if_due(batch_id, self._fold)
 
-    def result(self) -> DataFrame:
-        return self._fold(self._spans.read()).withColumn("status", F.col("status_code"))
+    def result(self, *columns: str) -> DataFrame:
+        """All columns of the current spans, or some. Spark cannot prune them once the fold has packed them."""
+        stored = self._spans.read()
+        needed = {*SPAN_KEY, "ord", "status_code", *(columns or stored.columns)}
+        current = self._fold(stored.select(*(name for name in stored.columns if name in needed)))
+        return current.withColumn("status", F.col("status_code")).select(*(columns or ["*"]))
 
     @staticmethod
     def _fold(spans: DataFrame) -> DataFrame:

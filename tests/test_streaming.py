@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spanlake.queries import sql_for
+from spanlake.queries import sql_for, streams
 from spanlake.schemas import TABLES
 from spanlake.sources import versioned_table
 from spanlake.sources.tables import SourceTables
@@ -92,6 +92,14 @@ def test_a_batch_of_spans_is_read_once_and_its_unkeyed_rows_are_kept_as_they_cam
     assert_same_rows(job.quarantine.read(), arrow_table("spans", unkeyed + unkeyed[:1]))
 
 
+def test_loaded_spans_are_stored_whole_but_reported_without_reading_their_attributes(spark, awkward, tmp_path):
+    reported = streams.stream_load_spans(spark, awkward.folder, tmp_path)
+    assert "attributes#" not in plan_of(reported)
+    stored = SpanLoader(spark, tmp_path).result()
+    assert not stored.where("attributes IS NOT NULL").isEmpty()
+    assert_same_rows(reported, stored.select(*reported.columns))
+
+
 def test_each_run_is_stored_once_as_valid_or_rejected(spark, awkward, tmp_path, rough_ride):
     job = ExperimentProgress(spark, tmp_path, SourceTables(spark, awkward.folder)["examples"])
     assert_same_rows(rough_ride(job, "task_runs"), list(brute_force.stream_experiment_progress(awkward)))
